@@ -1,0 +1,77 @@
+"""What the monthly files hold, what they lack, and what is wrong with them."""
+
+from __future__ import annotations
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tollscope.functions.trips import has, is_charged, is_paid, pickup_date
+from tollscope.operators.zone_set import ZoneSet
+from tollscope.schemas import FILE_KEY, SURCHARGE
+
+
+def profile_files(files: DataFrame, trips: DataFrame) -> DataFrame:
+    """Files, rows and the span of pickups per fleet and year. ``files`` lists empty files too."""
+    contents = trips.groupBy(*FILE_KEY).agg(
+        F.count("*").alias("trips"),
+        F.min("pickup_datetime").alias("first_pickup"),
+        F.max("pickup_datetime").alias("last_pickup"),
+    )
+    return (
+        files.join(contents, list(FILE_KEY), "left")
+        .fillna(0, ["trips"])
+        .groupBy("taxi_type", F.year("source_month").alias("file_year"))
+        .agg(
+            F.count("*").alias("months"),
+            F.sum("trips").alias("trips"),
+            F.min("first_pickup").alias("first_pickup"),
+            F.max("last_pickup").alias("last_pickup"),
+        )
+    )
+
+
+def file_status(expected: DataFrame, trips: DataFrame, finished: DataFrame) -> DataFrame:
+    """Sort each expected fleet-month into ``missing_input``, ``processed`` or ``pending``."""
+    key = list(FILE_KEY)
+    sizes = trips.groupBy(*key).agg(F.count("*").alias("trips"))
+    done = finished.select(*key, F.lit(True).alias("done")).distinct()
+    joined = expected.join(sizes, key, "left").join(done, key, "left").fillna(0, ["trips"])
+    status = F.when(F.col("trips") == 0, "missing_input").when(F.col("done"), "processed")
+    return joined.select(*key, "trips", status.otherwise("pending").alias("status"))
+
+
+def fault_counts(trips: DataFrame, known_zones: ZoneSet) -> DataFrame:
+    """Per file, the rows with each fault that the ghost rules do not look for. Faults overlap."""
+    marked = known_zones.mark(trips, pickup_known="pickup_location_id", dropoff_known="dropoff_location_id")
+    faults = {
+        "missing_time": ~has("pickup_datetime", "dropoff_datetime"),
+        "before_month": pickup_date() < F.col("source_month"),
+        "after_month": pickup_date() > F.last_day("source_month"),
+        "reversed_times": F.col("dropoff_datetime") < F.col("pickup_datetime"),
+        "unknown_zone": ~(F.col("pickup_known") & F.col("dropoff_known")),
+        "missing_measure": ~has("trip_distance", "fare_amount"),
+        "negative_fare": F.col("fare_amount") < 0,
+    }
+    return marked.groupBy(*FILE_KEY).agg(
+        F.count("*").alias("trips"),
+        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+        F.count_if(reduce(or_, faults.values())).alias("faulty_trips"),
+    )
+
+
+def surcharge_coverage(trips: DataFrame) -> DataFrame:
+    """Per month: whether its file records surcharges, and what it shows if it does.
+
+    ``trips`` must be read with a default for the surcharge, which flags the files that lack it.
+    """
+    recorded = F.bool_or(f"has_{SURCHARGE}")
+    return trips.groupBy("source_month").agg(
+        F.count("*").alias("trips"),
+        F.count_distinct("pickup_location_id").alias("pickup_zones"),
+        recorded.alias("has_surcharge"),
+        F.when(recorded, F.count_if(is_paid())).alias("paid_trips"),
+        F.avg(F.when(is_charged(), F.col(SURCHARGE))).alias("avg_surcharge"),
+    )
