@@ -108,14 +108,15 @@ def rain_sensitivity_by_zone(spark: SparkSession, data_dir: str, settings: Setti
     return rain.sensitivity_by_zone(data.yellow_trips, data.weather, settings)
 
 
-RAIN_SENSITIVITY_SQL = f"""{_WITH_DAYS},
-pickups AS (
-    SELECT pickup_location_id AS location_id, pickup_date AS date, count(*) AS n
-    FROM yellow WHERE pickup_location_id IS NOT NULL GROUP BY ALL
+RAIN_SENSITIVITY_SQL = f"""
+WITH pickups AS (
+    SELECT pulocationid AS location_id, tpep_pickup_datetime::DATE AS date, count(*) AS n
+    FROM yellow_tripdata GROUP BY ALL
 ),
 zone_days AS (
-    SELECT date, precipitation_mm, unnest((SELECT list(DISTINCT location_id) FROM pickups)) AS location_id
-    FROM yellow_days WHERE precipitation_mm IS NOT NULL
+    SELECT date, precipitation_mm,
+        unnest((SELECT list_distinct(list(location_id)) FROM pickups)) AS location_id
+    FROM weather_daily WHERE precipitation_mm IS NOT NULL AND date IN (SELECT date FROM pickups)
 ),
 series AS (SELECT *, coalesce(n, 0) AS trip_count FROM zone_days LEFT JOIN pickups USING (location_id, date))
 SELECT location_id, sum(trip_count)::BIGINT AS trips,

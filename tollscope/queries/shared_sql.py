@@ -3,9 +3,10 @@
 TRIP_COLUMNS = """pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id, trip_distance,
     fare_amount, total_amount, tip_amount, congestion_surcharge, vendor_id"""
 
-MEASURES_WITHOUT_NAN = """nullif(trip_distance, 'NaN') AS trip_distance,
-    nullif(fare_amount, 'NaN') AS fare_amount, nullif(total_amount, 'NaN') AS total_amount,
-    nullif(tip_amount, 'NaN') AS tip_amount, nullif(congestion_surcharge, 'NaN') AS congestion_surcharge"""
+MEASURES_WITHOUT_NAN = ", ".join(
+    f"if(isnan({name}), NULL, {name}) AS {name}"
+    for name in ("trip_distance", "fare_amount", "total_amount", "tip_amount", "congestion_surcharge")
+)
 
 GHOST_RULES = """(epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 1e6 AS seconds,
     trip_distance / nullif(seconds / 3600, 0) AS speed_mph,
