@@ -19,11 +19,6 @@ def or_false(test: ColumnOrName) -> Column:
     return F.coalesce(as_column(test), F.lit(False))
 
 
-def nan_to_null(value: ColumnOrName) -> Column:
-    """Spark ranks NaN above every number, so a missing value left as NaN would pass any ``>`` test."""
-    return F.nanvl(as_column(value), F.lit(None).cast("double"))
-
-
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``100 * part / whole``; null when ``whole`` is zero."""
     return F.try_divide(100.0 * as_column(part), as_column(whole))

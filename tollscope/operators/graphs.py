@@ -12,41 +12,45 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollscope.runtime import checkpoint
+from tollscope.runtime import MAX_BROADCAST_ROWS, checkpoint
 
 PATH_STEPS_PER_CHECK = 8
-WALK_STEPS_PER_CHECK = 12
+WALK_STEPS_PER_CHECK = 10
 
 
-def least_costs(links: DataFrame, goals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def least_costs(
+    links: DataFrame, goals: DataFrame, by: Sequence[str] = (), max_broadcast: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """The ``cost`` of the cheapest path from each ``node`` to any goal; nodes without one are absent.
 
     ``links`` has ``source``, ``target`` and a positive ``cost``; ``goals`` has ``node``. Step k finds
     the best paths of up to k links (Bellman-Ford). Once none of them has k links, none can improve.
     """
     zero = F.lit(0).cast(links.schema["cost"].dataType)
-    start = goals.select(*by, "node", zero.alias("cost"), F.lit(0).alias("hops"))
-    # A free link from each goal to itself keeps the goals in the state without a second join.
+    # A free move from each goal to itself keeps the goals in the state without a second join.
     moves = checkpoint(
         links.select(*by, "source", "target", "cost", F.lit(1))
-        .union(start.select(*by, "node", "node", "cost", "hops"))
+        .union(goals.select(*by, "node", "node", zero, F.lit(0)))
         .toDF(*by, "source", "node", "move_cost", "move_hops")
     )
-    extended = F.struct(
-        (F.col("move_cost") + F.col("cost")).alias("cost"), (F.col("move_hops") + F.col("hops")).alias("hops")
-    )
-    origin, best = F.col("source").alias("node"), F.min(extended).alias("best")
+    start = moves.filter("move_hops = 0").selectExpr(*by, "node", "move_cost AS cost", "move_hops AS hops")
+    origin = F.col("source").alias("node")
+    best = F.expr("min(struct(cost + move_cost AS cost, hops + move_hops AS hops)) AS best")
 
-    def step(paths: DataFrame) -> DataFrame:
-        return moves.join(paths, [*by, "node"]).groupBy(*by, origin).agg(best).select(*by, "node", "best.*")
+    def settle(moved: DataFrame) -> DataFrame:
+        return moved.groupBy(*by, origin).agg(best).selectExpr(*by, "node", "best.*")
 
-    for check, paths in enumerate(_iterate(start, step, PATH_STEPS_PER_CHECK), start=1):
+    for check, paths in enumerate(_iterate(start, moves, settle, PATH_STEPS_PER_CHECK, max_broadcast), 1):
         if paths.filter(F.col("hops") == check * PATH_STEPS_PER_CHECK).isEmpty():
             return paths.drop("hops")
 
 
 def random_walk_scores(
-    links: DataFrame, by: Sequence[str] = (), damping: float = 0.85, tolerance: float = 1e-11
+    links: DataFrame,
+    by: Sequence[str] = (),
+    damping: float = 0.85,
+    tolerance: float = 1e-11,
+    max_broadcast: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Each ``node``'s long-run ``score`` (PageRank). A graph's errors add up to less than ``tolerance``.
 
@@ -63,34 +67,44 @@ def random_walk_scores(
         .agg(F.sum("weight").alias("outflow"))
     )
     followed = links.withColumnRenamed("source", "node").join(nodes, [*by, "node"])
+    chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
     # A move of no weight from each node to itself keeps the nodes that nothing leads to in the state.
-    moves = checkpoint(
-        followed.select(*by, "node", "target", (damping * F.col("weight") / F.col("outflow")).alias("chance"))
-        .union(nodes.select(*by, "node", "node", F.lit(0.0)))
-    )
+    stays = nodes.select(*by, "node", "node", F.lit(0.0))
+    moves = checkpoint(followed.select(*by, "node", "target", chance).union(stays))
+
     graph = Window.partitionBy(*by)
     size = F.count("*").over(graph)
     destination = F.col("target").alias("node")
     inflow = F.sum(F.col("chance") * F.col("score")).alias("inflow")
     score = (F.col("inflow") + (1 - F.sum("inflow").over(graph)) / size).alias("score")
 
-    def step(scores: DataFrame) -> DataFrame:
-        return moves.join(scores, [*by, "node"]).groupBy(*by, destination).agg(inflow).select(*by, "node", score)
+    def settle(moved: DataFrame) -> DataFrame:
+        return moved.groupBy(*by, destination).agg(inflow).select(*by, "node", score)
 
     # Every step shrinks the error by at least the damping, which bounds it by the latest change.
     shrink = damping**WALK_STEPS_PER_CHECK
     start = nodes.select(*by, "node", (1 / size).alias("score"))
-    for earlier, scores in pairwise(_iterate(start, step, WALK_STEPS_PER_CHECK)):
+    for earlier, scores in pairwise(_iterate(start, moves, settle, WALK_STEPS_PER_CHECK, max_broadcast)):
         both = scores.join(earlier.withColumnRenamed("score", "earlier"), [*by, "node"])
-        change = both.groupBy(*by).agg(F.sum(F.abs(F.col("score") - F.col("earlier"))).alias("change"))
-        if change.filter(F.col("change") * shrink / (1 - shrink) > tolerance).isEmpty():
+        change = both.agg(F.expr("sum(abs(score - earlier))")).first()[0] or 0.0
+        if change * shrink / (1 - shrink) <= tolerance:
             return scores
 
 
-def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps: int) -> Iterator[DataFrame]:
-    """The checkpointed state after every ``steps`` applications of ``step``, without end."""
+def _iterate(
+    state: DataFrame, moves: DataFrame, settle: Callable[[DataFrame], DataFrame], steps: int, max_broadcast: int
+) -> Iterator[DataFrame]:
+    """Send the state along the moves and ``settle`` what arrives; yield it after every ``steps`` times.
+
+    Few moves, as between a city's zones, are broadcast to a state of one partition, and all the steps
+    between two checkpoints then run as one stage. More moves are joined by shuffling at every step.
+    """
+    key = [name for name in state.columns if name in moves.columns]
+    few = moves.count() <= max_broadcast
+    moves = F.broadcast(moves) if few else moves
     while True:
+        state = state.coalesce(1) if few else state
         for _ in range(steps):
-            state = step(state)
+            state = settle(state.join(moves, key))
         state = checkpoint(state)
         yield state

@@ -15,7 +15,7 @@ input points.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollscope.functions.geometry import area, point_count, points_of, reverse, ring_edges, side, turn
@@ -61,152 +61,123 @@ def zones_touching(shapes: DataFrame, zones: ZoneSet) -> DataFrame:
     and overlaps none.
     """
     contacts = shape_contacts(zones.mark(shapes, inside="locationid"), layer="inside")
-    touching = contacts.groupBy(F.col("shape").alias("objectid")).agg(F.bool_or("overlap").alias("overlap"))
-    outside = shapes.join(touching.filter("NOT overlap"), "objectid", "left_semi")
-    return outside.select(F.col("locationid").alias("location_id")).distinct()
+    touching = contacts.groupBy("shape").agg(F.bool_or("overlap").alias("overlap")).filter("NOT overlap")
+    return touching.select(F.col("shape.locationid").alias("location_id")).distinct()
 
 
 def zone_neighbours(shapes: DataFrame) -> DataFrame:
     """The pairs of zones (``location_id``, ``neighbour_id``) that share a point, in both orders."""
+    both_ways = F.stack(F.lit(2), "shape.layer", "other.layer", "other.layer", "shape.layer")
     contacts = shape_contacts(shapes, layer="locationid")
-    both_ways = F.stack(F.lit(2), "layer", "other_layer", "other_layer", "layer")
     return contacts.select(both_ways.alias("location_id", "neighbour_id")).distinct()
 
 
 def shape_contacts(shapes: DataFrame, layer: str) -> DataFrame:
-    """The pairs of shapes that share a point and differ in the column ``layer``.
+    """The places where valid shapes that differ in the column ``layer`` share a point.
 
-    Returns ``shape`` and ``layer``, ``other_shape`` and the greater ``other_layer``, and whether their
-    interiors ``overlap``. Shapes are identified by ``objectid`` and must be valid.
+    ``shape`` and ``other`` are structs of ``layer``, ``objectid`` and ``locationid``; ``shape`` has the
+    lower layer. A pair has a row per place, and its interiors overlap if any of them says ``overlap``.
     """
     edges = checkpoint(_directed_edges(shapes, layer))
-    cell = _cell_size(edges)
-    bands = _edges_by_band(edges, cell)
+    mean_length = edges.selectExpr("avg(hypot(edge.x2 - edge.x1, edge.y2 - edge.y1))").first()[0]
+    cell = EDGES_PER_CELL * (mean_length or 1.0)
+    bands = checkpoint(_edges_by_band(edges, cell))
     meetings = checkpoint(_edge_meetings(bands))
     probes = _contact_probes(meetings).unionByName(_ring_probes(edges, bands, cell))
-    evidence = meetings.select("shape", "other", F.col("crossing").alias("overlap")).unionByName(
-        _probes_inside(probes, bands, cell).select(
-            F.least("shape", "target").alias("shape"),
-            F.greatest("shape", "target").alias("other"),
-            F.lit(True).alias("overlap"),
-        )
-    )
-    pairs = evidence.groupBy("shape", "other").agg(F.bool_or("overlap").alias("overlap"))
-    return pairs.select("shape.id", "shape.layer", "other.id", "other.layer", "overlap").toDF(
-        "shape", "layer", "other_shape", "other_layer", "overlap"
+    inside = _probes_inside(probes, bands, cell)
+    return meetings.selectExpr("shape", "other", "crossing AS overlap").union(
+        inside.selectExpr("least(shape, target)", "greatest(shape, target)", "true")
     )
 
 
 def _directed_edges(shapes: DataFrame, layer: str) -> DataFrame:
-    shape = F.struct(F.col(layer).alias("layer"), F.col("objectid").alias("id"))
+    shape = F.struct(F.col(layer).alias("layer"), "objectid", "locationid")
     polygons = shapes.select(shape.alias("shape"), F.explode("geometry").alias("polygon"))
-    rings = polygons.select("shape", F.posexplode("polygon").alias("ring_number", "ring"))
-    outlined = rings.select("shape", "ring_number", ring_edges(F.col("ring")).alias("edges"))
+    rings = polygons.selectExpr("shape", "posexplode(polygon) AS (ring_number, ring)")
+    outlined = rings.withColumn("edges", ring_edges(F.col("ring")))
+    both_ways = outlined.withColumn("reversed", F.transform("edges", reverse))
     # A ring is convex at its leftmost vertex, so the turn there tells which way it runs.
-    to_next, to_previous = F.array_min("edges"), F.array_min(F.transform("edges", reverse))
-    wound = outlined.withColumn("anticlockwise", turn(to_next, to_previous) > 0)
-    interior_on_left = F.col("anticlockwise") == (F.col("ring_number") == 0)
-    directed = F.when(interior_on_left, F.col("edges")).otherwise(F.transform("edges", reverse))
-    return wound.select("shape", F.posexplode(directed).alias("edge_number", "edge"))
-
-
-def _cell_size(edges: DataFrame) -> float:
-    edge = F.col("edge")
-    mean_length = edges.agg(F.avg(F.hypot(edge.x2 - edge.x1, edge.y2 - edge.y1))).first()[0]
-    return EDGES_PER_CELL * (mean_length or 1.0)
+    wound = both_ways.withColumn("anticlockwise", turn(F.array_min("edges"), F.array_min("reversed")) > 0)
+    return wound.selectExpr(
+        "shape", "posexplode(if(anticlockwise = (ring_number = 0), edges, reversed)) AS (edge_number, edge)"
+    )
 
 
 def _edges_by_band(edges: DataFrame, cell: float) -> DataFrame:
     """A row per edge and horizontal band of cells that it passes, with the columns it covers there."""
-    edge = F.col("edge")
-    low, high = F.least(edge.y1, edge.y2), F.greatest(edge.y1, edge.y2)
-    banded = edges.withColumn("band", F.explode(F.sequence(F.floor(low / cell), F.floor(high / cell))))
 
-    def x_in_cells(band_line: Column, share_if_level: float) -> Column:
-        share = F.coalesce(F.try_divide(band_line * cell - edge.y1, edge.y2 - edge.y1), F.lit(share_if_level))
-        return (edge.x1 + F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * (edge.x2 - edge.x1)) / cell
+    def x_at(y: str, share_if_level: int) -> str:
+        share = f"coalesce(try_divide({y} - y1, y2 - y1), {share_if_level})"
+        return f"x1 + least(greatest({share}, 0), 1) * (x2 - x1)"
 
-    spans = banded.withColumns(
-        {
-            "enters": x_in_cells(F.col("band") - CELL_MARGIN, 0.0),
-            "leaves": x_in_cells(F.col("band") + 1 + CELL_MARGIN, 1.0),
-        }
-    )
-    return spans.select(
+    enters, leaves = x_at(f"band - {CELL_MARGIN}D", 0), x_at(f"band + 1 + {CELL_MARGIN}D", 1)
+    in_cells = edges.withColumns({end: F.col(f"edge.{end}") / cell for end in ("x1", "y1", "x2", "y2")})
+    return in_cells.selectExpr("*", "explode(sequence(floor(y1), floor(y2))) AS band").selectExpr(
         "shape",
         "edge",
         "band",
-        F.floor(F.least("enters", "leaves") - CELL_MARGIN).alias("first_column"),
-        F.floor(F.greatest("enters", "leaves") + CELL_MARGIN).alias("last_column"),
+        f"floor(least({enters}, {leaves}) - {CELL_MARGIN}D) AS first_column",
+        f"floor(greatest({enters}, {leaves}) + {CELL_MARGIN}D) AS last_column",
     )
 
 
 def _edge_meetings(bands: DataFrame) -> DataFrame:
-    """Pairs of edges from different layers that cross, or of which one starts on the other."""
-    cells = bands.select(
-        "band", F.explode(F.sequence("first_column", "last_column")).alias("column"), "shape", "edge"
+    """Pairs of edges, ``a`` of ``shape`` and ``b`` of ``other``, that cross or start on one another.
+
+    An edge asks by name for each higher layer in its cell, so edges of one layer are never paired.
+    """
+    cells = bands.selectExpr("band", "explode(sequence(first_column, last_column)) AS col", "shape", "edge")
+    present = F.collect_set("shape.layer").over(Window.partitionBy("band", "col"))
+    asking = (
+        cells.withColumn("layers", present)
+        .selectExpr("band", "col", "explode(layers) AS layer", "shape", "edge AS a")
+        .filter("shape.layer < layer")
     )
-    a, b = F.col("edge"), F.col("other_edge")
-    nearby = (
-        cells.join(cells.toDF("band", "column", "other", "other_edge"), ["band", "column"])
-        .filter((F.col("shape.layer") < F.col("other.layer")) & _boxes_meet(a, b))
-        .select("shape", "other", "edge", "other_edge")
-        .distinct()
+    answering = cells.selectExpr("band", "col", "shape.layer", "shape AS other", "edge AS b")
+    nearby = asking.join(answering, ["band", "col", "layer"]).filter(
+        """least(a.x1, a.x2) <= greatest(b.x1, b.x2) AND least(b.x1, b.x2) <= greatest(a.x1, a.x2)
+        AND least(a.y1, a.y2) <= greatest(b.y1, b.y2) AND least(b.y1, b.y2) <= greatest(a.y1, a.y2)"""
     )
     sides = nearby.withColumns(
         {
-            "a1": side(b, a.x1, a.y1),
-            "a2": side(b, a.x2, a.y2),
-            "b1": side(a, b.x1, b.y1),
-            "b2": side(a, b.x2, b.y2),
+            f"{edge}{end}_side": side(F.col(host), F.col(f"{edge}.x{end}"), F.col(f"{edge}.y{end}"))
+            for edge, host in ("ab", "ba")
+            for end in (1, 2)
         }
     )
-    meetings = sides.select(
-        *nearby.columns,
-        F.expr("a1 * a2 < 0 AND b1 * b2 < 0").alias("crossing"),
-        ((F.col("a1") == 0) & _starts_along(a, b)).alias("starts_on_other"),
-        ((F.col("b1") == 0) & _starts_along(b, a)).alias("other_starts_on"),
-    )
-    return meetings.filter("crossing OR starts_on_other OR other_starts_on")
-
-
-def _boxes_meet(a: Column, b: Column) -> Column:
-    def overlap(one: str, two: str) -> Column:
-        return (F.least(a[one], a[two]) <= F.greatest(b[one], b[two])) & (
-            F.least(b[one], b[two]) <= F.greatest(a[one], a[two])
-        )
-
-    return overlap("x1", "x2") & overlap("y1", "y2")
+    return sides.selectExpr(
+        "shape",
+        "other",
+        "a",
+        "b",
+        "a1_side * a2_side < 0 AND b1_side * b2_side < 0 AS crossing",
+        f"{_starts_on('a', 'b')} AS a_starts_on_b",
+        f"{_starts_on('b', 'a')} AS b_starts_on_a",
+    ).filter("crossing OR a_starts_on_b OR b_starts_on_a")
 
 
-def _starts_along(edge: Column, host: Column) -> Column:
-    """Whether a start on the line of ``host`` lies on it. The host's end belongs to the next edge."""
-    within_x = edge.x1.between(F.least(host.x1, host.x2), F.greatest(host.x1, host.x2))
-    within_y = edge.y1.between(F.least(host.y1, host.y2), F.greatest(host.y1, host.y2))
-    return within_x & within_y & ((edge.x1 != host.x2) | (edge.y1 != host.y2))
+def _starts_on(edge: str, host: str) -> str:
+    """Whether an edge starts on the edge ``host``. The host's own end belongs to the edge after it."""
+    return f"""{edge}1_side = 0
+        AND {edge}.x1 BETWEEN least({host}.x1, {host}.x2) AND greatest({host}.x1, {host}.x2)
+        AND {edge}.y1 BETWEEN least({host}.y1, {host}.y2) AND greatest({host}.y1, {host}.y2)
+        AND ({edge}.x1 != {host}.x2 OR {edge}.y1 != {host}.y2)"""
 
 
 def _contact_probes(meetings: DataFrame) -> DataFrame:
-    starts = F.stack(F.lit(2), "starts_on_other", "edge", "other_starts_on", "other_edge")
-    contacts = meetings.select("*", starts.alias("in_contact", "at")).filter("in_contact")
-    each_into_the_other = F.stack(
-        F.lit(2),
-        *("shape", "other", "at.x1", "at.y1", "edge"),
-        *("other", "shape", "at.x1", "at.y1", "other_edge"),
-    )
-    return contacts.select(each_into_the_other.alias(*PROBE))
+    starts = meetings.selectExpr("*", "stack(2, a_starts_on_b, a, b_starts_on_a, b) AS (in_contact, spot)")
+    each_into_the_other = "stack(2, shape, other, spot.x1, spot.y1, a, other, shape, spot.x1, spot.y1, b)"
+    return starts.filter("in_contact").selectExpr(each_into_the_other).toDF(*PROBE)
 
 
 def _ring_probes(edges: DataFrame, bands: DataFrame, cell: float) -> DataFrame:
     """Aim each ring's first vertex at the shapes that have boundary on both sides of it."""
-    spans = bands.groupBy(F.col("shape").alias("target"), "band").agg(
+    spans = bands.groupBy("shape", "band").agg(
         F.floor(F.min("first_column") / BLOCK_CELLS).alias("first_block"),
         F.floor(F.max("last_column") / BLOCK_CELLS).alias("last_block"),
     )
-    covered = spans.withColumn("block", F.explode(F.sequence("first_block", "last_block")))
-    vertices = edges.filter("edge_number = 0").select(
-        "shape", F.col("edge.x1").alias("x"), F.col("edge.y1").alias("y"), F.col("edge").alias("heading")
-    )
+    covered = spans.selectExpr("shape AS target", "band", "explode(sequence(first_block, last_block)) block")
+    vertices = edges.filter("edge_number = 0").selectExpr("shape", "edge.x1 x", "edge.y1 y", "edge heading")
     located = vertices.withColumns(
         {"band": F.floor(F.col("y") / cell), "block": F.floor(F.floor(F.col("x") / cell) / BLOCK_CELLS)}
     )
@@ -215,26 +186,19 @@ def _ring_probes(edges: DataFrame, bands: DataFrame, cell: float) -> DataFrame:
 
 def _probes_inside(probes: DataFrame, bands: DataFrame, cell: float) -> DataFrame:
     """The probes from which a ray to the right crosses their target's boundary an odd number of times."""
-    edge, heading, y = F.col("edge"), F.col("heading"), F.col("y")
-    # The probe sits below its point if its edge heads down, or due left with the interior underneath.
-    dips = (heading.y2 < heading.y1) | ((heading.y2 == heading.y1) & (heading.x2 < heading.x1))
-
-    def above_probe(height: Column) -> Column:
-        return (height > y) | ((height == y) & dips)
-
+    # A probe sits below its point if its edge heads down, or due left with the interior underneath.
+    dips = F.expr("heading.y2 < heading.y1 OR (heading.y2 = heading.y1 AND heading.x2 < heading.x1)")
+    edge = F.col("edge")
     level = (
         probes.distinct()
-        .withColumn("band", F.floor(y / cell))
-        .join(bands.select(F.col("shape").alias("target"), "band", "edge"), ["target", "band"])
-        .filter(above_probe(edge.y1) != above_probe(edge.y2))
-        .withColumn("edge", F.when(edge.y2 > edge.y1, edge).otherwise(reverse(edge)))
-        .withColumns({"offset": side(edge, F.col("x"), y), "drift": turn(edge, heading)})
-    )
-    # The ray meets an upward edge if the probe is on its left. That is settled by the point, else by the
-    # step along the heading, else by the still smaller step into the probe's own shape.
-    hits = (
-        F.when(F.col("offset") != 0, F.col("offset") > 0)
-        .when(F.col("drift") != 0, F.col("drift") > 0)
-        .otherwise(heading.y2 > heading.y1)
+        .withColumns({"band": F.floor(F.col("y") / cell), "dips": dips})
+        .join(bands.selectExpr("shape AS target", "band", "edge"), ["target", "band"])
+        .filter("if(dips, (edge.y1 >= y) != (edge.y2 >= y), (edge.y1 > y) != (edge.y2 > y))")
+        .withColumns({"point": side(edge, F.col("x"), F.col("y")), "step": turn(edge, F.col("heading"))})
     )
-    return level.groupBy(*PROBE).agg(F.bit_xor(hits.cast("int")).alias("odd")).filter("odd = 1")
+    # The ray meets an upward edge if the probe is on its left, and a downward one if on its right. That is
+    # settled by the point, else by the step along the heading, else by the smaller step into the shape.
+    hits = """CASE WHEN point != 0 THEN (point > 0) = (edge.y2 > edge.y1)
+        WHEN step != 0 THEN (step > 0) = (edge.y2 > edge.y1)
+        ELSE heading.y2 > heading.y1 END"""
+    return level.groupBy(*PROBE).agg(F.expr(f"bit_xor(int({hits})) AS odd")).filter("odd = 1")

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tollscope.functions.numeric import nan_to_null
 from tollscope.schemas import DELIVERY_KEY, RAW_NAMES, TRIP
 
 
@@ -19,7 +17,7 @@ def unify_trips(
     raw: DataFrame,
     fleet: str,
     required: Collection[str] = (),
-    defaults: Mapping[str, object] | None = None,
+    defaults: Mapping[str, float] | None = None,
     origin: str = "The input",
 ) -> DataFrame:
     """The ten unified columns, ``taxi_type`` and, if the input has it, ``source_month``.
@@ -28,14 +26,16 @@ def unify_trips(
     and otherwise null or its value in ``defaults``. Each column in ``defaults`` also gets a flag
     ``has_<column>``, which tells real values from filled ones.
     """
+    if fleet not in RAW_NAMES:
+        raise ValueError(f"Unknown fleet {fleet!r}; expected one of {', '.join(RAW_NAMES)}")
     columns = _trip_columns(raw, RAW_NAMES[fleet], required, defaults or {}, origin)
-    month = [F.col(name).cast("date").alias("source_month") for name in _named(raw, "source_month")]
-    return raw.select(*columns, F.lit(fleet).alias("taxi_type"), *month)
+    month = [f"CAST(`{name}` AS date) AS source_month" for name in _named(raw, "source_month")]
+    return raw.selectExpr(*columns, f"'{fleet}' AS taxi_type", *month)
 
 
 def unify_deliveries(deliveries: DataFrame, required: Collection[str] = ()) -> DataFrame:
     """Like ``unify_trips``, for files that already use the unified names and carry their own key."""
-    return deliveries.select(*DELIVERY_KEY, *_trip_columns(deliveries, {}, required, {}, "The delivery"))
+    return deliveries.selectExpr(*DELIVERY_KEY, *_trip_columns(deliveries, {}, required, {}, "The delivery"))
 
 
 def _named(frame: DataFrame, *names: str) -> list[str]:
@@ -47,9 +47,9 @@ def _trip_columns(
     raw: DataFrame,
     raw_names: Mapping[str, str],
     required: Collection[str],
-    defaults: Mapping[str, object],
+    defaults: Mapping[str, float],
     origin: str,
-) -> list[Column]:
+) -> list[str]:
     found = {name: _named(raw, name, raw_names.get(name, name)) for name in TRIP}
     if absent := [name for name in required if not found[name]]:
         raise MissingColumnsError(f"{origin} lacks required columns: {', '.join(absent)}")
@@ -57,10 +57,11 @@ def _trip_columns(
     columns = []
     for name, data_type in TRIP.items():
         if not found[name]:
-            value = F.lit(defaults.get(name))
+            value = defaults.get(name, "NULL")
         elif found[name][0] in fractional:
-            value = nan_to_null(found[name][0])
+            # Spark ranks NaN above every number, so a missing value left as NaN would pass any ">" test.
+            value = f"nanvl(`{found[name][0]}`, NULL)"
         else:
-            value = F.col(found[name][0])
-        columns.append(value.cast(data_type).alias(name))
-    return columns + [F.lit(bool(found[name])).alias(f"has_{name}") for name in defaults]
+            value = f"`{found[name][0]}`"
+        columns.append(f"CAST({value} AS {data_type}) AS {name}")
+    return columns + [f"{bool(found[name])} AS has_{name}" for name in defaults]

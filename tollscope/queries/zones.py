@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tollscope.functions.geometry import geometry_type
@@ -17,14 +15,11 @@ from tollscope.settings import DEFAULTS, Settings
 from tollscope.sources.data_folder import DataFolder
 from tollscope.sources.geojson import read_features, write_features
 
-# The city's boroughs, the central one first.
-BOROUGHS = ("Calderune", "Brenmoor", "Quillhaven", "Ostravel", "Tarnisle and Westbank", "Skyreach")
-
 
-def zone_directory(spark: SparkSession, data_dir: str, borough: str = BOROUGHS[0]) -> DataFrame:
-    """All zones with display names, marked if they lie in the toll zone or in the chosen borough."""
+def zone_directory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """All zones with display names, marked if they lie in the toll zone or in the central borough."""
     data = DataFolder(spark, data_dir)
-    return directory(data.zones, data.toll_zone, borough)
+    return directory(data.zones, data.toll_zone, settings.boroughs[0])
 
 
 ZONE_DIRECTORY_SQL = """
@@ -35,17 +30,18 @@ SELECT locationid AS location_id, borough, zone, service_zone,
 FROM zone_lookup"""
 
 
-def zone_statistics(spark: SparkSession, data_dir: str, boroughs: Sequence[str] = BOROUGHS) -> DataFrame:
+def zone_statistics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of zones overall, in the toll zone and in each borough."""
     data = DataFolder(spark, data_dir)
-    return zone_counts(data.zones, data.toll_zone, boroughs)
+    return zone_counts(data.zones, data.toll_zone, settings.boroughs)
 
 
 ZONE_STATISTICS_SQL = f"""
 SELECT 'Total Zones' AS category, count(*) AS zone_count FROM zone_lookup
 UNION ALL SELECT 'Congestion Zone', count(*) FROM toll_zones
 UNION ALL SELECT wanted, count(locationid)
-FROM (SELECT unnest({list(BOROUGHS)}) AS wanted) LEFT JOIN zone_lookup ON borough = wanted GROUP BY wanted"""
+FROM (SELECT unnest({list(DEFAULTS.boroughs)}) AS wanted)
+LEFT JOIN zone_lookup ON borough = wanted GROUP BY wanted"""
 
 
 def export_toll_zone_geojson(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

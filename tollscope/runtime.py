@@ -76,7 +76,7 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 
 def collect_small(frame: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Fetch bookkeeping rows, such as a list of months, and fail rather than fetch too many."""
-    rows = frame.repartition(1).take(max_rows + 1)
+    rows = frame.take(max_rows + 1)
     if len(rows) > max_rows:
         raise ValueError(f"Expected at most {max_rows} {what}")
     return rows

@@ -61,6 +61,16 @@ class Settings:
     # Weights of the earlier Decembers, oldest first, that stand in for an unpublished one.
     december_weights: tuple[float, ...] = (0.3, 0.7)
 
+    # The boroughs that zone reports list, the central one first.
+    boroughs: tuple[str, ...] = (
+        "Calderune",
+        "Brenmoor",
+        "Quillhaven",
+        "Ostravel",
+        "Tarnisle and Westbank",
+        "Skyreach",
+    )
+
     @property
     def base_year(self) -> int:
         """The last year without the toll."""

@@ -49,7 +49,10 @@ def read_features(
     StoragePath(spark, path).require("GeoJSON file")
     feature = "struct<properties: map<string, string>, geometry: struct<type: string, coordinates: string>>"
     documents = spark.read.json(path, f"features array<{feature}>", multiLine=True, mode="FAILFAST")
-    members = F.coalesce("features", F.raise_error(f"{path} is not a GeoJSON FeatureCollection"))
+    complaint = f"{path} is not a GeoJSON FeatureCollection"
+    if documents.isEmpty():
+        raise ValueError(complaint)
+    members = F.coalesce("features", F.raise_error(complaint))
     kind, coordinates = F.col("geometry.type"), F.col("geometry.coordinates")
     geometry = F.coalesce(
         F.when(kind == "MultiPolygon", F.from_json(coordinates, GEOMETRY)),

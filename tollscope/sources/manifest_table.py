@@ -67,7 +67,8 @@ class ManifestTable:
             return small_table(self.spark, [], self.columns)
         folders = sorted({str(self._folder(load)) for load, _ in live})
         reader = self.spark.read.schema(ddl(self.columns | {LOAD: "int"})).option("basePath", str(self.path))
-        is_live = F.concat_ws("/", LOAD, *self.partition_by).isin([partition_name(*pair) for pair in live])
+        names = F.split(F.lit(",".join(partition_name(*pair) for pair in live)), ",")
+        is_live = F.array_contains(names, F.concat_ws("/", LOAD, *self.partition_by))
         return reader.parquet(*folders).filter(is_live).select(*self.columns)
 
     def stage(self, rows: DataFrame) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -47,7 +48,7 @@ class StoragePath:
         return StoragePath(self.spark, self._text.rpartition("/")[0])
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.exists(path)
 
     def require(self, what: str) -> StoragePath:
@@ -65,7 +66,7 @@ class StoragePath:
         return self._located(matches[len(matches) - 1]) if matches else None
 
     def read_text(self) -> str:
-        system, path = self._resolve()
+        system, path = self._resolved
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -73,7 +74,7 @@ class StoragePath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        system, path = self._resolve()
+        system, path = self._resolved
         stream = system.create(path, True)
         try:
             stream.write(bytearray(text.encode()))
@@ -88,8 +89,8 @@ class StoragePath:
 
     def move_to(self, target: StoragePath) -> None:
         """Rename within one file system, never onto something that exists."""
-        system, path = self._resolve()
-        destination = target._resolve()[1]
+        system, path = self._resolved
+        destination = target._resolved[1]
         if system.exists(destination):
             raise FileExistsError(f"{target} already exists")
         system.mkdirs(destination.getParent())
@@ -98,21 +99,21 @@ class StoragePath:
 
     def copy_to(self, target: StoragePath) -> None:
         """Make ``target`` a file with this file's content. A folder at that path is an error."""
-        system, path = self._resolve()
-        target_system, destination = target._resolve()
+        system, path = self._resolved
+        target_system, destination = target._resolved
         sink = target_system.create(destination, True)
-        self._hadoop.io.IOUtils.copyBytes(system.open(path), sink, system.getConf(), True)
+        self._hadoop("io.IOUtils").copyBytes(system.open(path), sink, system.getConf(), True)
 
-    @property
-    def _hadoop(self):
-        return self.spark.sparkContext._jvm.org.apache.hadoop
+    def _hadoop(self, class_name: str):
+        return getattr(self.spark.sparkContext._jvm, f"org.apache.hadoop.{class_name}")
 
-    def _resolve(self):
-        path = self._hadoop.fs.Path(self._text)
+    @cached_property
+    def _resolved(self):
+        path = self._hadoop("fs.Path")(self._text)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
     def _matches(self, pattern: str):
-        system, path = (self / pattern)._resolve()
+        system, path = (self / pattern)._resolved
         return system.globStatus(path) or []
 
     def _located(self, status) -> StoragePath:

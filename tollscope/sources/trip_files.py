@@ -59,13 +59,14 @@ def stored_schema(path: StoragePath) -> StructType:
 
 @dataclass
 class _Entry:
-    """One monthly file, or a fleet's stacked table if ``month`` is None."""
+    """One monthly file, or a fleet's stacked table if ``month`` is None, and what is known of it."""
 
     path: StoragePath
     fleet: str
     month: date | None
     schema: StructType | None = None
     fault: str | None = None
+    months: list[FleetMonth] | None = None
 
     def inspect(self) -> None:
         try:
@@ -75,6 +76,11 @@ class _Entry:
             if self.fault is None:
                 raise
 
+    def stacked_months(self) -> list[FleetMonth]:
+        if self.months is None:
+            self.months = months_in(TripFiles(self.path.spark, (self,)).read())
+        return self.months
+
     def has(self, column: str) -> bool:
         present = {name.lower() for name in self.schema.names}
         return column in present or RAW_NAMES[self.fleet].get(column, column).lower() in present
@@ -143,17 +149,16 @@ class TripFiles:
         return bool(self.among([month]))
 
     def months(self) -> list[FleetMonth]:
-        """The fleet-months present. Readable stacked tables are scanned for their month column."""
-        found = {FleetMonth(entry.fleet, entry.month) for entry in self.entries if entry.month}
+        """The fleet-months present. A readable stacked table is scanned once, for its month column."""
         stacked = replace(self, entries=tuple(entry for entry in self.entries if not entry.month)).readable()
-        if stacked:
-            found.update(months_in(stacked.read()))
-        return sorted(found)
+        found = {FleetMonth(entry.fleet, entry.month) for entry in self.entries if entry.month}
+        found.update(*map_concurrently(self.spark, _Entry.stacked_months, stacked.entries))
+        return sorted(found if self.wanted is None else found & self.wanted)
 
     def months_table(self) -> DataFrame:
         return small_table(self.spark, self.months(), FILE_KEY)
 
-    def read(self, required: Collection[str] = (), defaults: Mapping[str, object] | None = None) -> DataFrame:
+    def read(self, required: Collection[str] = (), defaults: Mapping[str, float] | None = None) -> DataFrame:
         """The selection as unified trips; see ``unify_trips`` for ``required`` and ``defaults``.
 
         Files that share a schema share a scan, so the plan grows with the drift, not with the months.
