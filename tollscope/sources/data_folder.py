@@ -39,7 +39,10 @@ class DataFolder:
 
     @cached_property
     def trip_files(self) -> TripFiles:
-        return TripFiles.find(self.spark, str(self.path))
+        files = TripFiles.find(self.spark, str(self.path))
+        if not files:
+            raise FileNotFoundError(f"No trip files found in {self.path}")
+        return files
 
     @cached_property
     def yellow_files(self) -> TripFiles:

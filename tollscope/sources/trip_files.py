@@ -98,12 +98,10 @@ class TripFiles:
     def find(cls, spark: SparkSession, folder: str) -> TripFiles:
         """All trip files directly in ``folder``. Anything with another name is ignored."""
         entries = []
-        for path in StoragePath(spark, folder).glob("*_tripdata*.parquet"):
+        for path in StoragePath(spark, folder).require("Trip folder").glob("*_tripdata*.parquet"):
             if match := FILE_NAME.fullmatch(path.name):
                 fleet, year, month = match.groups()
                 entries.append(_Entry(path, fleet, date(int(year), int(month), 1) if year else None))
-        if not entries:
-            raise FileNotFoundError(f"No trip files found in {folder}")
         return cls(spark, tuple(entries))
 
     def __bool__(self) -> bool:
