@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from datetime import date, datetime, timedelta
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tollscope.operators.weather_replies import REPLY_MEASURES
 from tollscope.operators.zone_set import ZoneSet
 from tollscope.runtime import small_table
-from tollscope.schemas import FILE_KEY, RAW_NAMES, TRIP, ddl
+from tollscope.schemas import FILE_KEY, RAW_NAMES, TRIP, WEATHER, ddl
 
 NOON = datetime(2025, 3, 3, 12)
 
@@ -56,6 +58,21 @@ def zone_set(spark: SparkSession, *ids: int, **options: int) -> ZoneSet:
     return ZoneSet(small_table(spark, zip(ids), {"location_id": "bigint"}), **options)
 
 
+def body(rain_by_day: list[tuple], **arrays: list | None) -> str:
+    """A service reply, made up for the tests."""
+    daily = {"time": [day for day, _ in rain_by_day]}
+    daily |= dict.fromkeys(REPLY_MEASURES, [mm for _, mm in rain_by_day])
+    return json.dumps({"daily": daily | arrays})
+
+
+def reply(number: int, text: str | None, fetched_at: datetime = NOON) -> dict:
+    return {"response_id": number, "site_id": 1, "fetched_at": fetched_at, "body": text}
+
+
+def weather_table(spark: SparkSession, millimetres: dict[date, float | None]) -> DataFrame:
+    return table(spark, [{"date": day, "precipitation_mm": mm} for day, mm in millimetres.items()], WEATHER)
+
+
 def write_parquet(path: Path, records: list[dict], columns: dict[str, str]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(ddl(columns)))), path)
@@ -99,9 +116,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert _close(got, wanted), f"{got} != {wanted}"
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(frame: DataFrame, folder: str, sql: str, **parameters: object) -> None:
     with duck(folder) as connection:
-        answer = connection.execute(sql)
+        answer = connection.execute(sql, parameters)
         assert frame.columns == [column[0] for column in answer.description]
         assert_same_rows(rows(frame), answer.fetchall())
 

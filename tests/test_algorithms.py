@@ -35,7 +35,8 @@ def test_a_long_cheap_chain_beats_a_dear_direct_link(spark, max_broadcast):
 @EITHER_JOIN
 def test_walk_scores_with_dead_ends_loops_and_unreached_nodes(spark, max_broadcast):
     weights = {(1, 2): 3, (1, 3): 1, (2, 2): 1, (2, 4): 5, (3, 4): 1, (5, 1): 2}
-    scores = random_walk_scores(links_table(spark, weights, "weight"), tolerance=1e-6, max_broadcast=max_broadcast)
+    links = links_table(spark, weights, "weight")
+    scores = random_walk_scores(links, tolerance=1e-6, max_broadcast=max_broadcast)
     assert dict(rows(scores)) == pytest.approx(brute_force.walk_scores(weights), abs=1e-6)
 
 

@@ -75,7 +75,8 @@ def test_a_stopped_run_is_redone_and_a_finished_one_is_not(publish, store, tmp_p
     complete = listing(tmp_path / "store")
     assert ingest(files, store).already_finished == yellow(1, 2)
     assert january.items() <= complete.items() == listing(tmp_path / "store").items()
-    assert rows(store_contents(store), "finished_in_run", "clean_trips", "ghost_trips") == [(1, 1, 1), (3, 2, 1)]
+    contents = rows(store_contents(store), "finished_in_run", "clean_trips", "ghost_trips")
+    assert contents == [(1, 1, 1), (3, 2, 1)]
 
 
 def test_only_a_newer_delivery_replaces_a_month(spark, publish, store):
@@ -95,8 +96,9 @@ def test_only_a_newer_delivery_replaces_a_month(spark, publish, store):
 
 def test_single_file_cleaner_needs_the_rule_columns_but_no_vendor(spark, tmp_path):
     def clean(name, columns):
-        write_parquet(tmp_path / f"{name}.parquet", [trip(), GHOST], columns)
-        return clean_file(spark, f"{tmp_path}/{name}.parquet", f"{tmp_path}/{name}", "green", date(2025, 1, 1))
+        source = tmp_path / f"{name}.parquet"
+        write_parquet(source, [trip(), GHOST], columns)
+        return clean_file(spark, str(source), str(tmp_path / name), "green", date(2025, 1, 1))
 
     report = clean("anonymous", without(TRIP, "vendor_id"))
     assert rows(report) == [("green", date(2025, 1, 1), 2, 1, 1, 50.0, 0, 0, 1, ())]
@@ -107,13 +109,15 @@ def test_single_file_cleaner_needs_the_rule_columns_but_no_vendor(spark, tmp_pat
 
 def test_deliveries_keep_their_exact_time_and_rank_five_vendors(spark, tmp_path):
     issued_at = datetime(2025, 3, 9, 2, 30, 0, 1500)
-    ghosts = [GHOST | {"vendor_id": vendor, "issued_at": issued_at} for vendor in (None, None, 7, 7, *range(1, 7))]
+    vendors = (None, None, 7, 7, 1, 2, 3, 4, 5, 6)
+    ghosts = [GHOST | {"vendor_id": vendor, "issued_at": issued_at} for vendor in vendors]
     report = clean_deliveries(table(spark, ghosts, DELIVERY_KEY | TRIP), str(tmp_path / "out"))
     assert rows(report, "issued_at", "ghost_trips", "top_vendors") == [(issued_at, 10, (7, 1, 2, 3, 4))]
 
 
 def test_rollups_take_in_late_trips_without_rereading_or_recounting(spark, publish, tmp_path):
-    days, routes = ZoneDayTable(spark, str(tmp_path / "days")), RouteSummaries(spark, str(tmp_path / "routes"))
+    days = ZoneDayTable(spark, str(tmp_path / "days"))
+    routes = RouteSummaries(spark, str(tmp_path / "routes"))
     toll_zone = zone_set(spark, 2)
     new_year = trip(datetime(2025, 1, 1), fare_amount=1.004)
     files = publish(1, [new_year, trip(None)])

@@ -12,7 +12,6 @@ from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, data_dir, duck, rows
 from tollscope.models.demand_forecast import forecast_month
 from tollscope.queries import border, compliance, data_quality, fleets, rain, reports, speed, tips, zones
-from tollscope.queries.border import WITH_ARRIVALS
 from tollscope.queries.shared_sql import DEMAND, TRIP_COLUMNS, WITH_TRIPS
 from tollscope.sources.data_folder import DataFolder
 
@@ -45,55 +44,30 @@ def shapes(ask):
 @pytest.fixture(scope="module")
 def border_ids(shapes, toll_ids):
     found = set()
+    tolled = [shape for zone, shape in shapes if zone in toll_ids]
     for zone, shape in shapes:
         if zone not in toll_ids:
-            met = [other for key, other in shapes if key in toll_ids and brute_force.share_a_point(shape, other)]
+            met = [other for other in tolled if brute_force.share_a_point(shape, other)]
             if met and not any(brute_force.overlap(shape, other) for other in met):
                 found.add(zone)
     return sorted(found)
 
 
-@pytest.fixture(scope="module")
-def with_classes(border_ids):
-    return f"""{WITH_ARRIVALS}, classes AS (
-        SELECT *, CASE WHEN zone_type <> 'Other' THEN 'inside' WHEN zone_id IN {border_ids} THEN 'border'
-            ELSE 'other' END AS zone_class
-        FROM arrivals WHERE dropoffs_2024 + dropoffs_2025 > 0
-    )"""
-
-
 def test_bordering_zones(spark, folder, border_ids):
     assert border_ids
     assert rows(zones.bordering_zones(spark, folder)) == [(zone,) for zone in border_ids]
 
 
-def test_border_dropoff_change(spark, folder, with_classes):
-    statement = f"""{with_classes}
-        SELECT zone_id, zone, borough, zone_class, dropoffs_2024, dropoffs_2025, pct_change
-        FROM classes LEFT JOIN zone_lookup ON locationid = zone_id"""
-    assert_matches_sql(border.border_dropoff_change(spark, folder), folder, statement)
-
-
-def test_border_change_summary(spark, folder, with_classes):
-    statement = f"""{with_classes}
-        SELECT coalesce(zone_class, 'all') AS zone_class, count(*) AS zones,
-            sum(dropoffs_2024)::BIGINT AS dropoffs_2024, sum(dropoffs_2025)::BIGINT AS dropoffs_2025,
-            100 * (sum(dropoffs_2025) / sum(dropoffs_2024) - 1) AS pooled_pct_change,
-            avg(pct_change) AS avg_pct_change
-        FROM classes GROUP BY ROLLUP (classes.zone_class)"""
-    assert_matches_sql(border.border_change_summary(spark, folder), folder, statement)
-
-
-def test_border_buffer_exposure(spark, folder, border_ids):
-    statement = f"""{WITH_TRIPS}
-        SELECT location_id, count(*) FILTER (dropoff_location_id = location_id) AS dropoffs,
-            count(*) FILTER (dropoff_location_id = location_id AND NOT starts_inside)
-                AS dropoffs_from_outside,
-            count(*) FILTER (NOT tolled) AS newly_liable_trips
-        FROM (SELECT unnest({border_ids}) AS location_id)
-        LEFT JOIN trips ON since_toll AND location_id IN (pickup_location_id, dropoff_location_id)
-        GROUP BY location_id"""
-    assert_matches_sql(border.border_buffer_exposure(spark, folder), folder, statement)
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        pytest.param(border.border_dropoff_change, border.CHANGE_BY_ZONE_CLASS_SQL, id="change"),
+        pytest.param(border.border_change_summary, border.CLASS_SUMMARY_SQL, id="summary"),
+        pytest.param(border.border_buffer_exposure, border.BUFFER_EXPOSURE_SQL, id="exposure"),
+    ],
+)
+def test_figures_of_the_bordering_zones(spark, folder, border_ids, query, statement):
+    assert_matches_sql(query(spark, folder), folder, statement, border_ids=border_ids)
 
 
 def test_border_rings(spark, folder, shapes, toll_ids):
@@ -148,14 +122,7 @@ def test_speed_percentiles_are_within_a_percent_of_their_rank(spark, folder, ask
 
 
 def test_distinct_routes_are_within_five_percent(spark, folder, ask):
-    exact = ask(
-        """SELECT period, count(*), count(DISTINCT route), count(DISTINCT (route, pickup_datetime))
-        FROM (
-            SELECT (pickup_location_id, dropoff_location_id) AS route, pickup_datetime,
-                unnest([strftime(source_month, '%Y-%m'), strftime(source_month, '%Y'), 'all']) AS period
-            FROM yellow WHERE pickup_date IS NOT NULL AND pickup_location_id + dropoff_location_id IS NOT NULL
-        ) GROUP BY period ORDER BY period"""
-    )
+    exact = ask(f"SELECT * FROM ({fleets.EXACT_DISTINCT_ROUTES_SQL}) ORDER BY period")
     for estimate, truth in zip(rows(fleets.approx_distinct_routes(spark, folder)), exact, strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05)
@@ -272,7 +239,7 @@ def test_forecast_of_a_held_out_month_beats_the_historical_mean(spark):
     forecast = forecast_month(data.yellow_trips, data.weather, date(2025, 11, 1))
     days, guess, low, high = zip(*rows(forecast, "date", "forecast_trips", "low_trips", "high_trips"))
     with duck(folder) as connection:
-        demand = dict(connection.execute(f"SELECT date, trip_count FROM ({rain.DAILY_DEMAND_SQL})").fetchall())
+        demand = dict(row[:2] for row in connection.execute(rain.DAILY_DEMAND_SQL).fetchall())
     actual = np.array([demand.get(day, np.nan) for day in days])
     usual = np.mean([count for day, count in demand.items() if day < days[0]])
     assert np.nanmean(np.abs(actual - guess)) < 0.7 * np.nanmean(np.abs(actual - usual))

@@ -22,11 +22,13 @@ STATEMENTS = {
     cleaning.flag_ghost_trips: cleaning.FLAGGED_TRIPS_SQL,
     cleaning.ghost_rule_summary: cleaning.GHOST_RULE_SUMMARY_SQL,
     cleaning.top_ghost_vendors: cleaning.TOP_GHOST_VENDORS_SQL,
+    cleaning.vendor_ghost_rates: cleaning.VENDOR_GHOST_RATES_SQL,
     cleaning.ghost_bias_on_findings: cleaning.GHOST_BIAS_SQL,
     cleaning.ingest_monthly_trips: cleaning.INGESTED_FILES_SQL,
     cleaning.replace_reissued_months: cleaning.CURRENT_FILE_VERSIONS_SQL,
     cleaning.clean_and_audit_deliveries: cleaning.DELIVERY_REPORTS_SQL,
     data_quality.trip_file_validation: data_quality.FILE_FAULTS_SQL,
+    data_quality.late_trip_arrivals: data_quality.ARRIVAL_DELAYS_SQL,
     data_quality.repeated_trip_records: data_quality.REPEATED_RECORDS_SQL,
     data_quality.refund_matching: data_quality.MATCHED_REFUNDS_SQL,
     data_quality.reissue_changes: data_quality.REISSUE_CHANGES_SQL,
@@ -37,6 +39,7 @@ STATEMENTS = {
     compliance.vendor_compliance_trend: compliance.VENDOR_TREND_SQL,
     compliance.route_lost_revenue: compliance.ROUTE_LOST_REVENUE_SQL,
     compliance.frequent_unpaid_routes: compliance.FREQUENT_UNPAID_ROUTES_SQL,
+    compliance.surcharge_overcharges: compliance.OVERCHARGES_SQL,
     fleets.fleet_comparison: fleets.FLEET_COMPARISON_SQL,
     fleets.fleet_share_totals: fleets.FLEET_SHARE_TOTALS_SQL,
     fleets.fleet_yoy_change: fleets.FLEET_YOY_CHANGE_SQL,
@@ -56,10 +59,12 @@ STATEMENTS = {
     speed.speed_matrix: speed.SPEED_MATRIX_SQL,
     speed.speed_daypart_summary: speed.SPEED_BY_DAYPART_SQL,
     speed.speed_before_after: speed.SPEED_BEFORE_AFTER_SQL,
+    speed.speed_change_vs_control: speed.SPEED_CHANGE_VS_CONTROL_SQL,
     speed.matched_route_time_change: speed.ROUTE_TIME_CHANGE_SQL,
     speed.toll_trips_under_way: speed.TRIPS_UNDER_WAY_SQL,
     tips.tip_crowding_out: tips.MONTHLY_TIPS_SQL,
     tips.tip_surcharge_correlation: tips.TIP_SURCHARGE_CORRELATION_SQL,
+    tips.tip_verdict_without_strays: tips.TIP_VERDICT_WITHOUT_STRAYS_SQL,
     tips.tips_before_after_toll: tips.TIPS_BEFORE_AFTER_SQL,
     weather.weather_json_rows: weather.REPLY_ROWS_SQL,
     weather.weather_cache_build: weather.LATEST_WEATHER_SQL,

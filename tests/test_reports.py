@@ -38,7 +38,8 @@ def data(spark, tmp_path):
 
 def test_a_rerun_without_weather_or_surcharges_withdraws_those_results(spark, data, tmp_path, caplog):
     def run():
-        return dict(rows(reports.yearly_analysis_run(spark, str(data), f"{tmp_path}/out"), "result", "row_count"))
+        published = reports.yearly_analysis_run(spark, str(data), str(tmp_path / "out"))
+        return dict(rows(published, "result", "row_count"))
 
     assert len(run()) == 7
     leakage = json.loads((tmp_path / "out/leakage_audit_results.json").read_text())

@@ -86,7 +86,8 @@ def test_zone_lookup_survives_being_written_and_read(spark, tmp_path):
 def test_zone_lookup_with_windows_line_ends_and_bare_fields(spark, tmp_path):
     path = tmp_path / "zones.csv"
     path.write_bytes(b'LocationID,Borough,Zone,service_zone\r\n1,"North",N/A,Core\r\n2,,"Bay","N/A"\r\n')
-    assert set(rows(read_zone_lookup(spark, str(path)))) == {(1, "North", None, "Core"), (2, None, "Bay", None)}
+    zones = read_zone_lookup(spark, str(path))
+    assert set(rows(zones)) == {(1, "North", None, "Core"), (2, None, "Bay", None)}
 
 
 def test_weather_survives_being_written_and_read(spark, tmp_path):
@@ -125,13 +126,13 @@ class TestGeoJson:
             "properties": {"objectid": 0, "locationid": 7, "zone": "Comma, Inc.", "borough": None},
             "geometry": {"type": "Polygon", "coordinates": [self.TRIANGLE]},
         }
-        assert rows(read_features(spark, str(path))) == rows(shapes)
+        assert rows(read_features(spark, str(path)), *SHAPE) == rows(shapes)
 
     def test_a_large_layer_is_spread_over_documents(self, spark, shapes, tmp_path):
         write_features(shapes, str(tmp_path / "layer"), points_per_file=20)
         documents = [json.loads(part.read_text()) for part in tmp_path.glob("layer/part-*")]
         assert len(documents) > 1
-        assert rows(read_features(spark, str(tmp_path / "layer"))) == rows(shapes)
+        assert rows(read_features(spark, str(tmp_path / "layer")), *SHAPE) == rows(shapes)
 
     def test_an_empty_layer_is_still_a_collection(self, shapes, tmp_path):
         write_features(shapes.limit(0), str(tmp_path / "none.geojson"))

@@ -4,8 +4,18 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.support import NOON, rows, table, trip, write_parquet, write_raw_trips, zone_set
-from tests.test_weather import body, reply, weather_table
+from tests.support import (
+    NOON,
+    body,
+    reply,
+    rows,
+    table,
+    trip,
+    weather_table,
+    write_parquet,
+    write_raw_trips,
+    zone_set,
+)
 from tollscope import cli
 from tollscope.schemas import WEATHER_REPLY, ZONE
 from tollscope.streaming.cleaning import CleanAndAudit, DistinctTrips, GhostBursts
@@ -60,7 +70,7 @@ def test_cleaning_writes_both_outputs_exactly_once(site):
 
 
 def test_repeats_are_dropped_however_late_they_come(site):
-    records = [trip(), trip(None), trip(FAR_FUTURE), trip(tip_amount=None), trip(tip_amount=0.0)]
+    records = [*map(trip, (NOON, None, FAR_FUTURE, datetime.min)), trip(tip_amount=None), trip(tip_amount=0)]
     site.land(1, records * 2)
     site.run(DistinctTrips)
     site.land(9, [*records, trip(tip_amount=float("nan")), trip(tip_amount=-0.0), trip(tip_amount=9.0)])

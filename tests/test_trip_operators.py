@@ -75,7 +75,8 @@ def test_a_fleet_without_trips_still_gets_its_rows(spark):
 
 def test_times_stay_on_the_wall_clock_when_clocks_go_forward(spark):
     trips = trips_table(spark, [trip(datetime(2025, 3, 9, 2, 30), seconds=2400.25)])
-    assert rows(trips.select(hour_start("pickup_datetime"), trip_seconds())) == [(datetime(2025, 3, 9, 2), 2400.25)]
+    timed = trips.select(hour_start("pickup_datetime"), trip_seconds())
+    assert rows(timed) == [(datetime(2025, 3, 9, 2), 2400.25)]
 
 
 @pytest.mark.parametrize("max_inline_ids", [10, 1], ids=["listed", "joined"])
@@ -95,8 +96,8 @@ def test_directions_treat_a_missing_zone_as_outside(spark, max_inline_ids):
 
 
 def test_a_refunded_surcharge_is_missing_but_not_held_against_its_zone(spark):
-    by_zone = {1: [2.5, 0, None, -2.5], 2: [-2.5, -2.5], 5: [0], 4: [0], 3: [None], None: [0, 0, 0]}
-    trips = [trip(pickup_location_id=zone, congestion_surcharge=fee) for zone in by_zone for fee in by_zone[zone]]
+    fees = {1: [2.5, 0, None, -2.5], 2: [-2.5, -2.5], 5: [0], 4: [0], 3: [None], None: [0, 0, 0]}
+    trips = [trip(pickup_location_id=zone, congestion_surcharge=fee) for zone in fees for fee in fees[zone]]
     record = compliance.leakage_record(trips_table(spark, trips))
     assert_same_rows(rows(record), [(12, 1, 11, 100 / 12, 1100 / 12, ((1, 2), (3, 1), (4, 1)))])
 
@@ -193,7 +194,8 @@ def test_only_december_revenue_is_imputed(decembers):
 
 
 def test_zone_selections_and_names(spark):
-    lookup = small_table(spark, [(1, "North", "Docks", "Core"), (2, "north", None, None), (3, None, "Bay", None)], ZONE)
+    listed = [(1, "North", "Docks", "Core"), (2, "north", None, None), (3, None, "Bay", None)]
+    lookup = small_table(spark, listed, ZONE)
     area = zone_set(spark, 1, 99)
     assert rows(zones.zones_inside(lookup, area), "location_id") == [(1,)]
     assert rows(zones.zones_outside(lookup, area), "location_id") == [(2,), (3,)]
@@ -202,7 +204,7 @@ def test_zone_selections_and_names(spark):
 
 
 def test_money_sums_keep_cents_beside_huge_amounts(spark):
-    amounts = small_table(spark, [(4e13,), *[(0.01,)] * 1000, *[(0.004,)] * 5, (None,)], {"dollars": "double"})
+    amounts = small_table(spark, zip([4e13, *[0.01] * 1000, *[0.004] * 5, None]), {"dollars": "double"})
     assert rows(amounts.coalesce(1).agg(sum_money("dollars"))) == [(40_000_000_000_010.02,)]
 
 

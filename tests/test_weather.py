@@ -3,29 +3,14 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.support import NOON, assert_same_rows, rows, table, trip, trips_table
+from tests.support import NOON, assert_same_rows, body, reply, rows, table, trip, trips_table, weather_table
 from tollscope.functions import verdicts
 from tollscope.operators import rain
 from tollscope.operators.weather import precipitation_by_month, weather_figures
-from tollscope.operators.weather_replies import REPLY_MEASURES, check_replies, reply_days
+from tollscope.operators.weather_replies import check_replies, reply_days
 from tollscope.plans.weather_cache import WeatherCache
 from tollscope.runtime import small_table
-from tollscope.schemas import WEATHER, WEATHER_REPLY
-
-
-def body(rain_by_day, **arrays):
-    """A service reply, made up for the tests."""
-    daily = {"time": [day for day, _ in rain_by_day]}
-    daily |= dict.fromkeys(REPLY_MEASURES, [mm for _, mm in rain_by_day])
-    return json.dumps({"daily": daily | arrays})
-
-
-def reply(number, text, fetched_at=NOON):
-    return {"response_id": number, "site_id": 1, "fetched_at": fetched_at, "body": text}
-
-
-def weather_table(spark, millimetres):
-    return table(spark, [{"date": day, "precipitation_mm": mm} for day, mm in millimetres.items()], WEATHER)
+from tollscope.schemas import WEATHER_REPLY
 
 
 def demand_table(spark, days):

@@ -135,7 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the queries.").set_defaults(command=None)
 
-    def add(name: str, command: Command, *positional: str, **choices: Sequence[str]) -> argparse.ArgumentParser:
+    def add(
+        name: str, command: Command, *positional: str, **choices: Sequence[str]
+    ) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=_summary(command), description=_summary(command))
         sub.set_defaults(command=command)
         for argument in positional:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tollscope.functions import ColumnOrName, as_column
 from tollscope.settings import Period
 
-SECONDS_PER_HOUR = 3600
 SATURDAY = 5
 
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -44,6 +43,11 @@ def month_start(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def month_number(time: ColumnOrName) -> Column:
+    """A running count of calendar months, for taking differences."""
+    return F.year(time) * 12 + F.month(time)
+
+
 def hour_start(time: ColumnOrName) -> Column:
     return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time))
 

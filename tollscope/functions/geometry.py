@@ -20,10 +20,6 @@ def point_count(geometry: ColumnOrName) -> Column:
     return F.size(points_of(geometry))
 
 
-def geometry_type(geometry: ColumnOrName) -> Column:
-    return F.when(F.size(geometry) == 1, "Polygon").otherwise("MultiPolygon")
-
-
 def segment(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     return F.struct(x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
 

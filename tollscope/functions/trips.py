@@ -6,11 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tollscope.functions import ColumnOrName, as_column
-from tollscope.functions.clock import SECONDS_PER_HOUR, day_of, during, seconds_between, wall_clock
+from tollscope.functions.clock import day_of, during, month_start, seconds_between, wall_clock
 from tollscope.functions.numeric import clip, percent
 from tollscope.schemas import SURCHARGE
 from tollscope.settings import Period, Settings
 
+SECONDS_PER_HOUR = 3600
+
 BEFORE = "before"
 AFTER = "after"
 
@@ -37,6 +39,11 @@ def picked_up_during(period: Period) -> Column:
     return during("pickup_datetime", period)
 
 
+def in_own_month() -> Column:
+    """Whether a trip was picked up in the month of its file, and so is no stray."""
+    return month_start("pickup_datetime") == F.col("source_month")
+
+
 def since_toll(settings: Settings) -> Column:
     return F.col("pickup_datetime") >= wall_clock(settings.toll_start)
 

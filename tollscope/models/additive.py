@@ -28,7 +28,9 @@ class AdditiveModel:
         return scored
 
 
-def fit_additive(cells: DataFrame, factors: Sequence[Factor], prior_rows: float, default: float) -> AdditiveModel:
+def fit_additive(
+    cells: DataFrame, factors: Sequence[Factor], prior_rows: float, default: float
+) -> AdditiveModel:
     """Learn each factor in turn from what the earlier ones leave unexplained.
 
     ``cells`` has a row per combination of categories, with the number of ``rows`` and the ``total`` of

@@ -36,12 +36,12 @@ def speed_change_interval(
         )
         .filter("before_days > 0 AND after_days > 0")
     )
-    tail = (1 - confidence) / 2
+    low, high = F.percentile("change", (1 - confidence) / 2), F.percentile("change", (1 + confidence) / 2)
     return (
         fleets.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("change", _resampled_mean(AFTER, seed) - _resampled_mean(BEFORE, seed))
         .groupBy("taxi_type", "before_days", "after_days", "change_mph")
-        .agg(F.percentile("change", tail).alias("low_mph"), F.percentile("change", 1 - tail).alias("high_mph"))
+        .agg(low.alias("low_mph"), high.alias("high_mph"))
     )
 
 

@@ -18,7 +18,9 @@ WEATHER_INPUTS = ("precipitation_mm", "temperature_mean_c")
 Z_95 = 1.96
 
 
-def forecast_month(trips: DataFrame, weather: DataFrame, month: date, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_month(
+    trips: DataFrame, weather: DataFrame, month: date, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Forecast each fleet's trips on every day of ``month``, with a 95% band, from earlier files alone.
 
     Each fleet gets a linear model of its daily trips on the weekday, rain, temperature, the toll, and

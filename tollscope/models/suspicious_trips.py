@@ -26,7 +26,7 @@ def score_trips(clean_trips: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     ``score`` is the largest of the three deviations, in standard deviations on a log scale, and
     ``reason`` names it. What is usual is learned from believable trips only, always without the trip
     being scored, and leans on the whole fleet where a route has few trips or is unknown. A refund is
-    judged by the amount it returns. A trip with none of the three values has no score.
+    scored by the amount it returns. A trip with none of the three values has no score.
     """
     seconds = F.col("seconds")
     believable = (

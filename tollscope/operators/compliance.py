@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollscope.functions.numeric import or_zero, percent
+from tollscope.functions.numeric import or_zero, percent, sum_money
 from tollscope.functions.trips import has, is_paid, is_unpaid, pickup_date, surcharge_collected
 from tollscope.operators.ranking import for_every_fleet, totals_with_leaders, with_rank
-from tollscope.operators.toll_zone import entering_trips, toll_trips
+from tollscope.operators.toll_zone import entering_trips, locate_trips, toll_trips
 from tollscope.operators.zone_set import ZoneSet
 from tollscope.operators.zones import or_unknown, with_zone_columns
 from tollscope.runtime import checkpoint
-from tollscope.schemas import ROUTE
+from tollscope.schemas import ROUTE, SURCHARGE
 from tollscope.settings import DEFAULTS, Settings
 
 WORST_ZONES = 3
@@ -147,6 +147,23 @@ def heavy_unpaid_routes(trips: DataFrame, toll_zone: ZoneSet, min_share: float =
     return totalled.filter(F.try_divide("unpaid_estimate", "total_unpaid") >= min_share)
 
 
+def overcharges(trips: DataFrame, toll_zone: ZoneSet, known_zones: ZoneSet) -> DataFrame:
+    """Per fleet and vendor: surcharges on trips between two known zones outside the toll zone.
+
+    A trip with a missing or unknown zone may well have been liable, so it is left out.
+    """
+    located = known_zones.mark(
+        locate_trips(trips, toll_zone), pickup_known="pickup_location_id", dropoff_known="dropoff_location_id"
+    )
+    exempt = located.filter("pickup_known AND dropoff_known AND NOT touches_toll_zone")
+    return exempt.groupBy("taxi_type", "vendor_id").agg(
+        F.count("*").alias("exempt_trips"),
+        F.count_if(is_paid()).alias("charged_trips"),
+        percent(F.count_if(is_paid()), F.count("*")).alias("charged_pct"),
+        sum_money(SURCHARGE).alias("net_charged"),
+    )
+
+
 def _by_pickup(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return trips.groupBy(*by, F.col("pickup_location_id").alias("location_id")).agg(
         F.count("*").alias("trips"),

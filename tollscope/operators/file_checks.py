@@ -5,10 +5,12 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollscope.functions.trips import has, is_charged, is_paid, pickup_date
+from tollscope.functions.clock import month_number
+from tollscope.functions.numeric import percent, sum_money
+from tollscope.functions.trips import has, is_charged, is_paid, pickup_date, surcharge_collected
 from tollscope.operators.zone_set import ZoneSet
 from tollscope.schemas import FILE_KEY, SURCHARGE
 
@@ -62,6 +64,19 @@ def fault_counts(trips: DataFrame, known_zones: ZoneSet) -> DataFrame:
     )
 
 
+def arrival_delays(trips: DataFrame) -> DataFrame:
+    """Per fleet: trips by the months from their pickup to their file, and the share that is in by then."""
+    months_late = (month_number("source_month") - month_number("pickup_datetime")).alias("months_late")
+    counts = (
+        trips.filter(has("pickup_datetime"))
+        .groupBy("taxi_type", months_late)
+        .agg(F.count("*").alias("trips"), sum_money(surcharge_collected()).alias("gross_revenue"))
+    )
+    fleet = Window.partitionBy("taxi_type")
+    so_far = F.sum("trips").over(fleet.orderBy("months_late"))
+    return counts.withColumn("cumulative_pct", percent(so_far, F.sum("trips").over(fleet)))
+
+
 def surcharge_coverage(trips: DataFrame) -> DataFrame:
     """Per month: whether its file records surcharges, and what it shows if it does.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollscope.functions.numeric import or_false, or_zero, percent
@@ -65,6 +65,26 @@ def vendors_with_most_ghosts(flagged: DataFrame, k: int = SUSPICIOUS_VENDORS) ->
     return ranked.select("taxi_type", "rank", "vendor_id", "ghost_trips")
 
 
+def ghost_rates_by_vendor(flagged: DataFrame) -> DataFrame:
+    """Each vendor's ghost rate against that of the rest of its fleet, with the z-score of the gap."""
+    counts = _count_ghosts(flagged.filter(has("vendor_id")), ["taxi_type", "vendor_id"])
+    trips, ghosts = F.col("total_trips"), F.col("ghost_trips")
+    fleet = Window.partitionBy("taxi_type")
+    all_trips, all_ghosts = F.sum(trips).over(fleet), F.sum(ghosts).over(fleet)
+    own, others = percent(ghosts, trips), percent(all_ghosts - ghosts, all_trips - trips)
+    pooled = percent(all_ghosts, all_trips)
+    variance = F.try_divide(pooled * (100 - pooled) * all_trips / trips, all_trips - trips)
+    return counts.select(
+        "taxi_type",
+        "vendor_id",
+        trips,
+        ghosts,
+        own.alias("ghost_pct"),
+        others.alias("other_vendors_pct"),
+        F.try_divide(own - others, F.sqrt(variance)).alias("z_score"),
+    )
+
+
 def findings_by_basis(flagged: DataFrame, toll_zone: ZoneSet) -> DataFrame:
     """Each fleet's headline figures over its ``raw``, ``clean`` and ``ghost`` trips.
 

@@ -92,7 +92,11 @@ def random_walk_scores(
 
 
 def _iterate(
-    state: DataFrame, moves: DataFrame, settle: Callable[[DataFrame], DataFrame], steps: int, max_broadcast: int
+    state: DataFrame,
+    moves: DataFrame,
+    settle: Callable[[DataFrame], DataFrame],
+    steps: int,
+    max_broadcast: int,
 ) -> Iterator[DataFrame]:
     """Send the state along the moves and ``settle`` what arrives; yield it after every ``steps`` times.
 

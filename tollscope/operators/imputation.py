@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollscope.functions.clock import month_start
 from tollscope.functions.numeric import or_zero, sum_money
+from tollscope.functions.trips import in_own_month
 from tollscope.operators.revenue import revenue_by
 from tollscope.runtime import small_table
 from tollscope.schemas import FILE_KEY, SURCHARGE
@@ -26,7 +26,7 @@ def impute_december(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     lists the source months that the fleet lacks altogether.
     """
     months = [*settings.december_sources, settings.december]
-    own_day = F.when(month_start("pickup_datetime") == F.col("source_month"), F.day("pickup_datetime"))
+    own_day = F.when(in_own_month(), F.day("pickup_datetime"))
     measures = {
         "trips": F.count("*").cast("double"),
         "fare_total": sum_money("fare_amount"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollscope.functions.clock import day_name
+from tollscope.functions.clock import DAY_NAMES, day_name
 from tollscope.functions.numeric import percent_change
 from tollscope.functions.trips import (
     AFTER,
@@ -14,11 +14,12 @@ from tollscope.functions.trips import (
     has,
     in_compared_quarters,
     picked_up_during,
+    pickup_date,
     speed_mph,
     trip_seconds,
 )
 from tollscope.operators.medians import exact_median
-from tollscope.operators.toll_zone import toll_trips
+from tollscope.operators.toll_zone import locate_trips, toll_trips
 from tollscope.operators.zone_set import ZoneSet
 from tollscope.schemas import ROUTE
 from tollscope.settings import DEFAULTS, Settings
@@ -92,12 +93,56 @@ def speed_change_grid(traffic: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
+def speed_change_against_control(
+    moving: DataFrame, toll_zone: ZoneSet, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per fleet: how much more toll trips sped up between the compared quarters than other trips did.
+
+    Each day's lead of toll trips over the others is one observation, so that whatever slowed the whole
+    city that day cancels out. ``effect_mph`` is the change in the mean lead, and ``std_error`` its error.
+    """
+    tolled, speed = F.col("touches_toll_zone"), F.col("speed_mph")
+    days = (
+        locate_trips(moving.filter(in_compared_quarters(settings)), toll_zone)
+        .groupBy("taxi_type", compared_quarter(settings).alias("period"), pickup_date())
+        .agg(F.avg(F.when(tolled, speed)).alias("toll"), F.avg(F.when(~tolled, speed)).alias("control"))
+        .filter(has("toll", "control"))
+        .withColumn("lead", F.col("toll") - F.col("control"))
+    )
+
+    def within(period: str, name: str = "lead") -> Column:
+        return F.when(F.col("period") == period, F.col(name))
+
+    def change(name: str) -> Column:
+        return F.avg(within(AFTER, name)) - F.avg(within(BEFORE, name))
+
+    variance = sum(F.try_divide(F.var_samp(within(era)), F.count(within(era))) for era in (BEFORE, AFTER))
+    return days.groupBy("taxi_type").agg(
+        F.count(within(BEFORE)).alias("before_days"),
+        F.count(within(AFTER)).alias("after_days"),
+        change("toll").alias("toll_change_mph"),
+        change("control").alias("control_change_mph"),
+        change("lead").alias("effect_mph"),
+        F.sqrt(variance).alias("std_error"),
+    )
+
+
 def speed_percentiles(traffic: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Slow, typical and fast speeds per hour and weekday, from mergeable quantile summaries."""
-    quantiles = F.percentile_approx("speed_mph", list(PERCENTILES.values()), round(1 / rank_error))
-    cells = traffic.groupBy(*week_slot()).agg(F.count("*").alias("trips"), quantiles.alias("quantiles"))
-    named = {name: F.col("quantiles")[position] for position, name in enumerate(PERCENTILES)}
-    return cells.withColumns(named).drop("quantiles")
+    """Slow, typical and fast speeds per hour and weekday, from mergeable quantile summaries.
+
+    Beyond 128 groups, Spark sorts all of a task's rows to build such summaries. The week has 168 hours,
+    so the weekdays are separate aggregates of 24 groups.
+    """
+
+    def summary(weekday: int) -> Column:
+        speed = F.when(F.col("day_of_week") == weekday, F.col("speed_mph"))
+        quantiles = F.percentile_approx(speed, list(PERCENTILES.values()), int(1 / rank_error))
+        named = [quantiles[position].alias(name) for position, name in enumerate(PERCENTILES)]
+        return F.struct(F.lit(weekday).alias("day_of_week"), F.count(speed).alias("trips"), *named)
+
+    slotted = traffic.select(*week_slot(), "speed_mph")
+    hours = slotted.groupBy("hour").agg(F.array(*map(summary, range(len(DAY_NAMES)))).alias("days"))
+    return hours.select("hour", F.inline("days")).filter("trips > 0")
 
 
 def sliding_speed(traffic: DataFrame, length: str = "1 hour", every: str = "15 minutes") -> DataFrame:

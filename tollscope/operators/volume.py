@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollscope.functions.clock import month_start, short_month_name
+from tollscope.functions.clock import month_number, month_start, short_month_name
 from tollscope.functions.numeric import percent, percent_change, sum_cents
 from tollscope.functions.trips import has, in_compared_quarters, is_paid, picked_up_during, pickup_date
 from tollscope.operators.ranking import for_every_fleet
@@ -69,8 +69,8 @@ def direction_flows(trips: DataFrame, toll_zone: ZoneSet) -> DataFrame:
         .agg(F.count("*").alias("trips"), F.count_if(is_paid()).alias("paid_trips"))
     )
     same_month = Window.partitionBy("taxi_type", "pickup_month")
-    month_index = F.year("pickup_month") * 12 + F.month("pickup_month")
-    year_earlier = Window.partitionBy("taxi_type", "direction").orderBy(month_index).rangeBetween(-12, -12)
+    series = Window.partitionBy("taxi_type", "direction").orderBy(month_number("pickup_month"))
+    year_earlier = series.rangeBetween(-12, -12)
     return flows.select(
         "taxi_type",
         "pickup_month",

@@ -32,7 +32,8 @@ def travel_times_to(trips: DataFrame, destination: ZoneSet, settings: Settings =
     medians = exact_median(driven, ["period", *ROUTE], "seconds", MEDIAN_BUCKET_SECONDS)
     links = checkpoint(medians.withColumnsRenamed(AS_LINK | {"median": "cost"}))
     nodes = links.select("period", F.explode(F.array("source", "target")).alias("node")).distinct()
-    return _costs_to(destination, nodes, links, "period").toDF("period", "location_id", "seconds_to_toll_zone")
+    times = _costs_to(destination, nodes, links, "period")
+    return times.toDF("period", "location_id", "seconds_to_toll_zone")
 
 
 def flow_scores(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -107,7 +107,7 @@ class Analysis:
 
     def rain(self) -> DataFrame:
         """Publishes the daily demand too. Without weather there is neither result."""
-        if self.data.weather_if_present is None:
+        if not self.data.has_weather:
             log.warning("No rain analysis: %s holds no daily weather", self.data.path)
             self.results.withdraw(published.DAILY_DEMAND)
             return self.results.withdraw(published.RAIN)

@@ -53,20 +53,21 @@ def build_dashboard(data: DataFolder, results: ResultFolder, settings: Settings
 
 
 def _save(results: ResultFolder, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    files = [ResultFile(f"{name}.csv", dict(table.dtypes), TABLE_ORDER[name]) for name, table in tables.items()]
+    files = [ResultFile(f"{name}.csv", dict(tables[name].dtypes), TABLE_ORDER[name]) for name in tables]
     return dict(zip(tables, results.save_all(zip(files, tables.values()))))
 
 
 def _from_trips(data: DataFolder, settings: Settings) -> dict[str, DataFrame]:
     files = data.trip_files.of_year(settings.audit_year)
     this_year = data.yellow_files.of_year(settings.audit_year).read(defaults=tips.NO_SURCHARGE)
-    weather = data.weather_if_present or small_table(data.spark, [], WEATHER)
+    weather = data.weather if data.has_weather else small_table(data.spark, [], WEATHER)
     change = with_zone_type(dropoffs.dropoff_change(data.yellow_trips, settings), data.toll_zone)
+    traffic = speed.toll_traffic(this_year, data.toll_zone, settings)
     all_traffic = speed.toll_traffic(data.yellow_trips, data.toll_zone, settings)
     return {
         "status_files": profile_files(files.months_table(), files.read()),
         "map_zones": with_zone_columns(change, data.zones, "zone_id", "zone", "borough"),
-        "flow_speeds": speed.speed_by_hour_and_weekday(speed.toll_traffic(this_year, data.toll_zone, settings)),
+        "flow_speeds": speed.speed_by_hour_and_weekday(traffic),
         "flow_before_after": speed.speed_change_grid(all_traffic, settings),
         "economics_months": tips.monthly_tips(this_year),
         "weather_days": rain.daily_demand(this_year, weather.filter(F.year("date") == settings.audit_year)),
@@ -88,10 +89,13 @@ def _headlines(tables: dict[str, DataFrame], settings: Settings) -> list[DataFra
     def at_peak(column: str) -> Column:
         return F.avg(F.when(F.col("hour").isin(speed.DAYPARTS["peak"]), F.col(column)))
 
-    months = {fleet: F.sum(F.when(F.col("taxi_type") == fleet, F.col("months"))) for fleet in FLEETS}
+    def months_of(fleet: str) -> Column:
+        months = F.sum(F.when(F.col("taxi_type") == fleet, F.col("months")))
+        return _figure(f"{fleet}_months", or_zero(months))
+
     availability = F.when(F.count("*") > 0, "Available").otherwise("Missing")
     return [
-        _tab("status", tables["status_files"], *(_figure(f"{f}_months", or_zero(n)) for f, n in months.items())),
+        _tab("status", tables["status_files"], *map(months_of, FLEETS)),
         _tab("status", tables["weather_days"], _figure("days_with_weather", F.count("*"), availability)),
         _tab(
             "map",
@@ -137,4 +141,5 @@ def _figure(metric: str, value: ColumnOrName, note: Column | None = None) -> Col
 
 
 def _tab(tab: str, table: DataFrame, *figures: Column) -> DataFrame:
-    return table.select(F.array(*figures).alias("figures")).select(F.lit(tab).alias("tab"), F.inline("figures"))
+    listed = table.select(F.array(*figures).alias("figures"))
+    return listed.select(F.lit(tab).alias("tab"), F.inline("figures"))

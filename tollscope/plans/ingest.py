@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -39,6 +39,7 @@ def ingest(
     store: TripStore,
     settings: Settings = DEFAULTS,
     expected: Iterable[FleetMonth] | None = None,
+    run: int | None = None,
 ) -> IngestReport:
     """Split the files that ``store`` has not finished into its clean table and its audit log.
 
@@ -46,18 +47,24 @@ def ingest(
     stays pending; any other failure ends the run, which can simply be repeated. Unless ``expected``
     says otherwise, a fleet should have a file for every month between the first and the last found.
     """
-    finished = store.finished().keys()
-    present = files.months()
-    pending = sorted(set(present) - finished)
-    usable = files.among(pending).readable().having(*RULE_INPUTS)
-    ingested = _load(usable, [month for month in pending if usable.may_hold(month)], store, settings)
-    missing = sorted(set(_span(present) if expected is None else expected) - set(present) - finished)
+    finished, present = set(store.finished()), set(files.months())
+    missing = sorted(set(_span(present) if expected is None else expected) - present - finished)
     for month in missing:
         log.warning("No trip file for %s", month)
-    return IngestReport(ingested, sorted(finished & present), missing, sorted(set(pending) - set(ingested)))
+    pending = present - finished
+    usable = files.among(pending).readable().having(*RULE_INPUTS)
+
+    def load(months: list[FleetMonth]) -> None:
+        staged = store.stage(flag_ghosts(usable.among(months).read(), settings))
+        store.finish(staged, dict.fromkeys(months), run)
+
+    ingested = _load_readable(sorted(filter(usable.may_hold, pending)), load)
+    return IngestReport(ingested, sorted(finished & present), missing, sorted(pending - set(ingested)))
 
 
-def apply_reissues(deliveries: DataFrame, store: TripStore, settings: Settings = DEFAULTS) -> list[FleetMonth]:
+def apply_reissues(
+    deliveries: DataFrame, store: TripStore, settings: Settings = DEFAULTS
+) -> list[FleetMonth]:
     """Let each month's latest delivery replace what is stored, unless that is as new already."""
     stored = {month: version.issued_at or datetime.min for month, version in store.finished().items()}
     latest = collect_small(deliveries.groupBy(*FILE_KEY).agg(F.max("issued_at")), "reissued files")
@@ -90,8 +97,8 @@ def store_contents(store: TripStore) -> DataFrame:
     return store.finished_table().join(measured, list(FILE_KEY), "left").fillna(0)
 
 
-def _load(files: TripFiles, months: list[FleetMonth], store: TripStore, settings: Settings) -> list[FleetMonth]:
-    """Store ``months`` and return those that made it.
+def _load_readable(months: list[FleetMonth], load: Callable[[list[FleetMonth]], None]) -> list[FleetMonth]:
+    """Load ``months`` and return those that made it.
 
     A file can have a sound footer and damaged pages, which shows only in mid-job. The months are then
     halved until it stands alone.
@@ -99,7 +106,7 @@ def _load(files: TripFiles, months: list[FleetMonth], store: TripStore, settings
     if not months:
         return []
     try:
-        run = store.stage(flag_ghosts(files.among(months).read(), settings))
+        load(months)
     except SPARK_ERRORS as error:
         condition = bad_file_condition(error)
         if condition is None:
@@ -108,11 +115,10 @@ def _load(files: TripFiles, months: list[FleetMonth], store: TripStore, settings
             log.warning("Skipping unreadable trip file for %s: %s", months[0], condition)
             return []
         half = len(months) // 2
-        return _load(files, months[:half], store, settings) + _load(files, months[half:], store, settings)
-    store.finish(run, dict.fromkeys(months))
+        return _load_readable(months[:half], load) + _load_readable(months[half:], load)
     return months
 
 
-def _span(present: Sequence[FleetMonth]) -> list[FleetMonth]:
+def _span(present: Collection[FleetMonth]) -> list[FleetMonth]:
     months = [month for _, month in present]
     return fleet_months(min(months), max(months), {fleet for fleet, _ in present}) if present else []

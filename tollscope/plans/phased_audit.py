@@ -34,7 +34,9 @@ REVENUE = ResultFile(
     "surcharge_revenue.json", {"paid_trips": "bigint", "gross_revenue": "double", "net_revenue": "double"}
 )
 DROPOFF_COUNTS = ResultFile(
-    "dropoff_counts.csv", {"zone_id": "bigint", "dropoff_count": "bigint", "zone_type": "string"}, ("zone_id",)
+    "dropoff_counts.csv",
+    {"zone_id": "bigint", "dropoff_count": "bigint", "zone_type": "string"},
+    order=("zone_id",),
 )
 SUMMARY = ResultFile(
     "executive_summary.json",
@@ -119,12 +121,14 @@ class PhasedAudit:
 
 
 def summary_text(summary: Row, year: int) -> str:
-    zones = summary.top_leakage_zones
-    lines = (
-        ("Surcharge revenue", "${:,.2f}", summary.surcharge_revenue),
-        ("Correlation of daily trips with rain", "{:+.3f}", summary.rain_elasticity_score),
-        ("Entering trips that paid the surcharge", "{:.1f}%", summary.compliance_rate),
-        ("Pickup zones with the most unpaid trips", "{}", ", ".join(map(str, zones)) if zones else None),
+    def shown(value: object, form: str = "{}") -> str:
+        return "not available" if value is None else form.format(value)
+
+    zones = ", ".join(map(str, summary.top_leakage_zones or ())) or None
+    return (
+        f"Toll audit {year}: executive summary\n\n"
+        f"Surcharge revenue: {shown(summary.surcharge_revenue, '${:,.2f}')}\n"
+        f"Correlation of daily trips with rain: {shown(summary.rain_elasticity_score, '{:+.3f}')}\n"
+        f"Entering trips that paid the surcharge: {shown(summary.compliance_rate, '{:.1f}%')}\n"
+        f"Pickup zones with the most unpaid trips: {shown(zones)}\n"
     )
-    body = [f"{label}: {'not available' if value is None else form.format(value)}" for label, form, value in lines]
-    return "\n".join([f"Toll audit {year}: executive summary", "", *body, ""])

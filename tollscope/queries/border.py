@@ -19,7 +19,7 @@ from tollscope.sources.data_folder import DataFolder
 from tollscope.sources.geojson import read_features, write_features
 
 # Defines `arrivals`: each zone's yellow drop-offs, in all and in the compared months of both years.
-WITH_ARRIVALS = f"""{WITH_TRIPS},
+_WITH_ARRIVALS = f"""{WITH_TRIPS},
 arrivals AS (
     SELECT dropoff_location_id AS zone_id, if(ends_inside, 'Congestion Zone', 'Other') AS zone_type,
         count(*) AS dropoff_count,
@@ -29,13 +29,21 @@ arrivals AS (
     FROM yellow WHERE dropoff_location_id IS NOT NULL GROUP BY 1, 2
 )"""
 
+# SQL cannot tell which outlines touch, so statements take the bordering zones as the list `$border_ids`.
+_WITH_CLASSES = f"""{_WITH_ARRIVALS},
+classes AS (
+    SELECT *, CASE WHEN zone_type <> 'Other' THEN 'inside'
+        WHEN list_contains($border_ids, zone_id) THEN 'border' ELSE 'other' END AS zone_class
+    FROM arrivals WHERE dropoffs_2024 + dropoffs_2025 > 0
+)"""
+
 
 def border_effect_dropoffs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Yellow drop-offs per zone, with the zone's names and whether it is tolled."""
     return Analysis(DataFolder(spark, data_dir), output_dir).dropoffs()
 
 
-DROPOFFS_BY_ZONE_SQL = f"""{WITH_ARRIVALS}
+DROPOFFS_BY_ZONE_SQL = f"""{_WITH_ARRIVALS}
 SELECT zone_id, dropoff_count, borough, zone, service_zone, zone_type
 FROM arrivals LEFT JOIN zone_lookup ON locationid = zone_id"""
 
@@ -46,7 +54,7 @@ def zone_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dropoffs.totals_by_zone_type(dropoffs.dropoff_counts(data.yellow_trips, data.toll_zone))
 
 
-ZONE_TYPE_SUMMARY_SQL = f"""{WITH_ARRIVALS}
+ZONE_TYPE_SUMMARY_SQL = f"""{_WITH_ARRIVALS}
 SELECT zone_type, sum(dropoff_count)::BIGINT AS total_dropoffs,
     round_even(avg(dropoff_count), 0)::BIGINT AS avg_per_zone, count(*) AS num_zones
 FROM arrivals GROUP BY zone_type"""
@@ -59,7 +67,7 @@ def top_dropoff_zones(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return dropoffs.busiest_zones(counts, k)
 
 
-TOP_DROPOFF_ZONES_SQL = f"""{WITH_ARRIVALS}
+TOP_DROPOFF_ZONES_SQL = f"""{_WITH_ARRIVALS}
 SELECT row_number() OVER (ORDER BY dropoff_count DESC, zone_id)::INT AS rank, zone_id,
     coalesce(left(zone, 30), 'Unknown') AS zone, coalesce(left(borough, 15), 'Unknown') AS borough,
     dropoff_count, zone_type
@@ -73,7 +81,7 @@ def top_zones_by_change(spark: SparkSession, data_dir: str, settings: Settings =
     return _named(dropoffs.busiest_by_change(change, settings=settings), data)
 
 
-TOP_ZONES_BY_CHANGE_SQL = f"""{WITH_ARRIVALS},
+TOP_ZONES_BY_CHANGE_SQL = f"""{_WITH_ARRIVALS},
 busiest AS (
     SELECT *, row_number() OVER (ORDER BY dropoffs_2025 DESC, zone_id)::INT AS volume_rank
     FROM arrivals WHERE dropoffs_2025 > 0 QUALIFY volume_rank <= 20
@@ -97,7 +105,7 @@ def border_effect_map_layer(
     return written.select(*SHAPE_PROPERTIES, point_count("geometry").alias("points"), *figures)
 
 
-MAP_LAYER_SQL = f"""{WITH_ARRIVALS}
+MAP_LAYER_SQL = f"""{_WITH_ARRIVALS}
 SELECT objectid, locationid, zone, borough, len(flatten(flatten(geometry)))::INT AS points,
     coalesce(dropoffs_2024, 0) AS dropoffs_2024, coalesce(dropoffs_2025, 0) AS dropoffs_2025, pct_change
 FROM zone_shapes LEFT JOIN arrivals ON zone_id = locationid"""
@@ -109,11 +117,24 @@ def border_dropoff_change(spark: SparkSession, data_dir: str, settings: Settings
     return _named(_classified_change(data, settings), data)
 
 
+CHANGE_BY_ZONE_CLASS_SQL = f"""{_WITH_CLASSES}
+SELECT zone_id, zone, borough, zone_class, dropoffs_2024, dropoffs_2025, pct_change
+FROM classes LEFT JOIN zone_lookup ON locationid = zone_id"""
+
+
 def border_change_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Drop-off growth inside the toll zone, on its border and elsewhere."""
     return dropoffs.change_by_class(_classified_change(DataFolder(spark, data_dir), settings), settings)
 
 
+CLASS_SUMMARY_SQL = f"""{_WITH_CLASSES}
+SELECT coalesce(zone_class, 'all') AS zone_class, count(*) AS zones,
+    sum(dropoffs_2024)::BIGINT AS dropoffs_2024, sum(dropoffs_2025)::BIGINT AS dropoffs_2025,
+    100 * (sum(dropoffs_2025) / nullif(sum(dropoffs_2024), 0) - 1) AS pooled_pct_change,
+    avg(pct_change) AS avg_pct_change
+FROM classes GROUP BY ROLLUP (classes.zone_class) HAVING count(*) > 0"""
+
+
 def border_rings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many borders separate each zone from the toll zone, with its drop-offs in both years."""
     data = DataFolder(spark, data_dir)
@@ -129,6 +150,15 @@ def border_buffer_exposure(spark: SparkSession, data_dir: str, settings: Setting
     return dropoffs.buffer_exposure(data.trips, data.toll_zone, border, settings)
 
 
+BUFFER_EXPOSURE_SQL = f"""{WITH_TRIPS}
+SELECT location_id, count(*) FILTER (dropoff_location_id = location_id) AS dropoffs,
+    count(*) FILTER (dropoff_location_id = location_id AND NOT starts_inside) AS dropoffs_from_outside,
+    count(*) FILTER (NOT tolled) AS newly_liable_trips
+FROM (SELECT unnest($border_ids) AS location_id)
+LEFT JOIN trips ON since_toll AND location_id IN (pickup_location_id, dropoff_location_id)
+GROUP BY location_id"""
+
+
 def _classified_change(data: DataFolder, settings: Settings) -> DataFrame:
     border = ZoneSet(zones_touching(data.shapes, data.toll_zone))
     change = dropoffs.dropoff_change(data.yellow_trips, settings)

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollscope.operators.ghosts import findings_by_basis, flag_ghosts, ghost_statistics, vendors_with_most_ghosts
+from tollscope.operators.ghosts import (
+    findings_by_basis,
+    flag_ghosts,
+    ghost_rates_by_vendor,
+    ghost_statistics,
+    vendors_with_most_ghosts,
+)
 from tollscope.plans.deliveries import clean_deliveries
 from tollscope.plans.ingest import apply_reissues, ingest, store_contents
 from tollscope.queries.shared_sql import DELIVERIES, TRIP_COLUMNS, WITH_TRIPS
@@ -61,6 +67,24 @@ FROM trips WHERE is_ghost_trip AND vendor_id IS NOT NULL
 GROUP BY taxi_type, vendor_id QUALIFY rank <= 5"""
 
 
+def vendor_ghost_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which vendors produce more ghosts than their size explains."""
+    return ghost_rates_by_vendor(flag_ghost_trips(spark, data_dir, settings))
+
+
+VENDOR_GHOST_RATES_SQL = f"""{WITH_TRIPS},
+vendors AS (
+    SELECT taxi_type, vendor_id, count(*) AS total_trips, count(*) FILTER (is_ghost_trip) AS ghost_trips
+    FROM trips WHERE vendor_id IS NOT NULL GROUP BY ALL
+),
+totals AS (SELECT taxi_type, sum(total_trips) AS n, sum(ghost_trips) AS g FROM vendors GROUP BY ALL)
+SELECT vendors.*, 100 * ghost_trips / total_trips AS ghost_pct,
+    100 * (g - ghost_trips) / nullif(n - total_trips, 0) AS other_vendors_pct,
+    (ghost_pct - other_vendors_pct) / 100
+        / nullif(sqrt(g / n * (1 - g / n) * (1 / total_trips + 1 / nullif(n - total_trips, 0))), 0) AS z_score
+FROM vendors JOIN totals USING (taxi_type)"""
+
+
 def ghost_bias_on_findings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compliance, fares and tips with and without ghosts, to show how much cleaning matters."""
     data = DataFolder(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollscope.models.unpaid_risk import unpaid_risk
 from tollscope.operators import compliance
 from tollscope.operators.toll_zone import describe_trips
+from tollscope.operators.zone_set import ZoneSet
 from tollscope.plans.analysis import Analysis
 from tollscope.queries.shared_sql import WITH_TRIPS
 from tollscope.settings import DEFAULTS, Settings
@@ -150,6 +151,21 @@ SELECT pickup_location_id, dropoff_location_id, count(*) AS unpaid_estimate,
 FROM routed WHERE unpaid GROUP BY 1, 2 QUALIFY 500 * unpaid_estimate >= total_unpaid"""
 
 
+def surcharge_overcharges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The other side of leakage: what each vendor charged on trips that owed no surcharge."""
+    data = DataFolder(spark, data_dir)
+    return compliance.overcharges(data.trips, data.toll_zone, ZoneSet(data.zones))
+
+
+OVERCHARGES_SQL = f"""{WITH_TRIPS}
+SELECT taxi_type, vendor_id, count(*) AS exempt_trips, count(*) FILTER (paid) AS charged_trips,
+    100 * avg(paid::INT) AS charged_pct, round(coalesce(fsum(congestion_surcharge), 0), 2) AS net_charged
+FROM trips
+WHERE NOT tolled AND pickup_location_id IN (SELECT locationid FROM zone_lookup)
+    AND dropoff_location_id IN (SELECT locationid FROM zone_lookup)
+GROUP BY ALL"""
+
+
 def unpaid_risk_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The learned chance of an unpaid yellow toll trip per vendor, pickup zone and hour."""
     data = DataFolder(spark, data_dir)

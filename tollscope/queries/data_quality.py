@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tollscope.models.suspicious_trips import score_trips
-from tollscope.operators.file_checks import fault_counts
+from tollscope.operators.file_checks import arrival_delays, fault_counts
 from tollscope.operators.ghosts import split_ghosts
 from tollscope.operators.reconcile import delivery_changes, match_refunds, repeated_records
 from tollscope.operators.sampling import stratified_sample
@@ -43,6 +43,22 @@ SELECT taxi_type, source_month, count(*) AS trips, count(*) FILTER (untimed) AS
 FROM faults GROUP BY ALL"""
 
 
+def late_trip_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months late trips reach the files, and so when a month's figures can be called final."""
+    return arrival_delays(DataFolder(spark, data_dir).trips)
+
+
+ARRIVAL_DELAYS_SQL = f"""{WITH_TRIPS},
+delays AS (
+    SELECT taxi_type, date_diff('month', date_trunc('month', pickup_date), source_month)::INT AS months_late,
+        count(*) AS trips, round(coalesce(fsum(congestion_surcharge) FILTER (paid), 0), 2) AS gross_revenue
+    FROM trips WHERE pickup_date IS NOT NULL GROUP BY ALL
+)
+SELECT *, 100 * sum(trips) OVER (PARTITION BY taxi_type ORDER BY months_late)
+    / sum(trips) OVER (PARTITION BY taxi_type) AS cumulative_pct
+FROM delays"""
+
+
 def repeated_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that were sent more than once, in one file or in several."""
     return repeated_records(DataFolder(spark, data_dir).trips)

@@ -84,6 +84,18 @@ def approx_distinct_routes(spark: SparkSession, data_dir: str, output_dir: str |
     return summaries.estimates()
 
 
+EXACT_DISTINCT_ROUTES_SQL = f"""{WITH_TRIPS}
+SELECT period, count(*) AS trips, count(DISTINCT route) AS routes,
+    count(DISTINCT (route, pickup_datetime)) AS rides
+FROM (
+    SELECT (pickup_location_id, dropoff_location_id) AS route, pickup_datetime,
+        unnest([strftime(source_month, '%Y-%m'), strftime(source_month, '%Y'), 'all']) AS period
+    FROM yellow
+    WHERE pickup_date IS NOT NULL AND pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL
+)
+GROUP BY period"""
+
+
 def surcharge_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fleet's surcharge revenue per pickup year, before and after refunds."""
     return yearly_revenue(DataFolder(spark, data_dir).trips)

@@ -69,6 +69,28 @@ SELECT hour, day_of_week, mph_2024 AS before_mph, mph_2025 AS after_mph, after_m
 FROM cells WHERE coalesce(mph_2024, mph_2025) IS NOT NULL"""
 
 
+def speed_change_vs_control(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The toll zone's speed-up net of that on other trips, so that a citywide trend gets no credit."""
+    data = DataFolder(spark, data_dir)
+    moving = speed.moving_trips(data.trips, settings)
+    return speed.speed_change_against_control(moving, data.toll_zone, settings)
+
+
+SPEED_CHANGE_VS_CONTROL_SQL = f"""{WITH_TRIPS},
+daily AS (
+    SELECT taxi_type, first_quarter_of = 2025 AS later, avg(speed_mph) FILTER (tolled) AS toll,
+        avg(speed_mph) FILTER (NOT tolled) AS control
+    FROM trips WHERE moving AND first_quarter_of IN (2024, 2025) GROUP BY taxi_type, later, pickup_date
+)
+SELECT taxi_type, count(*) FILTER (NOT later) AS before_days, count(*) FILTER (later) AS after_days,
+    avg(toll) FILTER (later) - avg(toll) FILTER (NOT later) AS toll_change_mph,
+    avg(control) FILTER (later) - avg(control) FILTER (NOT later) AS control_change_mph,
+    toll_change_mph - control_change_mph AS effect_mph,
+    sqrt(var_samp(toll - control) FILTER (NOT later) / before_days
+        + var_samp(toll - control) FILTER (later) / after_days) AS std_error
+FROM daily WHERE toll + control IS NOT NULL GROUP BY taxi_type"""
+
+
 def approx_speed_percentiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Slow, typical and fast toll-zone speeds per hour and weekday."""
     return speed.speed_percentiles(_yellow_traffic(spark, data_dir, settings))

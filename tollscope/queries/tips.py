@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tollscope.functions.trips import in_own_month
 from tollscope.models.regressions import tip_effects
 from tollscope.operators.ghosts import split_ghosts
 from tollscope.operators.tips import NO_SURCHARGE, crowding_verdicts, monthly_tips, tipping_change
@@ -31,14 +32,33 @@ def tip_surcharge_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return crowding_verdicts(monthly_tips(trips))
 
 
-TIP_SURCHARGE_CORRELATION_SQL = f"""
-SELECT file_year, count(avg_tip_pct + avg_surcharge) AS months,
+_VERDICT_COLUMNS = """file_year, count(avg_tip_pct + avg_surcharge) AS months,
     nullif(corr(avg_tip_pct, avg_surcharge), 'NaN') AS correlation,
     CASE WHEN correlation < -0.3 THEN 'NEGATIVE' WHEN correlation > 0.3 THEN 'POSITIVE'
         ELSE 'WEAK' END AS verdict,
     max(avg_tip_pct) FILTER (month = 1) AS january_tip_pct,
-    max(avg_tip_pct) FILTER (month = 11) AS november_tip_pct
-FROM ({MONTHLY_TIPS_SQL}) GROUP BY file_year"""
+    max(avg_tip_pct) FILTER (month = 11) AS november_tip_pct"""
+TIP_SURCHARGE_CORRELATION_SQL = f"SELECT {_VERDICT_COLUMNS} FROM ({MONTHLY_TIPS_SQL}) GROUP BY file_year"
+
+
+def tip_verdict_without_strays(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The yearly tip verdict from clean trips dated in their file's month, which strays cannot sway."""
+    trips = DataFolder(spark, data_dir).yellow_files.read(defaults=NO_SURCHARGE)
+    clean, _ = split_ghosts(trips.filter(in_own_month()), settings)
+    return crowding_verdicts(monthly_tips(clean))
+
+
+TIP_VERDICT_WITHOUT_STRAYS_SQL = f"""{WITH_TRIPS},
+monthly AS (
+    SELECT year(source_month)::INT AS file_year, month(source_month) AS month, avg(tip_pct) AS avg_tip_pct,
+        avg(congestion_surcharge) AS avg_surcharge
+    FROM yellow
+    WHERE fare_amount > 0 AND NOT is_ghost_trip AND date_trunc('month', pickup_date) = source_month
+    GROUP BY source_month
+)
+SELECT {_VERDICT_COLUMNS} FROM monthly GROUP BY file_year"""
 
 
 def tips_before_after_toll(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

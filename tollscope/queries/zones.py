@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollscope.functions.geometry import geometry_type
 from tollscope.models.zone_clusters import cluster_zones
 from tollscope.operators.spatial import shapes_inside, zones_touching
 from tollscope.operators.zone_network import flow_scores, travel_times_to
 from tollscope.operators.zones import directory, zone_counts
 from tollscope.runtime import scratch_folder
-from tollscope.schemas import SHAPE_PROPERTIES
 from tollscope.settings import DEFAULTS, Settings
 from tollscope.sources.data_folder import DataFolder
 from tollscope.sources.geojson import read_features, write_features
@@ -49,8 +47,7 @@ def export_toll_zone_geojson(spark: SparkSession, data_dir: str, output_dir: str
     data = DataFolder(spark, data_dir)
     path = f"{output_dir or scratch_folder(spark)}/toll_zone.geojson"
     write_features(shapes_inside(data.shapes, data.toll_zone), path)
-    kind = geometry_type("geometry").alias("geometry_type")
-    return read_features(spark, path).select(*SHAPE_PROPERTIES, kind, "geometry")
+    return read_features(spark, path)
 
 
 TOLL_ZONE_FEATURES_SQL = """

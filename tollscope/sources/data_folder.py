@@ -16,22 +16,11 @@ from tollscope.sources.storage import StoragePath
 from tollscope.sources.text_tables import read_weather, read_zone_lookup
 from tollscope.sources.trip_files import TripFiles, stored_schema
 
+WEATHER_FILES = "weather_data_[0-9][0-9][0-9][0-9].csv"
+
 
 class DataFolder:
-    """Opens each input on first use, from its Parquet table or else from the form it is published in.
-
-    ================  =============================  ================================
-    Input             Parquet table                  Published form
-    ================  =============================  ================================
-    trips             ``<fleet>_tripdata.parquet``   ``<fleet>_tripdata_YYYY-MM.parquet``
-    zone lookup       ``zone_lookup.parquet``        ``taxi_zone_lookup.csv``
-    zone shapes       ``zone_shapes.parquet``        ``taxi_zones.geojson``
-    daily weather     ``weather_daily.parquet``      ``weather_data_YYYY.csv``
-    toll zone         ``toll_zones.parquet``         ``DEFAULT_TOLL_ZONE_IDS``
-    weather replies   ``weather_responses.parquet``
-    reissued files    ``trip_reissues.parquet``
-    ================  =============================  ================================
-    """
+    """Opens each input on first use, from its Parquet table or else from the form it is published in."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -82,21 +71,20 @@ class DataFolder:
     @cached_property
     def shapes(self) -> DataFrame:
         if not self._table("zone_shapes").exists():
-            return read_features(self.spark, str(self.path / "taxi_zones.geojson"))
+            return read_features(self.spark, str(self.path / "taxi_zones.geojson")).select(*SHAPE)
         return self._read("zone_shapes", SHAPE)
 
+    @property
+    def has_weather(self) -> bool:
+        return self._table("weather_daily").exists() or bool(self.path.glob(WEATHER_FILES))
+
     @cached_property
-    def weather_if_present(self) -> DataFrame | None:
+    def weather(self) -> DataFrame:
         if self._table("weather_daily").exists():
             return self._read("weather_daily", WEATHER)
-        files = self.path.glob("weather_data_[0-9][0-9][0-9][0-9].csv")
-        return read_weather(self.spark, *map(str, files)) if files else None
-
-    @property
-    def weather(self) -> DataFrame:
-        if self.weather_if_present is None:
-            raise FileNotFoundError(f"Daily weather not found in {self.path}")
-        return self.weather_if_present
+        if files := self.path.glob(WEATHER_FILES):
+            return read_weather(self.spark, *map(str, files))
+        raise FileNotFoundError(f"Daily weather not found in {self.path}")
 
     @cached_property
     def weather_replies(self) -> DataFrame:

@@ -41,7 +41,7 @@ def write_features(shapes: DataFrame, path: str, points_per_file: int = POINTS_P
 def read_features(
     spark: SparkSession, path: str, properties: Mapping[str, str] = SHAPE_PROPERTIES
 ) -> DataFrame:
-    """Read FeatureCollections as one row per feature: ``properties``, then ``geometry``.
+    """Read FeatureCollections as one row per feature: ``properties``, ``geometry_type`` and ``geometry``.
 
     Polygons and multipolygons both come out as a list of polygons. Property names match in any case.
     Anything else fails the job with a message that names the file.
@@ -62,6 +62,7 @@ def read_features(
     values = F.transform_keys("properties", lambda name, _: F.lower(name))
     return documents.select(F.inline(members)).select(
         *(values[name.lower()].cast(data_type).alias(name) for name, data_type in properties.items()),
+        kind.alias("geometry_type"),
         geometry.alias("geometry"),
     )
 

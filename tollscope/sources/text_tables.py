@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +48,7 @@ def write_zone_lookup(zones: DataFrame, path: str) -> None:
 def read_weather(spark: SparkSession, *paths: str) -> DataFrame:
     """Read daily weather from one or more CSV files, such as one per year."""
     tables = [read_csv(StoragePath(spark, path).require("Weather table"), WEATHER) for path in paths]
-    weather, *more = tables
-    for table in more:
-        weather = weather.unionByName(table)
-    return weather
+    return reduce(DataFrame.unionByName, tables)
 
 
 def write_weather(weather: DataFrame, path: str) -> None:

@@ -1,8 +1,8 @@
 """Find the fleets' Parquet files and read them as one table, however their schemas drift.
 
 A folder may hold one file per month (``yellow_tripdata_2025-01.parquet``), one stacked table per
-fleet with a ``source_month`` column (``yellow_tripdata.parquet``), or both. Each may be a single
-file or a folder of parts.
+fleet with a ``source_month`` column (``yellow_tripdata.parquet``), or both for different months.
+Each may be a single file or a folder of parts.
 """
 
 from __future__ import annotations

@@ -66,13 +66,17 @@ class TripStore:
         return small_table(self.spark, rows, DELIVERY_KEY | {"finished_in_run": "int"})
 
     def stage(self, flagged: DataFrame) -> int:
-        """Write both outputs, still hidden from readers, and return the number of the run."""
+        """Write both outputs, still hidden from readers, and return the number of the load."""
         return self.table.stage(assign_output(flagged))
 
-    def finish(self, run: int, files: Mapping[FleetMonth, datetime | None]) -> None:
-        """Record a staged run as the whole content of ``files``, each with its time of publication."""
+    def finish(self, load: int, files: Mapping[FleetMonth, datetime | None], run: int | None = None) -> None:
+        """Record a staged load as the whole content of ``files``, each with its time of publication.
+
+        ``run`` is the scheduler's number for the job, if it has one; otherwise the load's is noted.
+        """
+        run = load if run is None else run
         self.table.commit(
-            run,
+            load,
             replaces=[partition_name(output, *file) for file in files for output in (CLEAN, AUDIT)],
             notes={partition_name(*file): [run, at and at.isoformat()] for file, at in files.items()},
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -9,14 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollscope.functions.clock import month_start
+from tollscope.functions.trips import pickup_date
 from tollscope.operators.bursts import BURST, BURST_KEY, burst_fragments, join_bursts
 from tollscope.operators.ghosts import flag_ghosts
-from tollscope.runtime import broadcast_if_small, checkpoint
+from tollscope.runtime import broadcast_if_small, checkpoint, collect_small
 from tollscope.schemas import FILE_KEY, RULE_FLAGS, TRIP, ddl
 from tollscope.sources.manifest_table import ManifestTable
 from tollscope.sources.trip_store import AUDIT, CLEAN, OUTPUT, STORED_TRIP, assign_output
 from tollscope.streaming.job import LAST_BATCH, StreamJob, has_batch
 
+# The day under which records without a pickup time are filed.
+UNTIMED = date(1970, 1, 1)
+
 
 class CleanAndAudit(StreamJob):
     """Feeds a clean table and an audit log, by fleet and month. Its result is the audit log.
@@ -44,12 +49,14 @@ class DistinctTrips(StreamJob):
     """Stores each record once, however much later its copies arrive.
 
     The table is its own memory; a state store would have to hold every trip a second time. Copies share
-    their pickup month, so a batch is compared with those months only.
+    their pickup day. The table is partitioned by month and sorted by day, so a batch reads back only the
+    days that it has trips for.
     """
 
     @cached_property
     def table(self) -> ManifestTable:
-        return ManifestTable(self.spark, f"{self.path}/trips", TRIP | {"month": "string"}, ["month"])
+        columns = TRIP | {"day": "int", "month": "string"}
+        return ManifestTable(self.spark, f"{self.path}/trips", columns, ["month"])
 
     def result(self) -> DataFrame:
         return self.table.read().select(*TRIP)
@@ -57,23 +64,27 @@ class DistinctTrips(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self.table, batch_id):
             return
-        month = F.coalesce(month_start("pickup_datetime").cast("string"), F.lit("untimed"))
-        records = checkpoint(batch.select(*TRIP).distinct().withColumn("month", month))
-        months = self.table.partitions_of(records)
-        new = self._unseen(records, months).hint("rebalance", "month")
-        self.table.commit(self.table.stage(new), extends=months, notes={LAST_BATCH: batch_id})
-
-    def _unseen(self, records: DataFrame, months: set[str]) -> DataFrame:
-        revisited = months & self.table.manifest().partitions.keys()
-        if not revisited:
+        day = F.coalesce(pickup_date(), F.lit(UNTIMED))
+        filing = {"day": F.unix_date(day), "month": month_start(day).cast("string")}
+        records = checkpoint(batch.distinct().withColumns(filing))
+        month_of_day = dict(collect_small(records.select(*filing).distinct(), "pickup days"))
+        new = self._unseen(records, month_of_day).hint("rebalance", "month")
+        load = self.table.stage(new.sortWithinPartitions("month", "day"))
+        self.table.commit(load, extends=set(month_of_day.values()), notes={LAST_BATCH: batch_id})
+
+    def _unseen(self, records: DataFrame, month_of_day: dict[int, str]) -> DataFrame:
+        months = self.table.manifest().partitions.keys() & month_of_day.values()
+        if not months:
             return records
-        # Stored rows are narrowed by hash before whole records are compared. When few of the batch's
-        # records fall in stored months, their hashes are broadcast and the table is not shuffled.
-        hashes = records.filter(F.col("month").isin(revisited)).select(F.xxhash64(*TRIP).alias("hash"))
-        stored = self.table.read(revisited).withColumn("hash", F.xxhash64(*TRIP))
-        candidates = stored.join(broadcast_if_small(hashes), "hash", "left_semi")
-        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in TRIP]
-        return records.alias("new").join(candidates.alias("old"), same, "left_anti")
+        revisited = F.col("day").isin([day for day, month in month_of_day.items() if month in months])
+        suspects, stored = records.filter(revisited), self.table.read(months).filter(revisited)
+        # Stored rows are narrowed by hash before whole records are compared, so that a batch of ordinary
+        # size does not shuffle them.
+        hashes = broadcast_if_small(suspects.select(F.xxhash64(*TRIP).alias("hash")))
+        alike = stored.join(hashes, F.xxhash64(*TRIP) == F.col("hash"), "left_semi")
+        same = F.expr(" AND ".join(f"suspect.{name} <=> stored.{name}" for name in TRIP))
+        unseen = suspects.alias("suspect").join(alike.alias("stored"), same, "left_anti")
+        return unseen.unionByName(records.filter(~revisited))
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         return feed.select(*TRIP).writeStream.foreachBatch(self.apply)

@@ -24,7 +24,7 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process ``feed`` at an interval such as ``"1 minute"``, or else only what has landed so far."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self._writer(feed).option("checkpointLocation", f"{self.path}/progress").trigger(**trigger).start()
+        return self._writer(feed).trigger(**trigger).start(checkpointLocation=f"{self.path}/progress")
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process what has landed since the last run, then stop."""

@@ -49,8 +49,8 @@ class Monitor(StreamJob):
 
     def apply(self, updated: DataFrame, batch_id: int) -> None:
         """Upsert the rows that a batch changed. They hold totals, so a replay writes the same again."""
-        time = next(iter(self.key))
-        self.table.merge(updated.withColumns({"batch_id": F.lit(batch_id), "year": F.year(time)}), self._newest)
+        year = F.year(next(iter(self.key)))
+        self.table.merge(updated.withColumns({"batch_id": F.lit(batch_id), "year": year}), self._newest)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max(F.struct("batch_id", *self.measures)).alias("newest")
@@ -74,7 +74,12 @@ class HourlyCompliance(TollZoneMonitor):
     """Surcharge compliance per pickup hour and direction."""
 
     key = {"hour_start": "timestamp_ntz", "direction": "string"}
-    measures = {"trips": "bigint", "paid_trips": "bigint", "unpaid_trips": "bigint", "compliance_rate": "double"}
+    measures = {
+        "trips": "bigint",
+        "paid_trips": "bigint",
+        "unpaid_trips": "bigint",
+        "compliance_rate": "double",
+    }
 
     def _aggregate(self, trips: DataFrame) -> DataFrame:
         return hourly_compliance(trips, self.toll_zone)
@@ -100,7 +105,12 @@ class DailyDemand(Monitor):
     measures = {"yellow_trips": "bigint", "green_trips": "bigint"}
 
     def __init__(
-        self, spark: SparkSession, path: str, zones: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS
+        self,
+        spark: SparkSession,
+        path: str,
+        zones: DataFrame,
+        weather: DataFrame,
+        settings: Settings = DEFAULTS,
     ):
         super().__init__(spark, path, settings)
         self.zones = zones
