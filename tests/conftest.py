@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from tollscope.runtime import build_session
@@ -8,6 +10,8 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving, so that any use of the session's zone shows."""
+    # On tables this small, the JVM's optimizing compiler takes more time than it saves.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
     session = build_session(
         "local[*]",
         {

@@ -45,6 +45,14 @@ def test_a_trips_duration_is_computed_once(spark):
     assert len(re.findall(r"dropoff_datetime#\w+ - \w*pickup_datetime", plan)) == 1
 
 
+@pytest.mark.parametrize("query", [data_quality.suspicious_trip_scores, speed.toll_trips_under_way])
+def test_the_longest_per_trip_code_is_short_enough_for_the_jvm_to_compile(spark, query):
+    result = query(spark, data_dir("sf0.001"))
+    result.collect()
+    generated = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) < 8000
+
+
 def test_only_small_tables_are_broadcast_or_collected(spark):
     def is_broadcast(max_rows):
         return "broadcast" in broadcast_if_small(spark.range(3), max_rows)._jdf.logicalPlan().toString()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollscope.functions.numeric import or_false, or_zero
 from tollscope.functions.trips import has, is_charged
-from tollscope.runtime import broadcast_if_small
+from tollscope.runtime import broadcast_if_small, checkpoint
 from tollscope.schemas import FILE_KEY, ROUTE, TRIP
 from tollscope.settings import DEFAULTS, Settings
 
@@ -43,12 +43,15 @@ def score_trips(clean_trips: DataFrame, settings: Settings = DEFAULTS) -> DataFr
             "is_example": or_false(has(*ROUTE) & believable),
         }
     )
-    routes = broadcast_if_small(_route_moments(logged.filter("is_example")))
-    compared = logged.join(routes, ["taxi_type", *ROUTE], "left").join(
-        broadcast_if_small(_fleet_moments(routes)), "taxi_type", "left"
+    routes = checkpoint(_route_moments(logged.filter("is_example")))
+    fleets = broadcast_if_small(_fleet_moments(routes))
+    norms = broadcast_if_small(_route_norms(routes.join(fleets, "taxi_type")))
+    compared = (
+        logged.join(norms, ["taxi_type", *ROUTE, "is_example"], "left")
+        .join(fleets, "taxi_type", "left")
+        .withColumns({f"expected_{measure}": _expected(measure) for measure in MEASURES})
+        .withColumns({f"z_{measure}": _deviation(measure) for measure in MEASURES})
     )
-    for measure in MEASURES:
-        compared = _with_deviation(compared, measure)
     score = F.greatest(*(F.abs(f"z_{measure}") for measure in MEASURES))
     reasons = [
         F.when(F.col(f"z_{measure}") == sign * F.col("score"), f"{word} {measure}")
@@ -90,19 +93,36 @@ def _fleet_moments(routes: DataFrame) -> DataFrame:
     return routes.groupBy("taxi_type").agg(*moments)
 
 
-def _with_deviation(trips: DataFrame, measure: str) -> DataFrame:
-    """Add ``expected_<measure>`` and ``z_<measure>``, from the route's other trips and the fleet."""
-    value, mean = F.col(f"log_{measure}"), or_zero(f"mean_{measure}")
-    is_example, examples = F.col("is_example"), or_zero("examples")
-    others = examples - is_example.cast("int")
-    others_total = examples * mean - or_zero(F.when(is_example, value))
-    own_square = F.when(is_example, F.try_divide((value - mean) * (value - mean) * examples, others))
-    others_squares = or_zero(f"squares_{measure}") - or_zero(own_square)
-
-    within = F.col(f"within_{measure}")
-    fleet_weight = within / F.col(f"between_{measure}")
-    expected = (others_total + fleet_weight * F.col(f"fleet_{measure}")) / (others + fleet_weight)
-    spread = (others_squares + PRIOR_TRIPS * within) / (F.greatest(others - 1, F.lit(0)) + PRIOR_TRIPS)
-    variance = F.greatest(spread, F.lit(MIN_VARIANCE)) * (1 + 1 / (others + fleet_weight))
-    deviation = (value - F.col(f"expected_{measure}")) / F.sqrt(variance)
-    return trips.withColumn(f"expected_{measure}", expected).withColumn(f"z_{measure}", deviation)
+def _route_norms(routes: DataFrame) -> DataFrame:
+    """Each route's centre and variance, blended with its fleet's, and what one example adds to them.
+
+    A route has one row for its examples, which must take themselves out, and one for its other trips.
+    """
+    own, examples = F.col("is_example").cast("int"), F.col("examples")
+    others = examples - own
+    freedom = F.greatest(others - 1, F.lit(0)) + PRIOR_TRIPS
+    norms = {}
+    for measure in MEASURES:
+        mean, within = F.col(f"mean_{measure}"), F.col(f"within_{measure}")
+        fleet_weight = within / F.col(f"between_{measure}")
+        weight = others + fleet_weight
+        scale = (1 + 1 / weight) / freedom
+        norms |= {
+            f"mean_{measure}": mean,
+            f"centre_{measure}": (examples * mean + fleet_weight * F.col(f"fleet_{measure}")) / weight,
+            f"variance_{measure}": scale * (F.col(f"squares_{measure}") + PRIOR_TRIPS * within),
+            f"own_in_centre_{measure}": own / weight,
+            f"own_in_variance_{measure}": scale * or_zero(F.try_divide(own * examples, others)),
+        }
+    roles = routes.withColumn("is_example", F.explode(F.lit([True, False])))
+    return roles.withColumns(norms).select("taxi_type", *ROUTE, "is_example", *norms)
+
+
+def _expected(m: str) -> Column:
+    return F.expr(f"coalesce(centre_{m} - own_in_centre_{m} * log_{m}, centre_{m}, fleet_{m})")
+
+
+def _deviation(m: str) -> Column:
+    on_route = f"variance_{m} - own_in_variance_{m} * (log_{m} - mean_{m}) * (log_{m} - mean_{m})"
+    variance = f"greatest(coalesce({on_route}, within_{m} + between_{m}), {MIN_VARIANCE}D)"
+    return F.expr(f"(log_{m} - expected_{m}) / sqrt({variance})")

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollscope.functions.numeric import or_false, or_zero, percent
-from tollscope.functions.trips import has, is_charged, is_paid, speed_mph, tip_percent, trip_seconds
+from tollscope.functions.trips import has, is_charged, is_paid, tip_percent
 from tollscope.operators.ranking import for_every_fleet, top_k, totals_with_leaders
+from tollscope.operators.timing import with_duration_and_speed
 from tollscope.operators.toll_zone import locate_trips
 from tollscope.operators.zone_set import ZoneSet
 from tollscope.schemas import RULE_FLAGS
@@ -33,8 +34,7 @@ def flag_ghosts(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         "is_stationary": (miles == settings.stationary_miles) & (fare > settings.stationary_fare),
     }
     return (
-        trips.withColumn("seconds", trip_seconds())
-        .withColumn("speed_mph", speed_mph())
+        with_duration_and_speed(trips)
         .withColumns({flag: or_false(broken) for flag, broken in rules.items()})
         .withColumn("is_ghost_trip", F.expr(" OR ".join(rules)))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollscope.functions.clock import DAY_NAMES, day_name
+from tollscope.functions.clock import day_name
 from tollscope.functions.numeric import percent_change
 from tollscope.functions.trips import (
     AFTER,
@@ -15,10 +15,9 @@ from tollscope.functions.trips import (
     in_compared_quarters,
     picked_up_during,
     pickup_date,
-    speed_mph,
-    trip_seconds,
 )
 from tollscope.operators.medians import exact_median
+from tollscope.operators.timing import with_duration_and_speed
 from tollscope.operators.toll_zone import locate_trips, toll_trips
 from tollscope.operators.zone_set import ZoneSet
 from tollscope.schemas import ROUTE
@@ -32,14 +31,12 @@ MEDIAN_BUCKET_SECONDS = 30.0
 
 def moving_trips(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The trips whose duration and speed are believable, with ``seconds`` and ``speed_mph``."""
-    # As a plain column, the duration would be copied into each of the filters below and computed five
-    # times per trip. Spark does not push filters through a generator.
-    timed = trips.filter(F.col("trip_distance") > 0).withColumn("seconds", F.explode(F.array(trip_seconds())))
     seconds, speed = F.col("seconds"), F.col("speed_mph")
-    return (
-        timed.filter((seconds > settings.traffic_min_seconds) & (seconds < settings.traffic_max_seconds))
-        .withColumn("speed_mph", speed_mph())
-        .filter((speed > 0) & (speed < settings.traffic_max_mph))
+    return with_duration_and_speed(trips).filter(
+        (seconds > settings.traffic_min_seconds)
+        & (seconds < settings.traffic_max_seconds)
+        & (speed > 0)
+        & (speed < settings.traffic_max_mph)
     )
 
 
@@ -128,21 +125,11 @@ def speed_change_against_control(
 
 
 def speed_percentiles(traffic: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Slow, typical and fast speeds per hour and weekday, from mergeable quantile summaries.
-
-    Beyond 128 groups, Spark sorts all of a task's rows to build such summaries. The week has 168 hours,
-    so the weekdays are separate aggregates of 24 groups.
-    """
-
-    def summary(weekday: int) -> Column:
-        speed = F.when(F.col("day_of_week") == weekday, F.col("speed_mph"))
-        quantiles = F.percentile_approx(speed, list(PERCENTILES.values()), int(1 / rank_error))
-        named = [quantiles[position].alias(name) for position, name in enumerate(PERCENTILES)]
-        return F.struct(F.lit(weekday).alias("day_of_week"), F.count(speed).alias("trips"), *named)
-
-    slotted = traffic.select(*week_slot(), "speed_mph")
-    hours = slotted.groupBy("hour").agg(F.array(*map(summary, range(len(DAY_NAMES)))).alias("days"))
-    return hours.select("hour", F.inline("days")).filter("trips > 0")
+    """Slow, typical and fast speeds per hour and weekday, from mergeable quantile summaries."""
+    quantiles = F.percentile_approx("speed_mph", list(PERCENTILES.values()), int(1 / rank_error))
+    cells = traffic.groupBy(*week_slot()).agg(F.count("*").alias("trips"), quantiles.alias("quantiles"))
+    named = {name: F.col("quantiles")[position] for position, name in enumerate(PERCENTILES)}
+    return cells.withColumns(named).drop("quantiles")
 
 
 def sliding_speed(traffic: DataFrame, length: str = "1 hour", every: str = "15 minutes") -> DataFrame:
