@@ -74,7 +74,7 @@ def test_the_report_takes_indented_json_and_tolerates_absent_results(spark, tmp_
 def test_phases_pick_up_what_earlier_runs_stored(spark, data, tmp_path):
     output = tmp_path / "out"
     summary = output / "results/executive_summary.txt"
-    cli.main(["audit", str(data), str(output), "--phase", "report", "zone", "ingestion"])
+    cli.main(["audit", str(data), str(output), "--phase", "report", "zone", "1"])
     assert "with rain: not available" in summary.read_text()
 
     (data / "yellow_tripdata_2025-03.parquet").unlink()

@@ -153,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rebuild", action="store_true", help="rebuild the weather store even if it is sound")
 
     audit = add("audit", _audit, "data", "output")
-    audit.add_argument("--phase", nargs="+", choices=PHASES, default=PHASES)
+    audit.add_argument("--phase", nargs="+", type=_phase, choices=PHASES, default=PHASES, help="or 1 to 5")
 
     clean = add("clean-file", _clean_file, "input", "output")
     clean.add_argument("--fleet", required=True, choices=FLEETS)
@@ -176,6 +176,10 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _phase(text: str) -> str:
+    return {str(number): phase for number, phase in enumerate(PHASES, start=1)}.get(text, text)
+
+
 def _month(text: str) -> date:
     return datetime.strptime(text, "%Y-%m").date()
 

@@ -79,7 +79,7 @@ def speed_by_daypart(traffic: DataFrame, settings: Settings = DEFAULTS) -> DataF
 def speed_change_grid(traffic: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Both compared quarters per hour and weekday, with the range that their heatmaps share."""
     cells = traffic.filter(in_compared_quarters(settings)).groupBy(*week_slot()).agg(*_quarters(settings))
-    week = Window.partitionBy()
+    week = Window.partitionBy()  # At most 168 rows.
     return cells.withColumns(
         {
             "change_mph": F.col("after_mph") - F.col("before_mph"),

@@ -3,8 +3,9 @@
 TRIP_COLUMNS = """pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id, trip_distance,
     fare_amount, total_amount, tip_amount, congestion_surcharge, vendor_id"""
 
+# NaN is matched as text, because DuckDB's optimizer can drop a numeric test for it on Parquet input.
 MEASURES_WITHOUT_NAN = ", ".join(
-    f"if(isnan({name}), NULL, {name}) AS {name}"
+    f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}"
     for name in ("trip_distance", "fare_amount", "total_amount", "tip_amount", "congestion_surcharge")
 )
 

@@ -27,7 +27,10 @@ MAX_CONCURRENT_JOBS = 8
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations checkpoint again and again; Spark may drop the checkpoints they are done with.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
