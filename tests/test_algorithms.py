@@ -14,6 +14,7 @@ from tollscope.models.least_squares import coefficient_table, fit_least_squares
 from tollscope.operators.graphs import least_costs, random_walk_scores
 from tollscope.operators.medians import exact_median
 from tollscope.operators.sampling import stratified_sample
+from tollscope.operators.tally import Tally, tally_together
 from tollscope.runtime import MAX_BROADCAST_ROWS, small_table
 
 EITHER_JOIN = pytest.mark.parametrize("max_broadcast", [MAX_BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
@@ -54,6 +55,21 @@ def test_medians_are_exact_across_bucket_limits(spark):
     assert_same_rows(rows(medians), expected)
 
 
+def test_tallies_give_the_same_tables_alone_and_together(spark):
+    rng = random.Random(6)
+    records = [[rng.choice((None, 1, 2, 3)) for _ in "abc"] for _ in range(60)] + [(4, 9, None)]
+    frame = small_table(spark, records, dict.fromkeys("abc", "int"))
+    a, b, c = map(F.col, "abc")
+    tallies = [
+        Tally(where=b < 3, keys={"a": a}, counts={"high": c > 2, "none": c > 5}, means={"mean": c}),
+        Tally(where=a > 1, keys={"a": a, "b": b}, means={"mean": -c}).then(lambda figures: figures.drop("b")),
+        Tally(where=a > 9, keys={"b": b}, counts={"high": c > 0}),
+    ]
+    for tally, shared in zip(tallies, tally_together(frame, tallies), strict=True):
+        assert shared.dtypes == tally.of(frame).dtypes
+        assert_same_rows(rows(shared), rows(tally.of(frame)))
+
+
 def test_a_sample_ignores_row_order_and_draws_copies_in_proportion(spark):
     records = [("large", number) for number in range(2000)] + [("large", None)] * 1000 + [("small", 1)] * 3
     columns = {"stratum": "string", "value": "int"}

@@ -10,6 +10,7 @@ from tests.support import rows, trip, trips_table, without, write_raw_trips
 from tollscope import cli
 from tollscope.plans.analysis import Analysis
 from tollscope.plans.december import publish_december
+from tollscope.plans.published import LEAKAGE, RAIN
 from tollscope.plans.report import headline_figures
 from tollscope.queries import border, reports
 from tollscope.schemas import SURCHARGE, TRIP, WEATHER
@@ -55,7 +56,7 @@ def test_a_rerun_without_weather_or_surcharges_withdraws_those_results(spark, da
     assert (tmp_path / "out/tip_surcharge_analysis.csv").read_text().splitlines()[1].split(",")[3] == "0.0"
 
     fresh = Analysis(DataFolder(spark, str(data)), str(tmp_path / "fresh"), year=2025)
-    assert fresh.leakage().isEmpty() and fresh.rain().isEmpty() and not (tmp_path / "fresh").exists()
+    assert fresh.run(LEAKAGE).isEmpty() and fresh.run(RAIN).isEmpty() and not (tmp_path / "fresh").exists()
 
 
 def test_dropoffs_need_the_zone_lookup(spark, tmp_path):

@@ -32,7 +32,7 @@ def times_without_toll(traffic: DataFrame, settings: Settings = DEFAULTS) -> Dat
     of seconds per mile by trip length, hour of the week, and the two zones.
     """
     band = F.floor(F.log2("trip_distance") * BANDS_PER_DOUBLING)
-    featured = traffic.select("*", band.alias("distance_band"), *week_slot())
+    featured = traffic.withColumns({"distance_band": band} | week_slot())
     is_training = F.col("pickup_datetime") < wall_clock(date(settings.base_year, FIRST_HOLDOUT_MONTH, 1))
     cells = checkpoint(
         featured.filter(is_training)

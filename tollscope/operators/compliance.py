@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollscope.functions.numeric import or_zero, percent, sum_money
 from tollscope.functions.trips import has, is_paid, is_unpaid, pickup_date, surcharge_collected
 from tollscope.operators.ranking import for_every_fleet, totals_with_leaders, with_rank
+from tollscope.operators.tally import Tally
 from tollscope.operators.toll_zone import entering_trips, locate_trips, toll_trips
 from tollscope.operators.zone_set import ZoneSet
 from tollscope.operators.zones import or_unknown, with_zone_columns
@@ -25,7 +24,14 @@ def leakage_record(liable_trips: DataFrame) -> DataFrame:
 
     A refunded surcharge counts as missing in the total, but is not held against its pickup zone.
     """
-    counts = _by_pickup(liable_trips)
+    return leakage_tally().of(liable_trips)
+
+
+def leakage_tally() -> Tally:
+    return _pickup_tally().then(_as_leakage_record)
+
+
+def _as_leakage_record(counts: DataFrame) -> DataFrame:
     entry = F.struct("location_id", "missing_count")
     return totals_with_leaders(counts, [], "location_id", "missing_count", WORST_ZONES, entry).select(
         F.col("trips").alias("total_congestion_trips"),
@@ -42,7 +48,7 @@ def entering_compliance(
 ) -> DataFrame:
     """Per fleet: the compliance of trips into the toll zone since the toll, and their worst origins."""
     totals = totals_with_leaders(
-        _by_pickup(entering_trips(trips, toll_zone, settings), ["taxi_type"]),
+        _pickup_tally("taxi_type").of(entering_trips(trips, toll_zone, settings)),
         by=["taxi_type"],
         member="location_id",
         score="missing_count",
@@ -62,7 +68,7 @@ def entering_compliance(
 def enforcement_list(trips: DataFrame, toll_zone: ZoneSet, zones: DataFrame) -> DataFrame:
     """All pickup zones with unpaid toll trips, named and ranked."""
     unpaid = toll_trips(trips, toll_zone).filter(has("pickup_location_id") & is_unpaid())
-    named = with_zone_columns(_by_pickup(unpaid), zones, "location_id", "zone")
+    named = with_zone_columns(_pickup_tally().of(unpaid), zones, "location_id", "zone")
     listed = named.select("location_id", or_unknown("zone").alias("zone"), "missing_count")
     return with_rank(listed, [F.desc("missing_count"), "location_id"])
 
@@ -164,11 +170,11 @@ def overcharges(trips: DataFrame, toll_zone: ZoneSet, known_zones: ZoneSet) -> D
     )
 
 
-def _by_pickup(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return trips.groupBy(*by, F.col("pickup_location_id").alias("location_id")).agg(
-        F.count("*").alias("trips"),
-        F.count_if(is_paid()).alias("paid_trips"),
-        F.count_if(is_unpaid()).alias("missing_count"),
+def _pickup_tally(*by: str) -> Tally:
+    return Tally(
+        where=F.lit(True),
+        keys={name: F.col(name) for name in by} | {"location_id": F.col("pickup_location_id")},
+        counts={"trips": F.lit(True), "paid_trips": is_paid(), "missing_count": is_unpaid()},
     )
 
 

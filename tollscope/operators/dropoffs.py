@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollscope.functions.numeric import percent_change
-from tollscope.functions.trips import has, picked_up_during, since_toll
+from tollscope.functions.trips import picked_up_during, since_toll
 from tollscope.operators.ranking import top_k, with_rank
+from tollscope.operators.tally import Tally
 from tollscope.operators.toll_zone import locate_trips, with_zone_type
 from tollscope.operators.zone_set import ZoneSet
 from tollscope.operators.zones import or_unknown, with_zone_columns
@@ -20,13 +21,24 @@ BOROUGH_LABEL_WIDTH = 15
 
 def dropoff_counts(trips: DataFrame, toll_zone: ZoneSet) -> DataFrame:
     """``zone_id``, ``dropoff_count`` and ``zone_type`` of every zone with a drop-off."""
-    return with_zone_type(_by_dropoff_zone(trips).agg(F.count("*").alias("dropoff_count")), toll_zone)
+    return dropoff_tally(toll_zone).of(trips)
 
 
 def named_dropoff_counts(trips: DataFrame, toll_zone: ZoneSet, zones: DataFrame) -> DataFrame:
-    details = ("borough", "zone", "service_zone")
-    named = with_zone_columns(dropoff_counts(trips, toll_zone), zones, "zone_id", *details)
-    return named.select("zone_id", "dropoff_count", *details, "zone_type")
+    return named_dropoff_tally(toll_zone, zones).of(trips)
+
+
+def dropoff_tally(toll_zone: ZoneSet) -> Tally:
+    return _arrivals({"dropoff_count": F.lit(True)}).then(lambda counts: with_zone_type(counts, toll_zone))
+
+
+def named_dropoff_tally(toll_zone: ZoneSet, zones: DataFrame) -> Tally:
+    def with_names(counts: DataFrame) -> DataFrame:
+        details = ("borough", "zone", "service_zone")
+        named = with_zone_columns(counts, zones, "zone_id", *details)
+        return named.select("zone_id", "dropoff_count", *details, "zone_type")
+
+    return dropoff_tally(toll_zone).then(with_names)
 
 
 def totals_by_zone_type(counts: DataFrame) -> DataFrame:
@@ -59,9 +71,8 @@ def dropoff_change(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     before, after = yearly_columns(settings)
     in_base_year = picked_up_during(settings.published_months(settings.base_year))
     in_audit_year = picked_up_during(settings.published_months(settings.audit_year))
-    counts = _by_dropoff_zone(trips.filter(in_base_year | in_audit_year)).agg(
-        F.count_if(in_base_year).alias(before), F.count_if(in_audit_year).alias(after)
-    )
+    compared = trips.filter(in_base_year | in_audit_year)
+    counts = _arrivals({before: in_base_year, after: in_audit_year}).of(compared)
     return counts.withColumn("pct_change", percent_change(before, after))
 
 
@@ -125,5 +136,6 @@ def buffer_exposure(
     return candidates.join(per_zone, "location_id", "left").fillna(0, list(reached))
 
 
-def _by_dropoff_zone(trips: DataFrame):
-    return trips.filter(has("dropoff_location_id")).groupBy(F.col("dropoff_location_id").alias("zone_id"))
+def _arrivals(counts: dict[str, Column]) -> Tally:
+    zone = F.col("dropoff_location_id")
+    return Tally(where=zone.isNotNull(), keys={"zone_id": zone}, counts=counts)

@@ -11,6 +11,7 @@ from tollscope.functions.clock import month_name, month_start
 from tollscope.functions.numeric import or_zero, pearson, percent_change, varies
 from tollscope.functions.trips import has, pickup_date
 from tollscope.functions.verdicts import RAIN_BY_FLEET, RAIN_REPORT, Scale
+from tollscope.operators.tally import Tally
 from tollscope.operators.weather import is_rainy, millimetres
 from tollscope.operators.zones import or_unknown, with_zone_columns
 from tollscope.runtime import checkpoint
@@ -19,14 +20,18 @@ from tollscope.settings import DEFAULTS, FLEETS, Settings
 TRENDLINE_POINTS = 100
 
 
-def daily_trip_counts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    dated = trips.filter(has("pickup_datetime"))
-    return dated.groupBy(*by, pickup_date().alias("date")).agg(F.count("*").alias("trip_count"))
-
-
 def daily_demand(trips: DataFrame, weather: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The days that have both trips and weather: the input of most other operators here."""
-    return daily_trip_counts(trips, by).join(weather, "date").withColumn("month", F.month("date"))
+    return demand_tally(weather, by).of(trips)
+
+
+def demand_tally(weather: DataFrame, by: Sequence[str] = ()) -> Tally:
+    return Tally(
+        where=has("pickup_datetime"),
+        keys={name: F.col(name) for name in by} | {"date": pickup_date()},
+        counts={"trip_count": F.lit(True)},
+        finish=lambda days: days.join(weather, "date").withColumn("month", F.month("date")),
+    )
 
 
 def demand_by_rain_band(demand: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

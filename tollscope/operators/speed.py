@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tollscope.functions.clock import day_name
@@ -17,8 +17,9 @@ from tollscope.functions.trips import (
     pickup_date,
 )
 from tollscope.operators.medians import exact_median
+from tollscope.operators.tally import Tally, named
 from tollscope.operators.timing import with_duration_and_speed
-from tollscope.operators.toll_zone import locate_trips, toll_trips
+from tollscope.operators.toll_zone import locate_trips
 from tollscope.operators.zone_set import ZoneSet
 from tollscope.schemas import ROUTE
 from tollscope.settings import DEFAULTS, Settings
@@ -29,25 +30,38 @@ PERCENTILES = {"p10_mph": 0.1, "p50_mph": 0.5, "p90_mph": 0.9}
 MEDIAN_BUCKET_SECONDS = 30.0
 
 
-def moving_trips(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The trips whose duration and speed are believable, with ``seconds`` and ``speed_mph``."""
+def is_moving(settings: Settings = DEFAULTS) -> Column:
+    """Whether a trip's ``seconds`` and ``speed_mph`` are believable."""
     seconds, speed = F.col("seconds"), F.col("speed_mph")
-    return with_duration_and_speed(trips).filter(
-        (seconds > settings.traffic_min_seconds)
-        & (seconds < settings.traffic_max_seconds)
-        & (speed > 0)
-        & (speed < settings.traffic_max_mph)
-    )
+    lasts = (seconds > settings.traffic_min_seconds) & (seconds < settings.traffic_max_seconds)
+    return lasts & (speed > 0) & (speed < settings.traffic_max_mph)
+
+
+def moving_trips(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    return with_duration_and_speed(trips).filter(is_moving(settings))
+
+
+def with_traffic_columns(trips: DataFrame, toll_zone: ZoneSet) -> DataFrame:
+    """All trips, with the columns that ``is_toll_traffic`` tests."""
+    return with_duration_and_speed(locate_trips(trips, toll_zone))
+
+
+def is_toll_traffic(settings: Settings = DEFAULTS) -> Column:
+    return F.col("touches_toll_zone") & is_moving(settings)
 
 
 def toll_traffic(trips: DataFrame, toll_zone: ZoneSet, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ``moving_trips`` that touch the toll zone: the input of the other operators here."""
-    return moving_trips(toll_trips(trips, toll_zone), settings)
+    """The moving trips that touch the toll zone: the input of the other operators here."""
+    return with_traffic_columns(trips, toll_zone).filter(is_toll_traffic(settings))
 
 
 def speed_by_hour_and_weekday(traffic: DataFrame) -> DataFrame:
     """The plain mean of trip speeds per pickup hour and weekday (Monday is 0)."""
-    return traffic.groupBy(*week_slot()).agg(F.avg("speed_mph").alias("speed_mph"))
+    return speed_tally().of(traffic)
+
+
+def speed_tally() -> Tally:
+    return Tally(where=has("speed_mph"), keys=week_slot(), means={"speed_mph": F.col("speed_mph")})
 
 
 def speed_grid(cells: DataFrame) -> DataFrame:
@@ -64,7 +78,7 @@ def speed_by_daypart(traffic: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
     Every hour of the week weighs the same, so that a shift of demand between hours is no speed-up.
     """
-    cells = traffic.groupBy(*week_slot()).agg(F.avg("speed_mph").alias("speed_mph"), *_quarters(settings))
+    cells = _by_week_slot(traffic).agg(F.avg("speed_mph").alias("speed_mph"), *_quarters(settings))
 
     def line(daypart: str, hours: list[int]) -> Column:
         within = F.col("hour").isin(hours)
@@ -78,7 +92,7 @@ def speed_by_daypart(traffic: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 def speed_change_grid(traffic: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Both compared quarters per hour and weekday, with the range that their heatmaps share."""
-    cells = traffic.filter(in_compared_quarters(settings)).groupBy(*week_slot()).agg(*_quarters(settings))
+    cells = _by_week_slot(traffic.filter(in_compared_quarters(settings))).agg(*_quarters(settings))
     week = Window.partitionBy()  # At most 168 rows.
     return cells.withColumns(
         {
@@ -127,9 +141,9 @@ def speed_change_against_control(
 def speed_percentiles(traffic: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Slow, typical and fast speeds per hour and weekday, from mergeable quantile summaries."""
     quantiles = F.percentile_approx("speed_mph", list(PERCENTILES.values()), int(1 / rank_error))
-    cells = traffic.groupBy(*week_slot()).agg(F.count("*").alias("trips"), quantiles.alias("quantiles"))
-    named = {name: F.col("quantiles")[position] for position, name in enumerate(PERCENTILES)}
-    return cells.withColumns(named).drop("quantiles")
+    cells = _by_week_slot(traffic).agg(F.count("*").alias("trips"), quantiles.alias("quantiles"))
+    speeds = {name: F.col("quantiles")[position] for position, name in enumerate(PERCENTILES)}
+    return cells.withColumns(speeds).drop("quantiles")
 
 
 def sliding_speed(traffic: DataFrame, length: str = "1 hour", every: str = "15 minutes") -> DataFrame:
@@ -156,8 +170,12 @@ def route_time_change(traffic: DataFrame, settings: Settings = DEFAULTS) -> Data
     return paired.filter(has("before_trips", "after_trips")).withColumn("time_ratio", ratio)
 
 
-def week_slot() -> list[Column]:
-    return [F.hour("pickup_datetime").alias("hour"), F.weekday("pickup_datetime").alias("day_of_week")]
+def week_slot() -> dict[str, Column]:
+    return {"hour": F.hour("pickup_datetime"), "day_of_week": F.weekday("pickup_datetime")}
+
+
+def _by_week_slot(traffic: DataFrame) -> GroupedData:
+    return traffic.groupBy(*named(week_slot()))
 
 
 def _quarters(settings: Settings) -> list[Column]:

@@ -9,6 +9,7 @@ from tollscope.functions.clock import short_month_name
 from tollscope.functions.numeric import pearson, percent
 from tollscope.functions.trips import AFTER, BEFORE, has, is_charged, since_toll, tip_percent
 from tollscope.functions.verdicts import TIP_CROWDING
+from tollscope.operators.tally import Tally
 from tollscope.operators.toll_zone import locate_trips
 from tollscope.operators.volume import reporting_month
 from tollscope.operators.zone_set import ZoneSet
@@ -21,17 +22,21 @@ NO_SURCHARGE = {SURCHARGE: 0.0}
 
 def monthly_tips(trips: DataFrame) -> DataFrame:
     """Monthly means of tip percent, surcharge, tip and fare over the trips that were charged."""
-    means = (
-        trips.filter(is_charged() & has("pickup_datetime"))
-        .groupBy(*reporting_month())
-        .agg(
-            F.avg(tip_percent()).alias("avg_tip_pct"),
-            F.avg(SURCHARGE).alias("avg_surcharge"),
-            F.avg("tip_amount").alias("avg_tip_amount"),
-            F.avg("fare_amount").alias("avg_fare"),
-        )
+    return tip_tally().of(trips)
+
+
+def tip_tally() -> Tally:
+    return Tally(
+        where=is_charged() & has("pickup_datetime"),
+        keys=reporting_month(),
+        means={
+            "avg_tip_pct": tip_percent(),
+            "avg_surcharge": F.col(SURCHARGE),
+            "avg_tip_amount": F.col("tip_amount"),
+            "avg_fare": F.col("fare_amount"),
+        },
+        finish=lambda means: means.withColumn("month_name", short_month_name("month")),
     )
-    return means.withColumn("month_name", short_month_name("month"))
 
 
 def crowding_verdicts(monthly: DataFrame) -> DataFrame:

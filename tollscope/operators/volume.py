@@ -9,26 +9,29 @@ from tollscope.functions.clock import month_number, month_start, short_month_nam
 from tollscope.functions.numeric import percent, percent_change, sum_cents
 from tollscope.functions.trips import has, in_compared_quarters, is_paid, picked_up_during, pickup_date
 from tollscope.operators.ranking import for_every_fleet
+from tollscope.operators.tally import Tally
 from tollscope.operators.toll_zone import locate_trips
 from tollscope.operators.zone_set import ZoneSet
 from tollscope.settings import DEFAULTS, FLEETS, Settings
 
 
-def reporting_month() -> list[Column]:
+def reporting_month() -> dict[str, Column]:
     """The file's year and the pickup's month number; a stray trip counts in its file's year."""
-    return [F.year("source_month").alias("file_year"), F.month("pickup_datetime").alias("month")]
+    return {"file_year": F.year("source_month"), "month": F.month("pickup_datetime")}
 
 
 def monthly_volumes(trips: DataFrame) -> DataFrame:
     """Each fleet's trips and share, in every month in which either fleet drove."""
-    counts = (
-        trips.filter(has("pickup_datetime"))
-        .groupBy(*reporting_month())
-        .agg(
-            *(F.count_if(F.col("taxi_type") == fleet).alias(f"{fleet}_trips") for fleet in FLEETS),
-            F.count("*").alias("total_trips"),
-        )
-    )
+    return volume_tally().of(trips)
+
+
+def volume_tally() -> Tally:
+    fleets = {f"{fleet}_trips": F.col("taxi_type") == fleet for fleet in FLEETS}
+    counts = fleets | {"total_trips": F.lit(True)}
+    return Tally(where=has("pickup_datetime"), keys=reporting_month(), counts=counts, finish=_with_shares)
+
+
+def _with_shares(counts: DataFrame) -> DataFrame:
     shares = {f"{fleet}_pct": percent(f"{fleet}_trips", "total_trips") for fleet in FLEETS}
     return counts.withColumns(shares | {"month_name": short_month_name("month")})
 

@@ -3,46 +3,47 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollscope.functions.numeric import or_zero
-from tollscope.operators.compliance import leakage_record
-from tollscope.operators.dropoffs import named_dropoff_counts
-from tollscope.operators.rain import daily_demand, elasticity_record
-from tollscope.operators.speed import speed_by_hour_and_weekday, toll_traffic
-from tollscope.operators.tips import NO_SURCHARGE, monthly_tips
-from tollscope.operators.toll_zone import toll_trips
-from tollscope.operators.volume import monthly_volumes
-from tollscope.plans import published
+from tollscope.operators.compliance import leakage_tally
+from tollscope.operators.dropoffs import named_dropoff_tally
+from tollscope.operators.rain import demand_tally, elasticity_record
+from tollscope.operators.speed import is_toll_traffic, speed_tally, with_traffic_columns
+from tollscope.operators.tally import Tally, tally_together
+from tollscope.operators.tips import NO_SURCHARGE, tip_tally
+from tollscope.operators.toll_zone import locate_trips
+from tollscope.operators.volume import volume_tally
+from tollscope.plans.published import DAILY_DEMAND, DROPOFFS, FLEET_VOLUMES, LEAKAGE, RAIN, SPEEDS, TIPS
 from tollscope.runtime import map_concurrently
 from tollscope.schemas import SURCHARGE
 from tollscope.settings import DEFAULTS, YELLOW, Settings
 from tollscope.sources.data_folder import DataFolder
-from tollscope.sources.results import ResultFolder
+from tollscope.sources.results import ResultFile, ResultFolder
 
 log = logging.getLogger(__name__)
 
+# Results that group by zone share one scan, and those that group by time another.
+BY_ZONE = (LEAKAGE, DROPOFFS)
+BY_TIME = (FLEET_VOLUMES, SPEEDS, TIPS, DAILY_DEMAND)
+
 # The column of each result whose sum shows at a glance whether two runs agree.
-CONTROL_COLUMNS = (
-    (published.LEAKAGE, "total_congestion_trips"),
-    (published.FLEET_VOLUMES, "total_trips"),
-    (published.DROPOFFS, "dropoff_count"),
-    (published.SPEEDS, "speed_mph"),
-    (published.TIPS, "avg_fare"),
-    (published.DAILY_DEMAND, "trip_count"),
-    (published.RAIN, "num_rainy_days"),
-)
+CONTROL_COLUMNS = {
+    LEAKAGE: "total_congestion_trips",
+    FLEET_VOLUMES: "total_trips",
+    DROPOFFS: "dropoff_count",
+    SPEEDS: "speed_mph",
+    TIPS: "avg_fare",
+    DAILY_DEMAND: "trip_count",
+    RAIN: "num_rainy_days",
+}
 
 
 class Analysis:
-    """Analyses one year's files, or all. Each method publishes its result and returns it as stored.
-
-    Only the fleet comparison uses green trips, which hardly enter the toll zone.
-    """
+    """Analyses one year's files, or all. Only the fleet comparison looks at green trips."""
 
     def __init__(
         self,
@@ -56,12 +57,25 @@ class Analysis:
         self.year = year
         self.settings = settings
         self.files = data.trip_files if year is None else data.trip_files.of_year(year)
-        self.yellow = self.files.of_fleet(YELLOW)
-
-    def publish(self, *analyses: Callable[[], DataFrame]) -> None:
-        """Run the given methods, or all six. They need different columns, so they scan side by side."""
-        everything = (self.leakage, self.fleet_volumes, self.dropoffs, self.speeds, self.tips, self.rain)
-        map_concurrently(self.data.spark, lambda analysis: analysis(), analyses or everything)
+        self.yellow_files = self.files.of_fleet(YELLOW)
+
+    def publish(self, *results: ResultFile) -> None:
+        """Publish the given results, or all seven, from at most two scans of the trips."""
+        wanted = set(results or CONTROL_COLUMNS)
+        if RAIN in wanted:
+            wanted.add(DAILY_DEMAND)
+        for result in self._lacking_input(wanted):
+            self.results.withdraw(result)
+            wanted.remove(result)
+        scans = [[result for result in grain if result in wanted] for grain in (BY_TIME, BY_ZONE)]
+        map_concurrently(self.data.spark, self._publish_from_one_scan, filter(None, scans))
+        if RAIN in wanted:
+            self.results.save(RAIN, elasticity_record(self.results.load(DAILY_DEMAND), self.settings))
+
+    def run(self, result: ResultFile) -> DataFrame:
+        """Publish one result and return it as stored; it has no rows if it was skipped."""
+        self.publish(result)
+        return self.results.load(result)
 
     def control_totals(self) -> DataFrame:
         """The ``row_count`` and a ``total`` of each published file, read back from it."""
@@ -71,44 +85,43 @@ class Analysis:
                 F.count("*").alias("row_count"),
                 or_zero(F.sum(column)).cast("double").alias("total"),
             )
-            for result, column in CONTROL_COLUMNS
+            for result, column in CONTROL_COLUMNS.items()
             if self.results.has(result)
         ]
         return reduce(DataFrame.unionByName, controls)
 
-    def leakage(self) -> DataFrame:
-        """Files without the surcharge column are left out; if that is all of them, there is no result."""
-        recorded = self.yellow.having(SURCHARGE)
-        if not recorded:
+    def _lacking_input(self, wanted: set[ResultFile]) -> list[ResultFile]:
+        skipped = []
+        if LEAKAGE in wanted and self.yellow_files and not self.yellow_files.having(SURCHARGE):
             log.warning("No leakage audit: no trip file has the column %s", SURCHARGE)
-            return self.results.withdraw(published.LEAKAGE)
-        liable = toll_trips(recorded.read(), self.data.toll_zone)
-        return self.results.save(published.LEAKAGE, leakage_record(liable))
-
-    def fleet_volumes(self) -> DataFrame:
-        return self.results.save(published.FLEET_VOLUMES, monthly_volumes(self.files.read()))
-
-    def dropoffs(self) -> DataFrame:
-        counts = named_dropoff_counts(self.yellow.read(), self.data.toll_zone, self.data.zones)
-        return self.results.save(published.DROPOFFS, counts)
-
-    def speeds(self) -> DataFrame:
-        traffic = toll_traffic(self.yellow.read(), self.data.toll_zone, self.settings)
-        return self.results.save(published.SPEEDS, speed_by_hour_and_weekday(traffic))
-
-    def tips(self) -> DataFrame:
-        return self.results.save(published.TIPS, monthly_tips(self.yellow.read(defaults=NO_SURCHARGE)))
-
-    def daily_demand(self) -> DataFrame:
-        weather = self.data.weather
-        if self.year is not None:
-            weather = weather.filter(F.year("date") == self.year)
-        return self.results.save(published.DAILY_DEMAND, daily_demand(self.yellow.read(), weather))
-
-    def rain(self) -> DataFrame:
-        """Publishes the daily demand too. Without weather there is neither result."""
-        if not self.data.has_weather:
+            skipped.append(LEAKAGE)
+        if RAIN in wanted and not self.data.has_weather:
             log.warning("No rain analysis: %s holds no daily weather", self.data.path)
-            self.results.withdraw(published.DAILY_DEMAND)
-            return self.results.withdraw(published.RAIN)
-        return self.results.save(published.RAIN, elasticity_record(self.daily_demand(), self.settings))
+            skipped += [DAILY_DEMAND, RAIN]
+        return skipped
+
+    def _publish_from_one_scan(self, results: list[ResultFile]) -> None:
+        trips = (self.files if FLEET_VOLUMES in results else self.yellow_files).read(defaults=NO_SURCHARGE)
+        if LEAKAGE in results:
+            trips = locate_trips(trips, self.data.toll_zone)
+        if SPEEDS in results:
+            trips = with_traffic_columns(trips, self.data.toll_zone)
+        tables = tally_together(trips, [self._tally(result) for result in results])
+        self.results.save_all(zip(results, tables))
+
+    def _tally(self, result: ResultFile) -> Tally:
+        if result is FLEET_VOLUMES:
+            return volume_tally()
+        tallies = {
+            # A file without the surcharge column says nothing about who paid.
+            LEAKAGE: lambda: leakage_tally().only(F.col("touches_toll_zone") & F.col(f"has_{SURCHARGE}")),
+            DROPOFFS: lambda: named_dropoff_tally(self.data.toll_zone, self.data.zones),
+            SPEEDS: lambda: speed_tally().only(is_toll_traffic(self.settings)),
+            TIPS: tip_tally,
+            DAILY_DEMAND: lambda: demand_tally(self._weather()),
+        }
+        return tallies[result]().only(F.col("taxi_type") == YELLOW)
+
+    def _weather(self) -> DataFrame:
+        weather = self.data.weather
+        return weather if self.year is None else weather.filter(F.year("date") == self.year)

@@ -12,6 +12,7 @@ from tollscope.functions.numeric import or_zero, percent_change
 from tollscope.functions.verdicts import RAIN_BADGE, RAIN_DASHBOARD
 from tollscope.operators import dropoffs, rain, speed, tips
 from tollscope.operators.file_checks import profile_files
+from tollscope.operators.tally import tally_together
 from tollscope.operators.toll_zone import with_zone_type
 from tollscope.operators.zones import with_zone_columns
 from tollscope.runtime import small_table
@@ -62,15 +63,22 @@ def _from_trips(data: DataFolder, settings: Settings) -> dict[str, DataFrame]:
     this_year = data.yellow_files.of_year(settings.audit_year).read(defaults=tips.NO_SURCHARGE)
     weather = data.weather if data.has_weather else small_table(data.spark, [], WEATHER)
     change = with_zone_type(dropoffs.dropoff_change(data.yellow_trips, settings), data.toll_zone)
-    traffic = speed.toll_traffic(this_year, data.toll_zone, settings)
+    speeds, months, days = tally_together(
+        speed.with_traffic_columns(this_year, data.toll_zone),
+        [
+            speed.speed_tally().only(speed.is_toll_traffic(settings)),
+            tips.tip_tally(),
+            rain.demand_tally(weather.filter(F.year("date") == settings.audit_year)),
+        ],
+    )
     all_traffic = speed.toll_traffic(data.yellow_trips, data.toll_zone, settings)
     return {
         "status_files": profile_files(files.months_table(), files.read()),
         "map_zones": with_zone_columns(change, data.zones, "zone_id", "zone", "borough"),
-        "flow_speeds": speed.speed_by_hour_and_weekday(traffic),
+        "flow_speeds": speeds,
         "flow_before_after": speed.speed_change_grid(all_traffic, settings),
-        "economics_months": tips.monthly_tips(this_year),
-        "weather_days": rain.daily_demand(this_year, weather.filter(F.year("date") == settings.audit_year)),
+        "economics_months": months,
+        "weather_days": days,
     }
 
 

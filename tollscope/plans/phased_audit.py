@@ -12,12 +12,13 @@ from tollscope.operators.compliance import leakage_record
 from tollscope.operators.dropoffs import dropoff_counts
 from tollscope.operators.rain import daily_demand, elasticity_record
 from tollscope.operators.revenue import revenue_by
-from tollscope.operators.speed import speed_by_hour_and_weekday, toll_traffic
-from tollscope.operators.tips import monthly_tips
+from tollscope.operators.speed import is_toll_traffic, speed_tally, with_traffic_columns
+from tollscope.operators.tally import tally_together
+from tollscope.operators.tips import tip_tally
 from tollscope.operators.toll_zone import entering_trips
 from tollscope.operators.volume import monthly_volumes
-from tollscope.plans import published
 from tollscope.plans.ingest import ingest
+from tollscope.plans.published import DAILY_DEMAND, FLEET_VOLUMES, LEAKAGE, RAIN, SPEEDS, TIPS
 from tollscope.plans.report import side_by_side
 from tollscope.settings import DEFAULTS, Settings
 from tollscope.sources.data_folder import DataFolder
@@ -29,7 +30,7 @@ log = logging.getLogger(__name__)
 
 PHASES = ("ingestion", "zone", "visual", "rain", "report")
 
-ENTERING_LEAKAGE = published.LEAKAGE._replace(file_name="entering_trip_leakage.json")
+ENTERING_LEAKAGE = ResultFile("entering_trip_leakage.json", LEAKAGE.columns)
 REVENUE = ResultFile(
     "surcharge_revenue.json", {"paid_trips": "bigint", "gross_revenue": "double", "net_revenue": "double"}
 )
@@ -87,29 +88,26 @@ class PhasedAudit:
             [
                 (ENTERING_LEAKAGE, leakage_record(entering_trips(trips, self.data.toll_zone, self.settings))),
                 (REVENUE, revenue_by(trips)),
-                (published.FLEET_VOLUMES, monthly_volumes(trips)),
+                (FLEET_VOLUMES, monthly_volumes(trips)),
             ]
         )
 
     def _charts(self) -> None:
         trips, toll_zone = self._clean_trips(), self.data.toll_zone
-        self.results.save_all(
-            [
-                (DROPOFF_COUNTS, dropoff_counts(trips, toll_zone)),
-                (published.SPEEDS, speed_by_hour_and_weekday(toll_traffic(trips, toll_zone, self.settings))),
-                (published.TIPS, monthly_tips(trips)),
-            ]
-        )
+        by_time = [speed_tally().only(is_toll_traffic(self.settings)), tip_tally()]
+        speeds, tips = tally_together(with_traffic_columns(trips, toll_zone), by_time)
+        dropoffs = dropoff_counts(trips, toll_zone)
+        self.results.save_all([(DROPOFF_COUNTS, dropoffs), (SPEEDS, speeds), (TIPS, tips)])
 
     def _rain(self) -> None:
         weather = self.data.weather.filter(F.year("date") == self.settings.audit_year)
-        demand = self.results.save(published.DAILY_DEMAND, daily_demand(self._clean_trips(), weather))
-        self.results.save(published.RAIN, elasticity_record(demand, self.settings))
+        demand = self.results.save(DAILY_DEMAND, daily_demand(self._clean_trips(), weather))
+        self.results.save(RAIN, elasticity_record(demand, self.settings))
 
     def _report(self) -> None:
         load = self.results.load
         figures = side_by_side(
-            self.data.spark, revenue=load(REVENUE), rain=load(published.RAIN), leakage=load(ENTERING_LEAKAGE)
+            self.data.spark, revenue=load(REVENUE), rain=load(RAIN), leakage=load(ENTERING_LEAKAGE)
         ).select(
             F.col("revenue.gross_revenue").alias("surcharge_revenue"),
             F.col("rain.correlation").alias("rain_elasticity_score"),

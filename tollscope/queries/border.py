@@ -10,6 +10,7 @@ from tollscope.operators.spatial import zones_touching
 from tollscope.operators.zone_network import rings_around
 from tollscope.operators.zone_set import ZoneSet
 from tollscope.operators.zones import with_zone_columns
+from tollscope.plans import published
 from tollscope.plans.analysis import Analysis
 from tollscope.queries.shared_sql import WITH_TRIPS
 from tollscope.runtime import scratch_folder
@@ -40,7 +41,7 @@ classes AS (
 
 def border_effect_dropoffs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Yellow drop-offs per zone, with the zone's names and whether it is tolled."""
-    return Analysis(DataFolder(spark, data_dir), output_dir).dropoffs()
+    return Analysis(DataFolder(spark, data_dir), output_dir).run(published.DROPOFFS)
 
 
 DROPOFFS_BY_ZONE_SQL = f"""{_WITH_ARRIVALS}

@@ -8,6 +8,7 @@ from tollscope.models.unpaid_risk import unpaid_risk
 from tollscope.operators import compliance
 from tollscope.operators.toll_zone import describe_trips
 from tollscope.operators.zone_set import ZoneSet
+from tollscope.plans import published
 from tollscope.plans.analysis import Analysis
 from tollscope.queries.shared_sql import WITH_TRIPS
 from tollscope.settings import DEFAULTS, Settings
@@ -21,7 +22,7 @@ routed AS (
 
 def leakage_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many yellow trips that owe the surcharge pay it, and the three pickup zones that leak most."""
-    return Analysis(DataFolder(spark, data_dir), output_dir).leakage()
+    return Analysis(DataFolder(spark, data_dir), output_dir).run(published.LEAKAGE)
 
 
 LEAKAGE_AUDIT_SQL = f"""{WITH_TRIPS},

@@ -8,6 +8,7 @@ from tollscope.models.demand_forecast import forecast_month
 from tollscope.operators import volume
 from tollscope.operators.imputation import monthly_revenue_estimate
 from tollscope.operators.revenue import yearly_revenue
+from tollscope.plans import published
 from tollscope.plans.analysis import Analysis
 from tollscope.plans.december import publish_december
 from tollscope.plans.rollups import RouteSummaries
@@ -23,7 +24,7 @@ _FLEET_COUNTS = """count(*) FILTER (taxi_type = 'yellow') AS yellow_trips,
 
 def fleet_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The monthly trips and market shares of the yellow and green fleets."""
-    return Analysis(DataFolder(spark, data_dir), output_dir).fleet_volumes()
+    return Analysis(DataFolder(spark, data_dir), output_dir).run(published.FLEET_VOLUMES)
 
 
 FLEET_COMPARISON_SQL = f"""{WITH_TRIPS}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollscope.functions.verdicts import verdict_label
 from tollscope.models.regressions import weather_effects
 from tollscope.operators import rain
+from tollscope.plans import published
 from tollscope.plans.analysis import Analysis
 from tollscope.queries.shared_sql import DEMAND, RAIN_CORRELATION, RAIN_LABEL, WITH_TRIPS
 from tollscope.settings import DEFAULTS, Settings
@@ -18,7 +19,7 @@ yellow_days AS (SELECT * EXCLUDE (taxi_type) FROM demand WHERE taxi_type = 'yell
 
 def daily_trips_with_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Yellow trips per day, with that day's weather."""
-    return Analysis(DataFolder(spark, data_dir), output_dir).daily_demand()
+    return Analysis(DataFolder(spark, data_dir), output_dir).run(published.DAILY_DEMAND)
 
 
 DAILY_DEMAND_SQL = f"{_WITH_DAYS} SELECT *, month(date)::INT AS month FROM yellow_days"
@@ -28,7 +29,7 @@ def rain_elasticity_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How yellow demand responds to rain, in one record."""
-    record = Analysis(DataFolder(spark, data_dir), output_dir, settings=settings).rain()
+    record = Analysis(DataFolder(spark, data_dir), output_dir, settings=settings).run(published.RAIN)
     labelled = record.withColumnRenamed("elasticity_interpretation", "elasticity_label")
     return labelled.withColumn("elasticity_label", verdict_label("elasticity_label"))
 

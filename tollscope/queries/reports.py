@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tollscope.plans import published
 from tollscope.plans.analysis import Analysis
 from tollscope.plans.dashboard import build_dashboard
 from tollscope.plans.phased_audit import PHASES, PhasedAudit
@@ -82,7 +83,7 @@ def report_from_saved_results(
 ) -> DataFrame:
     """Publish the leakage, rain and fleet results, then build the report's headlines from those files."""
     analysis = Analysis(DataFolder(spark, data_dir), output_dir, settings=settings)
-    analysis.publish(analysis.leakage, analysis.rain, analysis.fleet_volumes)
+    analysis.publish(published.LEAKAGE, published.RAIN, published.FLEET_VOLUMES)
     return headline_figures(analysis.results)
 
 

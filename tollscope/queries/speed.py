@@ -8,6 +8,7 @@ from tollscope.models.bootstrap import speed_change_interval
 from tollscope.models.trip_time import times_without_toll
 from tollscope.operators import speed
 from tollscope.operators.occupancy import trips_under_way
+from tollscope.plans import published
 from tollscope.plans.analysis import Analysis
 from tollscope.queries.shared_sql import WITH_TRIPS
 from tollscope.settings import DEFAULTS, Settings
@@ -27,7 +28,7 @@ def velocity_heatmap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The mean speed of yellow toll-zone trips per hour and weekday."""
-    return Analysis(DataFolder(spark, data_dir), output_dir, settings=settings).speeds()
+    return Analysis(DataFolder(spark, data_dir), output_dir, settings=settings).run(published.SPEEDS)
 
 
 VELOCITY_HEATMAP_SQL = f"{_WITH_CELLS} SELECT hour, day_of_week, mean_mph AS speed_mph FROM cells"

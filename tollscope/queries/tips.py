@@ -8,6 +8,7 @@ from tollscope.functions.trips import in_own_month
 from tollscope.models.regressions import tip_effects
 from tollscope.operators.ghosts import split_ghosts
 from tollscope.operators.tips import NO_SURCHARGE, crowding_verdicts, monthly_tips, tipping_change
+from tollscope.plans import published
 from tollscope.plans.analysis import Analysis
 from tollscope.queries.shared_sql import WITH_TRIPS
 from tollscope.settings import DEFAULTS, Settings
@@ -16,7 +17,7 @@ from tollscope.sources.data_folder import DataFolder
 
 def tip_crowding_out(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The yellow fleet's mean tip percent beside its mean surcharge, month by month."""
-    return Analysis(DataFolder(spark, data_dir), output_dir).tips()
+    return Analysis(DataFolder(spark, data_dir), output_dir).run(published.TIPS)
 
 
 MONTHLY_TIPS_SQL = f"""{WITH_TRIPS}

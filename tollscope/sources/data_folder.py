@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from tollscope.sources.storage import StoragePath
 from tollscope.sources.text_tables import read_weather, read_zone_lookup
 from tollscope.sources.trip_files import TripFiles, stored_schema
 
+log = logging.getLogger(__name__)
+
 WEATHER_FILES = "weather_data_[0-9][0-9][0-9][0-9].csv"
 
 
@@ -58,6 +61,7 @@ class DataFolder:
     @cached_property
     def toll_zone(self) -> ZoneSet:
         if not self._table("toll_zones").exists():
+            log.info("%s has no toll zone table; using the default zones", self.path)
             return ZoneSet(small_table(self.spark, zip(DEFAULT_TOLL_ZONE_IDS), {"location_id": "bigint"}))
         return ZoneSet(self._read("toll_zones", {"locationid": "bigint"}).toDF("location_id"))
 

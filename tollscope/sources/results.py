@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,8 @@ WRITE_OPTIONS = {"csv": CSV_DIALECT, "json": {"ignoreNullFields": False}}
 UNUSED_NULL_MARKER = "\0"
 
 
-class ResultFile(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class ResultFile:
     """A published file: a CSV table sorted by ``order``, or a JSON record of one row."""
 
     file_name: str
@@ -60,9 +61,10 @@ class ResultFolder:
     def save_all(self, tables: Iterable[tuple[ResultFile, DataFrame]]) -> list[DataFrame]:
         return map_concurrently(self.spark, lambda pair: self.save(*pair), tables)
 
-    def withdraw(self, result: ResultFile) -> DataFrame:
-        """Give no result. One from an earlier run is replaced by an empty one, lest it pass as current."""
-        return self.save(result, self._empty(result)) if self.has(result) else self._empty(result)
+    def withdraw(self, result: ResultFile) -> None:
+        """Replace a result of an earlier run by an empty one, so that it cannot pass as current."""
+        if self.has(result):
+            self.save(result, self._empty(result))
 
     def load(self, result: ResultFile) -> DataFrame:
         """A stored result, with no rows if it is absent. JSON may be indented."""
