@@ -58,6 +58,12 @@ def test_bad_files_are_reported_and_the_others_ingested(publish, store, tmp_path
     assert ingest(publish(3, [trip()]).among(yellow(1, 3)), store).ingested == yellow(3)
 
 
+def test_a_file_with_values_of_the_wrong_kind_is_unreadable(publish, store):
+    publish(1, [trip(vendor_id="north")], TRIP | {"vendor_id": "string"})
+    files = publish(2, [trip(pickup_datetime=True)], TRIP | {"pickup_datetime": "boolean"})
+    assert ingest(files, store).unreadable == yellow(1, 2)
+
+
 def test_a_stopped_run_is_redone_and_a_finished_one_is_not(publish, store, tmp_path, monkeypatch):
     ingest(publish(1, [trip(), GHOST]), store)
     january = listing(tmp_path / "store")

@@ -11,7 +11,7 @@ from tollscope import cli
 from tollscope.plans.analysis import Analysis
 from tollscope.plans.december import publish_december
 from tollscope.plans.published import LEAKAGE, RAIN
-from tollscope.plans.report import headline_figures
+from tollscope.plans.report import headline_figures, report_figures
 from tollscope.queries import border, reports
 from tollscope.schemas import SURCHARGE, TRIP, WEATHER
 from tollscope.settings import DEFAULT_TOLL_ZONE_IDS, DEFAULTS
@@ -47,6 +47,9 @@ def test_a_rerun_without_weather_or_surcharges_withdraws_those_results(spark, da
     assert leakage["top3_missing_locations"] == [{"location_id": 1, "missing_count": 1}]
     record = json.loads((tmp_path / "out/rain_elasticity_results.json").read_text())
     assert record["elasticity_interpretation"].startswith("INVERSE ELASTIC - ")
+    texts = dict(rows(report_figures(ResultFolder(spark, str(tmp_path / "out"))), "figure", "text"))
+    quoted = [texts[figure] for figure in ("Compliance", "Zone 1", "Yellow", "Change in rain")]
+    assert quoted == ["66.7%", "1", "100.0%", "+200.0%"]
 
     (data / "weather_data_2025.csv").unlink()
     write_raw_trips(data / "yellow_tripdata_2025-03.parquet", TRIPS, without(TRIP, SURCHARGE))

@@ -17,7 +17,7 @@ from tollscope import queries
 from tollscope.operators.file_checks import file_status, profile_files
 from tollscope.plans.deliveries import clean_file
 from tollscope.plans.phased_audit import PHASES, PhasedAudit
-from tollscope.plans.report import headline_figures
+from tollscope.plans.report import headline_figures, report_figures
 from tollscope.plans.rollups import ZoneDayTable
 from tollscope.runtime import build_session, small_table
 from tollscope.schemas import FILE_KEY
@@ -90,8 +90,9 @@ def _clean_file(spark: SparkSession, args: argparse.Namespace, settings: Setting
 
 
 def _report(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    """Show the headline figures of a folder of published results."""
-    return headline_figures(ResultFolder(spark, args.results))
+    """Show the report's figures from a folder of published results."""
+    results = ResultFolder(spark, args.results)
+    return report_figures(results) if args.full else headline_figures(results)
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -159,7 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--fleet", required=True, choices=FLEETS)
     clean.add_argument("--month", required=True, type=_month, metavar="YYYY-MM")
 
-    add("report", _report, "results")
+    report = add("report", _report, "results")
+    report.add_argument("--full", action="store_true", help="list every figure, not just the headlines")
+
     add("profile", _profile, "data")
     add("status", _status, "data", "store")
     add("zone-days", _zone_days, "data", "table")

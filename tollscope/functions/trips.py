@@ -31,6 +31,19 @@ def speed_mph(miles: ColumnOrName = "trip_distance", seconds: ColumnOrName = "se
     return F.try_divide(as_column(miles), as_column(seconds) / SECONDS_PER_HOUR)
 
 
+def is_too_fast(speed: ColumnOrName, settings: Settings) -> Column:
+    return as_column(speed) > settings.ghost_speed_mph
+
+
+def is_teleporter(seconds: ColumnOrName, fare: ColumnOrName, settings: Settings) -> Column:
+    """A high fare for next to no time. Zero and negative durations qualify."""
+    return (as_column(seconds) < settings.teleport_seconds) & (as_column(fare) > settings.teleport_fare)
+
+
+def is_stationary(miles: ColumnOrName, fare: ColumnOrName, settings: Settings) -> Column:
+    return (as_column(miles) == settings.stationary_miles) & (as_column(fare) > settings.stationary_fare)
+
+
 def pickup_date() -> Column:
     return day_of("pickup_datetime")
 

@@ -19,6 +19,9 @@ class AdditiveModel:
     baseline: float
     effects: tuple[tuple[Factor, DataFrame], ...] = ()
 
+    def __add__(self, correction: AdditiveModel) -> AdditiveModel:
+        return AdditiveModel(self.baseline + correction.baseline, self.effects + correction.effects)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``. A null or unseen category has no effect."""
         scored = rows.withColumn("prediction", F.lit(self.baseline))
@@ -43,5 +46,5 @@ def fit_additive(
     effect = F.try_divide(unexplained, F.sum("rows") + prior_rows).alias("effect")
     for factor in factors:
         table = broadcast_if_small(model.predict(cells).groupBy(*factor).agg(effect))
-        model = AdditiveModel(model.baseline, (*model.effects, (factor, table)))
+        model += AdditiveModel(0.0, ((factor, table),))
     return model

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tollscope.functions.numeric import or_false, or_zero
 from tollscope.functions.trips import has, is_charged
+from tollscope.operators.speed import is_moving
 from tollscope.runtime import broadcast_if_small, checkpoint
 from tollscope.schemas import FILE_KEY, ROUTE, TRIP
 from tollscope.settings import DEFAULTS, Settings
@@ -21,26 +22,19 @@ MIN_VARIANCE = 0.05**2
 
 
 def score_trips(clean_trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score every flagged, clean trip by how far its fare, miles or seconds are from its route's.
+    """Score the clean trips of ``split_ghosts`` by how far fare, miles or seconds are from their route's.
 
     ``score`` is the largest of the three deviations, in standard deviations on a log scale, and
     ``reason`` names it. What is usual is learned from believable trips only, always without the trip
     being scored, and leans on the whole fleet where a route has few trips or is unknown. A refund is
     scored by the amount it returns. A trip with none of the three values has no score.
     """
-    seconds = F.col("seconds")
-    believable = (
-        is_charged()
-        & (F.col("trip_distance") > 0)
-        & (seconds > settings.traffic_min_seconds)
-        & (seconds < settings.traffic_max_seconds)
-    )
     logged = clean_trips.withColumns(
         {
             "log_fare": _log(F.abs("fare_amount")),
             "log_miles": _log(F.col("trip_distance")),
-            "log_seconds": _log(seconds),
-            "is_example": or_false(has(*ROUTE) & believable),
+            "log_seconds": _log(F.col("seconds")),
+            "is_example": or_false(has(*ROUTE) & is_charged() & is_moving(settings)),
         }
     )
     routes = checkpoint(_route_moments(logged.filter("is_example")))

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 from tollscope.functions.clock import wall_clock
 from tollscope.functions.numeric import clip
 from tollscope.functions.trips import since_toll
-from tollscope.models.additive import fit_additive
+from tollscope.models.additive import AdditiveModel, fit_additive
 from tollscope.operators.speed import week_slot
 from tollscope.runtime import checkpoint
 from tollscope.schemas import ROUTE
 from tollscope.settings import DEFAULTS, Settings
 
-FACTORS = (("distance_band",), ("hour", "day_of_week"), ("pickup_location_id",), ("dropoff_location_id",))
+# Trips are summed once per group of factors. A single table over all of them would have a cell for
+# every route, length and hour of the week, and be hardly smaller than the trips.
+FACTOR_GROUPS = (
+    (("distance_band",), ("hour", "day_of_week")),
+    (("pickup_location_id",), ("dropoff_location_id",)),
+)
 PRIOR_TRIPS = 10
 BANDS_PER_DOUBLING = 3
 DEFAULT_SECONDS_PER_MILE = 300
@@ -34,12 +39,15 @@ def times_without_toll(traffic: DataFrame, settings: Settings = DEFAULTS) -> Dat
     band = F.floor(F.log2("trip_distance") * BANDS_PER_DOUBLING)
     featured = traffic.withColumns({"distance_band": band} | week_slot())
     is_training = F.col("pickup_datetime") < wall_clock(date(settings.base_year, FIRST_HOLDOUT_MONTH, 1))
-    cells = checkpoint(
-        featured.filter(is_training)
-        .groupBy(*(column for factor in FACTORS for column in factor))
-        .agg(F.count("*").alias("rows"), F.sum(F.log("seconds") - F.log("trip_distance")).alias("total"))
-    )
-    model = fit_additive(cells, FACTORS, PRIOR_TRIPS, default=math.log(DEFAULT_SECONDS_PER_MILE))
+    unexplained = F.log("seconds") - F.log("trip_distance") - F.col("prediction")
+    model = AdditiveModel(math.log(DEFAULT_SECONDS_PER_MILE))
+    for factors in FACTOR_GROUPS:
+        cells = checkpoint(
+            model.predict(featured.filter(is_training))
+            .groupBy(*(column for factor in factors for column in factor))
+            .agg(F.count("*").alias("rows"), F.sum(unexplained).alias("total"))
+        )
+        model += fit_additive(cells, factors, PRIOR_TRIPS, default=0.0)
     seconds = F.col("trip_distance") * F.exp("prediction")
     return model.predict(featured.filter(~is_training)).select(
         "pickup_datetime",

@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollscope.functions.numeric import or_false, or_zero, percent
-from tollscope.functions.trips import has, is_charged, is_paid, tip_percent
+from tollscope.functions.trips import (
+    has,
+    is_charged,
+    is_paid,
+    is_stationary,
+    is_teleporter,
+    is_too_fast,
+    tip_percent,
+)
 from tollscope.operators.ranking import for_every_fleet, top_k, totals_with_leaders
 from tollscope.operators.timing import with_duration_and_speed
 from tollscope.operators.toll_zone import locate_trips
@@ -27,11 +35,10 @@ def flag_ghosts(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     A rule that meets a missing value is not broken. No flag is ever null, so that splitting on one
     loses no row.
     """
-    fare, miles = F.col("fare_amount"), F.col("trip_distance")
     rules = {
-        "is_impossible_physics": F.col("speed_mph") > settings.ghost_speed_mph,
-        "is_teleporter": (fare > settings.teleport_fare) & (F.col("seconds") < settings.teleport_seconds),
-        "is_stationary": (miles == settings.stationary_miles) & (fare > settings.stationary_fare),
+        "is_impossible_physics": is_too_fast("speed_mph", settings),
+        "is_teleporter": is_teleporter("seconds", "fare_amount", settings),
+        "is_stationary": is_stationary("trip_distance", "fare_amount", settings),
     }
     return (
         with_duration_and_speed(trips)

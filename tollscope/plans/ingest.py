@@ -59,6 +59,7 @@ def ingest(
         store.finish(staged, dict.fromkeys(months), run)
 
     ingested = _load_readable(sorted(filter(usable.may_hold, pending)), load)
+    log.info("Ingested %d of %d pending trip files", len(ingested), len(pending))
     return IngestReport(ingested, sorted(finished & present), missing, sorted(pending - set(ingested)))
 
 

@@ -1,11 +1,11 @@
-"""The audit report's headline figures, from published result files alone."""
+"""The audit report's figures, from published result files alone."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollscope.functions.numeric import or_zero
+from tollscope.functions.numeric import or_zero, percent
 from tollscope.functions.verdicts import verdict_label
 from tollscope.plans import published
 from tollscope.settings import FLEETS
@@ -34,3 +34,47 @@ def headline_figures(results: ResultFolder) -> DataFrame:
     )
     combined = side_by_side(results.spark, leakage=leakage, rain=rain, fleets=fleets)
     return combined.select("leakage.*", "rain.*", "fleets.*")
+
+
+def report_figures(results: ResultFolder) -> DataFrame:
+    """Every figure that the report quotes, as ``section``, ``figure`` and ready-made ``text``.
+
+    The sections of an absent result are left out.
+    """
+    leakage = results.load(published.LEAKAGE)
+    compliance = {
+        "Trips that owed the surcharge": F.format_number("total_congestion_trips", 0),
+        "Trips without it": F.format_number("trips_missing_surcharge", 0),
+        "Compliance": F.format_string("%.1f%%", "compliance_rate"),
+        "Leakage": F.format_string("%.1f%%", "leakage_rate"),
+    }
+    worst_zones = leakage.select(F.inline("top3_missing_locations")).select(
+        F.lit("Most unpaid trips"),
+        F.format_string("Zone %d", "location_id"),
+        F.format_number("missing_count", 0),
+    )
+    totals = results.load(published.FLEET_VOLUMES).groupBy().sum().dropna()
+    shares = {
+        fleet.title(): F.format_string("%.1f%%", percent(f"sum({fleet}_trips)", "sum(total_trips)"))
+        for fleet in FLEETS
+    }
+    rain = {
+        "Correlation with demand": F.format_number("correlation", 2),
+        "Demand": verdict_label("elasticity_interpretation"),
+        "Wettest month": F.col("wettest_month"),
+        "Its precipitation (mm)": F.format_number("wettest_month_precipitation_mm", 1),
+        "Trips on a dry day": F.format_number("avg_trips_dry_days", 0),
+        "Trips on a rainy day": F.format_number("avg_trips_rainy_days", 0),
+        "Change in rain": F.format_string("%+.1f%%", "pct_change_rainy"),
+    }
+    return (
+        _section("Compliance", leakage, compliance)
+        .union(worst_zones)
+        .union(_section("Market share", totals, shares))
+        .union(_section("Rain", results.load(published.RAIN), rain))
+    )
+
+
+def _section(title: str, record: DataFrame, texts: dict[str, Column]) -> DataFrame:
+    figures = F.map_from_arrays(F.lit(list(texts)), F.array(*texts.values()))
+    return record.select(F.lit(title).alias("section"), F.explode(figures).alias("figure", "text"))

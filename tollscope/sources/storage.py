@@ -16,6 +16,8 @@ BAD_FILE_CONDITIONS = (
     "FAILED_READ_FILE",
     "CANNOT_READ_FILE_FOOTER",
     "UNABLE_TO_INFER_SCHEMA",
+    "CAST_INVALID_INPUT",
+    "DATATYPE_MISMATCH.CAST",
     "ChecksumException",
 )
 
