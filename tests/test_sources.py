@@ -177,3 +177,13 @@ def test_a_load_counts_only_once_it_is_committed(spark, tmp_path):
     assert [path.rpartition("/")[2] for path in stored.superseded_loads()] == [f"load={abandoned}"]
     with pytest.raises(RuntimeError, match="Another job"):
         stored.commit(abandoned, replaces=["2024"])
+
+
+def test_compacting_keeps_the_rows_and_the_notes(spark, tmp_path):
+    stored = ManifestTable(spark, str(tmp_path), {"value": "int", "year": "int"}, ["year"])
+    for year in (2024, 2025, 2025):
+        load = stored.stage(small_table(spark, [(7, year)], stored.columns))
+        stored.commit(load, extends=[str(year)], notes={"batch": load})
+    stored.compact()
+    assert stored.manifest() == (4, {"2024": [1], "2025": [4]}, {"batch": 3})
+    assert rows(stored.read()) == [(7, 2024), (7, 2025), (7, 2025)]

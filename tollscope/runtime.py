@@ -31,6 +31,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and iterations checkpoint again and again; Spark may drop the checkpoints they are done with.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task sees only a few months; writing them side by side spares it a sort of all its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 

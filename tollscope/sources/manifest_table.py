@@ -109,8 +109,13 @@ class ManifestTable:
         """Rewrite the partitions that ``changes`` touch as ``combine`` of their old and new rows."""
         changes = checkpoint(changes.select(*self.columns))
         touched = self.partitions_of(changes)
-        merged = combine(self.read(touched).unionByName(changes)).hint("rebalance", *self.partition_by)
-        self.commit(self.stage(merged), replaces=touched, notes=notes)
+        self._rewrite(touched, combine(self.read(touched).unionByName(changes)), notes)
+
+    def compact(self, max_loads: int = 1) -> None:
+        """Gather the small files of partitions that were extended often. The rows stay the same."""
+        scattered = {name for name, loads in self.manifest().partitions.items() if len(loads) > max_loads}
+        if scattered:
+            self._rewrite(scattered, self.read(scattered))
 
     def superseded_loads(self) -> list[str]:
         """Folders that the current manifest no longer uses, for a retention job to expire."""
@@ -119,5 +124,9 @@ class ManifestTable:
         numbered = {int(path.name.partition("=")[2]): path for path in self.path.glob(f"{LOAD}=*")}
         return [str(numbered[load]) for load in sorted(numbered.keys() - live) if load < manifest.load]
 
+    def _rewrite(self, partitions: set[str], rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+        self.commit(self.stage(rows.hint("rebalance", *self.partition_by)), replaces=partitions, notes=notes)
+
     def _folder(self, load: int) -> StoragePath:
         return self.path / f"{LOAD}={load}"

@@ -44,9 +44,9 @@ class PrecipitationUpsert(StreamJob):
     def apply(self, replies: DataFrame, batch_id: int) -> None:
         checked = checkpoint(check_replies(replies))
         note = {LAST_BATCH: batch_id}
-        if not has_batch(self.quarantine, batch_id):
-            load = self.quarantine.stage(checked.filter(F.col("status") == REJECTED))
-            self.quarantine.commit(load, extends=[REJECTED], notes=note)
+        rejected = checked.filter(F.col("status") == REJECTED)
+        if not has_batch(self.quarantine, batch_id) and not rejected.isEmpty():
+            self.quarantine.commit(self.quarantine.stage(rejected), extends=[REJECTED], notes=note)
         if not has_batch(self.table, batch_id):
             readings = reply_days(checked).dropna(subset=["precipitation_mm"])
             self.table.merge(_latest(readings), _latest, note)
