@@ -12,6 +12,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollscope.functions.numeric import or_zero
 from tollscope.runtime import MAX_BROADCAST_ROWS, checkpoint
 
 PATH_STEPS_PER_CHECK = 8
@@ -59,18 +60,15 @@ def random_walk_scores(
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
-    links = checkpoint(links)
-    ends = F.stack(F.lit(2), "source", F.col("weight").cast("double"), "target", F.lit(0.0))
-    nodes = checkpoint(
-        links.select(*by, ends.alias("node", "weight"))
-        .groupBy(*by, "node")
-        .agg(F.sum("weight").alias("outflow"))
-    )
-    followed = links.withColumnRenamed("source", "node").join(nodes, [*by, "node"])
-    chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
     # A move of no weight from each node to itself keeps the nodes that nothing leads to in the state.
-    stays = nodes.select(*by, "node", "node", F.lit(0.0))
-    moves = checkpoint(followed.select(*by, "node", "target", chance).union(stays))
+    with_stays = "stack(3, source, target, double(weight), source, source, 0D, target, target, 0D)"
+    outflow = F.sum("weight").over(Window.partitionBy(*by, "node"))
+    moves = checkpoint(
+        links.selectExpr(*by, f"{with_stays} AS (node, target, weight)")
+        .groupBy(*by, "node", "target")
+        .agg(F.sum("weight").alias("weight"))
+        .select(*by, "node", "target", or_zero(damping * F.try_divide("weight", outflow)).alias("chance"))
+    )
 
     graph = Window.partitionBy(*by)
     size = F.count("*").over(graph)
@@ -83,7 +81,7 @@ def random_walk_scores(
 
     # Every step shrinks the error by at least the damping, which bounds it by the latest change.
     shrink = damping**WALK_STEPS_PER_CHECK
-    start = nodes.select(*by, "node", (1 / size).alias("score"))
+    start = moves.filter("node = target").select(*by, "node", (1 / size).alias("score"))
     for earlier, scores in pairwise(_iterate(start, moves, settle, WALK_STEPS_PER_CHECK, max_broadcast)):
         both = scores.join(earlier.withColumnRenamed("score", "earlier"), [*by, "node"])
         change = both.agg(F.expr("sum(abs(score - earlier))")).first()[0] or 0.0

@@ -27,7 +27,7 @@ class ZoneSet:
             return rows.withColumns({flag: F.expr(self._test(column)) for flag, column in flags.items()})
         for flag, column in flags.items():
             members = self.table.distinct().toDF(flag)
-            rows = rows.join(members, F.col(column) == F.col(flag), "left")
+            rows = rows.drop(flag).join(members, F.col(column) == F.col(flag), "left")
             rows = rows.withColumn(flag, F.col(flag).isNotNull())
         return rows
 
