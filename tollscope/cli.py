@@ -14,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tollscope import queries
-from tollscope.operators.file_checks import file_status, profile_files
+from tollscope.operators.file_quality import file_status, profile_files
 from tollscope.plans.deliveries import clean_file
 from tollscope.plans.phased_audit import PHASES, PhasedAudit
 from tollscope.plans.report import headline_figures, report_figures

@@ -11,7 +11,7 @@ from tollscope.functions import ColumnOrName, as_column
 from tollscope.functions.numeric import or_zero, percent_change
 from tollscope.functions.verdicts import RAIN_BADGE, RAIN_DASHBOARD
 from tollscope.operators import dropoffs, rain, speed, tips
-from tollscope.operators.file_checks import profile_files
+from tollscope.operators.file_quality import profile_files
 from tollscope.operators.tally import tally_together
 from tollscope.operators.toll_zone import with_zone_type
 from tollscope.operators.zones import with_zone_columns

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tollscope.models.suspicious_trips import score_trips
-from tollscope.operators.file_checks import arrival_delays, fault_counts
+from tollscope.operators.file_quality import arrival_delays, fault_counts
 from tollscope.operators.ghosts import split_ghosts
 from tollscope.operators.reconcile import delivery_changes, match_refunds, repeated_records
 from tollscope.operators.sampling import stratified_sample
