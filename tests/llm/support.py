@@ -13,9 +13,9 @@ from tollscope.runtime import small_table
 SYLLABLES = "ba ke mi no ru sa te vo lan der fis gon hul pré zü".split()
 
 # Names that the operators use for their own working columns and results.
-CLASHING_NAMES = """id a b row key block packed salt sketch bucket component kept removed n_bytes measures failed
-n_words features label score secrets start candidate indicated folded trigram matches ids windows words
-toxic quality sender receiver shard turn distance rank""".split()
+CLASHING_NAMES = """id a b row key block packed salt sketch bucket component kept removed n_bytes measures
+failed n_words features label score secrets start candidate indicated folded trigram matches ids windows
+words toxic quality sender receiver shard turn distance rank""".split()
 
 
 def prose(seed: object, words: int) -> str:
@@ -39,6 +39,8 @@ def with_clashing_columns(table: DataFrame) -> DataFrame:
 
 def odd_rows(first_id: int = 9000) -> list[tuple]:
     """Null, empty, blank, foreign and very long texts, a repeated row, and rows without an id."""
-    texts = [None, "", " \t\n\x0b\x0c\r ", "x", "Ünï çødé 日本語 😀  \x1c\x00 end", prose("long", 30_000)]
+    texts = [
+        None, "", " \t\n\x0b\x0c\r ", "x", "Ünï çødé 日本語 😀\u00a0\u2003\x1c\x00 end", prose("long", 30_000)
+    ]
     repeated = (first_id + 50, prose("twice", 40))
     return [*enumerate(texts, first_id), repeated, repeated, (None, prose("nameless", 40)), (None, None)]

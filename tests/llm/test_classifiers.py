@@ -52,7 +52,9 @@ def test_one_view_teaches_the_other_a_fault_that_no_label_shows(spark):
 
 
 def test_quality_is_predicted_on_held_out_documents(spark):
-    verdicts = held_out_verdicts(spark, queries.quality_classifier(spark, data_dir("sf0.01")), "quality", "kept")
+    verdicts = held_out_verdicts(
+        spark, queries.quality_classifier(spark, data_dir("sf0.01")), "quality", "kept"
+    )
     assert f1_of(verdicts, 0) >= 0.9
     assert (1, 0) not in verdicts
 
@@ -70,15 +72,21 @@ def test_only_windows_with_a_stem_compress_differently():
     assert dictionaries.compare_windows(b"") == (0, 0, 0)
 
 
-@pytest.mark.parametrize(("score", "label", "flag"), [(quality_scores, "quality", 0), (toxicity_scores, "toxic", 1)])
+@pytest.mark.parametrize(
+    ("score", "label", "flag"), [(quality_scores, "quality", 0), (toxicity_scores, "toxic", 1)]
+)
 def test_every_odd_row_gets_a_score_and_equal_texts_tie(spark, score, label, flag):
     def spoiled(seed):
         """Junk and insults, made up for this test."""
         rng = random.Random(seed)
-        return " ".join(rng.choice([word, word, word, "$$$ grumblewretch"]) for word in prose(seed, 80).split())
+        return " ".join(
+            rng.choice([word, word, word, "$$$ grumblewretch"]) for word in prose(seed, 80).split()
+        )
 
     documents = [(n, spoiled(n) if n % 3 == 0 else prose(n, 80)) for n in range(150)] + odd_rows()
-    labels = [(n, flag if n % 3 == 0 else 1 - flag) for n in range(100)] + [(None, 1), (9000, None), (3, flag)]
+    labels = [
+        (n, flag if n % 3 == 0 else 1 - flag) for n in range(100)
+    ] + [(None, 1), (9000, None), (3, flag)]
     table = with_clashing_columns(corpus(spark, documents)).withColumn("source", F.lit(None).cast("string"))
     scored = rows(score(table, labels_table(spark, labels, label)), "doc_id", "score")
     by_id = dict(scored)
@@ -87,8 +95,12 @@ def test_every_odd_row_gets_a_score_and_equal_texts_tie(spark, score, label, fla
     assert all((round(by_id[n]) == flag) == (n % 3 == 0) for n in range(100, 150))
 
 
-@pytest.mark.parametrize(("score", "label", "prior"), [(quality_scores, "quality", 0.5), (toxicity_scores, "toxic", 0.047)])
+@pytest.mark.parametrize(
+    ("score", "label", "prior"), [(quality_scores, "quality", 0.5), (toxicity_scores, "toxic", 0.047)]
+)
 def test_empty_tables_give_no_rows_or_the_prior(spark, score, label, prior):
     no_labels = labels_table(spark, [], label)
     assert rows(score(corpus(spark, []), no_labels)) == []
-    assert score(corpus(spark, [(1, "some words")]), no_labels).first().score == pytest.approx(prior, abs=0.001)
+    assert score(
+        corpus(spark, [(1, "some words")]), no_labels
+    ).first().score == pytest.approx(prior, abs=0.001)

@@ -19,13 +19,17 @@ def test_every_template_is_recognised_as_itself_inside_other_text():
 
 def test_pruning_loses_no_passage_that_brute_force_finds():
     rng, template = random.Random(7), [f"term{n}" for n in range(16)]
-    catalogue, wanted = Catalogue([("made-up", " ".join(template))], 70), set(word_bigrams(" ".join(template)))
+    catalogue, wanted = Catalogue(
+        [("made-up", " ".join(template))], 70
+    ), set(word_bigrams(" ".join(template)))
     for _ in range(300):
         # A copy of the template, corrupted at random for this test.
         words = list(template)
         for _ in range(rng.randrange(6)):
             at = rng.randrange(len(words))
-            words[at : at + rng.randrange(2)] = [f"other{rng.randrange(999)}" for _ in range(rng.randrange(3))]
+            words[at : at + rng.randrange(2)] = [
+                f"other{rng.randrange(999)}" for _ in range(rng.randrange(3))
+            ]
         bigrams = word_bigrams(" ".join(words))
         passages = [set(bigrams[a:b]) for b in range(len(bigrams) + 1) for a in range(b)]
         best = max(2 * len(passage & wanted) / (len(passage) + len(wanted)) for passage in passages)

@@ -56,7 +56,9 @@ def test_components_of_a_shuffled_path_a_hub_and_loops(spark):
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(400, 480)), (700, 700), (500, 400)]
     root = smallest_reachable(links)
     found = connected_components(small_table(spark, [*links, (None, 5)], {"a": "bigint", "b": "bigint"}))
-    assert rows(found) == sorted({(node, root(node)) for link in links for node in link if root(node) != node})
+    assert rows(found) == sorted(
+        {(node, root(node)) for link in links for node in link if root(node) != node}
+    )
 
 
 def test_a_salted_join_equals_a_plain_one(spark):
@@ -83,7 +85,9 @@ def test_groups_match_brute_force_on_limits_chains_crowds_and_odd_rows(spark):
     crowd = [(100 + n, edited(base, rng, n % 6)) for n in range(1, 90)]
     crowd += [(200 + n, edited(crowd[6 * n + 4][1], rng, 1)) for n in range(10)]
     strangers = [(300 + n, f"{boilerplate} {prose(n, 8 + n % 30)}") for n in range(60)]
-    documents = [*exactly_at_limit, *just_below, *short, *chain, *crowd, *strangers, (None, base), *odd_rows()]
+    documents = [
+        *exactly_at_limit, *just_below, *short, *chain, *crowd, *strangers, (None, base), *odd_rows()
+    ]
     found = near_duplicate_groups(with_clashing_columns(corpus(spark, documents)), MinHash(shingle_words=4))
     expected = brute_force(documents, 4)
     assert {(2, 9, 1, False), (4, 89, 4, True), (6, 1, 5, False), (9, 1, 9, True)} <= expected.keys()

@@ -39,10 +39,14 @@ def test_clustered_vectors_are_found_among_few_candidates(spark):
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = [(0, [1, 0]), (7, [1, 0]), (5, [1, 2]), (4, [1, -2]), (4, [1, -2]), (6, [4001, 0]), (8, [1, 0, 0])]
+    usable = [
+        (0, [1, 0]), (7, [1, 0]), (5, [1, 2]), (4, [1, -2]), (4, [1, -2]), (6, [4001, 0]), (8, [1, 0, 0])
+    ]
     odd = [None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf]]
     table = with_clashing_columns(vector_table(spark, [*usable, *enumerate(odd, 100), (None, [1, 0])]))
-    found = nearest_neighbours(table, table.filter("vec_id IN (0, 8) OR vec_id >= 100"), tables=HashTables(width=0.1))
+    found = nearest_neighbours(
+        table, table.filter("vec_id IN (0, 8) OR vec_id >= 100"), tables=HashTables(width=0.1)
+    )
     assert rows(found) == [(0, 1, 7, 0.0), (0, 2, 4, 2.0), (0, 3, 5, 2.0), (0, 4, 6, 4000.0)]
 
 
@@ -61,10 +65,14 @@ def test_the_query_reaches_its_recall_with_exact_distances(spark):
     exact = {
         (query, other)
         for query in range(0, len(vectors), 100)
-        for other in sorted(vectors.keys() - {query}, key=lambda n: math.dist(vectors[query], vectors[n]))[:10]
+        for other in sorted(
+            vectors.keys() - {query}, key=lambda n: math.dist(vectors[query], vectors[n])
+        )[:10]
     }
     found = rows(queries.multiprobe_neighbours(spark, folder))
     assert len(found) == len(exact)
     assert found == sorted(found, key=lambda row: (row[0], row[3]))
-    assert all(score == pytest.approx(math.dist(vectors[a], vectors[b]), rel=1e-12) for a, _, b, score in found)
+    assert all(
+        score == pytest.approx(math.dist(vectors[a], vectors[b]), rel=1e-12) for a, _, b, score in found
+    )
     assert len(exact & {(a, b) for a, _, b, _ in found}) >= 0.9 * len(exact)

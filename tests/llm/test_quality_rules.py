@@ -50,7 +50,7 @@ def test_each_rule_fails_only_beyond_its_limit(spark):
         (words(50, "{}12345"), ["mostly_digits"]),
         (words(50, "- {}\n"), ["mostly_bullets"]),
         (words(50, "{}…\n"), ["trailing_off"]),
-        (words(50, "{}�"), ["garbled"]),
+        (words(50, "{}\ufffd"), ["garbled"]),
         (words(100_001), ["very_long"]),
     ]
     assert {rule for _, broken in cases for rule in broken} == set(RULES)
@@ -73,7 +73,9 @@ def test_filtering_measures_once_and_passes_other_columns_on(spark):
     table = with_clashing_columns(corpus(spark, odd_rows()))
     kept = keep_by_rules(table)
     assert kept.columns == table.columns
-    assert Counter(rows(kept, "doc_id", "failed")) == {(9005, "theirs"): 1, (9050, "theirs"): 2, (None, "theirs"): 1}
+    assert Counter(rows(kept, "doc_id", "failed")) == {
+        (9005, "theirs"): 1, (9050, "theirs"): 2, (None, "theirs"): 1
+    }
     assert plan_of(kept).count("ArrowEvalPython") == 1
 
 
@@ -81,6 +83,10 @@ def test_the_query_matches_brute_force_and_the_quality_labels(spark):
     folder = data_dir("sf0.01")
     result = queries.quality_rules(spark, folder)
     expected = [brute_force(*row) for row in rows(read_table(spark, folder, "documents"), "doc_id", "text")]
-    assert rows(result, *BASE, "base_failed") == [(*row, row[1] < 10 or 5 * row[5] > row[1]) for row in expected]
+    assert rows(result, *BASE, "base_failed") == [
+        (*row, row[1] < 10 or 5 * row[5] > row[1]) for row in expected
+    ]
     judged = result.join(read_table(spark, folder, "labels"), "doc_id")
-    assert all(kept == (good and not failed) for good, failed, kept in rows(judged, "quality", "base_failed", "kept"))
+    assert all(
+        kept == (good and not failed) for good, failed, kept in rows(judged, "quality", "base_failed", "kept")
+    )

@@ -17,7 +17,9 @@ from tollscope.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 
 def brute_force(documents, width=50):
-    ranked = [(float("inf") if number is None else number, (text or "").encode()) for number, text in documents]
+    ranked = [
+        (float("inf") if number is None else number, (text or "").encode()) for number, text in documents
+    ]
     first = {}
     for rank, data in sorted(ranked):
         for at in range(len(data) - width + 1):
@@ -39,7 +41,9 @@ def assert_sorted_like_python(data):
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"abab" * 5]), max_size=60) | st.lists(st.binary()))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"abab" * 5]), max_size=60) | st.lists(st.binary())
+)
 def test_suffixes_and_common_prefixes_of_short_strings(parts):
     assert_sorted_like_python(b"".join(parts))
 
@@ -48,7 +52,9 @@ def test_suffixes_of_long_and_self_similar_strings():
     older, newer = b"a", b"ab"
     while len(newer) < 2000:
         older, newer = newer, newer + older
-    for data in (newer, b"z" * 1500, (prose(1, 300) * 2 + prose(2, 900)).encode(), random.Random(1).randbytes(9000)):
+    for data in (
+        newer, b"z" * 1500, (prose(1, 300) * 2 + prose(2, 900)).encode(), random.Random(1).randbytes(9000)
+    ):
         assert_sorted_like_python(data)
 
 
@@ -73,12 +79,16 @@ def test_the_limit_is_exactly_fifty_bytes_and_only_earlier_documents_count(spark
 
 
 @pytest.mark.parametrize(
-    ("width", "sizes"), [(50, {}), (50, {"frequent_bytes": 600, "block_bytes": 30_000}), (9, {"frequent_bytes": 900})]
+    ("width", "sizes"), [
+        (50, {}), (50, {"frequent_bytes": 600, "block_bytes": 30_000}), (9, {"frequent_bytes": 900})
+    ]
 )
 def test_removal_matches_brute_force_on_copies_boilerplate_and_odd_rows(spark, width, sizes):
     rng, base, footer = random.Random(3), prose("base", 2500), prose("footer", 14)
     documents = [(number, prose(number, 30) + footer + prose(-number, 3)) for number in range(60)]
-    documents += [(100 + n, base[: rng.randrange(15_000)] + "é" + base[rng.randrange(15_000) :]) for n in range(8)]
+    documents += [
+        (100 + n, base[: rng.randrange(15_000)] + "é" + base[rng.randrange(15_000) :]) for n in range(8)
+    ]
     documents += [(200 + n, "ha " * (20 + 7 * n) + "=" * 30 * n) for n in range(12)]
     documents += [(-1, base), (300, base), (300, footer), (None, footer), *odd_rows()]
     found = repeated_passages(with_clashing_columns(corpus(spark, documents)), width=width, **sizes)
@@ -87,7 +97,9 @@ def test_removal_matches_brute_force_on_copies_boilerplate_and_odd_rows(spark, w
 
 def test_cut_texts_stay_valid_and_keep_their_other_columns(spark):
     shared = "x" * 60
-    table = with_clashing_columns(corpus(spark, [(1, f"ä{shared}é"), (2, f"a Ĥ{shared}è b"), (3, None), (4, shared)]))
+    table = with_clashing_columns(
+        corpus(spark, [(1, f"ä{shared}é"), (2, f"a Ĥ{shared}è b"), (3, None), (4, shared)])
+    )
     table = table.withColumn("n_chars", table["doc_id"])
     cut = remove_repeated_passages(table)
     assert cut.dtypes == table.dtypes
@@ -108,6 +120,8 @@ def test_the_query_matches_brute_force_and_shuffles_the_texts_once(spark):
     result = queries.suffix_array_dedup(spark, folder)
     assert rows(result) == [
         (number, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for number, size, spans, kept in brute_force(rows(read_table(spark, folder, "documents"), "doc_id", "text"))
+        for number, size, spans, kept in brute_force(
+            rows(read_table(spark, folder, "documents"), "doc_id", "text")
+        )
     ]
     assert plan_of(result).count("ReusedExchange") == 2

@@ -21,7 +21,9 @@ from tollscope.runtime import small_table
 
 PIECES = SentencePieceProcessor(model_proto=read_model(MODEL))
 WORDS = Tokenizer.from_buffer(read_model(TOKENIZER))
-FRAGMENTS = [*" \n\t\r▁ \u0085 \x1f\x00́﻿Σİﬁ😀語.1", " " * 17, "the", "'s", "</s>", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\r▁\u00a0\u0085\u2003\x1f\x00\u0301\ufeffΣİﬁ😀語.1", " " * 17, "the", "'s", "</s>", "<|endoftext|>"
+]
 
 
 def awkward_rows():
@@ -47,8 +49,12 @@ def test_pieces_and_their_decoding_equal_the_library(spark):
 
 def test_ids_decode_to_the_text_they_came_from(spark):
     text = "  Two  words\n日本語 😀 "
-    table = small_table(spark, [(1, piece_ids(text)), (2, None), (3, []), (4, [None])], {"n": "int", "ids": "array<int>"})
-    assert rows(table.select("n", decoded_pieces(spark, F.col("ids")))) == [(1, text), (2, ""), (3, ""), (4, "")]
+    table = small_table(
+        spark, [(1, piece_ids(text)), (2, None), (3, []), (4, [None])], {"n": "int", "ids": "array<int>"}
+    )
+    assert rows(
+        table.select("n", decoded_pieces(spark, F.col("ids")))
+    ) == [(1, text), (2, ""), (3, ""), (4, "")]
 
 
 def test_tokenizers_that_cannot_work_word_by_word_are_refused(spark, tmp_path):
@@ -87,15 +93,21 @@ def test_cuts_are_as_cheap_as_the_best_of_all_choices():
 
         def cost(cuts):
             windows = [b - a for a, b in pairwise(cuts)]
-            return sum(12 - size for size in windows) + sum(map(penalties.get, cuts[1:])) + 999 * (max(windows) > 12)
+            return sum(
+                12 - size for size in windows
+            ) + sum(map(penalties.get, cuts[1:])) + 999 * (max(windows) > 12)
 
-        choices = ([0, *inner, position] for size in range(9) for inner in combinations(list(penalties)[:-1], size))
+        choices = (
+            [0, *inner, position] for size in range(9) for inner in combinations(list(penalties)[:-1], size)
+        )
         assert cost(choose_cuts(list(penalties), list(penalties.values()), 12)) == min(map(cost, choices))
 
 
 def test_documents_are_cut_only_where_it_saves_a_sequence_and_then_between_sentences(spark):
     def layout(documents):
-        packed = pack_documents(corpus(spark, documents), costs=PackingCosts(capacity=12, between_sentences=2))
+        packed = pack_documents(
+            corpus(spark, documents), costs=PackingCosts(capacity=12, between_sentences=2)
+        )
         return rows(packed, "sequence_id", "offset", "doc_id", "start", "length")
 
     seven_tokens = "a b. c d."
@@ -131,7 +143,8 @@ def test_pieces_give_back_every_document_in_order(spark):
 
 def test_the_packing_query_wastes_little_and_reports_the_right_checksums(spark):
     folder = data_dir("sf0.001")
-    ids = {number: word_ids(text) for number, text in rows(read_table(spark, folder, "documents"), "doc_id", "text")}
+    documents = rows(read_table(spark, folder, "documents"), "doc_id", "text")
+    ids = {number: word_ids(text) for number, text in documents}
     pieces, tokens = queries.sequence_packing(spark, folder).collect(), sum(map(len, ids.values()))
     for piece in pieces:
         own = ids[piece.doc_id][piece.start : piece.start + piece.length]

@@ -1,4 +1,7 @@
-"""Turning raw scores into probabilities (Platt, "Probabilistic Outputs for Support Vector Machines", 1999)."""
+"""Turning raw scores into probabilities.
+
+See Platt, "Probabilistic Outputs for Support Vector Machines", 1999.
+"""
 
 from __future__ import annotations
 

@@ -148,7 +148,8 @@ def _matrix(encoded: pa.Array) -> np.ndarray:
 
 
 def _log_odds(models: list[Discriminant], features: np.ndarray) -> list[np.ndarray]:
-    return [(features[:, view] * model.weights).sum(axis=1) + model.bias for model, view in zip(models, VIEWS)]
+    views = (features[:, view] for view in VIEWS)
+    return [(view * model.weights).sum(axis=1) + model.bias for model, view in zip(models, views)]
 
 
 def _no_moments() -> list[np.ndarray]:

@@ -69,7 +69,8 @@ class Catalogue:
 
     def __init__(self, templates: Sequence[tuple[str, str]], percent: int):
         self.percent = percent
-        self.templates = [(name, set(pairs), len(pairs)) for name, text in templates if (pairs := word_bigrams(text))]
+        worded = ((name, word_bigrams(text)) for name, text in templates)
+        self.templates = [(name, set(bigrams), len(bigrams)) for name, bigrams in worded]
         self.holders = defaultdict(list)
         for number, (_, bigrams, _) in enumerate(self.templates):
             for bigram in bigrams:
@@ -79,7 +80,7 @@ class Catalogue:
         text = encoded.decode(errors="replace")
         bigrams = word_bigrams(text)
         held = Counter(number for bigram in self.holders.keys() & bigrams for number in self.holders[bigram])
-        candidates = [number for number, count in held.items() if self._in_reach(count, len(self.templates[number][1]))]
+        candidates = [number for number, count in held.items() if self._in_reach(number, count)]
         passages = [passage for number in candidates for passage in self._passages(bigrams, number)]
         if not passages:
             return []
@@ -91,8 +92,9 @@ class Catalogue:
                 chosen.append((name, dice, places[first][0], places[end][1]))
         return chosen
 
-    def _in_reach(self, smaller: int, larger: int) -> bool:
-        return (200 - self.percent) * smaller >= self.percent * larger
+    def _in_reach(self, number: int, held: int) -> bool:
+        _, template, _ = self.templates[number]
+        return (200 - self.percent) * held >= self.percent * len(template)
 
     def _passages(self, bigrams: list[tuple[str, str]], number: int) -> Iterator[Passage]:
         """A best passage begins and ends with a whole run of the template's bigrams."""

@@ -97,7 +97,8 @@ def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
 
 def _agreeing(pairs: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFrame:
     sizes = "a_n_shingles", "b_n_shingles"
-    equal_minima = F.size(F.array_remove(F.zip_with("a_signature", "b_signature", lambda a, b: a == b), False))
+    compared = F.zip_with("a_signature", "b_signature", lambda a, b: a == b)
+    equal_minima = F.size(F.array_remove(compared, False))
     sizes_fit = 100 * F.least(*sizes) >= minhash.percent * F.greatest(*sizes)
     agree = sizes_fit & (equal_minima >= minhash.least_agreement)
     return _with_both(pairs, signatures).filter(agree).select("a", "b")

@@ -147,7 +147,8 @@ class _Shard:
             distinct = run_starts(self.ids[rows])
             distances = np.minimum.reduceat(distances, distinct)
             nearest = distances.argsort(kind="stable")[:k]
-            results.append((np.full(len(nearest), query_id), self.ids[rows[distinct[nearest]]], distances[nearest]))
+            ids = self.ids[rows[distinct[nearest]]]
+            results.append((np.full(len(ids), query_id), ids, distances[nearest]))
         return pa.record_batch(list(map(np.concatenate, zip(*results))), ["query_id", "vec_id", "distance"])
 
     def _candidates(self, queries: np.ndarray) -> np.ndarray:
@@ -155,6 +156,6 @@ class _Shard:
         found = np.full((len(queries), len(self.ids)), self.tables is None)
         if self.tables:
             for met, probes in zip(found, self.tables.probe_keys(queries)):
-                starts = self.keys.searchsorted(probes)
-                met[self.members[ranges(starts, self.keys.searchsorted(probes, side="right") - starts)]] = True
+                starts, ends = (self.keys.searchsorted(probes, side) for side in ("left", "right"))
+                met[self.members[ranges(starts, ends - starts)]] = True
         return found

@@ -27,7 +27,7 @@ _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
 class Measures(NamedTuple):
-    """What the rules know about a text. Words are split at ASCII whitespace; lines without one don't count."""
+    """What the rules know about a text. Words end at ASCII whitespace; blank lines do not count."""
 
     n_words: int
     word_chars: int

@@ -32,8 +32,9 @@ class Rule(NamedTuple):
     least_length: int = 1
 
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 2, 8),
+    Rule("assign", ASSIGNMENT, group=2, least_length=8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -121,8 +122,8 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     levels = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
 
     def reach_back(totals: Column, level: Column) -> Column:
-        distance = F.pow(2, level).cast("int")
-        return F.transform(totals, lambda own, at: F.coalesce(combine(F.get(totals, at - distance), own), own))
+        back = F.pow(2, level).cast("int")
+        return F.transform(totals, lambda own, at: F.coalesce(combine(F.get(totals, at - back), own), own))
 
     return F.aggregate(levels, values, reach_back)
 
@@ -155,7 +156,8 @@ def _redacted(text: Column, spans: Column, placeholder: str) -> Column:
     def joined(wide: Column, reached: Column) -> Column:
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reached, at - 1), F.lit(0))
-            return F.when(span["start"] >= done, F.concat(part(wide, done, span["start"]), F.lit(placeholder)))
+            replaced = F.concat(part(wide, done, span["start"]), F.lit(placeholder))
+            return F.when(span["start"] >= done, replaced)
 
         rest = part(wide, F.element_at(reached, -1), F.length(wide) / 4)
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)

@@ -62,7 +62,7 @@ class MarkedWords:
     def require_separable_words(self) -> None:
         probe = " A  ﬁ\té\n "
         if self.processor.normalize(probe) != MARKER + probe.replace(" ", MARKER):
-            raise ValueError("The model must mark the start of a text and its spaces, and change nothing else")
+            raise ValueError("The model must mark a text's start and spaces, and change nothing else")
         pieces = self.processor.id_to_piece(list(range(self.processor.vocab_size())))
         if any(MARKER in piece.lstrip(MARKER) for piece in pieces):
             raise ValueError("The model has pieces that cross whitespace markers")
@@ -87,8 +87,8 @@ class MarkedWords:
         return [ids or lone_marker for ids in segmented]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
-        decode = self.processor.decode
-        return pa.array([decode(ids[a:b].tolist()) if a < b else "" for a, b in pairwise(offsets)], pa.string())
+        texts = [self.processor.decode(ids[a:b].tolist()) if a < b else "" for a, b in pairwise(offsets)]
+        return pa.array(texts, pa.string())
 
 
 @lru_cache(maxsize=2)

@@ -242,7 +242,7 @@ def _later_windows(shard: pa.Table, width: int) -> pa.Table:
 
 def _single_windows(runs: pa.Table, width: int) -> pa.Table:
     windows = _lengths(runs) - width + 1
-    texts = [text[at : at + width] for text in runs["text"].to_pylist() for at in range(len(text) - width + 1)]
+    texts = [text[at : at + width] for text, n in zip(runs["text"].to_pylist(), windows) for at in range(n)]
     starts = ranges(runs["start"].to_numpy(), windows)
     singles = {
         "block": np.repeat(runs["block"].to_numpy(), windows),

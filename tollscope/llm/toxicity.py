@@ -96,7 +96,9 @@ class Dictionaries:
         ]
 
 
-def train_dictionaries(texts: DataFrame, labels: DataFrame, max_documents: int, max_stems: int) -> Dictionaries:
+def train_dictionaries(
+    texts: DataFrame, labels: DataFrame, max_documents: int, max_stems: int
+) -> Dictionaries:
     """Find the stems of both classes in up to ``max_documents`` texts for each ``label``.
 
     A word counts once for each pair of neighbours that it has, so copies and repetition add nothing.
