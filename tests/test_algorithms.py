@@ -15,9 +15,7 @@ from tollscope.operators.graphs import least_costs, random_walk_scores
 from tollscope.operators.medians import exact_median
 from tollscope.operators.sampling import stratified_sample
 from tollscope.operators.tally import Tally, tally_together
-from tollscope.runtime import MAX_BROADCAST_ROWS, small_table
-
-EITHER_JOIN = pytest.mark.parametrize("max_broadcast", [MAX_BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
+from tollscope.runtime import small_table
 
 
 def links_table(spark, links, measure):
@@ -25,19 +23,17 @@ def links_table(spark, links, measure):
     return small_table(spark, records, {"source": "bigint", "target": "bigint", measure: "double"})
 
 
-@EITHER_JOIN
-def test_a_long_cheap_chain_beats_a_dear_direct_link(spark, max_broadcast):
+def test_a_long_cheap_chain_beats_a_dear_direct_link(spark):
     links = {(node, node - 1): 1 for node in range(1, 12)} | {(11, 0): 50, (0, 20): 1, (5, 7): 1}
     goals = small_table(spark, [(0,)], {"node": "bigint"})
-    costs = least_costs(links_table(spark, links, "cost"), goals, max_broadcast=max_broadcast)
+    costs = least_costs(links_table(spark, links, "cost"), goals)
     assert dict(rows(costs)) == brute_force.costs_to({0}, links)
 
 
-@EITHER_JOIN
-def test_walk_scores_with_dead_ends_loops_and_unreached_nodes(spark, max_broadcast):
+def test_walk_scores_with_dead_ends_loops_and_unreached_nodes(spark):
     weights = {(1, 2): 3, (1, 3): 1, (2, 2): 1, (2, 4): 5, (3, 4): 1, (5, 1): 2}
     links = links_table(spark, weights, "weight")
-    scores = random_walk_scores(links, tolerance=1e-6, max_broadcast=max_broadcast)
+    scores = random_walk_scores(links, tolerance=1e-6)
     assert dict(rows(scores)) == pytest.approx(brute_force.walk_scores(weights), abs=1e-6)
 
 

@@ -6,22 +6,20 @@ The state is checkpointed every few steps, which keeps plans short and survives
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollscope.functions.numeric import or_zero
-from tollscope.runtime import MAX_BROADCAST_ROWS, checkpoint
+from tollscope.runtime import checkpoint
 
-PATH_STEPS_PER_CHECK = 8
-WALK_STEPS_PER_CHECK = 10
+STEPS_PER_CHECK = 4
+NODE = ["graph", "node"]
 
 
-def least_costs(
-    links: DataFrame, goals: DataFrame, by: Sequence[str] = (), max_broadcast: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def least_costs(links: DataFrame, goals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``cost`` of the cheapest path from each ``node`` to any goal; nodes without one are absent.
 
     ``links`` has ``source``, ``target`` and a positive ``cost``; ``goals`` has ``node``. Step k finds
@@ -34,24 +32,20 @@ def least_costs(
         .union(goals.select(*by, "node", "node", zero, F.lit(0)))
         .toDF(*by, "source", "node", "move_cost", "move_hops")
     )
-    start = moves.filter("move_hops = 0").selectExpr(*by, "node", "move_cost AS cost", "move_hops AS hops")
+    paths = moves.filter("move_hops = 0").selectExpr(*by, "node", "move_cost AS cost", "move_hops AS hops")
     origin = F.col("source").alias("node")
     best = F.expr("min(struct(cost + move_cost AS cost, hops + move_hops AS hops)) AS best")
-
-    def settle(moved: DataFrame) -> DataFrame:
-        return moved.groupBy(*by, origin).agg(best).selectExpr(*by, "node", "best.*")
-
-    for check, paths in enumerate(_iterate(start, moves, settle, PATH_STEPS_PER_CHECK, max_broadcast), 1):
-        if paths.filter(F.col("hops") == check * PATH_STEPS_PER_CHECK).isEmpty():
+    for steps in count(STEPS_PER_CHECK, STEPS_PER_CHECK):
+        for _ in range(STEPS_PER_CHECK):
+            extended = paths.join(moves, [*by, "node"])
+            paths = extended.groupBy(*by, origin).agg(best).selectExpr(*by, "node", "best.*")
+        paths = checkpoint(paths)
+        if paths.filter(F.col("hops") == steps).isEmpty():
             return paths.drop("hops")
 
 
 def random_walk_scores(
-    links: DataFrame,
-    by: Sequence[str] = (),
-    damping: float = 0.85,
-    tolerance: float = 1e-11,
-    max_broadcast: int = MAX_BROADCAST_ROWS,
+    links: DataFrame, by: Sequence[str] = (), damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """Each ``node``'s long-run ``score`` (PageRank). A graph's errors add up to less than ``tolerance``.
 
@@ -62,51 +56,30 @@ def random_walk_scores(
         raise ValueError("damping must lie strictly between 0 and 1")
     # A move of no weight from each node to itself keeps the nodes that nothing leads to in the state.
     with_stays = "stack(3, source, target, double(weight), source, source, 0D, target, target, 0D)"
-    outflow = F.sum("weight").over(Window.partitionBy(*by, "node"))
-    moves = checkpoint(
-        links.selectExpr(*by, f"{with_stays} AS (node, target, weight)")
-        .groupBy(*by, "node", "target")
+    graph = F.struct(*by, F.lit(0)).alias("graph")
+    weights = checkpoint(
+        links.select(graph, F.expr(f"{with_stays} AS (node, target, weight)"))
+        .groupBy("graph", "node", "target")
         .agg(F.sum("weight").alias("weight"))
-        .select(*by, "node", "target", or_zero(damping * F.try_divide("weight", outflow)).alias("chance"))
     )
-
-    graph = Window.partitionBy(*by)
-    size = F.count("*").over(graph)
-    destination = F.col("target").alias("node")
-    inflow = F.sum(F.col("chance") * F.col("score")).alias("inflow")
-    score = (F.col("inflow") + (1 - F.sum("inflow").over(graph)) / size).alias("score")
-
-    def settle(moved: DataFrame) -> DataFrame:
-        return moved.groupBy(*by, destination).agg(inflow).select(*by, "node", score)
+    outflows = weights.groupBy(*NODE).agg(F.sum("weight").alias("outflow"))
+    chance = or_zero(damping * F.try_divide("weight", "outflow")).alias("chance")
+    moves = checkpoint(weights.join(outflows, NODE).select(*NODE, "target", chance))
 
     # Every step shrinks the error by at least the damping, which bounds it by the latest change.
-    shrink = damping**WALK_STEPS_PER_CHECK
-    start = moves.filter("node = target").select(*by, "node", (1 / size).alias("score"))
-    for earlier, scores in pairwise(_iterate(start, moves, settle, WALK_STEPS_PER_CHECK, max_broadcast)):
-        both = scores.join(earlier.withColumnRenamed("score", "earlier"), [*by, "node"])
-        change = both.agg(F.expr("sum(abs(score - earlier))")).first()[0] or 0.0
+    shrink = damping**STEPS_PER_CHECK
+    scores = _with_jumps(moves.filter("node = target").select(*NODE, F.lit(0.0).alias("inflow")))
+    while True:
+        earlier = scores.withColumnRenamed("score", "earlier")
+        for _ in range(STEPS_PER_CHECK):
+            arrivals = scores.join(moves, NODE).groupBy("graph", F.col("target").alias("node"))
+            scores = _with_jumps(checkpoint(arrivals.agg(F.expr("sum(chance * score) AS inflow"))))
+        change = scores.join(earlier, NODE).agg(F.expr("sum(abs(score - earlier))")).first()[0] or 0.0
         if change * shrink / (1 - shrink) <= tolerance:
-            return scores
-
+            return scores.select(*(f"graph.{name}" for name in by), "node", "score")
 
-def _iterate(
-    state: DataFrame,
-    moves: DataFrame,
-    settle: Callable[[DataFrame], DataFrame],
-    steps: int,
-    max_broadcast: int,
-) -> Iterator[DataFrame]:
-    """Send the state along the moves and ``settle`` what arrives; yield it after every ``steps`` times.
 
-    Few moves, as between a city's zones, are broadcast to a state of one partition, and all the steps
-    between two checkpoints then run as one stage. More moves are joined by shuffling at every step.
-    """
-    key = [name for name in state.columns if name in moves.columns]
-    few = moves.count() <= max_broadcast
-    moves = F.broadcast(moves) if few else moves
-    while True:
-        state = state.coalesce(1) if few else state
-        for _ in range(steps):
-            state = settle(state.join(moves, key))
-        state = checkpoint(state)
-        yield state
+def _with_jumps(inflows: DataFrame) -> DataFrame:
+    """Share out evenly, within each graph, the probability that did not arrive along a link."""
+    jumps = inflows.groupBy("graph").agg(F.expr("(1 - sum(inflow)) / count(*) AS jump"))
+    return inflows.join(jumps, "graph").selectExpr(*NODE, "inflow + jump AS score")
