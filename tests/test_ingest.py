@@ -8,6 +8,7 @@ from tollscope.plans.deliveries import clean_deliveries, clean_file
 from tollscope.plans.ingest import apply_reissues, ingest, store_contents
 from tollscope.plans.rollups import RouteSummaries, ZoneDayTable
 from tollscope.schemas import DELIVERY_KEY, GHOST_FLAGS, TRIP
+from tollscope.sources.manifest_table import LATEST
 from tollscope.sources.trip_files import FleetMonth, TripFiles
 from tollscope.sources.trip_store import TripStore
 
@@ -48,7 +49,7 @@ def test_bad_files_are_reported_and_the_others_ingested(publish, store, tmp_path
     march.write_text("not Parquet")
     april.write_bytes(b"PAR1" + b"\xff" * 200 + april.read_bytes()[204:])
 
-    report = ingest(files, store)
+    report = ingest(files.of_fleet("yellow"), store)
     assert (report.ingested, report.missing, report.unreadable) == (yellow(1, 6), yellow(2), yellow(3, 4, 5))
     assert all(f"2025-0{month}" in caplog.text for month in (2, 3, 4, 5))
     assert rows(store_contents(store), "clean_trips", "ghost_trips") == [(0, 0), (2, 1)]
@@ -58,6 +59,43 @@ def test_bad_files_are_reported_and_the_others_ingested(publish, store, tmp_path
     assert ingest(publish(3, [trip()]).among(yellow(1, 3)), store).ingested == yellow(3)
 
 
+def test_a_fleet_without_any_file_is_reported(publish, store):
+    publish(1, [trip()])
+    missing = ingest(publish(2, [trip()]), store).missing
+    assert list(map(str, missing)) == ["green 2025-01", "green 2025-02"]
+
+
+def test_a_months_own_file_replaces_it_in_the_stacked_table(publish, store, tmp_path):
+    stacked = [trip(source_month=date(2025, month, 1)) for month in (1, 2, 2, 3)]
+    write_raw_trips(tmp_path / "raw/yellow_tripdata.parquet", stacked, TRIP | {"source_month": "date"})
+    # March's own file is damaged on purpose.
+    (tmp_path / "raw/yellow_tripdata_2025-03.parquet").write_text("not Parquet")
+    assert ingest(publish(2, [GHOST]), store).unreadable == yellow(3)
+    assert rows(store_contents(store), "source_month", "clean_trips", "ghost_trips") == [
+        (date(2025, 1, 1), 1, 0),
+        (date(2025, 2, 1), 0, 1),
+    ]
+
+
+def test_a_backfill_is_committed_in_groups(publish, store):
+    for month in (1, 2, 3):
+        files = publish(month, [trip()])
+    assert ingest(files, store, files_per_commit=2).ingested == yellow(1, 2, 3)
+    assert [store.finished()[month].run for month in yellow(1, 2, 3)] == [1, 1, 2]
+
+
+def test_only_a_replaced_months_folders_come_up_for_expiry(spark, publish, store, tmp_path):
+    publish(2, [trip(), GHOST])
+    ingest(publish(3, [trip(), GHOST]), store)
+    assert store.table.superseded_folders() == []
+    apply_reissues(table(spark, [trip(issued_at=datetime(2025, 6, 1))], DELIVERY_KEY | TRIP), store)
+    assert store.table.superseded_folders() == [
+        f"{tmp_path}/store/load=1/output={output}/taxi_type=yellow/source_month=2025-03-01"
+        for output in ("audit", "clean")
+    ]
+    assert store.trips().count() == len(store.trips().inputFiles()) == 3
+
+
 def test_a_file_with_values_of_the_wrong_kind_is_unreadable(publish, store):
     publish(1, [trip(vendor_id="north")], TRIP | {"vendor_id": "string"})
     files = publish(2, [trip(pickup_datetime=True)], TRIP | {"pickup_datetime": "boolean"})
@@ -66,7 +104,7 @@ def test_a_file_with_values_of_the_wrong_kind_is_unreadable(publish, store):
 
 def test_a_stopped_run_is_redone_and_a_finished_one_is_not(publish, store, tmp_path, monkeypatch):
     ingest(publish(1, [trip(), GHOST]), store)
-    january = listing(tmp_path / "store")
+    january = {path: time for path, time in listing(tmp_path / "store").items() if LATEST not in path.name}
     files = publish(2, [trip(), trip(), GHOST])
 
     def stop(*_):
@@ -108,7 +146,9 @@ def test_single_file_cleaner_needs_the_rule_columns_but_no_vendor(spark, tmp_pat
 
     report = clean("anonymous", without(TRIP, "vendor_id"))
     assert rows(report) == [("green", date(2025, 1, 1), 2, 1, 1, 50.0, 0, 0, 1, ())]
-    assert {path.name for path in tmp_path.glob("anonymous/output=*")} == {"output=audit", "output=clean"}
+    assert rows(clean("anonymous", without(TRIP, "vendor_id"))) == rows(report)
+    outputs = tmp_path.glob("anonymous/attempt=000002/output=*")
+    assert {path.name for path in outputs} == {"output=audit", "output=clean"}
     with pytest.raises(MissingColumnsError, match="trip_distance"):
         clean("unmeasured", without(TRIP, "trip_distance"))
 

@@ -12,7 +12,7 @@ from tollscope.schemas import SHAPE, SURCHARGE, TRIP, WEATHER, ZONE
 from tollscope.sources.geojson import read_features, write_features
 from tollscope.sources.manifest_table import ManifestTable
 from tollscope.sources.results import ResultFile, ResultFolder
-from tollscope.sources.storage import SPARK_ERRORS
+from tollscope.sources.storage import SPARK_ERRORS, StoragePath
 from tollscope.sources.text_tables import read_weather, read_zone_lookup, write_weather, write_zone_lookup
 from tollscope.sources.trip_files import TripFiles
 
@@ -128,11 +128,15 @@ class TestGeoJson:
         }
         assert rows(read_features(spark, str(path)), *SHAPE) == rows(shapes)
 
-    def test_a_large_layer_is_spread_over_documents(self, spark, shapes, tmp_path):
-        write_features(shapes, str(tmp_path / "layer"), points_per_file=20)
-        documents = [json.loads(part.read_text()) for part in tmp_path.glob("layer/part-*")]
-        assert len(documents) > 1
-        assert rows(read_features(spark, str(tmp_path / "layer")), *SHAPE) == rows(shapes)
+    def test_a_layer_of_over_a_million_points_is_one_document_too(self, spark, shapes, tmp_path):
+        ring = "transform(sequence(0, 1000), n -> array(double(n % 1000), double(id)))"
+        layer = spark.range(1001, numPartitions=4).selectExpr("id", f"array(array({ring})) AS geometry")
+        path = tmp_path / "layer.geojson"
+        write_features(layer, str(path))
+        features = json.loads(path.read_text())["features"]
+        assert sorted(feature["properties"]["id"] for feature in features) == list(range(1001))
+        write_features(shapes, str(path))
+        assert rows(read_features(spark, str(path)), *SHAPE) == rows(shapes)
 
     def test_an_empty_layer_is_still_a_collection(self, shapes, tmp_path):
         write_features(shapes.limit(0), str(tmp_path / "none.geojson"))
@@ -161,6 +165,26 @@ def test_a_result_is_one_sorted_file_that_a_rerun_replaces(spark, tmp_path):
     assert (tmp_path / "names.csv").read_text() == "number,name\n1,a\n2,b\n"
 
 
+def test_an_interrupted_publication_keeps_the_earlier_file(spark, tmp_path):
+    folder = StoragePath(spark, tmp_path)
+    (folder / "result.json").publish("{}")
+    with pytest.raises(SPARK_ERRORS):
+        (folder / "result.json").publish('{"half": ', [folder / "a-part-that-was-lost"])
+    assert (tmp_path / "result.json").read_text() == "{}"
+    with pytest.raises(IsADirectoryError):
+        folder.publish("{}")
+
+
+def test_the_latest_manifest_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    stored = ManifestTable(spark, str(tmp_path), {"value": "int", "year": "int"}, ["year"])
+    for load in (1, 4, 5):
+        stored.commit(load, notes={"batch": load})
+    # As if two jobs had stopped just before noting their manifests as the latest.
+    (stored.path / "_manifests/latest").publish("1")
+    monkeypatch.delattr(StoragePath, "last")
+    assert stored.manifest().notes == {"batch": 5}
+
+
 def test_a_load_counts_only_once_it_is_committed(spark, tmp_path):
     stored = ManifestTable(spark, str(tmp_path), {"value": "int", "year": "int"}, ["year"])
 
@@ -174,7 +198,7 @@ def test_a_load_counts_only_once_it_is_committed(spark, tmp_path):
     stored.commit(stage((3, 2025)), replaces=["2024"], extends=["2025"], notes={"second": True})
     assert rows(stored.read()) == [(2, 2025), (3, 2025)]
     assert stored.manifest().notes == {"first": True, "second": True}
-    assert [path.rpartition("/")[2] for path in stored.superseded_loads()] == [f"load={abandoned}"]
+    assert stored.superseded_folders() == [f"{tmp_path}/load={load}/year=2024" for load in (1, abandoned)]
     with pytest.raises(RuntimeError, match="Another job"):
         stored.commit(abandoned, replaces=["2024"])
 

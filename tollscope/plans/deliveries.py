@@ -25,8 +25,9 @@ def clean_file(
     month: date,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Split one file into ``output=clean`` and ``output=audit`` in a new folder, and report on it.
+    """Split one file into ``output=clean`` and ``output=audit``, and report on it.
 
+    Each run writes to a new folder ``attempt=<number>``; the last one with a ``_SUCCESS`` file is current.
     A file without a column that the rules need is refused. Without vendors, none are ranked.
     """
     source = StoragePath(spark, input_path).require("Trip file")
@@ -43,5 +44,6 @@ def clean_deliveries(deliveries: DataFrame, output_path: str, settings: Settings
 
 def _clean(trips: DataFrame, key: Sequence[str], output_path: str, settings: Settings) -> DataFrame:
     split = assign_output(flag_ghosts(trips, settings)).select(*TRIP, *GHOST_FLAGS, OUTPUT, *key)
-    split.write.partitionBy(OUTPUT, *key).parquet(output_path, compression="snappy")
-    return cleaning_report(trips.sparkSession.read.schema(split.schema).parquet(output_path), key)
+    attempt = str(StoragePath(trips.sparkSession, output_path).next_numbered("attempt"))
+    split.write.partitionBy(OUTPUT, *key).parquet(attempt, compression="snappy")
+    return cleaning_report(trips.sparkSession.read.schema(split.schema).parquet(attempt), key)

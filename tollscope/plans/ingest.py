@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Iterable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -14,14 +14,16 @@ from tollscope.functions.numeric import sum_money
 from tollscope.functions.trips import is_paid
 from tollscope.operators.ghosts import RULE_INPUTS, flag_ghosts
 from tollscope.runtime import collect_small, small_table
-from tollscope.schemas import DELIVERY_KEY, FILE_KEY
+from tollscope.schemas import DELIVERY_KEY, FILE_KEY, SURCHARGE
 from tollscope.settings import DEFAULTS, Settings
-from tollscope.sources.storage import SPARK_ERRORS, bad_file_condition
-from tollscope.sources.trip_files import FleetMonth, TripFiles, fleet_months
+from tollscope.sources.storage import load_readable
+from tollscope.sources.trip_files import FleetMonth, TripFiles
 from tollscope.sources.trip_store import TripStore
 
 log = logging.getLogger(__name__)
 
+FILES_PER_COMMIT = 48
+
 
 class IngestReport(NamedTuple):
     ingested: list[FleetMonth]
@@ -40,25 +42,30 @@ def ingest(
     settings: Settings = DEFAULTS,
     expected: Iterable[FleetMonth] | None = None,
     run: int | None = None,
+    files_per_commit: int = FILES_PER_COMMIT,
 ) -> IngestReport:
     """Split the files that ``store`` has not finished into its clean table and its audit log.
 
-    All pending files go through one Spark job. One that is missing or cannot be read is reported and
-    stays pending; any other failure ends the run, which can simply be repeated. Unless ``expected``
-    says otherwise, a fleet should have a file for every month between the first and the last found.
+    Pending files go through one Spark job and one commit per ``files_per_commit``, so a failure late in a
+    backfill keeps the earlier groups, and the run can simply be repeated. A file that is missing or cannot
+    be read is reported and stays pending. Unless ``expected`` says otherwise, every fleet that ``files``
+    was not narrowed from should have a file for every month between the first and the last found.
     """
     finished, present = set(store.finished()), set(files.months())
-    missing = sorted(set(_span(present) if expected is None else expected) - present - finished)
+    missing = sorted(set(files.expected_months() if expected is None else expected) - present - finished)
     for month in missing:
         log.warning("No trip file for %s", month)
     pending = present - finished
     usable = files.among(pending).readable().having(*RULE_INPUTS)
+    without_surcharge = set(filter(usable.lacking(SURCHARGE).may_hold, pending))
 
     def load(months: list[FleetMonth]) -> None:
         staged = store.stage(flag_ghosts(usable.among(months).read(), settings))
-        store.finish(staged, dict.fromkeys(months), run)
+        store.finish(staged, dict.fromkeys(months), run, without_surcharge)
 
-    ingested = _load_readable(sorted(filter(usable.may_hold, pending)), load)
+    queue, ingested = sorted(filter(usable.may_hold, pending)), []
+    for first in range(0, len(queue), files_per_commit):
+        ingested += load_readable(queue[first : first + files_per_commit], load)
     log.info("Ingested %d of %d pending trip files", len(ingested), len(pending))
     return IngestReport(ingested, sorted(finished & present), missing, sorted(pending - set(ingested)))
 
@@ -96,30 +103,3 @@ def store_contents(store: TripStore) -> DataFrame:
         )
     )
     return store.finished_table().join(measured, list(FILE_KEY), "left").fillna(0)
-
-
-def _load_readable(months: list[FleetMonth], load: Callable[[list[FleetMonth]], None]) -> list[FleetMonth]:
-    """Load ``months`` and return those that made it.
-
-    A file can have a sound footer and damaged pages, which shows only in mid-job. The months are then
-    halved until it stands alone.
-    """
-    if not months:
-        return []
-    try:
-        load(months)
-    except SPARK_ERRORS as error:
-        condition = bad_file_condition(error)
-        if condition is None:
-            raise
-        if len(months) == 1:
-            log.warning("Skipping unreadable trip file for %s: %s", months[0], condition)
-            return []
-        half = len(months) // 2
-        return _load_readable(months[:half], load) + _load_readable(months[half:], load)
-    return months
-
-
-def _span(present: Collection[FleetMonth]) -> list[FleetMonth]:
-    months = [month for _, month in present]
-    return fleet_months(min(months), max(months), {fleet for fleet, _ in present}) if present else []

@@ -30,6 +30,7 @@ FLEET_VOLUMES = ResultFile(
         "month_name": "string",
     },
     order=("file_year", "month"),
+    optional=("file_year",),
 )
 
 DROPOFFS = ResultFile(
@@ -63,6 +64,7 @@ TIPS = ResultFile(
         "month_name": "string",
     },
     order=("file_year", "month"),
+    optional=("file_year",),
 )
 
 DAILY_DEMAND = ResultFile(

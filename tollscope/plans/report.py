@@ -18,28 +18,29 @@ def side_by_side(spark: SparkSession, **records: DataFrame) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*structs)
 
 
+def fleet_totals(results: ResultFolder) -> DataFrame:
+    """Each fleet's trips in the saved fleet comparison: one row, or none if that result is absent."""
+    totals = [or_zero(F.sum(f"{fleet}_trips")).alias(f"{fleet}_trips") for fleet in FLEETS]
+    saved = results.load(published.FLEET_VOLUMES)
+    return saved.agg(*totals).filter(F.lit(results.has(published.FLEET_VOLUMES)))
+
+
 def headline_figures(results: ResultFolder) -> DataFrame:
     """One row. The figures of a result that is absent are null."""
-    trip_columns = [f"{fleet}_trips" for fleet in FLEETS]
-    fleets = (
-        results.load(published.FLEET_VOLUMES)
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in trip_columns))
-        .filter(F.lit(results.has(published.FLEET_VOLUMES)))
-    )
     leakage = results.load(published.LEAKAGE).select(
         "compliance_rate", F.format_number("trips_missing_surcharge", 0).alias("missing_trips_text")
     )
     rain = results.load(published.RAIN).select(
         "correlation", verdict_label("elasticity_interpretation").alias("demand_label")
     )
-    combined = side_by_side(results.spark, leakage=leakage, rain=rain, fleets=fleets)
+    combined = side_by_side(results.spark, leakage=leakage, rain=rain, fleets=fleet_totals(results))
     return combined.select("leakage.*", "rain.*", "fleets.*")
 
 
 def report_figures(results: ResultFolder) -> DataFrame:
     """Every figure that the report quotes, as ``section``, ``figure`` and ready-made ``text``.
 
-    The sections of an absent result are left out.
+    The sections of an absent result are left out. Zones take their names from the drop-off result.
     """
     leakage = results.load(published.LEAKAGE)
     compliance = {
@@ -48,9 +49,11 @@ def report_figures(results: ResultFolder) -> DataFrame:
         "Compliance": F.format_string("%.1f%%", "compliance_rate"),
         "Leakage": F.format_string("%.1f%%", "leakage_rate"),
     }
-    worst_zones = leakage.select(F.inline("top3_missing_locations")).select(
+    names = results.load(published.DROPOFFS).select(F.col("zone_id").alias("location_id"), "zone")
+    worst = leakage.select(F.inline("top3_missing_locations")).join(names, "location_id", "left")
+    worst_zones = worst.select(
         F.lit("Most unpaid trips"),
-        F.format_string("Zone %d", "location_id"),
+        F.concat_ws(": ", F.format_string("Zone %d", "location_id"), "zone"),
         F.format_number("missing_count", 0),
     )
     totals = results.load(published.FLEET_VOLUMES).groupBy().sum().dropna()

@@ -12,13 +12,15 @@ from tollscope.runtime import scratch_folder
 from tollscope.schemas import WEATHER
 from tollscope.settings import DEFAULTS, Settings
 from tollscope.sources.data_folder import DataFolder
+from tollscope.sources.storage import StoragePath
 
 _MEASURES = "precipitation_mm, temperature_mean_c, temperature_max_c, temperature_min_c"
 
 
 def weather_json_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A row per day in every saved weather reply. Malformed replies are listed and quarantined."""
-    checked = triage_replies(DataFolder(spark, data_dir).weather_replies, output_dir or scratch_folder(spark))
+    attempt = StoragePath(spark, output_dir or scratch_folder(spark)).next_numbered("attempt")
+    checked = triage_replies(DataFolder(spark, data_dir).weather_replies, str(attempt))
     return reply_days(checked).select("response_id", "position", "site_id", "status", *WEATHER)
 
 

@@ -33,6 +33,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A task sees only a few months; writing them side by side spares it a sort of all its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Listing a few years of monthly folders directly is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 

@@ -19,6 +19,7 @@ from tollscope.sources.trip_files import TripFiles, stored_schema
 
 log = logging.getLogger(__name__)
 
+ZONE_FILE = "taxi_zone_lookup.csv"
 WEATHER_FILES = "weather_data_[0-9][0-9][0-9][0-9].csv"
 
 
@@ -49,6 +50,10 @@ class DataFolder:
     def yellow_trips(self) -> DataFrame:
         return self.yellow_files.read()
 
+    @property
+    def has_reissues(self) -> bool:
+        return self._table("trip_reissues").exists()
+
     @cached_property
     def raw_reissues(self) -> DataFrame:
         path = self._table("trip_reissues").require("Reissued trip files")
@@ -65,10 +70,14 @@ class DataFolder:
             return ZoneSet(small_table(self.spark, zip(DEFAULT_TOLL_ZONE_IDS), {"location_id": "bigint"}))
         return ZoneSet(self._read("toll_zones", {"locationid": "bigint"}).toDF("location_id"))
 
+    @property
+    def has_zones(self) -> bool:
+        return self._table("zone_lookup").exists() or (self.path / ZONE_FILE).exists()
+
     @cached_property
     def zones(self) -> DataFrame:
         if not self._table("zone_lookup").exists():
-            return read_zone_lookup(self.spark, str(self.path / "taxi_zone_lookup.csv"))
+            return read_zone_lookup(self.spark, str(self.path / ZONE_FILE))
         stored = {name.replace("location_id", "locationid"): data_type for name, data_type in ZONE.items()}
         return self._read("zone_lookup", stored).toDF(*ZONE)
 

@@ -2,40 +2,28 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollscope.functions.geometry import point_count
 from tollscope.runtime import scratch_folder
 from tollscope.schemas import GEOMETRY, SHAPE_PROPERTIES
 from tollscope.sources.storage import StoragePath
 
-# A GeoJSON document is built and parsed whole, so each is kept to some tens of megabytes.
-POINTS_PER_FILE = 1_000_000
 
+def write_features(shapes: DataFrame, path: str) -> None:
+    """Publish the file ``path``, with a feature per row; every column but ``geometry`` becomes a property.
 
-def write_features(shapes: DataFrame, path: str, points_per_file: int = POINTS_PER_FILE) -> None:
-    """Write one feature per row; every column other than ``geometry`` becomes a property.
-
-    A layer that fits one document becomes the file ``path``. A larger one becomes a new folder at
-    ``path``, holding several FeatureCollections that are written in parallel.
+    The features are sorted and written as text in parallel, each after a comma. The parts are then
+    streamed into the file, so no process ever holds the layer.
     """
     spark = shapes.sparkSession
-    points = shapes.agg(F.sum(point_count("geometry"))).first()[0] or 0
-    files = math.ceil(points / points_per_file)
     features = shapes.select(_feature([name for name in shapes.columns if name != "geometry"]))
-    members = F.array_join(F.sort_array(F.collect_list("feature")), ",")
-    collection = F.concat(F.lit('{"type":"FeatureCollection","features":['), members, F.lit("]}"))
-    if files > 1:
-        by_file = features.groupBy(F.pmod(F.xxhash64("feature"), F.lit(files)).alias("file"))
-        by_file.agg(collection).drop("file").write.option("maxRecordsPerFile", 1).text(path)
-    else:
-        draft = StoragePath(spark, scratch_folder(spark))
-        features.agg(collection).write.text(str(draft))
-        draft.last("part-*").copy_to(StoragePath(spark, path))
+    parts = StoragePath(spark, scratch_folder(spark))
+    features.orderBy("feature").select(F.concat(F.lit(","), "feature")).write.text(str(parts))
+    opening = '{"type":"FeatureCollection","features":['
+    StoragePath(spark, path).publish(opening, parts.glob("part-*"), "]}\n", skip_bytes=len(","))
 
 
 def read_features(

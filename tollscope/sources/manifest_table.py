@@ -7,6 +7,7 @@ manifest names it::
     load=1/year=2024/part-...parquet
     load=2/year=2024/part-...parquet
     _manifests/000000002.json     {"partitions": {"2024": [2]}, "notes": {...}}
+    _manifests/latest             2, or an older number if a job was stopped just before noting it
 
 Readers see a load whole or not at all. One job at a time may write to a table.
 """
@@ -14,7 +15,7 @@ Readers see a load whole or not at all. One job at a time may write to a table.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from tollscope.schemas import ddl
 from tollscope.sources.storage import StoragePath
 
 LOAD = "load"
+LATEST = "latest"
 
 
 class Manifest(NamedTuple):
@@ -52,11 +54,10 @@ class ManifestTable:
         self._manifests = self.path / "_manifests"
 
     def manifest(self) -> Manifest:
-        latest = self._manifests.last("*.json")
-        return Manifest(**json.loads(latest.read_text())) if latest else Manifest(0, {}, {})
+        return self._current()[1]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the named partitions, or of all. No other data file is opened."""
+        """The current rows of the named partitions, or of all. No other folder is even listed."""
         live = [
             (load, name)
             for name, loads in self.manifest().partitions.items()
@@ -65,11 +66,9 @@ class ManifestTable:
         ]
         if not live:
             return small_table(self.spark, [], self.columns)
-        folders = sorted({str(self._folder(load)) for load, _ in live})
+        folders = sorted(str(self._folder(load, name)) for load, name in live)
         reader = self.spark.read.schema(ddl(self.columns | {LOAD: "int"})).option("basePath", str(self.path))
-        names = F.split(F.lit(",".join(partition_name(*pair) for pair in live)), ",")
-        is_live = F.array_contains(names, F.concat_ws("/", LOAD, *self.partition_by))
-        return reader.parquet(*folders).filter(is_live).select(*self.columns)
+        return reader.parquet(*folders).select(*self.columns)
 
     def stage(self, rows: DataFrame) -> int:
         """Write ``rows`` where no reader looks yet, and return the number of this load."""
@@ -88,13 +87,15 @@ class ManifestTable:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Make a staged load current for the named partitions, and record ``notes`` in the same step."""
-        current = self.manifest()
+        version, current = self._current()
         if load <= current.load:
             raise RuntimeError(f"Another job wrote to {self.path} after load {load} was staged")
-        partitions = current.partitions | {name: [load] for name in replaces}
-        partitions |= {name: [*partitions.get(name, []), load] for name in extends}
+        filled = {name for _, name in self._stored(load)}
+        partitions = current.partitions | {name: [load] if name in filled else [] for name in replaces}
+        partitions |= {name: [*partitions.get(name, []), load] for name in filled.intersection(extends)}
         manifest = Manifest(load, partitions, current.notes | dict(notes or {}))
-        (self._manifests / f"{load:09d}.json").create_atomically(json.dumps(manifest._asdict()))
+        self._manifest_file(version + 1).create_atomically(json.dumps(manifest._asdict()))
+        (self._manifests / LATEST).publish(str(version + 1))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         names = rows.select(*self.partition_by).distinct().select(F.concat_ws("/", *self.partition_by))
@@ -117,16 +118,42 @@ class ManifestTable:
         if scattered:
             self._rewrite(scattered, self.read(scattered))
 
-    def superseded_loads(self) -> list[str]:
-        """Folders that the current manifest no longer uses, for a retention job to expire."""
+    def superseded_folders(self) -> list[str]:
+        """The partition folders that the current manifest no longer uses, for a retention job to expire."""
         manifest = self.manifest()
-        live = {load for loads in manifest.partitions.values() for load in loads}
-        numbered = {int(path.name.partition("=")[2]): path for path in self.path.glob(f"{LOAD}=*")}
-        return [str(numbered[load]) for load in sorted(numbered.keys() - live) if load < manifest.load]
+        return [
+            str(self._folder(load, name))
+            for load, name in sorted(self._stored("*"))
+            if load <= manifest.load and load not in manifest.partitions.get(name, ())
+        ]
+
+    def _current(self) -> tuple[int, Manifest]:
+        """The latest manifest and its number. Manifests are listed only if none is noted as the latest."""
+        if (noted := self._manifests / LATEST).exists():
+            version = int(noted.read_text())
+        else:
+            last = self._manifests.last("*.json")
+            version = int(last.name.partition(".")[0]) if last else 0
+        while self._manifest_file(version + 1).exists():
+            version += 1
+        if not version:
+            return 0, Manifest(0, {}, {})
+        return version, Manifest(**json.loads(self._manifest_file(version).read_text()))
+
+    def _manifest_file(self, version: int) -> StoragePath:
+        return self._manifests / f"{version:09d}.json"
+
+    def _stored(self, load: int | str) -> Iterator[tuple[int, str]]:
+        """The load and partition of each folder that holds rows, in one load or in ``*``."""
+        depth = 1 + len(self.partition_by)
+        for folder in self.path.glob("/".join([f"{LOAD}={load}", *["*=*"] * (depth - 1)])):
+            number, *values = (level.partition("=")[2] for level in str(folder).split("/")[-depth:])
+            yield int(number), partition_name(*values)
 
     def _rewrite(self, partitions: set[str], rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         self.commit(self.stage(rows.hint("rebalance", *self.partition_by)), replaces=partitions, notes=notes)
 
-    def _folder(self, load: int) -> StoragePath:
-        return self.path / f"{LOAD}={load}"
+    def _folder(self, load: int, partition: str | None = None) -> StoragePath:
+        values = [load, *partition.split("/")] if partition else [load]
+        return self.path / "/".join(map("{}={}".format, [LOAD, *self.partition_by], values))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollscope.runtime import map_concurrently, scratch_folder, small_table
 from tollscope.schemas import ddl
@@ -17,14 +19,21 @@ WRITE_OPTIONS = {"csv": CSV_DIALECT, "json": {"ignoreNullFields": False}}
 # Spark reads both a bare and a quoted empty field as null unless another null marker is named.
 UNUSED_NULL_MARKER = "\0"
 
+# What stands in the place of a result that the latest run did not produce.
+WITHDRAWN = {"csv": "withdrawn", "json": '{"withdrawn": true}'}
+
 
 @dataclass(frozen=True, eq=False)
 class ResultFile:
-    """A published file: a CSV table sorted by ``order``, or a JSON record of one row."""
+    """A published file: a CSV table sorted by ``order``, or a JSON record of one row.
+
+    Columns are read by name. A table from elsewhere may lack the ``optional`` ones, which are then null.
+    """
 
     file_name: str
     columns: Mapping[str, str]
     order: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -46,7 +55,8 @@ class ResultFolder:
         self.path = StoragePath(spark, path or scratch_folder(spark))
 
     def has(self, result: ResultFile) -> bool:
-        return (self.path / result.file_name).exists()
+        path = self.path / result.file_name
+        return path.exists() and path.first_line() != WITHDRAWN[result.format]
 
     def save(self, result: ResultFile, table: DataFrame) -> DataFrame:
         """Publish ``table`` and return it as stored. A failed job leaves the earlier file as it was."""
@@ -55,25 +65,33 @@ class ResultFolder:
             rows = rows.sortWithinPartitions(*result.order)
         draft = StoragePath(self.spark, scratch_folder(self.spark))
         rows.write.format(result.format).options(**WRITE_OPTIONS[result.format]).save(str(draft))
-        draft.last("part-*").copy_to(self.path / result.file_name)
+        (self.path / result.file_name).publish(parts=draft.glob("part-*"))
         return self.load(result)
 
     def save_all(self, tables: Iterable[tuple[ResultFile, DataFrame]]) -> list[DataFrame]:
         return map_concurrently(self.spark, lambda pair: self.save(*pair), tables)
 
     def withdraw(self, result: ResultFile) -> None:
-        """Replace a result of an earlier run by an empty one, so that it cannot pass as current."""
+        """Replace a result of an earlier run by a note, after which it counts as absent."""
         if self.has(result):
-            self.save(result, self._empty(result))
+            (self.path / result.file_name).publish(WITHDRAWN[result.format] + "\n")
 
     def load(self, result: ResultFile) -> DataFrame:
         """A stored result, with no rows if it is absent. JSON may be indented."""
         if not self.has(result):
-            return self._empty(result)
+            return small_table(self.spark, [], result.columns)
         path = self.path / result.file_name
         if result.format == "csv":
-            return read_csv(path, result.columns, multiLine=True, nullValue=UNUSED_NULL_MARKER)
+            return _read_by_name(path, result)
         return self.spark.read.json(str(path), ddl(result.columns), multiLine=True, mode="FAILFAST")
 
-    def _empty(self, result: ResultFile) -> DataFrame:
-        return small_table(self.spark, [], result.columns)
+
+def _read_by_name(path: StoragePath, result: ResultFile) -> DataFrame:
+    [header] = csv.reader([path.first_line()])
+    absent = {name: data_type for name, data_type in result.columns.items() if name not in header}
+    if needed := [name for name in absent if name not in result.optional]:
+        raise ValueError(f"{path} lacks the columns {', '.join(needed)}")
+    layout = {name: result.columns.get(name, "string") for name in header}
+    stored = read_csv(path, layout, multiLine=True, nullValue=UNUSED_NULL_MARKER)
+    blanks = {name: F.lit(None).cast(data_type) for name, data_type in absent.items()}
+    return stored.withColumns(blanks).select(*result.columns)

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
+from collections.abc import Callable, Iterable
 from functools import cached_property
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+Item = TypeVar("Item")
+
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+LONGEST_FIRST_LINE = 4096
+
 # The error conditions that blame an input file rather than the cluster.
 BAD_FILE_CONDITIONS = (
     "FAILED_READ_FILE",
     "CANNOT_READ_FILE_FOOTER",
     "UNABLE_TO_INFER_SCHEMA",
     "CAST_INVALID_INPUT",
+    "CAST_OVERFLOW",
     "DATATYPE_MISMATCH.CAST",
     "ChecksumException",
 )
@@ -28,6 +38,28 @@ def bad_file_condition(error: Exception) -> str | None:
     return next((condition for condition in BAD_FILE_CONDITIONS if condition in message), None)
 
 
+def load_readable(files: list[Item], load: Callable[[list[Item]], None]) -> list[Item]:
+    """Load ``files`` and return those that made it.
+
+    A file can have a sound footer and damaged pages, which shows only in mid-job. The files are then
+    halved until it stands alone.
+    """
+    if not files:
+        return []
+    try:
+        load(files)
+    except SPARK_ERRORS as error:
+        condition = bad_file_condition(error)
+        if condition is None:
+            raise
+        if len(files) == 1:
+            log.warning("Skipping unreadable trip file %s: %s", files[0], condition)
+            return []
+        half = len(files) // 2
+        return load_readable(files[:half], load) + load_readable(files[half:], load)
+    return files
+
+
 class StoragePath:
     """For listings, markers and small documents. Bulk data goes through Spark's readers and writers."""
 
@@ -67,13 +99,17 @@ class StoragePath:
         matches = self._matches(pattern)
         return self._located(matches[len(matches) - 1]) if matches else None
 
+    def next_numbered(self, name: str) -> StoragePath:
+        """The folder ``<name>=<number>`` below this one that follows all that exist."""
+        previous = self.last(f"{name}=*")
+        return self / f"{name}={int(previous.name.partition('=')[2]) + 1 if previous else 1:06d}"
+
     def read_text(self) -> str:
-        system, path = self._resolved
-        stream = system.open(path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        return self._read(lambda stream: stream.readAllBytes()).decode()
+
+    def first_line(self) -> str:
+        start = self._read(lambda stream: stream.readNBytes(LONGEST_FIRST_LINE))
+        return start.decode("utf-8-sig", errors="replace").partition("\n")[0].rstrip("\r")
 
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
@@ -88,7 +124,7 @@ class StoragePath:
 
     def create_atomically(self, text: str) -> None:
         """Make a new file that readers see either whole or not at all."""
-        draft = StoragePath(self.spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft = self._draft()
         draft.write_text(text)
         draft.move_to(self)
 
@@ -102,12 +138,53 @@ class StoragePath:
         if not system.rename(path, destination):
             raise OSError(f"Could not move {self} to {target}")
 
-    def copy_to(self, target: StoragePath) -> None:
-        """Make ``target`` a file with this file's content. A folder at that path is an error."""
+    def publish(
+        self, header: str = "", parts: Iterable[StoragePath] = (), footer: str = "", skip_bytes: int = 0
+    ) -> None:
+        """Make this one file of ``header``, ``parts`` without their first ``skip_bytes``, and ``footer``.
+
+        The content is streamed into a draft beside the file, which then takes its place. A stop on the way
+        leaves an earlier version as it was.
+        """
+        system, path = self._resolved
+        if system.isDirectory(path):
+            raise IsADirectoryError(str(self))
+        draft = self._draft()._resolved[1]
+        sink = system.create(draft, False)
+        try:
+            sink.write(bytearray(header.encode()))
+            for part in parts:
+                skip_bytes -= part._append_to(sink, skip_bytes)
+            sink.write(bytearray(footer.encode()))
+        finally:
+            sink.close()
+        if not system.rename(draft, path):
+            # HDFS renames onto an existing file only when it is told to.
+            options = self.spark.sparkContext._gateway.new_array(self._hadoop("fs.Options$Rename"), 1)
+            options[0] = self._hadoop("fs.Options$Rename").OVERWRITE
+            context = self._hadoop("fs.FileContext").getFileContext(system.getUri(), system.getConf())
+            context.rename(draft, path, options)
+
+    def _draft(self) -> StoragePath:
+        return StoragePath(self.spark, f"{self}.{uuid.uuid4().hex}.draft")
+
+    def _read(self, consume: Callable[[object], Item]) -> Item:
         system, path = self._resolved
-        target_system, destination = target._resolved
-        sink = target_system.create(destination, True)
-        self._hadoop("io.IOUtils").copyBytes(system.open(path), sink, system.getConf(), True)
+        stream = system.open(path)
+        try:
+            return consume(stream)
+        finally:
+            stream.close()
+
+    def _append_to(self, sink, skip_bytes: int) -> int:
+        """Copy all but the first ``skip_bytes``, and return how many were skipped."""
+
+        def copy(stream) -> int:
+            skipped = len(stream.readNBytes(skip_bytes))
+            stream.transferTo(sink)
+            return skipped
+
+        return self._read(copy)
 
     def _hadoop(self, class_name: str):
         return getattr(self.spark.sparkContext._jvm, f"org.apache.hadoop.{class_name}")

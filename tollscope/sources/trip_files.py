@@ -1,8 +1,8 @@
 """Find the fleets' Parquet files and read them as one table, however their schemas drift.
 
 A folder may hold one file per month (``yellow_tripdata_2025-01.parquet``), one stacked table per
-fleet with a ``source_month`` column (``yellow_tripdata.parquet``), or both for different months.
-Each may be a single file or a folder of parts.
+fleet with a ``source_month`` column (``yellow_tripdata.parquet``), or both. A month's own file then
+replaces that month of the table. Each may be a single file or a folder of parts.
 """
 
 from __future__ import annotations
@@ -64,6 +64,7 @@ class _Entry:
     path: StoragePath
     fleet: str
     month: date | None
+    replaced_months: frozenset[date] = frozenset()
     schema: StructType | None = None
     fault: str | None = None
     months: list[FleetMonth] | None = None
@@ -81,6 +82,11 @@ class _Entry:
             self.months = months_in(TripFiles(self.path.spark, (self,)).read())
         return self.months
 
+    def may_hold(self, file: FleetMonth) -> bool:
+        fleet, month = file
+        covered = month == self.month if self.month else month not in self.replaced_months
+        return covered and fleet == self.fleet
+
     def has(self, column: str) -> bool:
         present = {name.lower() for name in self.schema.names}
         return column in present or RAW_NAMES[self.fleet].get(column, column).lower() in present
@@ -93,6 +99,7 @@ class TripFiles:
     spark: SparkSession
     entries: tuple[_Entry, ...]
     wanted: frozenset[FleetMonth] | None = None
+    fleets: tuple[str, ...] = FLEETS
 
     @classmethod
     def find(cls, spark: SparkSession, folder: str) -> TripFiles:
@@ -102,6 +109,11 @@ class TripFiles:
             if match := FILE_NAME.fullmatch(path.name):
                 fleet, year, month = match.groups()
                 entries.append(_Entry(path, fleet, date(int(year), int(month), 1) if year else None))
+        for stacked in (entry for entry in entries if not entry.month):
+            own_files = {entry.month for entry in entries if entry.fleet == stacked.fleet} - {None}
+            stacked.replaced_months = frozenset(own_files)
+            if own_files:
+                log.info("%d monthly files take precedence over %s", len(own_files), stacked.path)
         return cls(spark, tuple(entries))
 
     def __bool__(self) -> bool:
@@ -110,7 +122,8 @@ class TripFiles:
     def of_fleet(self, fleet: str) -> TripFiles:
         if fleet not in FLEETS:
             raise ValueError(f"Unknown fleet {fleet!r}; expected one of {', '.join(FLEETS)}")
-        return replace(self, entries=tuple(entry for entry in self.entries if entry.fleet == fleet))
+        entries = tuple(entry for entry in self.entries if entry.fleet == fleet)
+        return replace(self, entries=entries, fleets=(fleet,))
 
     def of_year(self, year: int) -> TripFiles:
         return self.among(fleet_months(date(year, 1, 1), date(year, 12, 1)))
@@ -120,8 +133,7 @@ class TripFiles:
 
     def among(self, months: Iterable[FleetMonth]) -> TripFiles:
         wanted = frozenset(months) if self.wanted is None else self.wanted.intersection(months)
-        names = wanted | {(fleet, None) for fleet, _ in wanted}
-        entries = tuple(entry for entry in self.entries if (entry.fleet, entry.month) in names)
+        entries = tuple(entry for entry in self.entries if any(map(entry.may_hold, wanted)))
         return replace(self, entries=entries, wanted=wanted)
 
     def readable(self) -> TripFiles:
@@ -142,6 +154,10 @@ class TripFiles:
                 kept.append(entry)
         return replace(self, entries=tuple(kept))
 
+    def lacking(self, column: str) -> TripFiles:
+        """Only the files without that unified column."""
+        return replace(self, entries=tuple(entry for entry in self._opened() if not entry.has(column)))
+
     def may_hold(self, month: FleetMonth) -> bool:
         """Whether the selection has that month's own file or its fleet's stacked table."""
         return bool(self.among([month]))
@@ -149,10 +165,20 @@ class TripFiles:
     def months(self) -> list[FleetMonth]:
         """The fleet-months present. A readable stacked table is scanned once, for its month column."""
         stacked = replace(self, entries=tuple(entry for entry in self.entries if not entry.month)).readable()
-        found = {FleetMonth(entry.fleet, entry.month) for entry in self.entries if entry.month}
+        found = set(self.named_months())
         found.update(*map_concurrently(self.spark, _Entry.stacked_months, stacked.entries))
         return sorted(found if self.wanted is None else found & self.wanted)
 
+    def named_months(self) -> list[FleetMonth]:
+        """The fleet-months that have a file of their own, even an empty one."""
+        return [FleetMonth(entry.fleet, entry.month) for entry in self.entries if entry.month]
+
+    def expected_months(self) -> list[FleetMonth]:
+        """Every selected fleet in every selected month from the first to the last that is present."""
+        present = [month for _, month in self.months()]
+        span = fleet_months(min(present), max(present), self.fleets) if present else []
+        return [file for file in span if self.wanted is None or file in self.wanted]
+
     def months_table(self) -> DataFrame:
         return small_table(self.spark, self.months(), FILE_KEY)
 
@@ -188,6 +214,8 @@ class TripFiles:
         raw = self.spark.read.schema(first.schema).parquet(*(str(entry.path) for entry in group))
         if first.month:
             return raw.withColumn("source_month", month_in_file_name())
+        if first.replaced_months:
+            raw = raw.filter(~F.col("source_month").isin(sorted(first.replaced_months)))
         if self.wanted is None:
             return raw
         months = sorted(month for fleet, month in self.wanted if fleet == first.fleet)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -26,6 +26,7 @@ class FinishedFile(NamedTuple):
 
     run: int
     issued_at: datetime | None
+    has_surcharge: bool = True
 
 
 def assign_output(flagged: DataFrame) -> DataFrame:
@@ -55,9 +56,9 @@ class TripStore:
 
     def finished(self) -> dict[FleetMonth, FinishedFile]:
         finished = {}
-        for name, (run, issued_at) in self.table.manifest().notes.items():
+        for name, (run, issued_at, *columns) in self.table.manifest().notes.items():
             fleet, month = name.split("/")
-            version = FinishedFile(run, issued_at and datetime.fromisoformat(issued_at))
+            version = FinishedFile(run, issued_at and datetime.fromisoformat(issued_at), *columns)
             finished[FleetMonth(fleet, date.fromisoformat(month))] = version
         return finished
 
@@ -69,7 +70,13 @@ class TripStore:
         """Write both outputs, still hidden from readers, and return the number of the load."""
         return self.table.stage(assign_output(flagged))
 
-    def finish(self, load: int, files: Mapping[FleetMonth, datetime | None], run: int | None = None) -> None:
+    def finish(
+        self,
+        load: int,
+        files: Mapping[FleetMonth, datetime | None],
+        run: int | None = None,
+        without_surcharge: Collection[FleetMonth] = (),
+    ) -> None:
         """Record a staged load as the whole content of ``files``, each with its time of publication.
 
         ``run`` is the scheduler's number for the job, if it has one; otherwise the load's is noted.
@@ -78,5 +85,8 @@ class TripStore:
         self.table.commit(
             load,
             replaces=[partition_name(output, *file) for file in files for output in (CLEAN, AUDIT)],
-            notes={partition_name(*file): [run, at and at.isoformat()] for file, at in files.items()},
+            notes={
+                partition_name(*file): [run, at and at.isoformat(), file not in without_surcharge]
+                for file, at in files.items()
+            },
         )
