@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     NOON,
@@ -11,15 +12,17 @@ from tests.support import (
     rows,
     table,
     trip,
+    trips_table,
     weather_table,
     write_parquet,
     write_raw_trips,
     zone_set,
 )
 from tollscope import cli
-from tollscope.schemas import WEATHER_REPLY, ZONE
+from tollscope.schemas import TRIP, WEATHER_REPLY, ZONE
 from tollscope.streaming.cleaning import CleanAndAudit, DistinctTrips, GhostBursts
-from tollscope.streaming.feeds import reply_feed, trip_feed
+from tollscope.streaming.feeds import reply_feed
+from tollscope.streaming.intake import TripIntake, follow_landing
 from tollscope.streaming.monitors import DailyDemand, HourlyCompliance, SlidingSpeed
 from tollscope.streaming.weather import PrecipitationUpsert
 
@@ -36,17 +39,22 @@ class Site:
         for fleet in ("yellow", "green"):
             (self.landing / fleet).mkdir(parents=True)
 
-    def land(self, month, trips, fleet="yellow"):
-        write_raw_trips(self.landing / fleet / f"{fleet}_tripdata_2025-{month:02d}.parquet", trips)
+    def land(self, month, trips, fleet="yellow", columns=TRIP):
+        path = self.landing / fleet / f"{fleet}_tripdata_2025-{month:02d}.parquet"
+        write_raw_trips(path, trips, columns)
+        return path
 
-    def run(self, job_type, *inputs, feed=trip_feed):
+    def run(self, job_type, *inputs):
         job = job_type(self.spark, str(self.job), *inputs)
-        job.catch_up(feed(self.spark, str(self.landing)))
+        if job_type is PrecipitationUpsert:
+            job.catch_up(reply_feed(self.spark, str(self.landing)))
+        else:
+            follow_landing(job, str(self.landing), state_partitions=2)
         return job
 
-    def forget_last_batch(self):
+    def forget_last_batch(self, progress="progress"):
         """As if the job had stopped after writing a batch but before noting that it was done."""
-        last = max(self.job.glob("progress/commits/[0-9]*"))
+        last = max(self.job.glob(f"{progress}/commits/[0-9]*"))
         last.unlink()
         last.with_name(f".{last.name}.crc").unlink()
 
@@ -69,6 +77,32 @@ def test_cleaning_writes_both_outputs_exactly_once(site):
     assert rows(job.result(), "taxi_type", "source_month") == [green, yellow, yellow]
 
 
+def test_drifted_and_damaged_files_do_not_stop_a_stream(spark, site):
+    site.land(1, [trip()])
+    site.run(CleanAndAudit)
+    site.land(2, [trip(pickup_location_id=7.0)], columns=TRIP | {"pickup_location_id": "double"})
+    # March and April are damaged on purpose: one wholly, one only ahead of its intact footer.
+    march, april = site.land(3, []), site.land(4, [trip()] * 3)
+    march.write_text("not Parquet")
+    april.write_bytes(b"PAR1" + b"\xff" * 200 + april.read_bytes()[204:])
+    site.land(5, [trip()])
+    site.run(CleanAndAudit)
+    site.forget_last_batch("intake/progress")
+    stored = rows(site.run(CleanAndAudit).clean_trips(), "source_month", "pickup_location_id")
+    assert [(month.month, zone) for month, zone in stored] == [(1, 1), (2, 7), (5, 1)]
+    assert TripIntake(spark, str(site.job / "intake")).rejected_files() == [f"file:{march}", f"file:{april}"]
+
+
+def test_a_batch_with_over_a_hundred_thousand_pickup_days_is_stored_in_full(spark, site):
+    days = F.explode(F.sequence(F.lit(date(1600, 1, 1)), F.lit(date(1600, 1, 1) + timedelta(100_000))))
+    trips = trips_table(spark, [trip()]).withColumn("day", days)
+    batch = trips.withColumn("pickup_datetime", F.col("day").cast("timestamp_ntz")).select(*TRIP)
+    job = DistinctTrips(spark, str(site.job))
+    for batch_id in (0, 1):
+        job.apply(batch, batch_id)
+    assert job.result().count() == 100_001
+
+
 def test_repeats_are_dropped_however_late_they_come(site):
     records = [*map(trip, (NOON, None, FAR_FUTURE, datetime.min)), trip(tip_amount=None), trip(tip_amount=0)]
     site.land(1, records * 2)
@@ -107,6 +141,14 @@ def test_a_future_dated_trip_pushes_no_late_trip_out(spark, site):
         (FAR_FUTURE, "entering", 1, 1, 0, 100.0),
     ]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert {path.name for path in site.job.glob("progress/state/0/[0-9]*")} == {"0", "1"}
+
+
+def test_a_batch_rewrites_only_the_months_that_it_touches(spark, site):
+    for month in (3, 4):
+        site.land(month, [trip(NOON.replace(month=month))])
+        job = site.run(HourlyCompliance, zone_set(spark, 2))
+    assert job.table.manifest().partitions == {"2025-03-01": [1], "2025-04-01": [2]}
 
 
 def test_a_trip_counts_in_the_four_windows_that_hold_its_end(spark, site):
@@ -135,14 +177,14 @@ def test_demand_keeps_unknown_boroughs_and_days_without_weather(spark, site):
 def test_newer_weather_wins_and_gaps_erase_nothing(site):
     def land(name, *replies):
         write_parquet(site.landing / f"{name}.parquet", list(replies), WEATHER_REPLY)
-        return site.run(PrecipitationUpsert, feed=reply_feed)
+        return site.run(PrecipitationUpsert)
 
     land("first", reply(5, body([("2025-01-01", 5), ("2025-01-02", 5), ("2025-02-01", 5)])))
     older = reply(9, body([("2025-01-01", 1)]), NOON - timedelta(days=1))
     newer = reply(1, body([("2025-01-01", None), ("2025-01-02", 7)]), NOON + timedelta(days=1))
     land("second", older, newer, reply(2, "<html>Busy</html>"))
     site.forget_last_batch()
-    job = site.run(PrecipitationUpsert, feed=reply_feed)
+    job = site.run(PrecipitationUpsert)
     assert rows(job.result(), "date", "precipitation_mm", "response_id") == [
         (date(2025, 1, 1), 5.0, 5),
         (date(2025, 1, 2), 7.0, 1),

@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollscope.functions.clock import month_start
 from tollscope.functions.trips import pickup_date
 from tollscope.operators.bursts import BURST, BURST_KEY, burst_fragments, join_bursts
 from tollscope.operators.ghosts import flag_ghosts
-from tollscope.runtime import broadcast_if_small, checkpoint, collect_small
+from tollscope.runtime import broadcast_if_small, checkpoint
 from tollscope.schemas import FILE_KEY, RULE_FLAGS, TRIP, ddl
 from tollscope.sources.manifest_table import ManifestTable
 from tollscope.sources.trip_store import AUDIT, CLEAN, OUTPUT, STORED_TRIP, assign_output
-from tollscope.streaming.job import LAST_BATCH, StreamJob, has_batch
+from tollscope.streaming.job import LAST_BATCH, StreamJob, filing_month, has_batch
 
 # The day under which records without a pickup time are filed.
 UNTIMED = date(1970, 1, 1)
@@ -49,8 +48,8 @@ class DistinctTrips(StreamJob):
     """Stores each record once, however much later its copies arrive.
 
     The table is its own memory; a state store would have to hold every trip a second time. Copies share
-    their pickup day. The table is partitioned by month and sorted by day, so a batch reads back only the
-    days that it has trips for.
+    their pickup day. The table is partitioned by month and sorted by day, so a batch reads back, of each
+    month that it has trips for, only the span of their days.
     """
 
     @cached_property
@@ -65,18 +64,19 @@ class DistinctTrips(StreamJob):
         if has_batch(self.table, batch_id):
             return
         day = F.coalesce(pickup_date(), F.lit(UNTIMED))
-        filing = {"day": F.unix_date(day), "month": month_start(day).cast("string")}
+        filing = {"day": F.unix_date(day), "month": filing_month(day).cast("string")}
         records = checkpoint(batch.distinct().withColumns(filing))
-        month_of_day = dict(collect_small(records.select(*filing).distinct(), "pickup days"))
-        new = self._unseen(records, month_of_day).hint("rebalance", "month")
+        spans = records.groupBy("month").agg(F.min("day"), F.max("day")).collect()
+        days = {month: f"day BETWEEN {first} AND {last}" for month, first, last in spans}
+        new = self._unseen(records, days).hint("rebalance", "month")
         load = self.table.stage(new.sortWithinPartitions("month", "day"))
-        self.table.commit(load, extends=set(month_of_day.values()), notes={LAST_BATCH: batch_id})
+        self.table.commit(load, extends=days, notes={LAST_BATCH: batch_id})
 
-    def _unseen(self, records: DataFrame, month_of_day: dict[int, str]) -> DataFrame:
-        months = self.table.manifest().partitions.keys() & month_of_day.values()
+    def _unseen(self, records: DataFrame, days: dict[str, str]) -> DataFrame:
+        months = self.table.manifest().partitions.keys() & days.keys()
         if not months:
             return records
-        revisited = F.col("day").isin([day for day, month in month_of_day.items() if month in months])
+        revisited = F.expr(" OR ".join(days[month] for month in sorted(months)))
         suspects, stored = records.filter(revisited), self.table.read(months).filter(revisited)
         # Stored rows are narrowed by hash before whole records are compared, so that a batch of ordinary
         # size does not shuffle them.
@@ -107,7 +107,7 @@ class GhostBursts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self.table, batch_id):
             return
-        fragments = burst_fragments(batch).withColumn("month", month_start("first_pickup"))
+        fragments = burst_fragments(batch).withColumn("month", filing_month("first_pickup"))
         self.table.merge(fragments, partial(join_bursts, within=["month"]), {LAST_BATCH: batch_id})
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:

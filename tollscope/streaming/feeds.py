@@ -7,37 +7,41 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tollscope.operators.unify import unify_trips
-from tollscope.schemas import RAW_NAMES, TRIP, WEATHER_REPLY, ddl
+from tollscope.schemas import WEATHER_REPLY, ddl
 from tollscope.settings import FLEETS
-from tollscope.sources.trip_files import month_in_file_name
 
+# The fixed layout of Spark's source of whole files. Content that is not selected is not read.
+WHOLE_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+FILES_PER_BATCH = 1000
 
-def trip_feed(
+
+def trip_file_feed(
     spark: SparkSession, landing: str, fleets: Sequence[str] = FLEETS, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Unified trips from the raw Parquet files that land anywhere under ``<landing>/<fleet>/``.
-
-    A row's month is its ``source_month`` column or, failing that, the month in its file's name.
-    """
+    """``taxi_type`` and ``path`` of the files that land anywhere under ``<landing>/<fleet>/``."""
     streams = []
     for fleet in fleets:
-        columns = {RAW_NAMES[fleet].get(name, name): data_type for name, data_type in TRIP.items()}
-        raw = _files(spark, f"{landing}/{fleet}", columns | {"source_month": "date"}, files_per_batch)
-        dated = raw.withColumn("source_month", F.coalesce("source_month", month_in_file_name()))
-        streams.append(unify_trips(dated, fleet))
+        reader = _reader(spark, WHOLE_FILE, files_per_batch or FILES_PER_BATCH).format("binaryFile")
+        streams.append(reader.load(f"{landing}/{fleet}").select(F.lit(fleet).alias("taxi_type"), "path"))
     return reduce(DataFrame.unionByName, streams)
 
 
 def reply_feed(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Weather replies from the Parquet files that land anywhere under ``landing``."""
-    return _files(spark, landing, WEATHER_REPLY, files_per_batch)
+    return parquet_feed(spark, landing, WEATHER_REPLY, files_per_batch)
+
+
+def parquet_feed(
+    spark: SparkSession, folder: str, columns: Mapping[str, str], files_per_batch: int | None = None
+) -> DataFrame:
+    return _reader(spark, columns, files_per_batch).parquet(folder)
 
 
-def _files(spark: SparkSession, folder: str, columns: Mapping[str, str], per_batch: int | None) -> DataFrame:
+def _reader(spark: SparkSession, columns: Mapping[str, str], per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
     if per_batch:
         reader = reader.option("maxFilesPerTrigger", per_batch)
     # A file that is moved in keeps its old modification time, and by default Spark would ignore it.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return reader.option("maxFileAge", "36500d")

@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tollscope.functions import ColumnOrName
+from tollscope.functions.clock import month_start
 from tollscope.settings import DEFAULTS, Settings
 from tollscope.sources.manifest_table import ManifestTable
 
 LAST_BATCH = "last_batch"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Times outside these months are filed with the nearer of the two, however many there are.
+FIRST_MONTH = date(1970, 1, 1)
+LAST_MONTH = date(2099, 12, 1)
 
 
 class StreamJob(ABC):
@@ -21,14 +30,29 @@ class StreamJob(ABC):
         self.path = path
         self.settings = settings
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process ``feed`` at an interval such as ``"1 minute"``, or else only what has landed so far."""
+    def start(
+        self, feed: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process ``feed`` at an interval such as ``"1 minute"``, or else only what has landed so far.
+
+        A job keeps for good the ``state_partitions`` of its first start; by default, the session's shuffle
+        partitions. Each costs a file per batch, and a monitor's state has only a row per time slot.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self._writer(feed).trigger(**trigger).start(checkpointLocation=f"{self.path}/progress")
+        writer = self._writer(feed).trigger(**trigger).option("checkpointLocation", f"{self.path}/progress")
+        if state_partitions is None:
+            return writer.start()
+        # A query has no option for this; it copies the session's setting at the moment it starts.
+        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, state_partitions)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
-    def catch_up(self, feed: DataFrame) -> None:
+    def catch_up(self, feed: DataFrame, state_partitions: int | None = None) -> None:
         """Process what has landed since the last run, then stop."""
-        query = self.start(feed)
+        query = self.start(feed, state_partitions=state_partitions)
         try:
             query.awaitTermination()
         finally:
@@ -46,3 +70,8 @@ class StreamJob(ABC):
 def has_batch(table: ManifestTable, batch_id: int) -> bool:
     """Whether a batch is a replay: Spark repeats one that it was stopped in the middle of."""
     return batch_id <= table.manifest().notes.get(LAST_BATCH, -1)
+
+
+def filing_month(time: ColumnOrName) -> Column:
+    """The partition that a time belongs in. Wild dates cannot give a table unboundedly many of them."""
+    return F.least(F.greatest(month_start(time), F.lit(FIRST_MONTH)), F.lit(LAST_MONTH))

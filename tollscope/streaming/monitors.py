@@ -8,7 +8,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tollscope.operators.compliance import hourly_compliance
 from tollscope.operators.rain import demand_by_borough, with_rain
@@ -16,45 +16,31 @@ from tollscope.operators.speed import sliding_speed, toll_traffic
 from tollscope.operators.zone_set import ZoneSet
 from tollscope.settings import DEFAULTS, Settings
 from tollscope.sources.manifest_table import ManifestTable
-from tollscope.streaming.job import StreamJob
-
-# The state has a row per time slot, however many trips there are: scan tasks aggregate before the
-# shuffle. Each state partition costs a file per batch, so there are only a few.
-STATE_PARTITIONS = 4
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from tollscope.streaming.job import StreamJob, filing_month
 
 
 class Monitor(StreamJob):
-    """An aggregation in update mode. The first key is a time, by whose year the table is partitioned."""
+    """An aggregation in update mode. The first key is a time; a batch rewrites only its months."""
 
     key: ClassVar[dict[str, str]]
     measures: ClassVar[dict[str, str]]
 
     @cached_property
     def table(self) -> ManifestTable:
-        columns = self.key | self.measures | {"batch_id": "bigint", "year": "int"}
-        return ManifestTable(self.spark, f"{self.path}/result", columns, ["year"])
-
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A query takes its number of state partitions from the session at the moment it starts.
-        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, STATE_PARTITIONS)
-        try:
-            return super().start(feed, every)
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
+        columns = self.key | self.measures | {"batch_id": "bigint", "month": "date"}
+        return ManifestTable(self.spark, f"{self.path}/result", columns, ["month"])
 
     def result(self) -> DataFrame:
         return self.table.read().select(*self.key, *self.measures)
 
     def apply(self, updated: DataFrame, batch_id: int) -> None:
         """Upsert the rows that a batch changed. They hold totals, so a replay writes the same again."""
-        year = F.year(next(iter(self.key)))
-        self.table.merge(updated.withColumns({"batch_id": F.lit(batch_id), "year": year}), self._newest)
+        month = filing_month(next(iter(self.key)))
+        self.table.merge(updated.withColumns({"batch_id": F.lit(batch_id), "month": month}), self._newest)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max(F.struct("batch_id", *self.measures)).alias("newest")
-        return rows.groupBy("year", *self.key).agg(newest).select("year", *self.key, "newest.*")
+        return rows.groupBy("month", *self.key).agg(newest).select("month", *self.key, "newest.*")
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         return self._aggregate(feed).writeStream.outputMode("update").foreachBatch(self.apply)

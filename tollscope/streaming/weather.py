@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollscope.functions.clock import month_start
 from tollscope.operators.weather_replies import REJECTED, check_replies, latest_readings, reply_days
 from tollscope.runtime import checkpoint
 from tollscope.schemas import WEATHER_REPLY
 from tollscope.sources.manifest_table import ManifestTable
-from tollscope.streaming.job import LAST_BATCH, StreamJob, has_batch
+from tollscope.streaming.job import LAST_BATCH, StreamJob, filing_month, has_batch
 
 READING = {
     "site_id": "bigint",
@@ -56,4 +55,4 @@ class PrecipitationUpsert(StreamJob):
 
 
 def _latest(readings: DataFrame) -> DataFrame:
-    return latest_readings(readings, ["precipitation_mm"]).withColumn("month", month_start("date"))
+    return latest_readings(readings, ["precipitation_mm"]).withColumn("month", filing_month("date"))
