@@ -6,45 +6,60 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollscope.functions.clock import hour_start, seconds_between
+from tollscope.runtime import broadcast_if_small, checkpoint
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 
+# An hour carries up to sixty levels, so fewer rows than usual fit a broadcast.
+MAX_BROADCAST_HOURS = 100_000
+
 
 def trips_under_way(traffic: DataFrame) -> DataFrame:
     """Per wall-clock hour: the trips under way in it, their mean number and their peak.
 
     ``traffic`` needs ``pickup_datetime`` and positive ``seconds``. A trip counts from its pickup up
     to, but not at, its drop-off. The peak is the highest running sum of +1 at starts and -1 at ends.
-    That sum is taken within each minute first and then across the hour's minutes, so that a rush hour
-    is spread over sixty tasks.
+    Totals per minute give everything else, and the level at each minute's end. Single instants are then
+    swept only in the minutes whose starts could lift the level above the best of those.
     """
+    events = _hourly_events(traffic).withColumn("minute", F.floor(F.col("instant") / MINUTE).cast("int"))
+    hours = checkpoint(_hours_from_minutes(events))
+    doubtful = hours.filter(F.size("level_before") > 0).select("hour_start", "level_before")
     instants = (
-        _hourly_events(traffic)
-        .groupBy("hour_start", "instant")
-        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("trips"))
-        .withColumn("minute", F.floor(F.col("instant") / MINUTE))
+        events.join(broadcast_if_small(doubtful, MAX_BROADCAST_HOURS), "hour_start")
+        .withColumn("carried", F.col("level_before")[F.col("minute")])
+        .filter(F.col("carried").isNotNull())
+        .groupBy("hour_start", "minute", "carried", "instant")
+        .agg(F.sum("step").alias("step"))
     )
     within_minute = Window.partitionBy("hour_start", "minute").orderBy("instant")
-    minutes = (
-        instants.withColumn("level", F.sum("step").over(within_minute))
-        .groupBy("hour_start", "minute")
-        .agg(
-            F.sum("trips").alias("trips"),
-            F.sum("step").alias("step"),
-            F.max("level").alias("rise"),
-            F.sum(-F.col("step") * F.col("instant").cast("double")).alias("microseconds"),
-        )
+    level = F.col("carried") + F.sum("step").over(within_minute)
+    swept = instants.withColumn("level", level).groupBy("hour_start").agg(F.max("level").alias("swept_peak"))
+    peak = F.greatest("known_peak", "swept_peak").alias("peak_under_way")
+    return hours.join(swept, "hour_start", "left").select("hour_start", "trips", "avg_under_way", peak)
+
+
+def _hours_from_minutes(events: DataFrame) -> DataFrame:
+    """``level_before`` maps each minute that may hold a higher peak to the level that it begins with."""
+    minutes = events.groupBy("hour_start", "minute").agg(
+        F.count_if(F.col("step") > 0).alias("trips"),
+        F.sum("step").alias("step"),
+        F.sum(-F.col("step") * F.col("instant").cast("double")).alias("microseconds"),
     )
-    carried = F.sum("step").over(Window.partitionBy("hour_start").orderBy("minute")) - F.col("step")
+    hour = Window.partitionBy("hour_start")
+    levels = minutes.withColumn("level", F.sum("step").over(hour.orderBy("minute")))
+    before = F.col("level") - F.col("step")
+    doubtful = F.when(before + F.col("trips") > F.max("level").over(hour), F.struct("minute", before))
     return (
-        minutes.withColumn("peak", carried + F.col("rise"))
+        levels.withColumn("doubtful", doubtful)
         .groupBy("hour_start")
         .agg(
             F.sum("trips").alias("trips"),
             (F.sum("microseconds") / HOUR).alias("avg_under_way"),
-            F.max("peak").alias("peak_under_way"),
+            F.max("level").alias("known_peak"),
+            F.map_from_entries(F.collect_list("doubtful")).alias("level_before"),
         )
     )
 

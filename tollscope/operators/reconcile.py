@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollscope.functions.numeric import or_zero, sum_money
+from tollscope.operators.bloom import possibly_among
 from tollscope.runtime import broadcast_if_small
-from tollscope.schemas import DELIVERY_KEY, FILE_KEY, ROUTE, SURCHARGE, TRIP
+from tollscope.schemas import DELIVERY_KEY, FILE_KEY, RIDE, SURCHARGE, TRIP
 
 
 def repeated_records(trips: DataFrame) -> DataFrame:
@@ -25,20 +26,18 @@ def repeated_records(trips: DataFrame) -> DataFrame:
 
 
 def match_refunds(trips: DataFrame) -> DataFrame:
-    """Per fleet and vendor: refunds, and how many cancel a charge for the same ride, one to one."""
-    fare = F.col("fare_amount")
+    """Per fleet and vendor: refunds, and how many cancel a charge for the same ride, one to one.
+
+    Refunds are few, so the charges are first narrowed to those that may have one; only these are shuffled.
+    """
+    fare, is_refund = F.col("fare_amount"), F.col("is_refund")
+    # Adding zero turns -0.0 into 0.0.
+    amounts = {"fare": F.abs(fare), "surcharge": F.signum(fare) * or_zero(SURCHARGE) + 0.0}
+    records = trips.filter(fare != 0).withColumns(amounts | {"is_refund": fare < 0})
     rides = (
-        trips.filter(fare != 0)
-        .groupBy(
-            "taxi_type",
-            "vendor_id",
-            "pickup_datetime",
-            "dropoff_datetime",
-            *ROUTE,
-            F.abs(fare).alias("fare"),
-            (F.signum(fare) * or_zero(SURCHARGE)).alias("surcharge"),
-        )
-        .agg(F.count_if(fare < 0).alias("refunds"), F.count_if(fare > 0).alias("charges"))
+        possibly_among(records, records.filter(is_refund), [*RIDE, *amounts])
+        .groupBy(*RIDE, *amounts)
+        .agg(F.count_if(is_refund).alias("refunds"), F.count_if(~is_refund).alias("charges"))
         .filter(F.col("refunds") > 0)
     )
     pairs = F.least("refunds", "charges")

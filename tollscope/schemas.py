@@ -36,6 +36,9 @@ RAW_NAMES = {
 
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 
+# What a charge and its refund have in common, beside their opposite amounts.
+RIDE = ("taxi_type", "vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE)
+
 # A monthly file, and one published version of it.
 FILE_KEY = {"taxi_type": "string", "source_month": "date"}
 DELIVERY_KEY = FILE_KEY | {"issued_at": "timestamp_ntz"}
