@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import data_dir, plan_of
-from tollscope.queries import cleaning, compliance, data_quality, fleets, rain, speed
+from tollscope.operators.bloom import possibly_among
+from tollscope.queries import cleaning, compliance, data_quality, fleets, rain, reports, speed
 from tollscope.runtime import broadcast_if_small, checkpoint_folder, collect_small
 
 
@@ -15,12 +16,10 @@ from tollscope.runtime import broadcast_if_small, checkpoint_folder, collect_sma
     [
         cleaning.ghost_bias_on_findings,
         compliance.entering_trip_compliance,
-        data_quality.refund_matching,
         fleets.revenue_with_imputed_december,
         rain.demand_weather_regression,
         speed.speed_before_after,
         speed.speed_change_bootstrap,
-        speed.toll_trips_under_way,
     ],
 )
 def test_trips_are_scanned_once_without_python_or_cross_joins(spark, query):
@@ -29,6 +28,50 @@ def test_trips_are_scanned_once_without_python_or_cross_joins(spark, query):
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)
 
 
+def steps_run_by(spark, query):
+    """The nodes of the final plans of all that a query runs, from Spark's own record of executions."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    spark.range(1).collect()
+    last = executions().last().executionId()
+    query(spark, data_dir("sf0.001")).collect()
+    newest_first = executions().reverseIterator()
+    while (execution := newest_first.next()).executionId() > last:
+        tree, *nodes = execution.physicalPlanDescription().split("\n\n")
+        final = tuple(re.findall(r"\(\d+\)", tree.partition("== Initial Plan ==")[0]))
+        yield from (node for node in nodes if node.lstrip().startswith(final))
+
+
+@pytest.mark.parametrize(
+    ("query", "location"),
+    [
+        (reports.phased_audit_run, "output=clean|output=audit"),
+        (reports.dashboard_tables, "yellow_tripdata"),
+        (data_quality.refund_matching, "yellow_tripdata"),
+        (speed.toll_trips_under_way, "yellow_tripdata"),
+    ],
+)
+def test_jobs_of_several_steps_scan_the_trips_twice(spark, query, location):
+    plans = "\n".join(steps_run_by(spark, query))
+    assert len(re.findall(f"Location: .*({location})", plans)) == 2
+    assert not re.search("Python|CartesianProduct|NestedLoop", plans)
+
+
+@pytest.mark.parametrize("query", [data_quality.refund_matching, speed.toll_trips_under_way])
+def test_trips_are_narrowed_to_candidates_before_any_shuffle(spark, query):
+    above_the_scan = plan_of(query(spark, data_dir("sf0.001"))).partition("FileScan")[0]
+    assert re.findall(r"BroadcastHashJoin|Exchange hash", above_the_scan)[-1] == "BroadcastHashJoin"
+
+
+def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
+    keys = spark.range(100_000).selectExpr("id", "nullif(id % 3, 0) AS part")
+    passed = possibly_among(keys, keys.filter("id % 100 = 0"), keys.columns)
+    assert passed.filter("id % 100 = 0").count() == 1000 <= passed.count() < 1010
+
+
 def test_the_toll_zone_filter_and_the_column_choice_reach_the_scan(spark):
     plan = plan_of(compliance.leakage_by_pickup(spark, data_dir("sf0.001")))
     [(columns, pushed)] = re.findall(r"FileScan parquet \[(pulocationid[^\]]*)\].*PushedFilters: (.*)", plan)

@@ -40,6 +40,7 @@ STATEMENTS = {
     compliance.route_lost_revenue: compliance.ROUTE_LOST_REVENUE_SQL,
     compliance.frequent_unpaid_routes: compliance.FREQUENT_UNPAID_ROUTES_SQL,
     compliance.surcharge_overcharges: compliance.OVERCHARGES_SQL,
+    compliance.vendor_surcharge_settlement: compliance.VENDOR_STATEMENTS_SQL,
     fleets.fleet_comparison: fleets.FLEET_COMPARISON_SQL,
     fleets.fleet_share_totals: fleets.FLEET_SHARE_TOTALS_SQL,
     fleets.fleet_yoy_change: fleets.FLEET_YOY_CHANGE_SQL,
@@ -77,8 +78,10 @@ STATEMENTS = {
     rain.demand_trendline: rain.DEMAND_TRENDLINE_SQL,
     rain.rain_sensitivity_by_zone: rain.RAIN_SENSITIVITY_SQL,
     rain.rain_surcharge_revenue: rain.RAIN_SURCHARGE_REVENUE_SQL,
+    rain.rain_audit_from_replies: rain.RAIN_BY_SITE_SQL,
     reports.yearly_analysis_run: reports.CONTROL_TOTALS_SQL,
     reports.phased_audit_run: reports.EXECUTIVE_SUMMARY_SQL,
+    reports.fleet_audit_briefing: reports.FLEET_BRIEFING_SQL,
     reports.report_from_saved_results: reports.REPORT_HEADLINES_SQL,
 }
 

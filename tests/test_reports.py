@@ -6,14 +6,15 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import rows, trip, trips_table, without, write_raw_trips
+from tests.support import body, reply, rows, trip, trips_table, without, write_parquet, write_raw_trips
 from tollscope import cli
 from tollscope.plans.analysis import Analysis
 from tollscope.plans.december import publish_december
 from tollscope.plans.published import LEAKAGE, RAIN
 from tollscope.plans.report import headline_figures, report_figures
-from tollscope.queries import border, reports
-from tollscope.schemas import SURCHARGE, TRIP, WEATHER
+from tollscope.plans.vendor_bills import VendorBills
+from tollscope.queries import border, compliance, rain, reports, weather
+from tollscope.schemas import DELIVERY_KEY, SURCHARGE, TRIP, WEATHER, WEATHER_REPLY
 from tollscope.settings import DEFAULT_TOLL_ZONE_IDS, DEFAULTS
 from tollscope.sources.data_folder import DataFolder
 from tollscope.sources.results import ResultFolder
@@ -38,8 +39,8 @@ def data(spark, tmp_path):
 
 
 def test_a_rerun_without_weather_or_surcharges_withdraws_those_results(spark, data, tmp_path, caplog):
-    def run():
-        published = reports.yearly_analysis_run(spark, str(data), str(tmp_path / "out"))
+    def run(folder="out"):
+        published = reports.yearly_analysis_run(spark, str(data), str(tmp_path / folder))
         return dict(rows(published, "result", "row_count"))
 
     assert len(run()) == 7
@@ -53,8 +54,9 @@ def test_a_rerun_without_weather_or_surcharges_withdraws_those_results(spark, da
 
     (data / "weather_data_2025.csv").unlink()
     write_raw_trips(data / "yellow_tripdata_2025-03.parquet", TRIPS, without(TRIP, SURCHARGE))
-    emptied = {name for name, count in run().items() if count == 0}
-    assert emptied == {"leakage_audit_results", "weather_trip_correlation", "rain_elasticity_results"}
+    remaining = run()
+    assert len(remaining) == 4 and remaining == run("unused")
+    assert all(json.loads(path.read_text()) == {"withdrawn": True} for path in tmp_path.glob("out/*.json"))
     assert "No leakage audit" in caplog.text and "No rain analysis" in caplog.text
     assert (tmp_path / "out/tip_surcharge_analysis.csv").read_text().splitlines()[1].split(",")[3] == "0.0"
 
@@ -89,6 +91,96 @@ def test_phases_pick_up_what_earlier_runs_stored(spark, data, tmp_path):
         reports.phased_audit_run(spark, str(data), str(output), phases=["charts"])
 
 
+def test_the_report_reads_columns_by_name_and_names_zones(spark, tmp_path):
+    header = "month,yellow_trips,green_trips,total_trips,yellow_pct,green_pct,month_name"
+    (tmp_path / "yellow_green_comparison.csv").write_text(f"{header}\n1,3,1,4,75,25,Jan\n2,5,0,5,100,0,Feb\n")
+    header = "zone,zone_id,dropoff_count,borough,service_zone,zone_type,remark"
+    (tmp_path / "border_effect_data.csv").write_text(f"{header}\nDocks,2,1,North,Core,Other,-\n")
+    leakage = {"top3_missing_locations": [{"location_id": 2, "missing_count": 1500}]}
+    (tmp_path / "leakage_audit_results.json").write_text(json.dumps(leakage))
+    results = ResultFolder(spark, str(tmp_path))
+    assert rows(headline_figures(results), "yellow_trips", "green_trips") == [(8, 1)]
+    assert ("Zone 2: Docks", "1,500") in rows(report_figures(results), "figure", "text")
+
+
+def test_the_summary_names_gaps_and_judges_no_file_without_surcharges(spark, data, tmp_path):
+    def audit():
+        figures = reports.phased_audit_run(
+            spark, str(data), str(tmp_path), settings, ["ingestion", "zone", "report"]
+        )
+        return rows(figures, "compliance_rate", "top_leakage_zones")
+
+    settings = replace(DEFAULTS, last_published_month=2)
+    write_raw_trips(data / "yellow_tripdata_2025-03.parquet", TRIPS, without(TRIP, SURCHARGE))
+    (data / "yellow_tripdata_2025-01.parquet").write_text("damaged on purpose")
+    assert audit() == [(None, None)]
+
+    from_the_docks = [record | {"pickup_location_id": 2} for record in TRIPS]
+    write_raw_trips(data / "green_tripdata_2025-02.parquet", from_the_docks)
+    assert audit() == [(50.0, (2,))]
+    assert (tmp_path / "results/executive_summary.txt").read_text().splitlines()[-5:] == [
+        "Pickup zones with the most unpaid trips: Docks (2)",
+        "",
+        "Missing files: green 2025-01, yellow 2025-02",
+        "Unreadable files: yellow 2025-01",
+        "Files without the surcharge column: yellow 2025-03",
+    ]
+
+
+def test_rain_is_analysed_from_saved_replies_and_then_from_their_cache(spark, data, tmp_path):
+    for name in ("weather_data_2025.csv", "yellow_tripdata_2024-03.parquet"):
+        (data / name).unlink()
+    days = body([("2024-12-31", 90), ("2025-02-01", 1.5), ("2025-03-03", 0.5), ("2025-03-04", 1)])
+    replies = [reply(1, days), reply(2, body([("2025-03-03", None)])) | {"site_id": 2}]
+    write_parquet(data / "weather_responses.parquet", replies, WEATHER_REPLY)
+    output = str(tmp_path / "out")
+    assert [weather.weather_json_rows(spark, str(data), output).count() for _ in range(2)] == [5, 5]
+    expected = [(2, 1, 3, 0.0, 0, None, 0.0, 0.0), (1, 3, 2, 1.5, 2, pytest.approx(1.0), 1.0, 3.0)]
+    assert rows(rain.rain_audit_from_replies(spark, str(data), output)) == expected
+
+    (data / "weather_responses.parquet").unlink()
+    assert rows(rain.rain_audit_from_replies(spark, str(data), output)) == expected
+    cli.main(["audit", str(data), output, "--set", "weather_site=1", "--phase", "1", "rain", "report"])
+    assert "with rain: +1.000" in (tmp_path / "out/results/executive_summary.txt").read_text()
+
+
+def test_the_briefing_adds_earlier_years_to_a_phased_audit(spark, data, tmp_path):
+    for month, count in {"2023-12": 10, "2024-03": 4, "2024-12": 20}.items():
+        trips = [trip(datetime.fromisoformat(f"{month}-02"))] * count
+        write_raw_trips(data / f"yellow_tripdata_{month}.parquet", trips)
+    write_raw_trips(data / "green_tripdata_2025-12.parquet", [trip(trip_distance=0)])
+    reports.phased_audit_run(spark, str(data), str(tmp_path), phases=["ingestion"])
+    (data / "yellow_tripdata_2025-03.parquet").write_text("would fail if it were read again")
+    assert rows(reports.fleet_audit_briefing(spark, str(data), str(tmp_path))) == [
+        ("green", None, False, 0.0, ()),
+        ("yellow", -25.0, True, 17.0, ((1, "Unknown", 1),)),
+    ]
+    text = (tmp_path / "results/fleet_briefing.txt").read_text()
+    assert "Trips in December: 17.0 (imputed as 0.3 * 2023-12 + 0.7 * 2024-12)" in text
+    assert "Trips in the fleet comparison: 3" in text and "yellow 2024-01" in text
+
+
+def test_a_reissue_replaces_the_vendors_statements_and_their_evidence(spark, data, tmp_path):
+    def settle():
+        statements = compliance.vendor_surcharge_settlement(spark, str(data), str(tmp_path))
+        return rows(statements), rows(VendorBills(spark, str(tmp_path)).evidence(), "vendor_id", "tip_amount")
+
+    paid, unpaid, *ghost_and_untolled = TRIPS
+    refunded = [unpaid | {"vendor_id": None, "fare_amount": fare} for fare in (9.0, -9.0)]
+    too_early = trip(datetime(2025, 1, 4, 23, 59), dropoff_location_id=TOLLED)
+    records = [paid, unpaid, unpaid, *ghost_and_untolled, *refunded, too_early]
+    write_raw_trips(data / "yellow_tripdata_2025-03.parquet", records)
+    write_raw_trips(data / "yellow_tripdata_2024-03.parquet", [paid])
+    write_raw_trips(data / "green_tripdata_2025-03.parquet", refunded[:1])
+    march = date(2025, 3, 1)
+    green = ("green", None, march, 1, 1, 0.0, 2.75)
+    assert settle() == ([green, ("yellow", 1, march, 2, 1, 2.5, 2.5)], [(None, 2.0), (1, 2.0)])
+
+    versions = [unpaid | {"issued_at": datetime(2025, 5, 1)}, paid | {"issued_at": datetime(2025, 6, 1)}]
+    write_parquet(data / "trip_reissues.parquet", versions, DELIVERY_KEY | TRIP)
+    assert settle() == ([green, ("yellow", 1, march, 1, 0, 2.5, 0.0)], [(None, 2.0)])
+
+
 def test_imputation_records_its_formula_and_reports_missing_sources(spark, tmp_path, caplog):
     trips = trips_table(spark, [trip(datetime(2023, 12, 1), source_month=date(2023, 12, 1))])
     settings = replace(DEFAULTS, audit_year=2024, december_weights=(1.0,))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollscope import queries
 from tollscope.operators.file_quality import file_status, profile_files
+from tollscope.plans.briefing import FleetBriefing
 from tollscope.plans.deliveries import clean_file
 from tollscope.plans.phased_audit import PHASES, PhasedAudit
 from tollscope.plans.report import headline_figures, report_figures
@@ -27,7 +28,8 @@ from tollscope.sources.results import ResultFolder
 from tollscope.sources.trip_files import fleet_months
 from tollscope.sources.trip_store import TripStore
 from tollscope.streaming.cleaning import CleanAndAudit, DistinctTrips, GhostBursts
-from tollscope.streaming.feeds import reply_feed, trip_feed
+from tollscope.streaming.feeds import reply_feed
+from tollscope.streaming.intake import follow_landing
 from tollscope.streaming.monitors import DailyDemand, HourlyCompliance, SlidingSpeed
 from tollscope.streaming.weather import PrecipitationUpsert
 
@@ -81,7 +83,8 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> D
 
 def _audit(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Audit a year's clean trips, from raw files to executive summary."""
-    return PhasedAudit(DataFolder(spark, args.data), args.output, settings).run(args.phase)
+    audit = FleetBriefing if args.briefing else PhasedAudit
+    return audit(DataFolder(spark, args.data), args.output, settings).run(args.phase)
 
 
 def _clean_file(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -124,10 +127,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
     static = [getattr(DataFolder(spark, args.data), name) for name in inputs]
     job = job_type(spark, args.output, *static, settings)
     if job_type is PrecipitationUpsert:
-        feed = reply_feed(spark, args.landing, args.files_per_batch)
+        job.start(reply_feed(spark, args.landing, args.files_per_batch), args.every).awaitTermination()
     else:
-        feed = trip_feed(spark, args.landing, args.fleet, args.files_per_batch)
-    job.start(feed, args.every).awaitTermination()
+        follow_landing(job, args.landing, args.fleet, args.every, args.files_per_batch, args.state_partitions)
     return job.result()
 
 
@@ -155,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
 
     audit = add("audit", _audit, "data", "output")
     audit.add_argument("--phase", nargs="+", type=_phase, choices=PHASES, default=PHASES, help="or 1 to 5")
+    audit.add_argument("--briefing", action="store_true", help="ingest all years and brief on each fleet")
 
     clean = add("clean-file", _clean_file, "input", "output")
     clean.add_argument("--fleet", required=True, choices=FLEETS)
@@ -172,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--fleet", nargs="+", choices=FLEETS, default=FLEETS)
     stream.add_argument("--every", help='keep running, with a batch at an interval such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--state-partitions", type=int, help="fixed at a job's first start")
     return parser
 
 
@@ -193,6 +197,8 @@ def _setting(assignment: str) -> tuple[str, object]:
     if name not in defaults:
         raise argparse.ArgumentTypeError(f"unknown setting {name!r}; expected one of {', '.join(defaults)}")
     default = defaults[name]
+    if name == "weather_site":
+        return name, int(text)
     if isinstance(default, tuple):
         return name, tuple(map(type(default[0]), text.split(",")))
     return name, date.fromisoformat(text) if isinstance(default, date) else type(default)(text)

@@ -47,8 +47,16 @@ def entering_compliance(
     trips: DataFrame, toll_zone: ZoneSet, zones: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per fleet: the compliance of trips into the toll zone since the toll, and their worst origins."""
+    return fleet_compliance_tally(zones).of(entering_trips(trips, toll_zone, settings))
+
+
+def fleet_compliance_tally(zones: DataFrame) -> Tally:
+    return _pickup_tally("taxi_type").then(lambda counts: _as_fleet_compliance(counts, zones))
+
+
+def _as_fleet_compliance(counts: DataFrame, zones: DataFrame) -> DataFrame:
     totals = totals_with_leaders(
-        _pickup_tally("taxi_type").of(entering_trips(trips, toll_zone, settings)),
+        counts,
         by=["taxi_type"],
         member="location_id",
         score="missing_count",

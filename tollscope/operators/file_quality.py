@@ -11,19 +11,30 @@ from pyspark.sql import functions as F
 from tollscope.functions.clock import month_number
 from tollscope.functions.numeric import percent, sum_money
 from tollscope.functions.trips import has, is_charged, is_paid, pickup_date, surcharge_collected
+from tollscope.operators.tally import Tally, Total
 from tollscope.operators.zone_set import ZoneSet
 from tollscope.schemas import FILE_KEY, SURCHARGE
 
 
 def profile_files(files: DataFrame, trips: DataFrame) -> DataFrame:
-    """Files, rows and the span of pickups per fleet and year. ``files`` lists empty files too."""
-    contents = trips.groupBy(*FILE_KEY).agg(
-        F.count("*").alias("trips"),
-        F.min("pickup_datetime").alias("first_pickup"),
-        F.max("pickup_datetime").alias("last_pickup"),
+    """Files, rows and the span of pickups per fleet and year. ``files`` adds those that have no rows."""
+    return profile_tally(files).of(trips)
+
+
+def profile_tally(files: DataFrame) -> Tally:
+    pickup = F.col("pickup_datetime")
+    return Tally(
+        where=F.lit(True),
+        keys={name: F.col(name) for name in FILE_KEY},
+        counts={"trips": F.lit(True)},
+        totals={"first_pickup": Total(pickup, F.min, F.min), "last_pickup": Total(pickup, F.max, F.max)},
+        finish=lambda contents: _by_year(files, contents),
     )
+
+
+def _by_year(files: DataFrame, contents: DataFrame) -> DataFrame:
     return (
-        files.join(contents, list(FILE_KEY), "left")
+        files.join(contents, list(FILE_KEY), "full")
         .fillna(0, ["trips"])
         .groupBy("taxi_type", F.year("source_month").alias("file_year"))
         .agg(

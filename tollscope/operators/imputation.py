@@ -58,6 +58,30 @@ def impute_december(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
 
 
+def december_totals(trips: DataFrame, files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per fleet: the trips in December's file or, if ``files`` lacks it, their blend and its ``formula``.
+
+    A file counts even if it has no trips. Without one of the source files, the blend is null.
+    """
+    needed = F.col("source_month").isin([*settings.december_sources, settings.december])
+    counts = trips.filter(needed).groupBy(*FILE_KEY).agg(F.count("*").cast("double").alias("trips"))
+    sizes = files.filter(needed).join(counts, list(FILE_KEY), "left").fillna(0, ["trips"])
+    actual = _of_file("trips", settings.december)
+    return (
+        _padded(sizes, "row", 1)
+        .groupBy("taxi_type")
+        .agg(
+            actual.isNull().alias("is_imputed"),
+            F.coalesce(actual, _blend("trips", settings)).alias("december_trips"),
+            F.when(actual.isNull(), blend_formula(settings)).alias("formula"),
+        )
+    )
+
+
+def blend_formula(settings: Settings) -> str:
+    return " + ".join(f"{weight} * {month:%Y-%m}" for month, weight in settings.december_sources.items())
+
+
 def monthly_revenue_estimate(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each fleet's gross surcharge revenue per file of the audit year, with its running total.
 

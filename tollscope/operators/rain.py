@@ -79,6 +79,29 @@ def elasticity_overview(demand: DataFrame, by: Sequence[str] = (), scale: Scale
     return overview.withColumn("interpretation", scale.read("correlation"))
 
 
+def response_by_site(trips: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per ``site_id`` of ``weather``: the audit year's wettest month, and how demand follows its rain."""
+    in_year = F.year("date") == settings.audit_year
+    days = trips.groupBy(pickup_date().alias("date")).agg(F.count("*").alias("trip_count")).filter(in_year)
+    # A year has at most 366 days.
+    matched = weather.filter(in_year).join(F.broadcast(days), "date", "left").repartition("site_id")
+    month, bands = F.month("date"), _bands(settings)
+    monthly_mm = millimetres(F.sum("precipitation_mm").over(Window.partitionBy("site_id", month)))
+    return (
+        matched.withColumn("monthly_mm", monthly_mm)
+        .groupBy("site_id")
+        .agg(
+            F.count("*").alias("weather_days"),
+            F.max_by(month, F.struct("monthly_mm", -month)).alias("wettest_month"),
+            F.max("monthly_mm").alias("wettest_month_mm"),
+            F.count_if(has("trip_count", "precipitation_mm")).alias("matched_days"),
+            _correlation().alias("correlation"),
+            _mean_trips(bands["dry"]).alias("avg_trips_dry"),
+            _mean_trips(bands["rainy"]).alias("avg_trips_rainy"),
+        )
+    )
+
+
 def trendline(demand: DataFrame, points: int = TRENDLINE_POINTS) -> DataFrame:
     """Evenly spaced points on the least-squares line of trips on precipitation; none if there is no line."""
     line = demand.agg(

@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollscope.functions import ColumnOrName
-from tollscope.functions.numeric import sum_money
+from tollscope.functions.numeric import or_zero, sum_cents, sum_money, to_dollars
 from tollscope.functions.trips import has, is_paid, surcharge_collected
+from tollscope.operators.tally import Tally, Total
 from tollscope.schemas import SURCHARGE
 
 
 def revenue_by(trips: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Paying trips per group, and what they paid before and after refunds."""
-    return trips.groupBy(*keys).agg(
-        F.count_if(is_paid()).alias("paid_trips"),
-        sum_money(surcharge_collected()).alias("gross_revenue"),
-        sum_money(SURCHARGE).alias("net_revenue"),
+    sums = [sum_money(dollars).alias(name) for name, dollars in _amounts().items()]
+    return trips.groupBy(*keys).agg(F.count_if(is_paid()).alias("paid_trips"), *sums)
+
+
+def revenue_tally() -> Tally:
+    """The one row of ``revenue_by`` without keys."""
+    return Tally(
+        where=F.lit(True),
+        keys={},
+        counts={"paid_trips": is_paid()},
+        totals={name: Total(dollars, sum_cents, F.sum) for name, dollars in _amounts().items()},
+        finish=lambda cents: cents.withColumns({name: to_dollars(or_zero(name)) for name in _amounts()}),
     )
 
 
 def yearly_revenue(trips: DataFrame) -> DataFrame:
     dated = trips.filter(has("pickup_datetime"))
     return revenue_by(dated, "taxi_type", F.year("pickup_datetime").alias("pickup_year"))
+
+
+def _amounts() -> dict[str, Column]:
+    return {"gross_revenue": surcharge_collected(), "net_revenue": F.col(SURCHARGE)}

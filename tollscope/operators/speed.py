@@ -92,7 +92,15 @@ def speed_by_daypart(traffic: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 def speed_change_grid(traffic: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Both compared quarters per hour and weekday, with the range that their heatmaps share."""
-    cells = _by_week_slot(traffic.filter(in_compared_quarters(settings))).agg(*_quarters(settings))
+    return speed_change_tally(settings).of(traffic)
+
+
+def speed_change_tally(settings: Settings = DEFAULTS) -> Tally:
+    means = _quarter_speeds(settings)
+    return Tally(where=in_compared_quarters(settings), keys=week_slot(), means=means, finish=_with_change)
+
+
+def _with_change(cells: DataFrame) -> DataFrame:
     week = Window.partitionBy()  # At most 168 rows.
     return cells.withColumns(
         {
@@ -178,8 +186,12 @@ def _by_week_slot(traffic: DataFrame) -> GroupedData:
     return traffic.groupBy(*named(week_slot()))
 
 
-def _quarters(settings: Settings) -> list[Column]:
-    return [
-        F.avg(F.when(picked_up_during(period), F.col("speed_mph"))).alias(f"{name}_mph")
+def _quarter_speeds(settings: Settings) -> dict[str, Column]:
+    return {
+        f"{name}_mph": F.when(picked_up_during(period), F.col("speed_mph"))
         for name, period in ((BEFORE, settings.quarter_before), (AFTER, settings.quarter_after))
-    ]
+    }
+
+
+def _quarters(settings: Settings) -> list[Column]:
+    return [F.avg(speed).alias(name) for name, speed in _quarter_speeds(settings).items()]

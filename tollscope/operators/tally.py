@@ -4,26 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollscope.functions.numeric import or_zero
 from tollscope.runtime import checkpoint
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+class Total(NamedTuple):
+    """An ``aggregate`` of ``value`` whose results for parts of a group can be put together by ``merge``."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column], Column]
+
+
 @dataclass(frozen=True, eq=False)
 class Tally:
     """Of the trips ``where`` a test holds, per ``keys``: how many pass each of ``counts``, and ``means``.
 
-    ``finish`` turns those figures into the result table.
+    ``finish`` turns those figures, and any other ``totals``, into the result table.
     """
 
     where: Column
     keys: Mapping[str, Column]
     counts: Mapping[str, Column] = field(default_factory=dict)
     means: Mapping[str, Column] = field(default_factory=dict)
+    totals: Mapping[str, Total] = field(default_factory=dict)
     finish: Step = lambda figures: figures
 
     def only(self, test: Column) -> Tally:
@@ -36,7 +47,8 @@ class Tally:
         groups = trips.filter(self.where).groupBy(*named(self.keys))
         counts = [F.count_if(test).alias(name) for name, test in self.counts.items()]
         means = [F.avg(value).alias(name) for name, value in self.means.items()]
-        return self.finish(groups.agg(*counts, *means))
+        totals = [total.aggregate(total.value).alias(name) for name, total in self.totals.items()]
+        return self.finish(groups.agg(*counts, *means, *totals))
 
 
 def tally_together(trips: DataFrame, tallies: Sequence[Tally]) -> list[DataFrame]:
@@ -64,10 +76,12 @@ def _partial_sums(tally: Tally) -> Column:
     for name, value in tally.means.items():
         counted = F.when(tally.where, value)
         sums |= {f"{name}_sum": F.sum(counted), f"{name}_count": F.count(counted)}
+    sums |= {name: total.aggregate(F.when(tally.where, total.value)) for name, total in tally.totals.items()}
     return F.struct(*named(sums))
 
 
 def _roll_up(tally: Tally, sums: DataFrame) -> DataFrame:
-    counts = [F.sum(name).alias(name) for name in tally.counts]
+    counts = [or_zero(F.sum(name)).alias(name) for name in tally.counts]
     means = [F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in tally.means]
-    return tally.finish(sums.filter("tallied > 0").groupBy(*tally.keys).agg(*counts, *means))
+    totals = [total.merge(F.col(name)).alias(name) for name, total in tally.totals.items()]
+    return tally.finish(sums.filter("tallied > 0").groupBy(*tally.keys).agg(*counts, *means, *totals))

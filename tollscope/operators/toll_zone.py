@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollscope.functions.trips import direction, since_toll, surcharge_status
@@ -26,9 +26,12 @@ def toll_trips(trips: DataFrame, toll_zone: ZoneSet) -> DataFrame:
 
 def entering_trips(trips: DataFrame, toll_zone: ZoneSet, settings: Settings = DEFAULTS) -> DataFrame:
     """The trips that have driven into the toll zone since the toll began."""
-    return locate_trips(trips.filter(since_toll(settings)), toll_zone).filter(
-        F.col("ends_inside") & ~F.col("starts_inside")
-    )
+    return locate_trips(trips, toll_zone).filter(is_entering(settings))
+
+
+def is_entering(settings: Settings = DEFAULTS) -> Column:
+    """The test of ``entering_trips``, for trips that have been located."""
+    return since_toll(settings) & F.col("ends_inside") & ~F.col("starts_inside")
 
 
 def with_zone_type(rows: DataFrame, toll_zone: ZoneSet, id_column: str = "zone_id") -> DataFrame:

@@ -52,16 +52,18 @@ def share_totals(volumes: DataFrame) -> DataFrame:
 
 def first_quarter_change(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each fleet's trips in the first quarter of the base year and of the audit year."""
+    return first_quarter_tally(settings).of(trips)
+
+
+def first_quarter_tally(settings: Settings = DEFAULTS) -> Tally:
     before, after = f"q1_{settings.base_year}_trips", f"q1_{settings.audit_year}_trips"
-    counts = (
-        trips.filter(in_compared_quarters(settings))
-        .groupBy("taxi_type")
-        .agg(
-            F.count_if(picked_up_during(settings.quarter_before)).alias(before),
-            F.count_if(picked_up_during(settings.quarter_after)).alias(after),
-        )
+    quarters = {before: settings.quarter_before, after: settings.quarter_after}
+    return Tally(
+        where=in_compared_quarters(settings),
+        keys={"taxi_type": F.col("taxi_type")},
+        counts={name: picked_up_during(quarter) for name, quarter in quarters.items()},
+        finish=lambda counts: for_every_fleet(counts).withColumn("pct_change", percent_change(before, after)),
     )
-    return for_every_fleet(counts).withColumn("pct_change", percent_change(before, after))
 
 
 def direction_flows(trips: DataFrame, toll_zone: ZoneSet) -> DataFrame:

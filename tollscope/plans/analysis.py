@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from tollscope.operators.tips import NO_SURCHARGE, tip_tally
 from tollscope.operators.toll_zone import locate_trips
 from tollscope.operators.volume import volume_tally
 from tollscope.plans.published import DAILY_DEMAND, DROPOFFS, FLEET_VOLUMES, LEAKAGE, RAIN, SPEEDS, TIPS
+from tollscope.plans.weather_cache import available_weather
 from tollscope.runtime import map_concurrently
 from tollscope.schemas import SURCHARGE
 from tollscope.settings import DEFAULTS, YELLOW, Settings
@@ -95,9 +96,8 @@ class Analysis:
         if LEAKAGE in wanted and self.yellow_files and not self.yellow_files.having(SURCHARGE):
             log.warning("No leakage audit: no trip file has the column %s", SURCHARGE)
             skipped.append(LEAKAGE)
-        if RAIN in wanted and not self.data.has_weather:
-            log.warning("No rain analysis: %s holds no daily weather", self.data.path)
-            skipped += [DAILY_DEMAND, RAIN]
+        if DAILY_DEMAND in wanted and self._weather is None:
+            skipped += wanted & {DAILY_DEMAND, RAIN}
         return skipped
 
     def _publish_from_one_scan(self, results: list[ResultFile]) -> None:
@@ -118,10 +118,11 @@ class Analysis:
             DROPOFFS: lambda: named_dropoff_tally(self.data.toll_zone, self.data.zones),
             SPEEDS: lambda: speed_tally().only(is_toll_traffic(self.settings)),
             TIPS: tip_tally,
-            DAILY_DEMAND: lambda: demand_tally(self._weather()),
+            DAILY_DEMAND: lambda: demand_tally(self._weather),
         }
         return tallies[result]().only(F.col("taxi_type") == YELLOW)
 
-    def _weather(self) -> DataFrame:
-        weather = self.data.weather
-        return weather if self.year is None else weather.filter(F.year("date") == self.year)
+    @cached_property
+    def _weather(self) -> DataFrame | None:
+        weather = available_weather(self.data, str(self.results.path), self.settings)
+        return weather if None in (self.year, weather) else weather.filter(F.year("date") == self.year)

@@ -11,13 +11,14 @@ from tollscope.functions import ColumnOrName, as_column
 from tollscope.functions.numeric import or_zero, percent_change
 from tollscope.functions.verdicts import RAIN_BADGE, RAIN_DASHBOARD
 from tollscope.operators import dropoffs, rain, speed, tips
-from tollscope.operators.file_quality import profile_files
+from tollscope.operators.file_quality import profile_tally
 from tollscope.operators.tally import tally_together
 from tollscope.operators.toll_zone import with_zone_type
 from tollscope.operators.zones import with_zone_columns
+from tollscope.plans.weather_cache import available_weather
 from tollscope.runtime import small_table
-from tollscope.schemas import WEATHER
-from tollscope.settings import DEFAULTS, FLEETS, Settings
+from tollscope.schemas import FILE_KEY, WEATHER
+from tollscope.settings import DEFAULTS, FLEETS, GREEN, YELLOW, Settings
 from tollscope.sources.data_folder import DataFolder
 from tollscope.sources.results import ResultFile, ResultFolder
 
@@ -45,10 +46,11 @@ TABLE_ORDER = {
 def build_dashboard(data: DataFolder, results: ResultFolder, settings: Settings = DEFAULTS) -> DataFrame:
     """Store every table as ``<tab>_<table>.csv``, and return the stored headline figures.
 
-    Trips are read only for the first wave of tables; the others and the headlines derive from those.
+    Trips are scanned twice, by zone and by time; the other tables and the headlines derive from those.
     Without weather, that tab's tables are empty and the status says so.
     """
-    tables = _save(results, _from_trips(data, settings))
+    weather = available_weather(data, str(results.path), settings) or small_table(data.spark, [], WEATHER)
+    tables = _save(results, _from_trips(data, weather, settings))
     tables |= _save(results, _derived(tables, settings))
     return results.save(HEADLINES, reduce(DataFrame.unionByName, _headlines(tables, settings)))
 
@@ -58,28 +60,25 @@ def _save(results: ResultFolder, tables: dict[str, DataFrame]) -> dict[str, Data
     return dict(zip(tables, results.save_all(zip(files, tables.values()))))
 
 
-def _from_trips(data: DataFolder, settings: Settings) -> dict[str, DataFrame]:
+def _from_trips(data: DataFolder, weather: DataFrame, settings: Settings) -> dict[str, DataFrame]:
     files = data.trip_files.of_year(settings.audit_year)
-    this_year = data.yellow_files.of_year(settings.audit_year).read(defaults=tips.NO_SURCHARGE)
-    weather = data.weather if data.has_weather else small_table(data.spark, [], WEATHER)
-    change = with_zone_type(dropoffs.dropoff_change(data.yellow_trips, settings), data.toll_zone)
-    speeds, months, days = tally_together(
-        speed.with_traffic_columns(this_year, data.toll_zone),
-        [
-            speed.speed_tally().only(speed.is_toll_traffic(settings)),
-            tips.tip_tally(),
-            rain.demand_tally(weather.filter(F.year("date") == settings.audit_year)),
-        ],
-    )
-    all_traffic = speed.toll_traffic(data.yellow_trips, data.toll_zone, settings)
-    return {
-        "status_files": profile_files(files.months_table(), files.read()),
-        "map_zones": with_zone_columns(change, data.zones, "zone_id", "zone", "borough"),
-        "flow_speeds": speeds,
-        "flow_before_after": speed.speed_change_grid(all_traffic, settings),
-        "economics_months": months,
-        "weather_days": days,
+    yellow = data.yellow_files.read(defaults=tips.NO_SURCHARGE)
+    green = files.of_fleet(GREEN).read(defaults=tips.NO_SURCHARGE)
+    named_files = small_table(data.spark, files.named_months(), FILE_KEY)
+    is_yellow, this_year = F.col("taxi_type") == YELLOW, F.year("source_month") == settings.audit_year
+    traffic = is_yellow & speed.is_toll_traffic(settings)
+    demand = rain.demand_tally(weather.filter(F.year("date") == settings.audit_year))
+    by_time = {
+        "status_files": profile_tally(named_files).only(this_year),
+        "flow_speeds": speed.speed_tally().only(traffic & this_year),
+        "flow_before_after": speed.speed_change_tally(settings).only(traffic),
+        "economics_months": tips.tip_tally().only(is_yellow & this_year),
+        "weather_days": demand.only(is_yellow & this_year),
     }
+    trips = speed.with_traffic_columns(yellow.unionByName(green), data.toll_zone)
+    tables = dict(zip(by_time, tally_together(trips, list(by_time.values()))))
+    change = with_zone_type(dropoffs.dropoff_change(yellow, settings), data.toll_zone)
+    return tables | {"map_zones": with_zone_columns(change, data.zones, "zone_id", "zone", "borough")}
 
 
 def _derived(tables: dict[str, DataFrame], settings: Settings) -> dict[str, DataFrame]:

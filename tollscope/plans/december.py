@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollscope.operators.imputation import impute_december
+from tollscope.operators.imputation import blend_formula, impute_december
 from tollscope.runtime import collect_small
 from tollscope.settings import DEFAULTS, Settings
 from tollscope.sources.results import ResultFile, ResultFolder
@@ -32,10 +32,9 @@ DECEMBER_DAYS = ResultFile(
 
 def publish_december(trips: DataFrame, results: ResultFolder, settings: Settings = DEFAULTS) -> DataFrame:
     """Store December's days. Imputed ones carry their weights and source months as a ``formula``."""
-    formula = " + ".join(f"{weight} * {month:%Y-%m}" for month, weight in settings.december_sources.items())
     days = impute_december(trips, settings).withColumns(
         {
-            "formula": F.when(F.col("is_imputed"), formula),
+            "formula": F.when(F.col("is_imputed"), blend_formula(settings)),
             "missing_sources": F.array_join(F.col("missing_sources").cast("array<string>"), " "),
         }
     )

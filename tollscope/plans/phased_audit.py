@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollscope.operators.compliance import leakage_record
-from tollscope.operators.dropoffs import dropoff_counts
-from tollscope.operators.rain import daily_demand, elasticity_record
-from tollscope.operators.revenue import revenue_by
+from tollscope.operators.compliance import leakage_tally
+from tollscope.operators.dropoffs import dropoff_tally
+from tollscope.operators.rain import demand_tally, elasticity_record
+from tollscope.operators.revenue import revenue_tally
 from tollscope.operators.speed import is_toll_traffic, speed_tally, with_traffic_columns
-from tollscope.operators.tally import tally_together
+from tollscope.operators.tally import Tally, tally_together
 from tollscope.operators.tips import tip_tally
-from tollscope.operators.toll_zone import entering_trips
-from tollscope.operators.volume import monthly_volumes
+from tollscope.operators.toll_zone import is_entering
+from tollscope.operators.volume import volume_tally
+from tollscope.operators.zones import UNKNOWN
 from tollscope.plans.ingest import ingest
 from tollscope.plans.published import DAILY_DEMAND, FLEET_VOLUMES, LEAKAGE, RAIN, SPEEDS, TIPS
 from tollscope.plans.report import side_by_side
-from tollscope.settings import DEFAULTS, Settings
+from tollscope.plans.weather_cache import available_weather
+from tollscope.runtime import map_concurrently
+from tollscope.settings import DEFAULTS, FLEETS, Settings
 from tollscope.sources.data_folder import DataFolder
 from tollscope.sources.results import ResultFile, ResultFolder
-from tollscope.sources.trip_files import fleet_months
+from tollscope.sources.trip_files import FleetMonth, TripFiles, fleet_months
 from tollscope.sources.trip_store import TripStore
 
 log = logging.getLogger(__name__)
@@ -48,61 +51,113 @@ SUMMARY = ResultFile(
         "top_leakage_zones": "array<bigint>",
     },
 )
+ZONE_NAMES = ResultFile("zone_names.csv", {"location_id": "bigint", "zone": "string"}, order=("location_id",))
 SUMMARY_TEXT = "executive_summary.txt"
+GAPS_TEXT = "input_gaps.txt"
+
+# The results that one scan of the clean table yields.
+Scan = dict[ResultFile, Tally]
 
 
 class PhasedAudit:
-    """Phases hand over through ``trips/`` and ``results/`` in the output folder, so each can run alone."""
+    """Phases hand over through ``trips/`` and ``results/`` in the output folder, so each can run alone.
+
+    The zone, visual and rain phases of one run share two scans of the clean table, by zone and by time.
+    """
 
     def __init__(self, data: DataFolder, output_dir: str, settings: Settings = DEFAULTS):
         self.data = data
+        self.output_dir = output_dir
         self.settings = settings
         self.store = TripStore(data.spark, f"{output_dir}/trips")
         self.results = ResultFolder(data.spark, f"{output_dir}/results")
 
     def run(self, phases: Iterable[str] = PHASES) -> DataFrame:
         """Run the chosen phases in their natural order, and return the stored summary, if there is one."""
-        steps = dict(zip(PHASES, (self._ingest, self._zones, self._charts, self._rain, self._report)))
         chosen = set(phases)
-        if unknown := sorted(chosen - steps.keys()):
+        if unknown := sorted(chosen.difference(PHASES)):
             raise ValueError(f"Unknown phase {', '.join(unknown)}; expected any of {', '.join(PHASES)}")
-        for phase, step in steps.items():
-            if phase in chosen:
-                log.info("Running the %s phase", phase)
-                step()
+        log.info("Running the phases %s", ", ".join(phase for phase in PHASES if phase in chosen))
+        if "ingestion" in chosen:
+            self._ingest()
+        if analyses := chosen - {"ingestion", "report"}:
+            self._analyse(analyses)
+        if "report" in chosen:
+            self._report()
+        return self._outcome()
+
+    def _outcome(self) -> DataFrame:
         return self.results.load(SUMMARY)
 
+    def _files(self) -> TripFiles:
+        return self.data.trip_files.of_year(self.settings.audit_year)
+
     def _clean_trips(self) -> DataFrame:
-        if not self.store.finished():
-            log.warning("The trip store %s is empty; has the ingestion phase run?", self.store.table.path)
-        return self.store.clean_trips().filter(F.year("source_month") == self.settings.audit_year)
+        return self.store.clean_trips().filter(self._in_audit_year())
 
-    def _ingest(self) -> None:
-        year = self.settings.audit_year
-        expected = fleet_months(*self.settings.published_months(year))
-        ingest(self.data.trip_files.of_year(year), self.store, self.settings, expected)
-
-    def _zones(self) -> None:
-        trips = self._clean_trips()
-        self.results.save_all(
-            [
-                (ENTERING_LEAKAGE, leakage_record(entering_trips(trips, self.data.toll_zone, self.settings))),
-                (REVENUE, revenue_by(trips)),
-                (FLEET_VOLUMES, monthly_volumes(trips)),
-            ]
-        )
+    def _in_audit_year(self) -> Column:
+        return F.year("source_month") == self.settings.audit_year
 
-    def _charts(self) -> None:
-        trips, toll_zone = self._clean_trips(), self.data.toll_zone
-        by_time = [speed_tally().only(is_toll_traffic(self.settings)), tip_tally()]
-        speeds, tips = tally_together(with_traffic_columns(trips, toll_zone), by_time)
-        dropoffs = dropoff_counts(trips, toll_zone)
-        self.results.save_all([(DROPOFF_COUNTS, dropoffs), (SPEEDS, speeds), (TIPS, tips)])
+    def _without_surcharge(self) -> list[FleetMonth]:
+        return sorted(file for file, version in self.store.finished().items() if not version.has_surcharge)
 
-    def _rain(self) -> None:
-        weather = self.data.weather.filter(F.year("date") == self.settings.audit_year)
-        demand = self.results.save(DAILY_DEMAND, daily_demand(self._clean_trips(), weather))
-        self.results.save(RAIN, elasticity_record(demand, self.settings))
+    def _is_audited_entry(self) -> Column:
+        """Entering trips, except in files without the surcharge column, which say nothing about who paid."""
+        audited, silent = is_entering(self.settings), self._without_surcharge()
+        for fleet in FLEETS:
+            if months := [file.source_month for file in silent if file.taxi_type == fleet]:
+                audited &= ~((F.col("taxi_type") == fleet) & F.col("source_month").isin(months))
+        return audited
+
+    def _ingest(self) -> None:
+        files, published = self._files(), self.settings.published_months(self.settings.audit_year)
+        earlier = [file for file in files.expected_months() if file.source_month < published.first]
+        report = ingest(files, self.store, self.settings, earlier + fleet_months(*published))
+        gaps = {
+            "Missing files": report.missing,
+            "Unreadable files": report.unreadable,
+            "Files without the surcharge column": self._without_surcharge(),
+        }
+        lines = [f"{gap}: {', '.join(map(str, months)) or 'none'}\n" for gap, months in gaps.items()]
+        (self.results.path / GAPS_TEXT).publish("".join(lines))
+
+    def _analyse(self, phases: Collection[str]) -> None:
+        if not self.store.finished():
+            log.warning("The trip store %s is empty; has the ingestion phase run?", self.store.table.path)
+        trips = with_traffic_columns(self._clean_trips(), self.data.toll_zone)
+
+        def publish(scan: Scan) -> None:
+            self.results.save_all(zip(scan, tally_together(trips, list(scan.values()))))
+            if DAILY_DEMAND in scan:
+                self.results.save(RAIN, elasticity_record(self.results.load(DAILY_DEMAND), self.settings))
+            if ENTERING_LEAKAGE in scan and self.data.has_zones:
+                self.results.save(ZONE_NAMES, self.data.zones)
+
+        map_concurrently(self.data.spark, publish, filter(None, self._scans(phases)))
+
+    def _scans(self, phases: Collection[str]) -> list[Scan]:
+        """What the phases tally by zone and by time. Results that lack their input are withdrawn."""
+        by_zone, by_time, year = {}, {}, self.settings.audit_year
+        if "zone" in phases:
+            by_time |= {REVENUE: revenue_tally(), FLEET_VOLUMES: volume_tally()}
+            stored = {file for file in self.store.finished() if file.source_month.year == year}
+            if stored and stored.issubset(self._without_surcharge()):
+                log.warning("No leakage audit: no trip file of %d has the surcharge column", year)
+                self.results.withdraw(ENTERING_LEAKAGE)
+            else:
+                by_zone[ENTERING_LEAKAGE] = leakage_tally().only(self._is_audited_entry())
+        if "visual" in phases:
+            by_zone[DROPOFF_COUNTS] = dropoff_tally(self.data.toll_zone)
+            by_time |= {SPEEDS: speed_tally().only(is_toll_traffic(self.settings)), TIPS: tip_tally()}
+        if "rain" in phases:
+            weather = available_weather(self.data, self.output_dir, self.settings)
+            if weather is None:
+                self.results.withdraw(DAILY_DEMAND)
+                self.results.withdraw(RAIN)
+            else:
+                by_time[DAILY_DEMAND] = demand_tally(weather.filter(F.year("date") == year))
+        audited = self._in_audit_year()
+        return [{file: tally.only(audited) for file, tally in scan.items()} for scan in (by_zone, by_time)]
 
     def _report(self) -> None:
         load = self.results.load
@@ -115,18 +170,25 @@ class PhasedAudit:
             F.col("leakage.top3_missing_locations.location_id").alias("top_leakage_zones"),
         )
         summary = self.results.save(SUMMARY, figures).first()
-        (self.results.path / SUMMARY_TEXT).write_text(summary_text(summary, self.settings.audit_year))
+        worst = summary.top_leakage_zones or []
+        names = dict(load(ZONE_NAMES).filter(F.col("location_id").isin(worst)).collect())
+        (self.results.path / SUMMARY_TEXT).publish(
+            f"Toll audit {self.settings.audit_year}: executive summary\n\n"
+            f"Surcharge revenue: {shown(summary.surcharge_revenue, '${:,.2f}')}\n"
+            f"Correlation of daily trips with rain: {shown(summary.rain_elasticity_score, '{:+.3f}')}\n"
+            f"Entering trips that paid the surcharge: {shown(summary.compliance_rate, '{:.1f}%')}\n"
+            f"Pickup zones with the most unpaid trips: {zone_list((n, names.get(n)) for n in worst)}\n\n"
+            f"{self._gaps_text()}"
+        )
+
+    def _gaps_text(self) -> str:
+        gaps = self.results.path / GAPS_TEXT
+        return gaps.read_text() if gaps.exists() else "The ingestion phase has not run.\n"
+
 
+def shown(value: object, form: str = "{}") -> str:
+    return "not available" if value is None else form.format(value)
 
-def summary_text(summary: Row, year: int) -> str:
-    def shown(value: object, form: str = "{}") -> str:
-        return "not available" if value is None else form.format(value)
 
-    zones = ", ".join(map(str, summary.top_leakage_zones or ())) or None
-    return (
-        f"Toll audit {year}: executive summary\n\n"
-        f"Surcharge revenue: {shown(summary.surcharge_revenue, '${:,.2f}')}\n"
-        f"Correlation of daily trips with rain: {shown(summary.rain_elasticity_score, '{:+.3f}')}\n"
-        f"Entering trips that paid the surcharge: {shown(summary.compliance_rate, '{:.1f}%')}\n"
-        f"Pickup zones with the most unpaid trips: {shown(zones)}\n"
-    )
+def zone_list(zones: Iterable[tuple[int, str | None]]) -> str:
+    return shown("; ".join(f"{name or UNKNOWN} ({location_id})" for location_id, name in zones) or None)

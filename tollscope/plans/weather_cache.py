@@ -16,13 +16,28 @@ from tollscope.operators.weather_replies import (
     latest_readings,
     reply_days,
 )
-from tollscope.schemas import WEATHER_MEASURES, ddl
+from tollscope.schemas import WEATHER, WEATHER_MEASURES, ddl
+from tollscope.settings import Settings
+from tollscope.sources.data_folder import DataFolder
 from tollscope.sources.storage import SPARK_ERRORS, StoragePath, bad_file_condition
 from tollscope.sources.text_tables import CSV_DIALECT, read_csv
 
 log = logging.getLogger(__name__)
 
 CACHED_DAY = {"site_id": "bigint", "date": "date", "response_id": "bigint"} | WEATHER_MEASURES
+CACHE_FOLDER = "weather"
+
+
+def available_weather(data: DataFolder, output_dir: str, settings: Settings) -> DataFrame | None:
+    """The folder's daily weather, or else that of ``weather_site`` through a cache in ``output_dir``."""
+    if data.has_weather:
+        return data.weather
+    if settings.weather_site is None:
+        log.warning("No rain analysis: %s holds no daily weather, and no weather_site is set", data.path)
+        return None
+    cache = WeatherCache(data.spark, f"{output_dir}/{CACHE_FOLDER}")
+    days = cache.daily_weather(lambda: data.weather_replies)
+    return days.filter(F.col("site_id") == settings.weather_site).select(*WEATHER)
 
 
 def triage_replies(replies: DataFrame, path: str) -> DataFrame:
@@ -45,8 +60,7 @@ class WeatherCache:
         return self._days(summary.parent)
 
     def _build(self, replies: DataFrame) -> StoragePath:
-        previous = self.path.last("build=*")
-        build = self.path / f"build={int(previous.name.partition('=')[2]) + 1 if previous else 1:06d}"
+        build = self.path.next_numbered("build")
         checked = triage_replies(replies, str(build / "replies"))
         latest = latest_readings(reply_days(checked), list(WEATHER_MEASURES))
         latest.select(*CACHED_DAY).write.options(**CSV_DIALECT).csv(str(build / "days"))

@@ -10,7 +10,9 @@ from tollscope.operators.toll_zone import describe_trips
 from tollscope.operators.zone_set import ZoneSet
 from tollscope.plans import published
 from tollscope.plans.analysis import Analysis
-from tollscope.queries.shared_sql import WITH_TRIPS
+from tollscope.plans.vendor_bills import VendorBills
+from tollscope.queries.shared_sql import DELIVERIES, TRIP_COLUMNS, WITH_TRIPS
+from tollscope.runtime import scratch_folder
 from tollscope.settings import DEFAULTS, Settings
 from tollscope.sources.data_folder import DataFolder
 
@@ -171,3 +173,39 @@ def unpaid_risk_model(spark: SparkSession, data_dir: str, settings: Settings = D
     """The learned chance of an unpaid yellow toll trip per vendor, pickup zone and hour."""
     data = DataFolder(spark, data_dir)
     return unpaid_risk(data.yellow_trips, data.toll_zone, settings)
+
+
+def vendor_surcharge_settlement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Bill each vendor monthly for its unpaid toll trips, and store those trips as evidence."""
+    bills = VendorBills(spark, output_dir or scratch_folder(spark))
+    bills.issue(DataFolder(spark, data_dir), settings)
+    return bills.statements()
+
+
+VENDOR_STATEMENTS_SQL = f"""{WITH_TRIPS}, {DELIVERIES},
+latest AS (SELECT taxi_type, source_month, max(issued_at) AS issued_at FROM deliveries GROUP BY ALL),
+records AS (
+    SELECT taxi_type, {TRIP_COLUMNS}, is_ghost_trip
+    FROM trips ANTI JOIN latest USING (taxi_type, source_month)
+    UNION
+    SELECT taxi_type, {TRIP_COLUMNS}, is_ghost_trip
+    FROM deliveries SEMI JOIN latest USING (taxi_type, source_month, issued_at)
+),
+rides AS (
+    SELECT *, bool_or(fare_amount < 0) OVER (
+        PARTITION BY taxi_type, vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id,
+            dropoff_location_id, abs(fare_amount)
+    ) AS refunded
+    FROM records
+)
+SELECT taxi_type, vendor_id, date_trunc('month', pickup_datetime)::DATE AS pickup_month,
+    count(*) AS liable_trips, count(*) FILTER (coalesce(congestion_surcharge, 0) = 0) AS unpaid_trips,
+    round(coalesce(fsum(congestion_surcharge) FILTER (congestion_surcharge > 0), 0), 2) AS collected,
+    unpaid_trips * if(taxi_type = 'yellow', 2.5, 2.75)::DOUBLE AS owed
+FROM rides
+WHERE fare_amount > 0 AND NOT refunded AND NOT is_ghost_trip
+    AND pickup_datetime::DATE BETWEEN '2025-01-05' AND '2025-12-31'
+    AND (pickup_location_id IN (FROM toll_zones) OR dropoff_location_id IN (FROM toll_zones))
+GROUP BY 1, 2, 3"""

@@ -9,9 +9,12 @@ from tollscope.models.regressions import weather_effects
 from tollscope.operators import rain
 from tollscope.plans import published
 from tollscope.plans.analysis import Analysis
-from tollscope.queries.shared_sql import DEMAND, RAIN_CORRELATION, RAIN_LABEL, WITH_TRIPS
+from tollscope.plans.weather_cache import CACHE_FOLDER, WeatherCache
+from tollscope.queries.shared_sql import DEMAND, RAIN_CORRELATION, RAIN_LABEL, WITH_REPLY_DAYS, WITH_TRIPS
+from tollscope.runtime import scratch_folder
 from tollscope.settings import DEFAULTS, Settings
 from tollscope.sources.data_folder import DataFolder
+from tollscope.sources.storage import StoragePath
 
 _WITH_DAYS = f"""{WITH_TRIPS}, {DEMAND},
 yellow_days AS (SELECT * EXCLUDE (taxi_type) FROM demand WHERE taxi_type = 'yellow')"""
@@ -144,3 +147,43 @@ def demand_weather_regression(spark: SparkSession, data_dir: str, settings: Sett
     """Rain's effect on each fleet's daily demand, with temperature, weekends and the toll held equal."""
     data = DataFolder(spark, data_dir)
     return weather_effects(data.trips, data.weather, settings)
+
+
+def rain_audit_from_replies(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    rebuild: bool = False,
+) -> DataFrame:
+    """How yellow demand follows the rain at every weather site, from the cache of the saved replies."""
+    data, output = DataFolder(spark, data_dir), StoragePath(spark, output_dir or scratch_folder(spark))
+    cache = WeatherCache(spark, str(output / CACHE_FOLDER))
+    weather = cache.daily_weather(lambda: data.weather_replies, rebuild)
+    attempt = str((output / "rain_by_site").next_numbered("attempt"))
+    rain.response_by_site(data.yellow_trips, weather, settings).write.parquet(attempt)
+    return spark.read.parquet(attempt)
+
+
+RAIN_BY_SITE_SQL = f"""{WITH_REPLY_DAYS},
+site_days AS (
+    SELECT site_id, date, precipitation_mm FROM reply_days WHERE year(date) = 2025
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY site_id, date ORDER BY fetched_at DESC, response_id DESC, position DESC
+    )
+),
+site_months AS (
+    SELECT site_id, month(date)::INT AS wettest_month,
+        round(coalesce(fsum(precipitation_mm), 0), 3) AS wettest_month_mm
+    FROM site_days GROUP BY ALL
+),
+wettest AS (
+    SELECT * FROM site_months
+    QUALIFY 1 = row_number() OVER (PARTITION BY site_id ORDER BY wettest_month_mm DESC, wettest_month)
+),
+daily AS (SELECT tpep_pickup_datetime::DATE AS date, count(*) AS trip_count FROM yellow_tripdata GROUP BY ALL)
+SELECT site_id, count(*) AS weather_days, wettest_month, wettest_month_mm,
+    count(trip_count + precipitation_mm) AS matched_days, {RAIN_CORRELATION} AS correlation,
+    coalesce(avg(trip_count) FILTER (precipitation_mm < 1), 0) AS avg_trips_dry,
+    coalesce(avg(trip_count) FILTER (precipitation_mm >= 1), 0) AS avg_trips_rainy
+FROM site_days JOIN wettest USING (site_id) LEFT JOIN daily USING (date) GROUP BY ALL"""

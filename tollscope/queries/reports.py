@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollscope.plans import published
 from tollscope.plans.analysis import Analysis
+from tollscope.plans.briefing import FleetBriefing
 from tollscope.plans.dashboard import build_dashboard
 from tollscope.plans.phased_audit import PHASES, PhasedAudit
 from tollscope.plans.report import headline_figures
@@ -78,6 +79,47 @@ SELECT (SELECT round(coalesce(fsum(congestion_surcharge), 0), 2) FROM clean WHER
     (SELECT coalesce(list(id ORDER BY missing DESC, id)[:3], []) FROM origins) AS top_leakage_zones"""
 
 
+def fleet_audit_briefing(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    phases: Sequence[str] = PHASES,
+) -> DataFrame:
+    """The phased audit plus each fleet's first-quarter change, December trips and worst leakage zones."""
+    data = DataFolder(spark, data_dir)
+    return FleetBriefing(data, output_dir or scratch_folder(spark), settings).run(phases)
+
+
+FLEET_BRIEFING_SQL = f"""{WITH_TRIPS},
+clean AS (SELECT * FROM trips WHERE NOT is_ghost_trip),
+files AS (SELECT taxi_type, source_month, count_if(NOT is_ghost_trip)::DOUBLE AS n FROM trips GROUP BY ALL),
+decembers AS (
+    SELECT taxi_type, max(n) FILTER (source_month = '2025-12-01') AS actual,
+        0.3 * max(n) FILTER (source_month = '2023-12-01')
+            + 0.7 * max(n) FILTER (source_month = '2024-12-01') AS blend
+    FROM files GROUP BY ALL
+),
+quarters AS (
+    SELECT taxi_type, count_if(first_quarter_of = 2024) AS base, count_if(first_quarter_of = 2025) AS audited
+    FROM clean GROUP BY ALL
+),
+origins AS (
+    SELECT taxi_type, pickup_location_id AS id, coalesce(zone, 'Unknown') AS name, count(*) AS missing
+    FROM clean LEFT JOIN zone_lookup ON locationid = pickup_location_id
+    WHERE since_toll AND direction = 'entering' AND unpaid AND pickup_location_id IS NOT NULL GROUP BY ALL
+),
+worst AS (
+    SELECT taxi_type,
+        list({{'location_id': id, 'zone': name, 'missing_count': missing}} ORDER BY missing DESC, id) AS zones
+    FROM origins GROUP BY ALL
+)
+SELECT taxi_type, 100 * (audited - base) / nullif(base, 0) AS q1_pct_change, actual IS NULL AS is_imputed,
+    coalesce(actual, blend) AS december_trips, coalesce(zones[:3], []) AS top_leakage_zones
+FROM fleets LEFT JOIN quarters USING (taxi_type) LEFT JOIN decembers USING (taxi_type)
+LEFT JOIN worst USING (taxi_type)"""
+
+
 def report_from_saved_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

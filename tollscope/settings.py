@@ -58,6 +58,12 @@ class Settings:
     heavy_rain_mm: float = 10.0
     rain_surcharge: float = 1.5
 
+    # The site whose saved replies stand in for the daily weather, if a data folder has none.
+    weather_site: int | None = None
+
+    # What a vendor owes for each unpaid trip, in the order of the fleets.
+    surcharge_rates: tuple[float, ...] = (2.5, 2.75)
+
     # Weights of the earlier Decembers, oldest first, that stand in for an unpublished one.
     december_weights: tuple[float, ...] = (0.3, 0.7)
 
