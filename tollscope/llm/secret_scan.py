@@ -21,7 +21,7 @@ from tollscope.runtime import broadcast_if_small
 
 
 class Rule(NamedTuple):
-    """The secret is ``group`` of each leftmost, non-overlapping match, if it has ``least_length``.
+    """Each leftmost, non-overlapping match is a finding if its value, ``group``, has ``least_length``.
 
     The pattern must mean the same in Java and Python and never match nothing; the group must end it.
     """
@@ -51,7 +51,7 @@ FORMAT_RULES = (
 )
 RULES = BASE_RULES + FORMAT_RULES
 PLACEHOLDER = "[REDACTED]"
-SPANS = "array<struct<start:long,rule:int,end:long,kind:string>>"
+SPANS = "array<struct<start:long,rule:int,end:long,kind:string,value_start:long>>"
 
 
 def trigram_index(documents: DataFrame) -> DataFrame:
@@ -78,10 +78,12 @@ def candidate_rules(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
 def find_secrets(
     documents: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """The same rows with ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points.
+    """The same rows with ``secrets``: ``kind``, ``start``, ``value_start`` and ``end``, in code points.
 
     Spans are sorted by start, and then by the order of the rules; those of different kinds may overlap.
-    Null and empty texts have none. Rows that share an id, or have none, are each judged on their own text.
+    Null and empty texts have none, and long ones are scanned whole. Rows that share an id, or have none,
+    are each judged on their own text. Other columns stay, but for one named ``secrets``. An empty table
+    stays empty.
     """
     scanned = _scanned(documents, rules, index)
     return scanned.select(F.col("row").withField("secrets", F.col("secrets")).alias("row")).select("row.*")
@@ -90,9 +92,10 @@ def find_secrets(
 def redact_secrets(
     documents: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = PLACEHOLDER
 ) -> DataFrame:
-    """The same rows and columns, with ``placeholder`` for each secret or group of overlapping secrets."""
+    """The same rows and columns, with one ``placeholder`` for each value, or overlapping values, found."""
     text = F.col("row.text")
-    redacted = F.when(F.size("secrets") > 0, _redacted(text, F.col("secrets"), placeholder)).otherwise(text)
+    values = F.sort_array(F.transform("secrets", lambda span: span.withField("start", span["value_start"])))
+    redacted = F.when(F.size("secrets") > 0, _redacted(text, values, placeholder)).otherwise(text)
     rows = _scanned(documents, rules, None).select(F.col("row").withField("text", redacted).alias("row"))
     return with_text(rows.select("row.*"), F.col("text"))
 
@@ -133,14 +136,16 @@ def _verified(number: int, rule: Rule) -> Column:
     pattern = F.lit(rule.pattern)
     gaps, matches = F.split("text", rule.pattern), F.regexp_extract_all("text", pattern, 0)
     steps = F.zip_with(gaps, matches, lambda gap, match: (F.length(gap) + F.length(match)).cast("long"))
-    spans = F.zip_with(
-        _let(steps, lambda lengths: _running(lengths, operator.add)),
-        F.regexp_extract_all("text", pattern, rule.group),
-        lambda end, secret: F.when(
-            F.length(secret) >= rule.least_length,
-            F.struct(end - F.length(secret), F.lit(number), end, F.lit(rule.kind)),
-        ),
-    )
+    ends = _let(steps, lambda lengths: _running(lengths, operator.add))
+    values = F.regexp_extract_all("text", pattern, rule.group)
+    found = F.arrays_zip(matches, values).cast("array<struct<match:string,value:string>>")
+
+    def span(end: Column, parts: Column) -> Column:
+        length, value_length = F.length(parts["match"]), F.length(parts["value"])
+        fields = end - length, F.lit(number), end, F.lit(rule.kind), end - value_length
+        return F.when(value_length >= rule.least_length, F.struct(*fields))
+
+    spans = F.zip_with(ends, found, span)
     scans_fully = trigram_condition(rule.pattern) == ALWAYS
     worth_it = F.rlike("text", pattern) if scans_fully else F.col("indicated")[number]
     return F.when(worth_it, F.array_compact(spans).cast(SPANS)).otherwise(F.array().cast(SPANS))
