@@ -46,7 +46,8 @@ def quality_scores(
 
     ``labels`` has ``doc_id`` and ``quality``. A view passes on the labels to which it gives a chance of
     ``confidence``. A null or absent ``source`` or ``lang`` is a value like any other, null and empty texts
-    are scored from their zero counts, and equal rows tie. Without labels every score is 0.5.
+    are scored from their zero counts, and equal rows tie. Long texts are measured whole, other columns are
+    ignored, and an empty table gives no rows. Without labels every score is 0.5.
     """
     metadata = [_or_empty(documents, name) for name in ("source", "lang")]
     describe = per_text(documents.sparkSession, _features, "binary")

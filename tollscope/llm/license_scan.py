@@ -34,7 +34,9 @@ def find_licenses(
     ``templates`` pairs licence names with texts. A match is a passage, from ``start`` to ``end`` in code
     points, whose coefficient reaches ``percent``; case, punctuation and line breaks do not count. Where
     passages overlap, the best wins, then the longer template, then the earlier name and place. Without a
-    match, as for null and empty texts, ``license`` and ``dice`` are null and the lists are empty.
+    match, as for null and empty texts, ``license`` and ``dice`` are null and the lists are empty. Long texts
+    are scanned whole, and repeated rows each on their own. Other columns are ignored, and an empty table
+    gives no rows.
     """
     scan = per_text(documents.sparkSession, Catalogue(templates, percent).matches, MATCHES)
     best = F.get("matches", 0)

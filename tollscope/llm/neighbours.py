@@ -44,6 +44,7 @@ def nearest_neighbours(
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite value, take no
     part. Only vectors of the same length are compared. A repeated id counts once, at its least distance.
+    Other columns are ignored, and an empty table gives no rows.
     """
     vectors, queries = _usable(vectors), checkpoint(_usable(queries))
     if tables.width is None:

@@ -52,6 +52,8 @@ def pack_documents(
 
     Each document ends with ``end_id``, which is all that a null or empty text gives. Repeated rows are
     packed as often as they occur, and rows without an id come last. Of equally good cuts the later wins.
+    A long document spans as many sequences as it needs. Other columns are ignored, and an empty table gives
+    no rows.
     """
     tokenizer = SpacedWords(documents.sparkSession, tokenizer_path, end_id)
     blocks = Blocks.by_id_range(documents, block_bytes)

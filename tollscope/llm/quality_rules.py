@@ -77,7 +77,8 @@ def rule_ledger(documents: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, the :class:`Measures` of its text, and a bit in ``failed`` for each broken rule.
 
     A null or empty text measures zero throughout, and so has too few words. A value exactly on a rule's
-    limit passes.
+    limit passes. Long texts are measured whole, and repeated rows each on their own. Other columns are
+    ignored, and an empty table gives no rows.
     """
     measured = documents.select(doc_id(), _measures(documents).alias("measures"))
     return measured.select("doc_id", "measures.*").withColumn("failed", _failure_bits())

@@ -26,8 +26,9 @@ def encode_pieces(
     """``doc_id`` and the ``ids`` that the library gives each whole text, with the end id added.
 
     With ``decode``, the column ``decoded`` holds what these ids decode to. Null and empty texts get the
-    end id alone. A model that rewrites its input, or whose pieces may cross from a word into the next
-    whitespace marker, cannot be applied word by word and is refused.
+    end id alone. Repeated rows and rows without an id are encoded like any other, other columns are ignored,
+    and an empty table gives no rows. A model that rewrites its input, or whose pieces may cross from a word
+    into the next whitespace marker, cannot be applied word by word and is refused.
     """
     tokenizer = MarkedWords(documents.sparkSession, model_path)
     tokenizer.require_separable_words()

@@ -66,7 +66,8 @@ def repeated_passages(
 
     Matches never cross documents, and are judged on the input. Repeats within a document stay, and rows
     with equal ids take nothing from each other. A null id counts as the largest. Null and empty texts,
-    and all below ``width`` bytes, lose nothing.
+    and all below ``width`` bytes, lose nothing; long ones are searched whole. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if width < 8:
         raise ValueError("width must be at least 8 bytes")

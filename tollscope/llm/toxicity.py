@@ -43,6 +43,7 @@ def toxicity_scores(
     ``max_training_documents`` of each class, and hold up to ``max_stems`` stems. How many windows make a
     text toxic is calibrated on all labelled rows. A score depends on the text alone, so equal texts tie.
     Null and empty texts get the score of a text without evidence, as all do if a class has no labels.
+    Every window of a long text counts, other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(doc_id(), whole_text().alias("text"))
     known = checkpoint(binary_labels(labels, "toxic"))
