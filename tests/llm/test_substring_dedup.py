@@ -90,11 +90,19 @@ def test_removal_matches_brute_force_on_copies_boilerplate_and_odd_rows(spark, w
         (100 + n, base[: rng.randrange(15_000)] + "é" + base[rng.randrange(15_000) :]) for n in range(8)
     ]
     documents += [(200 + n, "ha " * (20 + 7 * n) + "=" * 30 * n) for n in range(12)]
+    documents += [(-2, f"{base[:90]} " * 40), (-3, base[20:75]), (250, f"{footer[9:]}|" * 9)]
     documents += [(-1, base), (300, base), (300, footer), (None, footer), *odd_rows()]
     found = repeated_passages(with_clashing_columns(corpus(spark, documents)), width=width, **sizes)
     assert Counter(rows(found)) == Counter(brute_force(documents, width))
 
 
+def test_megabytes_of_one_letter_or_one_line_are_handled(spark):
+    line = "one line that is made up for the test, and longer than a window of fifty bytes\n"
+    documents = [(1, "a" * 8_000_000), (2, "b" + "a" * 3_000_000), (3, line[:60]), (4, line * 50_000)]
+    found = repeated_passages(corpus(spark, documents)).selectExpr("doc_id", "size(removed)", "length(kept)")
+    assert rows(found) == [(1, 0, 8_000_000), (2, 1, 1), (3, 0, 60), (4, 50_000, (len(line) - 60) * 50_000)]
+
+
 def test_cut_texts_stay_valid_and_keep_their_other_columns(spark):
     shared = "x" * 60
     table = with_clashing_columns(

@@ -11,14 +11,15 @@ length, the one with the smallest hash. Neighbouring windows mostly have the sam
 3. A task gathers homes into shards, sorts the suffixes of each shard, and marks the windows whose group
    of equal neighbours holds a smaller id. The marks go back to their blocks.
 
-Equal runs are collapsed before every shuffle. The runs of a very frequent anchor would still swamp a
-home, so they are spread by their own hash, and those that remain by the hash of each window. Hashes only
-route text: every removal rests on a comparison of bytes.
+Equal runs are collapsed before every shuffle: a later document's is marked at once, and a repeat within
+one document becomes an *echo*, which takes over the marks of the first. The runs of a very frequent anchor
+would still swamp a home, so they are spread by their own hash, and those that remain by the hash of each
+window. Hashes only route text: every removal rests on a comparison of bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -46,8 +47,19 @@ NO_HOME = -1
 
 ANCHORS = parcel_schema(tag="int", region="smallint", load="smallint", shared="boolean")
 HOMES = parcel_schema(tag="int", home="int")
-# A run without text is a mark: a stretch of a block that is known to be repeated.
-RUNS = parcel_schema(block="int", start="long", end="long", doc_id="long", home="int", text="binary")
+# The windows from start to end in a block: a run if it has a text, an echo if it has a source, and
+# otherwise a mark, which says that they are repeated.
+STRETCH = {
+    "block": "int",
+    "start": "long",
+    "end": "long",
+    "doc_id": "long",
+    "home": "int",
+    "text": "binary",
+    "source": "long",
+}
+STRETCHES = parcel_schema(**STRETCH)
+ARROW_TYPES = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
 RESULT = "n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
 
 
@@ -75,11 +87,11 @@ def repeated_passages(
     layout = _Layout(width, blocks.count)
     anchors = blocks.visit(partial(_report_anchors, layout), ANCHORS)
     homes = blocks.deliver(anchors, partial(_assign_homes, frequent_bytes), HOMES)
-    runs = blocks.revisit(homes, partial(_send_runs, layout), RUNS)
-    frequent_windows_and_marks = blocks.deliver(runs, partial(_search_shards, layout), RUNS)
-    marks = blocks.deliver(frequent_windows_and_marks, partial(_search_shards, layout), RUNS)
+    runs = blocks.revisit(homes, partial(_send_runs, layout), STRETCHES)
+    frequent_windows_and_marks = blocks.deliver(runs, partial(_search_shards, layout), STRETCHES)
+    marks = blocks.deliver(frequent_windows_and_marks, partial(_search_shards, layout), STRETCHES)
     schema = StructType([*blocks.rows.drop("block", "packed").schema, *StructType.fromDDL(RESULT)])
-    return blocks.revisit(marks, partial(_cut_marks, whole_characters), schema)
+    return blocks.revisit(marks, partial(_cut_marks, width, whole_characters), schema)
 
 
 def remove_repeated_passages(documents: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -136,8 +148,8 @@ def _anchored(layout: _Layout, block: Block) -> _Anchored:
             starts.append(changes + (base + offset))
     hashes, starts = scramble(np.concatenate(hashes)).view(np.int64), np.concatenate(starts)
     rows = np.repeat(np.arange(len(block.texts)), np.diff(starts.searchsorted(text_starts)))
-    ends = text_starts[rows + 1] - 1
-    np.minimum(ends[:-1], starts[1:] + overhang, out=ends[:-1])
+    ends = text_starts[rows + 1] - layout.width
+    np.minimum(ends[:-1], starts[1:], out=ends[:-1])
     return _Anchored((hashes >> 32) % layout.partitions << 32 | hashes & 0xFFFFFFFF, rows, starts, ends)
 
 
@@ -146,7 +158,7 @@ def _report_anchors(layout: _Layout, block: Block) -> pa.Table:
     order = keys.argsort()
     groups = run_starts(keys[order])
     first, last = np.minimum.reduceat(order, groups), np.maximum.reduceat(order, groups)
-    load = -(-np.add.reduceat((ends - starts)[order], groups) // LOAD_UNIT)
+    load = -(-np.add.reduceat((ends - starts + layout.width - 1)[order], groups) // LOAD_UNIT)
     anchors = {
         "tag": keys[first].astype(np.int32),
         "region": (starts[first] // REGION_BYTES).astype(np.int16),
@@ -179,23 +191,21 @@ def _send_runs(layout: _Layout, block: Block, parcels: pa.Table) -> pa.Table:
     _, rows, starts, ends = (values[found.is_valid().to_numpy(False)] for values in anchored)
     homes = answers["home"].take(found.drop_null()).to_numpy()
     begins = np.ones(len(homes), bool)
-    apart = ends[:-1] - starts[1:] != layout.width - 1
-    begins[1:] = apart | (homes[1:] != homes[:-1]) | (homes[1:] == NO_HOME)
-    starts, ends = starts[begins], np.maximum.reduceat(ends, np.flatnonzero(begins))
-    data = b"\n".join(block.texts)
-    runs = {
-        "block": np.full(len(starts), block.number, np.int32),
-        "start": starts,
-        "end": ends,
-        "doc_id": block.rows["doc_id"].fill_null(LAST_ID).to_numpy()[rows[begins]],
-        "home": homes[begins],
-        "text": pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()),
-    }
-    return _post(layout, block.number, pa.table(runs), [])
+    begins[1:] = (ends[:-1] != starts[1:]) | (homes[1:] != homes[:-1]) | (homes[1:] == NO_HOME)
+    rows, starts, ends = rows[begins], starts[begins], np.maximum.reduceat(ends, np.flatnonzero(begins))
+    data, reaches = b"\n".join(block.texts), ends + layout.width - 1
+    texts = pa.array([data[a:b] for a, b in zip(starts.tolist(), reaches.tolist())], pa.binary())
+    text_in_row = rows << 32 | texts.dictionary_encode().indices.to_numpy()
+    _, firsts, kinds = np.unique(text_in_row, return_index=True, return_inverse=True)
+    blocks, sources = np.full(len(starts), block.number), starts[firsts[kinds]]
+    ids = block.rows["doc_id"].fill_null(LAST_ID).to_numpy()[rows]
+    runs = _stretches(blocks, starts, ends, doc_id=ids, home=homes[begins], text=texts)
+    echoes = _stretches(blocks, starts, ends, source=sources).filter(sources != starts)
+    return _post(layout, block.number, runs.filter(sources == starts), [echoes])
 
 
 def _search_shards(layout: _Layout, parcels: pa.Table) -> pa.Table:
-    """Settle the runs that have a home, pass on marks, and send on the others as single windows."""
+    """Settle the runs that have a home, send on the others as single windows, and pass on all else."""
     received, _ = unwrap(parcels)
     runs, copies = _collapse(received.filter(received["text"].is_valid()))
     frequent = runs["home"].to_numpy() == NO_HOME
@@ -217,7 +227,7 @@ def _collapse(runs: pa.Table) -> tuple[pa.Table, pa.Table]:
 def _shards(runs: pa.Table, width: int) -> Iterator[pa.Table]:
     """Whole homes, gathered up to the size of a shard. Distinct single windows have nothing in common."""
     runs = runs.sort_by("home")
-    lengths = _lengths(runs)
+    lengths = _windows(runs) + width - 1
     homes = run_starts(runs["home"].to_numpy())
     borders = homes[run_starts(offsets_of(lengths)[homes] // SHARD_BYTES)]
     for first, end in pairwise([*borders, len(runs)]):
@@ -227,8 +237,8 @@ def _shards(runs: pa.Table, width: int) -> Iterator[pa.Table]:
 
 def _later_windows(shard: pa.Table, width: int) -> pa.Table:
     """Mark the windows of a shard that also occur in it under a smaller id."""
-    data, lengths = b"".join(shard["text"].to_pylist()), _lengths(shard)
-    offsets, windows = offsets_of(lengths)[:-1], lengths - width + 1
+    data, windows = b"".join(shard["text"].to_pylist()), _windows(shard)
+    offsets = offsets_of(windows + width - 1)[:-1]
     order = suffix_array(data)
     groups = np.flatnonzero(permuted_common_prefixes(data, order)[order] < width)
     positions, runs = ranges(offsets, windows), np.repeat(np.arange(len(shard)), windows)
@@ -238,56 +248,52 @@ def _later_windows(shard: pa.Table, width: int) -> pa.Table:
     smallest[order] = np.repeat(np.minimum.reduceat(ids[order], groups), np.diff(groups, append=len(data)))
     later = (ids > smallest)[positions]
     starts = positions[later] + (shard["start"].to_numpy() - offsets)[runs[later]]
-    return _marks(shard["block"].to_numpy()[runs[later]], starts, starts + width)
+    return _marks(shard["block"].to_numpy()[runs[later]], starts, starts + 1)
 
 
 def _single_windows(runs: pa.Table, width: int) -> pa.Table:
-    windows = _lengths(runs) - width + 1
+    windows = _windows(runs)
     texts = [text[at : at + width] for text, n in zip(runs["text"].to_pylist(), windows) for at in range(n)]
     starts = ranges(runs["start"].to_numpy(), windows)
-    singles = {
-        "block": np.repeat(runs["block"].to_numpy(), windows),
-        "start": starts,
-        "end": starts + width,
-        "doc_id": np.repeat(runs["doc_id"].to_numpy(), windows),
-        "home": _own_homes(texts),
-        "text": pa.array(texts, pa.binary()),
-    }
-    return pa.table(singles)
+    blocks, ids = (np.repeat(runs[name].to_numpy(), windows) for name in ("block", "doc_id"))
+    return _stretches(blocks, starts, starts + 1, doc_id=ids, home=_own_homes(texts), text=texts)
 
 
 def _own_homes(texts: list[bytes]) -> np.ndarray:
     return (hash_each(texts) >> np.uint64(33)).astype(np.int32)
 
 
-def _lengths(runs: pa.Table) -> np.ndarray:
+def _windows(runs: pa.Table) -> np.ndarray:
     return runs["end"].to_numpy() - runs["start"].to_numpy()
 
 
 def _post(layout: _Layout, sender: int, runs: pa.Table, settled: list[pa.Table]) -> pa.Table:
-    """Address open runs to their homes, and whatever is known to be repeated to its block."""
+    """Address open runs to their homes, and marks and echoes to their blocks."""
     runs, copies = _collapse(runs)
-    repeated = pa.concat_tables([copies, *settled])
-    marks = _marks(*(repeated[name].to_numpy() for name in ("block", "start", "end")))
+    marks, echoes = _marks_and_echoes(pa.concat_tables([copies, *settled]))
     homes = runs["home"].to_numpy().copy()
     frequent = homes == NO_HOME
     homes[frequent] = _own_homes(runs["text"].filter(frequent).to_pylist())
-    receivers = np.append(homes % layout.partitions, marks["block"].to_numpy())
-    return wrap(pa.concat_tables([runs, marks]), sender, receivers)
+    receivers = np.concatenate([homes % layout.partitions, marks["block"], echoes["block"]])
+    return wrap(pa.concat_tables([runs, marks, echoes]), sender, receivers)
+
+
+def _stretches(block: np.ndarray, start: np.ndarray, end: np.ndarray, **others: Sequence) -> pa.Table:
+    given = {"block": block, "start": start, "end": end} | others
+    blank = pa.nulls(len(start))
+    return pa.table({name: pa.array(given.get(name, blank), ARROW_TYPES[of]) for name, of in STRETCH.items()})
 
 
 def _marks(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
     bases = blocks.astype(np.int64) << 32
     starts, ends = _united(bases + starts, bases + ends)
-    marks = {
-        "block": (starts >> 32).astype(np.int32),
-        "start": starts & 0xFFFFFFFF,
-        "end": ends & 0xFFFFFFFF,
-        "doc_id": pa.nulls(len(starts), pa.int64()),
-        "home": pa.nulls(len(starts), pa.int32()),
-        "text": pa.nulls(len(starts), pa.binary()),
-    }
-    return pa.table(marks)
+    return _stretches(starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF)
+
+
+def _marks_and_echoes(settled: pa.Table) -> tuple[pa.Table, pa.Table]:
+    repeated = settled.filter(settled["source"].is_null())
+    marks = _marks(*(repeated[name].to_numpy() for name in ("block", "start", "end")))
+    return marks, settled.filter(settled["source"].is_valid())
 
 
 def _united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -297,10 +303,22 @@ def _united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.append(starts[:1], starts[1:][gaps]), np.append(ends[:-1][gaps], ends[-1:])
 
 
-def _cut_marks(whole_characters: bool, block: Block, parcels: pa.Table) -> pa.Table:
-    marks, _ = unwrap(parcels)
-    starts, ends = marks["start"].to_numpy(), marks["end"].to_numpy()
+def _repeated_windows(settled: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of all stretches of repeated windows in a block, those of echoes included."""
+    marks, echoes = _marks_and_echoes(settled)
+    switches = np.zeros(size, bool)
+    switches[marks["start"].to_numpy()] = switches[marks["end"].to_numpy()] = True
+    repeated = np.logical_xor.accumulate(switches)
+    for start, end, source in zip(*(echoes[name].to_numpy() for name in ("start", "end", "source"))):
+        repeated[start:end] = repeated[source : source + end - start]
+    edges = np.flatnonzero(np.diff(repeated, prepend=False))
+    return edges[::2], edges[1::2]
+
+
+def _cut_marks(width: int, whole_characters: bool, block: Block, parcels: pa.Table) -> pa.Table:
     text_starts = _text_starts(block)
+    starts, ends = _repeated_windows(unwrap(parcels)[0], text_starts[-1])
+    ends += width - 1
     if whole_characters:
         continues = np.frombuffer(b"\n".join([*block.texts, b""]), np.uint8) >> 6 == 0b10
         continues[text_starts[:-1]] = False
