@@ -26,6 +26,7 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) ->
     Words are split at ASCII whitespace, with A to Z in lower case. A text that is null or has no words is
     linked to nothing, and so is a row without an id, which is kept and has a null component. Rows with
     the same id are one document and get one verdict; if their texts differ, the smallest hash decides.
+    Long texts are shingled whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(doc_id().alias("id"), whole_text().alias("text"))
     texts = texts.withColumn("version", F.xxhash64("text"))
@@ -125,8 +126,8 @@ def _pairs_by_prefix(documents: DataFrame, minhash: MinHash) -> DataFrame:
 
     With each set sorted from rare to common, two sets overlap at most in what is ``left`` of either from
     their first common shingle on (Xiao and others, "Efficient Similarity Joins for Near Duplicate
-    Detection", 2008). Boilerplate comes last, and so pairs nobody. Around a shingle, the members of its
-    largest component are only looked at, and do not look for partners themselves.
+    Detection", 2008). Boilerplate comes last, and so pairs nobody. Around a shingle, only those outside its
+    largest component look for partners, and only among the sets of a size that they can still match.
     """
 
     def can_reach(overlap: Column, sizes: Column) -> Column:
@@ -151,8 +152,11 @@ def _pairs_by_prefix(documents: DataFrame, minhash: MinHash) -> DataFrame:
     )
     contenders = look_up(prefixes, contested.filter(F.col("parts") > 1), "shingle", spread_by="id")
     contenders = checkpoint(contenders.filter(can_reach(F.col("left"), F.col("n") + F.col("smallest"))))
-    outsiders = contenders.filter(F.col("component") != F.col("largest"))
+    sizes = contenders.select("shingle", F.col("n").alias("partner_n")).distinct()
+    outsiders = contenders.filter(F.col("component") != F.col("largest")).join(sizes, "shingle")
+    seekers = outsiders.filter(can_reach(F.least("left", "partner_n"), F.col("n") + F.col("partner_n")))
+    sought = contenders.withColumn("partner_n", F.col("n"))
     once = (F.col("a.component") == F.col("a.largest")) | (F.col("a.component") < F.col("b.component"))
-    fit = can_reach(F.least("a.left", "b.left"), F.col("a.n") + F.col("b.n"))
-    pairs = contenders.alias("a").join(outsiders.alias("b"), "shingle").filter(once & fit)
+    mutual = can_reach(F.col("a.left"), F.col("a.n") + F.col("b.n"))
+    pairs = sought.alias("a").join(seekers.alias("b"), ["shingle", "partner_n"]).filter(once & mutual)
     return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
