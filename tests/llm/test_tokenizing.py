@@ -1,5 +1,7 @@
 import hashlib
+import json
 import random
+import string
 import struct
 import zlib
 from collections import Counter
@@ -16,6 +18,7 @@ from tollscope.llm import queries
 from tollscope.llm.corpus import read_table
 from tollscope.llm.packing import TOKENIZER, PackingCosts, choose_cuts, pack_documents
 from tollscope.llm.sentence_pieces import MODEL, decoded_pieces, encode_pieces
+from tollscope.llm.spaced_words import LATIN_LETTERS, SpacedWords
 from tollscope.llm.word_table import read_model
 from tollscope.runtime import small_table
 
@@ -66,6 +69,18 @@ def test_tokenizers_that_cannot_work_word_by_word_are_refused(spark, tmp_path):
         pack_documents(corpus(spark, []), "byte_bpe_50k.json")
 
 
+@pytest.mark.parametrize("changes", [{}, {"pre_tokenizer": {"type": "WhitespaceSplit"}}])
+def test_plain_words_get_the_library_ids_however_a_tokenizer_splits(spark, tmp_path, changes):
+    definition, rng = json.dumps(json.loads(read_model(TOKENIZER)) | changes), random.Random(8)
+    (tmp_path / "tokenizer.json").write_text(definition)
+    words = [
+        "".join(rng.choices(LATIN_LETTERS, k=n % 70) + rng.choices(string.punctuation + "s", k=n % 11))
+        for n in range(5000)
+    ]
+    expected = [encoding.ids for encoding in map(Tokenizer.from_str(definition).encode, words)]
+    assert SpacedWords(spark, str(tmp_path / "tokenizer.json"), 2).segment(words) == expected
+
+
 def test_tables_without_rows_or_without_words(spark):
     assert rows(encode_pieces(corpus(spark, []))) == rows(pack_documents(corpus(spark, []))) == []
     assert rows(encode_pieces(corpus(spark, [(1, None)]))) == [(1, (2,))]

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import os
 from collections import deque
 from dataclasses import dataclass
-from functools import lru_cache, partial, reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
+from pyspark.sql import DataFrame
 
 from tollscope.llm.arrays import ranges
 from tollscope.llm.blocks import BLOCK_BYTES, Blocks
-from tollscope.llm.word_table import TokenizedBlock, binary_slices, read_model, tokenize_blocks
+from tollscope.llm.spaced_words import SpacedWords
+from tollscope.llm.word_table import TokenizedBlock, binary_slices, tokenize_blocks
 
 TOKENIZER = "word_bpe_49k.json"
 SENTENCE_ENDS = (".", "!", "?", '."', "。")
@@ -82,37 +81,6 @@ def choose_cuts(positions: list[int], penalties: list[int], capacity: int) -> li
     return cuts[::-1]
 
 
-class SpacedWords:
-    """A tokenizer that drops whitespace, applied to what stands between the whitespace."""
-
-    def __init__(self, spark: SparkSession, path: str, end_id: int):
-        definition = read_model(path)
-        self._definition = spark.sparkContext.broadcast(definition)
-        self.id_type = np.min_scalar_type(max(_tokenizer(definition).get_vocab_size(), end_id))
-        probe = "It's  one,\ntwo 3 ."
-        whole, *words = self.segment([probe, *probe.split()])
-        if whole != [token for ids in words for token in ids]:
-            raise ValueError("The tokenizer must give the same ids for a text as for its words one by one")
-
-    def split(self, texts: list[bytes]) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        return words.view(pa.list_(pa.binary()))
-
-    def segment(self, words: list[str]) -> list[list[int]]:
-        encodings = _tokenizer(self._definition.value).encode_batch_fast(words, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(definition: bytes) -> Tokenizer:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    return tokenizer
-
-
 def _sentence_ends(block: TokenizedBlock) -> np.ndarray:
     """The positions after the last word of each sentence, counting the end ids of earlier documents."""
     endings = (pc.ends_with(block.words.dictionary, ending) for ending in SENTENCE_ENDS)
