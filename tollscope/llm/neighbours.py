@@ -76,8 +76,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, size: int) -> np.ndarray:
-    """A repeatable sample of the vectors, of the most common length."""
-    drawn = vectors.orderBy(F.xxhash64("vec_id"), "embedding").limit(size).toArrow()["embedding"]
+    """A repeatable sample of the vectors, of the most common length. About twice as many leave the scan."""
+    thinned = vectors.filter(F.xxhash64("vec_id") % max(vectors.count() // (2 * size), 1) == 0)
+    drawn = thinned.orderBy(F.xxhash64("vec_id"), "embedding").limit(size).toArrow()["embedding"]
     lengths = drawn.combine_chunks().value_lengths().to_numpy()
     if not len(lengths):
         return np.zeros((0, 0))
