@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tollscope.functions.numeric import or_zero
 from tollscope.runtime import checkpoint
 
-STEPS_PER_CHECK = 4
-NODE = ["graph", "node"]
+STEPS_PER_CHECK = 6
 
 
 def least_costs(links: DataFrame, goals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -62,24 +61,40 @@ def random_walk_scores(
         .groupBy("graph", "node", "target")
         .agg(F.sum("weight").alias("weight"))
     )
-    outflows = weights.groupBy(*NODE).agg(F.sum("weight").alias("outflow"))
-    chance = or_zero(damping * F.try_divide("weight", "outflow")).alias("chance")
-    moves = checkpoint(weights.join(outflows, NODE).select(*NODE, "target", chance))
+    outflows = weights.groupBy("graph", "node").agg(F.sum("weight").alias("outflow"))
+    sizes = outflows.groupBy("graph").agg(F.count("*").alias("size"))
+    moves = checkpoint(_walk_moves(weights, outflows, sizes, damping))
 
-    # Every step shrinks the error by at least the damping, which bounds it by the latest change.
+    # Every step shrinks the error by at least the damping, which bounds it by the latest change. The hub
+    # changes by no more than the nodes do together.
     shrink = damping**STEPS_PER_CHECK
-    scores = _with_jumps(moves.filter("node = target").select(*NODE, F.lit(0.0).alias("inflow")))
+    hub = F.struct("graph", F.lit(None).cast(weights.schema["node"].dataType).alias("node"))
+    state = checkpoint(sizes.select(hub.alias("place"), (1 / F.col("size")).alias("mass")))
     while True:
-        earlier = scores.withColumnRenamed("score", "earlier")
+        earlier = state.selectExpr("place", "-mass")
         for _ in range(STEPS_PER_CHECK):
-            arrivals = scores.join(moves, NODE).groupBy("graph", F.col("target").alias("node"))
-            scores = _with_jumps(checkpoint(arrivals.agg(F.expr("sum(chance * score) AS inflow"))))
-        change = scores.join(earlier, NODE).agg(F.expr("sum(abs(score - earlier))")).first()[0] or 0.0
-        if change * shrink / (1 - shrink) <= tolerance:
-            return scores.select(*(f"graph.{name}" for name in by), "node", "score")
+            arrivals = state.join(moves, "place").groupBy(F.col("next_place").alias("place"))
+            state = arrivals.agg(F.expr("sum(chance * mass) AS mass"))
+        state = checkpoint(state)
+        changes = state.union(earlier).groupBy("place").agg(F.expr("abs(sum(mass)) AS change"))
+        if 2 * changes.agg(or_zero(F.sum("change"))).first()[0] * shrink / (1 - shrink) <= tolerance:
+            break
+    places = state.select("place.*", "mass")
+    jumps = places.filter(F.col("node").isNull()).select("graph", F.col("mass").alias("jump"))
+    nodes = places.filter(F.col("node").isNotNull()).join(jumps, "graph")
+    return nodes.selectExpr(*(f"graph.{name}" for name in by), "node", "mass + jump AS score")
+
 
+def _walk_moves(weights: DataFrame, outflows: DataFrame, sizes: DataFrame, damping: float) -> DataFrame:
+    """The walk's moves, with jumps led through a hub, so that a step is one join and one aggregation.
 
-def _with_jumps(inflows: DataFrame) -> DataFrame:
-    """Share out evenly, within each graph, the probability that did not arrive along a link."""
-    jumps = inflows.groupBy("graph").agg(F.expr("(1 - sum(inflow)) / count(*) AS jump"))
-    return inflows.join(jumps, "graph").selectExpr(*NODE, "inflow + jump AS score")
+    The hub is each graph's null node. It gathers what every node gains from jumps, so a node's score is its
+    own mass plus the hub's. The hub therefore also makes the moves of all nodes.
+    """
+    chance = or_zero(damping * F.try_divide("weight", "outflow")).alias("chance")
+    follows = weights.join(outflows, ["graph", "node"]).select("graph", "node", "target", chance)
+    jump_chance = F.when(F.col("outflow") > 0, 1 - damping).otherwise(1) / F.col("size")
+    of_nodes = follows.union(outflows.join(sizes, "graph").select("graph", "node", F.lit(None), jump_chance))
+    with_hub = of_nodes.withColumn("node", F.explode(F.array("node", F.lit(None))))
+    ends = F.struct("graph", "node").alias("place"), F.expr("struct(graph, target AS node) AS next_place")
+    return with_hub.groupBy(*ends).agg(F.sum("chance").alias("chance"))
