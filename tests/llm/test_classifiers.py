@@ -66,7 +66,7 @@ def test_toxicity_is_predicted_on_held_out_documents(spark):
 
 def test_only_windows_with_a_stem_compress_differently():
     dictionaries = Dictionaries(toxic=("grumbl", "wretch "), ordinary=("kindly ",))
-    assert dictionaries.compare_windows(" ".join(prose(1, 800).split()).encode()) == (100, 0, 0)
+    assert dictionaries.compare_windows(" ".join(prose(1, 900).split()).encode()) == (150, 0, 0)
     assert dictionaries.compare_windows(b"one two grumbles four five six seven eight ask kindly") == (2, 1, 1)
     assert dictionaries.compare_windows(b"a grumpy and wretched mumbler") == (1, 0, 0)
     assert dictionaries.compare_windows(b"") == (0, 0, 0)

@@ -2,8 +2,9 @@
 
 A toxic text is mostly ordinary text, so dictionaries of what is merely frequent in each class differ
 only by noise. Each dictionary is therefore trained on the *stems*, or beginnings of words, that set its
-class apart. Both end in the same neutral part, which holds the near misses of all stems. A window without
-a stem then compresses to the same length under both, and a single byte of difference is evidence.
+class apart. Where one holds a stem, the other holds its nearest miss, the stem without its last letter.
+A window without a stem then compresses to the same length under both, and a single byte of difference is
+evidence.
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ from tollscope.llm.calibration import LabelCounts, Logistic
 from tollscope.llm.corpus import binary_labels, doc_id, per_text, whole_text
 from tollscope.runtime import broadcast_if_small, checkpoint
 
-WINDOW_WORDS = 8
-# Makes the start of a word worth three bytes with its space, which a near miss does not save.
-WORD_START = b"<>"
+WINDOW_WORDS = 6
+WORD_START = b"<"
 GAP = b"\x01"
 # Keeps zstandard from storing a short window as it is, which would hide small savings.
 WINDOW_END = b" " + bytes(32)
@@ -79,18 +79,19 @@ class Dictionaries:
 
     @cached_property
     def _compressors(self):
-        def entries(stems, start: bytes) -> bytes:
-            return b"".join(start + stem.encode() + GAP for stem in stems)
-
         every_stem = self.toxic + self.ordinary
-        near_misses = entries((stem[:-1] for stem in every_stem), WORD_START) + entries(every_stem, b"")
+        # Both also get the bare stems, so that their letters inside a word favour neither.
+        unmarked = [stem.encode() for stem in every_stem]
+
+        def content(own: set[str]) -> bytes:
+            spelled = ((stem if stem in own else stem[:-1]).encode() for stem in every_stem)
+            aligned = [WORD_START + part.ljust(len(stem), GAP) for part, stem in zip(spelled, unmarked)]
+            return GAP.join([8 * GAP, *aligned, *unmarked, 8 * GAP])
+
+        contents = content(set(self.toxic)), content(set(self.ordinary))
         parameters = zstandard.ZstdCompressionParameters(
             strategy=zstandard.STRATEGY_LAZY2, min_match=6, search_log=8, write_dict_id=False
         )
-        contents = (
-            8 * GAP + entries(stems, WORD_START) + near_misses + 8 * GAP
-            for stems in (self.toxic, self.ordinary)
-        )
         return [
             zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
             for dictionary in map(zstandard.ZstdCompressionDict, contents)
