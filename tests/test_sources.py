@@ -175,6 +175,14 @@ def test_an_interrupted_publication_keeps_the_earlier_file(spark, tmp_path):
         folder.publish("{}")
 
 
+def test_a_draft_can_be_swapped_in_where_a_plain_rename_would_refuse(spark, tmp_path):
+    draft, target = StoragePath(spark, tmp_path / "draft"), StoragePath(spark, tmp_path / "target")
+    draft.write_text("new")
+    target.write_text("earlier")
+    draft._take_place_of(target)
+    assert target.read_text() == "new"
+
+
 def test_the_latest_manifest_is_found_without_a_listing(spark, tmp_path, monkeypatch):
     stored = ManifestTable(spark, str(tmp_path), {"value": "int", "year": "int"}, ["year"])
     for load in (1, 4, 5):

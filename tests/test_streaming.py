@@ -1,5 +1,7 @@
 """Each job across restarts, with late and future-dated rows and with batches that Spark replays."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -93,6 +95,19 @@ def test_drifted_and_damaged_files_do_not_stop_a_stream(spark, site):
     assert TripIntake(spark, str(site.job / "intake")).rejected_files() == [f"file:{march}", f"file:{april}"]
 
 
+def test_a_running_job_takes_in_files_until_one_of_its_queries_stops(spark, site):
+    site.land(1, [trip(trip_distance=0)])
+    job, deadline = GhostBursts(spark, str(site.job)), time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(follow_landing, job, str(site.landing), every="200 milliseconds")
+        while not (job.table.manifest().partitions or running.done() or time.monotonic() > deadline):
+            time.sleep(0.2)
+        for query in spark.streams.active[:1]:
+            query.stop()
+        running.result()
+    assert job.result().count() == 1 and not spark.streams.active
+
+
 def test_a_batch_with_over_a_hundred_thousand_pickup_days_is_stored_in_full(spark, site):
     days = F.explode(F.sequence(F.lit(date(1600, 1, 1)), F.lit(date(1600, 1, 1) + timedelta(100_000))))
     trips = trips_table(spark, [trip()]).withColumn("day", days)

@@ -149,8 +149,8 @@ class StoragePath:
         system, path = self._resolved
         if system.isDirectory(path):
             raise IsADirectoryError(str(self))
-        draft = self._draft()._resolved[1]
-        sink = system.create(draft, False)
+        draft = self._draft()
+        sink = system.create(draft._resolved[1], False)
         try:
             sink.write(bytearray(header.encode()))
             for part in parts:
@@ -158,12 +158,16 @@ class StoragePath:
             sink.write(bytearray(footer.encode()))
         finally:
             sink.close()
-        if not system.rename(draft, path):
-            # HDFS renames onto an existing file only when it is told to.
-            options = self.spark.sparkContext._gateway.new_array(self._hadoop("fs.Options$Rename"), 1)
-            options[0] = self._hadoop("fs.Options$Rename").OVERWRITE
-            context = self._hadoop("fs.FileContext").getFileContext(system.getUri(), system.getConf())
-            context.rename(draft, path, options)
+        if not system.rename(draft._resolved[1], path):
+            draft._take_place_of(self)
+
+    def _take_place_of(self, target: StoragePath) -> None:
+        """For file systems such as HDFS, which rename onto an existing file only when they are told to."""
+        system, path = self._resolved
+        options = self.spark.sparkContext._gateway.new_array(self._hadoop("fs.Options$Rename"), 1)
+        options[0] = self._hadoop("fs.Options$Rename").OVERWRITE
+        context = self._hadoop("fs.FileContext").getFileContext(system.getUri(), system.getConf())
+        context.rename(path, target._resolved[1], options)
 
     def _draft(self) -> StoragePath:
         return StoragePath(self.spark, f"{self}.{uuid.uuid4().hex}.draft")
