@@ -43,12 +43,14 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) ->
     def confirmed(pairs: DataFrame) -> DataFrame:
         return _alike(checkpoint(_agreeing(checkpoint(pairs), signatures, minhash)), texts, minhash)
 
-    components = connected_components(copies.union(confirmed(_pairs_with_pivots(members))))
+    components = connected_components(confirmed(_pairs_with_pivots(members)))
     unsettled = checkpoint(_unsettled(members, components))
     if not unsettled.isEmpty():
         bypasses = confirmed(_pairs_by_prefix(unsettled.join(texts, "id"), minhash))
         components = connected_components(components.toDF("a", "b").union(bypasses))
-    return rows.join(components.toDF("id", "component"), "id", "left").select(
+    followers = look_up(copies, components.toDF("b", "component"), "b", spread_by="a", how="left")
+    dropped = components.union(followers.select("a", F.coalesce("component", "b"))).toDF("id", "component")
+    return rows.join(dropped, "id", "left").select(
         F.col("id").alias("doc_id"),
         "sketch.n_shingles",
         F.coalesce("component", "id").alias("component_id"),

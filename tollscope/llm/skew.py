@@ -23,10 +23,10 @@ def with_group_totals(
     return _join_back(salted, groups if having is None else groups.filter(having), key)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Inner join with a ``table`` that has one row per ``key``."""
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join with a ``table`` that has one row per ``key``."""
     salted = _salted(rows, spread_by)
-    return _join_back(salted, salted.groupBy(key).agg(_salts_in_use()).join(table, key), key)
+    return _join_back(salted, salted.groupBy(key).agg(_salts_in_use()).join(table, key, how), key)
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -38,6 +38,6 @@ def _salts_in_use() -> Column:
 
 
 def _join_back(salted: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
-    every_salt = per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    in_use = every_salt.filter(F.getbit("salts", "salt") == 1).drop("salts")
+    used = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.getbit("salts", salt) == 1)
+    in_use = per_key.withColumn("salt", F.explode_outer(used)).drop("salts")
     return salted.join(in_use, [key, "salt"]).drop("salt")
