@@ -7,6 +7,8 @@ import zlib
 from collections import Counter
 from itertools import combinations, groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -14,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import corpus, odd_rows, prose, with_clashing_columns
 from tests.support import data_dir, rows
-from tollscope.llm import queries
+from tollscope.llm import queries, word_table
 from tollscope.llm.corpus import read_table
 from tollscope.llm.packing import TOKENIZER, PackingCosts, choose_cuts, pack_documents
 from tollscope.llm.sentence_pieces import MODEL, decoded_pieces, encode_pieces
@@ -81,6 +83,13 @@ def test_plain_words_get_the_library_ids_however_a_tokenizer_splits(spark, tmp_p
     assert SpacedWords(spark, str(tmp_path / "tokenizer.json"), 2).segment(words) == expected
 
 
+@pytest.mark.parametrize("other", [b"short", b"a longer ward"])
+def test_words_with_the_same_hash_stay_distinct(monkeypatch, other):
+    words = pa.array([other, b"a longer word"])
+    monkeypatch.setattr(word_table, "_word_hashes", lambda _: np.zeros(len(words), np.uint64))
+    assert word_table.dictionary_of(words).to_pylist() == words.to_pylist()
+
+
 def test_tables_without_rows_or_without_words(spark):
     assert rows(encode_pieces(corpus(spark, []))) == rows(pack_documents(corpus(spark, []))) == []
     assert rows(encode_pieces(corpus(spark, [(1, None)]))) == [(1, (2,))]

@@ -16,11 +16,12 @@ from pathlib import Path
 from typing import NamedTuple, Protocol
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from tollscope.llm.arrays import hash_each, offsets_of, run_starts
+from tollscope.llm.arrays import hash_each, offsets_of, run_starts, scramble
 from tollscope.llm.blocks import Block, Blocks, addressee
 
 # Words or their ids, as the compressed lengths and the compressed content of consecutive lists.
@@ -73,12 +74,46 @@ def tokenize_blocks(
 
 def _coded_words(tokenizer: WordTokenizer, block: Block) -> tuple[pa.DictionaryArray, np.ndarray]:
     words = tokenizer.split(block.texts)
-    return words.flatten().dictionary_encode(), words.offsets.to_numpy()
+    return dictionary_of(words.flatten()), words.offsets.to_numpy()
+
+
+def dictionary_of(words: pa.BinaryArray) -> pa.DictionaryArray:
+    """Hashes are told apart much faster than strings, so they are tried first, and the outcome is checked.
+
+    Words of the same length, up to eight bytes, never share a hash; only longer ones need comparing.
+    """
+    codes, distinct = pd.factorize(_word_hashes(words), size_hint=1 + len(words) // 4)
+    places = np.empty(len(distinct), np.int32)
+    places[codes] = np.arange(len(codes), dtype=np.int32)
+    lengths, dictionary = np.diff(_content_and_offsets(words)[1]), words.take(places)
+    longer = np.flatnonzero(lengths > 8)
+    same_lengths = np.array_equal(lengths[places][codes], lengths)
+    if same_lengths and dictionary.take(codes[longer]).equals(words.take(longer)):
+        return pa.DictionaryArray.from_arrays(codes.astype(np.int32), dictionary, safe=False)
+    return words.dictionary_encode()
+
+
+def _content_and_offsets(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, content = words.buffers()
+    own_offsets = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset)
+    return np.frombuffer(content, np.uint8), own_offsets
+
+
+def _word_hashes(words: pa.BinaryArray) -> np.ndarray:
+    """A word of up to 16 bytes is hashed from its first and its last eight, all such words at once."""
+    content, offsets = _content_and_offsets(words)
+    eights = np.ndarray(len(content) + 1, "<u8", np.pad(content, (0, 8)), strides=(1,))
+    lengths = np.diff(offsets).view(np.uint32)
+    hashes = scramble(eights[offsets[:-1]] << 64 - 8 * np.minimum(lengths, 8)) + lengths
+    longer, longest = np.flatnonzero(lengths > 8), np.flatnonzero(lengths > 16)
+    hashes[longer] = scramble(hashes[longer]) + scramble(eights[offsets[longer + 1] - 8])
+    hashes[longest] = hash_each(words.take(longest).to_numpy(False))
+    return scramble(hashes)
 
 
 def _table_partitions(words: pa.Array, partitions: int) -> tuple[np.ndarray, np.ndarray]:
     """The order in which a block asks for its distinct words, and whom it asks for each."""
-    receivers = (hash_each(words.to_numpy(False)) % partitions).astype(np.min_scalar_type(partitions))
+    receivers = (_word_hashes(words) % partitions).astype(np.min_scalar_type(partitions))
     order = receivers.argsort(kind="stable")
     return order, receivers[order]
 
@@ -86,14 +121,12 @@ def _table_partitions(words: pa.Array, partitions: int) -> tuple[np.ndarray, np.
 def _ask(tokenizer: WordTokenizer, partitions: int, block: Block) -> pa.Table:
     distinct = _coded_words(tokenizer, block)[0].dictionary
     order, receivers = _table_partitions(distinct, partitions)
-    _, offsets, content = distinct.take(order).buffers()
-    offsets = np.frombuffer(offsets, np.int32, len(order) + 1)
-    return _wrap_lists(np.frombuffer(content, np.uint8), offsets, block.number, receivers)
+    return _wrap_lists(*_content_and_offsets(distinct.take(order)), block.number, receivers)
 
 
 def _segment_once(tokenizer: WordTokenizer, parcels: pa.Table) -> pa.Table:
     content, offsets = _unwrap_lists(parcels, np.uint8)
-    asked = binary_slices(content, offsets).dictionary_encode()
+    asked = dictionary_of(binary_slices(content, offsets))
     ids, lengths = [], []
     for first in range(0, len(asked.dictionary), WORDS_AT_ONCE):
         words = asked.dictionary[first : first + WORDS_AT_ONCE].to_numpy(False)
