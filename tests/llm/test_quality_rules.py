@@ -4,6 +4,7 @@ from collections import Counter
 from tests.llm.support import corpus, odd_rows, prose, with_clashing_columns
 from tests.support import data_dir, plan_of, rows
 from tollscope.llm import queries
+from tollscope.llm.__main__ import main
 from tollscope.llm.corpus import read_table
 from tollscope.llm.quality_rules import RULES, keep_by_rules, passes, rule_ablations, rule_ledger, rule_mask
 from tollscope.runtime import small_table
@@ -90,3 +91,9 @@ def test_the_query_matches_brute_force_and_the_quality_labels(spark):
     assert all(
         kept == (good and not failed) for good, failed, kept in rows(judged, "quality", "base_failed", "kept")
     )
+
+
+def test_the_command_line_stores_the_ablations_of_a_folder(spark, tmp_path):
+    corpus(spark, [(1, prose(1, 60)), (2, "too short")]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["quality_rule_ablations", str(tmp_path), str(tmp_path / "out")])
+    assert ("v1", "too_few_words", True, 1, 1, 1, 2) in rows(spark.read.parquet(str(tmp_path / "out")))
