@@ -60,7 +60,7 @@ def zones_touching(shapes: DataFrame, zones: ZoneSet) -> DataFrame:
     The area is never dissolved into one polygon: a shape touches it exactly if it meets some member
     and overlaps none.
     """
-    contacts = shape_contacts(zones.mark(shapes, inside="locationid"), layer="inside")
+    contacts = shape_contacts(_near_area(zones.mark(shapes, inside="locationid")), layer="inside")
     touching = contacts.groupBy("shape").agg(F.bool_or("overlap").alias("overlap")).filter("NOT overlap")
     return touching.select(F.col("shape.locationid").alias("location_id")).distinct()
 
@@ -90,6 +90,14 @@ def shape_contacts(shapes: DataFrame, layer: str) -> DataFrame:
     )
 
 
+def _near_area(shapes: DataFrame) -> DataFrame:
+    """The shapes whose bounding box meets the box around all that are ``inside``."""
+    xs, ys = (F.transform(points_of("geometry"), lambda point: point[axis]) for axis in (0, 1))
+    west, east, south, north = F.array_min(xs), F.array_max(xs), F.array_min(ys), F.array_max(ys)
+    box = shapes.filter("inside").agg(F.min(west), F.max(east), F.min(south), F.max(north)).first()
+    return shapes.filter((east >= box[0]) & (west <= box[1]) & (north >= box[2]) & (south <= box[3]))
+
+
 def _directed_edges(shapes: DataFrame, layer: str) -> DataFrame:
     shape = F.struct(F.col(layer).alias("layer"), "objectid", "locationid")
     polygons = shapes.select(shape.alias("shape"), F.explode("geometry").alias("polygon"))
