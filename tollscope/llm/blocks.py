@@ -24,7 +24,8 @@ from pyspark.sql.types import StructType
 from tollscope.llm.arrays import run_starts
 from tollscope.llm.corpus import doc_id, ship_library, whole_text
 
-BLOCK_BYTES = 16 << 20
+# A task needs about twelve times this much memory.
+BLOCK_BYTES = 12 << 20
 # What a row weighs beside its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 64
 SAMPLES_PER_BLOCK = 32
@@ -36,6 +37,8 @@ class Block:
     """One block inside a task, with its rows in the order of their ids."""
 
     def __init__(self, rows: pa.Table):
+        # Workers are reused, and Arrow would keep what the last task freed, out of NumPy's reach.
+        pa.default_memory_pool().release_unused()
         ordered = rows.sort_by([("doc_id", "ascending"), ("packed", "ascending")])
         unpack = zstandard.ZstdDecompressor().decompress
         self.number: int = ordered["block"][0].as_py()

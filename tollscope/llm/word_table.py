@@ -26,7 +26,7 @@ from tollscope.llm.blocks import Block, Blocks, addressee
 
 # Words or their ids, as the compressed lengths and the compressed content of consecutive lists.
 PARCELS = "sender int, receiver int, count int, lengths binary, content binary"
-WORDS_AT_ONCE = 4096
+WORDS_AT_ONCE = 16_384
 
 
 class WordTokenizer(Protocol):
@@ -83,23 +83,30 @@ def dictionary_of(words: pa.BinaryArray) -> pa.DictionaryArray:
     Words of the same length, up to eight bytes, never share a hash; only longer ones need comparing.
     """
     codes, distinct = pd.factorize(_word_hashes(words), size_hint=1 + len(words) // 4)
-    places = np.empty(len(distinct), np.int32)
+    codes, places = codes.astype(np.int32), np.empty(len(distinct), np.int32)
     places[codes] = np.arange(len(codes), dtype=np.int32)
     lengths, dictionary = np.diff(_content_and_offsets(words)[1]), words.take(places)
     longer = np.flatnonzero(lengths > 8)
     same_lengths = np.array_equal(lengths[places][codes], lengths)
     if same_lengths and dictionary.take(codes[longer]).equals(words.take(longer)):
-        return pa.DictionaryArray.from_arrays(codes.astype(np.int32), dictionary, safe=False)
+        return pa.DictionaryArray.from_arrays(codes, dictionary, safe=False)
     return words.dictionary_encode()
 
 
 def _content_and_offsets(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, content = words.buffers()
-    own_offsets = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset)
-    return np.frombuffer(content, np.uint8), own_offsets
+    offsets = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset)
+    return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 def _word_hashes(words: pa.BinaryArray) -> np.ndarray:
+    hashes = np.empty(len(words), np.uint64)
+    for first in range(0, len(words), WORDS_AT_ONCE):
+        hashes[first : first + WORDS_AT_ONCE] = _hash_together(words[first : first + WORDS_AT_ONCE])
+    return hashes
+
+
+def _hash_together(words: pa.BinaryArray) -> np.ndarray:
     """A word of up to 16 bytes is hashed from its first and its last eight, all such words at once."""
     content, offsets = _content_and_offsets(words)
     eights = np.ndarray(len(content) + 1, "<u8", np.pad(content, (0, 8)), strides=(1,))
