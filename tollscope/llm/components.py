@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
     edges = checkpoint(downward.filter(F.col("node") > F.col("other")).distinct())
     while not _is_star_forest(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        # In this order, one pass turns a star around any node into one around its smallest.
+        edges = checkpoint(_large_star(_small_star(edges)).distinct())
     return edges.select("node", F.col("other").alias("component"))
 
 
@@ -42,8 +43,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     attached = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    moved = _with_smallest_neighbour(edges).select(attached.alias("node"), F.col("smallest").alias("other"))
-    return moved.distinct()
+    return _with_smallest_neighbour(edges).select(attached.alias("node"), F.col("smallest").alias("other"))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

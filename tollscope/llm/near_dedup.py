@@ -39,17 +39,14 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) ->
     texts = checkpoint(_one_per_id(texts.join(involved, "id"), "text"))
     signatures = _one_per_id(rows.join(involved, "id"), "sketch")
     signatures = checkpoint(signatures.select("id", "sketch.n_shingles", "sketch.signature"))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return _alike(checkpoint(_agreeing(checkpoint(pairs), signatures, minhash)), texts, minhash)
-
-    components = connected_components(confirmed(_pairs_with_pivots(members)))
+    candidates = _agreeing(checkpoint(_pairs_with_pivots(members)), signatures, minhash)
+    components = connected_components(_alike(candidates, texts, minhash))
     unsettled = checkpoint(_unsettled(members, components))
     if not unsettled.isEmpty():
-        bypasses = confirmed(_pairs_by_prefix(unsettled.join(texts, "id"), minhash))
-        components = connected_components(components.toDF("a", "b").union(bypasses))
-    followers = look_up(copies, components.toDF("b", "component"), "b", spread_by="a", how="left")
-    dropped = components.union(followers.select("a", F.coalesce("component", "b"))).toDF("id", "component")
+        bypasses = _alike(_pairs_by_prefix(unsettled.join(texts, "id"), minhash), texts, minhash)
+        mergers = connected_components(bypasses.select("a_component", "b_component").toDF("a", "b"))
+        components = checkpoint(_attached(components, mergers))
+    dropped = _attached(copies, components).toDF("id", "component")
     return rows.join(dropped, "id", "left").select(
         F.col("id").alias("doc_id"),
         "sketch.n_shingles",
@@ -69,6 +66,13 @@ def _one_per_id(rows: DataFrame, column: str) -> DataFrame:
     return rows.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min_by(column, "version").alias(column))
 
 
+def _attached(followers: DataFrame, components: DataFrame) -> DataFrame:
+    """Add to ``components`` the nodes of ``followers``, which each name a smaller node that they go with."""
+    leaders = components.toDF("leader", "component")
+    placed = look_up(followers.toDF("node", "leader"), leaders, "leader", spread_by="node", how="left")
+    return components.union(placed.select("node", F.coalesce("component", "leader")))
+
+
 def _links_to_equal_sets(sketches: DataFrame) -> DataFrame:
     totals = F.min("id").alias("b"), F.count("*").alias("size")
     sets = sketches.select("id", "fingerprint")
@@ -108,10 +112,11 @@ def _agreeing(pairs: DataFrame, signatures: DataFrame, minhash: MinHash) -> Data
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    pairs = checkpoint(pairs)
     if pairs.isEmpty():
         return pairs
     are_alike = per_text(pairs.sparkSession, minhash.are_alike, "boolean")
-    return _with_both(pairs, texts).filter(are_alike(F.col("a_text"), F.col("b_text"))).select("a", "b")
+    return _with_both(pairs, texts).filter(are_alike(F.col("a_text"), F.col("b_text"))).select(*pairs.columns)
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -161,4 +166,5 @@ def _pairs_by_prefix(documents: DataFrame, minhash: MinHash) -> DataFrame:
     once = (F.col("a.component") == F.col("a.largest")) | (F.col("a.component") < F.col("b.component"))
     mutual = can_reach(F.col("a.left"), F.col("a.n") + F.col("b.n"))
     pairs = sought.alias("a").join(seekers.alias("b"), ["shingle", "partner_n"]).filter(once & mutual)
-    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    ends = pairs.select("a.id", "b.id", "a.component", "b.component")
+    return ends.toDF("a", "b", "a_component", "b_component").distinct()
