@@ -45,7 +45,7 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) ->
     if not unsettled.isEmpty():
         bypasses = _alike(_pairs_by_prefix(unsettled.join(texts, "id"), minhash), texts, minhash)
         mergers = connected_components(bypasses.select("a_component", "b_component").toDF("a", "b"))
-        components = checkpoint(_attached(components, mergers))
+        components = checkpoint(_attached(components, mergers).repartition("node"))
     dropped = _attached(copies, components).toDF("id", "component")
     return rows.join(dropped, "id", "left").select(
         F.col("id").alias("doc_id"),
