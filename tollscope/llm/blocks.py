@@ -23,12 +23,14 @@ from pyspark.sql.types import StructType
 
 from tollscope.llm.arrays import run_starts
 from tollscope.llm.corpus import doc_id, ship_library, whole_text
+from tollscope.llm.key_ranges import even_ranges
 
 # A task needs about twelve times this much memory.
 BLOCK_BYTES = 12 << 20
 # What a row weighs beside its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 64
-SAMPLES_PER_BLOCK = 32
+# A shuffle keeps track of every pair of tasks, so their number must not follow that of the blocks.
+MAX_TASKS = 1 << 15
 # Stands for a null id, which thus comes after all others.
 LAST_ID = np.iinfo(np.int64).max
 
@@ -48,7 +50,7 @@ class Block:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents in ``count`` partitions, of which each holds at most one block."""
+    """Documents in up to ``count`` blocks. A task that gets several works on one at a time."""
 
     rows: DataFrame
     count: int
@@ -57,24 +59,15 @@ class Blocks:
     def by_hash(cls, documents: DataFrame, *carried: Column, block_bytes: int = BLOCK_BYTES) -> Blocks:
         """Even blocks, whatever the sources or copies. ``carried`` columns go along with the texts."""
         total = documents.select(F.sum(_row_bytes())).first()[0] or 0
-        count = _partition_count(documents, math.ceil(total / block_bytes))
+        count = _block_count(documents, math.ceil(total / block_bytes))
         return cls._dealt(documents, F.pmod(F.xxhash64(doc_id(), whole_text()), F.lit(count)), count, carried)
 
     @classmethod
     def by_id_range(cls, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-        """Blocks of consecutive ids. Unlike Spark's own ranges, they are the same in every run."""
-        step = max(block_bytes // SAMPLES_PER_BLOCK, 1)
-        sized = documents.select(F.coalesce(doc_id(), F.lit(LAST_ID)).alias("id"), _row_bytes().alias("size"))
-        drawn = sized.filter(F.pmod(F.xxhash64("id"), F.lit(step)) < F.col("size"))
-        sample = drawn.groupBy("id").agg(F.greatest(F.sum("size"), F.lit(step)).alias("size")).toArrow()
-        ids, sizes = (column.to_numpy() for column in sample.sort_by("id").columns)
-        borders = ids[run_starts((np.cumsum(sizes) - sizes) // block_bytes)[1:]]
-
-        @F.arrow_udf("long")
-        def block_of(ids: pa.Array) -> pa.Array:
-            return pa.array(np.searchsorted(borders, ids.fill_null(LAST_ID).to_numpy(), side="right"))
-
-        return cls._dealt(documents, block_of(doc_id()), _partition_count(documents, len(borders) + 1), ())
+        """Blocks of consecutive ids. Many texts under one id, or under none, spread over several."""
+        place = F.struct(F.coalesce(doc_id(), F.lit(LAST_ID)), F.xxhash64(whole_text()))
+        ranges = even_ranges(documents, place, _row_bytes(), block_bytes)
+        return cls._dealt(documents, ranges.number_of(place), _block_count(documents, ranges.count), ())
 
     @classmethod
     def _dealt(cls, documents: DataFrame, block: Column, count: int, carried: tuple[Column, ...]) -> Blocks:
@@ -88,7 +81,7 @@ class Blocks:
 
         packed = compressed(whole_text().cast("binary")).alias("packed")
         rows = documents.select(block.cast("int").alias("block"), doc_id(), packed, *carried)
-        return cls(rows.repartitionById(count, "block"), count)
+        return cls(_dealt_to_tasks(rows, "block", count), count)
 
     def visit(self, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         def with_block(rows: pa.Table) -> pa.Table:
@@ -116,7 +109,7 @@ class Blocks:
         return together.applyInArrow(with_block_and_parcels, schema)
 
     def _by_receiver(self, parcels: DataFrame):
-        return parcels.repartitionById(self.count, "receiver").groupBy("receiver")
+        return _dealt_to_tasks(parcels, "receiver", self.count).groupBy("receiver")
 
 
 def parcel_schema(**fields: str) -> str:
@@ -152,5 +145,9 @@ def _row_bytes() -> Column:
     return F.octet_length(whole_text()).cast("long") + ROW_BYTES
 
 
-def _partition_count(documents: DataFrame, blocks: int) -> int:
+def _block_count(documents: DataFrame, blocks: int) -> int:
     return max(blocks, documents.sparkSession.sparkContext.defaultParallelism)
+
+
+def _dealt_to_tasks(rows: DataFrame, number: str, count: int) -> DataFrame:
+    return rows.repartitionById(min(count, MAX_TASKS), number)
