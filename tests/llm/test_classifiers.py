@@ -72,6 +72,22 @@ def test_only_windows_with_a_stem_compress_differently():
     assert dictionaries.compare_windows(b"") == (0, 0, 0)
 
 
+def test_short_insults_and_those_with_a_short_common_beginning_are_caught(spark):
+    # Insults made up for this test.
+    vocabularies = [["zq"], ["xyk"], ["wqjaddle", "wqjob", "wqjurt"]]
+
+    def text(number):
+        rng, words = random.Random(number), prose(number, 80).split()
+        for place in rng.sample(range(80), 6 * (number % 2)):
+            words[place] = rng.choice(vocabularies[number % 3])
+        return " ".join(words)
+
+    documents = corpus(spark, [(number, text(number)) for number in range(180)])
+    labels = labels_table(spark, [(number, number % 2) for number in range(120)], "toxic")
+    scored = rows(toxicity_scores(documents, labels), "doc_id", "score")
+    assert [number for number, score in scored if round(score) != number % 2] == []
+
+
 @pytest.mark.parametrize(
     ("score", "label", "flag"), [(quality_scores, "quality", 0), (toxicity_scores, "toxic", 1)]
 )

@@ -25,13 +25,18 @@ WORD_START = b"<"
 GAP = b"\x01"
 # Keeps zstandard from storing a short window as it is, which would hide small savings.
 WINDOW_END = b" " + bytes(32)
+LEAST_MATCH = 6
+# In bytes. The compressor would overlook a shorter stem, so short words are padded with spaces.
+SHORTEST_STEM = LEAST_MATCH - len(WORD_START)
 LONGEST_STEM = 16
 # A stem is this many times as frequent in its class, and the log of its likelihood ratio is this large.
 LEAST_LIFT = 6
 LEAST_EVIDENCE = 10
 # Counted into every text, so that a single window does not condemn a very short one.
 NEUTRAL_WINDOWS = 12
-UNCALIBRATED = Logistic(-3.0, (2.0, 0.0))
+# Ordinary words begin with a stem by chance, but seldom this often in one text.
+CONVINCING_WINDOWS = 3
+UNCALIBRATED = Logistic(-3.0, (2.0, 0.0, 0.0))
 
 
 def toxicity_scores(
@@ -51,11 +56,12 @@ def toxicity_scores(
     counts = "n_windows long, toxic_windows long, ordinary_windows long"
     compare = per_text(documents.sparkSession, dictionaries.compare_windows, counts)
     windows = texts.select("doc_id", compare(F.array_join(_words(), " ")).alias("windows"))
-    shares = {side: _evidence(f"{side}_windows") for side in ("toxic", "ordinary")}
+    signs = {side: _evidence(f"{side}_windows") for side in ("toxic", "ordinary")}
+    signs["recurring"] = F.least("toxic_windows", F.lit(CONVINCING_WINDOWS))
     compared = checkpoint(windows.select("doc_id", "windows.*"))
-    tally = LabelCounts.of(compared.withColumns(shares).join(known, "doc_id"), *shares)
+    tally = LabelCounts.of(compared.withColumns(signs).join(known, "doc_id"), *signs)
     curve = tally.fit(tally.scores, UNCALIBRATED)
-    return compared.withColumn("score", curve.probability(*shares.values()))
+    return compared.withColumn("score", curve.probability(*signs.values()))
 
 
 @dataclass(frozen=True)
@@ -68,8 +74,8 @@ class Dictionaries:
     def compare_windows(self, spaced_words: bytes) -> tuple[int, int, int]:
         """All windows, those shorter under the toxic dictionary, and those shorter under the ordinary one."""
         as_toxic, as_ordinary = self._compressors
-        words, join = spaced_words.split(), (b" " + WORD_START).join
-        savings = []
+        words = [word.ljust(SHORTEST_STEM - 1) for word in spaced_words.split()]
+        join, savings = (b" " + WORD_START).join, []
         for first in range(0, len(words), WINDOW_WORDS):
             window = WORD_START + join(words[first : first + WINDOW_WORDS]) + WINDOW_END
             if saving := len(as_ordinary(window)) - len(as_toxic(window)):
@@ -90,7 +96,7 @@ class Dictionaries:
 
         contents = content(set(self.toxic)), content(set(self.ordinary))
         parameters = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_LAZY2, min_match=6, search_log=8, write_dict_id=False
+            strategy=zstandard.STRATEGY_LAZY2, min_match=LEAST_MATCH, search_log=8, write_dict_id=False
         )
         return [
             zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
@@ -119,9 +125,7 @@ def train_dictionaries(
     totals = counts.agg(*sums).first()
     if not (totals.toxic and totals.ordinary):
         return Dictionaries((), ())
-    lengths = F.sequence(F.lit(1), F.least(F.length("word") + 1, F.lit(LONGEST_STEM)))
-    stem = F.explode(F.transform(lengths, lambda length: F.left(F.concat("word", F.lit(" ")), length)))
-    stems = counts.withColumn("stem", stem).groupBy("stem").agg(*sums)
+    stems = _with_stems(counts).groupBy("stem").agg(*sums)
     share = totals.toxic / (totals.toxic + totals.ordinary)
     telling = checkpoint(
         stems.withColumn("evidence", _log_likelihood_ratio(share)).filter(F.col("evidence") > LEAST_EVIDENCE)
@@ -137,6 +141,15 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def _with_stems(words: DataFrame) -> DataFrame:
+    """A row for each beginning of each padded ``word`` that is long enough for the compressor to see."""
+    spaces = F.repeat(F.lit(" "), F.greatest(SHORTEST_STEM - F.octet_length("word"), F.lit(1)))
+    padded = words.withColumn("word", F.concat("word", spaces))
+    lengths = F.sequence(F.lit(1), F.least(F.length("word"), F.lit(LONGEST_STEM)))
+    stems = padded.withColumn("length", F.explode(lengths)).withColumn("stem", F.left("word", "length"))
+    return stems.filter(F.octet_length("stem") >= SHORTEST_STEM)
+
+
 def _evidence(windows: str) -> Column:
     """The percentage of such windows, on a scale that flattens as it grows."""
     return F.asinh(100 * F.col(windows) / (F.col("n_windows") + NEUTRAL_WINDOWS))
