@@ -34,6 +34,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def utf8_text() -> Column:
+    """The bytes of the whole text, with U+FFFD for any that are not UTF-8."""
+    return F.make_valid_utf8(whole_text()).cast("binary")
+
+
 def with_text(documents: DataFrame, text: Column) -> DataFrame:
     """Replace the texts, and keep ``n_chars`` in step if there is one. A null text stays null."""
     changed = documents.withColumn("text", F.when(F.col("text").isNotNull(), text))
