@@ -58,8 +58,7 @@ class Blocks:
     @classmethod
     def by_hash(cls, documents: DataFrame, *carried: Column, block_bytes: int = BLOCK_BYTES) -> Blocks:
         """Even blocks, whatever the sources or copies. ``carried`` columns go along with the texts."""
-        total = documents.select(F.sum(_row_bytes())).first()[0] or 0
-        count = _block_count(documents, math.ceil(total / block_bytes))
+        count = block_count(documents, block_bytes)
         return cls._dealt(documents, F.pmod(F.xxhash64(doc_id(), whole_text()), F.lit(count)), count, carried)
 
     @classmethod
@@ -67,7 +66,7 @@ class Blocks:
         """Blocks of consecutive ids. Many texts under one id, or under none, spread over several."""
         place = F.struct(F.coalesce(doc_id(), F.lit(LAST_ID)), F.xxhash64(whole_text()))
         ranges = even_ranges(documents, place, _row_bytes(), block_bytes)
-        return cls._dealt(documents, ranges.number_of(place), _block_count(documents, ranges.count), ())
+        return cls._dealt(documents, ranges.number_of(place), _for_all_cores(documents, ranges.count), ())
 
     @classmethod
     def _dealt(cls, documents: DataFrame, block: Column, count: int, carried: tuple[Column, ...]) -> Blocks:
@@ -81,7 +80,7 @@ class Blocks:
 
         packed = compressed(whole_text().cast("binary")).alias("packed")
         rows = documents.select(block.cast("int").alias("block"), doc_id(), packed, *carried)
-        return cls(_dealt_to_tasks(rows, "block", count), count)
+        return cls(dealt_to_tasks(rows, "block", count), count)
 
     def visit(self, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         def with_block(rows: pa.Table) -> pa.Table:
@@ -109,7 +108,18 @@ class Blocks:
         return together.applyInArrow(with_block_and_parcels, schema)
 
     def _by_receiver(self, parcels: DataFrame):
-        return _dealt_to_tasks(parcels, "receiver", self.count).groupBy("receiver")
+        return dealt_to_tasks(parcels, "receiver", self.count).groupBy("receiver")
+
+
+def block_count(documents: DataFrame, block_bytes: int) -> int:
+    """How many even blocks the texts need, if none is to exceed ``block_bytes``."""
+    total = documents.select(F.sum(_row_bytes())).first()[0] or 0
+    return _for_all_cores(documents, math.ceil(total / block_bytes))
+
+
+def dealt_to_tasks(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Shuffle rows by a ``number`` below ``count``, so that every task gets equally many numbers."""
+    return rows.repartitionById(min(count, MAX_TASKS), number)
 
 
 def parcel_schema(**fields: str) -> str:
@@ -145,9 +155,5 @@ def _row_bytes() -> Column:
     return F.octet_length(whole_text()).cast("long") + ROW_BYTES
 
 
-def _block_count(documents: DataFrame, blocks: int) -> int:
+def _for_all_cores(documents: DataFrame, blocks: int) -> int:
     return max(blocks, documents.sparkSession.sparkContext.defaultParallelism)
-
-
-def _dealt_to_tasks(rows: DataFrame, number: str, count: int) -> DataFrame:
-    return rows.repartitionById(min(count, MAX_TASKS), number)
