@@ -15,7 +15,8 @@ SYLLABLES = "ba ke mi no ru sa te vo lan der fis gon hul pré zü".split()
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = """id a b row key block packed salt sketch bucket component kept removed n_bytes measures
 failed n_words features label score secrets start candidate indicated folded trigram matches ids windows
-words toxic quality sender receiver shard turn distance rank""".split()
+words toxic quality sender receiver shard turn distance rank group hash presented node parent slot level
+width position part kind copies text_key groups links pair version set cell tracked""".split()
 
 
 def prose(seed: object, words: int) -> str:

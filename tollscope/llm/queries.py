@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollscope.llm.byte_pairs import encode_byte_pairs
 from tollscope.llm.corpus import id_fold, read_table
 from tollscope.llm.cotraining import quality_scores
 from tollscope.llm.license_scan import find_licenses
+from tollscope.llm.merkle_manifest import MerkleManifest
 from tollscope.llm.minhash import MinHash
 from tollscope.llm.near_dedup import near_duplicate_groups
 from tollscope.llm.neighbours import nearest_neighbours
@@ -19,6 +21,7 @@ from tollscope.llm.quality_rules import BASE_POLICY, passes, rule_ablations, rul
 from tollscope.llm.secret_scan import BASE_RULES, find_secrets
 from tollscope.llm.sentence_pieces import encode_pieces
 from tollscope.llm.substring_dedup import repeated_passages
+from tollscope.llm.token_alignment import SIZES, TokenAlignment
 from tollscope.llm.toxicity import toxicity_scores
 
 QUERY_ID_STEP = 100
@@ -92,10 +95,14 @@ def with_piece_digests(pieces: DataFrame) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of pieces, with digests of their ids and of the text that they decode to."""
-    return encode_pieces(read_table(spark, data_dir, "documents"), decode=True).select(
+    return _round_trip_digests(encode_pieces(read_table(spark, data_dir, "documents"), decode=True), " ")
+
+
+def _round_trip_digests(encoded: DataFrame, separator: str) -> DataFrame:
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), separator), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -125,3 +132,25 @@ def compression_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     windows = scores.drop("doc_id", "score").columns
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *windows)
+
+
+def merkle_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf, subroot and root in a manifest by language, and a digest of its proof."""
+    return with_proof_digest(MerkleManifest.build(read_table(spark, data_dir, "documents")).verify())
+
+
+def with_proof_digest(proofs: DataFrame) -> DataFrame:
+    digest = F.sha2(F.array_join(F.flatten("proof.siblings"), ""), 256).alias("proof_sha256")
+    return proofs.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
+
+
+def cross_tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-pair tokens and sentence pieces line up, and how usual their pairs are."""
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    measures = TokenAlignment(read_table(spark, data_dir, "documents"), digest).measures()
+    return measures.select("doc_id", *SIZES, "n_best", "count_sum", "groups_sha256")
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-pair tokens, with digests of their ids and of what they decode to."""
+    return _round_trip_digests(encode_byte_pairs(read_table(spark, data_dir, "documents"), decode=True), ",")
