@@ -66,7 +66,7 @@ def test_proofs_and_folds_match_brute_force_on_all_tree_shapes_and_odd_rows(spar
     table = with_clashing_columns(small_table(spark, documents, COLUMNS)).repartition(5)
     # Some sources are deliberately corrupted for this test.
     presented = leaf_hash("doc_id", F.nullif("source", F.lit("site1")), *FIELDS[2:])
-    expected = list(brute_force(documents, lambda row: (row[0], None, *row[2:]) if row[1] == "site1" else row))
+    expected = [*brute_force(documents, lambda row: (row[0], None, *row[2:]) if row[1] == "site1" else row)]
     assert {verified for *_, verified in expected} == {False, True}
     manifest = MerkleManifest.build(table, presented=presented)
     with_limit = spark.newSession()
@@ -87,7 +87,7 @@ def test_an_empty_table_has_no_root_and_no_proofs(spark):
 
 
 def test_a_stored_manifest_finds_changed_missing_and_added_rows_in_a_copy(spark, tmp_path):
-    documents = [(n, "site", "en", 4, f"Text {n}") for n in (1, 2, 3, 4, None)] + [(4, "site", "en", 4, "More")]
+    documents = [(n, "site", "en", 4, f"Text {place}") for place, n in enumerate([1, 2, 3, 4, None, 4], 1)]
     MerkleManifest.build(small_table(spark, documents, COLUMNS), str(tmp_path / "manifest"))
     changed, added = (2, "site", "en", 4, "text 2"), (9, "site", "en", 4, "New")
     copy = small_table(spark, [documents[0], documents[0], changed, *documents[3:], added], COLUMNS)

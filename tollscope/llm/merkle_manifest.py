@@ -32,8 +32,8 @@ LEVELS = 2 * TOP_LEVEL
 LANE_LEAVES = 64
 LANES = 1 << 16
 
-NODES = """node long, parent long, slot int, hash string, children binary, is_subroot boolean, first_leaf long,
-last_leaf long, doc_id long, presented string, kind string"""
+NODES = """node long, parent long, slot int, hash string, children binary, is_subroot boolean,
+first_leaf long, last_leaf long, doc_id long, presented string, kind string"""
 
 # LIMIT ALL lifts the limit that Spark sets on the rows of a recursion.
 CLIMB_SQL = """
@@ -157,10 +157,10 @@ class MerkleManifest:
 
     def _climb(self, leaves: DataFrame) -> DataFrame:
         first, last = (F.expr(f"{end} DIV {LANE_LEAVES}") for end in ("first_leaf", "last_leaf"))
-        lane = F.explode(F.transform(F.sequence(first, F.least(last, first + LANES - 1)), lambda n: n % LANES))
+        lanes = F.transform(F.sequence(first, F.least(last, first + LANES - 1)), lambda lane: lane % LANES)
         subroot = F.when(F.col("is_subroot"), F.col("hash")).alias("subroot")
-        branches = self.nodes.filter(F.col("kind") == "branch")
-        branches = branches.select("node", "parent", "slot", "children", subroot, lane.alias("lane"))
+        branches = self.nodes.filter(F.col("kind") == "branch").withColumn("lane", F.explode(lanes))
+        branches = branches.select("node", "parent", "slot", "children", subroot, "lane")
         return leaves.sparkSession.sql(
             CLIMB_SQL, leaves=leaves, branches=branches, size=HASH_BYTES, lane_leaves=LANE_LEAVES, lanes=LANES
         )

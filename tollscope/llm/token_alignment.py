@@ -192,7 +192,7 @@ def _written_groups(
 
 
 def _packed_links(pairs: np.ndarray, first_links: np.ndarray) -> pa.BinaryArray:
-    """Each text's distinct pairs with their uses. Sorted, and with like bytes together, they compress well."""
+    """Each text's distinct pairs with their uses. Sorted, and with like bytes together, they pack well."""
     bases = np.arange(len(first_links)) << 2 * ID_BITS
     keys = np.sort(np.repeat(bases[:-1], np.diff(first_links)) | pairs)
     starts = run_starts(keys)
