@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollscope.runtime import MAX_BROADCAST_ROWS, checkpoint
+
 # The filter has at most this many rows of two numbers, however many keys it holds.
 FILTER_WORDS = 1 << 21
 BITS_PER_KEY = 3
@@ -17,10 +19,32 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Da
 
     With ten million keys about one other row in a hundred passes; with more keys, gradually more do.
     """
+    return _filtered(rows, wanted, key, "left_semi")
+
+
+def join_sparsely(rows: DataFrame, few: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join with a narrow table that few ``rows`` match. Nulls match nulls.
+
+    That table is broadcast if it proves small. If not, only the rows that pass its Bloom filter are
+    shuffled, and the others go around the join. The ``key`` must have the same types on both sides.
+    """
+    few = checkpoint(few)
+    aliases = {name: f"matched_{name}" for name in key}
+    other = few.withColumnsRenamed(aliases)
+    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    if few.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(other), matches, how).drop(*aliases.values())
+    joined = possibly_among(rows, few, key).join(other, matches, how).drop(*aliases.values())
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(_filtered(rows, few, key, "left_anti"), allowMissingColumns=True)
+
+
+def _filtered(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     digest = f"xxhash64({', '.join(key)})"
     word = F.expr(f"pmod(shiftright({digest}, {6 * BITS_PER_KEY}), {FILTER_WORDS})")
     places = (f"int(shiftright({digest}, {6 * n}) & 63)" for n in range(BITS_PER_KEY))
     bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
     words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(F.broadcast(words), passes, how)
