@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
+import re
+import uuid
+from collections.abc import Callable, Iterable
+from pathlib import Path
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollscope.runtime import small_table
 
+Outcome = TypeVar("Outcome")
+
 SYLLABLES = "ba ke mi no ru sa te vo lan der fis gon hul pré zü".split()
 
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = """id a b row key block packed salt sketch bucket component kept removed n_bytes measures
 failed n_words features label score secrets start candidate indicated folded trigram matches ids windows
 words toxic quality sender receiver shard turn distance rank group hash presented node parent slot level
-width position part kind copies text_key groups links pair version set cell tracked""".split()
+width position part kind copies text_key groups links pair version set cell bookmarks remains found
+text_hash""".split()
 
 
 def prose(seed: object, words: int) -> str:
@@ -26,6 +33,39 @@ def prose(seed: object, words: int) -> str:
     return "".join(part + rng.choices([" ", ", ", ". ", ".\n"], [24, 1, 2, 1])[0] for part in parts).strip()
 
 
+def log_lines(seed: object, lines: int, message: str = "connection accepted from the remote peer") -> str:
+    """A log in which only the random ids on either side of one message vary."""
+    rng = random.Random(seed)
+    return "\n".join(f"{rng.randbytes(8).hex()} {message} {rng.randbytes(8).hex()}" for _ in range(lines))
+
+
+def form_letter(seed: object, fields: int = 16, values: int = 10) -> str:
+    """Fixed phrases of 14 words, each followed by one of a few values."""
+    rng = random.Random(seed)
+    return " ".join(f"{prose(f'phrase {n}', 14)} value{rng.randrange(values)}" for n in range(fields))
+
+
+def shuffled_bytes(spark: SparkSession, folder: Path, action: Callable[[], Outcome]) -> tuple[Outcome, int]:
+    """What ``action`` returns, and the bytes that it wrote to shuffles, by an event log in ``folder``."""
+    context, jvm, name = spark.sparkContext._jsc.sc(), spark._jvm, uuid.uuid4().hex
+    conf = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        conf.set(f"spark.eventLog.{option}", "false")
+    place = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(name, jvm.scala.Option.empty(), place, conf)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        outcome = action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    written = re.findall(r'"Shuffle Bytes Written":(\d+)', (folder / name).read_text())
+    return outcome, sum(map(int, written))
+
+
 def corpus(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return small_table(spark, rows, {"doc_id": "bigint", "text": "string"})
 

@@ -7,8 +7,17 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
-from tests.llm.support import corpus, odd_rows, prose, with_clashing_columns
+from pyspark.sql import functions as F
+
+from tests.llm.support import (
+    corpus,
+    form_letter,
+    log_lines,
+    odd_rows,
+    prose,
+    shuffled_bytes,
+    with_clashing_columns,
+)
 from tests.support import data_dir, plan_of, rows
 from tollscope.llm import queries
 from tollscope.llm.corpus import read_table
@@ -96,6 +105,33 @@ def test_removal_matches_brute_force_on_copies_boilerplate_and_odd_rows(spark, w
     assert Counter(rows(found)) == Counter(brute_force(documents, width))
 
 
+def test_log_lines_match_brute_force_and_shuffle_less_than_three_times_their_size(spark, tmp_path):
+    documents = [(number, log_lines(number, 40)) for number in range(4000)]
+    documents += [(4000 + number, documents[number][1][number : 300 + number]) for number in range(100)]
+    table = corpus(spark, documents)
+    found, shuffled = shuffled_bytes(spark, tmp_path, lambda: rows(repeated_passages(table)))
+    assert found == list(brute_force(documents))
+    assert 0 < shuffled < 3 * sum(size for _, size, _, _ in found)
+
+
+@pytest.mark.parametrize("frequent_bytes", [0, 2000])
+def test_templates_of_any_length_match_brute_force_when_most_anchors_are_frequent(spark, frequent_bytes):
+    rng = random.Random(4)
+    texts = [log_lines(n % 50, 12, prose("message", 30)[: 28 + n % 25 * 3]) for n in range(100)]
+    texts += [form_letter(n, fields=5, values=3) for n in range(80)]
+    texts += ["".join(rng.choices(["ab" * 9, "abc" * 7, "a" * 70, "x"], k=40)) for _ in range(40)]
+    documents = [*zip(rng.choices([None, *range(150)], k=len(texts)), texts), *odd_rows()]
+    found = repeated_passages(corpus(spark, documents), frequent_bytes=frequent_bytes, block_bytes=40_000)
+    assert Counter(rows(found)) == Counter(brute_force(documents))
+
+
+def test_bookmarks_follow_the_cut(spark):
+    shared = "x" * 60
+    table = corpus(spark, [(1, shared), (2, f"é😀{shared}äb")])
+    found = repeated_passages(table, F.lit([0, 2, 30, 62, 63, 64]).cast("array<long>").alias("bookmarks"))
+    assert rows(found, "doc_id", "bookmarks") == [(1, (0, 2, 30, 60, 60, 60)), (2, (0, 2, 2, 2, 3, 4))]
+
+
 def test_megabytes_of_one_letter_or_one_line_are_handled(spark):
     line = "one line that is made up for the test, and longer than a window of fifty bytes\n"
     documents = [(1, "a" * 8_000_000), (2, "b" + "a" * 3_000_000), (3, line[:60]), (4, line * 50_000)]
@@ -132,4 +168,5 @@ def test_the_query_matches_brute_force_and_shuffles_the_texts_once(spark):
             rows(read_table(spark, folder, "documents"), "doc_id", "text")
         )
     ]
-    assert plan_of(result).count("ReusedExchange") == 2
+    final_plan = plan_of(result).partition("== Initial Plan ==")[0]
+    assert (final_plan.count("FileScan"), final_plan.count("ReusedExchange")) == (1, 3)

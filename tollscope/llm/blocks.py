@@ -144,7 +144,8 @@ def unwrap(parcels: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """The records in these parcels, and the sender of each."""
     lists = parcels.drop_columns(["sender", "receiver"])
     records = pa.table([pc.list_flatten(column) for column in lists.columns], lists.column_names)
-    return records, np.repeat(parcels["sender"].to_numpy(), pc.list_value_length(lists[0]).to_numpy())
+    sizes = pc.list_value_length(lists[0]).fill_null(0).to_numpy()
+    return records, np.repeat(parcels["sender"].to_numpy(), sizes)
 
 
 def addressee(parcels: pa.Table) -> int:

@@ -1,52 +1,58 @@
 """Exact removal of repeated passages, with suffix arrays over shards of the corpus.
 
 A *window* is a string of ``width`` bytes. All copies of a window must meet in one shard, or its suffix
-array cannot see them. So each window is routed by its *anchor*: of its substrings of three fifths of its
-length, the one with the smallest hash. Neighbouring windows mostly have the same anchor.
+array cannot see them; :mod:`window_routing` finds them a *home*.
 
-1. Every block of documents reports its distinct anchors. Windows whose anchor is in a single document
-   cannot be repeats, and never leave their block.
-2. A shared anchor gets a *home*, named after the small region of the corpus where it was first seen. A
-   copied passage thus travels in a few long runs, and a home has few anchors.
+1. Windows whose anchor is in a single document cannot be repeats, and never leave their block. Those of a
+   shared anchor travel to its home, in *runs* of consecutive windows.
+2. A *frequent* anchor, as in logs or templated pages, would swamp any home, so it is split by the hash of
+   each window. Only that key travels for a window that occurs once. The others go in runs too, by a *detour*
+   on which the equal runs of all blocks collapse; their home gets just the distinct substrings of its region.
 3. A task gathers homes into shards, sorts the suffixes of each shard, and marks the windows whose group
    of equal neighbours holds a smaller id. The marks go back to their blocks.
 
 Equal runs are collapsed before every shuffle: a later document's is marked at once, and a repeat within
-one document becomes an *echo*, which takes over the marks of the first. The runs of a very frequent anchor
-would still swamp a home, so they are spread by their own hash, and those that remain by the hash of each
-window. Hashes only route text: every removal rests on a comparison of bytes.
+one document becomes an *echo*, which takes over the marks of the first. Hashes only route text: every removal
+rests on a comparison of bytes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollscope.llm.arrays import MIX, hash_each, offsets_of, ranges, run_starts, scramble
+from tollscope.llm.arrays import hash_each, offsets_of, ranges, run_starts
 from tollscope.llm.blocks import BLOCK_BYTES, LAST_ID, Block, Blocks, addressee, parcel_schema, unwrap, wrap
 from tollscope.llm.corpus import with_text
 from tollscope.llm.suffix_array import permuted_common_prefixes, suffix_array
+from tollscope.llm.window_routing import (
+    HOMES,
+    REPORTS,
+    Homes,
+    Layout,
+    Routes,
+    assign_homes,
+    keyed_by_anchor,
+    keyed_by_window,
+    report,
+    text_starts_of,
+)
 
 WIDTH = 50
-REGION_BYTES = 512
 SHARD_BYTES = 1 << 20
 # An anchor is frequent if its runs are heavier than this, in all.
 FREQUENT_BYTES = 256 << 10
-LOAD_UNIT = 128
-SLICE_WINDOWS = 8192
-NO_HOME = -1
 
-ANCHORS = parcel_schema(tag="int", region="smallint", load="smallint", shared="boolean")
-HOMES = parcel_schema(tag="int", home="int")
+# A block's routes, in a parcel to itself, which spares it finding its anchors a third time.
+NOTE = ", note binary"
 # The windows from start to end in a block: a run if it has a text, an echo if it has a source, and
 # otherwise a mark, which says that they are repeated.
 STRETCH = {
@@ -55,12 +61,14 @@ STRETCH = {
     "end": "long",
     "doc_id": "long",
     "home": "int",
+    "detour": "boolean",
     "text": "binary",
     "source": "long",
 }
 STRETCHES = parcel_schema(**STRETCH)
-ARROW_TYPES = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+ARROW_TYPES = {"int": pa.int32(), "long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
 RESULT = "n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
+BOOKMARKS = "bookmarks"
 
 
 def repeated_passages(
@@ -74,7 +82,8 @@ def repeated_passages(
     """Find every byte covered by ``width`` bytes that also occur in a document with a smaller id.
 
     Returns, per row, ``doc_id``, the ``carried`` columns, ``n_bytes``, the maximal ``removed`` byte ranges
-    and the ``kept`` bytes. With ``whole_characters`` the ranges grow to the characters that they cut.
+    and the ``kept`` bytes. With ``whole_characters`` the ranges grow to the characters that they cut. If a
+    carried column is named ``bookmarks``, its array of places in the text, in code points, follows the cut.
 
     Matches never cross documents, and are judged on the input. Repeats within a document stay, and rows
     with equal ids take nothing from each other. A null id counts as the largest. Null and empty texts,
@@ -84,134 +93,91 @@ def repeated_passages(
     if width < 8:
         raise ValueError("width must be at least 8 bytes")
     blocks = Blocks.by_hash(documents, *carried, block_bytes=block_bytes)
-    layout = _Layout(width, blocks.count)
-    anchors = blocks.visit(partial(_report_anchors, layout), ANCHORS)
-    homes = blocks.deliver(anchors, partial(_assign_homes, frequent_bytes), HOMES)
-    runs = blocks.revisit(homes, partial(_send_runs, layout), STRETCHES)
-    frequent_windows_and_marks = blocks.deliver(runs, partial(_search_shards, layout), STRETCHES)
-    marks = blocks.deliver(frequent_windows_and_marks, partial(_search_shards, layout), STRETCHES)
+    layout = Layout(width, blocks.count)
+    anchors = blocks.visit(partial(_report_anchors, layout), REPORTS)
+    homes = blocks.deliver(anchors, partial(assign_homes, frequent_bytes), HOMES)
+    windows = blocks.revisit(homes, partial(_report_windows, layout), REPORTS + NOTE)
+    window_homes = blocks.deliver(windows, _assign_window_homes, HOMES + NOTE)
+    runs = blocks.revisit(window_homes, partial(_send_runs, layout), STRETCHES)
+    marks_and_detoured_runs = blocks.deliver(runs, partial(_search_shards, layout), STRETCHES)
+    marks = blocks.deliver(marks_and_detoured_runs, partial(_search_shards, layout), STRETCHES)
     schema = StructType([*blocks.rows.drop("block", "packed").schema, *StructType.fromDDL(RESULT)])
     return blocks.revisit(marks, partial(_cut_marks, width, whole_characters), schema)
 
 
 def remove_repeated_passages(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """The same rows and columns, with the :func:`repeated_passages` cut out of the texts."""
-    has_text = F.when(F.col("text").isNotNull(), F.lit(""))
-    row = F.struct("*").withField("text", has_text).alias("row")
-    cut = repeated_passages(documents, row, width=width, whole_characters=True)
-    restored = F.col("row").withField("text", F.concat("row.text", F.col("kept").cast("string")))
-    return with_text(cut.select(restored.alias("row")).select("row.*"), F.col("text"))
-
-
-class _Layout(NamedTuple):
-    width: int
-    partitions: int
-
-
-class _Anchored(NamedTuple):
-    """Stretches of windows with one anchor. A key is the anchor's partition, then 32 bits of its hash."""
-
-    keys: np.ndarray
-    rows: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-
-
-def _text_starts(block: Block) -> np.ndarray:
-    """Positions in a block leave a byte between texts, so that no stretch runs from one into the next."""
-    return offsets_of([len(text) + 1 for text in block.texts])
-
-
-def _window_anchors(data: bytes, width: int) -> np.ndarray:
-    size = max(8, width * 3 // 5)
-    words = scramble(np.ndarray(len(data) - 7, "<u8", data, strides=(1,)))
-    count = len(data) - size + 1
-    hashes = words[size - 8 :] * MIX
-    for offset in range(0, size - 8, 8):
-        hashes += words[offset : offset + count]
-        hashes *= MIX
-    covered, choices = 1, width - size + 1
-    while step := min(covered, choices - covered):
-        hashes = np.minimum(hashes[:-step], hashes[step:])
-        covered += step
-    return hashes
-
-
-def _anchored(layout: _Layout, block: Block) -> _Anchored:
-    text_starts, overhang = _text_starts(block), layout.width - 1
-    hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for text, base in zip(block.texts, text_starts.tolist()):
-        for offset in range(0, len(text) - overhang, SLICE_WINDOWS):
-            anchors = _window_anchors(text[offset : offset + SLICE_WINDOWS + overhang], layout.width)
-            changes = run_starts(anchors)
-            hashes.append(anchors[changes])
-            starts.append(changes + (base + offset))
-    hashes, starts = scramble(np.concatenate(hashes)).view(np.int64), np.concatenate(starts)
-    rows = np.repeat(np.arange(len(block.texts)), np.diff(starts.searchsorted(text_starts)))
-    ends = text_starts[rows + 1] - layout.width
-    np.minimum(ends[:-1], starts[1:], out=ends[:-1])
-    return _Anchored((hashes >> 32) % layout.partitions << 32 | hashes & 0xFFFFFFFF, rows, starts, ends)
-
-
-def _report_anchors(layout: _Layout, block: Block) -> pa.Table:
-    keys, rows, starts, ends = _anchored(layout, block)
-    order = keys.argsort()
-    groups = run_starts(keys[order])
-    first, last = np.minimum.reduceat(order, groups), np.maximum.reduceat(order, groups)
-    load = -(-np.add.reduceat((ends - starts + layout.width - 1)[order], groups) // LOAD_UNIT)
-    anchors = {
-        "tag": keys[first].astype(np.int32),
-        "region": (starts[first] // REGION_BYTES).astype(np.int16),
-        "load": np.minimum(load, np.iinfo(np.int16).max).astype(np.int16),
-        "shared": rows[first] != rows[last],
-    }
-    return wrap(pa.table(anchors), block.number, keys[first] >> 32)
-
-
-def _assign_homes(frequent_bytes: int, parcels: pa.Table) -> pa.Table:
-    anchors, senders = unwrap(parcels)
-    order = anchors["tag"].to_numpy().argsort()
-    tags, senders = anchors["tag"].to_numpy()[order], senders[order]
-    groups = run_starts(tags)
-    reports = np.diff(groups, append=len(tags))
-    places = senders.astype(np.uint64) << np.uint64(16) | anchors["region"].to_numpy().view(np.uint16)[order]
-    homes = (scramble(np.minimum.reduceat(places, groups)) >> np.uint64(33)).astype(np.int32)
-    loads = np.add.reduceat(anchors["load"].to_numpy()[order], groups, dtype=np.int64)
-    homes[loads * LOAD_UNIT > frequent_bytes] = NO_HOME
-    shared = np.repeat(reports > 1, reports) | anchors["shared"].to_numpy()[order]
-    answers = pa.table({"tag": tags[shared], "home": np.repeat(homes, reports)[shared]})
-    return wrap(answers, addressee(parcels), senders[shared])
-
-
-def _send_runs(layout: _Layout, block: Block, parcels: pa.Table) -> pa.Table:
-    answers, senders = unwrap(parcels)
-    anchored = _anchored(layout, block)
-    answered = senders.astype(np.int64) << 32 | answers["tag"].to_numpy().view(np.uint32)
-    found = pc.index_in(anchored.keys, pa.array(answered))
-    _, rows, starts, ends = (values[found.is_valid().to_numpy(False)] for values in anchored)
-    homes = answers["home"].take(found.drop_null()).to_numpy()
-    begins = np.ones(len(homes), bool)
-    begins[1:] = (ends[:-1] != starts[1:]) | (homes[1:] != homes[:-1]) | (homes[1:] == NO_HOME)
-    rows, starts, ends = rows[begins], starts[begins], np.maximum.reduceat(ends, np.flatnonzero(begins))
-    data, reaches = b"\n".join(block.texts), ends + layout.width - 1
-    texts = pa.array([data[a:b] for a, b in zip(starts.tolist(), reaches.tolist())], pa.binary())
-    text_in_row = rows << 32 | texts.dictionary_encode().indices.to_numpy()
-    _, firsts, kinds = np.unique(text_in_row, return_index=True, return_inverse=True)
-    blocks, sources = np.full(len(starts), block.number), starts[firsts[kinds]]
-    ids = block.rows["doc_id"].fill_null(LAST_ID).to_numpy()[rows]
-    runs = _stretches(blocks, starts, ends, doc_id=ids, home=homes[begins], text=texts)
-    echoes = _stretches(blocks, starts, ends, source=sources).filter(sources != starts)
-    return _post(layout, block.number, runs.filter(sources == starts), [echoes])
-
-
-def _search_shards(layout: _Layout, parcels: pa.Table) -> pa.Table:
-    """Settle the runs that have a home, send on the others as single windows, and pass on all else."""
+    cut = repeated_passages(documents, row_without_text(), width=width, whole_characters=True)
+    return restored_rows(cut, F.col("kept").cast("string"))
+
+
+def row_without_text() -> Column:
+    """All columns as one ``row`` that can be carried beside the text; it only tells if that is null."""
+    return F.struct("*").withField("text", F.when(F.col("text").isNotNull(), F.lit(""))).alias("row")
+
+
+def restored_rows(carriers: DataFrame, text: Column) -> DataFrame:
+    """The columns of each :func:`row_without_text`, with a new ``text``."""
+    restored = F.col("row").withField("text", F.concat("row.text", text))
+    return with_text(carriers.select(restored.alias("row")).select("row.*"), F.col("text"))
+
+
+def _report_anchors(layout: Layout, block: Block) -> pa.Table:
+    return report(layout, block.number, keyed_by_anchor(layout, block))
+
+
+def _report_windows(layout: Layout, block: Block, parcels: pa.Table) -> pa.Table:
+    routes = Homes(parcels).routes(keyed_by_anchor(layout, block))
+    frequent, _ = _distinct_runs(layout, block, routes.under_frequent_anchors())
+    reports = [report(layout, block.number, windows) for windows in keyed_by_window(layout, frequent)]
+    number = pa.array([block.number], pa.int32())
+    note = pa.table({"sender": number, "receiver": number, "note": [routes.as_note()]})
+    return pa.concat_tables([*reports, note], promote_options="default")
+
+
+def _assign_window_homes(parcels: pa.Table) -> pa.Table:
+    notes = parcels.filter(parcels["note"].is_valid()).select(["sender", "receiver", "note"])
+    answers = assign_homes(math.inf, parcels.drop_columns("note"))
+    return pa.concat_tables([answers, notes], promote_options="default")
+
+
+def _send_runs(layout: Layout, block: Block, parcels: pa.Table) -> pa.Table:
+    routes = Routes.from_note(parcels["note"].drop_null()[0].as_py())
+    homes = Homes(parcels.drop_columns("note"))
+    direct, settled = _distinct_runs(layout, block, routes.with_a_home())
+    frequent, equal_as_wholes = _distinct_runs(layout, block, routes.under_frequent_anchors())
+    shared_parts = zip(*map(homes.routes, keyed_by_window(layout, frequent)))
+    parts, equal_as_parts = _distinct_runs(layout, block, Routes(*map(np.concatenate, shared_parts)))
+    runs = pa.concat_tables([direct, _with_detour(parts, True)])
+    return _post(layout, block.number, runs, [settled, equal_as_wholes, equal_as_parts])
+
+
+def _distinct_runs(layout: Layout, block: Block, routes: Routes) -> tuple[pa.Table, pa.Table]:
+    """The first run with each text, and the others: as marks if their id is larger, or else as echoes."""
+    starts, ends, homes = routes
+    data, rows = b"\n".join(block.texts), text_starts_of(block).searchsorted(starts, side="right") - 1
+    texts = pa.array([data[a:b] for a, b in zip(starts.data, (ends + layout.width - 1).data)], pa.binary())
+    kinds = texts.dictionary_encode().indices.to_numpy()
+    firsts = np.unique(kinds, return_index=True)[1][kinds]
+    blocks, ids = np.full(len(starts), block.number), block.rows["doc_id"].fill_null(LAST_ID).to_numpy()[rows]
+    runs = _stretches(blocks, starts, ends, doc_id=ids, home=homes, text=texts)
+    others = _stretches(blocks, starts, ends, source=pa.array(starts[firsts], mask=ids > ids[firsts]))
+    is_first = starts == starts[firsts]
+    return _with_detour(runs.filter(is_first), False), others.filter(~is_first)
+
+
+def _with_detour(runs: pa.Table, detour: bool) -> pa.Table:
+    return runs.set_column(runs.column_names.index("detour"), "detour", pa.repeat(detour, len(runs)))
+
+
+def _search_shards(layout: Layout, parcels: pa.Table) -> pa.Table:
+    """Settle the runs that are at home, send the others there, and pass on all else."""
     received, _ = unwrap(parcels)
     runs, copies = _collapse(received.filter(received["text"].is_valid()))
-    frequent = runs["home"].to_numpy() == NO_HOME
-    repeats = [_later_windows(shard, layout.width) for shard in _shards(runs.filter(~frequent), layout.width)]
+    at_home = ~runs["detour"].to_numpy()
+    repeats = [_later_windows(shard, layout.width) for shard in _shards(runs.filter(at_home), layout.width)]
     settled = [received.filter(received["text"].is_null()), copies, *repeats]
-    return _post(layout, addressee(parcels), _single_windows(runs.filter(frequent), layout.width), settled)
+    return _post(layout, addressee(parcels), _with_detour(runs.filter(~at_home), False), settled)
 
 
 def _collapse(runs: pa.Table) -> tuple[pa.Table, pa.Table]:
@@ -251,30 +217,16 @@ def _later_windows(shard: pa.Table, width: int) -> pa.Table:
     return _marks(shard["block"].to_numpy()[runs[later]], starts, starts + 1)
 
 
-def _single_windows(runs: pa.Table, width: int) -> pa.Table:
-    windows = _windows(runs)
-    texts = [text[at : at + width] for text, n in zip(runs["text"].to_pylist(), windows) for at in range(n)]
-    starts = ranges(runs["start"].to_numpy(), windows)
-    blocks, ids = (np.repeat(runs[name].to_numpy(), windows) for name in ("block", "doc_id"))
-    return _stretches(blocks, starts, starts + 1, doc_id=ids, home=_own_homes(texts), text=texts)
-
-
-def _own_homes(texts: list[bytes]) -> np.ndarray:
-    return (hash_each(texts) >> np.uint64(33)).astype(np.int32)
-
-
 def _windows(runs: pa.Table) -> np.ndarray:
     return runs["end"].to_numpy() - runs["start"].to_numpy()
 
 
-def _post(layout: _Layout, sender: int, runs: pa.Table, settled: list[pa.Table]) -> pa.Table:
-    """Address open runs to their homes, and marks and echoes to their blocks."""
-    runs, copies = _collapse(runs)
-    marks, echoes = _marks_and_echoes(pa.concat_tables([copies, *settled]))
-    homes = runs["home"].to_numpy().copy()
-    frequent = homes == NO_HOME
-    homes[frequent] = _own_homes(runs["text"].filter(frequent).to_pylist())
-    receivers = np.concatenate([homes % layout.partitions, marks["block"], echoes["block"]])
+def _post(layout: Layout, sender: int, runs: pa.Table, settled: list[pa.Table]) -> pa.Table:
+    """Address runs to their homes or, on a detour, by their own hash; and the rest to their blocks."""
+    marks, echoes = _marks_and_echoes(pa.concat_tables(settled))
+    stops, on_detour = runs["home"].to_numpy().copy(), runs["detour"].to_numpy()
+    stops[on_detour] = hash_each(runs["text"].filter(on_detour).to_pylist()) >> np.uint64(33)
+    receivers = np.concatenate([stops % layout.partitions, marks["block"], echoes["block"]])
     return wrap(pa.concat_tables([runs, marks, echoes]), sender, receivers)
 
 
@@ -303,12 +255,19 @@ def _united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.append(starts[:1], starts[1:][gaps]), np.append(ends[:-1][gaps], ends[-1:])
 
 
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of so many positions lie in one of these united ranges."""
+    switches = np.zeros(size, bool)
+    switches[starts] = switches[ends] = True
+    return np.logical_xor.accumulate(switches)
+
+
 def _repeated_windows(settled: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of all stretches of repeated windows in a block, those of echoes included."""
     marks, echoes = _marks_and_echoes(settled)
-    switches = np.zeros(size, bool)
-    switches[marks["start"].to_numpy()] = switches[marks["end"].to_numpy()] = True
-    repeated = np.logical_xor.accumulate(switches)
+    repeated = _covered(marks["start"].to_numpy(), marks["end"].to_numpy(), size)
+    # From left to right, as the source of an echo may itself hold one.
+    echoes = echoes.sort_by("start")
     for start, end, source in zip(*(echoes[name].to_numpy() for name in ("start", "end", "source"))):
         repeated[start:end] = repeated[source : source + end - start]
     edges = np.flatnonzero(np.diff(repeated, prepend=False))
@@ -316,7 +275,7 @@ def _repeated_windows(settled: pa.Table, size: int) -> tuple[np.ndarray, np.ndar
 
 
 def _cut_marks(width: int, whole_characters: bool, block: Block, parcels: pa.Table) -> pa.Table:
-    text_starts = _text_starts(block)
+    text_starts = text_starts_of(block)
     starts, ends = _repeated_windows(unwrap(parcels)[0], text_starts[-1])
     ends += width - 1
     if whole_characters:
@@ -324,7 +283,7 @@ def _cut_marks(width: int, whole_characters: bool, block: Block, parcels: pa.Tab
         continues[text_starts[:-1]] = False
         for _ in range(3):
             starts, ends = starts - continues[starts], ends + continues[ends]
-    starts, ends = _united(starts, ends)
+    starts, ends = cuts = _united(starts, ends)
     firsts = starts.searchsorted(text_starts)
     bases = np.repeat(text_starts[:-1], np.diff(firsts))
     starts, ends = starts - bases, ends - bases
@@ -333,6 +292,22 @@ def _cut_marks(width: int, whole_characters: bool, block: Block, parcels: pa.Tab
         for text, (first, end) in zip(block.texts, pairwise(firsts))
     ]
     spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-    result = block.rows.append_column("n_bytes", pa.array(np.diff(text_starts) - 1))
+    rows = _with_moved_bookmarks(block, cuts) if BOOKMARKS in block.rows.column_names else block.rows
+    result = rows.append_column("n_bytes", pa.array(np.diff(text_starts) - 1))
     result = result.append_column("removed", pa.ListArray.from_arrays(firsts.astype(np.int32), spans))
     return result.append_column("kept", pa.array(kept, pa.binary()))
+
+
+def _with_moved_bookmarks(block: Block, cuts: tuple[np.ndarray, np.ndarray]) -> pa.Table:
+    """Each bookmark becomes the number of characters before it that stay."""
+    text_starts, bookmarks = text_starts_of(block), block.rows[BOOKMARKS]
+    stays = ~_covered(*cuts, text_starts[-1])
+
+    def moved(text: bytes, base: int, places: list[int] | None) -> np.ndarray | list | None:
+        if not places:
+            return places
+        begins_character = np.frombuffer(text, np.uint8) >> 6 != 0b10
+        return offsets_of(stays[base : base + len(text)][begins_character]).take(places, mode="clip")
+
+    column = pa.array(list(map(moved, block.texts, text_starts, bookmarks.to_pylist())), bookmarks.type)
+    return block.rows.set_column(block.rows.column_names.index(BOOKMARKS), BOOKMARKS, column)
