@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tollscope.llm.corpus import doc_id, whole_text, with_text
 from tollscope.llm.trigram_query import ALWAYS, Condition, trigram_condition
-from tollscope.runtime import broadcast_if_small
+from tollscope.operators.bloom import join_sparsely
 
 
 class Rule(NamedTuple):
@@ -52,6 +52,7 @@ FORMAT_RULES = (
 RULES = BASE_RULES + FORMAT_RULES
 PLACEHOLDER = "[REDACTED]"
 SPANS = "array<struct<start:long,rule:int,end:long,kind:string,value_start:long>>"
+VALUES = "array<struct<start:long,end:long>>"
 
 
 def trigram_index(documents: DataFrame) -> DataFrame:
@@ -93,20 +94,40 @@ def redact_secrets(
     documents: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = PLACEHOLDER
 ) -> DataFrame:
     """The same rows and columns, with one ``placeholder`` for each value, or overlapping values, found."""
-    text = F.col("row.text")
-    values = F.sort_array(F.transform("secrets", lambda span: span.withField("start", span["value_start"])))
-    redacted = F.when(F.size("secrets") > 0, _redacted(text, values, placeholder)).otherwise(text)
-    rows = _scanned(documents, rules, None).select(F.col("row").withField("text", redacted).alias("row"))
+    text = redacted(F.col("row.text"), secret_values(F.col("secrets")), placeholder)
+    rows = _scanned(documents, rules, None).select(F.col("row").withField("text", text).alias("row"))
     return with_text(rows.select("row.*"), F.col("text"))
 
 
+def secrets_of_text(rules: Sequence[Rule] = RULES, indicated: Column | None = None) -> Column:
+    """The spans in the column ``text``. A rule with trigrams runs only where ``indicated``, if given."""
+    spans = []
+    for number, rule in enumerate(rules):
+        scans_fully = indicated is None or trigram_condition(rule.pattern) == ALWAYS
+        worth_it = F.rlike("text", F.lit(rule.pattern)) if scans_fully else indicated[number]
+        spans.append(F.when(worth_it, _verified(number, rule)).otherwise(F.array().cast(SPANS)))
+    return F.sort_array(F.concat(*spans))
+
+
+def secret_values(secrets: Column) -> Column:
+    """``start`` and ``end`` of the part of each span that must not be seen."""
+    return F.transform(secrets, lambda span: F.struct(span["value_start"], span["end"])).cast(VALUES)
+
+
+def redacted(text: Column, values: Column, placeholder: str = PLACEHOLDER) -> Column:
+    """``text`` with one ``placeholder`` for each of ``values``, or for several that overlap."""
+    return F.when(F.size(values) > 0, _redacted(text, F.sort_array(values), placeholder)).otherwise(text)
+
+
 def _scanned(documents: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
+    """Texts that are no candidates are never shuffled. One without an id is a candidate for every rule."""
     candidates = candidate_rules(trigram_index(documents) if index is None else index, rules)
-    candidates = broadcast_if_small(candidates.withColumnRenamed("doc_id", "candidate"))
-    texts = documents.select(F.struct("*").alias("row"), doc_id(), whole_text().alias("text"))
-    joined = texts.join(candidates, F.col("doc_id").eqNullSafe(F.col("candidate")), "left")
-    spans = [_verified(number, rule) for number, rule in enumerate(rules)]
-    return joined.select("row", F.sort_array(F.concat(*spans)).alias("secrets"))
+    candidates = candidates.filter(F.col("doc_id").isNotNull()).withColumnRenamed("doc_id", "key")
+    key = F.coalesce(doc_id(), F.xxhash64(whole_text())).alias("key")
+    joined = join_sparsely(documents.select(F.struct("*").alias("row"), key), candidates, ["key"], "left")
+    indicated = F.when(F.col("row.doc_id").isNull(), F.lit([True] * len(rules))).otherwise(F.col("indicated"))
+    texts = joined.select("row", "row.text", indicated.alias("indicated")).withColumn("text", whole_text())
+    return texts.select("row", secrets_of_text(rules, F.col("indicated")).alias("secrets"))
 
 
 def _holds(condition: Condition | str) -> Column:
@@ -145,10 +166,7 @@ def _verified(number: int, rule: Rule) -> Column:
         fields = end - length, F.lit(number), end, F.lit(rule.kind), end - value_length
         return F.when(value_length >= rule.least_length, F.struct(*fields))
 
-    spans = F.zip_with(ends, found, span)
-    scans_fully = trigram_condition(rule.pattern) == ALWAYS
-    worth_it = F.rlike("text", pattern) if scans_fully else F.col("indicated")[number]
-    return F.when(worth_it, F.array_compact(spans).cast(SPANS)).otherwise(F.array().cast(SPANS))
+    return F.array_compact(F.zip_with(ends, found, span)).cast(SPANS)
 
 
 def _redacted(text: Column, spans: Column, placeholder: str) -> Column:
