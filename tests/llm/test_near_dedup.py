@@ -1,14 +1,18 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
-from tests.llm.support import corpus, odd_rows, prose, with_clashing_columns
+import pytest
+
+from tests.llm.support import corpus, form_letter, odd_rows, prose, shuffled_bytes, with_clashing_columns
 from tests.support import data_dir, rows
-from tollscope.llm import queries
+from tollscope.llm import cell_links, queries
+from tollscope.llm.cell_links import CellSearch
 from tollscope.llm.components import connected_components
 from tollscope.llm.corpus import read_table
 from tollscope.llm.minhash import MinHash
-from tollscope.llm.near_dedup import near_duplicate_groups
+from tollscope.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tollscope.llm.skew import look_up
 from tollscope.runtime import small_table
 
@@ -33,7 +37,8 @@ def brute_force(documents, size):
         words = (text or "").encode().lower().split()
         return {tuple(words[at : at + size]) for at in range(max(len(words) - size, 0) + 1)} - {()}
 
-    sets = [(number, shingles(text)) for number, text in documents]
+    codes = {}
+    sets = [(n, {codes.setdefault(one, len(codes)) for one in shingles(text)}) for n, text in documents]
     linkable = [(number, own) for number, own in sets if own and number is not None]
     pairs = combinations(linkable, 2)
     root = smallest_reachable((a, b) for (a, x), (b, y) in pairs if 9 * len(x & y) >= 4 * (len(x) + len(y)))
@@ -94,10 +99,66 @@ def test_groups_match_brute_force_on_limits_chains_crowds_and_odd_rows(spark):
     assert Counter(rows(found)) == expected
 
 
-def test_rows_that_share_an_id_share_a_verdict(spark):
-    documents = [(1, "a b"), (2, "a b"), (2, "A  B"), (3, "c"), (3, "d")]
+def test_rows_that_share_an_id_share_a_verdict_and_keep_all_their_links(spark):
+    documents = [(1, "a b"), (2, "a b"), (2, "A  B"), (3, "c"), (3, "d"), (4, "c"), (5, "d")]
+    documents += [(9, numbered(0, 40, stem)) for stem in "xy"]
+    documents += [(7, numbered(1, 41, "x")), (8, numbered(1, 41, "y"))]
     found = near_duplicate_groups(corpus(spark, documents))
-    assert rows(found, "doc_id", "component_id") == [(1, 1), (2, 1), (2, 1), (3, 3), (3, 3)]
+    components = {1: 1, 2: 1, 3: 3, 4: 3, 5: 3, 7: 7, 8: 7, 9: 7}
+    assert rows(found, "doc_id", "component_id") == sorted((n, components[n]) for n, _ in documents)
+
+
+def test_twice_the_form_letters_shuffle_about_twice_the_bytes_and_lose_no_link(spark, tmp_path):
+    def shuffled_for(count):
+        documents = [(number, form_letter(number)) for number in range(count)]
+        documents += [(-number, re.sub("value[123]", "blank", text)) for number, text in documents[1:40]]
+        table, minhash = corpus(spark, documents), MinHash(shingle_words=4)
+        found, shuffled = shuffled_bytes(spark, tmp_path, lambda: rows(near_duplicate_groups(table, minhash)))
+        assert Counter(found) == brute_force(documents, 4)
+        return shuffled
+
+    assert shuffled_for(2000) < 2.3 * shuffled_for(1000)
+
+
+@pytest.mark.parametrize("stripe_load", [25_000, 1500])
+def test_tiled_and_divided_cells_connect_what_all_pairs_connect(spark, monkeypatch, stripe_load):
+    rng, divisions = random.Random(9), []
+
+    def filled_in(values):
+        fields = {1000 * field + 10 * rng.randrange(values) for field in range(1, 9)}
+        return set(range(rng.randrange(28, 36))) | {field + part for field in fields for part in range(3)}
+
+    def counted(search, members, classes, divide=CellSearch._by_next_class):
+        divisions.append(members.count())
+        return divide(search, members, classes)
+
+    # Sets with few values are too alike for a division to pay.
+    cells = [[filled_in(8) for _ in range(300)], [filled_in(2) for _ in range(40)], [set(range(9))] * 30]
+    members = [(cell, own) for cell, sets in enumerate(cells) for own in sets]
+    pairs = combinations(enumerate(members), 2)
+    root = smallest_reachable(
+        (a, b) for (a, (i, x)), (b, (j, y)) in pairs if i == j and 9 * len(x & y) >= 4 * (len(x) + len(y))
+    )
+    columns = dict.fromkeys(["cell", "row", "component", "n"], "bigint") | {"set": "array<bigint>"}
+    listed = [(cell, row, row, len(own), list(own)) for row, (cell, own) in enumerate(members)]
+    table = small_table(spark, listed, columns)
+    monkeypatch.setattr(CellSearch, "_by_next_class", counted)
+    found = smallest_reachable(rows(CellSearch(80, stripe_load).links(table.drop("set"), table)))
+    assert [found(row) for row in range(len(members))] == [root(row) for row in range(len(members))]
+    assert 200 < len({root(row) for row in range(300)}) < 300
+    assert (len(divisions) > 1) == (stripe_load < 10 * cell_links.MEMBER_LOAD)
+
+
+def test_dropping_keeps_one_of_repeated_rows_with_all_columns(spark):
+    documents = [(1, "a b"), (1, "a b"), (1, "c"), (2, "A B"), (2, "A B"), *2 * [(None, "a b"), (3, None)]]
+    table = with_clashing_columns(corpus(spark, documents))
+    kept = drop_near_duplicates(table)
+    assert kept.dtypes == table.dtypes
+    assert Counter(rows(kept, "doc_id", "text")) == Counter([(1, "a b"), (1, "c"), (None, "a b"), (3, None)])
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert rows(near_duplicate_groups(corpus(spark, []))) == []
 
 
 def test_the_query_matches_brute_force(spark):

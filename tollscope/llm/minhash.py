@@ -54,12 +54,6 @@ class MinHash:
         signature = minima.astype(np.int8)
         return len(shingles), xxh3_128_digest(shingles), signature, buckets if len(shingles) else buckets[:0]
 
-    def are_alike(self, one: bytes, other: bytes) -> bool:
-        """The verdict on the full sets."""
-        first, second = self.shingles(one), self.shingles(other)
-        shared = len(np.intersect1d(first, second, assume_unique=True))
-        return shared > 0 and 100 * shared >= self.percent * (len(first) + len(second) - shared)
-
     @cached_property
     def _hash_functions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Members of the multiply-add-shift family, which is universal, and weights that fold a band."""

@@ -1,11 +1,12 @@
-"""Near-duplicate detection with MinHash, in which no bucket is ever expanded into all of its pairs.
+"""Near-duplicate detection with MinHash, in which no bucket is ever expanded into its pairs.
 
-1. Documents with the same shingle set are collapsed into the one with the smallest id.
+1. Rows with the same shingle set are collapsed into the one with the smallest id.
 2. Banding puts the others into buckets. Each member is paired with its bucket's *pivot*, the member that
    shares most buckets with others, as the original of a group of copies does.
-3. Pairs whose signatures agree well enough are confirmed on the full sets, and joined into components.
-4. A bucket that still spans several components may hide a link that passes by its pivot. Its members go
-   through an exact prefix filter, which pairs only documents of different components.
+3. Pairs whose signatures disagree are dismissed. Each row's best few are confirmed on the full sets, and
+   these links are joined into components.
+4. A bucket that still spans several components may hide a link that passes by its pivot. Such buckets are
+   merged into cells where they overlap, and :mod:`cell_links` searches the cells exactly.
 """
 
 from __future__ import annotations
@@ -13,57 +14,77 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollscope.llm.cell_links import STRIPE_LOAD, CellSearch
 from tollscope.llm.components import connected_components
 from tollscope.llm.corpus import doc_id, per_text, whole_text
 from tollscope.llm.minhash import SKETCH, MinHash
 from tollscope.llm.skew import look_up, with_group_totals
-from tollscope.runtime import broadcast_if_small, checkpoint
+from tollscope.operators.bloom import join_sparsely
+from tollscope.runtime import checkpoint
 
+# A row's other pivots are left to the cells, so that its set does not travel to each of them.
+PIVOTS_CONFIRMED = 2
+# What tells the texts of a table apart.
+TEXT_KEY = ["id", "version"]
 
-def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+
+def near_duplicate_groups(
+    documents: DataFrame, minhash: MinHash = MinHash(), stripe_load: int = STRIPE_LOAD
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it is linked to) and ``kept``.
 
     Words are split at ASCII whitespace, with A to Z in lower case. A text that is null or has no words is
     linked to nothing, and so is a row without an id, which is kept and has a null component. Rows with
-    the same id are one document and get one verdict; if their texts differ, the smallest hash decides.
+    the same id are one document, which has the links of all their texts and gets one verdict.
     Long texts are shingled whole, other columns are ignored, and an empty table gives no rows.
     """
-    texts = documents.select(doc_id().alias("id"), whole_text().alias("text"))
-    texts = texts.withColumn("version", F.xxhash64("text"))
-    sketch = per_text(documents.sparkSession, minhash.sketch, SKETCH)(F.col("text")).alias("sketch")
-    rows = checkpoint(texts.select("id", "version", sketch))
-    sketches = _one_per_id(rows, "sketch").select("id", "sketch.*").filter(F.col("n_shingles") > 0)
-    copies = checkpoint(_links_to_equal_sets(sketches))
-    members = checkpoint(_bucket_members(sketches.join(copies.toDF("id", "original"), "id", "left_anti")))
-    involved = broadcast_if_small(members.select("id").distinct())
-    texts = checkpoint(_one_per_id(texts.join(involved, "id"), "text"))
-    signatures = _one_per_id(rows.join(involved, "id"), "sketch")
-    signatures = checkpoint(signatures.select("id", "sketch.n_shingles", "sketch.signature"))
-    candidates = _agreeing(checkpoint(_pairs_with_pivots(members)), signatures, minhash)
-    components = connected_components(_alike(candidates, texts, minhash))
-    unsettled = checkpoint(_unsettled(members, components))
-    if not unsettled.isEmpty():
-        bypasses = _alike(_pairs_by_prefix(unsettled.join(texts, "id"), minhash), texts, minhash)
-        mergers = connected_components(bypasses.select("a_component", "b_component").toDF("a", "b"))
-        components = checkpoint(_attached(components, mergers).repartition("node"))
-    dropped = _attached(copies, components).toDF("id", "component")
-    return rows.join(dropped, "id", "left").select(
+    return _verdicts(documents, minhash, stripe_load).select(
         F.col("id").alias("doc_id"),
-        "sketch.n_shingles",
+        "n_shingles",
         F.coalesce("component", "id").alias("component_id"),
         F.col("component").isNull().alias("kept"),
     )
 
 
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, with all their columns."""
-    groups = near_duplicate_groups(documents, minhash)
-    dropped = broadcast_if_small(groups.filter(~F.col("kept")).select("doc_id"))
-    return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
-
+    """The rows that :func:`near_duplicate_groups` keeps, with all their columns.
 
-def _one_per_id(rows: DataFrame, column: str) -> DataFrame:
-    return rows.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min_by(column, "version").alias(column))
+    Of rows that are equal in both id and text, null ones too, a single one stays.
+    """
+    verdicts = _verdicts(documents, minhash, STRIPE_LOAD).groupBy(*TEXT_KEY, "component").count()
+    exceptions = checkpoint(verdicts.filter(F.col("component").isNotNull() | (F.col("count") > 1)))
+    rows = documents.select(*_text_key(), F.struct("*").alias("row"))
+    single = join_sparsely(rows, exceptions.select(TEXT_KEY), TEXT_KEY, "left_anti")
+    kept_repeats = exceptions.filter(F.col("component").isNull()).select(TEXT_KEY)
+    repeated = join_sparsely(rows, kept_repeats, TEXT_KEY, "left_semi").groupBy(TEXT_KEY)
+    once = repeated.agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+    return single.unionByName(once).select("row.*")
+
+
+def _verdicts(documents: DataFrame, minhash: MinHash, stripe_load: int) -> DataFrame:
+    """Per row, its key, ``n_shingles``, and the ``component`` that it joins, if that has a smaller id."""
+    texts = documents.select(*_text_key(), whole_text().alias("text"))
+    sketch = per_text(documents.sparkSession, minhash.sketch, SKETCH)(F.col("text")).alias("sketch")
+    sketched = texts.select(*TEXT_KEY, sketch).select(*TEXT_KEY, "sketch.*")
+    rows = checkpoint(sketched.withColumn("row", F.monotonically_increasing_id()))
+    linkable = rows.filter(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
+    copies = checkpoint(_links_to_equal_sets(linkable))
+    members = checkpoint(_bucket_members(linkable.join(copies, "row", "left_anti")))
+    involved = join_sparsely(rows, members.select("row").distinct(), ["row"], "left_semi")
+    involved = checkpoint(involved.select("row", *TEXT_KEY, F.col("n_shingles").alias("n"), "signature"))
+    sets = checkpoint(_shingle_sets(texts, involved, minhash))
+    pairs = checkpoint(_agreeing(checkpoint(_pairs_with_pivots(members)), involved, minhash))
+    links = _confirmed(pairs.filter("is_best").select("a", "b"), sets, minhash)
+    components = connected_components(links.union(copies.drop("row")))
+    unsettled = checkpoint(_unsettled(members, pairs, involved, components))
+    if unsettled.count():
+        bypasses = CellSearch(minhash.percent, stripe_load).links(checkpoint(_cells(unsettled)), sets)
+        components = checkpoint(_attached(components, connected_components(bypasses)).repartition("node"))
+    return rows.select(*TEXT_KEY, "n_shingles").join(components.toDF("id", "component"), "id", "left")
+
+
+def _text_key() -> tuple[Column, Column]:
+    return doc_id().alias("id"), F.xxhash64(whole_text()).alias("version")
 
 
 def _attached(followers: DataFrame, components: DataFrame) -> DataFrame:
@@ -73,24 +94,34 @@ def _attached(followers: DataFrame, components: DataFrame) -> DataFrame:
     return components.union(placed.select("node", F.coalesce("component", "leader")))
 
 
-def _links_to_equal_sets(sketches: DataFrame) -> DataFrame:
-    totals = F.min("id").alias("b"), F.count("*").alias("size")
-    sets = sketches.select("id", "fingerprint")
-    copies = with_group_totals(sets, "fingerprint", "id", *totals, having=F.col("size") > 1)
-    return copies.select(F.col("id").alias("a"), "b").filter(F.col("a") != F.col("b"))
+def _links_to_equal_sets(rows: DataFrame) -> DataFrame:
+    """Each ``row`` that repeats a set, with its ``id`` and that of the original."""
+    totals = F.min(F.struct("id", "row")).alias("original"), F.count("*").alias("size")
+    sets = rows.select("row", "id", "fingerprint")
+    equal = with_group_totals(sets, "fingerprint", "row", *totals, having=F.col("size") > 1)
+    copies = equal.filter(F.col("row") != F.col("original.row"))
+    return copies.select("row", "id", F.col("original.id").alias("original"))
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
+def _bucket_members(rows: DataFrame) -> DataFrame:
     """The members of every bucket that has several, with the summed sizes of their buckets."""
-    entries = sketches.select("id", F.explode("buckets").alias("bucket"))
-    shared = with_group_totals(entries, "bucket", "id", F.count("*").alias("size"), having=F.col("size") > 1)
-    return shared.withColumn("centrality", F.sum("size").over(Window.partitionBy("id")))
+    entries = rows.select("row", F.explode("buckets").alias("bucket"))
+    size = F.count("*").alias("size")
+    shared = with_group_totals(entries, "bucket", "row", size, having=F.col("size") > 1)
+    return shared.withColumn("centrality", F.sum("size").over(Window.partitionBy("row")))
+
+
+def _shingle_sets(texts: DataFrame, involved: DataFrame, minhash: MinHash) -> DataFrame:
+    wanted = join_sparsely(texts, involved.select(*TEXT_KEY, "row"), TEXT_KEY, "inner")
+    shingles = per_text(texts.sparkSession, lambda text: minhash.shingles(text).view("i8"), "array<long>")
+    return wanted.dropDuplicates(["row"]).select("row", "id", shingles(F.col("text")).alias("set"))
 
 
 def _pairs_with_pivots(members: DataFrame) -> DataFrame:
-    pivot = F.min(F.struct(-F.col("centrality"), "id"))["id"].alias("b")
-    pairs = with_group_totals(members, "bucket", "id", pivot).select(F.col("id").alias("a"), "b")
-    return pairs.filter(F.col("a") != F.col("b")).distinct()
+    """Rows ``a`` and their pivots ``b``, with the ``size`` of the largest bucket that pairs them."""
+    pivot = F.min(F.struct(-F.col("centrality"), "row"))["row"].alias("b")
+    pairs = with_group_totals(members, "bucket", "row", pivot).filter(F.col("row") != F.col("b"))
+    return pairs.groupBy(F.col("row").alias("a"), "b").agg(F.max("size").alias("size"))
 
 
 def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
@@ -102,69 +133,39 @@ def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
     return look_up(pairs, side("b"), "b", spread_by="a").join(side("a"), "a")
 
 
-def _agreeing(pairs: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFrame:
-    sizes = "a_n_shingles", "b_n_shingles"
+def _agreeing(pairs: DataFrame, involved: DataFrame, minhash: MinHash) -> DataFrame:
     compared = F.zip_with("a_signature", "b_signature", lambda a, b: a == b)
-    equal_minima = F.size(F.array_remove(compared, False))
-    sizes_fit = 100 * F.least(*sizes) >= minhash.percent * F.greatest(*sizes)
-    agree = sizes_fit & (equal_minima >= minhash.least_agreement)
-    return _with_both(pairs, signatures).filter(agree).select("a", "b")
-
-
-def _alike(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    pairs = checkpoint(pairs)
-    if pairs.isEmpty():
-        return pairs
-    are_alike = per_text(pairs.sparkSession, minhash.are_alike, "boolean")
-    return _with_both(pairs, texts).filter(are_alike(F.col("a_text"), F.col("b_text"))).select(*pairs.columns)
-
-
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members, with their components, of buckets in which two components were not fully compared."""
-    placed = members.filter(F.col("size") > 2).join(components.toDF("id", "component"), "id", "left")
-    placed = placed.select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    mixed = (F.min("component") != F.max("component")).alias("mixed")
-    in_mixed = with_group_totals(placed, "bucket", "id", mixed, having=F.col("mixed"))
-    return in_mixed.select("id", "component").distinct()
-
-
-def _pairs_by_prefix(documents: DataFrame, minhash: MinHash) -> DataFrame:
-    """All pairs from different components that can be alike.
-
-    With each set sorted from rare to common, two sets overlap at most in what is ``left`` of either from
-    their first common shingle on (Xiao and others, "Efficient Similarity Joins for Near Duplicate
-    Detection", 2008). Boilerplate comes last, and so pairs nobody. Around a shingle, only those outside its
-    largest component look for partners, and only among the sets of a size that they can still match.
-    """
-
-    def can_reach(overlap: Column, sizes: Column) -> Column:
-        return (100 + minhash.percent) * overlap >= minhash.percent * sizes
-
-    shingles = per_text(documents.sparkSession, lambda text: minhash.shingles(text).view("i8"), "array<long>")
-    sets = checkpoint(documents.select("id", "component", shingles(F.col("text")).alias("set")))
-    shingle = F.explode("set").alias("shingle")
-    entries = sets.select("id", "component", F.size("set").cast("long").alias("n"), shingle)
-    holders = F.count("*").alias("holders")
-    shared = with_group_totals(entries, "shingle", "id", holders, having=F.col("holders") > 1)
-    common_first = Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("shingle"))
-    ranked = shared.withColumn("left", F.row_number().over(common_first).cast("long"))
-    prefixes = ranked.filter(100 * F.col("left") >= minhash.percent * F.col("n"))
-    prefixes = checkpoint(prefixes.select("shingle", "id", "component", "n", "left"))
-
-    parts = prefixes.groupBy("shingle", "component").agg(F.count("*").alias("members"), F.min("n").alias("n"))
-    contested = parts.groupBy("shingle").agg(
-        F.count("*").alias("parts"),
-        F.min("n").alias("smallest"),
-        F.max(F.struct("members", "component"))["component"].alias("largest"),
-    )
-    contenders = look_up(prefixes, contested.filter(F.col("parts") > 1), "shingle", spread_by="id")
-    contenders = checkpoint(contenders.filter(can_reach(F.col("left"), F.col("n") + F.col("smallest"))))
-    sizes = contenders.select("shingle", F.col("n").alias("partner_n")).distinct()
-    outsiders = contenders.filter(F.col("component") != F.col("largest")).join(sizes, "shingle")
-    seekers = outsiders.filter(can_reach(F.least("left", "partner_n"), F.col("n") + F.col("partner_n")))
-    sought = contenders.withColumn("partner_n", F.col("n"))
-    once = (F.col("a.component") == F.col("a.largest")) | (F.col("a.component") < F.col("b.component"))
-    mutual = can_reach(F.col("a.left"), F.col("a.n") + F.col("b.n"))
-    pairs = sought.alias("a").join(seekers.alias("b"), ["shingle", "partner_n"]).filter(once & mutual)
-    ends = pairs.select("a.id", "b.id", "a.component", "b.component")
-    return ends.toDF("a", "b", "a_component", "b_component").distinct()
+    equal_minima = F.size(F.array_remove(compared, False)).alias("equal_minima")
+    sizes_fit = 100 * F.least("a_n", "b_n") >= minhash.percent * F.greatest("a_n", "b_n")
+    signed = _with_both(pairs, involved.select("row", "n", "signature")).filter(sizes_fit)
+    best_first = Window.partitionBy("a").orderBy(F.desc("equal_minima"), "b")
+    is_best = F.row_number().over(best_first) <= PIVOTS_CONFIRMED
+    ranked = signed.select(*pairs.columns, equal_minima).withColumn("is_best", is_best)
+    return ranked.filter(F.col("equal_minima") >= minhash.least_agreement)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ids of the pairs whose full sets are alike."""
+    overlap = F.size(F.array_intersect("a_set", "b_set")).cast("long")
+    sizes = F.size("a_set").cast("long") + F.size("b_set")
+    alike = _with_both(pairs, sets).filter((100 + minhash.percent) * overlap >= minhash.percent * sizes)
+    return alike.select("a_id", "b_id").toDF("a", "b")
+
+
+def _unsettled(members: DataFrame, pairs: DataFrame, involved: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets in which two components were not compared, and the least that each ``meets``."""
+    undecided = pairs.filter(~F.col("is_best") & (F.col("size") == 2))
+    couples = undecided.select(F.xxhash64("a", "b"), F.explode(F.array("a", "b")))
+    entries = members.filter(F.col("size") > 2).select("bucket", "row").union(couples)
+    placed = involved.join(components.toDF("id", "component"), "id", "left")
+    placed = entries.join(placed.select("row", "n", F.coalesce("component", "id").alias("component")), "row")
+    extremes = F.min("component").alias("least"), F.max("component").alias("greatest")
+    mixed = with_group_totals(placed, "bucket", "row", *extremes, having=F.col("least") < F.col("greatest"))
+    meets = F.min("least").over(Window.partitionBy("row")).alias("meets")
+    return mixed.select("bucket", "row", "component", "n", meets)
+
+
+def _cells(unsettled: DataFrame) -> DataFrame:
+    """Every bucket lies within one cell, and buckets with common members mostly in the same."""
+    labelled = with_group_totals(unsettled, "bucket", "row", F.min("meets").alias("cell"))
+    return labelled.select("cell", "row", "component", "n").distinct()
