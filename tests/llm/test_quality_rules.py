@@ -6,7 +6,16 @@ from tests.support import data_dir, plan_of, rows
 from tollscope.llm import queries
 from tollscope.llm.__main__ import main
 from tollscope.llm.corpus import read_table
-from tollscope.llm.quality_rules import RULES, keep_by_rules, passes, rule_ablations, rule_ledger, rule_mask
+from tollscope.llm.quality_rules import (
+    RULES,
+    keep_by_ledger,
+    keep_by_rules,
+    passes,
+    rule_ablations,
+    rule_ledger,
+    rule_mask,
+    stored_ledger,
+)
 from tollscope.runtime import small_table
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -80,6 +89,21 @@ def test_filtering_measures_once_and_passes_other_columns_on(spark):
     assert plan_of(kept).count("ArrowEvalPython") == 1
 
 
+def test_a_stored_ledger_serves_ablations_and_other_policies_without_measuring_again(spark, tmp_path):
+    documents = [(1, prose(1, 60)), (1, "too short"), (2, prose(2, 20)), *odd_rows()]
+    with_clashing_columns(corpus(spark, documents)).write.parquet(str(tmp_path / "documents.parquet"))
+    table, path = read_table(spark, str(tmp_path), "documents"), tmp_path / "ledger"
+    (path / f"rules={len(RULES)}" / "attempt=000001").mkdir(parents=True)
+    ledger = stored_ledger(table, str(path))
+    ablations = queries.quality_rule_ablations(spark, str(tmp_path), str(path))
+    assert all("attempt=000002" in file for file in ablations.inputFiles())
+    assert rows(ablations) == rows(rule_ablations(rule_ledger(table)))
+    for policy in ("v2", "v2_strict"):
+        kept = keep_by_ledger(table, ledger, policy)
+        assert rows(kept) == rows(keep_by_rules(table, policy))
+        assert "Python" not in plan_of(kept)
+
+
 def test_the_query_matches_brute_force_and_the_quality_labels(spark):
     folder = data_dir("sf0.01")
     result = queries.quality_rules(spark, folder)

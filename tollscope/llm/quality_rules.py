@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 
 from tollscope.llm.arrays import hash_each, shingle_hashes
 from tollscope.llm.corpus import doc_id, per_text, whole_text
+from tollscope.operators.bloom import join_sparsely
+from tollscope.runtime import scratch_folder
+from tollscope.sources.storage import StoragePath
 
 SYMBOLS = b"#*$%&|<>"
 BULLETS = (b"- ", b"* ", "•".encode())
 ELLIPSES = (b"...", "…".encode())
+LEAST_WORDS = 10
 REPEAT_WINDOW = 5
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
@@ -47,7 +51,7 @@ class Measures(NamedTuple):
 
 # Each rule's bit is its place in this list, so new rules go at the end and stored ledgers stay readable.
 RULES = {
-    "too_few_words": "n_words < 10",
+    "too_few_words": f"n_words < {LEAST_WORDS}",
     "repeated_phrases": "100 * n_repeat_words > 20 * n_words",
     "many_symbols": "100 * n_symbols > 10 * n_words",
     "repeated_lines": "100 * n_dup_lines > 30 * n_lines AND 100 * dup_line_words > 20 * n_words",
@@ -71,17 +75,31 @@ POLICIES = {
 }
 BASE_POLICY = "v1"
 CURRENT_POLICY = "v2"
+COMPLETE_LEDGERS = "attempt=*/_SUCCESS"
 
 
-def rule_ledger(documents: DataFrame) -> DataFrame:
+def rule_ledger(documents: DataFrame, *carried: Column) -> DataFrame:
     """Per row: ``doc_id``, the :class:`Measures` of its text, and a bit in ``failed`` for each broken rule.
 
     A null or empty text measures zero throughout, and so has too few words. A value exactly on a rule's
     limit passes. Long texts are measured whole, and repeated rows each on their own. Other columns are
-    ignored, and an empty table gives no rows.
+    ignored unless they are ``carried``, and an empty table gives no rows.
     """
-    measured = documents.select(doc_id(), _measures(documents).alias("measures"))
-    return measured.select("doc_id", "measures.*").withColumn("failed", _failure_bits())
+    measured = documents.select(doc_id(), *carried, _measures(documents).alias("measures"))
+    return measured.select("*", "measures.*").drop("measures").withColumn("failed", _failure_bits())
+
+
+def stored_ledger(documents: DataFrame, path: str | None = None) -> DataFrame:
+    """The ledger that is stored under ``path``; the texts are read only if it holds no complete one yet.
+
+    A path serves one version of one table, and defaults to new scratch space. Each row has a ``text_hash``,
+    which tells apart texts with the same id.
+    """
+    spark = documents.sparkSession
+    folder = StoragePath(spark, path or scratch_folder(spark)) / f"rules={len(RULES)}"
+    if not folder.glob(COMPLETE_LEDGERS):
+        rule_ledger(documents, _text_hash()).write.parquet(str(folder.next_numbered("attempt")))
+    return spark.read.parquet(str(folder.glob(COMPLETE_LEDGERS)[0]).removesuffix("/_SUCCESS"))
 
 
 def passes(policy: str = CURRENT_POLICY) -> Column:
@@ -100,6 +118,14 @@ def keep_by_rules(documents: DataFrame, policy: str = CURRENT_POLICY) -> DataFra
     return ledger.filter(passes(policy)).select("row.*")
 
 
+def keep_by_ledger(documents: DataFrame, ledger: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
+    """Like :func:`keep_by_rules`, but by their :func:`stored_ledger`: no text is measured again."""
+    key = ["doc_id", "text_hash"]
+    rows = documents.select(F.struct("*").alias("row"), doc_id(), _text_hash())
+    rejected = ledger.filter(~passes(policy)).select(key).distinct()
+    return join_sparsely(rows, rejected, key, "left_anti").select("row.*")
+
+
 def rule_ablations(ledger: DataFrame) -> DataFrame:
     """Per policy and rule: who breaks it, and how many documents are kept with and without it.
 
@@ -168,6 +194,10 @@ def _words_in_repeated_windows(words: list[bytes]) -> int:
     return REPEAT_WINDOW + int(np.minimum(np.diff(starts), REPEAT_WINDOW).sum())
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(whole_text()).alias("text_hash")
+
+
 def _measures(documents: DataFrame) -> Column:
     fields = ", ".join(f"{name} long" for name in Measures._fields)
     return per_text(documents.sparkSession, measure, fields)(whole_text())

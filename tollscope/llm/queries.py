@@ -17,7 +17,7 @@ from tollscope.llm.minhash import MinHash
 from tollscope.llm.near_dedup import near_duplicate_groups
 from tollscope.llm.neighbours import nearest_neighbours
 from tollscope.llm.packing import pack_documents
-from tollscope.llm.quality_rules import BASE_POLICY, passes, rule_ablations, rule_ledger
+from tollscope.llm.quality_rules import BASE_POLICY, passes, rule_ablations, rule_ledger, stored_ledger
 from tollscope.llm.secret_scan import BASE_RULES, find_secrets
 from tollscope.llm.sentence_pieces import encode_pieces
 from tollscope.llm.substring_dedup import repeated_passages
@@ -120,9 +120,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.select(*base, *verdicts, *ledger.drop(*base).columns)
 
 
-def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every policy and rule, how many documents are kept with the rule and without it."""
-    return rule_ablations(rule_ledger(read_table(spark, data_dir, "documents")))
+def quality_rule_ablations(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """For every policy and rule, how many documents are kept with the rule and without it.
+
+    If ``ledger_path`` holds the ledger of an earlier run, no text is read.
+    """
+    return rule_ablations(stored_ledger(read_table(spark, data_dir, "documents"), ledger_path))
 
 
 def compression_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
