@@ -9,37 +9,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tollscope.llm.corpus import read_table
+from tollscope.llm.guarded_cut import cut_passages_guarding_secrets
 from tollscope.llm.near_dedup import drop_near_duplicates
 from tollscope.llm.packing import pack_documents
-from tollscope.llm.quality_rules import keep_by_rules
+from tollscope.llm.quality_rules import LEAST_WORDS, keep_by_ledger, stored_ledger
 from tollscope.llm.queries import with_piece_digests
 from tollscope.llm.secret_scan import redact_secrets
-from tollscope.llm.substring_dedup import remove_repeated_passages
 from tollscope.runtime import scratch_folder
 
 
-def filter_by_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a rule of the current policy; null and empty texts are among them."""
-    return keep_by_rules(docs)
+def filter_by_quality_rules(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_path: str | None = None
+) -> DataFrame:
+    """Store the ledger of all rules, and drop the documents that break one of the current policy.
+
+    Null and empty texts are among them. Long texts are measured whole, and repeated rows share one fate.
+    All columns pass through, whatever their names, and an empty table stays empty.
+    """
+    return keep_by_ledger(docs, stored_ledger(docs, ledger_path))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by five-word shingles at 0.8, and all rows without an id."""
+    """Keep the smallest id of each group linked by five-word shingles at 0.8.
+
+    Rows without an id or without words are linked to nothing, and long texts are compared whole. Of repeated
+    rows, one stays. All columns pass through, whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 50 bytes or more that a smaller id has too. Every row stays, even if emptied."""
-    return remove_repeated_passages(docs)
+    """Cut out passages of 50 bytes or more that a smaller id has too, and drop texts cut below ten words.
+
+    A secret that the cut would hide from the next stage is redacted here. Null and empty texts stay as they
+    are, and long ones are searched whole. Rows with one id take nothing from each other, and a null id counts
+    as the largest. All columns pass through, whatever their names, and an empty table stays empty.
+    """
+    return cut_passages_guarding_secrets(docs, least_words=LEAST_WORDS)
 
 
 def redact_found_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret with a placeholder. Every row stays, and texts without secrets stay as they are."""
+    """Replace each secret with a placeholder.
+
+    Every row stays, repeated or not, and null, empty and clean texts stay as they are. Long texts are scanned
+    whole. All columns pass through, whatever their names, and an empty table stays empty.
+    """
     return redact_secrets(docs)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ids. A null or empty text is one end id."""
+    """A row per piece of a document, with its token ids.
+
+    A null or empty text is one end id, a long one runs over several sequences, and a repeated row is packed
+    each time. Other columns are ignored, and an empty table gives no rows.
+    """
     return with_piece_digests(pack_documents(docs))
 
 
@@ -52,12 +75,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``, and return the last one's result."""
+def run(spark: SparkSession, sf_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in ``sf_dir``, and return the last one's result.
+
+    The quality ledger is kept in ``ledger_path``, if given; a later run on the same table reuses it.
+    """
     folder = scratch_folder(spark)
+    options = {"quality_rules": {"ledger_path": ledger_path}}
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
+        result = stage(spark, docs, sf_dir, **options.get(name, {}))
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
