@@ -1,4 +1,5 @@
 import struct
+from collections import defaultdict
 
 from tokenizers import Tokenizer
 
@@ -6,6 +7,7 @@ import corpus_pipeline
 from tests.llm.support import corpus, odd_rows, prose, with_clashing_columns
 from tests.support import rows
 from tollscope.llm.packing import TOKENIZER
+from tollscope.llm.quality_rules import stored_ledger
 from tollscope.llm.word_table import read_model
 
 
@@ -37,6 +39,27 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert b"".join(packed for _, packed in pieces) == struct.pack(f"<{len(ids)}I", *ids)
 
 
+def test_a_whole_run_packs_no_junk_copy_repeat_or_secret(spark, tmp_path):
+    advice = "To reach the staging database from your own laptop please use password="
+    # The junk and the passwords are made up for this test.
+    documents = [
+        (1, f"{prose(1, 90)} {advice}madeup-first"),
+        (2, f"{prose(2, 90)}\n{advice}other-madeup"),
+        *2 * [(3, prose(3, 90))],
+        (4, f"{prose(3, 90)} More."),
+        (5, f"Only this: {prose(1, 90)[:200]}"),
+        (6, "$$$ " * 50),
+    ]
+    corpus(spark, documents).write.parquet(str(tmp_path / "documents.parquet"))
+    packed, ledger = defaultdict(list), str(tmp_path / "ledger")
+    for number, _, ids in rows(corpus_pipeline.run(spark, str(tmp_path), ledger), "doc_id", "start", "ids"):
+        packed[number] += struct.unpack(f"<{len(ids) // 4}I", ids)
+    expected = {1: f"{prose(1, 90)} {advice}[REDACTED]", 2: f"{prose(2, 90)}\n[REDACTED]", 3: prose(3, 90)}
+    tokenizer = Tokenizer.from_buffer(read_model(TOKENIZER))
+    assert packed == {number: [*tokenizer.encode(text).ids, 2] for number, text in expected.items()}
+    assert stored_ledger(corpus(spark, []), ledger).count() == len(documents)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "sequence_id") == []
