@@ -29,16 +29,17 @@ HASH_BYTES = 32
 # A node's id ends in its level. The levels above the subroots are counted from TOP_LEVEL.
 TOP_LEVEL = 64
 LEVELS = 2 * TOP_LEVEL
+CHILDREN_PER_TASK = 1 << 15
 LANE_LEAVES = 64
 LANES = 1 << 16
 
-NODES = """node long, parent long, slot int, hash string, children binary, is_subroot boolean,
-first_leaf long, last_leaf long, doc_id long, presented string, kind string"""
+NODES = """node long, parent long, slot int, hash binary, children binary, is_subroot boolean,
+first_leaf long, last_leaf long, doc_id long, presented binary, kind string"""
 
 # LIMIT ALL lifts the limit that Spark sets on the rows of a recursion.
 CLIMB_SQL = """
 WITH RECURSIVE climb (first_leaf, step, parent, next_slot, folded, slot, siblings, subroot) AS (
-    SELECT first_leaf, 0, parent, slot, unhex(presented), int(NULL), binary(NULL), if(is_subroot, hash, NULL)
+    SELECT first_leaf, 0, parent, slot, presented, int(NULL), binary(NULL), if(is_subroot, hash, NULL)
     FROM {leaves}
     UNION ALL
     SELECT /*+ MERGE(above) */
@@ -95,8 +96,8 @@ class MerkleManifest:
         spark = documents.sparkSession
         path = path or scratch_folder(spark)
         group = F.struct(F.col(group_by).cast("string").cast("binary")).alias("group")
-        own = leaf_hash(*fields)
-        second = own if presented is None else presented
+        own = F.unhex(leaf_hash(*fields))
+        second = own if presented is None else F.unhex(presented)
         hashed = checkpoint(documents.select(doc_id(), group, own.alias("hash"), second.alias("presented")))
         below = _trees(_leaves(hashed), arity)
         subroots = below.filter(F.col("width") == 1)
@@ -107,8 +108,8 @@ class MerkleManifest:
         return cls(spark, path)
 
     def root(self) -> str | None:
-        found = self.nodes.filter(F.col("parent").isNull()).select("hash").collect()
-        return found[0]["hash"] if found else None
+        found = self.nodes.filter(F.col("parent").isNull()).select(_hex("hash")).collect()
+        return found[0][0] if found else None
 
     def verify(self, copy: DataFrame | None = None, fields: Sequence[str] = FIELDS) -> DataFrame:
         """Per leaf: ``doc_id``, ``leaf``, ``subroot``, ``root``, ``proof``, ``folded_root`` and ``verified``.
@@ -121,17 +122,22 @@ class MerkleManifest:
         and else with the smallest among the rows of its id. Without such a row, its folded root is null.
         """
         leaves = self.leaves if copy is None else checkpoint(self._presented_by(copy, fields))
+        last_fold = F.when(F.col("parent").isNull(), F.col("folded")).alias("folded")
+        steps = self._climb(leaves).select("first_leaf", "step", "slot", "siblings", "subroot", last_fold)
+        parts = steps.unionByName(leaves.select("first_leaf", "doc_id", "hash"), allowMissingColumns=True)
+        parts = parts.withColumn("lane", F.expr(f"first_leaf DIV {LANE_LEAVES}"))
+        # Neighbours have nearly the same siblings, which compress well if they travel side by side.
+        together = parts.sortWithinPartitions("step", "first_leaf").repartition("lane")
         level = F.when(F.col("step") > 0, F.struct("step", "slot", "siblings"))
-        proofs = self._climb(leaves).groupBy("first_leaf").agg(
-            F.max("subroot").alias("subroot"),
+        proofs = together.groupBy("lane", "first_leaf").agg(
+            *(F.max(name).alias(name) for name in ("doc_id", "hash", "subroot", "folded")),
             F.sort_array(F.collect_list(level)).alias("levels"),
-            F.max_by("folded", "step").alias("folded"),
         )
-        root, folded_root = F.lit(self.root()).cast("string"), _hex(F.col("folded"))
-        return leaves.join(proofs, "first_leaf").select(
+        root, folded_root = F.lit(self.root()).cast("string"), _hex("folded")
+        return proofs.select(
             "doc_id",
-            F.col("hash").alias("leaf"),
-            "subroot",
+            _hex("hash").alias("leaf"),
+            _hex("subroot").alias("subroot"),
             root.alias("root"),
             F.transform("levels", _proof_level).alias("proof"),
             folded_root.alias("folded_root"),
@@ -141,12 +147,12 @@ class MerkleManifest:
     def unlisted(self, copy: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
         """``doc_id`` and ``leaf`` of the rows that ``copy`` has more often, and its ``surplus`` of each."""
         held = copy.select(doc_id(), leaf_hash(*fields).alias("leaf"), F.lit(1).alias("surplus"))
-        listed = self.leaves.select("doc_id", "hash", F.lit(-1))
+        listed = self.leaves.select("doc_id", _hex("hash"), F.lit(-1))
         balance = held.union(listed).groupBy("doc_id", "leaf").agg(F.sum("surplus").alias("surplus"))
         return balance.filter(F.col("surplus") > 0)
 
     def _presented_by(self, copy: DataFrame, fields: Sequence[str]) -> DataFrame:
-        hashed = copy.select(F.struct(doc_id()).alias("id"), leaf_hash(*fields).alias("hash"))
+        hashed = copy.select(F.struct(doc_id()).alias("id"), F.unhex(leaf_hash(*fields)).alias("hash"))
         rows = checkpoint(hashed.distinct())
         intact = rows.select("hash", F.col("hash").alias("intact")).distinct()
         namesakes = rows.groupBy("id").agg(F.min("hash").alias("namesake"))
@@ -191,18 +197,20 @@ def _leaves(hashed: DataFrame) -> DataFrame:
 def _trees(bottom: DataFrame, arity: int) -> DataFrame:
     """The nodes of ``bottom`` and all above them, until each tree is one node wide."""
     levels = [checkpoint(bottom)]
-    widest = levels[0].agg(F.max("width")).first()[0] or 0
+    widest, size = levels[0].agg(F.coalesce(F.max("width"), F.lit(0)), F.count("*")).first()
     while widest > 1:
-        levels.append(checkpoint(_parents(levels[-1].filter(F.col("width") > 1), arity)))
-        widest = -(-widest // arity)
+        parents = _parents(levels[-1].filter(F.col("width") > 1), arity)
+        levels.append(checkpoint(parents.coalesce(size // CHILDREN_PER_TASK + 1)))
+        widest, size = -(-widest // arity), size // arity
     return reduce(lambda lower, upper: lower.unionByName(upper, allowMissingColumns=True), levels)
 
 
 def _parents(level: DataFrame, arity: int) -> DataFrame:
     run = F.expr(f"position DIV {arity}").alias("position")
-    children = F.array_join(F.sort_array(F.collect_list(F.struct("first_leaf", "hash")))["hash"], "")
+    in_order = F.sort_array(F.collect_list(F.struct("first_leaf", "hash")))["hash"]
+    children = F.array_join(F.transform(in_order, _hex), "")
     parents = level.groupBy("base", run).agg(
-        F.sha2(children, 256).alias("hash"),
+        F.unhex(F.sha2(children, 256)).alias("hash"),
         F.unhex(children).alias("children"),
         F.min("first_leaf").alias("first_leaf"),
         F.max("last_leaf").alias("last_leaf"),
@@ -227,7 +235,7 @@ def _node_id(position: Column, level: Column) -> Column:
     return (F.col("base") + position) * LEVELS + level
 
 
-def _hex(digests: Column) -> Column:
+def _hex(digests: Column | str) -> Column:
     return F.lower(F.hex(digests))
 
 
