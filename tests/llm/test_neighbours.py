@@ -1,9 +1,10 @@
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import shuffled_bytes, with_clashing_columns
 from tests.support import data_dir, rows
 from tollscope.llm import queries
 from tollscope.llm.corpus import read_table
@@ -27,15 +28,45 @@ def test_probes_begin_at_home_and_earlier_ones_find_more():
     assert hits.tolist() == sorted(hits, reverse=True)
 
 
-def test_clustered_vectors_are_found_among_few_candidates(spark):
+def clusters(count, length=24):
     rng = np.random.default_rng(2)
-    points = np.repeat(rng.normal(size=(100, 24)), 30, axis=0) + 0.1 * rng.normal(size=(3000, 24))
-    tables = HashTables().fitted(rng.permutation(points), 10, 0.97)
+    return rng.normal(size=(count, length)).repeat(30, axis=0) + 0.1 * rng.normal(size=(30 * count, length))
+
+
+def true_neighbours(points, queries):
+    return {(q, int(n)) for q in queries for n in np.linalg.norm(points - points[q], axis=1).argsort()[1:11]}
+
+
+def test_clustered_vectors_are_found_among_few_candidates(spark):
+    points = clusters(100)
+    pairs = np.array(sorted(true_neighbours(points, range(0, 3000, 15))))
+    tables = HashTables().fitted(points[pairs[:, 0]], points[pairs[:, 1]], 0.97)
     assert np.isin(tables.bucket_keys(points), tables.probe_keys(points[:1])).any(axis=1).mean() < 0.05
     vectors = vector_table(spark, enumerate(points.tolist()))
     asked = vectors.filter("vec_id % 50 = 0")
-    found = nearest_neighbours(vectors, asked, sample_size=2000, shard_values=20_000)
-    assert measured_recall(found, exact_neighbours(vectors, asked)) >= 0.9
+    exact = exact_neighbours(vectors, asked)
+    assert set(rows(exact, "query_id", "vec_id")) == true_neighbours(points, range(0, 3000, 50))
+    assert measured_recall(nearest_neighbours(vectors, asked, shard_values=20_000), exact) >= 0.9
+
+
+def test_four_times_the_clustered_vectors_shuffle_four_times_the_bytes(spark, tmp_path):
+    def shuffled_for(count):
+        points = clusters(count)
+        vectors = vector_table(spark, enumerate(points.tolist()))
+        search = partial(nearest_neighbours, vectors, vectors.filter("vec_id % 100 = 0"), shard_values=40_000)
+        found, shuffled = shuffled_bytes(spark, tmp_path, lambda: rows(search(), "query_id", "vec_id"))
+        expected = true_neighbours(points, range(0, len(points), 100))
+        assert len(expected.intersection(found)) >= 0.9 * len(expected)
+        return shuffled
+
+    assert shuffled_for(600) < 4.4 * shuffled_for(150)
+
+
+def test_a_bucket_that_holds_every_vector_is_split_and_loses_none(spark):
+    points = clusters(20).astype(np.float32)
+    vectors, one_bucket = vector_table(spark, enumerate(points.tolist())), HashTables(width=1e9)
+    found = nearest_neighbours(vectors, vectors.filter("vec_id < 9"), tables=one_bucket, shard_values=8000)
+    assert set(rows(found, "query_id", "vec_id")) == true_neighbours(points, range(9))
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):

@@ -7,6 +7,7 @@ and others, "Multi-Probe LSH", 2007.
 from __future__ import annotations
 
 import heapq
+import math
 from dataclasses import dataclass, replace
 from functools import cache
 
@@ -17,19 +18,20 @@ import numpy as np
 class HashTables:
     """``tables`` tables, each keyed by ``hashes`` projections cut into slots of ``width``.
 
-    A query visits ``probes`` buckets in all. Without a width, one is fitted to the data.
+    A query visits ``probes`` buckets in all. Without a width, one is fitted to the data. Tables are few,
+    because each holds a copy of every vector.
     """
 
-    tables: int = 24
+    tables: int = 6
     hashes: int = 12
-    probes: int = 1536
+    probes: int = 768
     width: float | None = None
     seed: int = 0
 
     def bucket_keys(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's bucket in each table. Keys of different tables do not meet."""
+        """Each vector's bucket in each table. Keys of different tables or vector lengths do not meet."""
         positions, steps = self._positions(vectors)
-        return _keys(positions, steps)
+        return _keys(positions, steps, vectors.shape[1])
 
     def probe_keys(self, queries: np.ndarray) -> np.ndarray:
         """The buckets that each query visits, likeliest first.
@@ -43,28 +45,29 @@ class HashTables:
         nearest_first = distances.argsort(axis=2)
         moves = np.take_along_axis(np.concatenate([-steps, steps], axis=1)[None], nearest_first, axis=2)
         crossings = _likely_crossings(self.hashes, -(-2 * self.probes // self.tables))
-        keys = (_keys(positions, steps)[:, :, None] + moves @ crossings).reshape(len(queries), -1)
+        homes = _keys(positions, steps, queries.shape[1])
+        keys = (homes[:, :, None] + moves @ crossings).reshape(len(queries), -1)
         costs = (np.sort(distances, axis=2) ** 2 @ crossings).reshape(len(queries), -1)
         return np.take_along_axis(keys, costs.argsort(axis=1)[:, : self.probes], axis=1)
 
-    def fitted(self, sample: np.ndarray, k: int, recall: float, trials: int = 200) -> HashTables:
-        """With the narrowest width at which ``trials`` of the sample find that share of their neighbours.
-
-        Neighbours are farther apart in a sample than in the whole table, so the width errs on the wide side.
-        """
-        k = min(k, len(sample) - 1)
-        if k < 1:
+    def fitted(self, queries: np.ndarray, neighbours: np.ndarray, recall: float) -> HashTables:
+        """With the narrowest width at which that share of ``queries`` find the neighbour in the same row."""
+        distances = np.linalg.norm(queries - neighbours, axis=1)
+        if not distances.any():
             return replace(self, width=1.0)
-        queries = sample[:trials]
-        distances = np.array([np.linalg.norm(sample - query, axis=1) for query in queries])
-        np.fill_diagonal(distances, np.inf)
-        neighbours = distances.argpartition(k - 1, axis=1)[:, :k]
-        tables = replace(self, width=2 * np.take_along_axis(distances, neighbours, axis=1).mean() or 1.0)
+        distinct, kinds = np.unique(queries, axis=0, return_inverse=True)
+        tables = replace(self, width=float(np.median(distances[distances > 0])))
         while True:
-            visits = zip(tables.bucket_keys(sample)[neighbours], tables.probe_keys(queries))
-            if np.mean([np.isin(keys, probed).any(axis=1) for keys, probed in visits]) >= recall:
+            met = tables.bucket_keys(neighbours)[:, :, None] == tables.probe_keys(distinct)[kinds, None]
+            if met.any(axis=(1, 2)).mean() >= recall:
                 return tables
-            tables = replace(tables, width=1.08 * tables.width)
+            tables = tables.widened(1.08)
+
+    def widened(self, factor: float) -> HashTables:
+        """At an infinite width, a single table with a single bucket holds everything."""
+        if math.isinf(factor):
+            return replace(self, tables=1, hashes=1, probes=1, width=math.inf)
+        return replace(self, width=self.width * factor)
 
     def _positions(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the vectors lie along each projection, in slots, and what a slot adds to a key."""
@@ -74,8 +77,8 @@ class HashTables:
         return np.clip(projected.reshape(-1, *shape) / self.width + shifts, -(2.0**52), 2.0**52), steps
 
 
-def _keys(positions: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    return (np.floor(positions).astype(np.int64) * steps).sum(axis=2) + np.arange(len(steps))
+def _keys(positions: np.ndarray, steps: np.ndarray, length: int) -> np.ndarray:
+    return (np.floor(positions).astype(np.int64) * steps).sum(axis=2) + np.arange(len(steps)) + (length << 32)
 
 
 @cache

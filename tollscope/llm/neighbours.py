@@ -1,30 +1,40 @@
 """Approximate nearest neighbours by Euclidean distance, with multiprobe hashing.
 
-The vectors are dealt into shards by id, so a heap of equal vectors burdens no task more than another.
-Each shard builds its hash tables once. The queries stream past it in blocks: a query merges what its probes
-find in all tables, ranks these candidates by exact distance, and passes on only its best ``k``.
+The index has an entry for each vector in each hash table, and is partitioned by bucket into *shards* of
+bounded size. A bucket that would fill much of a shard is salted into pieces. A query works out its probes
+once, and they are joined with the directory of buckets, so it travels only to shards where it has something
+to find. There it ranks the members of its buckets by exact distance, and passes on only its best ``k``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollscope.llm.arrays import ranges, run_starts
+from tollscope.llm.blocks import dealt_to_tasks
 from tollscope.llm.corpus import ship_library
 from tollscope.llm.multiprobe import HashTables
+from tollscope.llm.skew import look_up
+from tollscope.operators.bloom import join_sparsely, possibly_among
 from tollscope.runtime import checkpoint
 
-# The numbers in a shard: the components of its vectors and the entries of its tables.
+# The numbers in a shard: the components of its vectors, their ids and their buckets.
 SHARD_VALUES = 2 << 20
-QUERIES_AT_ONCE = 128
+# A shard is made of at least so many buckets or pieces, which keeps shards even.
+PIECES_PER_SHARD = 16
+VECTORS_AT_ONCE = 512
+# What the tables' width is multiplied by, in turn, for the queries that have found too little so far.
+WIDENINGS = (1, 2, 16, math.inf)
+FOUND = "query_id long, vec_id long, distance double"
+SCANNED = "sampled long, embedding array<double>, distance double"
 
 
 def nearest_neighbours(
@@ -33,33 +43,38 @@ def nearest_neighbours(
     k: int = 10,
     tables: HashTables = HashTables(),
     recall: float = 0.97,
-    sample_size: int = 4000,
+    sample_size: int = 200,
     shard_values: int = SHARD_VALUES,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and exact ``distance`` of the ``k`` nearest that each query finds.
 
-    Both inputs have ``vec_id`` and ``embedding``. Every vector is indexed; only the tables' width is fitted,
-    to reach ``recall`` on a sample of ``sample_size``. A query that finds fewer than ``k`` is searched
-    again exhaustively. It never finds its own id, and ties go to the smaller id.
+    Both inputs have ``vec_id`` and ``embedding``. Every vector is indexed. Only the tables' width is fitted:
+    so that ``sample_size`` vectors find the share ``recall`` of their true neighbours in the whole table. A
+    query that finds fewer than ``k`` tries ever wider buckets. It never finds its own id, and ties go to the
+    smaller id.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite value, take no
     part. Only vectors of the same length are compared. A repeated id counts once, at its least distance.
     Other columns are ignored, and an empty table gives no rows.
     """
-    vectors, queries = _usable(vectors), checkpoint(_usable(queries))
+    ship_library(vectors.sparkSession)
+    vectors, queries = checkpoint(_collapsed(_usable(vectors), k)), checkpoint(_usable(queries))
     if tables.width is None:
-        tables = tables.fitted(_sample(vectors, sample_size), k, recall)
-    found = checkpoint(_search(vectors, queries, k, tables, shard_values))
-    served = found.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-    short = checkpoint(queries.join(served, "vec_id", "left_anti"))
-    if short.isEmpty():
-        return found
-    return _best(found.unionByName(_search(vectors, short, k, None, shard_values)), k)
+        tables = tables.fitted(*_sampled_neighbours(vectors, k, sample_size), recall)
+    attempts = []
+    for factor in WIDENINGS:
+        attempts.append(checkpoint(_search(vectors, queries, k, tables.widened(factor), shard_values)))
+        served = attempts[-1].filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+        queries = checkpoint(queries.join(served, "vec_id", "left_anti"))
+        if not queries.count():
+            break
+    return _best(reduce(DataFrame.union, attempts), k) if len(attempts) > 1 else attempts[0]
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """Like :func:`nearest_neighbours`, but every vector is a candidate: the yardstick for recall."""
-    return _search(_usable(vectors), _usable(queries), k, None, SHARD_VALUES)
+    ship_library(vectors.sparkSession)
+    return _search(_usable(vectors), _usable(queries), k, HashTables().widened(math.inf), SHARD_VALUES)
 
 
 def measured_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -75,31 +90,82 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.filter(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
 
 
-def _sample(vectors: DataFrame, size: int) -> np.ndarray:
-    """A repeatable sample of the vectors, of the most common length. About twice as many leave the scan."""
-    thinned = vectors.filter(F.xxhash64("vec_id") % max(vectors.count() // (2 * size), 1) == 0)
-    drawn = thinned.orderBy(F.xxhash64("vec_id"), "embedding").limit(size).toArrow()["embedding"]
-    lengths = drawn.combine_chunks().value_lengths().to_numpy()
-    if not len(lengths):
-        return np.zeros((0, 0))
-    return _matrix(drawn.combine_chunks().filter(lengths == np.bincount(lengths).argmax()))
+def _collapsed(vectors: DataFrame, k: int) -> DataFrame:
+    """Equal vectors tie, so no query can return any but their ``k + 1`` smallest ids.
+
+    Spark applies that limit in every task before it shuffles, however large a heap of copies is.
+    """
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.withColumn("place", place).filter(F.col("place") <= k + 1).drop("place").distinct()
+
+
+def _sampled_neighbours(vectors: DataFrame, k: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sampled vectors of the most common length, each beside one of its true neighbours, row by row."""
+    drawn = vectors.orderBy(F.xxhash64("vec_id"), "embedding").limit(size).toArrow().combine_chunks()
+    if not len(drawn):
+        return np.zeros((0, 0)), np.zeros((0, 0))
+    lengths = drawn["embedding"].combine_chunks().value_lengths().to_numpy()
+    length = int(np.bincount(lengths).argmax())
+    sample = drawn.to_batches()[0].filter(lengths == length)
+    found = vectors.filter(F.size("embedding") == length).mapInArrow(partial(_scan, sample, k), SCANNED)
+    place = F.row_number().over(Window.partitionBy("sampled").orderBy("distance", "embedding"))
+    nearest = found.withColumn("place", place).filter(F.col("place") <= k).toArrow()
+    neighbours = nearest["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, length)
+    return _matrix(sample["embedding"])[nearest["sampled"].to_numpy()], neighbours
+
+
+def _scan(sample: pa.RecordBatch, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        shard, everyone = _Shard(batch), np.arange(len(batch))
+        asking = zip(sample["vec_id"].to_numpy(), _matrix(sample["embedding"]))
+        rows, distances = zip(*(shard.nearest(everyone, own_id, vector, k) for own_id, vector in asking))
+        sampled = np.arange(len(sample)).repeat(list(map(len, rows)))
+        embeddings = pa.array(list(shard.vectors[np.concatenate(rows)]), pa.list_(pa.float64()))
+        yield pa.record_batch({"sampled": sampled, "embedding": embeddings, "distance": np.hstack(distances)})
 
 
 def _search(
-    vectors: DataFrame, queries: DataFrame, k: int, tables: HashTables | None, shard_values: int
+    vectors: DataFrame, queries: DataFrame, k: int, tables: HashTables, shard_values: int
 ) -> DataFrame:
-    spark = vectors.sparkSession
-    ship_library(spark)
-    values = vectors.agg(F.sum(F.size("embedding") + (2 * tables.tables if tables else 0))).first()[0] or 0
-    shards = max(math.ceil(values / shard_values), spark.sparkContext.defaultParallelism)
-    stored = vectors.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
-    visiting = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    rows = stored.withColumn("asks", F.lit(0)).unionByName(visiting.withColumn("asks", F.lit(1)))
+    entries = vectors.withColumn("bucket", _each_bucket(tables.bucket_keys))
+    sizes = entries.groupBy("bucket").agg(F.sum(F.size("embedding") + 2).alias("values"))
+    piece_values = shard_values / PIECES_PER_SHARD
+    directory = checkpoint(sizes.withColumn("pieces", F.ceil(F.col("values") / piece_values)))
+    needed = math.ceil((directory.agg(F.sum("values")).first()[0] or 0) / shard_values)
+    shards = max(needed, vectors.sparkSession.sparkContext.defaultParallelism)
+    shard = F.pmod(F.xxhash64("bucket", "piece"), F.lit(shards)).cast("int").alias("shard")
+
+    probes = queries.select("vec_id", _each_bucket(tables.probe_keys).alias("bucket"))
+    probes = checkpoint(possibly_among(probes, directory, ["bucket"]))
+    hits = checkpoint(look_up(probes, directory.drop("values"), "bucket", spread_by="vec_id"))
+    pieces = hits.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    visits = pieces.groupBy("vec_id", shard).agg(F.collect_set("bucket").alias("probes"))
+
+    hot = directory.filter(F.col("pieces") > 1).select("bucket", "pieces")
+    probed = join_sparsely(possibly_among(entries, hits, ["bucket"]), hot, ["bucket"], "left")
+    piece = F.pmod(F.xxhash64("vec_id", "embedding"), F.coalesce("pieces", F.lit(1)))
+    stored = probed.withColumn("piece", piece).select("vec_id", "embedding", "bucket", shard)
+
     # Within a shard, the vectors of each length come just before the queries of that length.
-    rows = rows.withColumn("turn", 2 * F.size("embedding") + F.col("asks"))
-    in_turn = rows.repartitionById(shards, "shard").sortWithinPartitions("turn")
-    schema = "query_id long, vec_id long, distance double"
-    return _best(in_turn.mapInArrow(partial(_search_shard, tables, k), schema), k)
+    asks = F.col("probes").isNotNull().cast("int")
+    turn = F.shiftleft(F.col("shard").cast("long"), 32) + 2 * F.size("embedding") + asks
+    rows = stored.unionByName(visits.join(queries, "vec_id"), allowMissingColumns=True)
+    in_turn = dealt_to_tasks(rows, "shard", shards).withColumn("turn", turn).sortWithinPartitions("turn")
+    return _best(in_turn.mapInArrow(partial(_search_shards, k), FOUND), k)
+
+
+def _each_bucket(keys_of: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """A row for each key that ``keys_of`` gives the ``embedding``."""
+
+    @F.arrow_udf("array<long>")
+    def buckets(embeddings: pa.Array) -> pa.Array:
+        lengths = embeddings.value_lengths().to_numpy()
+        order = lengths.argsort()
+        alike = np.split(order, _block_starts(lengths[order])[1:])
+        keys = np.concatenate([keys_of(_matrix(embeddings.take(rows))) for rows in alike])[order.argsort()]
+        return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
+
+    return F.explode(buckets("embedding"))
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
@@ -113,51 +179,54 @@ def _matrix(embeddings: pa.ListArray) -> np.ndarray:
     return embeddings.flatten().to_numpy().astype(float).reshape(len(embeddings), -1)
 
 
+def _block_starts(kinds: np.ndarray) -> np.ndarray:
+    """Where blocks begin that are small and of a single kind."""
+    return np.union1d(run_starts(kinds), np.arange(0, len(kinds), VECTORS_AT_ONCE))
+
+
 def _small_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in blocks that each belong to a single turn."""
     for batch in batches:
-        starts = np.union1d(run_starts(batch["turn"].to_numpy()), np.arange(0, len(batch), QUERIES_AT_ONCE))
+        starts = _block_starts(batch["turn"].to_numpy())
         yield from map(batch.slice, starts, np.diff(starts, append=len(batch)))
 
 
-def _search_shard(
-    tables: HashTables | None, k: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    shard, indexed_turn = None, None
+def _search_shards(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard is held in memory, and its queries, however many, stream past it."""
+    shard, stored_turn = None, None
     for turn, blocks in groupby(_small_blocks(batches), lambda block: block["turn"][0].as_py()):
         if turn % 2 == 0:
-            shard, indexed_turn = _Shard(pa.concat_batches(list(blocks)).sort_by("vec_id"), tables), turn
-        elif turn - 1 == indexed_turn:
-            yield from (shard.search(block, k) for block in blocks)
+            shard, stored_turn = _Shard(pa.concat_batches(list(blocks))), turn
+        elif turn - 1 == stored_turn:
+            yield from shard.answer(blocks, k)
 
 
 class _Shard:
-    """Vectors in the order of their ids, and all hash tables as one sorted list of bucket keys."""
-
-    def __init__(self, rows: pa.RecordBatch, tables: HashTables | None):
-        self.ids, self.vectors, self.tables = rows["vec_id"].to_numpy(), _matrix(rows["embedding"]), tables
-        if tables:
-            keys = tables.bucket_keys(self.vectors).ravel()
-            order = keys.argsort()
-            self.keys, self.members = keys[order], order // tables.tables
-
-    def search(self, block: pa.RecordBatch, k: int) -> pa.RecordBatch:
-        queries, results = _matrix(block["embedding"]), []
-        for query_id, query, found in zip(block["vec_id"].to_numpy(), queries, self._candidates(queries)):
-            rows = np.flatnonzero(found & (self.ids != query_id))
-            distances = np.sqrt(np.square(self.vectors[rows] - query).sum(axis=1))
-            distinct = run_starts(self.ids[rows])
-            distances = np.minimum.reduceat(distances, distinct)
-            nearest = distances.argsort(kind="stable")[:k]
-            ids = self.ids[rows[distinct[nearest]]]
-            results.append((np.full(len(ids), query_id), ids, distances[nearest]))
-        return pa.record_batch(list(map(np.concatenate, zip(*results))), ["query_id", "vec_id", "distance"])
-
-    def _candidates(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and vector, whether any probe meets it in any table."""
-        found = np.full((len(queries), len(self.ids)), self.tables is None)
-        if self.tables:
-            for met, probes in zip(found, self.tables.probe_keys(queries)):
-                starts, ends = (self.keys.searchsorted(probes, side) for side in ("left", "right"))
-                met[self.members[ranges(starts, ends - starts)]] = True
-        return found
+    """Vectors of one length, in the order of their ids."""
+
+    def __init__(self, entries: pa.RecordBatch):
+        self.entries = entries.sort_by("vec_id")
+        self.ids, self.vectors = self.entries["vec_id"].to_numpy(), _matrix(self.entries["embedding"])
+
+    def answer(self, blocks: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+        members = self.entries["bucket"].to_numpy().argsort()
+        buckets = self.entries["bucket"].to_numpy()[members]
+
+        def search(query_id: int, query: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, ...]:
+            starts, ends = (buckets.searchsorted(probes, side) for side in ("left", "right"))
+            candidates = np.sort(members[ranges(starts, ends - starts)])
+            rows, distances = self.nearest(candidates, query_id, query, k)
+            return np.full(len(rows), query_id), self.ids[rows], distances
+
+        for block in blocks:
+            asking = block["vec_id"].to_numpy(), _matrix(block["embedding"]), block["probes"].to_numpy(False)
+            columns = list(map(np.concatenate, zip(*map(search, *asking))))
+            yield pa.record_batch(columns, ["query_id", "vec_id", "distance"])
+
+    def nearest(self, rows: np.ndarray, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """Of some ascending ``rows``, one for each of the ``k`` nearest ids, and their distances."""
+        rows = rows[self.ids[rows] != own_id]
+        distances = np.sqrt(np.square(self.vectors[rows] - query).sum(axis=1))
+        distinct = run_starts(self.ids[rows])
+        distances = np.minimum.reduceat(distances, distinct)
+        best = distances.argsort(kind="stable")[:k]
+        return rows[distinct[best]], distances[best]
