@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 
@@ -6,15 +7,86 @@ from tests.llm.support import corpus, odd_rows, prose, with_clashing_columns
 from tests.support import data_dir, rows
 from tollscope.llm import queries
 from tollscope.llm.corpus import read_table
-from tollscope.llm.license_scan import Catalogue, find_licenses, word_bigrams
+from tollscope.llm.license_scan import FIELD, Catalogue, find_licenses, word_bigrams
 from tollscope.llm.license_templates import MIT_TEXT, TEMPLATES
 
+CATALOGUE = Catalogue(TEMPLATES, 85)
+FULL_TEXTS = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
+GNU_HEADER = """This library is free software; you can redistribute it and/or modify it under the terms of the
+GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at
+your option) any later version."""
+
+
+def licenses_in(text):
+    return [name for name, *_ in CATALOGUE.matches(text.encode())]
+
 
 def test_every_template_is_recognised_as_itself_inside_other_text():
-    catalogue = Catalogue(TEMPLATES, 85)
     for name, text in TEMPLATES:
-        page = f"{prose(1, 30)} {text.upper().replace(' ', ' # ')} {prose(2, 30)}"
-        assert [match[:2] for match in catalogue.matches(page.encode())] == [(name, 1.0)]
+        filled = FIELD.sub("the Made-Up Society for Tests", text)
+        page = f"{prose(1, 30)} {filled.upper().replace(' ', ' # ')} {prose(2, 30)}"
+        assert [match[:2] for match in CATALOGUE.matches(page.encode())] == [(name, 1.0)]
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.", ["MPL-1.1"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 7.", []),
+        (GNU_HEADER.format("Library General", "2"), ["LGPL-2.0"]),
+        (GNU_HEADER.format("Lesser General", "2.1"), ["LGPL-2.1"]),
+        (GNU_HEADER.format("General", "1"), ["GPL-1.0"]),
+        ("Licensed under the GNU General Public License v3.0", ["GPL-3.0"]),
+        ("Licensed under the GNU General Public License.", ["GPL"]),
+        ("Licensed under CC BY-NC-SA 3.0", ["CC-BY-NC-SA-3.0"]),
+        ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1"]),
+        ("SPDX-License-Identifier: (MIT OR Apache-2.0)", ["Apache-2.0", "MIT"]),
+    ],
+)
+def test_names_and_versions_must_match_word_for_word(text, expected):
+    assert licenses_in(text) == expected
+
+
+@pytest.mark.parametrize(
+    "name",
+    "BSD-2-Clause BSD-3-Clause GPL-1.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 GFDL-1.2 Artistic-1.0-Perl MPL-2.0".split(),
+)
+def test_an_edited_licence_hides_those_that_it_contains_or_mentions(name):
+    # Deliberately corrupted for this test.
+    words = FIELD.sub("The Regents of the University of Nowhere", FULL_TEXTS[name]).split()
+    words[-20:100:-70] = ["garbled"] * len(words[-20:100:-70])
+    assert licenses_in(" ".join(words)) == [name]
+    assert licenses_in(f"Released under the MIT License. {' '.join(words)}") == [name, "MIT"]
+
+
+def test_markup_without_enough_words_is_refused():
+    with pytest.raises(ValueError, match="under two words"):
+        Catalogue([("made-up", "Copyright <<holder>> and nobody else")], 85)
+
+
+def test_competing_templates_are_ranked_as_by_brute_force():
+    rng, words = random.Random(3), ["".join(pair) for pair in product("bcdfgk", "aeiou")]
+    wordings = {"short": words[:10], "long": words[:16], "variant": words[:8] + words[16:24]}
+    catalogue, winners = Catalogue([(name, " ".join(own)) for name, own in wordings.items()], 70), set()
+    for _ in range(300):
+        # One of the templates, corrupted at random for this test.
+        copy = list(rng.choice(list(wordings.values())))
+        for other in rng.sample(words[24:], rng.randrange(4)):
+            copy[rng.randrange(len(copy))] = other
+        bigrams, ranked = word_bigrams(" ".join(copy)), []
+        passages = [set(bigrams[a:b]) for b in range(len(bigrams) + 1) for a in range(b)]
+        for name, own in wordings.items():
+            wanted = set(word_bigrams(" ".join(own)))
+            dice, evidence = max(
+                (2 * len(part & wanted) / (len(part) + len(wanted)), len(part & wanted) - len(part ^ wanted))
+                for part in passages
+            )
+            ranked += [(-evidence, -dice, name)] if dice >= 0.7 else []
+        expected = [name for *_, name in sorted(ranked)[:1]]
+        assert [name for name, *_ in catalogue.matches(" ".join(copy).encode())] == expected
+        winners.update(expected)
+    assert winners == wordings.keys()
 
 
 def test_pruning_loses_no_passage_that_brute_force_finds():

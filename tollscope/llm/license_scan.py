@@ -4,6 +4,10 @@ A licence is usually a small part of a document, so templates are compared with
 ``s`` and ``t`` can reach a coefficient of ``d`` only if neither is below ``d / (2 - d)`` times the other.
 That bound first prunes the templates of which the whole text holds too little, and then limits how far a
 passage is extended.
+
+Two kinds of markup sharpen a template. A *field*, ``<<holder>>``, stands for a few words that vary, and these
+count neither for nor against a passage. A *term*, ``[[version 2]]``, must be there word for word, since a
+single word can make it another licence. A term has two words or more, and so has either side of a field.
 """
 
 from __future__ import annotations
@@ -11,18 +15,25 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollscope.llm.arrays import offsets_of
 from tollscope.llm.corpus import doc_id, per_text, whole_text
 from tollscope.llm.license_templates import TEMPLATES
 
-WORD = re.compile(r"[^\W_]+")
-# British spellings in licences, and the American ones that templates are compared in.
-SPELLINGS = {"licenc": "licens", "authoris": "authoriz", "organis": "organiz"}
+Bigram = tuple[str, str]
+
+WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
+FIELD = re.compile(r"<<\w+>>")
+TERM = re.compile(r"\[\[(.+?)\]\]", re.DOTALL)
+FIELD_WORDS = 16
+# Spellings that vary between copies of a licence, and the ones that templates are compared in.
+SPELLINGS = {"licenc": "licens", "authoris": "authoriz", "organis": "organiz", " v ": " version ", ".0 ": " "}
 MATCHES = "array<struct<license:string,dice:double,start:long,end:long>>"
 
 
@@ -32,11 +43,15 @@ def find_licenses(
     """Per row: ``doc_id``, its best ``license`` and ``dice``, all its ``licenses``, and the ``matches``.
 
     ``templates`` pairs licence names with texts. A match is a passage, from ``start`` to ``end`` in code
-    points, whose coefficient reaches ``percent``; case, punctuation and line breaks do not count. Where
-    passages overlap, the best wins, then the longer template, then the earlier name and place. Without a
-    match, as for null and empty texts, ``license`` and ``dice`` are null and the lists are empty. Long texts
-    are scanned whole, and repeated rows each on their own. Other columns are ignored, and an empty table
-    gives no rows.
+    points, whose coefficient reaches ``percent``; case, punctuation and line breaks do not count.
+
+    The most specific match comes first and hides those that it contains, such as a shorter licence with the
+    same clauses, or one that it only mentions. It is the one with most shared bigrams, less those that
+    differ; ties go to the higher coefficient, and then to the earlier name and place.
+
+    Without a match, as for null and empty texts, ``license`` and ``dice`` are null and the lists are empty.
+    Long texts are scanned whole, and repeated rows each on their own. Other columns are ignored, and an empty
+    table gives no rows.
     """
     scan = per_text(documents.sparkSession, Catalogue(templates, percent).matches, MATCHES)
     best = F.get("matches", 0)
@@ -49,66 +64,128 @@ def find_licenses(
     )
 
 
-def word_bigrams(text: str) -> list[tuple[str, str]]:
-    normalised = " ".join(WORD.findall(text)).lower()
-    for british, american in SPELLINGS.items():
-        normalised = normalised.replace(british, american)
-    return list(pairwise(normalised.split(" ")))
+def word_bigrams(text: str) -> list[Bigram]:
+    normalised = f" {' '.join(WORD.findall(text)).lower()} "
+    for variant, usual in SPELLINGS.items():
+        normalised = normalised.replace(variant, usual)
+    return list(pairwise(normalised.split()))
+
+
+class Template(NamedTuple):
+    """The bigrams of a wording, those of its terms, and the two on either side of each field."""
+
+    license: str
+    length: int
+    bigrams: frozenset[Bigram]
+    terms: frozenset[Bigram]
+    fields: list[tuple[Bigram, Bigram]]
+
+    @classmethod
+    def parse(cls, name: str, wording: str) -> Template:
+        parts = [word_bigrams(part) for part in FIELD.split(wording)]
+        terms = [word_bigrams(term) for term in TERM.findall(wording)]
+        if not all(parts + terms):
+            raise ValueError(f"A template of {name} has a term, or a side of a field, of under two words")
+        fields = [(before[-1], after[0]) for before, after in pairwise(parts)]
+        return cls(name, sum(map(len, parts)), frozenset(chain(*parts)), frozenset(chain(*terms)), fields)
 
 
 class Passage(NamedTuple):
-    """The bigrams from ``first`` up to ``end``, compared with a template that has ``template_size``."""
+    """The ``places`` of the bigrams that were compared, and of those that tell which licence it is."""
 
+    evidence: int
     dice: float
-    template_size: int
     license: str
-    first: int
-    end: int
+    places: np.ndarray
+    telling: np.ndarray
 
 
 class Catalogue:
-    """Templates as sets of bigrams, with the templates that hold each bigram."""
+    """Templates, with the numbers of those that hold each bigram."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], percent: int):
         self.percent = percent
-        worded = ((name, word_bigrams(text)) for name, text in templates)
-        self.templates = [(name, set(bigrams), len(bigrams)) for name, bigrams in worded]
+        self.templates = [Template.parse(name, wording) for name, wording in templates]
         self.holders = defaultdict(list)
-        for number, (_, bigrams, _) in enumerate(self.templates):
-            for bigram in bigrams:
+        for number, template in enumerate(self.templates):
+            for bigram in template.bigrams:
                 self.holders[bigram].append(number)
 
     def matches(self, encoded: bytes) -> list[tuple[str, float, int, int]]:
         text = encoded.decode(errors="replace")
         bigrams = word_bigrams(text)
-        held = Counter(number for bigram in self.holders.keys() & bigrams for number in self.holders[bigram])
-        candidates = [number for number, count in held.items() if self._in_reach(number, count)]
-        passages = [passage for number in candidates for passage in self._passages(bigrams, number)]
-        if not passages:
+        known = self.holders.keys() & bigrams
+        held = Counter(chain.from_iterable(map(self.holders.get, known)))
+        in_reach = (self.templates[n] for n in held if self._in_reach(self.templates[n], held[n]))
+        candidates = [template for template in in_reach if template.terms <= known]
+        if not candidates:
             return []
-        passages.sort(key=lambda found: (-found.dice, -found.template_size, found[2:]))
-        places, taken, chosen = [word.span() for word in WORD.finditer(text)], set(), []
-        for dice, _, name, first, end in passages:
-            if taken.isdisjoint(range(first, end)):
-                taken.update(range(first, end))
-                chosen.append((name, dice, places[first][0], places[end][1]))
-        return chosen
-
-    def _in_reach(self, number: int, held: int) -> bool:
-        _, template, _ = self.templates[number]
-        return (200 - self.percent) * held >= self.percent * len(template)
-
-    def _passages(self, bigrams: list[tuple[str, str]], number: int) -> Iterator[Passage]:
-        """A best passage begins and ends with a whole run of the template's bigrams."""
-        name, template, length = self.templates[number]
-        longest = length * (200 - self.percent) // self.percent
-        hits = [bigram in template for bigram in bigrams] + [False]
-        for first in (at for at, hit in enumerate(hits) if hit and not hits[at - 1]):
-            seen, shared = set(), 0
-            for end, bigram in enumerate(bigrams[first : first + longest], first + 1):
-                shared += hits[end - 1] and bigram not in seen
-                seen.add(bigram)
-                sizes = len(seen) + len(template)
-                run_ends = hits[end - 1] and (not hits[end] or end == first + longest)
-                if run_ends and 200 * shared >= self.percent * sizes:
-                    yield Passage(2 * shared / sizes, len(template), name, first, end)
+        coded, passages = _CodedText(bigrams), []
+        for template in candidates:
+            passages += _unhidden(sorted(self._passages(coded, template), key=lambda found: -found.dice))
+        passages.sort(key=lambda found: (-found.evidence, -found.dice, found.license, found.places[0]))
+        words = [word.span() for word in WORD.finditer(text)]
+        return [
+            (name, dice, words[places[0]][0], words[places[-1] + 1][1])
+            for _, dice, name, places, _ in _unhidden(passages)
+        ]
+
+    def _in_reach(self, template: Template, held: int | np.ndarray) -> bool | np.ndarray:
+        return (200 - self.percent) * held >= self.percent * len(template.bigrams)
+
+    def _passages(self, text: _CodedText, template: Template) -> Iterator[Passage]:
+        """The best passage from each start. One begins where a run of the template's bigrams does."""
+        places = text.outside(template.fields)
+        hits, in_terms = text.among(template.bigrams)[places], text.among(template.terms)[places]
+        previous, hits_before = _previous_places(text.codes[places]), offsets_of(hits)
+        longest = template.length * (200 - self.percent) // self.percent
+        starts = np.flatnonzero(hits & np.diff(hits, prepend=False))
+        held = hits_before.take(starts + longest, mode="clip") - hits_before[starts]
+        for first in starts[self._in_reach(template, held)]:
+            span = slice(first, first + longest)
+            new = previous[span] < first
+            shared, sizes = np.cumsum(new & hits[span]), np.cumsum(new) + len(template.bigrams)
+            shared[np.cumsum(new & in_terms[span]) < len(template.terms)] = 0
+            last = np.argmax(shared / sizes)
+            if 200 * shared[last] >= self.percent * sizes[last]:
+                compared = places[span][: last + 1]
+                telling = compared[in_terms[span][: last + 1]] if template.terms else compared
+                evidence, dice = 3 * shared[last] - sizes[last], float(2 * shared[last] / sizes[last])
+                yield Passage(evidence, dice, template.license, compared, telling)
+
+
+class _CodedText:
+    """A text's bigrams as numbers, equal ones alike."""
+
+    def __init__(self, bigrams: list[Bigram]):
+        self._numbers: dict[Bigram, int] = {}
+        self.codes = np.array([self._numbers.setdefault(bigram, len(self._numbers)) for bigram in bigrams])
+
+    def among(self, bigrams: frozenset[Bigram] | set[Bigram]) -> np.ndarray:
+        return np.isin(self.codes, [self._numbers.get(bigram, -1) for bigram in bigrams])
+
+    def outside(self, fields: list[tuple[Bigram, Bigram]]) -> np.ndarray:
+        """The places of the bigrams that lie in no filled field."""
+        counts = np.ones(len(self.codes), bool)
+        for before, after in fields:
+            closes = self.among({after})
+            for start in np.flatnonzero(self.among({before})) + 1:
+                if len(ends := np.flatnonzero(closes[start : start + FIELD_WORDS + 2])):
+                    counts[start : start + ends[0]] = False
+        return np.flatnonzero(counts)
+
+
+def _unhidden(best_first: list[Passage]) -> Iterator[Passage]:
+    taken: set[int] = set()
+    for passage in best_first:
+        if taken.isdisjoint(passage.telling.tolist()):
+            taken.update(passage.places.tolist())
+            yield passage
+
+
+def _previous_places(codes: np.ndarray) -> np.ndarray:
+    """For each place, the last one before it with the same code, or -1."""
+    order, previous = codes.argsort(kind="stable"), np.full(len(codes), -1)
+    repeats = codes[order[1:]] == codes[order[:-1]]
+    previous[order[1:][repeats]] = order[:-1][repeats]
+    return previous

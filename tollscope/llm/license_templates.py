@@ -1,4 +1,21 @@
-"""Short licences and the usual notices of longer ones, under their SPDX identifiers where they have one."""
+"""The wordings of public licences and of their usual notices, under their SPDX identifiers.
+
+The long ones lie unchanged in the folder ``license_texts``. They are there to be recognised, and say nothing
+about the terms of this library. :mod:`license_scan` explains ``<<fields>>`` and ``[[terms]]``.
+"""
+
+from importlib.resources import files
+
+_FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text("utf-8")
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=str)
+}
+# The Affero licence repeats nearly all of the third GPL, under its own name and date.
+_FULL_TEXTS["AGPL-3.0"] = (
+    _FULL_TEXTS["GPL-3.0"].replace("GNU GENERAL", "[[GNU Affero General]]").replace("29 June", "19 November")
+)
+
+_BSD_HOLDER = "Copyright (c) <<holder>> All rights reserved."
 
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that
@@ -9,11 +26,32 @@ following disclaimer.
 following disclaimer in the documentation and/or other materials provided with the distribution.
 """
 
+_BSD_ADVERTISING = """
+[[All advertising materials]] mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by <<holder>>
+"""
+
 _BSD_NO_ENDORSEMENT = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
-promote products derived from this software without specific prior written permission.
+Neither the name of <<holder>> nor the names of its contributors may be used to [[endorse or promote]]
+products derived from this software without specific prior written permission.
+"""
+
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY <<holder>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN
+NO EVENT SHALL <<holder>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR
+PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE,
+EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+_BSD_CLAUSES = {
+    "BSD-2-Clause": _BSD_CONDITIONS,
+    "BSD-3-Clause": f"{_BSD_CONDITIONS} 3. {_BSD_NO_ENDORSEMENT}",
+    "BSD-4-Clause": f"{_BSD_CONDITIONS} 3. {_BSD_ADVERTISING} 4. {_BSD_NO_ENDORSEMENT}",
+}
+
 MIT_TEXT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -31,31 +69,60 @@ DEALINGS IN THE SOFTWARE.
 
 _ISC_GRANT = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+hereby granted, provided that the [[above copyright notice]] and this permission notice appear in all copies.
+"""
+
+_ZLIB_GRANT = """
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+to alter it and redistribute it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original
+software.
 """
 
 _APACHE_HEADER = """
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-compliance with the License. You may obtain a copy of the License at
-http://www.apache.org/licenses/LICENSE-2.0
+Licensed under the [[Apache License, Version 2.0]] (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at <<address>>
 Unless required by applicable law or agreed to in writing, software distributed under the License is
 distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See
 the License for the specific language governing permissions and limitations under the License.
 """
 
-_GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the {name} as
-published by the Free Software Foundation, either version {version} of the License, or (at your option) any
-later version.
-"""
+_GNU_GRANT = "is free software: you can redistribute it and/or modify it under the terms of the [[{name}]]"
+_GNU_HEADERS = (
+    _GNU_GRANT + " as published by the Free Software Foundation, either [[version {version}]] of the License",
+    _GNU_GRANT + " [[version {version}]] as published by the Free Software Foundation",
+)
+_DOCUMENTATION_HEADERS = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the"
+    " [[{name}, Version {version}]]",
+)
+_MOZILLA_HEADERS = (
+    "This Source Code Form is subject to the terms of the [[{name}, v. {version}]]",
+    "The contents of this file are subject to the [[{name} Version {version}]]",
+)
 
-# Identifier, name and version of the GNU licences.
-_GNU_LICENSES = (
-    ("GPL-2.0", "GNU General Public License", "2"),
-    ("GPL-3.0", "GNU General Public License", "3"),
-    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
-    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+# The start of the identifiers, the name, the versions and the headers of licences that have versions.
+_FAMILIES = (
+    ("AGPL", "GNU Affero General Public License", ["3.0"], _GNU_HEADERS),
+    ("Apache", "Apache License", ["1.1", "2.0"], ()),
+    ("Artistic", "Artistic License", ["1.0", "2.0"], ()),
+    ("BSL", "Boost Software License", ["1.0"], ()),
+    ("EPL", "Eclipse Public License", ["1.0", "2.0"], ()),
+    ("GFDL", "GNU Free Documentation License", ["1.1", "1.2", "1.3"], _DOCUMENTATION_HEADERS),
+    ("GPL", "GNU General Public License", ["1.0", "2.0", "3.0"], _GNU_HEADERS),
+    ("LGPL", "GNU Library General Public License", ["2.0"], _GNU_HEADERS),
+    ("LGPL", "GNU Lesser General Public License", ["2.0", "2.1", "3.0"], _GNU_HEADERS),
+    ("MPL", "Mozilla Public License", ["1.0", "1.1", "2.0"], _MOZILLA_HEADERS),
+)
+
+_STATEMENTS = ("Licensed under the", "Released under the", "Distributed under the", "under the terms of the")
+
+# Identifiers, and how a statement names them.
+_NAMES = (
+    ("MIT", "MIT License"),
+    ("ISC", "ISC License"),
+    ("GPL", "GNU General Public License"),
+    *((f"{short}-{v}", f"{name}, version {v}") for short, name, versions, _ in _FAMILIES for v in versions),
 )
 
 # Short and long names of the Creative Commons conditions.
@@ -67,23 +134,41 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
-TEMPLATES: tuple[tuple[str, str], ...] = (
+_WORDINGS = (
+    *_FULL_TEXTS.items(),
+    *_BSD_CLAUSES.items(),
+    *((spdx, _BSD_HOLDER + clauses + _BSD_DISCLAIMER) for spdx, clauses in _BSD_CLAUSES.items()),
     ("MIT", MIT_TEXT),
-    ("MIT", "Licensed under the MIT License"),
-    ("MIT", "Released under the MIT License"),
-    ("Apache-2.0", _APACHE_HEADER),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-2-Clause", _BSD_CONDITIONS),
-    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT),
     ("ISC", _ISC_GRANT),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("Zlib", _ZLIB_GRANT),
+    ("Apache-2.0", _APACHE_HEADER),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
-    ("GPL", "Licensed under the GNU General Public License"),
-    *((spdx, _GNU_HEADER.format(name=name, version=version)) for spdx, name, version in _GNU_LICENSES),
-    *((spdx, f"Licensed under the {name}, version {version}") for spdx, name, version in _GNU_LICENSES),
     ("CC0-1.0", "CC0 1.0 Universal"),
-    *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0") for short in _CREATIVE_COMMONS),
-    *((f"CC-{short}-4.0", f"Creative Commons {long} 4.0") for short, long in _CREATIVE_COMMONS.items()),
+    *((spdx, f"{statement} [[{name}]]") for spdx, name in _NAMES for statement in _STATEMENTS),
+    *(
+        (f"{short}-{version}", header.format(name=name, version=version))
+        for short, name, versions, headers in _FAMILIES
+        for version in versions
+        for header in headers
+    ),
+    *(
+        (f"CC-{short}-{version}", wording)
+        for short, long in _CREATIVE_COMMONS.items()
+        for version in _CREATIVE_COMMONS_VERSIONS
+        for wording in (f"Licensed under [[CC {short} {version}]]", f"[[Creative Commons {long} {version}]]")
+    ),
+)
+
+_SPDX_TAGS = (
+    "SPDX-License-[[Identifier: {}]]",
+    "SPDX-License-Identifier: <<others>> [[OR {}]]",
+    "SPDX-License-Identifier: <<others>> [[AND {}]]",
+)
+
+TEMPLATES: tuple[tuple[str, str], ...] = (
+    *_WORDINGS,
+    *((spdx, tag.format(spdx)) for spdx in (*dict(_WORDINGS), "0BSD", "MIT-0") for tag in _SPDX_TAGS),
     ("All-Rights-Reserved", "All rights reserved"),
 )
