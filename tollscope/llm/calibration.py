@@ -45,14 +45,20 @@ class LabelCounts(NamedTuple):
         *levels, rows, positives = np.array(sorted(counts), float).reshape(-1, len(scores) + 2).T
         return cls([level / STEPS for level in levels], rows, positives)
 
+    def where(self, chosen: np.ndarray) -> LabelCounts:
+        return LabelCounts([each[chosen] for each in self.scores], self.rows[chosen], self.positives[chosen])
+
+    def loss(self, log_odds: np.ndarray) -> float:
+        """The negative log of the labels' likelihood, given the odds for each combination."""
+        return self.rows @ np.logaddexp(0, log_odds) - self.positives @ log_odds
+
     def fit(self, scores: Sequence[np.ndarray], prior: Logistic) -> Logistic:
         """The likeliest curve over ``scores``, drawn gently towards ``prior``, which stands without rows."""
         design = np.column_stack([np.ones(len(self.rows)), *scores])
         centre = weights = np.array([prior.intercept, *prior.slopes], float)
 
         def loss(candidate: np.ndarray) -> float:
-            odds, distance = design @ candidate, candidate - centre
-            return self.rows @ np.logaddexp(0, odds) - self.positives @ odds + distance @ distance / 2
+            return self.loss(design @ candidate) + np.square(candidate - centre).sum() / 2
 
         for _ in range(50):
             chance = (1 + np.tanh(design @ weights / 2)) / 2

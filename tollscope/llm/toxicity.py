@@ -1,16 +1,24 @@
-"""Toxicity by compression: which of two zstandard dictionaries makes each window of a text shorter?
+"""Toxicity by compression: how much shorter is each window of a text under a toxic zstandard dictionary?
 
-A toxic text is mostly ordinary text, so dictionaries of what is merely frequent in each class differ
-only by noise. Each dictionary is therefore trained on the *stems*, or beginnings of words, that set its
-class apart. Where one holds a stem, the other holds its nearest miss, the stem without its last letter.
-A window without a stem then compresses to the same length under both, and a single byte of difference is
-evidence.
+A window is one word between two marks. A toxic text is mostly ordinary text, so dictionaries trained on whole
+texts differ only by noise. zstandard therefore trains each on selected excerpts of its class:
+
+- the toxic one on the *stems*, or beginnings of words, that set toxic texts apart;
+- the ordinary one on the stems that set ordinary texts apart, and on *near misses*: the parts of ordinary
+  words that a toxic stem has too. These cancel the savings of harmless words that merely look alike.
+
+How many bytes a window must save to count as toxic, and how many such windows make a text toxic, are
+calibrated on the labels.
 """
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache, partial
+from itertools import combinations
 
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -20,139 +28,149 @@ from tollscope.llm.calibration import LabelCounts, Logistic
 from tollscope.llm.corpus import binary_labels, doc_id, per_text, whole_text
 from tollscope.runtime import broadcast_if_small, checkpoint
 
-WINDOW_WORDS = 6
-WORD_START = b"<"
-GAP = b"\x01"
+log = logging.getLogger(__name__)
+
+DICTIONARY_BYTES = 64 << 10
+WORD_START = b"<<"
 # Keeps zstandard from storing a short window as it is, which would hide small savings.
-WINDOW_END = b" " + bytes(32)
+WINDOW_END = bytes(32)
 LEAST_MATCH = 6
 # In bytes. The compressor would overlook a shorter stem, so short words are padded with spaces.
 SHORTEST_STEM = LEAST_MATCH - len(WORD_START)
 LONGEST_STEM = 16
+# The trainer fills a dictionary with segments of this size. Between such gaps, an excerpt gets its own.
+SEGMENT_BYTES = 32
+GAP = b"\x01" * SEGMENT_BYTES
+SAMPLE_REPEATS = 8
 # A stem is this many times as frequent in its class, and the log of its likelihood ratio is this large.
 LEAST_LIFT = 6
 LEAST_EVIDENCE = 10
+# The savings, in bytes, from which a window may count as toxic.
+THRESHOLDS = range(1, 7)
 # Counted into every text, so that a single window does not condemn a very short one.
-NEUTRAL_WINDOWS = 12
+NEUTRAL_WINDOWS = 72
 # Ordinary words begin with a stem by chance, but seldom this often in one text.
 CONVINCING_WINDOWS = 3
-UNCALIBRATED = Logistic(-3.0, (2.0, 0.0, 0.0))
+UNCALIBRATED = Logistic(-3.0, (2.0, 0.0))
+REMEMBERED_WINDOWS = 1 << 18
 
 
 def toxicity_scores(
-    documents: DataFrame, labels: DataFrame, max_training_documents: int = 4000, max_stems: int = 2000
+    documents: DataFrame,
+    labels: DataFrame,
+    max_training_documents: int = 4000,
+    dictionary_bytes: int = DICTIONARY_BYTES,
 ) -> DataFrame:
-    """Per row: ``doc_id``, the chance ``score`` that its text is toxic, and the windows behind it.
+    """Per row: ``doc_id``, ``n_windows``, ``toxic_windows`` and the chance ``score`` that its text is toxic.
 
     ``labels`` has ``doc_id`` and ``toxic``. The dictionaries are trained on a repeatable sample of at most
-    ``max_training_documents`` of each class, and hold up to ``max_stems`` stems. How many windows make a
-    text toxic is calibrated on all labelled rows. A score depends on the text alone, so equal texts tie.
+    ``max_training_documents`` of each class; a warning says if ``dictionary_bytes`` is too little for one.
+    The thresholds are calibrated on all labelled rows. A score depends on the text alone, so equal texts tie.
     Null and empty texts get the score of a text without evidence, as all do if a class has no labels.
     Every window of a long text counts, other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(doc_id(), whole_text().alias("text"))
     known = checkpoint(binary_labels(labels, "toxic"))
-    dictionaries = train_dictionaries(texts, known, max_training_documents, max_stems)
-    counts = "n_windows long, toxic_windows long, ordinary_windows long"
-    compare = per_text(documents.sparkSession, dictionaries.compare_windows, counts)
+    dictionaries = train_dictionaries(texts, known, max_training_documents, dictionary_bytes)
+    compare = per_text(texts.sparkSession, dictionaries.compare_windows, "n_windows long, saving array<long>")
     windows = texts.select("doc_id", compare(F.array_join(_words(), " ")).alias("windows"))
-    signs = {side: _evidence(f"{side}_windows") for side in ("toxic", "ordinary")}
-    signs["recurring"] = F.least("toxic_windows", F.lit(CONVINCING_WINDOWS))
     compared = checkpoint(windows.select("doc_id", "windows.*"))
-    tally = LabelCounts.of(compared.withColumns(signs).join(known, "doc_id"), *signs)
-    curve = tally.fit(tally.scores, UNCALIBRATED)
-    return compared.withColumn("score", curve.probability(*signs.values()))
+    threshold, curve = _calibrated(compared.join(known, "doc_id"))
+    counted = compared.select("doc_id", "n_windows", F.col("saving")[threshold].alias("toxic_windows"))
+    return counted.withColumn("score", curve.probability(*_signs().values()))
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The stems of toxic and of ordinary text. One that ends in a space is a whole word."""
-
-    toxic: tuple[str, ...]
-    ordinary: tuple[str, ...]
-
-    def compare_windows(self, spaced_words: bytes) -> tuple[int, int, int]:
-        """All windows, those shorter under the toxic dictionary, and those shorter under the ordinary one."""
-        as_toxic, as_ordinary = self._compressors
-        words = [word.ljust(SHORTEST_STEM - 1) for word in spaced_words.split()]
-        join, savings = (b" " + WORD_START).join, []
-        for first in range(0, len(words), WINDOW_WORDS):
-            window = WORD_START + join(words[first : first + WINDOW_WORDS]) + WINDOW_END
-            if saving := len(as_ordinary(window)) - len(as_toxic(window)):
-                savings.append(saving)
-        toxic = sum(saving > 0 for saving in savings)
-        return -(-len(words) // WINDOW_WORDS), toxic, len(savings) - toxic
+    """Two zstandard dictionaries, as its trainer wrote them."""
+
+    toxic: bytes
+    ordinary: bytes
+
+    @classmethod
+    def trained_on(cls, toxic: Sequence[bytes], ordinary: Sequence[bytes], size: int) -> Dictionaries:
+        """From excerpts of windows, the most telling first."""
+        return cls(_trained("toxic", toxic, size), _trained("ordinary", ordinary, size))
+
+    def compare_windows(self, spaced_words: bytes) -> tuple[int, list[int]]:
+        """The number of windows, and how many of them save as much as each of the ``THRESHOLDS``."""
+        savings = Counter(map(self._saving, spaced_words.split()))
+        return savings.total(), [sum(n for saving, n in savings.items() if saving >= t) for t in THRESHOLDS]
 
     @cached_property
-    def _compressors(self):
-        every_stem = self.toxic + self.ordinary
-        # Both also get the bare stems, so that their letters inside a word favour neither.
-        unmarked = [stem.encode() for stem in every_stem]
-
-        def content(own: set[str]) -> bytes:
-            spelled = ((stem if stem in own else stem[:-1]).encode() for stem in every_stem)
-            aligned = [WORD_START + part.ljust(len(stem), GAP) for part, stem in zip(spelled, unmarked)]
-            return GAP.join([8 * GAP, *aligned, *unmarked, 8 * GAP])
-
-        contents = content(set(self.toxic)), content(set(self.ordinary))
-        parameters = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_LAZY2, min_match=LEAST_MATCH, search_log=8, write_dict_id=False
-        )
-        return [
-            zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
-            for dictionary in map(zstandard.ZstdCompressionDict, contents)
-        ]
-
-
-def train_dictionaries(
-    texts: DataFrame, labels: DataFrame, max_documents: int, max_stems: int
-) -> Dictionaries:
-    """Find the stems of both classes in up to ``max_documents`` texts for each ``label``.
-
-    A word counts once for each pair of neighbours that it has, so copies and repetition add nothing.
-    """
-    toxic, ordinary = (
-        labels.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-        for label in (1, 0)
+    def _saving(self) -> Callable[[bytes], int]:
+        as_toxic, as_ordinary = map(compressor, (self.toxic, self.ordinary))
+
+        @lru_cache(REMEMBERED_WINDOWS)
+        def saving(word: bytes) -> int:
+            window = _marked(word) + WINDOW_END
+            return len(as_ordinary(window)) - len(as_toxic(window))
+
+        return saving
+
+
+def compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
+    parameters = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_LAZY2, min_match=LEAST_MATCH, search_log=8, write_dict_id=False
     )
-    sample = texts.join(broadcast_if_small(toxic.union(ordinary)), "doc_id")
-    words = sample.select("label", _words().alias("words"))
-    neighbours = F.hash(F.get("words", F.col("at") - 1), F.get("words", F.col("at") + 1))
-    placed = words.select("*", F.posexplode_outer("words").alias("at", "word")).filter(F.col("at") >= 0)
-    uses = placed.select("label", "word", neighbours).distinct().groupBy("word")
-    counts = checkpoint(uses.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")))
+    trained = zstandard.ZstdCompressionDict(dictionary)
+    return zstandard.ZstdCompressor(dict_data=trained, compression_params=parameters).compress
+
+
+def train_dictionaries(texts: DataFrame, labels: DataFrame, max_documents: int, size: int) -> Dictionaries:
+    """Select the excerpts of both classes from up to ``max_documents`` texts per ``label``, and train."""
+    counts = checkpoint(_word_counts(texts, labels, max_documents))
     sums = F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")
     totals = counts.agg(*sums).first()
     if not (totals.toxic and totals.ordinary):
-        return Dictionaries((), ())
-    stems = _with_stems(counts).groupBy("stem").agg(*sums)
-    share = totals.toxic / (totals.toxic + totals.ordinary)
-    telling = checkpoint(
-        stems.withColumn("evidence", _log_likelihood_ratio(share)).filter(F.col("evidence") > LEAST_EVIDENCE)
-    )
+        return Dictionaries.trained_on([], [], size)
+    evidence = _log_likelihood_ratio(totals.toxic / (totals.toxic + totals.ordinary))
+    stems = _with_stems(counts).groupBy("stem").agg(*sums).withColumn("evidence", evidence)
+    telling = checkpoint(stems.filter(F.col("evidence") > LEAST_EVIDENCE))
     toxic_rate, ordinary_rate = F.col("toxic") / totals.toxic, F.col("ordinary") / totals.ordinary
-    return Dictionaries(
-        _strongest(telling.filter(toxic_rate > LEAST_LIFT * ordinary_rate), max_stems),
-        _strongest(telling.filter(ordinary_rate > LEAST_LIFT * toxic_rate), max_stems),
-    )
+    toxic = _strongest(telling.filter(toxic_rate > LEAST_LIFT * ordinary_rate), size)
+    ordinary = _strongest(telling.filter(ordinary_rate > LEAST_LIFT * toxic_rate), size)
+    return Dictionaries.trained_on(toxic, _near_misses(counts, toxic, size) + ordinary, size)
+
+
+def _trained(name: str, excerpts: Sequence[bytes], size: int) -> bytes:
+    # Some segments' worth goes to the dictionary's own tables.
+    room = size // SEGMENT_BYTES - 8
+    if len(excerpts) > room:
+        log.warning("The %s dictionary has room for only %d of %d excerpts", name, room, len(excerpts))
+    samples = [GAP + excerpt + GAP for excerpt in (WORD_START, *excerpts[:room])] * SAMPLE_REPEATS
+    return zstandard.train_dictionary(size, samples, k=SEGMENT_BYTES, d=8, split_point=1.0).as_bytes()
+
+
+def _marked(word: bytes) -> bytes:
+    return WORD_START + (word + b" ").ljust(SHORTEST_STEM)
 
 
 def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def _word_counts(texts: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
+    """A word counts once for each pair of neighbours that it has, so copies and repetition add nothing."""
+    toxic, ordinary = (
+        labels.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+        for label in (1, 0)
+    )
+    sample = texts.join(broadcast_if_small(toxic.union(ordinary)), "doc_id")
+    words = sample.select("label", _words().alias("words"))
+    neighbours = F.hash(F.get("words", F.col("at") - 1), F.get("words", F.col("at") + 1))
+    placed = words.select("*", F.posexplode_outer("words").alias("at", "word")).filter(F.col("at") >= 0)
+    uses = placed.select("label", "word", neighbours).distinct().groupBy("word")
+    return uses.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
+
+
 def _with_stems(words: DataFrame) -> DataFrame:
     """A row for each beginning of each padded ``word`` that is long enough for the compressor to see."""
     spaces = F.repeat(F.lit(" "), F.greatest(SHORTEST_STEM - F.octet_length("word"), F.lit(1)))
     padded = words.withColumn("word", F.concat("word", spaces))
     lengths = F.sequence(F.lit(1), F.least(F.length("word"), F.lit(LONGEST_STEM)))
     stems = padded.withColumn("length", F.explode(lengths)).withColumn("stem", F.left("word", "length"))
-    return stems.filter(F.octet_length("stem") >= SHORTEST_STEM)
-
-
-def _evidence(windows: str) -> Column:
-    """The percentage of such windows, on a scale that flattens as it grows."""
-    return F.asinh(100 * F.col(windows) / (F.col("n_windows") + NEUTRAL_WINDOWS))
+    return stems.filter(F.octet_length("stem").between(SHORTEST_STEM, LONGEST_STEM))
 
 
 def _log_likelihood_ratio(toxic_share: float) -> Column:
@@ -164,14 +182,54 @@ def _log_likelihood_ratio(toxic_share: float) -> Column:
     return term(F.col("toxic"), toxic_share) + term(F.col("ordinary"), 1 - toxic_share)
 
 
-def _strongest(stems: DataFrame, most: int) -> tuple[str, ...]:
-    """Of stems that begin with one another, only the one with most evidence, or else the longer."""
-    ranked = stems.orderBy(F.desc("evidence"), F.desc("stem")).select("stem").take(most * LONGEST_STEM)
+def _strongest(stems: DataFrame, size: int) -> list[bytes]:
+    """Of stems that begin with one another, only the one with most evidence, or else the longer.
+
+    One is fetched for every byte of a dictionary of this ``size``, which is more than can ever fit.
+    """
     chosen: dict[str, None] = {}
     covered: set[str] = set()
-    for (stem,) in ranked:
+    for (stem,) in stems.orderBy(F.desc("evidence"), F.desc("stem")).select("stem").take(size):
         beginnings = [stem[:length] for length in range(1, len(stem))]
         if stem not in covered and chosen.keys().isdisjoint(beginnings):
             chosen[stem] = None
             covered.update(beginnings)
-    return tuple(chosen)[:most]
+    return [WORD_START + stem.encode() for stem in chosen]
+
+
+def _near_misses(counts: DataFrame, stems: list[bytes], size: int) -> list[bytes]:
+    """What ordinary words share with the toxic ``stems``, short of a whole one; the most frequent first."""
+    parts = {stem[start:end] for stem in stems for start, end in combinations(range(len(stem) + 1), 2)}
+    shared = per_text(counts.sparkSession, partial(_longest_part, parts), "binary")(F.col("word"))
+    uses = counts.filter(F.col("ordinary") > 0).select(shared.alias("part"), "ordinary").groupBy("part").sum()
+    ranked = uses.orderBy(F.desc("sum(ordinary)"), "part").take(size)
+    no_misses = {b"", *stems}
+    return [part for part, _ in ranked if part not in no_misses]
+
+
+def _longest_part(parts: set[bytes], word: bytes) -> bytes:
+    window, longest = _marked(word), b""
+    for start in range(len(window)):
+        for end in range(start + max(LEAST_MATCH, len(longest) + 1), len(window) + 1):
+            if window[start:end] not in parts:
+                break
+            longest = window[start:end]
+    return longest
+
+
+def _signs() -> dict[str, Column]:
+    """The percentage of toxic windows, on a scale that flattens as it grows, and whether they recur."""
+    share = F.asinh(100 * F.col("toxic_windows") / (F.col("n_windows") + NEUTRAL_WINDOWS))
+    return {"share": share, "recurring": F.least("toxic_windows", F.lit(CONVINCING_WINDOWS))}
+
+
+def _calibrated(labelled: DataFrame) -> tuple[int, Logistic]:
+    """The place of the threshold under which the labels are likeliest, and its curve over the signs."""
+    by_threshold = labelled.select("*", F.posexplode("saving").alias("threshold", "toxic_windows"))
+    tally = LabelCounts.of(by_threshold.withColumns(_signs()), "threshold", *_signs())
+    trials = []
+    for place in range(len(THRESHOLDS)):
+        own = tally.where(tally.scores[0] == place)
+        curve = own.fit(own.scores[1:], UNCALIBRATED)
+        trials.append((own.loss(curve.log_odds(*own.scores[1:])), place, curve))
+    return min(trials)[1:]
