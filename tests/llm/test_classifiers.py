@@ -1,8 +1,10 @@
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tests.llm.support import corpus, labels_table, odd_rows, prose, with_clashing_columns
@@ -11,7 +13,7 @@ from tollscope.llm import queries
 from tollscope.llm.calibration import LabelCounts, Logistic
 from tollscope.llm.corpus import binary_labels, read_table
 from tollscope.llm.cotraining import CONTENT, METADATA, co_train, quality_scores
-from tollscope.llm.toxicity import Dictionaries, toxicity_scores
+from tollscope.llm.toxicity import THRESHOLDS, Dictionaries, toxicity_scores
 from tollscope.runtime import small_table
 
 
@@ -51,6 +53,18 @@ def test_one_view_teaches_the_other_a_fault_that_no_label_shows(spark):
     assert (alone.pseudo_labels, taught.pseudo_labels) == (0, 20)
 
 
+def test_each_view_is_blind_to_what_the_other_sees(spark):
+    # Junk made up for this test.
+    documents = [(n, prose(n, 80) if n % 2 else " | ".join(prose(n, 80).split())) for n in range(60)]
+    text = documents[1][1]
+    relaid, respelled = " ".join(text.split()), re.sub("[a-z ]", "#", text)
+    table = corpus(spark, [*documents, (100, relaid), (101, respelled)])
+    labels = labels_table(spark, [(n, n % 2) for n in range(60)], "quality")
+    scored = {row.doc_id: row for row in quality_scores(table, labels, rounds=0).collect()}
+    assert scored[100].content_score == scored[1].content_score != scored[101].content_score
+    assert scored[101].metadata_score == scored[1].metadata_score != scored[100].metadata_score
+
+
 def test_quality_is_predicted_on_held_out_documents(spark):
     verdicts = held_out_verdicts(
         spark, queries.quality_classifier(spark, data_dir("sf0.01")), "quality", "kept"
@@ -64,12 +78,25 @@ def test_toxicity_is_predicted_on_held_out_documents(spark):
     assert f1_of(held_out_verdicts(spark, result, "toxic", "predicted"), 1) >= 0.8
 
 
-def test_only_windows_with_a_stem_compress_differently():
-    dictionaries = Dictionaries(toxic=("grumbl", "wretch "), ordinary=("kindly ",))
-    assert dictionaries.compare_windows(" ".join(prose(1, 900).split()).encode()) == (150, 0, 0)
-    assert dictionaries.compare_windows(b"one two grumbles four five six seven eight ask kindly") == (2, 1, 1)
-    assert dictionaries.compare_windows(b"a grumpy and wretched mumbler") == (1, 0, 0)
-    assert dictionaries.compare_windows(b"") == (0, 0, 0)
+def test_only_windows_with_a_stem_are_shorter_under_the_toxic_dictionary():
+    near_misses = [b"<<grum", b"<<wretch"]
+    dictionaries = Dictionaries.trained_on([b"<<grumbl", b"<<wretch "], [*near_misses, b"<<kindly "], 4096)
+
+    def windows(text):
+        total, saving = dictionaries.compare_windows(text)
+        return total, saving[THRESHOLDS.index(1)]
+
+    assert zstandard.ZstdCompressionDict(dictionaries.toxic).dict_id() != 0
+    assert windows(prose(1, 900).encode()) == (900, 0)
+    assert windows(b"one two grumbles four wretch six seven eight ask kindly") == (10, 2)
+    assert windows(b"a grumpy and wretched mumbler") == (5, 0)
+    assert windows(b"") == (0, 0)
+
+
+def test_a_dictionary_keeps_to_its_size_and_says_what_it_leaves_out(caplog):
+    excerpts = [b"<<" + random.Random(seed).randbytes(8) for seed in range(100)]
+    assert len(Dictionaries.trained_on(excerpts, [], 1024).toxic) <= 1024
+    assert "The toxic dictionary has room for only 24 of 100 excerpts" in caplog.text
 
 
 def test_short_insults_and_those_with_a_short_common_beginning_are_caught(spark):

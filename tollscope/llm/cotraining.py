@@ -1,16 +1,18 @@
 """A quality classifier from few labels, by co-training (Blum and Mitchell, 1998).
 
-One classifier sees what a text says: its words and characters. The other sees the page's metadata: its
-source, language, size and layout. In every round, each labels all unlabelled documents that it is sure
-about, and the other learns from them. Both are linear discriminants, which need only sums over the rows:
-a round is one pass over stored features, and no row is sampled or collected.
+One classifier sees what a text says: its sequence of words, and nothing of how they are laid out. The other
+sees the page's metadata: its source, its language and the lengths of its lines, and none of their
+characters. In every round, each in turn labels the unlabelled documents that it is sure about, and the other
+learns from them. A fault may show in one view only, so neither vouches for a document that the other doubts.
+Both are linear discriminants, which need only sums over the rows: a turn is one pass over stored features,
+and no row is sampled or collected.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -26,15 +28,20 @@ from tollscope.llm.corpus import binary_labels, doc_id, per_text, whole_text
 from tollscope.runtime import checkpoint
 
 WORD_SLOTS = 64
+# Counted into every text, so that one capital or full stop does not make a very short one look like junk.
+NEUTRAL_BYTES = 100
 SOURCE_SLOTS = 32
 LANGUAGE_SLOTS = 8
 PUNCTUATION = np.frombuffer(string.punctuation.encode(), np.uint8)
-SENTENCE_ENDS = (b".", b"!", b"?", b'"')
-CONTENT = slice(0, 7 + len(PUNCTUATION) + WORD_SLOTS)
-METADATA = slice(CONTENT.stop, CONTENT.stop + 10 + SOURCE_SLOTS + LANGUAGE_SLOTS)
+# In bytes: a line under the first length is short, and one from the last on is very long.
+LINE_LENGTHS = (40, 160, 640, 1280)
+CONTENT = slice(0, 8 + len(PUNCTUATION) + WORD_SLOTS)
+METADATA = slice(CONTENT.stop, CONTENT.stop + 7 + len(LINE_LENGTHS) + SOURCE_SLOTS + LANGUAGE_SLOTS)
 VIEWS = (CONTENT, METADATA)
 # Added to the variance of every feature; they all lie between 0 and about 1.
 SHRINKAGE = 1e-3
+# What marks a source or a language. Being small, it is shrunk hard, and few labels cannot condemn a source.
+ORIGIN_MARK = 0.03
 # One labelled document in so many is set aside for calibration.
 CALIBRATION_FOLDS = 3
 
@@ -86,11 +93,13 @@ class Discriminant(NamedTuple):
 def co_train(rows: DataFrame, rounds: int, confidence: float) -> list[Discriminant]:
     """The classifiers of both views, from rows with ``features`` and a ``label`` that may be null."""
     sure = math.log(confidence / (1 - confidence))
-    given = _summed_moments(rows.filter(F.col("label").isNotNull()), None, sure)
+    labelled, unlabelled = rows.filter(F.col("label").isNotNull()), rows.filter(F.col("label").isNull())
+    given = [_summed_moments(labelled, view, _given_labels) for view in VIEWS]
     models = [_discriminant(moments, np.zeros_like(moments)) for moments in given]
-    for _ in range(rounds):
-        taught = _summed_moments(rows.filter(F.col("label").isNull()), models, sure)
-        models = [_discriminant(*moments) for moments in zip(given, taught)]
+    # The content view knows more, so it teaches first.
+    for student in [1, 0] * rounds:
+        taught = _summed_moments(unlabelled, VIEWS[student], partial(_pseudo_labels, models, student, sure))
+        models[student] = _discriminant(given[student], taught)
     return models
 
 
@@ -99,13 +108,16 @@ def _or_empty(documents: DataFrame, column: str) -> Column:
 
 
 def _features(text: bytes, source: bytes, language: bytes) -> bytes:
-    byte_shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(len(text), 1)
-    views = [*_content_view(text, byte_shares), *_metadata_view(text, byte_shares, source, language)]
-    return np.sqrt(np.concatenate(views)).astype(np.float16).tobytes()
+    line_lengths = np.array([len(line) for line in text.split(b"\n")])
+    views = content_view(text.split()), metadata_view(line_lengths, source, language)
+    return np.concatenate(views).astype(np.float16).tobytes()
 
 
-def _content_view(text: bytes, byte_shares: np.ndarray) -> list:
-    words = hash_each(text.lower().split())
+def content_view(spelled: list[bytes]) -> np.ndarray:
+    """How varied the words are, which signs they hold, and how they spread over some slots."""
+    spaced = b" ".join(spelled)
+    byte_shares = np.bincount(np.frombuffer(spaced, np.uint8), minlength=256) / (len(spaced) + NEUTRAL_BYTES)
+    words = hash_each(spaced.lower().split())
     total = max(len(words), 1)
     uses = np.diff(run_starts(np.sort(words)), append=len(words))
     phrases = np.sort(shingle_hashes(words, 3))
@@ -115,33 +127,30 @@ def _content_view(text: bytes, byte_shares: np.ndarray) -> list:
         uses.max(initial=0) / total,
         np.count_nonzero(words[1:] == words[:-1]) / total,
         np.count_nonzero(phrases[1:] == phrases[:-1]) / total,
-        len(words) / max(len(text), 1),
+        byte_shares[ord(" ")],
         byte_shares[ord("0") : ord("9") + 1].sum(),
+        byte_shares[ord("A") : ord("Z") + 1].sum(),
     ]
     slots = np.bincount((words % WORD_SLOTS).astype(np.intp), minlength=WORD_SLOTS)
-    return [wording, byte_shares[PUNCTUATION], slots / total]
-
-
-def _metadata_view(text: bytes, byte_shares: np.ndarray, source: bytes, language: bytes) -> list:
-    lines = text.splitlines() or [b""]
-    distinct = set(lines)
-    size = max(len(text), 1)
-    layout = [
-        math.log1p(len(text)) / 10,
-        math.log1p(len(lines)) / 10,
-        math.log1p(size / len(lines)) / 10,
-        max(map(len, lines)) / size,
-        1 - len(distinct) / len(lines),
-        (sum(map(len, lines)) - sum(map(len, distinct))) / size,
-        sum(len(line) for line in lines if not line.endswith(SENTENCE_ENDS)) / size,
-        sum(len(line) for line in lines if line[:1].islower()) / size,
-        byte_shares[ord("A") : ord("Z") + 1].sum(),
-        byte_shares[PUNCTUATION].sum(),
+    return np.sqrt(np.concatenate([wording, byte_shares[PUNCTUATION], slots / total]))
+
+
+def metadata_view(line_lengths: np.ndarray, source: bytes, language: bytes) -> np.ndarray:
+    """The size and outline of a page, and where it comes from."""
+    lines, size, distinct = len(line_lengths), max(line_lengths.sum(), 1), np.unique(line_lengths)
+    outline = [
+        math.log1p(size) / 10,
+        math.log1p(lines) / 10,
+        math.log1p(size / lines) / 10,
+        distinct[-1] / size,
+        1 - len(distinct) / lines,
+        (line_lengths.sum() - distinct.sum()) / size,
     ]
+    by_length = np.bincount(np.digitize(line_lengths, LINE_LENGTHS), line_lengths, len(LINE_LENGTHS) + 1)
     origin = np.zeros(SOURCE_SLOTS + LANGUAGE_SLOTS)
-    origin[xxh3_64_intdigest(source) % SOURCE_SLOTS] = 1
-    origin[SOURCE_SLOTS + xxh3_64_intdigest(language) % LANGUAGE_SLOTS] = 1
-    return [layout, origin]
+    origin[xxh3_64_intdigest(source) % SOURCE_SLOTS] = ORIGIN_MARK
+    origin[SOURCE_SLOTS + xxh3_64_intdigest(language) % LANGUAGE_SLOTS] = ORIGIN_MARK
+    return np.concatenate([np.sqrt(outline), np.sqrt(by_length / size), origin])
 
 
 def _matrix(encoded: pa.Array) -> np.ndarray:
@@ -153,35 +162,33 @@ def _log_odds(models: list[Discriminant], features: np.ndarray) -> list[np.ndarr
     return [(view * model.weights).sum(axis=1) + model.bias for model, view in zip(models, views)]
 
 
-def _no_moments() -> list[np.ndarray]:
-    return [np.zeros((view.stop - view.start + 2,) * 2) for view in VIEWS]
+def _given_labels(batch: pa.RecordBatch, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return batch["label"].to_numpy() == 0, batch["label"].to_numpy() == 1
+
 
+def _pseudo_labels(
+    models: list[Discriminant], student: int, sure: float, batch: pa.RecordBatch, features: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    odds = _log_odds(models, features)
+    return odds[1 - student] < -sure, (odds[1 - student] > sure) & (odds[student] > 0)
 
-def _partition_moments(
-    teachers: list[Discriminant] | None, sure: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Per view, the sums of products of (is bad, is good, features), by given or by the other's labels."""
-    moments = _no_moments()
-    for batch in batches:
-        features = _matrix(batch["features"])
-        if teachers:
-            classes = [(odds < -sure, odds > sure) for odds in reversed(_log_odds(teachers, features))]
-        else:
-            classes = [(batch["label"].to_numpy() == 0, batch["label"].to_numpy() == 1)] * len(VIEWS)
-        for total, view, (bad, good) in zip(moments, VIEWS, classes):
+
+def _summed_moments(rows: DataFrame, view: slice, bad_and_good: Callable[..., tuple]) -> np.ndarray:
+    """The sums of products of (is bad, is good, the view's features), over the rows that are either."""
+    size = view.stop - view.start + 2
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moments = np.zeros((size, size))
+        for batch in batches:
+            features = _matrix(batch["features"])
+            bad, good = bad_and_good(batch, features)
             examples = np.column_stack([bad, good, features[:, view]])[bad | good]
-            total += examples.T @ examples
-    yield pa.record_batch({"moments": [np.concatenate(moments, axis=None)]})
-
-
-def _summed_moments(rows: DataFrame, teachers: list[Discriminant] | None, sure: float) -> list[np.ndarray]:
-    per_task = rows.mapInArrow(partial(_partition_moments, teachers, sure), "moments array<double>")
-    cells = per_task.select(F.posexplode("moments")).groupBy("pos").agg(F.sum("col").alias("total"))
-    totals = cells.toArrow().sort_by("pos")["total"].to_numpy()
-    content, metadata = _no_moments()
-    if len(totals):
-        content.flat, metadata.flat = np.split(totals, [content.size])
-    return [content, metadata]
+            moments += examples.T @ examples
+        yield pa.record_batch({"moments": [moments.ravel()]})
+
+    cells = rows.mapInArrow(of_partition, "moments array<double>").select(F.posexplode("moments"))
+    totals = cells.groupBy("pos").agg(F.sum("col").alias("total")).toArrow().sort_by("pos")["total"]
+    return totals.to_numpy().reshape(size, size) if len(totals) else np.zeros((size, size))
 
 
 def _discriminant(given: np.ndarray, taught: np.ndarray) -> Discriminant:
