@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tests.support import (
 )
 from tollscope import cli
 from tollscope.schemas import TRIP, WEATHER_REPLY, ZONE
+from tollscope.sources.storage import StoragePath
 from tollscope.streaming.cleaning import CleanAndAudit, DistinctTrips, GhostBursts
 from tollscope.streaming.feeds import reply_feed
 from tollscope.streaming.intake import TripIntake, follow_landing
@@ -128,6 +130,26 @@ def test_repeats_are_dropped_however_late_they_come(site):
     assert site.run(DistinctTrips).result().count() == len(records) + 1
 
 
+def test_a_month_keeps_few_folders_over_many_batches_and_stops(spark, site, monkeypatch):
+    job, folders = DistinctTrips(spark, str(site.job)), []
+
+    def batch(number):
+        """One new record, and repeats of an old and of the latest one."""
+        tips = number, number // 3, max(number - 1, 0)
+        return table(spark, [trip(tip_amount=tip) for tip in tips], TRIP)
+
+    for number in range(18):
+        if number == 15:
+            with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+                stopped.setattr(StoragePath, "create_atomically", Mock(side_effect=InterruptedError))
+                job.apply(batch(number), number)
+            job = DistinctTrips(spark, str(site.job))
+        job.apply(batch(number), number)
+        folders.append(len(job.table.manifest().partitions["2025-03-01"]))
+    assert folders == [1, 2, 3, 1, 2, 3, 4, 2, 3, 4, 5, 3, 4, 5, 6, 1, 2, 3]
+    assert rows(job.result(), "tip_amount") == [(tip,) for tip in range(18)]
+
+
 def test_a_late_ghost_joins_two_bursts_across_the_turn_of_a_month(site):
     start = datetime(2025, 1, 31, 23, 20)
 

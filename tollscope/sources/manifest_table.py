@@ -15,7 +15,9 @@ Readers see a load whole or not at all. One job at a time may write to a table.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from itertools import count
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,9 @@ from tollscope.sources.storage import StoragePath
 
 LOAD = "load"
 LATEST = "latest"
+# The note that gives the tier of each appended folder above tier 0, by partition and load.
+TIERS = "tiers"
+FOLDERS_PER_TIER = 4
 
 
 class Manifest(NamedTuple):
@@ -37,6 +42,22 @@ class Manifest(NamedTuple):
     notes: dict[str, Any]
 
 
+class _TierPlan(NamedTuple):
+    """The tier of a partition's next folder, the loads that it takes in, and the tiers of the others."""
+
+    tier: int
+    absorbed: list[int]
+    staying: dict[int, int]
+
+    @classmethod
+    def of(cls, loads: list[int], noted: Mapping[str, int]) -> _TierPlan:
+        tiers = {load: noted.get(str(load), 0) for load in loads}
+        folders = Counter(tiers.values())
+        tier = next(tier for tier in count() if folders[tier] + 1 < FOLDERS_PER_TIER)
+        staying = {load: own for load, own in tiers.items() if own >= tier}
+        return cls(tier, [load for load in loads if load not in staying], staying)
+
+
 def partition_name(*values: object) -> str:
     return "/".join(map(str, values))
 
@@ -58,17 +79,8 @@ class ManifestTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the named partitions, or of all. No other folder is even listed."""
-        live = [
-            (load, name)
-            for name, loads in self.manifest().partitions.items()
-            if partitions is None or name in partitions
-            for load in loads
-        ]
-        if not live:
-            return small_table(self.spark, [], self.columns)
-        folders = sorted(str(self._folder(load, name)) for load, name in live)
-        reader = self.spark.read.schema(ddl(self.columns | {LOAD: "int"})).option("basePath", str(self.path))
-        return reader.parquet(*folders).select(*self.columns)
+        live = self.manifest().partitions
+        return self._read({name: live[name] for name in live if partitions is None or name in partitions})
 
     def stage(self, rows: DataFrame) -> int:
         """Write ``rows`` where no reader looks yet, and return the number of this load."""
@@ -87,15 +99,34 @@ class ManifestTable:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Make a staged load current for the named partitions, and record ``notes`` in the same step."""
-        version, current = self._current()
-        if load <= current.load:
-            raise RuntimeError(f"Another job wrote to {self.path} after load {load} was staged")
-        filled = {name for _, name in self._stored(load)}
-        partitions = current.partitions | {name: [load] if name in filled else [] for name in replaces}
-        partitions |= {name: [*partitions.get(name, []), load] for name in filled.intersection(extends)}
-        manifest = Manifest(load, partitions, current.notes | dict(notes or {}))
-        self._manifest_file(version + 1).create_atomically(json.dumps(manifest._asdict()))
-        (self._manifests / LATEST).publish(str(version + 1))
+        live, filled = self.manifest().partitions, {name for _, name in self._stored(load)}
+        changed = {name: [load] if name in filled else [] for name in replaces}
+        changed |= {name: [*live.get(name, []), load] for name in filled.intersection(extends)}
+        self._record(load, changed, notes or {})
+
+    def append(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        sort_by: Sequence[str] = (),
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Add ``rows``, which lie in the named partitions, and keep the folders of those partitions few.
+
+        A new folder is of tier 0. If it would fill its tier, it takes in that tier's folders and moves up,
+        like a carry in addition. After n appends, a partition has at most ``FOLDERS_PER_TIER - 1`` folders
+        for each digit of n, and a row has been rewritten once per tier. It takes one write and one manifest.
+        """
+        _, live, remembered = self.manifest()
+        tiers = remembered.get(TIERS, {})
+        plans = {name: _TierPlan.of(live.get(name, []), tiers.get(name, {})) for name in partitions}
+        absorbed = self._read({name: plan.absorbed for name, plan in plans.items()})
+        merged = rows.select(*self.columns).union(absorbed).hint("rebalance", *self.partition_by)
+        load = self.stage(merged.sortWithinPartitions(*self.partition_by, *sort_by))
+        layouts = {name: plans[name].staying | {load: plans[name].tier} for _, name in self._stored(load)}
+        tiers |= {name: {n: tier for n, tier in layout.items() if tier} for name, layout in layouts.items()}
+        changed = {name: list(layout) for name, layout in layouts.items()}
+        self._record(load, changed, {TIERS: tiers, **(notes or {})})
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         names = rows.select(*self.partition_by).distinct().select(F.concat_ws("/", *self.partition_by))
@@ -127,6 +158,21 @@ class ManifestTable:
             if load <= manifest.load and load not in manifest.partitions.get(name, ())
         ]
 
+    def _read(self, loads: Mapping[str, list[int]]) -> DataFrame:
+        folders = sorted(str(self._folder(load, name)) for name in loads for load in loads[name])
+        if not folders:
+            return small_table(self.spark, [], self.columns)
+        reader = self.spark.read.schema(ddl(self.columns | {LOAD: "int"})).option("basePath", str(self.path))
+        return reader.parquet(*folders).select(*self.columns)
+
+    def _record(self, load: int, changed: dict[str, list[int]], notes: Mapping[str, Any]) -> None:
+        version, current = self._current()
+        if load <= current.load:
+            raise RuntimeError(f"Another job wrote to {self.path} after load {load} was staged")
+        manifest = Manifest(load, current.partitions | changed, current.notes | dict(notes))
+        self._manifest_file(version + 1).create_atomically(json.dumps(manifest._asdict()))
+        (self._manifests / LATEST).publish(str(version + 1))
+
     def _current(self) -> tuple[int, Manifest]:
         """The latest manifest and its number. Manifests are listed only if none is noted as the latest."""
         if (noted := self._manifests / LATEST).exists():

@@ -49,7 +49,8 @@ class DistinctTrips(StreamJob):
 
     The table is its own memory; a state store would have to hold every trip a second time. Copies share
     their pickup day. The table is partitioned by month and sorted by day, so a batch reads back, of each
-    month that it has trips for, only the span of their days.
+    month that it has trips for, only the span of their days. Each batch also merges small folders of these
+    months into its own, so a month has some twenty folders at most, even with a batch every minute.
     """
 
     @cached_property
@@ -68,9 +69,7 @@ class DistinctTrips(StreamJob):
         records = checkpoint(batch.distinct().withColumns(filing))
         spans = records.groupBy("month").agg(F.min("day"), F.max("day")).collect()
         days = {month: f"day BETWEEN {first} AND {last}" for month, first, last in spans}
-        new = self._unseen(records, days).hint("rebalance", "month")
-        load = self.table.stage(new.sortWithinPartitions("month", "day"))
-        self.table.commit(load, extends=days, notes={LAST_BATCH: batch_id})
+        self.table.append(self._unseen(records, days), days, sort_by=["day"], notes={LAST_BATCH: batch_id})
 
     def _unseen(self, records: DataFrame, days: dict[str, str]) -> DataFrame:
         months = self.table.manifest().partitions.keys() & days.keys()
