@@ -9,6 +9,7 @@ from tests.support import rows, table, trip, without, write_raw_trips
 from tollscope.operators.unify import MissingColumnsError
 from tollscope.runtime import small_table
 from tollscope.schemas import SHAPE, SURCHARGE, TRIP, WEATHER, ZONE
+from tollscope.sources import manifest_table
 from tollscope.sources.geojson import read_features, write_features
 from tollscope.sources.manifest_table import ManifestTable
 from tollscope.sources.results import ResultFile, ResultFolder
@@ -219,3 +220,21 @@ def test_compacting_keeps_the_rows_and_the_notes(spark, tmp_path):
     stored.compact()
     assert stored.manifest() == (4, {"2024": [1], "2025": [4]}, {"batch": 3})
     assert rows(stored.read()) == [(7, 2024), (7, 2025), (7, 2025)]
+
+
+def test_appended_folders_merge_like_carries_and_spare_other_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(manifest_table, "FOLDERS_PER_TIER", 2)
+    stored, layouts = ManifestTable(spark, str(tmp_path), {"value": "int", "year": "int"}, ["year"]), []
+    stored.append(small_table(spark, [(0, 2024)], stored.columns), ["2024", "2026"])
+    for load in range(2, 9):
+        stored.append(small_table(spark, [(load, 2025)], stored.columns), ["2025"])
+        layouts.append(stored.manifest().partitions["2025"])
+    assert layouts == [[2], [3], [3, 4], [5], [5, 6], [5, 7], [5, 7, 8]]
+    assert stored.manifest().partitions == {"2024": [1], "2025": [5, 7, 8]}
+    assert rows(stored.read()) == [(0, 2024), *((load, 2025) for load in range(2, 9))]
+
+
+def test_a_first_line_is_read_to_its_end(spark, tmp_path):
+    for line, rest in (("é," * 5000, "\r\nsecond"), ("only", ""), ("", "")):
+        (tmp_path / "table.csv").write_bytes((line + rest).encode())
+        assert StoragePath(spark, tmp_path / "table.csv").first_line() == line

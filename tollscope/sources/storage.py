@@ -18,7 +18,7 @@ Item = TypeVar("Item")
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
-LONGEST_FIRST_LINE = 4096
+READ_BYTES = 4096
 
 # The error conditions that blame an input file rather than the cluster.
 BAD_FILE_CONDITIONS = (
@@ -108,7 +108,13 @@ class StoragePath:
         return self._read(lambda stream: stream.readAllBytes()).decode()
 
     def first_line(self) -> str:
-        start = self._read(lambda stream: stream.readNBytes(LONGEST_FIRST_LINE))
+        def past_a_line_end(stream) -> bytes:
+            parts = [stream.readNBytes(READ_BYTES)]
+            while parts[-1] and b"\n" not in parts[-1]:
+                parts.append(stream.readNBytes(READ_BYTES))
+            return b"".join(parts)
+
+        start = self._read(past_a_line_end)
         return start.decode("utf-8-sig", errors="replace").partition("\n")[0].rstrip("\r")
 
     def write_text(self, text: str) -> None:
