@@ -153,6 +153,16 @@ def test_single_file_cleaner_needs_the_rule_columns_but_no_vendor(spark, tmp_pat
         clean("unmeasured", without(TRIP, "trip_distance"))
 
 
+@pytest.mark.parametrize(("clean", "ghosts"), [(3, 1), (2, 0), (0, 0)])
+def test_single_file_cleaner_counts_while_it_writes(spark, tmp_path, clean, ghosts):
+    write_parquet(tmp_path / "in.parquet", [trip()] * clean + [GHOST] * ghosts, TRIP)
+    report = clean_file(spark, str(tmp_path / "in.parquet"), str(tmp_path / "out"), "green", date(2025, 1, 9))
+    for written in tmp_path.glob("out/*/output=clean/*/*/*.parquet"):
+        written.write_bytes(b"deliberately corrupted for this test")
+    counts = rows(report, "clean_trips", "ghost_trips", "stationary", "top_vendors")
+    assert counts == [(clean, ghosts, ghosts, (1,) * ghosts)]
+
+
 def test_deliveries_keep_their_exact_time_and_rank_five_vendors(spark, tmp_path):
     issued_at = datetime(2025, 3, 9, 2, 30, 0, 1500)
     vendors = (None, None, 7, 7, 1, 2, 3, 4, 5, 6)

@@ -58,11 +58,20 @@ def ghost_statistics(flagged: DataFrame) -> DataFrame:
     return for_every_fleet(_count_ghosts(flagged, ["taxi_type"])).select("taxi_type", *_statistics())
 
 
-def cleaning_report(flagged: DataFrame, by: Sequence[str], vendors: int = SUSPICIOUS_VENDORS) -> DataFrame:
-    """The ghost statistics of each group, with ``top_vendors``: those with the most ghosts, worst first."""
-    per_vendor = _count_ghosts(flagged, [*by, "vendor_id"])
-    totals = totals_with_leaders(per_vendor, by, "vendor_id", "ghost_trips", vendors, F.col("vendor_id"))
-    return totals.select(*by, *_statistics(), F.col("leaders").alias("top_vendors"))
+def ghost_counts() -> list[Column]:
+    """Aggregates over flagged trips: how many there are, are ghosts, and break each rule."""
+    rules = (F.count_if(flag).alias(rule) for rule, flag in RULES.items())
+    return [F.count("*").alias("total_trips"), F.count_if("is_ghost_trip").alias("ghost_trips"), *rules]
+
+
+def cleaning_report(
+    counts: DataFrame, ghosts: DataFrame, by: Sequence[str], vendors: int = SUSPICIOUS_VENDORS
+) -> DataFrame:
+    """Statistics from each group's :func:`ghost_counts`, and its ``top_vendors`` by their ``ghosts``."""
+    per_vendor = ghosts.groupBy(*by, "vendor_id").count()
+    leaders = totals_with_leaders(per_vendor, by, "vendor_id", "count", vendors, F.col("vendor_id"))
+    top_vendors = F.coalesce("leaders", F.array()).alias("top_vendors")
+    return counts.join(leaders, list(by), "left").select(*by, *_statistics(), top_vendors)
 
 
 def vendors_with_most_ghosts(flagged: DataFrame, k: int = SUSPICIOUS_VENDORS) -> DataFrame:
@@ -127,11 +136,7 @@ def findings_by_basis(flagged: DataFrame, toll_zone: ZoneSet) -> DataFrame:
 
 
 def _count_ghosts(flagged: DataFrame, by: Sequence[str]) -> DataFrame:
-    return flagged.groupBy(*by).agg(
-        F.count("*").alias("total_trips"),
-        F.count_if("is_ghost_trip").alias("ghost_trips"),
-        *(F.count_if(flag).alias(rule) for rule, flag in RULES.items()),
-    )
+    return flagged.groupBy(*by).agg(*ghost_counts())
 
 
 def _statistics() -> list[Column | str]:

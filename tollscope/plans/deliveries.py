@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tollscope.operators.ghosts import RULE_INPUTS, cleaning_report, flag_ghosts
+from tollscope.operators.ghosts import RULE_INPUTS, cleaning_report, flag_ghosts, ghost_counts
 from tollscope.operators.unify import unify_deliveries, unify_trips
+from tollscope.runtime import small_table
 from tollscope.schemas import DELIVERY_KEY, FILE_KEY, GHOST_FLAGS, TRIP
 from tollscope.settings import DEFAULTS, Settings
 from tollscope.sources.storage import StoragePath
 from tollscope.sources.trip_files import stored_schema
-from tollscope.sources.trip_store import OUTPUT, assign_output
+from tollscope.sources.trip_store import AUDIT, CLEAN, OUTPUT, assign_output
 
 
 def clean_file(
@@ -29,21 +30,35 @@ def clean_file(
 
     Each run writes to a new folder ``attempt=<number>``; the last one with a ``_SUCCESS`` file is current.
     A file without a column that the rules need is refused. Without vendors, none are ranked.
+    The counts are observed during the write; only the vendor ranking reads the audit log.
     """
     source = StoragePath(spark, input_path).require("Trip file")
     raw = spark.read.schema(stored_schema(source)).parquet(input_path)
     trips = unify_trips(raw, fleet, RULE_INPUTS, origin=input_path)
-    dated = trips.withColumn("source_month", F.lit(month.replace(day=1)))
-    return _clean(dated, list(FILE_KEY), output_path, settings)
+    first_day, counted = month.replace(day=1), Observation()
+    flagged = flag_ghosts(trips.withColumn("source_month", F.lit(first_day)), settings)
+    written = _write_both_outputs(flagged.observe(counted, *ghost_counts()), list(FILE_KEY), output_path)
+    columns = FILE_KEY | dict.fromkeys(counted.get, "bigint")
+    counts = small_table(spark, [(fleet, first_day, *counted.get.values())], columns)
+    return cleaning_report(counts, written.filter(F.col(OUTPUT) == AUDIT), list(FILE_KEY))
 
 
 def clean_deliveries(deliveries: DataFrame, output_path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Like ``clean_file`` for each delivery in a table of them, all in one pass."""
-    return _clean(unify_deliveries(deliveries, RULE_INPUTS), list(DELIVERY_KEY), output_path, settings)
+    """Like ``clean_file`` for each delivery in a table of them, all in one pass.
+
+    A write cannot be observed by group. So the rule counts come from the audit log, and the number of clean
+    trips from the footers of their files; no clean row is read again.
+    """
+    key, flagged = list(DELIVERY_KEY), flag_ghosts(unify_deliveries(deliveries, RULE_INPUTS), settings)
+    written = _write_both_outputs(flagged, key, output_path)
+    ghosts = written.filter(F.col(OUTPUT) == AUDIT)
+    clean = written.filter(F.col(OUTPUT) == CLEAN).select(key)
+    counts = ghosts.unionByName(clean, allowMissingColumns=True).groupBy(key).agg(*ghost_counts())
+    return cleaning_report(counts, ghosts, key)
 
 
-def _clean(trips: DataFrame, key: Sequence[str], output_path: str, settings: Settings) -> DataFrame:
-    split = assign_output(flag_ghosts(trips, settings)).select(*TRIP, *GHOST_FLAGS, OUTPUT, *key)
-    attempt = str(StoragePath(trips.sparkSession, output_path).next_numbered("attempt"))
+def _write_both_outputs(flagged: DataFrame, key: Sequence[str], output_path: str) -> DataFrame:
+    split = assign_output(flagged).select(*TRIP, *GHOST_FLAGS, OUTPUT, *key)
+    attempt = str(StoragePath(flagged.sparkSession, output_path).next_numbered("attempt"))
     split.write.partitionBy(OUTPUT, *key).parquet(attempt, compression="snappy")
-    return cleaning_report(trips.sparkSession.read.schema(split.schema).parquet(attempt), key)
+    return flagged.sparkSession.read.schema(split.schema).parquet(attempt)
