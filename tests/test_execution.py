@@ -4,11 +4,15 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import data_dir, plan_of
-from tollscope.operators.bloom import possibly_among
+from tests.support import data_dir, plan_of, rows
+from tollscope.operators import bloom
+from tollscope.operators.bloom import join_sparsely, possibly_among
+from tollscope.operators.settlement import billable_trips
 from tollscope.queries import cleaning, compliance, data_quality, fleets, rain, reports, speed
 from tollscope.runtime import broadcast_if_small, checkpoint_folder, collect_small
+from tollscope.sources.data_folder import DataFolder
 
 
 @pytest.mark.parametrize(
@@ -72,6 +76,30 @@ def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
     assert passed.filter("id % 100 = 0").count() == 1000 <= passed.count() < 1010
 
 
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_a_plain_one(without_broadcasts, how):
+    many = without_broadcasts.range(500).selectExpr("nullif(id DIV 2, 0) AS key", "id")
+    few = many.filter("id % 50 = 0").withColumnRenamed("id", "value")
+    plain = many.join(few.toDF("other", "value"), F.expr("key <=> other"), how).drop("other")
+    assert rows(join_sparsely(many, few, ["key"], how)) == rows(plain)
+
+
+def test_charges_without_a_possible_refund_are_shuffled_once(without_broadcasts):
+    data = DataFolder(without_broadcasts, data_dir("sf0.001"))
+    plan = plan_of(billable_trips(data.yellow_trips, data.toll_zone))
+    above, _, branches = plan.partition("Union")
+    unmatched = re.split(r"\n *\+- ", branches, maxsplit=1)[1].partition("FileScan")[0]
+    assert (above.count("Exchange hash"), unmatched.count("Exchange hash")) == (1, 0)
+
+
 def test_the_toll_zone_filter_and_the_column_choice_reach_the_scan(spark):
     plan = plan_of(compliance.leakage_by_pickup(spark, data_dir("sf0.001")))
     [(columns, pushed)] = re.findall(r"FileScan parquet \[(pulocationid[^\]]*)\].*PushedFilters: (.*)", plan)

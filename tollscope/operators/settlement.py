@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tollscope.functions.clock import month_start
 from tollscope.functions.numeric import sum_money
 from tollscope.functions.trips import is_charged, is_unpaid, picked_up_during, surcharge_collected
+from tollscope.operators.bloom import join_sparsely
 from tollscope.operators.ghosts import split_ghosts
 from tollscope.operators.toll_zone import toll_trips
 from tollscope.operators.zone_set import ZoneSet
@@ -31,9 +32,8 @@ def billable_trips(trips: DataFrame, toll_zone: ZoneSet, settings: Settings = DE
     liable = toll_trips(trips.filter(picked_up_during(billed)), toll_zone)
     fare = F.col("fare_amount")
     refunds = liable.filter(fare < 0).select(*RIDE, (-fare).alias("fare_amount")).distinct()
-    charges = split_ghosts(liable.filter(is_charged()), settings)[0].select("taxi_type", *TRIP).distinct()
-    cancels = [F.col(f"charge.{name}").eqNullSafe(F.col(f"refund.{name}")) for name in refunds.columns]
-    standing = charges.alias("charge").join(broadcast_if_small(refunds).alias("refund"), cancels, "left_anti")
+    charges = split_ghosts(liable.filter(is_charged()), settings)[0].select("taxi_type", *TRIP)
+    standing = join_sparsely(charges, refunds, refunds.columns, "left_anti").distinct()
     return standing.withColumn("pickup_month", month_start("pickup_datetime"))
 
 
