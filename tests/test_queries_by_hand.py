@@ -1,5 +1,6 @@
 """Queries on a few hand-written trips, with results worked out by hand, at the limits of their rules."""
 
+import math
 from datetime import date, datetime
 
 import pytest
@@ -9,8 +10,8 @@ from tests.support import NOON, rows, trip, weather_table, without, write_parque
 from tollscope.operators.file_quality import surcharge_coverage
 from tollscope.operators.tips import NO_SURCHARGE
 from tollscope.operators.weather import days_with_rain
-from tollscope.queries import border, cleaning, compliance, data_quality, fleets, rain, tips, zones
-from tollscope.schemas import SURCHARGE, TRIP, WEATHER
+from tollscope.queries import border, cleaning, compliance, data_quality, fleets, rain, speed, tips, zones
+from tollscope.schemas import SHAPE, SURCHARGE, TRIP, WEATHER
 from tollscope.settings import FLEETS
 from tollscope.sources.trip_files import TripFiles
 
@@ -204,3 +205,72 @@ def test_a_file_without_the_surcharge_column_has_no_paid_count(spark, tmp_path):
     write_raw_trips(tmp_path / "yellow_tripdata_2025-03.parquet", [trip(), unpaid(pickup_location_id=3)])
     coverage = surcharge_coverage(TripFiles.find(spark, str(tmp_path)).read(defaults=NO_SURCHARGE))
     assert rows(coverage) == [(date(2025, 2, 1), 1, 1, False, None, 0.0), (MARCH, 2, 2, True, 1, 1.25)]
+
+
+def test_revenue_nets_refunds_skips_missing_fees_and_keeps_stray_years(ask):
+    trips = [trip(congestion_surcharge=fee) for fee in (2.5, 2.5, 0.1, 0.2, -2.5, 0, math.nan, None)]
+    trips += [trip(datetime(2009, 1, 1), congestion_surcharge=0.75), trip(None)]
+    trips += [trip(datetime(2024, 12, 31, 23, 59, 59), congestion_surcharge=fee) for fee in (None, math.nan)]
+    assert ask(fleets.surcharge_revenue, [*trips, trip(taxi_type="green", congestion_surcharge=-2.75)]) == [
+        ("green", 2025, 0, 0.0, -2.75),
+        ("yellow", 2009, 1, 0.75, 0.75),
+        ("yellow", 2024, 0, 0.0, 0.0),
+        ("yellow", 2025, 4, 5.3, 2.8),
+    ]
+
+
+def at_speed(mph, *time, **changes):
+    return trip(datetime(*time), seconds=3600, trip_distance=mph, **changes)
+
+
+def test_speed_changes_only_in_cells_with_trips_in_both_quarters(ask):
+    mondays_at_eight = [at_speed(8, 2024, 1, 1, 8), at_speed(12, 2024, 2, 5, 8), at_speed(15, 2025, 1, 6, 8)]
+    last_seconds = [at_speed(20, 2024, 3, 31, 23, 59, 59), at_speed(30, 2025, 3, 31, 23, 59, 59)]
+    outside = [at_speed(50, 2024, 4, 1), at_speed(50, 2024, 12, 31, 23, 59), at_speed(50, 2025, 4, 1)]
+    unfit = [at_speed(65, 2025, 1, 6, 8), at_speed(50, 2025, 1, 6, 8, dropoff_location_id=3)]
+    found = ask(speed.speed_before_after, mondays_at_eight + last_seconds + outside + unfit)
+    assert {row[:2]: row[2:6] for row in found} == {
+        (8, 0): (10.0, 15.0, 5.0, 50.0),
+        (23, 6): (20.0, None, None, None),
+        (23, 0): (None, 30.0, None, None),
+    }
+
+
+@pytest.mark.parametrize(("slow_year", "fast_year"), [(2024, 2025), (2025, 2024)])
+def test_the_speed_scale_spans_the_cell_means_of_both_quarters(ask, slow_year, fast_year):
+    slow = [at_speed(mph, slow_year, 2, 1, hour) for mph, hour in ((2, 1), (6, 1), (20, 2))]
+    fast = [at_speed(mph, fast_year, 2, 1, hour) for mph, hour in ((10, 3), (30, 4), (50, 4))]
+    assert ask(speed.speed_before_after, slow + fast, "scale_min", "scale_max") == [(4.0, 40.0)] * 4
+
+
+def test_the_speed_grid_has_null_hours_and_no_empty_weekdays(ask):
+    trips = [at_speed(10, 2025, 3, 3, 0), at_speed(20, 2025, 3, 10, 0, 59), at_speed(7, 2025, 3, 9, 23, 59)]
+    assert set(ask(speed.speed_matrix, [*trips, at_speed(0, 2025, 3, 4, 5)])) == {
+        (0, "Monday", 15.0, *[None] * 23),
+        (6, "Sunday", *[None] * 23, 7.0),
+    }
+
+
+def test_the_map_layer_has_every_shape_and_no_zone_without_one(ask, tmp_path):
+    triangle = [[[[0.0, 0.0], [1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]]]
+    shapes = [(10, 2, "West", "Isle", triangle), (11, 2, "East", None, triangle * 2)]
+    shapes += [(12, 3, "Idle", "Isle", triangle), (13, 4, "New", "Isle", triangle)]
+    write_parquet(tmp_path / "zone_shapes.parquet", [dict(zip(SHAPE, shape)) for shape in shapes], SHAPE)
+    trips = [trip(datetime(2024, 11, 30, 23, 59))] * 2 + [trip()] * 3 + [trip(datetime(2024, 12, 1))]
+    trips += [trip(dropoff_location_id=4), trip(dropoff_location_id=77)]
+    assert set(ask(border.border_effect_map_layer, trips)) == {
+        (10, 2, "West", "Isle", 4, 2, 3, 50.0),
+        (11, 2, "East", None, 8, 2, 3, 50.0),
+        (12, 3, "Idle", "Isle", 4, 0, 0, None),
+        (13, 4, "New", "Isle", 4, 0, 1, None),
+    }
+
+
+def test_a_day_without_precipitation_counts_in_the_overview_but_not_in_the_correlation(ask):
+    per_day = {(3, 3): 3, (3, 4): 1, (4, 1): 2, (3, 5): 9}
+    trips = [trip(datetime(2025, *day)) for day, count in per_day.items() for _ in range(count)]
+    found = ask(rain.rain_correlation_by_fleet, [*trips, trip(datetime(2025, 4, 1), taxi_type="green")])
+    assert {row[0]: row[1:6] for row in found} == {
+        "yellow": (3, date(2025, 3, 3), date(2025, 4, 1), 2.0, approx(-1.0)),
+        "green": (1, date(2025, 4, 1), date(2025, 4, 1), 1.0, None),
+    }
