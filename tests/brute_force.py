@@ -40,6 +40,17 @@ def share_a_point(a: Shape, b: Shape) -> bool:
     return nested or next(_meeting_xs(a, b), None) is not None
 
 
+def distance(a: Shape, b: Shape) -> float:
+    """From every vertex of either shape to every edge of the other."""
+
+    def to_edges(points: np.ndarray, edges: np.ndarray) -> float:
+        starts, ends = edges.view(complex).T
+        in_edge_lengths = (points.view(complex)[:, :1] - starts) / (ends - starts)
+        return float(np.abs((in_edge_lengths - in_edge_lengths.real.clip(0, 1)) * (ends - starts)).min())
+
+    return 0.0 if share_a_point(a, b) else min(to_edges(a.edges, b.edges), to_edges(b.edges, a.edges))
+
+
 def overlap(a: Shape, b: Shape) -> bool:
     """Between the vertices and crossings nothing changes, so one vertical cut per strip decides."""
     left, right = max(a.box[0], b.box[0]), min(a.box[2], b.box[2])

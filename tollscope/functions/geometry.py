@@ -48,6 +48,13 @@ def area(geometry: ColumnOrName) -> Column:
     return _total(F.flatten(F.transform(geometry, lambda polygon: F.transform(polygon, ring_area))))
 
 
+def distance_to_segment(x: Column, y: Column, edge: Column) -> Column:
+    """How far a point is from the nearest point of a segment."""
+    run, rise, east, north = edge.x2 - edge.x1, edge.y2 - edge.y1, x - edge.x1, y - edge.y1
+    along = F.least(F.greatest(F.try_divide(east * run + north * rise, run**2 + rise**2), F.lit(0)), F.lit(1))
+    return F.hypot(east - along * run, north - along * rise)
+
+
 def turn(first: Column, second: Column) -> Column:
     """1 if segment ``second`` points to the left of ``first``, -1 if to the right, 0 if they are parallel.
 

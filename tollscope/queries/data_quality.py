@@ -10,7 +10,9 @@ from tollscope.operators.ghosts import split_ghosts
 from tollscope.operators.reconcile import delivery_changes, match_refunds, repeated_records
 from tollscope.operators.sampling import stratified_sample
 from tollscope.operators.zone_set import ZoneSet
+from tollscope.plans.quarantine import GeofenceQuarantine
 from tollscope.queries.shared_sql import DELIVERIES, TRIP_COLUMNS, WITH_TRIPS
+from tollscope.runtime import scratch_folder
 from tollscope.schemas import FILE_KEY
 from tollscope.settings import DEFAULTS, Settings
 from tollscope.sources.data_folder import DataFolder
@@ -131,3 +133,9 @@ def suspicious_trip_scores(spark: SparkSession, data_dir: str, settings: Setting
     """Every trip that passes the ghost rules, scored by how unusual it is for its route."""
     clean, _ = split_ghosts(DataFolder(spark, data_dir).trips, settings)
     return score_trips(clean, settings)
+
+
+def geofence_trip_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quarantine the trips whose miles cannot span the gap between their zones, and count them per route."""
+    data = DataFolder(spark, data_dir)
+    return GeofenceQuarantine(spark, output_dir or scratch_folder(spark)).validate(data.trips, data.shapes)
