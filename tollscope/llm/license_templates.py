@@ -79,6 +79,13 @@ to alter it and redistribute it freely, subject to the following restrictions:
 software.
 """
 
+_PYTHON_PREAMBLE = """
+[[PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2]]
+1. This LICENSE AGREEMENT is between the Python Software Foundation ("PSF"), and the Individual or
+Organization ("Licensee") accessing and otherwise using this software ("Python") in source or binary form and
+its associated documentation.
+"""
+
 _APACHE_HEADER = """
 Licensed under the [[Apache License, Version 2.0]] (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at <<address>>
@@ -143,6 +150,7 @@ _WORDINGS = (
     ("MIT", MIT_TEXT),
     ("ISC", _ISC_GRANT),
     ("Zlib", _ZLIB_GRANT),
+    ("PSF-2.0", _PYTHON_PREAMBLE),
     ("Apache-2.0", _APACHE_HEADER),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("CC0-1.0", "CC0 1.0 Universal"),
