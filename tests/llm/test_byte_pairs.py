@@ -5,20 +5,21 @@ from collections import Counter
 from functools import cache
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.support import corpus, odd_rows, prose, with_clashing_columns
+from tests.llm.support import corpus, odd_rows, with_clashing_columns
 from tests.support import data_dir, plan_of, rows
-from tollscope.llm import chunk_cache, queries
+from tollscope.llm import chunk_cache, prefix_bpe, queries
 from tollscope.llm.byte_chunks import ChunkSplitter
 from tollscope.llm.byte_pairs import TOKENIZER, BytePairs, decoded_byte_pairs, encode_byte_pairs
 from tollscope.llm.corpus import read_table
 from tollscope.llm.prefix_bpe import PrefixEncoder
-from tollscope.llm.word_table import read_model
+from tollscope.llm.word_table import content_and_offsets, read_model
 from tollscope.runtime import small_table
 
 FRAGMENTS = [
@@ -45,7 +46,7 @@ def merged_naively(data, merges):
 
 
 @pytest.mark.parametrize("seed", range(30))
-def test_every_prefix_ends_as_naive_merging_ends_it_under_random_merges(seed):
+def test_every_prefix_ends_as_naive_merging_ends_it_under_random_merges(monkeypatch, seed):
     rng, tokens, merges = random.Random(seed), [b"a", b"b", b"c"][: 1 + seed % 3], []
     for _ in range(40):
         left, right = rng.choices(tokens, [1 / len(token) ** 2 for token in tokens], k=2)
@@ -54,12 +55,15 @@ def test_every_prefix_ends_as_naive_merging_ends_it_under_random_merges(seed):
             merges.append((left, right))
     spellings = rng.sample(sorted({*tokens, *(bytes([byte]) for byte in range(256))}), 256 + len(merges))
     encoder = PrefixEncoder({token: number for number, token in enumerate(spellings)}, merges)
-    for _ in range(25):
-        data = b"".join(rng.choices(tokens, k=5))[:30]
-        assert [spellings[number] for number in encoder.encode(data)] == merged_naively(data, merges)
-        assert [spellings[number] for number in encoder.last_tokens(data)[1:]] == [
-            merged_naively(data[:end], merges)[-1] for end in range(1, len(data) + 1)
-        ]
+    chunks = [b"".join(rng.choices(tokens, k=5))[: rng.randint(1, 30)] for _ in range(30)]
+    joined = content_and_offsets(pa.array(chunks))
+    # Half of the chunks advance together, and the longer half one by one.
+    monkeypatch.setattr(prefix_bpe, "FEW_CHUNKS", 15)
+    encoded = [[spellings[number] for number in ids] for ids in encoder.encode(*joined).to_pylist()]
+    assert encoded == [merged_naively(chunk, merges) for chunk in chunks]
+    assert [spellings[number] for number in encoder.last_tokens(*joined)] == [
+        merged_naively(chunk[:end], merges)[-1] for chunk in chunks for end in range(1, len(chunk) + 1)
+    ]
 
 
 @settings(deadline=None, max_examples=400, database=None)
@@ -80,11 +84,18 @@ def test_chunks_follow_the_library_through_all_assigned_planes():
     assert ChunkSplitter().split([text.encode()]).to_pylist() == [expected]
 
 
-def test_a_full_cache_is_emptied_and_changes_no_id(spark, monkeypatch):
-    monkeypatch.setattr(chunk_cache, "CACHE_BYTES", 1000)
-    encode = BytePairs(spark).encoder()
-    for text in (prose(seed % 3, 200) for seed in range(6)):
-        assert encode([text.encode()]).to_pylist() == [library_ids(text)]
+def test_a_cache_segments_only_new_chunks_until_it_is_full(monkeypatch):
+    monkeypatch.setattr(chunk_cache, "CACHE_BYTES", 3 * chunk_cache.ENTRY_BYTES)
+    asked = []
+
+    def segment(chunks):
+        asked.append(chunks)
+        return [list(chunk.encode()) for chunk in chunks]
+
+    known = chunk_cache.ChunkCache(segment)
+    for chunks in ([b"a", b"bc"], [b"bc", b"d"], [b"a"]):
+        assert known.encode(pa.array(chunks)).to_pylist() == list(map(list, chunks))
+    assert asked == [["a", "bc"], ["d"], ["a"]]
 
 
 def test_odd_rows_and_giant_words_round_trip_without_a_shuffle(spark):

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding, with the results of the ``tokenizers`` library.
 
 Texts are encoded in the tasks that scan them, so nothing is shuffled. A task cuts a slice of texts into
-chunks, runs the dynamic program of :mod:`prefix_bpe` on the distinct new ones, and joins the ids back.
+chunks, runs the dynamic program of :mod:`prefix_bpe` on the distinct ones, and joins the ids back.
 """
 
 from __future__ import annotations
@@ -11,14 +11,15 @@ from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache, partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollscope.llm.byte_chunks import ChunkSplitter
-from tollscope.llm.chunk_cache import ChunkCache, spelled_out, text_slices
+from tollscope.llm.chunk_cache import chunk_ids, spelled_out, text_slices
 from tollscope.llm.corpus import doc_id, ship_library, utf8_text
 from tollscope.llm.prefix_bpe import PrefixEncoder
-from tollscope.llm.word_table import read_model
+from tollscope.llm.word_table import content_and_offsets, read_model
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -76,14 +77,16 @@ class BytePairs:
         return _vocabulary(self._definition.value).spellings
 
     def encoder(self) -> Callable[[list[bytes]], pa.ListArray]:
-        """A function from UTF-8 texts to their ids. It remembers chunks, so a task should keep it."""
-        special, encode = self._special, _vocabulary(self._definition.value).encoder.encode
+        """A function from UTF-8 texts to their ids, for use within one task."""
+        prefixes, splitter = _vocabulary(self._definition.value).encoder, ChunkSplitter(self._special)
+        special_strings = pa.array(list(self._special), pa.binary())
+        special_ids = pa.array([[number] for number in self._special.values()], pa.list_(pa.int32()))
 
-        def segment(chunks: list[bytes]) -> Iterator[list[int]]:
-            return ([special[chunk]] if chunk in special else encode(chunk) for chunk in chunks)
+        def encode(chunks: pa.BinaryArray) -> pa.ListArray:
+            special = special_ids.take(pc.index_in(chunks, special_strings))
+            return pc.coalesce(special, prefixes.encode(*content_and_offsets(chunks)))
 
-        splitter, cache = ChunkSplitter(special), ChunkCache(segment)
-        return lambda texts: cache.ids_of(splitter.split(texts))
+        return lambda texts: chunk_ids(splitter.split(texts), encode)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         texts = spelled_out(ids, self.spellings).to_pylist()

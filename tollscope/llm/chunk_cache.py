@@ -1,4 +1,4 @@
-"""Tokenizing inside one task, in slices of bounded size and with a bounded memory of earlier chunks."""
+"""Tokenizing inside one task, in slices of bounded size, and each distinct chunk of a slice once."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tollscope.llm.arrays import offsets_of, run_starts
 from tollscope.llm.word_table import dictionary_of
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 3 << 20
 CACHE_BYTES = 48 << 20
 # What Python needs for an entry of the cache, beside its chunk and its ids.
 ENTRY_BYTES = 120
@@ -27,31 +27,34 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[first:end]
 
 
+def chunk_ids(chunks: pa.ListArray, encode: Callable[[pa.BinaryArray], pa.ListArray]) -> pa.ListArray:
+    """For each list of chunks, all their ids in a row. ``encode`` gives the ids of the distinct chunks."""
+    coded = dictionary_of(chunks.flatten())
+    per_chunk = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(per_chunk.offsets.take(chunks.offsets), per_chunk.values)
+
+
 class ChunkCache:
-    """Calls ``segment``, which gives the ids of each of some chunks, only for those it does not know."""
+    """A bounded memory in front of ``segment``, which gives the ids of each of some chunks."""
 
-    def __init__(self, segment: Callable[[list[bytes]], Iterable[list[int]]]):
+    def __init__(self, segment: Callable[[list[str]], Iterable[list[int]]]):
         self._segment = segment
         self._known: dict[bytes, bytes] = {}
         self._size = 0
 
-    def ids_of(self, chunks: pa.ListArray) -> pa.ListArray:
-        """For each list of chunks, all their ids in a row."""
-        coded = dictionary_of(chunks.flatten())
-        packed = self._packed_ids(coded.dictionary.to_numpy(False).tolist())
-        values = np.frombuffer(b"".join(packed), np.intc)
-        offsets = offsets_of(list(map(len, packed))) // values.itemsize
-        per_chunk = pa.ListArray.from_arrays(offsets.astype(np.int32), values).take(coded.indices)
-        return pa.ListArray.from_arrays(per_chunk.offsets.take(chunks.offsets), per_chunk.values)
-
-    def _packed_ids(self, distinct: list[bytes]) -> list[bytes]:
+    def encode(self, chunks: pa.BinaryArray) -> pa.ListArray:
+        distinct = chunks.to_numpy(False).tolist()
         if self._size > CACHE_BYTES:
             self._known, self._size = {}, 0
-        new = [chunk for chunk in distinct if chunk not in self._known]
-        packed = [array("i", ids).tobytes() for ids in self._segment(new)]
-        self._known.update(zip(new, packed))
-        self._size += ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, packed))
-        return list(map(self._known.__getitem__, distinct))
+        self._learn([chunk for chunk in distinct if chunk not in self._known])
+        packed = list(map(self._known.__getitem__, distinct))
+        ids = np.frombuffer(b"".join(packed), np.intc)
+        return pa.ListArray.from_arrays(offsets_of(list(map(len, packed))) // ids.itemsize, ids)
+
+    def _learn(self, chunks: list[bytes]) -> None:
+        packed = [array("i", ids).tobytes() for ids in self._segment(list(map(bytes.decode, chunks)))]
+        self._known.update(zip(chunks, packed))
+        self._size += ENTRY_BYTES * len(chunks) + sum(map(len, chunks)) + sum(map(len, packed))
 
 
 def spelled_out(ids: pa.ListArray, spellings: pa.BinaryArray) -> pa.BinaryArray:

@@ -1,4 +1,4 @@
-"""Byte-pair encoding of one chunk by dynamic programming over its prefixes, in linear time.
+"""Byte-pair encoding of chunks of text by dynamic programming over their prefixes, in linear time.
 
 A sequence of tokens is the encoding of its bytes exactly if every two neighbours are *compatible*: encoded
 on their own, they come out as the same two tokens (Berglund and van der Merwe, "Formalizing BPE
@@ -9,15 +9,23 @@ of what precedes it. That one is stored, and its length points back to the prefi
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import lru_cache
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from tollscope.llm.arrays import offsets_of, scramble
+
 NO_TOKEN = -1
-REMEMBERED_PAIRS = 1 << 17
+REMEMBERED_PAIRS = 1 << 18
+# All chunks advance together, a byte at a time. When only so many are left, they are quicker one by one.
+FEW_CHUNKS = 200
 
 
 class SuffixAutomaton:
-    """Reads bytes; each state lists the length and id of all tokens that end there, longest first.
+    """Reads bytes, and names the tokens that end at each: the ``longest``, and then ever ``shorter`` ones.
 
     A state is the longest suffix of the input that begins a token (Aho and Corasick, 1975).
     """
@@ -25,17 +33,23 @@ class SuffixAutomaton:
     def __init__(self, ids: Mapping[bytes, int]):
         prefixes = sorted({token[:end] for token in ids for end in range(len(token) + 1)}, key=len)
         states = {prefix: state for state, prefix in enumerate(prefixes)}
-        self.moves: list[dict[int, int]] = [{} for _ in prefixes]
-        self.fallbacks = [0]
-        self.matches: list[tuple[tuple[int, int], ...]] = [()]
-        for prefix in prefixes[1:]:
-            self.moves[states[prefix[:-1]]][prefix[-1]] = states[prefix]
+        self._moves = {states[prefix[:-1]] << 8 | prefix[-1]: states[prefix] for prefix in prefixes[1:]}
+        self._fallbacks = [0]
+        self.longest = np.full(len(prefixes), NO_TOKEN)
+        self.shorter = np.full(max(ids.values()) + 1, NO_TOKEN)
+        for state, prefix in enumerate(prefixes[1:], 1):
             suffix = prefix[1:]
             while suffix not in states:
                 suffix = suffix[1:]
-            own = ((len(prefix), ids[prefix]),) if prefix in ids else ()
-            self.fallbacks.append(states[suffix])
-            self.matches.append(own + self.matches[states[suffix]])
+            self._fallbacks.append(states[suffix])
+            self.longest[state] = ids.get(prefix, inherited := self.longest[states[suffix]])
+            if prefix in ids:
+                self.shorter[ids[prefix]] = inherited
+
+    def step(self, state: int, byte: int) -> int:
+        while (move := state << 8 | byte) not in self._moves:
+            state = self._fallbacks[state]
+        return self._moves[move]
 
 
 class PrefixEncoder:
@@ -45,7 +59,8 @@ class PrefixEncoder:
         reachable = {token: number for token, number in ids.items() if len(token) == 1}
         if len(reachable) < 256:
             raise ValueError("Every single byte must be a token")
-        self._lengths = {number: len(token) for token, number in ids.items()}
+        self._lengths = np.zeros(max(ids.values()) + 1, np.int64)
+        self._lengths[list(ids.values())] = list(map(len, ids))
         self._halves = [(ids[left], ids[right]) for left, right in merges]
         self._merge_ranks = {halves: rank for rank, halves in enumerate(self._halves)}
         self._token_ranks = dict.fromkeys(reachable.values(), -1)
@@ -75,24 +90,57 @@ class PrefixEncoder:
                 return True
         return False
 
-    def last_tokens(self, chunk: bytes) -> list[int]:
-        """The last token in the encoding of every prefix, from the empty one on."""
-        moves, fallbacks, matches = self._automaton.moves, self._automaton.fallbacks, self._automaton.matches
-        compatible, last, state = self._compatible, [NO_TOKEN], 0
+    def encode(self, content: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+        """The ids of each chunk. The chunks lie between the ``offsets`` of ``content``, and none is empty."""
+        last, ends_token = self.last_tokens(content, offsets), np.zeros(len(content), bool)
+        starts, places = offsets[:-1], offsets[1:] - 1
+        while len(places):
+            ends_token[places] = True
+            places = places - self._lengths[last[places]]
+            starts, places = starts[places >= starts], places[places >= starts]
+        firsts = offsets_of(ends_token)[offsets]
+        return pa.ListArray.from_arrays(firsts.astype(np.int32), last[ends_token].astype(np.int32))
+
+    def last_tokens(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte, the last token in the encoding of its chunk's prefix up to there."""
+        last, places, ends = np.full(len(content), NO_TOKEN), offsets[:-1], offsets[1:]
+        states, prefix_length = np.zeros(len(places), np.int64), 0
+        while len(places) > FEW_CHUNKS:
+            prefix_length += 1
+            states = _pairwise(self._automaton.step, states, content[places])
+            self._store_compatible(last, places, self._automaton.longest[states], prefix_length)
+            longer = np.flatnonzero(places + 1 < ends)
+            places, ends, states = places[longer] + 1, ends[longer], states[longer]
+        for start, end in zip(places - prefix_length, ends):
+            last[start:end] = self._last_tokens_of_one(content[start:end].tobytes())
+        return last
+
+    def _store_compatible(
+        self, last: np.ndarray, places: np.ndarray, tokens: np.ndarray, prefix_length: int
+    ) -> None:
+        while len(places):
+            last[places] = tokens
+            preceded = np.flatnonzero(self._lengths[tokens] < prefix_length)
+            places, tokens = places[preceded], tokens[preceded]
+            clashes = _pairwise(self._compatible, last[places - self._lengths[tokens]], tokens) == 0
+            places, tokens = places[clashes], self._automaton.shorter[tokens[clashes]]
+
+    def _last_tokens_of_one(self, chunk: bytes) -> list[int]:
+        automaton, lengths, last, state = self._automaton, self._lengths.data, [], 0
+        longest, shorter = automaton.longest.data, automaton.shorter.data
         for byte in chunk:
-            while byte not in moves[state]:
-                state = fallbacks[state]
-            state = moves[state][byte]
-            for length, token in matches[state]:
-                before = last[-length]
-                if before == NO_TOKEN or compatible(before, token):
-                    last.append(token)
-                    break
+            state = automaton.step(state, byte)
+            token = longest[state]
+            while lengths[token] <= len(last) and not self._compatible(last[-lengths[token]], token):
+                token = shorter[token]
+            last.append(token)
         return last
 
-    def encode(self, chunk: bytes) -> list[int]:
-        last, ids, end = self.last_tokens(chunk), [], len(chunk)
-        while end:
-            ids.append(last[end])
-            end -= self._lengths[last[end]]
-        return ids[::-1]
+
+def _pairwise(function: Callable[[int, int], int], firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """``function`` of each pair of numbers, called once for every distinct pair."""
+    codes, distinct = pd.factorize(scramble((firsts << 32 | seconds).view(np.uint64)))
+    examples = np.empty(len(distinct), np.intp)
+    examples[codes] = np.arange(len(codes))
+    outcomes = map(function, firsts[examples].tolist(), seconds[examples].tolist())
+    return np.fromiter(outcomes, np.int64, len(distinct))[codes]

@@ -30,10 +30,11 @@ from sentencepiece import SentencePieceProcessor
 from tollscope.llm.arrays import offsets_of, run_starts
 from tollscope.llm.blocks import BLOCK_BYTES, block_count, dealt_to_tasks
 from tollscope.llm.byte_pairs import TOKENIZER, BytePairs
-from tollscope.llm.chunk_cache import ChunkCache, spelled_out, text_slices
+from tollscope.llm.chunk_cache import ChunkCache, chunk_ids, spelled_out, text_slices
 from tollscope.llm.corpus import doc_id, utf8_text
 from tollscope.llm.sentence_pieces import MARKER, MODEL, MarkedWords
 from tollscope.llm.skew import look_up
+from tollscope.runtime import checkpoint
 
 SIZES = ("n_a", "n_b", "n_groups", "n_links")
 ALIGNED = f"text_key binary, copies long, {' long, '.join(SIZES)} long, groups string, links binary"
@@ -94,7 +95,7 @@ class TokenAlignment:
         together = self._blocks.groupBy("block").cogroup(answers.drop("b_id").groupBy("sender"))
         fields = [*self._blocks.drop(*WORKING_COLUMNS).schema, *StructType.fromDDL(CORPUS_MEASURES)]
         measured = together.applyInArrow(_measure_block, StructType(fields))
-        rows = self._texts.select("doc_id", _text_key())
+        rows = checkpoint(self._texts.select("doc_id", _text_key()))
         return look_up(rows, measured, "text_key", spread_by="doc_id").drop("text_key")
 
     def _reports(self) -> DataFrame:
@@ -139,14 +140,14 @@ def _numerals(ids: int) -> pa.BinaryArray:
 
 
 def _align_texts(a: BytePairs, b: MarkedWords, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode_a, b_words = a.encoder(), ChunkCache(lambda words: b.segment([word.decode() for word in words]))
+    encode_a, b_words = a.encoder(), ChunkCache(b.segment)
     spellings = a.spellings, _piece_spellings(b.processor)
     lengths = [pc.binary_length(spelling).to_numpy() for spelling in spellings]
     numerals = _numerals(max(map(len, spellings)))
     for rows in text_slices(batches):
         texts = rows["text"].to_pylist()
         spaced = [text and b" " + text for text in texts]
-        sides = encode_a(spaced), b_words.ids_of(b.split(texts))
+        sides = encode_a(spaced), chunk_ids(b.split(texts), b_words.encode)
         expected = pa.array(spaced, pa.binary())
         faithful = pc.and_(*(pc.equal(spelled, expected) for spelled in map(spelled_out, sides, spellings)))
         if faithful.false_count:

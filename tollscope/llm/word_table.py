@@ -85,7 +85,7 @@ def dictionary_of(words: pa.BinaryArray) -> pa.DictionaryArray:
     codes, distinct = pd.factorize(_word_hashes(words), size_hint=1 + len(words) // 4)
     codes, places = codes.astype(np.int32), np.empty(len(distinct), np.int32)
     places[codes] = np.arange(len(codes), dtype=np.int32)
-    lengths, dictionary = np.diff(_content_and_offsets(words)[1]), words.take(places)
+    lengths, dictionary = np.diff(content_and_offsets(words)[1]), words.take(places)
     longer = np.flatnonzero(lengths > 8)
     same_lengths = np.array_equal(lengths[places][codes], lengths)
     if same_lengths and dictionary.take(codes[longer]).equals(words.take(longer)):
@@ -93,7 +93,7 @@ def dictionary_of(words: pa.BinaryArray) -> pa.DictionaryArray:
     return words.dictionary_encode()
 
 
-def _content_and_offsets(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+def content_and_offsets(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, content = words.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset)
     return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
@@ -108,7 +108,7 @@ def _word_hashes(words: pa.BinaryArray) -> np.ndarray:
 
 def _hash_together(words: pa.BinaryArray) -> np.ndarray:
     """A word of up to 16 bytes is hashed from its first and its last eight, all such words at once."""
-    content, offsets = _content_and_offsets(words)
+    content, offsets = content_and_offsets(words)
     eights = np.ndarray(len(content) + 1, "<u8", np.pad(content, (0, 8)), strides=(1,))
     lengths = np.diff(offsets).view(np.uint32)
     hashes = scramble(eights[offsets[:-1]] << 64 - 8 * np.minimum(lengths, 8)) + lengths
@@ -128,7 +128,7 @@ def _table_partitions(words: pa.Array, partitions: int) -> tuple[np.ndarray, np.
 def _ask(tokenizer: WordTokenizer, partitions: int, block: Block) -> pa.Table:
     distinct = _coded_words(tokenizer, block)[0].dictionary
     order, receivers = _table_partitions(distinct, partitions)
-    return _wrap_lists(*_content_and_offsets(distinct.take(order)), block.number, receivers)
+    return _wrap_lists(*content_and_offsets(distinct.take(order)), block.number, receivers)
 
 
 def _segment_once(tokenizer: WordTokenizer, parcels: pa.Table) -> pa.Table:
