@@ -71,10 +71,13 @@ class CellSearch:
     def _striped(self, members: DataFrame) -> DataFrame:
         """The members of cells with several components. Each must meet the stripes below ``partners``."""
         parts = members.groupBy("cell", "component").agg(F.sum("load").alias("load"), F.min("n").alias("n"))
+        outside = F.sum("load") - F.max("load")
+        # Few outsiders are cheap to copy, so the insiders then spread over many small tiles.
+        inner_load = F.least(F.greatest(outside, F.lit(self.stripe_load / 32)), F.lit(self.stripe_load))
         cells = parts.groupBy("cell").agg(
             F.max(F.struct("load", "component"))["component"].alias("largest"),
-            F.ceil(F.max("load") / self.stripe_load).alias("inner"),
-            F.ceil((F.sum("load") - F.max("load")) / self.stripe_load).alias("outer"),
+            F.ceil(F.max("load") / inner_load).alias("inner"),
+            F.ceil(outside / self.stripe_load).alias("outer"),
             F.min("n").alias("smallest"),
         )
         inner, outer, lot = F.col("inner"), F.col("outer"), F.xxhash64("cell", "row")
