@@ -1,15 +1,20 @@
 """Blocks stay bounded and in order, however the ids lie and however few tasks share them."""
 
+import random
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import corpus, odd_rows, prose
-from tollscope.llm import blocks, key_ranges
+from tests.llm.support import SYLLABLES, corpus, odd_rows, prose
+from tollscope.llm import blocks, key_ranges, parcels
 from tollscope.llm.blocks import ROW_BYTES, Blocks
 from tollscope.llm.packing import pack_documents
+from tollscope.llm.parcels import ASCENDING, Post
 from tollscope.llm.substring_dedup import repeated_passages
+from tollscope.llm.word_table import QUESTION
 
 ROWS = 6000
 ROWS_PER_BLOCK = 200
@@ -48,11 +53,44 @@ def test_more_borders_than_a_worker_should_hold_are_refused(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("operator", [repeated_passages, pack_documents])
-def test_tasks_that_share_many_blocks_give_the_same_rows(spark, monkeypatch, operator):
+def test_tasks_that_share_blocks_and_relay_parcels_give_the_same_rows(spark, monkeypatch, operator):
     rows = [(number, f"{prose(number, 60)} {prose(number % 7, 30)}") for number in range(60)]
     documents = corpus(spark, rows + odd_rows()[:5])
     one_block_each = operator(documents, block_bytes=4000).collect()
     monkeypatch.setattr(blocks, "MAX_TASKS", 3)
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 4)
     shared = operator(documents, block_bytes=4000).withColumn("task", F.spark_partition_id()).collect()
     assert {row.task for row in shared} == {0, 1, 2}
     assert sorted(row[:-1] for row in shared) == sorted(map(tuple, one_block_each))
+
+
+@pytest.mark.parametrize("max_fan_out", [11, 3])
+def test_records_arrive_whole_and_in_order_with_or_without_relays(monkeypatch, max_fan_out):
+    def by_receiver(sent):
+        every = pa.concat_tables(sent)
+        return [every.filter(every["receiver"].to_numpy() == number) for number in range(12)]
+
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", max_fan_out)
+    fields = [pa.field("n", pa.int64(), metadata=ASCENDING), ("flag", pa.bool_()), ("text", pa.binary())]
+    post, rng = Post(pa.schema(fields), 11), random.Random(1)
+    choices = {"n": [None, 5, -(2**63), 2**63 - 1], "flag": [None, True, False], "text": [None, b"", b"\0ab"]}
+    choices["receiver"] = range(1, 11)
+    sizes = [30, 9000, *[40] * 9]
+    tables = [pa.table({name: rng.choices(of, k=size) for name, of in choices.items()}) for size in sizes]
+    arrived = by_receiver(post.send(records, sender) for sender, records in enumerate(tables))
+    if not post.is_direct:
+        arrived = by_receiver(map(post.forward, filter(len, arrived)))
+    expected = [record | {"sender": n} for n, records in enumerate(tables) for record in records.to_pylist()]
+    found = [record | {"receiver": n} for n in range(12) for record in post.receive(arrived[n]).to_pylist()]
+    assert found == sorted(expected, key=lambda record: record["receiver"])
+
+
+def test_a_blocks_questions_stay_small_among_millions_of_blocks():
+    rng = np.random.default_rng(1)
+    words = pa.array({"".join(parts).encode() for parts in rng.choice(SYLLABLES, (400_000, 5))})
+
+    def size_among(count):
+        questions = pa.table({"word": words, "receiver": rng.integers(count, size=len(words))})
+        return Post(QUESTION, count).send(questions, 0).nbytes
+
+    assert size_among(8_000_000) < 2 * size_among(70)

@@ -15,11 +15,12 @@ from tokenizers import Tokenizer
 from tests.llm.support import corpus, odd_rows, with_clashing_columns
 from tests.support import data_dir, plan_of, rows
 from tollscope.llm import chunk_cache, prefix_bpe, queries
+from tollscope.llm.arrays import content_and_offsets
 from tollscope.llm.byte_chunks import ChunkSplitter
 from tollscope.llm.byte_pairs import TOKENIZER, BytePairs, decoded_byte_pairs, encode_byte_pairs
 from tollscope.llm.corpus import read_table
 from tollscope.llm.prefix_bpe import PrefixEncoder
-from tollscope.llm.word_table import content_and_offsets, read_model
+from tollscope.llm.word_table import read_model
 from tollscope.runtime import small_table
 
 FRAGMENTS = [

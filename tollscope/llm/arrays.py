@@ -1,10 +1,11 @@
-"""Small NumPy idioms for work inside a task."""
+"""Small NumPy and Arrow idioms for work inside a task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 # 2**64 divided by the golden ratio: an odd multiplier that spreads bits evenly.
@@ -50,3 +51,15 @@ def shingle_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
     for shift in range(1, size):
         hashes = scramble(hashes) + word_hashes[shift : shift + count]
     return hashes
+
+
+def content_and_offsets(strings: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings in a row, and where each begins; the reverse of :func:`binary_slices`."""
+    _, offsets, content = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
+    return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binary_slices(content: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

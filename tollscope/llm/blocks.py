@@ -1,29 +1,30 @@
 """A corpus dealt into blocks of bounded size, for operators that ask a corpus-wide table about their text.
 
-Such an operator visits each block twice: once to send out its distinct keys, and once with the answers.
+Such an operator visits each block to send out its distinct keys, and again with the answers.
 The texts are shuffled a single time and every visit reads that shuffle. What a block holds, and in which
 order, depends only on the rows, so a task that is run again sends and expects exactly the same.
 
-Keys and answers travel in parcels: one row for all that one task has to say to another.
+Work returns tables of records that each name a ``receiver``, a number below the count of blocks. They
+travel in :mod:`parcels`, and arrive as one table, ordered by ``sender``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollscope.llm.arrays import run_starts
 from tollscope.llm.corpus import doc_id, ship_library, whole_text
 from tollscope.llm.key_ranges import even_ranges
+from tollscope.llm.parcels import PARCELS, Post
 
 # A task needs about twelve times this much memory.
 BLOCK_BYTES = 12 << 20
@@ -48,6 +49,13 @@ class Block:
         self.rows: pa.Table = ordered.drop_columns(["block", "packed"])
 
 
+class Mail(NamedTuple):
+    """Parcels at their receivers, and the post that can open them."""
+
+    by_receiver: GroupedData
+    post: Post
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Documents in up to ``count`` blocks. A task that gets several works on one at a time."""
@@ -82,32 +90,54 @@ class Blocks:
         rows = documents.select(block.cast("int").alias("block"), doc_id(), packed, *carried)
         return cls(dealt_to_tasks(rows, "block", count), count)
 
-    def visit(self, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
+    def visit(self, work: Callable[[Block], Iterable[pa.Table]], sends: pa.Schema) -> Mail:
+        post = Post(sends, self.count)
+
         def with_block(rows: pa.Table) -> pa.Table:
-            return work(Block(rows))
+            return _sent(post, work(Block(rows)), rows["block"][0].as_py())
 
-        return self.rows.groupBy("block").applyInArrow(with_block, schema)
+        return self._routed(self.rows.groupBy("block").applyInArrow(with_block, PARCELS), post)
 
-    def deliver(self, parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call ``work`` with all parcels of each ``receiver``, a number below ``count``."""
+    def deliver(self, mail: Mail, work: Callable[[pa.Table], Iterable[pa.Table]], sends: pa.Schema) -> Mail:
+        """Call ``work`` with the records of each receiver that has any."""
+        receive, post = mail.post.receive, Post(sends, self.count)
 
-        def with_parcels(received: pa.Table) -> pa.Table:
-            return work(received.sort_by("sender"))
+        def with_records(parcels: pa.Table) -> pa.Table:
+            return _sent(post, work(receive(parcels)), parcels["receiver"][0].as_py())
 
-        return self._by_receiver(parcels).applyInArrow(with_parcels, schema)
+        return self._routed(mail.by_receiver.applyInArrow(with_records, PARCELS), post)
 
     def revisit(
-        self, parcels: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema: str | StructType
+        self, mail: Mail, work: Callable[[Block, pa.Table], Iterable[pa.Table]], sends: pa.Schema
+    ) -> Mail:
+        """Call ``work`` with each block and the records, if any, whose receiver is its number."""
+        post = Post(sends, self.count)
+
+        def sending(block: Block, records: pa.Table) -> pa.Table:
+            return _sent(post, work(block, records), block.number)
+
+        return self._routed(self.finish(mail, sending, PARCELS), post)
+
+    def finish(
+        self, mail: Mail, work: Callable[[Block, pa.Table], pa.Table], schema: str | StructType
     ) -> DataFrame:
-        """Call ``work`` with each block and the parcels, if any, whose ``receiver`` is its number."""
+        """Like :meth:`revisit`, but ``work`` returns the rows of a result."""
+        receive = mail.post.receive
+
+        def with_block_and_records(rows: pa.Table, parcels: pa.Table) -> pa.Table:
+            return work(Block(rows), receive(parcels))
 
-        def with_block_and_parcels(rows: pa.Table, received: pa.Table) -> pa.Table:
-            return work(Block(rows), received.sort_by("sender"))
+        together = self.rows.groupBy("block").cogroup(mail.by_receiver)
+        return together.applyInArrow(with_block_and_records, schema)
 
-        together = self.rows.groupBy("block").cogroup(self._by_receiver(parcels))
-        return together.applyInArrow(with_block_and_parcels, schema)
+    def _routed(self, parcels: DataFrame, post: Post) -> Mail:
+        def relay(arrived: pa.Table) -> pa.Table:
+            return post.forward(arrived)
 
-    def _by_receiver(self, parcels: DataFrame):
+        last_hop = parcels if post.is_direct else self._by_receiver(parcels).applyInArrow(relay, PARCELS)
+        return Mail(self._by_receiver(last_hop), post)
+
+    def _by_receiver(self, parcels: DataFrame) -> GroupedData:
         return dealt_to_tasks(parcels, "receiver", self.count).groupBy("receiver")
 
 
@@ -122,34 +152,8 @@ def dealt_to_tasks(rows: DataFrame, number: str, count: int) -> DataFrame:
     return rows.repartitionById(min(count, MAX_TASKS), number)
 
 
-def parcel_schema(**fields: str) -> str:
-    """The schema of what :func:`wrap` makes of records with these fields."""
-    return ", ".join(["sender int, receiver int", *(f"{name} array<{of}>" for name, of in fields.items())])
-
-
-def wrap(records: pa.Table, sender: int, receivers: np.ndarray) -> pa.Table:
-    """One parcel per receiver, with a list for each column. Records keep their order within a parcel."""
-    order = np.argsort(receivers, kind="stable")
-    starts = run_starts(receivers[order])
-    offsets = pa.array(np.append(starts, len(order)), pa.int32())
-    lists = {
-        name: pa.ListArray.from_arrays(offsets, column.combine_chunks().take(order))
-        for name, column in zip(records.column_names, records.columns)
-    }
-    senders = np.full(len(starts), sender, np.int32)
-    return pa.table({"sender": senders, "receiver": receivers[order[starts]].astype(np.int32)} | lists)
-
-
-def unwrap(parcels: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """The records in these parcels, and the sender of each."""
-    lists = parcels.drop_columns(["sender", "receiver"])
-    records = pa.table([pc.list_flatten(column) for column in lists.columns], lists.column_names)
-    sizes = pc.list_value_length(lists[0]).fill_null(0).to_numpy()
-    return records, np.repeat(parcels["sender"].to_numpy(), sizes)
-
-
-def addressee(parcels: pa.Table) -> int:
-    return parcels["receiver"][0].as_py()
+def _sent(post: Post, tables: Iterable[pa.Table], sender: int) -> pa.Table:
+    return pa.concat_tables(post.send(records, sender) for records in tables)
 
 
 def _row_bytes() -> Column:

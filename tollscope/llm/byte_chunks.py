@@ -13,8 +13,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tollscope.llm.arrays import offsets_of, ranges
-from tollscope.llm.word_table import binary_slices
+from tollscope.llm.arrays import binary_slices, offsets_of, ranges
 
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 UNSEEN, WHITESPACE, LETTER, NUMBER, SIGN = range(5)

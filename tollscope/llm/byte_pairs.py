@@ -15,11 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollscope.llm.arrays import content_and_offsets
 from tollscope.llm.byte_chunks import ChunkSplitter
 from tollscope.llm.chunk_cache import chunk_ids, spelled_out, text_slices
 from tollscope.llm.corpus import doc_id, ship_library, utf8_text
 from tollscope.llm.prefix_bpe import PrefixEncoder
-from tollscope.llm.word_table import content_and_offsets, read_model
+from tollscope.llm.word_table import read_model
 
 TOKENIZER = "byte_bpe_50k.json"
 

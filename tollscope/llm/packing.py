@@ -11,10 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tollscope.llm.arrays import ranges
+from tollscope.llm.arrays import binary_slices, ranges
 from tollscope.llm.blocks import BLOCK_BYTES, Blocks
 from tollscope.llm.spaced_words import SpacedWords
-from tollscope.llm.word_table import TokenizedBlock, binary_slices, tokenize_blocks
+from tollscope.llm.word_table import TokenizedBlock, tokenize_blocks
 
 TOKENIZER = "word_bpe_49k.json"
 SENTENCE_ENDS = (".", "!", "?", '."', "。")

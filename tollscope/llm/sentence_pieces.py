@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tollscope.llm.arrays import offsets_of
+from tollscope.llm.arrays import binary_slices, offsets_of
 from tollscope.llm.blocks import BLOCK_BYTES, Blocks
 from tollscope.llm.corpus import ship_library
-from tollscope.llm.word_table import TokenizedBlock, binary_slices, read_model, tokenize_blocks
+from tollscope.llm.word_table import TokenizedBlock, read_model, tokenize_blocks
 
 MODEL = "piece_bpe_32k.model"
 MARKER = "▁"

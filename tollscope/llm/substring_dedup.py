@@ -30,12 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollscope.llm.arrays import hash_each, offsets_of, ranges, run_starts
-from tollscope.llm.blocks import BLOCK_BYTES, LAST_ID, Block, Blocks, addressee, parcel_schema, unwrap, wrap
+from tollscope.llm.blocks import BLOCK_BYTES, LAST_ID, Block, Blocks
 from tollscope.llm.corpus import with_text
+from tollscope.llm.parcels import ASCENDING
 from tollscope.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tollscope.llm.window_routing import (
-    HOMES,
-    REPORTS,
+    ANSWER,
+    REPORT,
     Homes,
     Layout,
     Routes,
@@ -48,25 +49,26 @@ from tollscope.llm.window_routing import (
 
 WIDTH = 50
 SHARD_BYTES = 1 << 20
+RUNS_AT_ONCE = 1 << 16
 # An anchor is frequent if its runs are heavier than this, in all.
 FREQUENT_BYTES = 256 << 10
 
-# A block's routes, in a parcel to itself, which spares it finding its anchors a third time.
-NOTE = ", note binary"
+# A block's routes, in a record to itself, which spares it finding its anchors a third time.
+NOTE = pa.field("note", pa.binary())
 # The windows from start to end in a block: a run if it has a text, an echo if it has a source, and
 # otherwise a mark, which says that they are repeated.
-STRETCH = {
-    "block": "int",
-    "start": "long",
-    "end": "long",
-    "doc_id": "long",
-    "home": "int",
-    "detour": "boolean",
-    "text": "binary",
-    "source": "long",
-}
-STRETCHES = parcel_schema(**STRETCH)
-ARROW_TYPES = {"int": pa.int32(), "long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
+STRETCH = pa.schema(
+    [
+        ("block", pa.int32()),
+        pa.field("start", pa.int64(), metadata=ASCENDING),
+        pa.field("end", pa.int64(), metadata=ASCENDING),
+        pa.field("doc_id", pa.int64(), metadata=ASCENDING),
+        ("home", pa.int32()),
+        ("detour", pa.bool_()),
+        ("text", pa.binary()),
+        ("source", pa.int64()),
+    ]
+)
 RESULT = "n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
 BOOKMARKS = "bookmarks"
 
@@ -94,15 +96,15 @@ def repeated_passages(
         raise ValueError("width must be at least 8 bytes")
     blocks = Blocks.by_hash(documents, *carried, block_bytes=block_bytes)
     layout = Layout(width, blocks.count)
-    anchors = blocks.visit(partial(_report_anchors, layout), REPORTS)
-    homes = blocks.deliver(anchors, partial(assign_homes, frequent_bytes), HOMES)
-    windows = blocks.revisit(homes, partial(_report_windows, layout), REPORTS + NOTE)
-    window_homes = blocks.deliver(windows, _assign_window_homes, HOMES + NOTE)
-    runs = blocks.revisit(window_homes, partial(_send_runs, layout), STRETCHES)
-    marks_and_detoured_runs = blocks.deliver(runs, partial(_search_shards, layout), STRETCHES)
-    marks = blocks.deliver(marks_and_detoured_runs, partial(_search_shards, layout), STRETCHES)
+    anchors = blocks.visit(partial(_report_anchors, layout), REPORT)
+    homes = blocks.deliver(anchors, partial(assign_homes, frequent_bytes), ANSWER)
+    windows = blocks.revisit(homes, partial(_report_windows, layout), REPORT.append(NOTE))
+    window_homes = blocks.deliver(windows, _assign_window_homes, ANSWER.append(NOTE))
+    runs = blocks.revisit(window_homes, partial(_send_runs, layout), STRETCH)
+    marks_and_detoured_runs = blocks.deliver(runs, partial(_search_shards, layout), STRETCH)
+    marks = blocks.deliver(marks_and_detoured_runs, partial(_search_shards, layout), STRETCH)
     schema = StructType([*blocks.rows.drop("block", "packed").schema, *StructType.fromDDL(RESULT)])
-    return blocks.revisit(marks, partial(_cut_marks, width, whole_characters), schema)
+    return blocks.finish(marks, partial(_cut_marks, width, whole_characters), schema)
 
 
 def remove_repeated_passages(documents: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -122,62 +124,68 @@ def restored_rows(carriers: DataFrame, text: Column) -> DataFrame:
     return with_text(carriers.select(restored.alias("row")).select("row.*"), F.col("text"))
 
 
-def _report_anchors(layout: Layout, block: Block) -> pa.Table:
-    return report(layout, block.number, keyed_by_anchor(layout, block))
+def _report_anchors(layout: Layout, block: Block) -> Iterator[pa.Table]:
+    yield report(layout, keyed_by_anchor(layout, block))
 
 
-def _report_windows(layout: Layout, block: Block, parcels: pa.Table) -> pa.Table:
-    routes = Homes(parcels).routes(keyed_by_anchor(layout, block))
+def _report_windows(layout: Layout, block: Block, answers: pa.Table) -> Iterator[pa.Table]:
+    routes = Homes(answers).routes(keyed_by_anchor(layout, block))
+    yield pa.table({"note": [routes.as_note()], "receiver": [block.number]})
     frequent, _ = _distinct_runs(layout, block, routes.under_frequent_anchors())
-    reports = [report(layout, block.number, windows) for windows in keyed_by_window(layout, frequent)]
-    number = pa.array([block.number], pa.int32())
-    note = pa.table({"sender": number, "receiver": number, "note": [routes.as_note()]})
-    return pa.concat_tables([*reports, note], promote_options="default")
+    yield from (report(layout, windows) for windows in keyed_by_window(layout, frequent))
 
 
-def _assign_window_homes(parcels: pa.Table) -> pa.Table:
-    notes = parcels.filter(parcels["note"].is_valid()).select(["sender", "receiver", "note"])
-    answers = assign_homes(math.inf, parcels.drop_columns("note"))
-    return pa.concat_tables([answers, notes], promote_options="default")
+def _assign_window_homes(received: pa.Table) -> Iterator[pa.Table]:
+    yield received.filter(received["note"].is_valid()).rename_columns({"sender": "receiver"})
+    yield from assign_homes(math.inf, received.drop_columns("note").filter(received["note"].is_null()))
 
 
-def _send_runs(layout: Layout, block: Block, parcels: pa.Table) -> pa.Table:
-    routes = Routes.from_note(parcels["note"].drop_null()[0].as_py())
-    homes = Homes(parcels.drop_columns("note"))
+def _send_runs(layout: Layout, block: Block, received: pa.Table) -> Iterator[pa.Table]:
+    routes = Routes.from_note(received["note"].drop_null()[0].as_py())
+    homes = Homes(received.filter(received["note"].is_null()))
     direct, settled = _distinct_runs(layout, block, routes.with_a_home())
     frequent, equal_as_wholes = _distinct_runs(layout, block, routes.under_frequent_anchors())
     shared_parts = zip(*map(homes.routes, keyed_by_window(layout, frequent)))
     parts, equal_as_parts = _distinct_runs(layout, block, Routes(*map(np.concatenate, shared_parts)))
     runs = pa.concat_tables([direct, _with_detour(parts, True)])
-    return _post(layout, block.number, runs, [settled, equal_as_wholes, equal_as_parts])
+    yield _addressed(layout, runs, [settled, equal_as_wholes, equal_as_parts])
 
 
 def _distinct_runs(layout: Layout, block: Block, routes: Routes) -> tuple[pa.Table, pa.Table]:
     """The first run with each text, and the others: as marks if their id is larger, or else as echoes."""
     starts, ends, homes = routes
-    data, rows = b"\n".join(block.texts), text_starts_of(block).searchsorted(starts, side="right") - 1
-    texts = pa.array([data[a:b] for a, b in zip(starts.data, (ends + layout.width - 1).data)], pa.binary())
-    kinds = texts.dictionary_encode().indices.to_numpy()
-    firsts = np.unique(kinds, return_index=True)[1][kinds]
-    blocks, ids = np.full(len(starts), block.number), block.rows["doc_id"].fill_null(LAST_ID).to_numpy()[rows]
-    runs = _stretches(blocks, starts, ends, doc_id=ids, home=homes, text=texts)
-    others = _stretches(blocks, starts, ends, source=pa.array(starts[firsts], mask=ids > ids[firsts]))
-    is_first = starts == starts[firsts]
-    return _with_detour(runs.filter(is_first), False), others.filter(~is_first)
+    texts = _substrings(b"\n".join(block.texts), starts, ends + layout.width - 1).dictionary_encode()
+    kinds = texts.indices.to_numpy()
+    # Kinds are numbered in the order in which they first appear.
+    firsts = run_starts(np.maximum.accumulate(kinds))
+    rows = text_starts_of(block).searchsorted(starts, side="right") - 1
+    ids, sources = block.rows["doc_id"].fill_null(LAST_ID).to_numpy()[rows], firsts[kinds]
+    places = np.full(len(starts), block.number, np.int32), starts, ends
+    own = {"doc_id": ids[firsts], "home": homes[firsts], "text": texts.dictionary}
+    runs = _stretches(*(values[firsts] for values in places), **own)
+    others = _stretches(*places, source=pa.array(starts[sources], mask=ids > ids[sources]))
+    return _with_detour(runs, False), others.filter(starts != starts[sources])
+
+
+def _substrings(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """A slice of them at a time, as Python's strings take twice the room of Arrow's."""
+    slices = zip(*(np.array_split(places, len(places) // RUNS_AT_ONCE + 1) for places in (starts, ends)))
+    texts = ([data[a:b] for a, b in zip(firsts.tolist(), lasts.tolist())] for firsts, lasts in slices)
+    return pa.concat_arrays([pa.array(some, pa.binary()) for some in texts])
 
 
 def _with_detour(runs: pa.Table, detour: bool) -> pa.Table:
     return runs.set_column(runs.column_names.index("detour"), "detour", pa.repeat(detour, len(runs)))
 
 
-def _search_shards(layout: Layout, parcels: pa.Table) -> pa.Table:
+def _search_shards(layout: Layout, arrived: pa.Table) -> Iterator[pa.Table]:
     """Settle the runs that are at home, send the others there, and pass on all else."""
-    received, _ = unwrap(parcels)
+    received = arrived.drop_columns("sender")
     runs, copies = _collapse(received.filter(received["text"].is_valid()))
     at_home = ~runs["detour"].to_numpy()
     repeats = [_later_windows(shard, layout.width) for shard in _shards(runs.filter(at_home), layout.width)]
     settled = [received.filter(received["text"].is_null()), copies, *repeats]
-    return _post(layout, addressee(parcels), _with_detour(runs.filter(~at_home), False), settled)
+    yield _addressed(layout, _with_detour(runs.filter(~at_home), False), settled)
 
 
 def _collapse(runs: pa.Table) -> tuple[pa.Table, pa.Table]:
@@ -221,19 +229,19 @@ def _windows(runs: pa.Table) -> np.ndarray:
     return runs["end"].to_numpy() - runs["start"].to_numpy()
 
 
-def _post(layout: Layout, sender: int, runs: pa.Table, settled: list[pa.Table]) -> pa.Table:
+def _addressed(layout: Layout, runs: pa.Table, settled: list[pa.Table]) -> pa.Table:
     """Address runs to their homes or, on a detour, by their own hash; and the rest to their blocks."""
     marks, echoes = _marks_and_echoes(pa.concat_tables(settled))
     stops, on_detour = runs["home"].to_numpy().copy(), runs["detour"].to_numpy()
     stops[on_detour] = hash_each(runs["text"].filter(on_detour).to_pylist()) >> np.uint64(33)
     receivers = np.concatenate([stops % layout.partitions, marks["block"], echoes["block"]])
-    return wrap(pa.concat_tables([runs, marks, echoes]), sender, receivers)
+    return pa.concat_tables([runs, marks, echoes]).append_column("receiver", pa.array(receivers))
 
 
 def _stretches(block: np.ndarray, start: np.ndarray, end: np.ndarray, **others: Sequence) -> pa.Table:
     given = {"block": block, "start": start, "end": end} | others
     blank = pa.nulls(len(start))
-    return pa.table({name: pa.array(given.get(name, blank), ARROW_TYPES[of]) for name, of in STRETCH.items()})
+    return pa.table({field.name: pa.array(given.get(field.name, blank), field.type) for field in STRETCH})
 
 
 def _marks(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
@@ -274,9 +282,9 @@ def _repeated_windows(settled: pa.Table, size: int) -> tuple[np.ndarray, np.ndar
     return edges[::2], edges[1::2]
 
 
-def _cut_marks(width: int, whole_characters: bool, block: Block, parcels: pa.Table) -> pa.Table:
+def _cut_marks(width: int, whole_characters: bool, block: Block, settled: pa.Table) -> pa.Table:
     text_starts = text_starts_of(block)
-    starts, ends = _repeated_windows(unwrap(parcels)[0], text_starts[-1])
+    starts, ends = _repeated_windows(settled, text_starts[-1])
     ends += width - 1
     if whole_characters:
         continues = np.frombuffer(b"\n".join([*block.texts, b""]), np.uint8) >> 6 == 0b10

@@ -21,7 +21,8 @@ import pyarrow as pa
 import zstandard
 
 from tollscope.llm.arrays import MIX, offsets_of, ranges, run_starts, scramble
-from tollscope.llm.blocks import Block, addressee, parcel_schema, unwrap, wrap
+from tollscope.llm.blocks import Block
+from tollscope.llm.parcels import ASCENDING
 
 REGION_BYTES = 512
 LOAD_UNIT = 128
@@ -32,8 +33,9 @@ NO_HOME = -1
 # Under a frequent anchor, longer stretches are divided, so that those of a periodic text come out equal.
 FREQUENT_STRETCH_WINDOWS = 64
 
-REPORTS = parcel_schema(tag="int", region="smallint", load="smallint", shared="boolean")
-HOMES = parcel_schema(tag="int", home="int")
+TAG = pa.field("tag", pa.int32(), metadata=ASCENDING)
+REPORT = pa.schema([TAG, ("region", pa.int16()), ("load", pa.int16()), ("shared", pa.bool_())])
+ANSWER = pa.schema([TAG, ("home", pa.int32())])
 
 
 class Layout(NamedTuple):
@@ -82,9 +84,9 @@ class Routes(NamedTuple):
 class Homes:
     """The answers that a block got: the home of each of its keys that is shared."""
 
-    def __init__(self, parcels: pa.Table):
-        answers, senders = unwrap(parcels)
-        self._keys = pd.Index(senders.astype(np.int64) << 32 | answers["tag"].to_numpy().view(np.uint32))
+    def __init__(self, answers: pa.Table):
+        partitions, tags = answers["sender"].to_numpy().astype(np.int64), answers["tag"].to_numpy()
+        self._keys = pd.Index(partitions << 32 | tags.view(np.uint32))
         self._homes = answers["home"].to_numpy()
 
     def routes(self, keyed: Keyed) -> Routes:
@@ -133,8 +135,8 @@ def keyed_by_window(layout: Layout, runs: pa.Table) -> Iterator[Keyed]:
         yield Keyed(_keys(layout, hashes), np.arange(first, end).repeat(windows), starts, starts + 1)
 
 
-def report(layout: Layout, sender: int, keyed: Keyed) -> pa.Table:
-    """Parcels that name each distinct key, where it is first, what it weighs, and if it is seen twice."""
+def report(layout: Layout, keyed: Keyed) -> pa.Table:
+    """Each distinct key, where it is first, what it weighs, and if it is seen twice."""
     keys, wholes, starts, ends = keyed
     order = keys.argsort()
     groups = run_starts(keys[order])
@@ -145,24 +147,24 @@ def report(layout: Layout, sender: int, keyed: Keyed) -> pa.Table:
         "region": (starts[first] // REGION_BYTES).astype(np.int16),
         "load": np.minimum(load, np.iinfo(np.int16).max).astype(np.int16),
         "shared": wholes[first] != wholes[last],
+        "receiver": keys[first] >> 32,
     }
-    return wrap(pa.table(reports), sender, keys[first] >> 32)
+    return pa.table(reports)
 
 
-def assign_homes(frequent_bytes: float, parcels: pa.Table) -> pa.Table:
+def assign_homes(frequent_bytes: float, reports: pa.Table) -> Iterator[pa.Table]:
     """Answer the reports of shared keys. A key that weighs more than ``frequent_bytes`` gets no home."""
-    reports, senders = unwrap(parcels)
-    reports, count = reports.append_column("sender", pa.array(senders)), len(reports) // KEYS_AT_ONCE + 1
-    parts = reports["tag"].to_numpy() % count
-    answers = pa.concat_tables(_answers(reports.filter(parts == n), frequent_bytes) for n in range(count))
-    return wrap(answers.select(["tag", "home"]), addressee(parcels), answers["sender"].to_numpy())
+    count = len(reports) // KEYS_AT_ONCE + 1
+    parts = (reports["tag"].to_numpy().view(np.uint32) >> 16) * count >> 16
+    yield pa.concat_tables(_answers(reports.filter(parts == part), frequent_bytes) for part in range(count))
 
 
 def _answers(reports: pa.Table, frequent_bytes: float) -> pa.Table:
     """The home of each shared tag, once for each block that reported it."""
     askers = reports["tag"].to_numpy().astype(np.int64) << 32 | reports["sender"].to_numpy()
     order = askers.argsort()
-    tags, regions, loads, shared, senders = (column.to_numpy()[order] for column in reports.columns)
+    columns = reports.select([*REPORT.names, "sender"]).columns
+    tags, regions, loads, shared, senders = (column.to_numpy()[order] for column in columns)
     groups = run_starts(tags)
     sizes = np.diff(groups, append=len(tags))
     places = senders.astype(np.uint64) << np.uint64(16) | regions.view(np.uint16)
@@ -170,7 +172,7 @@ def _answers(reports: pa.Table, frequent_bytes: float) -> pa.Table:
     homes[np.add.reduceat(loads, groups, dtype=np.int64) * LOAD_UNIT > frequent_bytes] = NO_HOME
     asked = run_starts(askers[order])
     due = asked[(np.repeat(sizes > 1, sizes) | shared)[asked]]
-    return pa.table({"tag": tags[due], "home": np.repeat(homes, sizes)[due], "sender": senders[due]})
+    return pa.table({"tag": tags[due], "home": np.repeat(homes, sizes)[due], "receiver": senders[due]})
 
 
 def _window_anchors(data: bytes, width: int) -> np.ndarray:

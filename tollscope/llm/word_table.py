@@ -9,7 +9,7 @@ block, and the table is never gathered in one place.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -18,14 +18,13 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 
-from tollscope.llm.arrays import hash_each, offsets_of, run_starts, scramble
-from tollscope.llm.blocks import Block, Blocks, addressee
+from tollscope.llm.arrays import binary_slices, content_and_offsets, hash_each, offsets_of, scramble
+from tollscope.llm.blocks import Block, Blocks
 
-# Words or their ids, as the compressed lengths and the compressed content of consecutive lists.
-PARCELS = "sender int, receiver int, count int, lengths binary, content binary"
+QUESTION = pa.schema({"word": pa.binary()})
+ANSWER = pa.schema({"ids": pa.binary()})
 WORDS_AT_ONCE = 16_384
 
 
@@ -66,10 +65,10 @@ def tokenize_blocks(
     blocks: Blocks, tokenizer: WordTokenizer, finish: Callable[[TokenizedBlock], pa.Table], schema: str
 ) -> DataFrame:
     """Tokenize every block, and return the rows that ``finish`` makes of them."""
-    questions = blocks.visit(partial(_ask, tokenizer, blocks.count), PARCELS)
-    answers = blocks.deliver(questions, partial(_segment_once, tokenizer), PARCELS)
+    questions = blocks.visit(partial(_ask, tokenizer, blocks.count), QUESTION)
+    answers = blocks.deliver(questions, partial(_segment_once, tokenizer), ANSWER)
     join_back = partial(_join_back, tokenizer, blocks.count)
-    return blocks.revisit(answers, lambda block, parcels: finish(join_back(block, parcels)), schema)
+    return blocks.finish(answers, lambda block, received: finish(join_back(block, received)), schema)
 
 
 def _coded_words(tokenizer: WordTokenizer, block: Block) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -93,12 +92,6 @@ def dictionary_of(words: pa.BinaryArray) -> pa.DictionaryArray:
     return words.dictionary_encode()
 
 
-def content_and_offsets(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    _, offsets, content = words.buffers()
-    offsets = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset)
-    return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
 def _word_hashes(words: pa.BinaryArray) -> np.ndarray:
     hashes = np.empty(len(words), np.uint64)
     for first in range(0, len(words), WORDS_AT_ONCE):
@@ -118,69 +111,35 @@ def _hash_together(words: pa.BinaryArray) -> np.ndarray:
     return scramble(hashes)
 
 
-def _table_partitions(words: pa.Array, partitions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a block asks for its distinct words, and whom it asks for each."""
-    receivers = (_word_hashes(words) % partitions).astype(np.min_scalar_type(partitions))
-    order = receivers.argsort(kind="stable")
-    return order, receivers[order]
+def _table_partitions(words: pa.Array, partitions: int) -> np.ndarray:
+    return (_word_hashes(words) % partitions).astype(np.min_scalar_type(partitions))
 
 
-def _ask(tokenizer: WordTokenizer, partitions: int, block: Block) -> pa.Table:
+def _ask(tokenizer: WordTokenizer, partitions: int, block: Block) -> Iterator[pa.Table]:
     distinct = _coded_words(tokenizer, block)[0].dictionary
-    order, receivers = _table_partitions(distinct, partitions)
-    return _wrap_lists(*content_and_offsets(distinct.take(order)), block.number, receivers)
+    yield pa.table({"word": distinct, "receiver": _table_partitions(distinct, partitions)})
 
 
-def _segment_once(tokenizer: WordTokenizer, parcels: pa.Table) -> pa.Table:
-    content, offsets = _unwrap_lists(parcels, np.uint8)
-    asked = dictionary_of(binary_slices(content, offsets))
+def _segment_once(tokenizer: WordTokenizer, questions: pa.Table) -> Iterator[pa.Table]:
+    asked = dictionary_of(questions["word"].combine_chunks())
     ids, lengths = [], []
     for first in range(0, len(asked.dictionary), WORDS_AT_ONCE):
         words = asked.dictionary[first : first + WORDS_AT_ONCE].to_numpy(False)
         segmented = tokenizer.segment([word.decode(errors="replace") for word in words])
         ids.append(np.fromiter(chain.from_iterable(segmented), tokenizer.id_type))
         lengths += map(len, segmented)
-    answers = pa.LargeListArray.from_arrays(offsets_of(lengths), np.concatenate(ids)).take(asked.indices)
-    askers = np.repeat(parcels["sender"].to_numpy(), parcels["count"].to_numpy())
-    return _wrap_lists(answers.values.to_numpy(), answers.offsets.to_numpy(), addressee(parcels), askers)
+    answers = binary_slices(np.concatenate(ids), offsets_of(lengths) * tokenizer.id_type.itemsize)
+    yield pa.table({"ids": answers.take(asked.indices), "receiver": questions["sender"]})
 
 
-def _join_back(tokenizer: WordTokenizer, partitions: int, block: Block, parcels: pa.Table) -> TokenizedBlock:
+def _join_back(tokenizer: WordTokenizer, partitions: int, block: Block, answers: pa.Table) -> TokenizedBlock:
     words, first_words = _coded_words(tokenizer, block)
-    order, _ = _table_partitions(words.dictionary, partitions)
+    order = _table_partitions(words.dictionary, partitions).argsort(kind="stable")
     asked_as = np.empty(len(order), np.int32)
     asked_as[order] = np.arange(len(order))
-    ids, offsets = _unwrap_lists(parcels, tokenizer.id_type)
-    joined = pa.ListArray.from_arrays(offsets.astype(np.int32), ids).take(asked_as[words.indices.to_numpy()])
-    doc_ids = block.rows["doc_id"].combine_chunks()
+    content, offsets = content_and_offsets(answers["ids"].combine_chunks())
+    ids = pa.ListArray.from_arrays(offsets // tokenizer.id_type.itemsize, content.view(tokenizer.id_type))
+    joined, doc_ids = ids.take(asked_as[words.indices.to_numpy()]), block.rows["doc_id"].combine_chunks()
     return TokenizedBlock(
         block.number, doc_ids, words, first_words, joined.values.to_numpy(), joined.offsets.to_numpy()
     )
-
-
-def binary_slices(content: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
-def _wrap_lists(content: np.ndarray, offsets: np.ndarray, sender: int, receivers: np.ndarray) -> pa.Table:
-    """One parcel for each run of lists with the same receiver."""
-    pack = zstandard.ZstdCompressor(level=1).compress
-    firsts = run_starts(receivers)
-    counts = np.diff(firsts, append=len(receivers))
-    lengths = np.diff(offsets).astype(np.int32)
-    spans = list(zip(firsts, firsts + counts))
-    parcels = {
-        "sender": np.full(len(firsts), sender, np.int32),
-        "receiver": receivers[firsts].astype(np.int32),
-        "count": counts.astype(np.int32),
-        "lengths": pa.array([pack(lengths[a:b]) for a, b in spans], pa.binary()),
-        "content": pa.array([pack(content[offsets[a] : offsets[b]]) for a, b in spans], pa.binary()),
-    }
-    return pa.table(parcels)
-
-
-def _unwrap_lists(parcels: pa.Table, content_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    unpack = zstandard.ZstdDecompressor().decompress
-    content, lengths = (b"".join(map(unpack, parcels[name].to_pylist())) for name in ("content", "lengths"))
-    return np.frombuffer(content, content_type), offsets_of(np.frombuffer(lengths, np.int32))
