@@ -1,4 +1,6 @@
 import random
+import subprocess
+import sys
 from itertools import product
 
 import pytest
@@ -6,7 +8,7 @@ import pytest
 from tests.llm.support import corpus, odd_rows, prose, with_clashing_columns
 from tests.support import data_dir, rows
 from tollscope.llm import queries
-from tollscope.llm.corpus import read_table
+from tollscope.llm.corpus import read_table, ship_library
 from tollscope.llm.license_scan import FIELD, Catalogue, find_licenses, word_bigrams
 from tollscope.llm.license_templates import MIT_TEXT, TEMPLATES
 
@@ -124,6 +126,14 @@ def test_matches_carry_their_places_and_odd_rows_have_none(spark):
     assert rows(find_licenses(corpus(spark, []))) == []
 
 
+def test_the_archive_for_the_executors_holds_all_templates(spark):
+    ship_library(spark)
+    [archive] = [path for path in sys.path if "/tollscope-" in path and path.endswith(".zip")]
+    program = f"""import sys; sys.path.insert(0, {archive!r})
+from tollscope.llm.license_templates import TEMPLATES; print(len(TEMPLATES))"""
+    assert int(subprocess.check_output([sys.executable, "-I", "-c", program])) == len(TEMPLATES)
+
+
 def test_the_query_finds_exactly_the_stated_licences(spark):
     notices = {"MIT": "MIT License", "Apache-2.0": "Apache", "GPL-3.0": "GNU", "CC-BY-NC-4.0": "CC BY-NC"}
     notices["All-Rights-Reserved"] = "All rights reserved"

@@ -67,7 +67,7 @@ def ship_library(spark: SparkSession) -> None:
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in _PACKAGE.rglob("*.py"):
+        for source in (*_PACKAGE.rglob("*.py"), *_PACKAGE.rglob("*.txt")):
             archive.write(source, source.relative_to(_PACKAGE.parent))
     target = StoragePath(spark, f"{scratch_folder(spark)}.zip")
     target.write_bytes(content.getvalue())
