@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollscope.llm.corpus import doc_id, ship_library, whole_text
+from tollscope.llm.corpus import doc_id, release_memory, ship_library, whole_text
 from tollscope.llm.key_ranges import even_ranges
 from tollscope.llm.parcels import PARCELS, Post
 
@@ -40,13 +40,12 @@ class Block:
     """One block inside a task, with its rows in the order of their ids."""
 
     def __init__(self, rows: pa.Table):
-        # Workers are reused, and Arrow would keep what the last task freed, out of NumPy's reach.
-        pa.default_memory_pool().release_unused()
         ordered = rows.sort_by([("doc_id", "ascending"), ("packed", "ascending")])
         unpack = zstandard.ZstdDecompressor().decompress
         self.number: int = ordered["block"][0].as_py()
         self.texts: list[bytes] = [unpack(packed.as_py()) for packed in ordered["packed"]]
         self.rows: pa.Table = ordered.drop_columns(["block", "packed"])
+        release_memory()
 
 
 class Mail(NamedTuple):
@@ -125,7 +124,7 @@ class Blocks:
         receive = mail.post.receive
 
         def with_block_and_records(rows: pa.Table, parcels: pa.Table) -> pa.Table:
-            return work(Block(rows), receive(parcels))
+            return _tidied(work(Block(rows), receive(parcels)))
 
         together = self.rows.groupBy("block").cogroup(mail.by_receiver)
         return together.applyInArrow(with_block_and_records, schema)
@@ -153,7 +152,12 @@ def dealt_to_tasks(rows: DataFrame, number: str, count: int) -> DataFrame:
 
 
 def _sent(post: Post, tables: Iterable[pa.Table], sender: int) -> pa.Table:
-    return pa.concat_tables(post.send(records, sender) for records in tables)
+    return _tidied(pa.concat_tables(post.send(_tidied(records), sender) for records in tables))
+
+
+def _tidied(outcome: pa.Table) -> pa.Table:
+    release_memory()
+    return outcome
 
 
 def _row_bytes() -> Column:

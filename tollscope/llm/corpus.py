@@ -18,6 +18,10 @@ from pyspark.sql.types import DataType
 from tollscope.runtime import scratch_folder
 from tollscope.sources.storage import StoragePath
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A task holds several copies of a batch, all outside the JVM's heap.
+BATCH_BYTES = 6 << 20
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -61,7 +65,12 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on the executors, unless it was itself loaded from an archive."""
+    """Make this package importable on the executors, unless it was itself loaded from an archive.
+
+    A session that sets no size for the batches that go to Python also gets a small one.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():
         return
@@ -75,6 +84,12 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed. Workers are reused, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_text(spark: SparkSession, function: Callable[..., object], returns: str) -> Callable[..., Column]:
     """Lift a function of UTF-8 texts to one of non-null text columns, which runs on Arrow batches."""
     ship_library(spark)
@@ -83,6 +98,7 @@ def per_text(spark: SparkSession, function: Callable[..., object], returns: str)
 
     @F.arrow_udf(data_type)
     def each_text(*columns: pa.Array) -> pa.Array:
+        release_memory()
         return pa.array([function(*(text.as_py() for text in texts)) for texts in zip(*columns)], arrow_type)
 
     return lambda *texts: each_text(*(text.cast("binary") for text in texts))

@@ -31,7 +31,7 @@ from tollscope.llm.arrays import offsets_of, run_starts
 from tollscope.llm.blocks import BLOCK_BYTES, block_count, dealt_to_tasks
 from tollscope.llm.byte_pairs import TOKENIZER, BytePairs
 from tollscope.llm.chunk_cache import ChunkCache, chunk_ids, spelled_out, text_slices
-from tollscope.llm.corpus import doc_id, utf8_text
+from tollscope.llm.corpus import doc_id, release_memory, utf8_text
 from tollscope.llm.sentence_pieces import MARKER, MODEL, MarkedWords
 from tollscope.llm.skew import look_up
 from tollscope.runtime import checkpoint
@@ -210,7 +210,7 @@ def _packed_links(pairs: np.ndarray, first_links: np.ndarray) -> pa.BinaryArray:
 
 def _unpacked_links(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of all texts in a block, their uses, and where each text's begin."""
-    pa.default_memory_pool().release_unused()
+    release_memory()
     unpack = zstandard.ZstdDecompressor().decompress
     texts = [np.frombuffer(unpack(links), np.uint8).reshape(12, -1).T for links in block["links"].to_pylist()]
     firsts = offsets_of([len(records) for records in texts])

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 
 from tollscope.llm.arrays import binary_slices, content_and_offsets, hash_each, offsets_of, scramble
 from tollscope.llm.blocks import Block, Blocks
+from tollscope.llm.corpus import release_memory
 
 QUESTION = pa.schema({"word": pa.binary()})
 ANSWER = pa.schema({"ids": pa.binary()})
@@ -73,6 +74,7 @@ def tokenize_blocks(
 
 def _coded_words(tokenizer: WordTokenizer, block: Block) -> tuple[pa.DictionaryArray, np.ndarray]:
     words = tokenizer.split(block.texts)
+    release_memory()
     return dictionary_of(words.flatten()), words.offsets.to_numpy()
 
 
@@ -134,6 +136,7 @@ def _segment_once(tokenizer: WordTokenizer, questions: pa.Table) -> Iterator[pa.
 
 def _join_back(tokenizer: WordTokenizer, partitions: int, block: Block, answers: pa.Table) -> TokenizedBlock:
     words, first_words = _coded_words(tokenizer, block)
+    release_memory()
     order = _table_partitions(words.dictionary, partitions).argsort(kind="stable")
     asked_as = np.empty(len(order), np.int32)
     asked_as[order] = np.arange(len(order))
