@@ -56,7 +56,8 @@ def test_a_rerun_without_weather_or_surcharges_withdraws_those_results(spark, da
     write_raw_trips(data / "yellow_tripdata_2025-03.parquet", TRIPS, without(TRIP, SURCHARGE))
     remaining = run()
     assert len(remaining) == 4 and remaining == run("unused")
-    assert all(json.loads(path.read_text()) == {"withdrawn": True} for path in tmp_path.glob("out/*.json"))
+    notes = [json.loads(path.read_text()) for path in sorted(tmp_path.glob("out/*.json"))]
+    assert notes == [{"withdrawn": True} | dict.fromkeys(earlier) for earlier in (leakage, record)]
     assert "No leakage audit" in caplog.text and "No rain analysis" in caplog.text
     assert (tmp_path / "out/tip_surcharge_analysis.csv").read_text().splitlines()[1].split(",")[3] == "0.0"
 

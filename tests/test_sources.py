@@ -166,6 +166,23 @@ def test_a_result_is_one_sorted_file_that_a_rerun_replaces(spark, tmp_path):
     assert (tmp_path / "names.csv").read_text() == "number,name\n1,a\n2,b\n"
 
 
+@pytest.mark.parametrize(
+    ("file_name", "note"),
+    [
+        ("fees.csv", "withdrawn,withdrawn_fees,name"),
+        ("fees.json", '{"withdrawn": true, "withdrawn_fees": null, "name": null}'),
+    ],
+)
+def test_a_withdrawn_result_keeps_its_columns_and_counts_as_absent(spark, tmp_path, file_name, note):
+    result = ResultFile(file_name, {"withdrawn_fees": "int", "name": "string"})
+    results, fees = ResultFolder(spark, str(tmp_path)), small_table(spark, [(1, "a")], result.columns)
+    results.save(result, fees)
+    results.withdraw(result)
+    assert (tmp_path / file_name).read_text().splitlines() == [note]
+    assert not results.has(result) and rows(results.load(result)) == []
+    assert rows(results.save(result, fees)) == [(1, "a")]
+
+
 def test_an_interrupted_publication_keeps_the_earlier_file(spark, tmp_path):
     folder = StoragePath(spark, tmp_path)
     (folder / "result.json").publish("{}")

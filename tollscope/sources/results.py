@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+import json
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -19,8 +21,8 @@ WRITE_OPTIONS = {"csv": CSV_DIALECT, "json": {"ignoreNullFields": False}}
 # Spark reads both a bare and a quoted empty field as null unless another null marker is named.
 UNUSED_NULL_MARKER = "\0"
 
-# What stands in the place of a result that the latest run did not produce.
-WITHDRAWN = {"csv": "withdrawn", "json": '{"withdrawn": true}'}
+# How the note begins that stands in the place of a result which the latest run did not produce.
+WITHDRAWN = re.compile(r'withdrawn\b|\{"withdrawn": true')
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,6 +45,12 @@ class ResultFile:
     def format(self) -> str:
         return self.file_name.rpartition(".")[2]
 
+    @property
+    def withdrawal_note(self) -> str:
+        """A header without rows, or a record of nulls, in which other programs still find every column."""
+        fields = {"withdrawn": True} | dict.fromkeys(self.columns)
+        return ",".join(fields) if self.format == "csv" else json.dumps(fields)
+
 
 class ResultFolder:
     """A folder of results: aggregates with a row per zone, day or hour, whatever the number of trips.
@@ -56,7 +64,7 @@ class ResultFolder:
 
     def has(self, result: ResultFile) -> bool:
         path = self.path / result.file_name
-        return path.exists() and path.first_line() != WITHDRAWN[result.format]
+        return path.exists() and not WITHDRAWN.match(path.first_line())
 
     def save(self, result: ResultFile, table: DataFrame) -> DataFrame:
         """Publish ``table`` and return it as stored. A failed job leaves the earlier file as it was."""
@@ -74,7 +82,7 @@ class ResultFolder:
     def withdraw(self, result: ResultFile) -> None:
         """Replace a result of an earlier run by a note, after which it counts as absent."""
         if self.has(result):
-            (self.path / result.file_name).publish(WITHDRAWN[result.format] + "\n")
+            (self.path / result.file_name).publish(result.withdrawal_note + "\n")
 
     def load(self, result: ResultFile) -> DataFrame:
         """A stored result, with no rows if it is absent. JSON may be indented."""
