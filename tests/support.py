@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -123,6 +124,27 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str, **parameters: ob
         assert_same_rows(rows(frame), answer.fetchall())
 
 
+def assert_survives_lost_shuffles(spark: SparkSession, job: Callable[[], DataFrame]) -> None:
+    """Run a job, lose the shuffle output of every second task as if an executor had died, and read it again.
+
+    Spark then runs only those tasks anew, and their output must fit with what the others wrote before.
+    """
+    context = spark.sparkContext._jsc.sc()
+    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager().shuffleServerId()
+    first = context.newShuffleId()
+    result = job()
+    expected = rows(result)
+    known = map(tracker.shuffleStatuses().get, range(first, context.newShuffleId()))
+    shuffles = [status.get() for status in known if status.isDefined()]
+    for shuffle in shuffles:
+        for task in range(0, shuffle.numAvailableMapOutputs(), 2):
+            shuffle.removeMapOutput(task, executor)
+    tracker.incrementEpoch()
+    surviving = [shuffle.numAvailableMapOutputs() for shuffle in shuffles]
+    assert_same_rows(rows(result), expected)
+    assert expected and any(each.numAvailableMapOutputs() > left for each, left in zip(shuffles, surviving))
+
+
 def _plain(value: object) -> object:
     if isinstance(value, dict):
         value = tuple(value.values())

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, plan_of, rows
+from tests.support import assert_survives_lost_shuffles, data_dir, plan_of, rows
 from tollscope.operators import bloom
 from tollscope.operators.bloom import join_sparsely, possibly_among
 from tollscope.operators.settlement import billable_trips
@@ -70,6 +70,13 @@ def test_trips_are_narrowed_to_candidates_before_any_shuffle(spark, query):
     assert re.findall(r"BroadcastHashJoin|Exchange hash", above_the_scan)[-1] == "BroadcastHashJoin"
 
 
+@pytest.mark.parametrize(
+    "query", [data_quality.refund_matching, data_quality.stratified_trip_sample, speed.toll_trips_under_way]
+)
+def test_results_stay_the_same_if_shuffle_output_is_lost(spark, query):
+    assert_survives_lost_shuffles(spark, lambda: query(spark, data_dir("sf0.001")))
+
+
 def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
     keys = spark.range(100_000).selectExpr("id", "nullif(id % 3, 0) AS part")
     passed = possibly_among(keys, keys.filter("id % 100 = 0"), keys.columns)
