@@ -44,7 +44,7 @@ class KeyRanges:
 
 def even_ranges(rows: DataFrame, key: Column, weight: Column, range_weight: int) -> KeyRanges:
     """Ranges in which the rows' ``weight`` sums to about ``range_weight``. A single key is never split."""
-    weighed = rows.select(key.cast(KEY).alias("key"), weight.alias("weight"))
+    weighed = rows.groupBy(key.cast(KEY).alias("key")).agg(F.sum(weight).alias("weight"))
     sample = checkpoint(_one_key_per(max(range_weight // SAMPLES_PER_RANGE, 1), weighed))
     regions = KeyRanges(_one_key_per(range_weight * RANGES_PER_REGION, sample))
     placed = sample.withColumn("region", regions.number_of(F.col("key")))
@@ -54,9 +54,9 @@ def even_ranges(rows: DataFrame, key: Column, weight: Column, range_weight: int)
 
 
 def _one_key_per(step: int, weighed: DataFrame) -> DataFrame:
-    """Keys drawn in proportion to their weight, each with the weight that it stands for."""
+    """Distinct keys drawn in proportion to their weight, each with the weight that it stands for."""
     drawn = weighed.filter(F.pmod(F.xxhash64(F.lit(step), "key"), F.lit(step)) < F.col("weight"))
-    return drawn.groupBy("key").agg(F.greatest(F.sum("weight"), F.lit(step)).alias("weight"))
+    return drawn.withColumn("weight", F.greatest("weight", F.lit(step)))
 
 
 def _comparable(keys: pa.StructArray) -> np.ndarray:
