@@ -1,6 +1,7 @@
 """Blocks stay bounded and in order, however the ids lie and however few tasks share them."""
 
 import random
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -9,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import SYLLABLES, corpus, odd_rows, prose
+from tests.llm.test_substring_dedup import brute_force as plain_removal
+from tests.support import rows as plain_rows
 from tollscope.llm import blocks, key_ranges, parcels
 from tollscope.llm.blocks import ROW_BYTES, Blocks
 from tollscope.llm.packing import pack_documents
@@ -42,6 +45,30 @@ def test_id_ranges_are_bounded_and_in_order(spark, monkeypatch, doc_id):
     assert all(last <= first for (*_, last), (_, _, first, _) in pairwise(found))
 
 
+def test_id_ranges_stay_bounded_if_every_row_is_repeated(spark):
+    upsampled = digests(spark, "id DIV 10").withColumn("text", F.sha2(F.col("doc_id").cast("string"), 256))
+    sizes = [size for _, size, _, _ in extents(upsampled)]
+    assert sum(sizes) == ROWS and max(sizes) < 2 * ROWS_PER_BLOCK
+
+
+@pytest.mark.parametrize("deal", [Blocks.by_hash, Blocks.by_id_range])
+def test_a_row_that_makes_up_a_third_of_the_table_is_spread_over_blocks(spark, deal):
+    documents = digests(spark, "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END")
+    documents = documents.withColumn("text", F.when(F.col("doc_id") != 7, F.col("text")).otherwise("x" * 64))
+    found = deal(documents, block_bytes=BLOCK_BYTES).rows.groupBy("block").count().collect()
+    sizes = [size for _, size in found]
+    assert sum(sizes) == ROWS and max(sizes) < 2 * ROWS_PER_BLOCK
+
+
+def test_repeats_in_different_blocks_lose_the_same_passages_and_keep_their_own_columns(spark):
+    shared, own = prose("shared", 20), prose("own", 20)
+    documents = [(1, shared), *40 * [(2, own + shared)], (3, own), *30 * [(None, None)], *odd_rows()[:5]]
+    table = spark.createDataFrame([*enumerate(documents)], "place int, row struct<doc_id:long,text:string>")
+    found = repeated_passages(table.select("place", "row.*"), F.col("place"), block_bytes=2000)
+    expected = [(place, *row) for place, row in enumerate(plain_removal(documents))]
+    assert Counter(plain_rows(found, "place", "doc_id", "n_bytes", "removed", "kept")) == Counter(expected)
+
+
 def test_id_ranges_do_not_depend_on_the_partitions(spark):
     assert extents(digests(spark, "id", partitions=1)) == extents(digests(spark, "id", partitions=5))
 

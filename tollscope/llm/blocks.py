@@ -25,11 +25,15 @@ from pyspark.sql.types import StructType
 from tollscope.llm.corpus import doc_id, release_memory, ship_library, whole_text
 from tollscope.llm.key_ranges import even_ranges
 from tollscope.llm.parcels import PARCELS, Post
+from tollscope.operators.bloom import join_sparsely
+from tollscope.runtime import checkpoint
 
 # A task needs about twelve times this much memory.
 BLOCK_BYTES = 12 << 20
 # What a row weighs beside its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 64
+# The repeats of one row may fill this share of a block. Any more are spread over several.
+REPEATS_SHARE = 1 / 16
 # A shuffle keeps track of every pair of tasks, so their number must not follow that of the blocks.
 MAX_TASKS = 1 << 15
 # Stands for a null id, which thus comes after all others.
@@ -65,19 +69,20 @@ class Blocks:
     @classmethod
     def by_hash(cls, documents: DataFrame, *carried: Column, block_bytes: int = BLOCK_BYTES) -> Blocks:
         """Even blocks, whatever the sources or copies. ``carried`` columns go along with the texts."""
-        count = block_count(documents, block_bytes)
-        return cls._dealt(documents, F.pmod(F.xxhash64(doc_id(), whole_text()), F.lit(count)), count, carried)
+        rows, count = _told_apart(documents, carried, block_bytes), block_count(documents, block_bytes)
+        return cls._dealt(rows, F.pmod(F.xxhash64("doc_id", "text", "repeat"), F.lit(count)), count)
 
     @classmethod
     def by_id_range(cls, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-        """Blocks of consecutive ids. Many texts under one id, or under none, spread over several."""
-        place = F.struct(F.coalesce(doc_id(), F.lit(LAST_ID)), F.xxhash64(whole_text()))
-        ranges = even_ranges(documents, place, _row_bytes(), block_bytes)
-        return cls._dealt(documents, ranges.number_of(place), _for_all_cores(documents, ranges.count), ())
+        """Blocks of consecutive ids. Many rows under one id, or under none, spread over several."""
+        rows = _told_apart(documents, (), block_bytes)
+        place = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)), F.xxhash64("text", "repeat"))
+        ranges = even_ranges(rows, place, _row_bytes(), block_bytes)
+        return cls._dealt(rows, ranges.number_of(place), _for_all_cores(rows, ranges.count))
 
     @classmethod
-    def _dealt(cls, documents: DataFrame, block: Column, count: int, carried: tuple[Column, ...]) -> Blocks:
-        ship_library(documents.sparkSession)
+    def _dealt(cls, rows: DataFrame, block: Column, count: int) -> Blocks:
+        ship_library(rows.sparkSession)
 
         # A third smaller than the shuffle's own codec would make the texts.
         @F.arrow_udf("binary")
@@ -85,9 +90,9 @@ class Blocks:
             pack = zstandard.ZstdCompressor(level=1).compress
             return pa.array([pack(text.as_py()) for text in texts], pa.binary())
 
-        packed = compressed(whole_text().cast("binary")).alias("packed")
-        rows = documents.select(block.cast("int").alias("block"), doc_id(), packed, *carried)
-        return cls(dealt_to_tasks(rows, "block", count), count)
+        packed = compressed(F.col("text").cast("binary")).alias("packed")
+        placed = rows.select(block.cast("int").alias("block"), "doc_id", packed, "carried.*")
+        return cls(dealt_to_tasks(placed, "block", count), count)
 
     def visit(self, work: Callable[[Block], Iterable[pa.Table]], sends: pa.Schema) -> Mail:
         post = Post(sends, self.count)
@@ -151,6 +156,23 @@ def dealt_to_tasks(rows: DataFrame, number: str, count: int) -> DataFrame:
     return rows.repartitionById(min(count, MAX_TASKS), number)
 
 
+def _told_apart(documents: DataFrame, carried: tuple[Column, ...], block_bytes: int) -> DataFrame:
+    """``doc_id``, ``text``, the struct ``carried``, and a number in ``repeat`` if a row has many equals.
+
+    No hash can separate equal rows. Their numbers are stored, so that a task that is run again sees the same.
+    """
+    rows = documents.select(doc_id(), whole_text().alias("text"), F.struct(*carried).alias("carried"))
+    rows = rows.withColumns({"key": F.xxhash64("doc_id", "text"), "repeat": F.lit(None).cast("long")})
+    if not rows.groupBy("doc_id").count().filter(F.col("count") > 1).count():
+        return rows
+    repeats = rows.groupBy("key").agg((F.sum(_row_bytes()) - F.max(_row_bytes())).alias("bytes"))
+    heavy = checkpoint(repeats.filter(F.col("bytes") > REPEATS_SHARE * block_bytes).select("key"))
+    if not heavy.count():
+        return rows
+    crowds, others = (join_sparsely(rows, heavy, ["key"], how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(checkpoint(crowds.withColumn("repeat", F.monotonically_increasing_id())))
+
+
 def _sent(post: Post, tables: Iterable[pa.Table], sender: int) -> pa.Table:
     return _tidied(pa.concat_tables(post.send(_tidied(records), sender) for records in tables))
 
