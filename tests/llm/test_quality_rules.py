@@ -3,7 +3,7 @@ from collections import Counter
 
 from tests.llm.support import corpus, odd_rows, prose, with_clashing_columns
 from tests.support import data_dir, plan_of, rows
-from tollscope.llm import queries
+from tollscope.llm import quality_rules, queries
 from tollscope.llm.__main__ import main
 from tollscope.llm.corpus import read_table
 from tollscope.llm.quality_rules import (
@@ -15,6 +15,7 @@ from tollscope.llm.quality_rules import (
     rule_ledger,
     rule_mask,
     stored_ledger,
+    updated_ledger,
 )
 from tollscope.runtime import small_table
 
@@ -104,6 +105,24 @@ def test_a_stored_ledger_serves_ablations_and_other_policies_without_measuring_a
         assert "Python" not in plan_of(kept)
 
 
+def test_an_update_measures_only_new_and_changed_texts_and_catches_new_junk(spark, tmp_path, monkeypatch):
+    unchanged = [(1, prose(1, 60)), (2, "too short"), *odd_rows()]
+    updated_ledger(corpus(spark, [*unchanged, (3, prose(3, 60)), (4, prose(4, 60))]), str(tmp_path))
+    arrivals = [(3, "now too short"), (5, "junk"), (5, "junk"), (6, prose(6, 60)), (None, "junk")]
+    table, measured = with_clashing_columns(corpus(spark, [*unchanged, unchanged[0], *arrivals])), Counter()
+
+    def recording_ledger(documents, *carried):
+        measured.update(rows(documents, "doc_id", "text"))
+        return rule_ledger(documents, *carried)
+
+    monkeypatch.setattr(quality_rules, "rule_ledger", recording_ledger)
+    ledger = updated_ledger(table, str(tmp_path))
+    assert rows(stored_ledger(table, str(tmp_path))) == rows(ledger) and measured == Counter(arrivals)
+    assert rows(ledger.drop("text_hash")) == rows(rule_ledger(table))
+    assert rows(keep_by_ledger(table, ledger)) == rows(keep_by_rules(table))
+    assert rows(updated_ledger(corpus(spark, []), str(tmp_path))) == []
+
+
 def test_the_query_matches_brute_force_and_the_quality_labels(spark):
     folder = data_dir("sf0.01")
     result = queries.quality_rules(spark, folder)

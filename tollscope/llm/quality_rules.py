@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tollscope.llm.arrays import hash_each, shingle_hashes
 from tollscope.llm.corpus import doc_id, per_text, whole_text
+from tollscope.llm.skew import look_up
 from tollscope.operators.bloom import join_sparsely
-from tollscope.runtime import scratch_folder
+from tollscope.runtime import checkpoint, scratch_folder
 from tollscope.sources.storage import StoragePath
 
 SYMBOLS = b"#*$%&|<>"
@@ -76,6 +77,7 @@ POLICIES = {
 BASE_POLICY = "v1"
 CURRENT_POLICY = "v2"
 COMPLETE_LEDGERS = "attempt=*/_SUCCESS"
+LEDGER_KEY = ["doc_id", "text_hash"]
 
 
 def rule_ledger(documents: DataFrame, *carried: Column) -> DataFrame:
@@ -90,16 +92,26 @@ def rule_ledger(documents: DataFrame, *carried: Column) -> DataFrame:
 
 
 def stored_ledger(documents: DataFrame, path: str | None = None) -> DataFrame:
-    """The ledger that is stored under ``path``; the texts are read only if it holds no complete one yet.
+    """The latest ledger under ``path``; the texts are read only if it holds no complete one yet.
 
-    A path serves one version of one table, and defaults to new scratch space. Each row has a ``text_hash``,
-    which tells apart texts with the same id.
+    A path serves one table, and defaults to new scratch space. Each row has a ``text_hash``, which tells
+    apart texts with the same id. If the table may have changed since, use :func:`updated_ledger`.
     """
-    spark = documents.sparkSession
-    folder = StoragePath(spark, path or scratch_folder(spark)) / f"rules={len(RULES)}"
-    if not folder.glob(COMPLETE_LEDGERS):
-        rule_ledger(documents, _text_hash()).write.parquet(str(folder.next_numbered("attempt")))
-    return spark.read.parquet(str(folder.glob(COMPLETE_LEDGERS)[0]).removesuffix("/_SUCCESS"))
+    latest = _latest_ledger(_ledger_folder(documents, path))
+    return updated_ledger(documents, path) if latest is None else latest
+
+
+def updated_ledger(documents: DataFrame, path: str | None = None) -> DataFrame:
+    """Store under ``path`` the ledger of the table as it is now. Only new and changed texts are measured.
+
+    Rows that have left the table leave the ledger, and a repeated row is listed each time. Earlier ledgers
+    stay where they are, so an update that stops halfway changes nothing.
+    """
+    folder = _ledger_folder(documents, path)
+    earlier = _latest_ledger(folder)
+    ledger = rule_ledger(documents, _text_hash()) if earlier is None else _carried_over(earlier, documents)
+    ledger.write.parquet(str(folder.next_numbered("attempt")))
+    return _latest_ledger(folder)
 
 
 def passes(policy: str = CURRENT_POLICY) -> Column:
@@ -119,11 +131,13 @@ def keep_by_rules(documents: DataFrame, policy: str = CURRENT_POLICY) -> DataFra
 
 
 def keep_by_ledger(documents: DataFrame, ledger: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
-    """Like :func:`keep_by_rules`, but by their :func:`stored_ledger`: no text is measured again."""
-    key = ["doc_id", "text_hash"]
+    """Like :func:`keep_by_rules`, but by their stored ``ledger``: no text is measured again.
+
+    Only what the ledger rejects is dropped, so a table that has changed needs an :func:`updated_ledger`.
+    """
     rows = documents.select(F.struct("*").alias("row"), doc_id(), _text_hash())
-    rejected = ledger.filter(~passes(policy)).select(key).distinct()
-    return join_sparsely(rows, rejected, key, "left_anti").select("row.*")
+    rejected = ledger.filter(~passes(policy)).select(LEDGER_KEY).distinct()
+    return join_sparsely(rows, rejected, LEDGER_KEY, "left_anti").select("row.*")
 
 
 def rule_ablations(ledger: DataFrame) -> DataFrame:
@@ -194,6 +208,28 @@ def _words_in_repeated_windows(words: list[bytes]) -> int:
     return REPEAT_WINDOW + int(np.minimum(np.diff(starts), REPEAT_WINDOW).sum())
 
 
+def _ledger_folder(documents: DataFrame, path: str | None) -> StoragePath:
+    spark = documents.sparkSession
+    return StoragePath(spark, path or scratch_folder(spark)) / f"rules={len(RULES)}"
+
+
+def _latest_ledger(folder: StoragePath) -> DataFrame | None:
+    marker = folder.last(COMPLETE_LEDGERS)
+    return None if marker is None else folder.spark.read.parquet(str(marker).removesuffix("/_SUCCESS"))
+
+
+def _carried_over(earlier: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ledger of ``documents``, with the entries of an ``earlier`` one for the texts that it knows."""
+    texts, key = documents.select(doc_id(), _text_hash(), "text"), F.struct(*LEDGER_KEY).alias("key")
+    present = checkpoint(texts.select(key, F.monotonically_increasing_id().alias("row")))
+    known = earlier.select(key, *Measures._fields, "failed").distinct()
+    entries = look_up(present, known, "key", spread_by="row", how="left")
+    entries = checkpoint(entries.select("key.*", *Measures._fields, "failed"))
+    unknown = entries.filter(F.col("failed").isNull()).select(LEDGER_KEY).distinct()
+    measured = rule_ledger(join_sparsely(texts, unknown, LEDGER_KEY, "left_semi"), F.col("text_hash"))
+    return entries.filter(F.col("failed").isNotNull()).unionByName(measured)
+
+
 def _text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
