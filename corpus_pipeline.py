@@ -12,7 +12,7 @@ from tollscope.llm.corpus import read_table
 from tollscope.llm.guarded_cut import cut_passages_guarding_secrets
 from tollscope.llm.near_dedup import drop_near_duplicates
 from tollscope.llm.packing import pack_documents
-from tollscope.llm.quality_rules import LEAST_WORDS, keep_by_ledger, stored_ledger
+from tollscope.llm.quality_rules import LEAST_WORDS, keep_by_ledger, updated_ledger
 from tollscope.llm.queries import with_piece_digests
 from tollscope.llm.secret_scan import redact_secrets
 from tollscope.runtime import scratch_folder
@@ -26,7 +26,7 @@ def filter_by_quality_rules(
     Null and empty texts are among them. Long texts are measured whole, and repeated rows share one fate.
     All columns pass through, whatever their names, and an empty table stays empty.
     """
-    return keep_by_ledger(docs, stored_ledger(docs, ledger_path))
+    return keep_by_ledger(docs, updated_ledger(docs, ledger_path))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``, and return the last one's result.
 
-    The quality ledger is kept in ``ledger_path``, if given; a later run on the same table reuses it.
+    The quality ledger is kept in ``ledger_path``, if given; a later run measures only new and changed texts.
     """
     folder = scratch_folder(spark)
     options = {"quality_rules": {"ledger_path": ledger_path}}
