@@ -1,9 +1,11 @@
 import hashlib
 import json
 import random
+import tracemalloc
 from collections import Counter
 from functools import cache
 from itertools import pairwise
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.support import corpus, odd_rows, with_clashing_columns
+from tests.llm.support import corpus, odd_rows, prose, with_clashing_columns
 from tests.support import data_dir, plan_of, rows
 from tollscope.llm import chunk_cache, prefix_bpe, queries
 from tollscope.llm.arrays import content_and_offsets
@@ -79,6 +81,41 @@ def encoder_of(spark):
     return BytePairs(spark).encoder()
 
 
+@settings(deadline=None, max_examples=400, database=None)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, *" " * 20]), max_size=25).map("".join), max_size=4))
+def test_no_id_changes_if_a_part_ends_wherever_it_may(spark, texts):
+    with patch.multiple(chunk_cache, PART_BYTES=1, SLICE_BYTES=20):
+        ids = encoder_of(spark)([text.encode() for text in texts])
+    assert ids.to_pylist() == list(map(library_ids, texts))
+
+
+def test_parts_end_only_between_a_word_and_a_space_that_is_not_the_last_byte():
+    with patch.multiple(chunk_cache, PART_BYTES=1, SLICE_BYTES=6):
+        slices, counts = chunk_cache.part_slices(["é  b\u3000 c\n d e ".encode(), b"", b"xyz"])
+    assert list(slices) == [["é".encode(), "  b\u3000 c\n d".encode()], [b" e ", b"", b"xyz"]]
+    assert counts.tolist() == [3, 1, 1]
+
+
+def test_a_special_string_with_a_space_is_never_divided(spark, tmp_path, monkeypatch):
+    extended = Tokenizer.from_buffer(read_model(TOKENIZER))
+    extended.add_special_tokens(["<end of turn>"])
+    extended.save(str(tmp_path / "extended.json"))
+    monkeypatch.setattr(chunk_cache, "PART_BYTES", 1)
+    ids = BytePairs(spark, str(tmp_path / "extended.json")).encoder()([b"a b<end of turn> c"])
+    assert ids.to_pylist() == [extended.encode("a b<end of turn> c", add_special_tokens=False).ids]
+
+
+def test_the_working_arrays_of_a_long_text_are_those_of_one_slice(spark):
+    encode, passage = encoder_of(spark), " " + prose("long", 1000)
+    text = passage.encode() * 600
+    with patch.multiple(chunk_cache, PART_BYTES=20_000, SLICE_BYTES=60_000):
+        tracemalloc.start()
+        ids, (_, peak) = encode([text]), tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    assert ids.to_pylist() == [library_ids(passage) * 600]
+    assert peak < len(text)
+
+
 def test_chunks_follow_the_library_through_all_assigned_planes():
     text = "".join(chr(code) for code in range(0x34000) if not 0xD800 <= code < 0xE000)
     expected = [text[slice(*span)].encode() for _, span in library().pre_tokenizer.pre_tokenize_str(text)]

@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollscope.llm.arrays import content_and_offsets
+from tollscope.llm.arrays import content_and_offsets, offsets_of
 from tollscope.llm.byte_chunks import ChunkSplitter
-from tollscope.llm.chunk_cache import chunk_ids, spelled_out, text_slices
+from tollscope.llm.chunk_cache import chunk_ids, part_slices, spelled_out, text_slices
 from tollscope.llm.corpus import doc_id, ship_library, utf8_text
 from tollscope.llm.prefix_bpe import PrefixEncoder
 from tollscope.llm.word_table import read_model
@@ -87,11 +87,23 @@ class BytePairs:
             special = special_ids.take(pc.index_in(chunks, special_strings))
             return pc.coalesce(special, prefixes.encode(*content_and_offsets(chunks)))
 
-        return lambda texts: chunk_ids(splitter.split(texts), encode)
+        def as_wholes(texts: list[bytes]) -> pa.ListArray:
+            return chunk_ids(splitter.split(texts), encode)
+
+        def in_parts(texts: list[bytes]) -> pa.ListArray:
+            slices, counts = part_slices(texts)
+            ids = pa.concat_arrays(list(map(as_wholes, slices)))
+            return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(counts)), ids.values)
+
+        # A part could end within a special string that holds a space.
+        return as_wholes if any(b" " in special for special in self._special) else in_parts
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        texts = spelled_out(ids, self.spellings).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        texts = spelled_out(ids, self.spellings)
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
 class _Vocabulary:

@@ -1,7 +1,12 @@
-"""Tokenizing inside one task, in slices of bounded size, and each distinct chunk of a slice once."""
+"""Tokenizing inside one task, in slices of bounded size, and each distinct chunk of a slice once.
+
+A slice takes some tens of times its size in memory. A long text is therefore tokenized in *parts*, which end
+where no token can cross: between a word and the space after it.
+"""
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -14,10 +19,14 @@ from tollscope.llm.arrays import offsets_of, run_starts
 from tollscope.llm.word_table import dictionary_of
 
 SLICE_BYTES = 3 << 20
+PART_BYTES = 1 << 20
 CACHE_BYTES = 48 << 20
 # What Python needs for an entry of the cache, beside its chunk and its ids.
 ENTRY_BYTES = 120
 
+_BLANKS = [re.escape(chr(code).encode()) for code in range(0x10000) if chr(code).isspace()]
+_SPACE_AFTER_WORD = re.compile(b" " + b"".join(b"(?<!%b )" % blank for blank in _BLANKS) + rb"(?!\Z)")
+
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, about ``SLICE_BYTES`` of ``text`` at a time. No text is divided."""
@@ -27,6 +36,26 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[first:end]
 
 
+def part_slices(texts: list[bytes]) -> tuple[Iterator[list[bytes]], np.ndarray]:
+    """The parts of all texts in one or more slices, and the number of parts of each text.
+
+    An empty text is one empty part. A stretch without spaces stays in one part, however long it is.
+    """
+    spans = [list(pairwise(_part_borders(text))) for text in texts]
+    parts = [(text, *span) for text, own in zip(texts, spans) for span in own]
+    firsts = run_starts(offsets_of([end - start for _, start, end in parts])[:-1] // SLICE_BYTES)
+    slices = (parts[first:end] for first, end in pairwise([0, *firsts[1:], len(parts)]))
+    counts = np.fromiter(map(len, spans), np.int64, len(spans))
+    return ([text[start:end] for text, start, end in some] for some in slices), counts
+
+
+def _part_borders(text: bytes) -> list[int]:
+    starts = [0]
+    while space := _SPACE_AFTER_WORD.search(text, starts[-1] + PART_BYTES):
+        starts.append(space.start())
+    return [*starts, len(text)]
+
+
 def chunk_ids(chunks: pa.ListArray, encode: Callable[[pa.BinaryArray], pa.ListArray]) -> pa.ListArray:
     """For each list of chunks, all their ids in a row. ``encode`` gives the ids of the distinct chunks."""
     coded = dictionary_of(chunks.flatten())
