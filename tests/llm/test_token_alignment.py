@@ -12,6 +12,7 @@ from tests.llm.support import corpus, odd_rows, prose, with_clashing_columns
 from tests.support import data_dir, plan_of, rows
 from tollscope.llm import queries
 from tollscope.llm.byte_pairs import TOKENIZER
+from tollscope.llm.chunk_cache import SLICE_BYTES
 from tollscope.llm.corpus import read_table
 from tollscope.llm.sentence_pieces import MODEL
 from tollscope.llm.token_alignment import TokenAlignment, parsed_groups
@@ -94,6 +95,20 @@ def test_measures_and_pair_counts_match_brute_force_on_copies_and_odd_rows(spark
     assert rows(alignment.pair_counts()) == pairs
 
 
+def test_a_text_of_several_slices_aligns_like_its_passages_unless_one_is_misspelled(spark):
+    passage = prose("long", 300) + " 日本\u3000  é"
+    times = 2 * SLICE_BYTES // len(passage.encode())
+    text = " ".join([passage] * times)
+    table = corpus(spark, [(1, text), (2, f"{text} a▁b"), (3, None)])
+    [(_, *sizes, count_sum, groups)], _ = brute_force([(1, passage)])
+    digest = hashlib.sha256(";".join([groups] * times).encode()).hexdigest()
+    measures = TokenAlignment(table, F.sha2("groups", 256).alias("digest")).measures()
+    assert rows(measures, *COLUMNS, "digest") == [
+        (1, *(size * times for size in sizes), count_sum * times**2, digest),
+        *((number, 0, 0, 0, 0, 0, 0, hashlib.sha256().hexdigest()) for number in (2, 3)),
+    ]
+
+
 def test_copies_weigh_in_the_counts_and_ties_are_all_best(spark):
     # Tokenizer A has " 12" and " 13" as single tokens; B has a space and each digit.
     tied = TokenAlignment(corpus(spark, [(1, "12"), (2, "13")])).measures()
@@ -110,6 +125,7 @@ def test_groups_can_be_read_as_arrays(spark):
 def test_tables_without_tokens_give_zeros_or_no_rows(spark):
     assert rows(TokenAlignment(corpus(spark, [])).measures()) == []
     assert rows(TokenAlignment(corpus(spark, [(1, None)])).measures(), *COLUMNS) == [(1, 0, 0, 0, 0, 0, 0)]
+    assert rows(TokenAlignment(corpus(spark, [(1, "▁")])).measures(), *COLUMNS) == [(1, 0, 0, 0, 0, 0, 0)]
 
 
 def test_the_query_matches_brute_force_and_tokenizes_once(spark, tmp_path):

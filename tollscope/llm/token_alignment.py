@@ -30,14 +30,14 @@ from sentencepiece import SentencePieceProcessor
 from tollscope.llm.arrays import offsets_of, run_starts
 from tollscope.llm.blocks import BLOCK_BYTES, block_count, dealt_to_tasks
 from tollscope.llm.byte_pairs import TOKENIZER, BytePairs
-from tollscope.llm.chunk_cache import ChunkCache, chunk_ids, spelled_out, text_slices
+from tollscope.llm.chunk_cache import ChunkCache, chunk_ids, part_slices, spelled_out, text_slices
 from tollscope.llm.corpus import doc_id, release_memory, utf8_text
 from tollscope.llm.sentence_pieces import MARKER, MODEL, MarkedWords
 from tollscope.llm.skew import look_up
 from tollscope.runtime import checkpoint
 
 SIZES = ("n_a", "n_b", "n_groups", "n_links")
-ALIGNED = f"text_key binary, copies long, {' long, '.join(SIZES)} long, groups string, links binary"
+ALIGNED = f"text_key binary, copies long, {' long, '.join(SIZES)} long, groups string, links array<binary>"
 CORPUS_MEASURES = "n_best long, count_sum long"
 WORKING_COLUMNS = ("block", "copies", "links")
 # A pair of ids is one number: the B id, and then so many bits for the A id.
@@ -144,18 +144,32 @@ def _align_texts(a: BytePairs, b: MarkedWords, batches: Iterator[pa.RecordBatch]
     spellings = a.spellings, _piece_spellings(b.processor)
     lengths = [pc.binary_length(spelling).to_numpy() for spelling in spellings]
     numerals = _numerals(max(map(len, spellings)))
-    for rows in text_slices(batches):
-        texts = rows["text"].to_pylist()
-        spaced = [text and b" " + text for text in texts]
-        sides = encode_a(spaced), chunk_ids(b.split(texts), b_words.encode)
+
+    def align(spaced: list[bytes]) -> pa.RecordBatch:
+        sides = encode_a(spaced), chunk_ids(b.split([part[1:] for part in spaced]), b_words.encode)
         expected = pa.array(spaced, pa.binary())
         faithful = pc.and_(*(pc.equal(spelled, expected) for spelled in map(spelled_out, sides, spellings)))
         if faithful.false_count:
             sides = [pc.if_else(faithful, ids, pa.scalar([], ids.type)) for ids in sides]
-        outcome = _aligned(*sides, *lengths, numerals)
+        return pa.record_batch(_aligned(*sides, *lengths, numerals) | {"faithful": faithful})
+
+    for rows in text_slices(batches):
+        slices, counts = part_slices([text and b" " + text for text in rows["text"].to_pylist()])
+        outcome = _united(pa.concat_batches(list(map(align, slices))), counts)
         yield pa.record_batch({"text_key": rows["text_key"], "copies": rows["copies"]} | outcome)
 
 
+def _united(parts: pa.RecordBatch, counts: np.ndarray) -> dict:
+    """The outcomes of texts that have so many ``parts``. A text with one misspelled part has no tokens."""
+    faithful = np.logical_and.reduceat(parts["faithful"].to_numpy(False), offsets_of(counts)[:-1])
+    if not faithful.all():
+        parts = parts.filter(faithful.repeat(counts))
+    firsts = offsets_of(counts * faithful).astype(np.int32)
+    groups, links = (pa.ListArray.from_arrays(firsts, parts[name]) for name in ("groups", "links"))
+    sizes = {name: np.diff(offsets_of(parts[name].to_numpy())[firsts]) for name in SIZES}
+    return sizes | {"groups": pc.binary_join(groups, ";"), "links": links}
+
+
 def _aligned(
     a: pa.ListArray, b: pa.ListArray, a_lengths: np.ndarray, b_lengths: np.ndarray, numerals: pa.BinaryArray
 ) -> dict:
@@ -193,7 +207,7 @@ def _written_groups(
 
 
 def _packed_links(pairs: np.ndarray, first_links: np.ndarray) -> pa.BinaryArray:
-    """Each text's distinct pairs with their uses. Sorted, and with like bytes together, they pack well."""
+    """Each part's distinct pairs with their uses. Sorted, and with like bytes together, they pack well."""
     bases = np.arange(len(first_links)) << 2 * ID_BITS
     keys = np.sort(np.repeat(bases[:-1], np.diff(first_links)) | pairs)
     starts = run_starts(keys)
@@ -209,15 +223,16 @@ def _packed_links(pairs: np.ndarray, first_links: np.ndarray) -> pa.BinaryArray:
 
 
 def _unpacked_links(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of all texts in a block, their uses, and where each text's begin."""
+    """The distinct pairs of all parts in a block, their uses, and where each text's begin."""
     release_memory()
-    unpack = zstandard.ZstdDecompressor().decompress
-    texts = [np.frombuffer(unpack(links), np.uint8).reshape(12, -1).T for links in block["links"].to_pylist()]
-    firsts = offsets_of([len(records) for records in texts])
-    b_steps, a_ids, uses = np.concatenate(texts, out=np.empty((firsts[-1], 12), np.uint8)).view("<u4").T
+    unpack, texts = zstandard.ZstdDecompressor().decompress, block["links"].to_pylist()
+    parts = [np.frombuffer(unpack(links), np.uint8).reshape(12, -1).T for text in texts for links in text]
+    firsts = offsets_of(list(map(len, parts)))
+    records = np.empty((firsts[-1], 12), np.uint8)
+    b_steps, a_ids, uses = np.concatenate(parts or [records], out=records).view("<u4").T
     climbed = offsets_of(b_steps)
     b_ids = climbed[1:] - np.repeat(climbed[firsts[:-1]], np.diff(firsts))
-    return b_ids << ID_BITS | a_ids, uses, firsts
+    return b_ids << ID_BITS | a_ids, uses, firsts[offsets_of(list(map(len, texts)))]
 
 
 def _report_pairs(block: pa.Table) -> pa.Table:
