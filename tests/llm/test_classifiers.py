@@ -3,6 +3,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tests.support import data_dir, rows
 from tollscope.llm import queries
 from tollscope.llm.calibration import LabelCounts, Logistic
 from tollscope.llm.corpus import binary_labels, read_table
-from tollscope.llm.cotraining import CONTENT, METADATA, co_train, quality_scores
+from tollscope.llm.cotraining import CONTENT, METADATA, _features, _log_odds, _matrix, co_train, quality_scores
 from tollscope.llm.toxicity import THRESHOLDS, Dictionaries, toxicity_scores
 from tollscope.runtime import small_table
 
@@ -53,6 +54,22 @@ def test_one_view_teaches_the_other_a_fault_that_no_label_shows(spark):
     assert (alone.pseudo_labels, taught.pseudo_labels) == (0, 20)
 
 
+def test_with_few_labels_the_exchange_lowers_the_held_out_errors_of_both_views(spark):
+    documents, labels = (read_table(spark, data_dir("sf0.01"), name) for name in ("documents", "labels"))
+    joined = documents.join(labels, "doc_id", "left").withColumn("held_out", queries.is_held_out())
+    table = joined.orderBy("doc_id").toPandas()
+    encoded = [_features(*map(str.encode, row)) for row in zip(table.text, table.source, table.lang)]
+    tested, errors = table.quality.notna() & table.held_out, np.zeros((2, 2))
+    for given in np.array_split(np.flatnonzero(table.quality.notna() & ~table.held_out), 6):
+        examples = [(row, int(table.quality[n]) if n in given else None) for n, row in enumerate(encoded)]
+        few = small_table(spark, examples, {"features": "binary", "label": "int"})
+        for totals, rounds in zip(errors, (0, 2)):
+            odds = _log_odds(co_train(few, rounds, 0.99), _matrix(pa.array(encoded)))
+            totals += [((view > 0) != table.quality)[tested].sum() for view in odds]
+    alone, taught = errors
+    assert (taught < alone).all()
+
+
 def test_each_view_is_blind_to_what_the_other_sees(spark):
     # Junk made up for this test.
     documents = [(n, prose(n, 80) if n % 2 else " | ".join(prose(n, 80).split())) for n in range(60)]

@@ -62,10 +62,10 @@ def metadata_features(text, source, language):
     return [*outline, *(0.03 * (slot in marked) for slot in range(40))]
 
 
-def discriminant_odds(features, given, taught):
+def discriminant_odds(features, given, taught, most=1):
     """Labels are 0, 1 or NaN."""
     labels = np.where(given >= 0, given, taught)
-    weights = np.where(given >= 0, 1, min(1, np.sum(given >= 0) / max(np.sum(taught >= 0), 1)))
+    weights = np.where(given >= 0, 1, min(1, most * np.sum(given >= 0) / max(np.sum(taught >= 0), 1)))
     classes = [(features[labels == label], weights[labels == label]) for label in (0, 1)]
     bad, good = (np.average(members, axis=0, weights=own) for members, own in classes)
     sizes = [own.sum() for _, own in classes]
@@ -82,10 +82,11 @@ def test_quality_scores(spark):
     set_aside = (labels >= 0) & (hashes.view(np.int64) % 3 == 0)
     given = np.where(set_aside, np.nan, labels)
     odds = [discriminant_odds(view, given, np.nan) for view in views]
-    for teacher, student in [(0, 1), (1, 0)] * 3:
-        bad, good = odds[teacher] < -math.log(99), (odds[teacher] > math.log(99)) & (odds[student] > 0)
+    for teacher, student, most in [(0, 1, 10), (1, 0, 1)] * 3:
+        bad = (odds[teacher] < 0) & (2 * odds[teacher] + odds[student] < -math.log(99))
+        good = (odds[teacher] > 0) & (odds[student] > 0) & (sum(odds) > math.log(99))
         taught = np.select([labels >= 0, bad, good], [np.nan, 0, 1], np.nan)
-        odds[student] = discriminant_odds(views[student], given, taught)
+        odds[student] = discriminant_odds(views[student], given, taught, most)
     margins, known = np.arcsinh(odds), labels[set_aside]
     steps = in_steps(margins[:, set_aside])
     curves = [fitted_odds([own], known, [0, 1]) for own in steps]

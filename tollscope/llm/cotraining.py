@@ -2,8 +2,12 @@
 
 One classifier sees what a text says: its sequence of words, and nothing of how they are laid out. The other
 sees the page's metadata: its source, its language and the lengths of its lines, and none of their
-characters. In every round, each in turn labels the unlabelled documents that it is sure about, and the other
-learns from them. A fault may show in one view only, so neither vouches for a document that the other doubts.
+characters. In every round, each in turn labels unlabelled documents, and the other learns from them.
+
+With few labels a view is often sure and wrong, so a teacher's verdict passes only if it stays confident once
+the student's evidence is added. A fault may show in one view only: evidence of one counts double, and neither
+view vouches for a document that the other doubts.
+
 Both are linear discriminants, which need only sums over the rows: a turn is one pass over stored features,
 and no row is sampled or collected.
 """
@@ -42,6 +46,11 @@ VIEWS = (CONTENT, METADATA)
 SHRINKAGE = 1e-3
 # What marks a source or a language. Being small, it is shrunk hard, and few labels cannot condemn a source.
 ORIGIN_MARK = 0.03
+# How much a teacher's evidence of a fault weighs against its student's evidence of none.
+FAULT_WEIGHT = 2
+# Per view, the most that all pseudo-labels may weigh, in multiples of all given labels. The metadata view has
+# the better teacher.
+PSEUDO_LABEL_WEIGHTS = (1, 10)
 # One labelled document in so many is set aside for calibration.
 CALIBRATION_FOLDS = 3
 
@@ -51,7 +60,7 @@ def quality_scores(
 ) -> DataFrame:
     """Per row: ``doc_id``, the chance ``score`` of good quality, ``content_score`` and ``metadata_score``.
 
-    ``labels`` has ``doc_id`` and ``quality``. A view passes on the labels to which it gives a chance of
+    ``labels`` has ``doc_id`` and ``quality``. A view passes on the verdicts that keep a chance of
     ``confidence``. A null or absent ``source`` or ``lang`` is a value like any other, null and empty texts
     are scored from their zero counts, and equal rows tie. Long texts are measured whole, other columns are
     ignored, and an empty table gives no rows. Without labels every score is 0.5.
@@ -95,11 +104,11 @@ def co_train(rows: DataFrame, rounds: int, confidence: float) -> list[Discrimina
     sure = math.log(confidence / (1 - confidence))
     labelled, unlabelled = rows.filter(F.col("label").isNotNull()), rows.filter(F.col("label").isNull())
     given = [_summed_moments(labelled, view, _given_labels) for view in VIEWS]
-    models = [_discriminant(moments, np.zeros_like(moments)) for moments in given]
+    models = [_discriminant(moments, np.zeros_like(moments), 0) for moments in given]
     # The content view knows more, so it teaches first.
     for student in [1, 0] * rounds:
         taught = _summed_moments(unlabelled, VIEWS[student], partial(_pseudo_labels, models, student, sure))
-        models[student] = _discriminant(given[student], taught)
+        models[student] = _discriminant(given[student], taught, PSEUDO_LABEL_WEIGHTS[student])
     return models
 
 
@@ -170,7 +179,9 @@ def _pseudo_labels(
     models: list[Discriminant], student: int, sure: float, batch: pa.RecordBatch, features: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     odds = _log_odds(models, features)
-    return odds[1 - student] < -sure, (odds[1 - student] > sure) & (odds[student] > 0)
+    taught, own = odds[1 - student], odds[student]
+    bad = (taught < 0) & (FAULT_WEIGHT * taught + own < -sure)
+    return bad, (np.minimum(taught, own) > 0) & (taught + own > sure)
 
 
 def _summed_moments(rows: DataFrame, view: slice, bad_and_good: Callable[..., tuple]) -> np.ndarray:
@@ -191,10 +202,10 @@ def _summed_moments(rows: DataFrame, view: slice, bad_and_good: Callable[..., tu
     return totals.to_numpy().reshape(size, size) if len(totals) else np.zeros((size, size))
 
 
-def _discriminant(given: np.ndarray, taught: np.ndarray) -> Discriminant:
-    """However many pseudo-labels there are, together they weigh no more than the given labels."""
+def _discriminant(given: np.ndarray, taught: np.ndarray, weight: float) -> Discriminant:
+    """However many pseudo-labels there are, they count for at most ``weight`` times the given labels."""
     pseudo_labels = int(np.trace(taught[:2, :2]))
-    moments = given + taught * min(1, np.trace(given[:2, :2]) / max(pseudo_labels, 1))
+    moments = given + taught * min(1, weight * np.trace(given[:2, :2]) / max(pseudo_labels, 1))
     counts, sums, products = np.diag(moments)[:2], moments[:2, 2:], moments[2:, 2:]
     prior = math.log((counts[1] + 1) / (counts[0] + 1))
     if not counts.all():
