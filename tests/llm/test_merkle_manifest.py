@@ -9,7 +9,7 @@ from tests.llm.support import odd_rows, prose, with_clashing_columns
 from tests.support import data_dir, rows
 from tollscope.llm import merkle_manifest, queries
 from tollscope.llm.corpus import read_table
-from tollscope.llm.merkle_manifest import FIELDS, MerkleManifest, leaf_hash
+from tollscope.llm.merkle_manifest import FIELDS, MerkleManifest, folded_proof, leaf_hash
 from tollscope.runtime import small_table
 
 COLUMNS = dict(zip(FIELDS, ["bigint", "string", "string", "bigint", "string"]))
@@ -100,6 +100,30 @@ def test_a_stored_manifest_finds_changed_missing_and_added_rows_in_a_copy(spark,
     assert rows(manifest.unlisted(copy)) == [(row[0], leaf_of(row), 1) for row in surplus]
 
 
+def test_chosen_rows_are_proved_alone_and_checked_against_the_root_alone(spark):
+    documents = [*made_up_rows({"de": 70, "en": 130}), (None, None, "en", 0, None)]
+    table = with_clashing_columns(small_table(spark, documents, COLUMNS))
+    manifest, ids = MerkleManifest.build(table), [documents[3][0], documents[150][0], None]
+    chosen = with_clashing_columns(small_table(spark, zip([*ids, ids[0], -9999]), {"doc_id": "bigint"}))
+    proofs = manifest.prove(chosen)
+    assert Counter(rows(proofs)) == Counter(row for row in brute_force(documents) if row[0] in ids)
+    sent = table.select(*FIELDS).join(proofs.select("doc_id", "proof"), "doc_id")
+    # The second version of each text is deliberately corrupted for this test.
+    versions = leaf_hash(*FIELDS), leaf_hash(*FIELDS[:-1], F.upper("text"))
+    checks = (folded_proof(leaf, "proof") == manifest.root() for leaf in versions)
+    assert rows(sent.select(*checks)) == [(True, False)] * 2
+
+
+def test_a_malformed_proof_folds_to_null(spark):
+    a, b, c = map(digest, "abc")
+    sound = [(a, [], a), (a, [(0, [])], digest(a)), (a, [(2, [b, c]), (0, [b])], digest(digest(b, c, a), b))]
+    levels = [None, (None, [b]), (0, None), (0, [None]), (-1, [b]), (2, [b]), (0, [b + c])]
+    malformed = [(None, [(0, [b])], None), (a, None, None), *((a, [odd, (0, [b])], None) for odd in levels)]
+    columns = {"leaf": "string", "proof": "array<struct<slot:int,siblings:array<string>>>", "root": "string"}
+    folded = small_table(spark, sound + malformed, columns).select("root", folded_proof("leaf", "proof"))
+    assert [expected == found for expected, found in folded.collect()] == [True] * len(sound + malformed)
+
+
 def test_the_query_matches_brute_force_however_the_leaves_are_partitioned(spark):
     folder, session = data_dir("sf0.001"), spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

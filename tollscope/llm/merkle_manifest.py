@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tollscope.llm.corpus import doc_id
 from tollscope.llm.skew import look_up, with_group_totals
+from tollscope.operators.bloom import join_sparsely
 from tollscope.runtime import checkpoint, scratch_folder
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -63,6 +64,22 @@ def leaf_hash(*fields: Column | str) -> Column:
     return F.sha2(F.concat(*(F.coalesce(value, F.lit("-")) for value in framed)), 256)
 
 
+def folded_proof(leaf: Column | str, proof: Column | str) -> Column:
+    """The root that a :func:`leaf_hash` gives with its ``proof``.
+
+    Whoever receives rows with their proofs can so check them against a published root, without the manifest.
+    An empty proof gives the leaf itself. A null leaf, proof, level or sibling gives null, and so do a sibling
+    of the wrong length and a slot outside its level.
+    """
+
+    def parent(child: Column, level: Column) -> Column:
+        slot, siblings = level["slot"], level["siblings"]
+        sound = slot.between(0, F.size(siblings)) & child.isNotNull() & F.forall(siblings, _is_digest)
+        return F.when(sound, F.sha2(F.array_join(F.array_insert(siblings, slot + 1, child), ""), 256))
+
+    return F.aggregate(proof, leaf, parent)
+
+
 class MerkleManifest:
     """The node rows that :meth:`build` stored under ``path``."""
 
@@ -122,8 +139,30 @@ class MerkleManifest:
         and else with the smallest among the rows of its id. Without such a row, its folded root is null.
         """
         leaves = self.leaves if copy is None else checkpoint(self._presented_by(copy, fields))
+        return self._proofs(leaves, self._branches())
+
+    def prove(self, chosen: DataFrame) -> DataFrame:
+        """Like :meth:`verify`, but only the leaves whose ``doc_id`` is in ``chosen`` climb.
+
+        An id counts once however often it is chosen, null chooses the leaves without an id, and an unknown
+        id gives no row. Only the nodes in the lanes of these leaves enter the climb.
+        """
+        ids = chosen.select(doc_id()).distinct()
+        leaves = checkpoint(join_sparsely(self.leaves, ids, ["doc_id"], "left_semi"))
+        lanes = leaves.select((F.expr(f"first_leaf DIV {LANE_LEAVES}") % LANES).alias("lane")).distinct()
+        return self._proofs(leaves, checkpoint(join_sparsely(self._branches(), lanes, ["lane"], "left_semi")))
+
+    def unlisted(self, copy: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+        """``doc_id`` and ``leaf`` of the rows that ``copy`` has more often, and its ``surplus`` of each."""
+        held = copy.select(doc_id(), leaf_hash(*fields).alias("leaf"), F.lit(1).alias("surplus"))
+        listed = self.leaves.select("doc_id", _hex("hash"), F.lit(-1))
+        balance = held.union(listed).groupBy("doc_id", "leaf").agg(F.sum("surplus").alias("surplus"))
+        return balance.filter(F.col("surplus") > 0)
+
+    def _proofs(self, leaves: DataFrame, branches: DataFrame) -> DataFrame:
         last_fold = F.when(F.col("parent").isNull(), F.col("folded")).alias("folded")
-        steps = self._climb(leaves).select("first_leaf", "step", "slot", "siblings", "subroot", last_fold)
+        climbed = _climb(leaves, branches)
+        steps = climbed.select("first_leaf", "step", "slot", "siblings", "subroot", last_fold)
         parts = steps.unionByName(leaves.select("first_leaf", "doc_id", "hash"), allowMissingColumns=True)
         parts = parts.withColumn("lane", F.expr(f"first_leaf DIV {LANE_LEAVES}"))
         # Neighbours have nearly the same siblings, which compress well if they travel side by side.
@@ -144,13 +183,6 @@ class MerkleManifest:
             folded_root.eqNullSafe(root).alias("verified"),
         )
 
-    def unlisted(self, copy: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-        """``doc_id`` and ``leaf`` of the rows that ``copy`` has more often, and its ``surplus`` of each."""
-        held = copy.select(doc_id(), leaf_hash(*fields).alias("leaf"), F.lit(1).alias("surplus"))
-        listed = self.leaves.select("doc_id", _hex("hash"), F.lit(-1))
-        balance = held.union(listed).groupBy("doc_id", "leaf").agg(F.sum("surplus").alias("surplus"))
-        return balance.filter(F.col("surplus") > 0)
-
     def _presented_by(self, copy: DataFrame, fields: Sequence[str]) -> DataFrame:
         hashed = copy.select(F.struct(doc_id()).alias("id"), F.unhex(leaf_hash(*fields)).alias("hash"))
         rows = checkpoint(hashed.distinct())
@@ -161,15 +193,19 @@ class MerkleManifest:
             leaves = look_up(leaves, table, key, spread_by="first_leaf", how="left")
         return leaves.withColumn("presented", F.coalesce("intact", "namesake"))
 
-    def _climb(self, leaves: DataFrame) -> DataFrame:
+    def _branches(self) -> DataFrame:
+        """The nodes above the leaves, each once for every lane below it."""
         first, last = (F.expr(f"{end} DIV {LANE_LEAVES}") for end in ("first_leaf", "last_leaf"))
         lanes = F.transform(F.sequence(first, F.least(last, first + LANES - 1)), lambda lane: lane % LANES)
         subroot = F.when(F.col("is_subroot"), F.col("hash")).alias("subroot")
         branches = self.nodes.filter(F.col("kind") == "branch").withColumn("lane", F.explode(lanes))
-        branches = branches.select("node", "parent", "slot", "children", subroot, "lane")
-        return leaves.sparkSession.sql(
-            CLIMB_SQL, leaves=leaves, branches=branches, size=HASH_BYTES, lane_leaves=LANE_LEAVES, lanes=LANES
-        )
+        return branches.select("node", "parent", "slot", "children", subroot, "lane")
+
+
+def _climb(leaves: DataFrame, branches: DataFrame) -> DataFrame:
+    return leaves.sparkSession.sql(
+        CLIMB_SQL, leaves=leaves, branches=branches, size=HASH_BYTES, lane_leaves=LANE_LEAVES, lanes=LANES
+    )
 
 
 def _numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -239,6 +275,10 @@ def _hex(digests: Column | str) -> Column:
     return F.lower(F.hex(digests))
 
 
+def _is_digest(text: Column) -> Column:
+    return F.length(text) == 2 * HASH_BYTES
+
+
 def _proof_level(level: Column) -> Column:
     def sibling(_: Column, place: Column) -> Column:
         return _hex(F.substring(level["siblings"], place * HASH_BYTES + 1, HASH_BYTES))
