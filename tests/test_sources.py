@@ -1,6 +1,7 @@
 import json
+import random
 from datetime import UTC, date, datetime
-from math import nan
+from math import log, nan
 
 import pytest
 from pyspark.sql import functions as F
@@ -251,6 +252,32 @@ def test_appended_folders_merge_like_carries_and_spare_other_partitions(spark, t
     assert rows(stored.read()) == [(0, 2024), *((load, 2025) for load in range(2, 9))]
 
 
+def test_late_rows_spare_a_large_folder_and_large_folders_merge_with_their_like(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(manifest_table, "FOLDERS_PER_TIER", 2)
+    monkeypatch.setattr(manifest_table, "TIER_BYTES", 2000)
+    stored, layouts = ManifestTable(spark, str(tmp_path), {"value": "bigint", "year": "int"}, ["year"]), []
+    sizes = enumerate([6000, 1, 1, 1, 1, 6000, 1])
+    batches = [spark.range(size).select(F.xxhash64("id", F.lit(n)), F.lit(2025)) for n, size in sizes]
+    for batch in batches:
+        stored.append(batch.toDF(*stored.columns), ["2025"])
+        layouts.append(stored.manifest().partitions["2025"])
+    assert layouts == [[1], [1, 2], [1, 3], [1, 3, 4], [1, 5], [1, 5, 6], [7]]
+    assert rows(stored.read()) == sorted(row for batch in batches for row in rows(batch))
+
+
+@pytest.mark.parametrize("choices", [[10**4], [10**9], [10**power for power in range(3, 12)]])
+def test_a_month_of_appends_of_any_sizes_leaves_few_folders_and_rewrites_little(choices):
+    appended, sizes, noted, written, most = random.Random(1).choices(choices, k=43_200), {}, {}, 0, 0
+    for load, size in enumerate(appended):
+        tier, absorbed, staying = manifest_table._TierPlan.of(sizes, noted)
+        sizes[load] = size + sum(map(sizes.pop, absorbed))
+        noted = {str(number): own for number, own in (staying | {load: tier}).items()}
+        written, most = written + sizes[load], max(most, len(sizes))
+    tiers = log(sum(appended) / min(appended), 4) + 1
+    assert sum(sizes.values()) == sum(appended)
+    assert most <= 3 * tiers and written <= tiers * sum(appended)
+
+
 def test_a_first_line_is_read_to_its_end(spark, tmp_path):
     for line, rest in (("é," * 5000, "\r\nsecond"), ("only", ""), ("", "")):
         (tmp_path / "table.csv").write_bytes((line + rest).encode())

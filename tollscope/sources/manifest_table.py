@@ -32,6 +32,8 @@ LATEST = "latest"
 # The note that gives the tier of each appended folder above tier 0, by partition and load.
 TIERS = "tiers"
 FOLDERS_PER_TIER = 4
+# A folder of this size is at least of tier 1, one FOLDERS_PER_TIER times as large of tier 2, and so on.
+TIER_BYTES = 4 << 20
 
 
 class Manifest(NamedTuple):
@@ -50,12 +52,18 @@ class _TierPlan(NamedTuple):
     staying: dict[int, int]
 
     @classmethod
-    def of(cls, loads: list[int], noted: Mapping[str, int]) -> _TierPlan:
-        tiers = {load: noted.get(str(load), 0) for load in loads}
+    def of(cls, sizes: Mapping[int, int], noted: Mapping[str, int]) -> _TierPlan:
+        """From the bytes of each load. Large folders skip the lower tiers, and so can fill a higher one."""
+        tiers = {load: max(noted.get(str(load), 0), _tier_by_size(size)) for load, size in sizes.items()}
         folders = Counter(tiers.values())
-        tier = next(tier for tier in count() if folders[tier] + 1 < FOLDERS_PER_TIER)
+        full = max((tier for tier, held in folders.items() if held >= FOLDERS_PER_TIER), default=0)
+        tier = next(tier for tier in count(full) if folders[tier] + 1 < FOLDERS_PER_TIER)
         staying = {load: own for load, own in tiers.items() if own >= tier}
-        return cls(tier, [load for load in loads if load not in staying], staying)
+        return cls(tier, [load for load in sizes if load not in staying], staying)
+
+
+def _tier_by_size(size: int) -> int:
+    return next(tier for tier in count() if size < TIER_BYTES * FOLDERS_PER_TIER**tier)
 
 
 def partition_name(*values: object) -> str:
@@ -116,10 +124,14 @@ class ManifestTable:
         A new folder is of tier 0. If it would fill its tier, it takes in that tier's folders and moves up,
         like a carry in addition. After n appends, a partition has at most ``FOLDERS_PER_TIER - 1`` folders
         for each digit of n, and a row has been rewritten once per tier. It takes one write and one manifest.
+
+        A large folder, as from a backfill or from :meth:`compact`, has the tier of its size. A trickle of
+        late rows thus never rewrites it. If such folders fill a tier, the next append merges them.
         """
         _, live, remembered = self.manifest()
         tiers = remembered.get(TIERS, {})
-        plans = {name: _TierPlan.of(live.get(name, []), tiers.get(name, {})) for name in partitions}
+        sizes = {name: {n: self._folder(n, name).size() for n in live.get(name, [])} for name in partitions}
+        plans = {name: _TierPlan.of(sizes[name], tiers.get(name, {})) for name in partitions}
         absorbed = self._read({name: plan.absorbed for name, plan in plans.items()})
         merged = rows.select(*self.columns).union(absorbed).hint("rebalance", *self.partition_by)
         load = self.stage(merged.sortWithinPartitions(*self.partition_by, *sort_by))

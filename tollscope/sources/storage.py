@@ -85,6 +85,11 @@ class StoragePath:
         system, path = self._resolved
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        system, path = self._resolved
+        return system.getContentSummary(path).getLength()
+
     def require(self, what: str) -> StoragePath:
         if not self.exists():
             raise FileNotFoundError(f"{what} not found: {self}")

@@ -50,7 +50,8 @@ class DistinctTrips(StreamJob):
     The table is its own memory; a state store would have to hold every trip a second time. Copies share
     their pickup day. The table is partitioned by month and sorted by day, so a batch reads back, of each
     month that it has trips for, only the span of their days. Each batch also merges small folders of these
-    months into its own, so a month has some twenty folders at most, even with a batch every minute.
+    months into its own, so a month has some twenty folders at most, even with a batch every minute. Late
+    trips are merged among themselves, not with the month's large folders.
     """
 
     @cached_property
