@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_survives_lost_shuffles, data_dir, plan_of, rows
-from tollscope.operators import bloom
+from tollscope.operators import bloom, dimensions
 from tollscope.operators.bloom import join_sparsely, possibly_among
 from tollscope.operators.settlement import billable_trips
 from tollscope.queries import cleaning, compliance, data_quality, fleets, rain, reports, speed
@@ -86,6 +86,8 @@ def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
 @pytest.fixture
 def without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(bloom, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(dimensions, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(dimensions, "MAX_BUSY_KEYS", 100)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
@@ -99,6 +101,26 @@ def test_a_sparse_join_equals_a_plain_one(without_broadcasts, how):
     assert rows(join_sparsely(many, few, ["key"], how)) == rows(plain)
 
 
+def test_busy_keys_known_or_not_go_around_the_shuffle_with_a_large_dimension(without_broadcasts):
+    without_broadcasts.conf.set("spark.sql.adaptive.enabled", "false")
+    zone = "CASE WHEN id % 6 < 2 THEN 8 WHEN id % 6 = 2 THEN NULL WHEN id % 6 = 3 THEN -1 ELSE id END AS zone"
+    trips = without_broadcasts.range(0, 6000, 1, 8).selectExpr("id", zone)
+    zones = without_broadcasts.range(3000).selectExpr("nullif(id, 0) AS zone", "string(id) AS name")
+    joined = dimensions.with_dimension(trips, zones, ["zone"])
+    assert rows(joined) == rows(trips.join(zones, "zone", "left"), "id", "zone", "name")
+    assert max(rows(joined.groupBy(F.spark_partition_id()).count(), "count")) <= (500,)
+    assert rows(dimensions.with_dimension(trips.limit(0), zones, ["zone"])) == []
+
+
+def test_trip_scores_stay_the_same_if_the_routes_are_too_many_to_broadcast(spark, request):
+    def scores(session):
+        scored = data_quality.suspicious_trip_scores(session, data_dir("sf0.001"))
+        return sorted(score for (score,) in scored.select(F.coalesce("score", F.lit(-1.0))).collect())
+
+    expected = scores(spark)
+    assert scores(request.getfixturevalue("without_broadcasts")) == pytest.approx(expected)
+
+
 def test_charges_without_a_possible_refund_are_shuffled_once(without_broadcasts):
     data = DataFolder(without_broadcasts, data_dir("sf0.001"))
     plan = plan_of(billable_trips(data.yellow_trips, data.toll_zone))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tollscope.functions.numeric import or_false, or_zero
 from tollscope.functions.trips import has, is_charged
+from tollscope.operators.dimensions import with_dimension
 from tollscope.operators.speed import is_moving
 from tollscope.runtime import broadcast_if_small, checkpoint
 from tollscope.schemas import FILE_KEY, ROUTE, TRIP
@@ -39,9 +40,9 @@ def score_trips(clean_trips: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
     routes = checkpoint(_route_moments(logged.filter("is_example")))
     fleets = broadcast_if_small(_fleet_moments(routes))
-    norms = broadcast_if_small(_route_norms(routes.join(fleets, "taxi_type")))
+    norms = _route_norms(routes.join(fleets, "taxi_type"))
     compared = (
-        logged.join(norms, ["taxi_type", *ROUTE, "is_example"], "left")
+        with_dimension(logged, norms, ["taxi_type", *ROUTE, "is_example"])
         .join(fleets, "taxi_type", "left")
         .withColumns({f"expected_{measure}": _expected(measure) for measure in MEASURES})
         .withColumns({f"z_{measure}": _deviation(measure) for measure in MEASURES})

@@ -7,6 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollscope.operators.dimensions import with_dimension
+
 MAX_INLINE_IDS = 5_000
 
 
@@ -14,7 +16,7 @@ class ZoneSet:
     """The zones in a table with a ``location_id`` column.
 
     A short set becomes an ``IN`` list, which needs no join and reaches the Parquet scan as a filter.
-    A longer one is joined.
+    A longer one is joined, without shuffling the trips of busy zones.
     """
 
     def __init__(self, table: DataFrame, max_inline_ids: int = MAX_INLINE_IDS):
@@ -26,8 +28,8 @@ class ZoneSet:
         if self._ids is not None:
             return rows.withColumns({flag: F.expr(self._test(column)) for flag, column in flags.items()})
         for flag, column in flags.items():
-            members = self.table.distinct().toDF(flag)
-            rows = rows.drop(flag).join(members, F.col(column) == F.col(flag), "left")
+            members = self.table.distinct().toDF(column).withColumn(flag, F.lit(True))
+            rows = with_dimension(rows.drop(flag), members, [column])
             rows = rows.withColumn(flag, F.col(flag).isNotNull())
         return rows
 
