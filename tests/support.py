@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
+import uuid
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -89,6 +91,13 @@ def write_raw_trips(path: Path, trips: list[dict], columns: dict[str, str] = TRI
     write_parquet(path, [renamed(record) for record in trips], renamed(columns))
 
 
+def write_mixed_months(path: Path, copies: int, columns: dict[str, str], **changes: object) -> None:
+    """Trips of twelve monthly files in turn; each file has ``copies`` clean trips and as many ghosts."""
+    months = [date(2025, month, 1) for month in range(1, 13)]
+    turn = [trip(source_month=month, trip_distance=miles, **changes) for month in months for miles in (0, 2)]
+    write_parquet(path, turn * copies, columns)
+
+
 def without(columns: dict[str, str], *names: str) -> dict[str, str]:
     return {name: data_type for name, data_type in columns.items() if name not in names}
 
@@ -103,6 +112,27 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def peak_task_memory(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """The most bytes that a task of ``action`` held to sort, join or group, by an event log in ``folder``."""
+    context, jvm, name = spark.sparkContext._jsc.sc(), spark._jvm, uuid.uuid4().hex
+    conf = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        conf.set(f"spark.eventLog.{option}", "false")
+    place = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(name, jvm.scala.Option.empty(), place, conf)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    peaks = re.findall(r'"Peak (?:On Heap )?Execution Memory":(\d+)', (folder / name).read_text())
+    return max(map(int, peaks))
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each Parquet table of ``folder`` as a view."""
     connection = duckdb.connect()

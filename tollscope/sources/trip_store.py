@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tollscope.runtime import small_table
 from tollscope.schemas import DELIVERY_KEY, FILE_KEY, GHOST_FLAGS, TRIP
 from tollscope.sources.manifest_table import ManifestTable, partition_name
+from tollscope.sources.partitioned import folders_side_by_side
 from tollscope.sources.trip_files import FleetMonth
 
 OUTPUT = "output"
@@ -68,7 +69,8 @@ class TripStore:
 
     def stage(self, flagged: DataFrame) -> int:
         """Write both outputs, still hidden from readers, and return the number of the load."""
-        return self.table.stage(assign_output(flagged))
+        with folders_side_by_side(flagged.sparkSession):
+            return self.table.stage(assign_output(flagged))
 
     def finish(
         self,
