@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import peak_task_memory, rows, write_mixed_months
-from tollscope.plans.ingest import ingest, store_contents
-from tollscope.schemas import FILE_KEY, TRIP
+from tests.support import NOON, peak_task_memory, rows, write_mixed_months
+from tollscope.plans.deliveries import clean_deliveries
+from tollscope.plans.ingest import apply_reissues, ingest, store_contents
+from tollscope.schemas import DELIVERY_KEY, FILE_KEY, TRIP
 from tollscope.sources.partitioned import SIDE_BY_SIDE, folders_side_by_side
 from tollscope.sources.trip_files import TripFiles
 from tollscope.sources.trip_store import TripStore
@@ -32,3 +33,20 @@ def test_a_session_gets_its_settings_back_after_overlapping_and_failed_writes(sp
         assert settings() == SIDE_BY_SIDE
         raise OSError
     assert settings() == usual != SIDE_BY_SIDE
+
+
+def test_replacing_months_does_not_hold_the_trips(spark, tmp_path):
+    write_mixed_months(tmp_path / "reissues.parquet", COPIES, TRIP | DELIVERY_KEY, issued_at=NOON)
+    deliveries = spark.read.parquet(str(tmp_path / "reissues.parquet"))
+    store = TripStore(spark, str(tmp_path / "store"))
+    assert peak_task_memory(spark, tmp_path, lambda: apply_reissues(deliveries, store)) < FEW_BYTES
+    stored = rows(store_contents(store), "issued_at", "clean_trips", "ghost_trips")
+    assert stored == [(NOON, COPIES, COPIES)] * 12
+
+
+def test_cleaning_deliveries_does_not_hold_the_trips(spark, tmp_path):
+    write_mixed_months(tmp_path / "reissues.parquet", COPIES, TRIP | DELIVERY_KEY, issued_at=NOON)
+    deliveries, output = spark.read.parquet(str(tmp_path / "reissues.parquet")), str(tmp_path / "cleaned")
+    assert peak_task_memory(spark, tmp_path, lambda: clean_deliveries(deliveries, output)) < FEW_BYTES
+    written = spark.read.parquet(output).groupBy("output", "source_month").count()
+    assert rows(written, "count") == [(COPIES,)] * 24
