@@ -9,6 +9,8 @@ from tollscope.schemas import DELIVERY_KEY, FILE_KEY, TRIP
 from tollscope.sources.partitioned import SIDE_BY_SIDE, folders_side_by_side
 from tollscope.sources.trip_files import TripFiles
 from tollscope.sources.trip_store import TripStore
+from tollscope.streaming.cleaning import CleanAndAudit
+from tollscope.streaming.intake import follow_landing
 
 COPIES = 4000
 # Sorting the 96,000 trips of a test takes several times as much.
@@ -50,3 +52,11 @@ def test_cleaning_deliveries_does_not_hold_the_trips(spark, tmp_path):
     assert peak_task_memory(spark, tmp_path, lambda: clean_deliveries(deliveries, output)) < FEW_BYTES
     written = spark.read.parquet(output).groupBy("output", "source_month").count()
     assert rows(written, "count") == [(COPIES,)] * 24
+
+
+def test_cleaning_a_stream_does_not_hold_the_trips(spark, tmp_path):
+    write_mixed_months(tmp_path / "landing/yellow/backfill.parquet", COPIES, TRIP | FILE_KEY)
+    job, landing = CleanAndAudit(spark, str(tmp_path / "job")), str(tmp_path / "landing")
+    assert peak_task_memory(spark, tmp_path, lambda: follow_landing(job, landing, ["yellow"])) < FEW_BYTES
+    for output in (job.clean_trips(), job.result()):
+        assert rows(output.groupBy("source_month").count(), "count") == [(COPIES,)] * 12

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from datetime import date
 from functools import cached_property, partial
 
@@ -15,6 +16,7 @@ from tollscope.operators.ghosts import flag_ghosts
 from tollscope.runtime import broadcast_if_small, checkpoint
 from tollscope.schemas import FILE_KEY, RULE_FLAGS, TRIP, ddl
 from tollscope.sources.manifest_table import ManifestTable
+from tollscope.sources.partitioned import folders_side_by_side
 from tollscope.sources.trip_store import AUDIT, CLEAN, OUTPUT, STORED_TRIP, assign_output
 from tollscope.streaming.job import LAST_BATCH, StreamJob, filing_month, has_batch
 
@@ -34,6 +36,9 @@ class CleanAndAudit(StreamJob):
     def clean_trips(self) -> DataFrame:
         return self._output(CLEAN)
 
+    def session_settings(self) -> AbstractContextManager[None]:
+        return folders_side_by_side(self.spark)
+
     def _output(self, output: str) -> DataFrame:
         stored = self.spark.read.schema(ddl(STORED_TRIP)).parquet(f"{self.path}/trips")
         return stored.filter(F.col(OUTPUT) == output).drop(OUTPUT)

@@ -102,6 +102,7 @@ def follow_landing(
         job.catch_up(intake.feed(files_per_batch), state_partitions)
         return intake
     with ExitStack() as running:
+        running.enter_context(job.session_settings())
         admitting = intake.start(landed, every)
         running.callback(admitting.stop)
         working = job.start(intake.feed(files_per_batch), every, state_partitions)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,7 @@ class StreamJob(ABC):
 
         A job keeps for good the ``state_partitions`` of its first start; by default, the session's shuffle
         partitions. Each costs a file per batch, and a monitor's state has only a row per time slot.
+        Keep :meth:`session_settings` open for as long as the query runs.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(feed).trigger(**trigger).option("checkpointLocation", f"{self.path}/progress")
@@ -52,11 +54,16 @@ class StreamJob(ABC):
 
     def catch_up(self, feed: DataFrame, state_partitions: int | None = None) -> None:
         """Process what has landed since the last run, then stop."""
-        query = self.start(feed, state_partitions=state_partitions)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with self.session_settings():
+            query = self.start(feed, state_partitions=state_partitions)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+
+    def session_settings(self) -> AbstractContextManager[None]:
+        """Settings that the job's sink reads from the session in every batch. No result depends on them."""
+        return nullcontext()
 
     @abstractmethod
     def result(self) -> DataFrame:
