@@ -1,16 +1,28 @@
-"""The memory of a task that writes trips by fleet and month does not grow with the trips that it reads."""
+"""The memory of a task that writes trips or looks up their zones does not grow with the trips it reads."""
 
 import pytest
 
-from tests.support import NOON, peak_task_memory, rows, write_mixed_months
+from tests.support import (
+    NOON,
+    peak_task_memory,
+    plan_of,
+    rows,
+    table,
+    weather_table,
+    write_mixed_months,
+    zone_set,
+)
+from tollscope.operators.toll_zone import describe_trips
+from tollscope.operators.zones import with_zone_columns
 from tollscope.plans.deliveries import clean_deliveries
 from tollscope.plans.ingest import apply_reissues, ingest, store_contents
-from tollscope.schemas import DELIVERY_KEY, FILE_KEY, TRIP
+from tollscope.schemas import DELIVERY_KEY, FILE_KEY, TRIP, ZONE
 from tollscope.sources.partitioned import SIDE_BY_SIDE, folders_side_by_side
 from tollscope.sources.trip_files import TripFiles
 from tollscope.sources.trip_store import TripStore
 from tollscope.streaming.cleaning import CleanAndAudit
 from tollscope.streaming.intake import follow_landing
+from tollscope.streaming.monitors import DailyDemand
 
 COPIES = 4000
 # Sorting the 96,000 trips of a test takes several times as much.
@@ -60,3 +72,48 @@ def test_cleaning_a_stream_does_not_hold_the_trips(spark, tmp_path):
     assert peak_task_memory(spark, tmp_path, lambda: follow_landing(job, landing, ["yellow"])) < FEW_BYTES
     for output in (job.clean_trips(), job.result()):
         assert rows(output.groupBy("source_month").count(), "count") == [(COPIES,)] * 12
+
+
+@pytest.fixture
+def hints_only(spark):
+    """A session that broadcasts no table of its own accord."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def test_daily_demand_does_not_hold_the_trips_of_a_busy_zone(hints_only, tmp_path):
+    write_mixed_months(tmp_path / "landing/yellow/backfill.parquet", COPIES, TRIP | FILE_KEY)
+    write_mixed_months(tmp_path / "landing/green/backfill.parquet", 1, TRIP | FILE_KEY, pickup_location_id=9)
+    zones = table(hints_only, [{"location_id": 1, "borough": "North"}], ZONE)
+    job = DailyDemand(hints_only, str(tmp_path / "job"), zones, weather_table(hints_only, {NOON.date(): 2.0}))
+
+    def run():
+        follow_landing(job, str(tmp_path / "landing"), state_partitions=2)
+
+    assert peak_task_memory(hints_only, tmp_path, run) < FEW_BYTES
+    assert rows(job.result()) == [
+        (NOON.date(), "North", 24 * COPIES, 0, 2.0, True),
+        (NOON.date(), "Unknown", 0, 24, 2.0, True),
+    ]
+
+
+def test_labelling_does_not_hold_the_trips_of_a_busy_zone(hints_only, tmp_path):
+    write_mixed_months(tmp_path / "trips.parquet", COPIES, TRIP | FILE_KEY)
+    trips, output = hints_only.read.parquet(str(tmp_path / "trips.parquet")), str(tmp_path / "labelled")
+    zones = table(hints_only, [{"location_id": 1, "borough": "North", "zone": "Quay"}], ZONE)
+    labelled = describe_trips(trips, zone_set(hints_only, 2), zones)
+    assert peak_task_memory(hints_only, tmp_path, lambda: labelled.write.parquet(output)) < FEW_BYTES
+    names = hints_only.read.parquet(output).groupBy("pickup_name", "dropoff_name").count()
+    assert rows(names) == [("North - Quay", "Unknown Zone 2", 24 * COPIES)]
+
+
+@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(4, True), (3, False)])
+def test_only_a_small_lookup_is_broadcast_and_the_rows_agree(hints_only, monkeypatch, max_rows, is_broadcast):
+    monkeypatch.setattr("tollscope.operators.zones.MAX_BROADCAST_ROWS", max_rows)
+    listed = [(1, "North"), (2, "East"), (2, "West"), (None, "Nowhere")]
+    zones = table(hints_only, [{"location_id": zone, "borough": name} for zone, name in listed], ZONE)
+    visits = table(hints_only, [{"zone_id": zone} for zone in (1, 1, 2, 3, None)], {"zone_id": "bigint"})
+    named = with_zone_columns(visits, zones, "zone_id", "borough")
+    assert ("BroadcastHashJoin" in plan_of(named)) == is_broadcast
+    assert rows(named) == [(None, None), (3, None), (1, "North"), (1, "North"), (2, "East"), (2, "West")]

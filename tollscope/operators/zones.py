@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tollscope.functions import ColumnOrName, as_column
 from tollscope.operators.zone_set import ZoneSet
-from tollscope.runtime import collect_small
+from tollscope.runtime import MAX_BROADCAST_ROWS, collect_small
 
 UNKNOWN = "Unknown"
 
@@ -23,8 +23,15 @@ def display_name() -> Column:
 
 
 def with_zone_columns(rows: DataFrame, zones: DataFrame, id_column: str, *columns: str) -> DataFrame:
-    """Add ``columns`` of the lookup. An id that it lacks keeps its row, with nulls."""
+    """Add ``columns`` of the lookup. An id that it lacks keeps its row, with nulls.
+
+    A lookup that proves small is broadcast, whatever the session's threshold: shuffled by zone, all the trips
+    of a busy zone would be sorted in one task, and a stream with state never replans such a join.
+    """
     details = zones.select(F.col("location_id").alias("listed_id"), *columns)
+    # No checkpoint, since a stream reads the lookup in every batch and can outlive scratch files.
+    if details.count() <= MAX_BROADCAST_ROWS:
+        details = F.broadcast(details)
     return rows.join(details, F.col(id_column) == F.col("listed_id"), "left").drop("listed_id")
 
 
