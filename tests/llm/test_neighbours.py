@@ -1,12 +1,14 @@
 import math
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import shuffled_bytes, with_clashing_columns
 from tests.support import data_dir, rows
-from tollscope.llm import queries
+from tollscope.llm import neighbours, queries
 from tollscope.llm.corpus import read_table
 from tollscope.llm.multiprobe import HashTables
 from tollscope.llm.neighbours import exact_neighbours, measured_recall, nearest_neighbours
@@ -69,6 +71,34 @@ def test_a_bucket_that_holds_every_vector_is_split_and_loses_none(spark):
     assert set(rows(found, "query_id", "vec_id")) == true_neighbours(points, range(9))
 
 
+def test_a_shard_takes_exact_distances_only_of_the_few_that_can_be_nearest(monkeypatch):
+    points = np.random.default_rng(3).normal(size=(3000, 24)).astype(np.float32)
+    stored = [{"vec_id": n, "embedding": point, "bucket": n % 3, "turn": 0} for n, point in enumerate(points)]
+    asking = {"vec_id": 0, "embedding": points[0], "probes": [2, 0, 1], "turn": 1}
+    monkeypatch.setattr(np, "sqrt", Mock(wraps=np.sqrt))
+    (found,) = neighbours._search_shards(10, map(pa.RecordBatch.from_pylist, (stored, [asking])))
+    assert {(0, n) for n in found["vec_id"].to_pylist()} == true_neighbours(points, [0])
+    assert sum(len(call.args[0]) for call in np.sqrt.call_args_list) < 30
+
+
+@pytest.mark.parametrize(
+    ("kind", "scale", "offset"),
+    [("float", 1, 0), ("float", 1, 3000), ("float", 4e18, 0), ("float", 1e-23, 0), ("double", 1, 1e8)],
+)
+def test_rounding_ties_and_repeated_ids_cost_no_neighbour(spark, kind, scale, offset):
+    grid = np.random.default_rng(4).integers(1, 6, size=(1500, 5))
+    points = (grid * scale + offset).astype({"float": np.float32, "double": np.float64}[kind]).astype(float)
+    ids = np.arange(len(points)) % 700
+    columns = {"vec_id": "bigint", "embedding": f"array<{kind}>"}
+    vectors = small_table(spark, zip(ids.tolist(), points.tolist()), columns)
+    expected = []
+    for query in range(100, 120):
+        distances = np.linalg.norm(points[:, None] - points[ids == query], axis=2).min(axis=1)
+        ranked = sorted((distances[ids == other].min(), other) for other in range(700) if other != query)
+        expected += [(query, rank, other, gap) for rank, (gap, other) in enumerate(ranked[:3], 1)]
+    assert rows(exact_neighbours(vectors, vectors.filter("vec_id BETWEEN 100 AND 119"), k=3)) == expected
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [
         (0, [1, 0]), (7, [1, 0]), (5, [1, 2]), (4, [1, -2]), (4, [1, -2]), (6, [4001, 0]), (8, [1, 0, 0])

multiprobe_neighbours: rule out far candidates by dot products

Symptom: The search spent over half of its CPU in Python, in the shards and in the scan that fits the bucket width.
Evidence: Each query copied all its candidates, in double precision, to take exact distances and keep ten. On 51,282 vectors the shard stage took 20 task seconds, 6 of them in the JVM.
Fix: A shard keeps a bucket's members side by side, estimates distances from dot products without copying, and takes exact distances only where a worst-case rounding margin leaves a chance. Results are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 322 -> 311 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 3035 -> 843 s, shuffle 2.37 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 40 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 320 -> 261 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -3,7 +3,8 @@
 The index has an entry for each vector in each hash table, and is partitioned by bucket into *shards* of
 bounded size. A bucket that would fill much of a shard is salted into pieces. A query works out its probes
 once, and they are joined with the directory of buckets, so it travels only to shards where it has something
-to find. There it ranks the members of its buckets by exact distance, and passes on only its best ``k``.
+to find. There it ranks the members of its buckets by exact distance, and passes on only its best ``k``. Dot
+products first rule out the members that cannot be among those.
 """
 
 from __future__ import annotations
@@ -116,11 +117,12 @@ def _sampled_neighbours(vectors: DataFrame, k: int, size: int) -> tuple[np.ndarr
 
 def _scan(sample: pa.RecordBatch, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shard, everyone = _Shard(batch), np.arange(len(batch))
+        shard, everyone = _Shard(batch, order="vec_id"), np.array([[0, len(batch)]])
         asking = zip(sample["vec_id"].to_numpy(), _matrix(sample["embedding"]))
-        rows, distances = zip(*(shard.nearest(everyone, own_id, vector, k) for own_id, vector in asking))
-        sampled = np.arange(len(sample)).repeat(list(map(len, rows)))
-        embeddings = pa.array(list(shard.vectors[np.concatenate(rows)]), pa.list_(pa.float64()))
+        ids, distances = zip(*(shard.nearest(everyone, own_id, vector, k) for own_id, vector in asking))
+        sampled = np.arange(len(sample)).repeat(list(map(len, ids)))
+        vectors = shard.vectors[shard.ids.searchsorted(np.concatenate(ids))]
+        embeddings = pa.array(list(vectors.astype(float)), pa.list_(pa.float64()))
         yield pa.record_batch({"sampled": sampled, "embedding": embeddings, "distance": np.hstack(distances)})
 
 
@@ -175,8 +177,9 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "distance")
 
 
-def _matrix(embeddings: pa.ListArray) -> np.ndarray:
-    return embeddings.flatten().to_numpy().astype(float).reshape(len(embeddings), -1)
+def _matrix(embeddings: pa.ListArray, at_least: type = np.float64) -> np.ndarray:
+    values = embeddings.flatten().to_numpy()
+    return values.astype(np.result_type(values, at_least), copy=False).reshape(len(embeddings), -1)
 
 
 def _block_starts(kinds: np.ndarray) -> np.ndarray:
@@ -195,38 +198,60 @@ def _search_shards(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     shard, stored_turn = None, None
     for turn, blocks in groupby(_small_blocks(batches), lambda block: block["turn"][0].as_py()):
         if turn % 2 == 0:
-            shard, stored_turn = _Shard(pa.concat_batches(list(blocks))), turn
+            shard, stored_turn = _Shard(pa.concat_batches(list(blocks)), order="bucket"), turn
         elif turn - 1 == stored_turn:
             yield from shard.answer(blocks, k)
 
 
 class _Shard:
-    """Vectors of one length, in the order of their ids."""
+    """Vectors of one length, sorted by the column ``order``. Floats stay in single precision."""
 
-    def __init__(self, entries: pa.RecordBatch):
-        self.entries = entries.sort_by("vec_id")
-        self.ids, self.vectors = self.entries["vec_id"].to_numpy(), _matrix(self.entries["embedding"])
+    def __init__(self, entries: pa.RecordBatch, order: str):
+        self.entries = entries.sort_by(order)
+        self.ids = self.entries["vec_id"].to_numpy()
+        self.vectors = _matrix(self.entries["embedding"], at_least=np.float32)
+        self.squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
+        self.most_rows_per_id = np.unique_counts(self.ids).counts.max()
 
     def answer(self, blocks: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-        members = self.entries["bucket"].to_numpy().argsort()
-        buckets = self.entries["bucket"].to_numpy()[members]
+        buckets = self.entries["bucket"].to_numpy()
 
         def search(query_id: int, query: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, ...]:
-            starts, ends = (buckets.searchsorted(probes, side) for side in ("left", "right"))
-            candidates = np.sort(members[ranges(starts, ends - starts)])
-            rows, distances = self.nearest(candidates, query_id, query, k)
-            return np.full(len(rows), query_id), self.ids[rows], distances
+            spans = np.column_stack([buckets.searchsorted(probes, side) for side in ("left", "right")])
+            ids, distances = self.nearest(spans, query_id, query, k)
+            return np.full(len(ids), query_id), ids, distances
 
         for block in blocks:
             asking = block["vec_id"].to_numpy(), _matrix(block["embedding"]), block["probes"].to_numpy(False)
             columns = list(map(np.concatenate, zip(*map(search, *asking))))
             yield pa.record_batch(columns, ["query_id", "vec_id", "distance"])
 
-    def nearest(self, rows: np.ndarray, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """Of some ascending ``rows``, one for each of the ``k`` nearest ids, and their distances."""
+    def nearest(self, spans: np.ndarray, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """The ``k`` nearest ids in some ``spans`` of rows, each a start and an end, and their distances."""
+        # So many rows hold at least k ids besides the query's own.
+        rows = self._contenders(spans, query, (k + 1) * self.most_rows_per_id)
         rows = rows[self.ids[rows] != own_id]
+        rows = rows[self.ids[rows].argsort()]
         distances = np.sqrt(np.square(self.vectors[rows] - query).sum(axis=1))
         distinct = run_starts(self.ids[rows])
         distances = np.minimum.reduceat(distances, distinct)
         best = distances.argsort(kind="stable")[:k]
-        return rows[distinct[best]], distances[best]
+        return self.ids[rows[distinct[best]]], distances[best]
+
+    @np.errstate(over="ignore", invalid="ignore")
+    def _contenders(self, spans: np.ndarray, query: np.ndarray, count: int) -> np.ndarray:
+        """The rows of ``spans``, except those that are certainly farther away than ``count`` others.
+
+        A squared distance is estimated as ``v.v + q.q - 2 v.q``, which copies no vector. Each estimate gets
+        a margin for the worst that rounding can do, and one that overflows rules nothing out.
+        """
+        rows = ranges(spans[:, 0], spans[:, 1] - spans[:, 0])
+        if len(rows) <= count:
+            return rows
+        query, precision = query.astype(self.vectors.dtype), np.finfo(self.vectors.dtype)
+        products = np.concatenate([self.vectors[start:end] @ query for start, end in spans.tolist()])
+        squares = self.squares[rows] + query @ query
+        estimates = squares - 2 * products
+        margins = 4 * (len(query) + 2) * (squares + precision.tiny / precision.eps) * precision.eps
+        reach = np.partition(estimates + margins, count - 1)[count - 1]
+        return rows[~(estimates - margins > reach)]
