@@ -81,6 +81,16 @@ def test_a_shard_takes_exact_distances_only_of_the_few_that_can_be_nearest(monke
     assert sum(len(call.args[0]) for call in np.sqrt.call_args_list) < 30
 
 
+def test_no_null_lists_are_sent_to_the_shards(spark, monkeypatch):
+    def count_nulls(k, batches):
+        nulls = sum(batch["probes"].null_count for batch in batches)
+        yield pa.record_batch({"query_id": [0], "vec_id": [nulls], "distance": [0.0]})
+
+    monkeypatch.setattr(neighbours, "_search_shards", count_nulls)
+    vectors = vector_table(spark, [(n, [1, n]) for n in range(50)])
+    assert rows(exact_neighbours(vectors, vectors.filter("vec_id = 0")), "vec_id") == [(0,)]
+
+
 @pytest.mark.parametrize(
     ("kind", "scale", "offset"),
     [("float", 1, 0), ("float", 1, 3000), ("float", 4e18, 0), ("float", 1e-23, 0), ("double", 1, 1e8)],

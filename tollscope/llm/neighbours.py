multiprobe_neighbours: send the shards empty probe lists, not nulls

Symptom: The shard stage used 6 JVM CPU seconds just to sort 311,099 rows and hand them to Python.
Evidence: Index entries have no probes, so that list column was null for thousands of rows in a row. Spark's Arrow writer sizes the batch after every row and then goes over the whole run of nulls again.
Fix: The nulls become empty lists after the sort, so the shuffle and the sort hold nothing more. Results are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 322 -> 311 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 3035 -> 843 s, shuffle 2.37 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 40 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 320 -> 261 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -153,6 +153,8 @@ def _search(
     turn = F.shiftleft(F.col("shard").cast("long"), 32) + 2 * F.size("embedding") + asks
     rows = stored.unionByName(visits.join(queries, "vec_id"), allowMissingColumns=True)
     in_turn = dealt_to_tasks(rows, "shard", shards).withColumn("turn", turn).sortWithinPartitions("turn")
+    # Spark's Arrow writer goes over a whole run of null lists again for each row that it adds to a batch.
+    in_turn = in_turn.withColumn("probes", F.coalesce("probes", F.array()))
     return _best(in_turn.mapInArrow(partial(_search_shards, k), FOUND), k)
 
 
