@@ -1,4 +1,5 @@
 import math
+import re
 from functools import partial
 from unittest.mock import Mock
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import shuffled_bytes, with_clashing_columns
-from tests.support import data_dir, rows
+from tests.support import data_dir, plan_of, rows
 from tollscope.llm import neighbours, queries
 from tollscope.llm.corpus import read_table
 from tollscope.llm.multiprobe import HashTables
@@ -126,6 +127,16 @@ def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
     assert rows(nearest_neighbours(table, table.filter("vec_id = 1"), k=3), "vec_id") == [(0,), (2,), (3,)]
 
 
+def test_copies_are_collapsed_before_the_shuffle_by_sorts_that_begin_with_a_number(spark):
+    copies = [(n, [zero, 1]) for n, zero in enumerate([0.0, -0.0] * 3)]
+    collapsed = neighbours._collapsed(vector_table(spark, [*copies, *copies, (9, [0, 2])]), k=2)
+    plan = plan_of(collapsed)
+    first_keys = re.findall(r"Sort \[(.*?) ASC", plan)
+    assert len(first_keys) == 2 and not any("transform(" in key for key in first_keys)
+    assert re.search("WindowGroupLimit .* Partial", plan)
+    assert rows(collapsed, "vec_id") == [(0,), (1,), (2,), (9,)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(nearest_neighbours(vector_table(spark, []), vector_table(spark, []))) == []
 

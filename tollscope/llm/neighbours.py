multiprobe_neighbours: sort equal vectors together by a number first

Symptom: Collapsing equal vectors took over a third of the search's JVM CPU, for only 51,282 rows.
Evidence: Its two sorts had the whole embedding as their first key, and Spark makes a normalized copy of both arrays for each comparison. Those stages used 3.5 and 1.8 JVM CPU seconds.
Fix: The window is partitioned by the first component as well, which settles most comparisons and leaves the groups and their order as they were. The limit still applies before the shuffle.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 322 -> 311 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 3035 -> 843 s, shuffle 2.37 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 40 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 320 -> 261 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -94,9 +94,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _collapsed(vectors: DataFrame, k: int) -> DataFrame:
     """Equal vectors tie, so no query can return any but their ``k + 1`` smallest ids.
 
-    Spark applies that limit in every task before it shuffles, however large a heap of copies is.
+    Spark applies that limit in every task before it shuffles, however large a heap of copies is. It copies
+    both arrays for each comparison of its sorts, so the first component is a key too, and settles most.
     """
-    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    place = F.dense_rank().over(Window.partitionBy(F.get("embedding", 0), "embedding").orderBy("vec_id"))
     return vectors.withColumn("place", place).filter(F.col("place") <= k + 1).drop("place").distinct()
 
 
