@@ -114,6 +114,12 @@ def plan_of(frame: DataFrame) -> str:
 
 def peak_task_memory(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
     """The most bytes that a task of ``action`` held to sort, join or group, by an event log in ``folder``."""
+    peaks = re.findall(r'"Peak (?:On Heap )?Execution Memory":(\d+)', event_log(spark, folder, action))
+    return max(map(int, peaks))
+
+
+def event_log(spark: SparkSession, folder: Path, action: Callable[[], object]) -> str:
+    """Spark's events during ``action``, as lines of JSON that are also kept in ``folder``."""
     context, jvm, name = spark.sparkContext._jsc.sc(), spark._jvm, uuid.uuid4().hex
     conf = context.getConf()
     for option in ("compress", "rolling.enabled"):
@@ -129,8 +135,7 @@ def peak_task_memory(spark: SparkSession, folder: Path, action: Callable[[], obj
     finally:
         context.removeSparkListener(log)
         log.stop()
-    peaks = re.findall(r'"Peak (?:On Heap )?Execution Memory":(\d+)', (folder / name).read_text())
-    return max(map(int, peaks))
+    return (folder / name).read_text()
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

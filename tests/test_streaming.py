@@ -1,5 +1,6 @@
 """Each job across restarts, with late and future-dated rows and with batches that Spark replays."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import (
     NOON,
     body,
+    event_log,
     reply,
     rows,
     table,
@@ -24,7 +26,7 @@ from tests.support import (
 from tollscope import cli
 from tollscope.schemas import TRIP, WEATHER_REPLY, ZONE
 from tollscope.sources.storage import StoragePath
-from tollscope.streaming.cleaning import CleanAndAudit, DistinctTrips, GhostBursts
+from tollscope.streaming.cleaning import MAX_GAPS, CleanAndAudit, DistinctTrips, GhostBursts
 from tollscope.streaming.feeds import reply_feed
 from tollscope.streaming.intake import TripIntake, follow_landing
 from tollscope.streaming.monitors import DailyDemand, HourlyCompliance, SlidingSpeed
@@ -130,6 +132,30 @@ def test_repeats_are_dropped_however_late_they_come(site):
     assert site.run(DistinctTrips).result().count() == len(records) + 1
 
 
+def test_a_batch_is_not_read_again_for_its_days_and_reads_back_only_those(spark, site, tmp_path):
+    numbered = trips_table(spark, [trip()]).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(180_000))))
+    pickup = F.expr("TIMESTAMP_NTZ '2025-03-01 12:00:00' + make_dt_interval(n % 30)")
+    month = numbered.withColumns({"pickup_datetime": pickup, "tip_amount": F.col("n").cast("double")})
+    job = DistinctTrips(spark, str(site.job))
+    events = event_log(spark, tmp_path, lambda: job.apply(month.select(*TRIP), 0))
+    assert events.count("SparkListenerStageCompleted") <= 4
+    late = month.filter("n IN (29, 30)").select(*TRIP).union(table(spark, [trip(NOON.replace(day=1))], TRIP))
+    events = event_log(spark, tmp_path, lambda: job.apply(late, 1))
+    assert 0 < sum(map(int, re.findall(r'"Records Read":(\d+)', events))) < 60_000
+    assert job.result().count() == 180_001
+
+
+def test_repeats_are_found_on_scattered_wild_and_missing_days_and_after_an_empty_batch(spark, site):
+    scattered = [NOON + timedelta(days=3 * n) for n in range(MAX_GAPS + 10)]
+    wild = [datetime.min, datetime(1960, 5, 5), datetime(1969, 12, 31), None, datetime(2100, 1, 1)]
+    records = [*map(trip, [*scattered, *wild, datetime(2500, 1, 1), datetime(9000, 1, 1)])]
+    records.append(dict.fromkeys(TRIP))
+    job = DistinctTrips(spark, str(site.job))
+    for batch_id, batch in enumerate([[], records[1:] * 2, [], records[::2], records]):
+        job.apply(table(spark, batch, TRIP), batch_id)
+    assert job.result().count() == job.result().distinct().count() == len(records)
+
+
 def test_a_month_keeps_few_folders_over_many_batches_and_stops(spark, site, monkeypatch):
     job, folders = DistinctTrips(spark, str(site.job)), []
 

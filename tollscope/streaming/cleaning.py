@@ -5,11 +5,15 @@ from __future__ import annotations
 from contextlib import AbstractContextManager
 from datetime import date
 from functools import cached_property, partial
+from heapq import nlargest
+from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tollscope.functions.numeric import clip
 from tollscope.functions.trips import pickup_date
 from tollscope.operators.bursts import BURST, BURST_KEY, burst_fragments, join_bursts
 from tollscope.operators.ghosts import flag_ghosts
@@ -22,6 +26,10 @@ from tollscope.streaming.job import LAST_BATCH, StreamJob, filing_month, has_bat
 
 # The day under which records without a pickup time are filed.
 UNTIMED = date(1970, 1, 1)
+# In a batch's list of days, which wild dates must not swell, those before 1970 or after 2099 count as these.
+LISTED_DAYS = (-1, (date(2100, 1, 1) - date(1970, 1, 1)).days)
+# So many gaps between a batch's days are skipped in the stored table; each adds a term to a filter.
+MAX_GAPS = 64
 
 
 class CleanAndAudit(StreamJob):
@@ -49,14 +57,42 @@ class CleanAndAudit(StreamJob):
         return sink.partitionBy(OUTPUT, *FILE_KEY)
 
 
+class _Calendar(NamedTuple):
+    """The months and days that a batch has records for."""
+
+    months: list[str]
+    days: list[int]
+    first: int | None
+    last: int | None
+
+    def covers(self) -> Column:
+        """True for at least these days. It is made of comparisons, by which Parquet can skip pages."""
+        gaps = nlargest(MAX_GAPS, pairwise(sorted(self.days)), key=lambda gap: gap[1] - gap[0])
+        skips = [f"(day <= {before} OR day >= {after})" for before, after in gaps if after - before > 1]
+        return F.expr(" AND ".join([f"day BETWEEN {self.first} AND {self.last}", *skips]))
+
+
+def _checkpoint_with_calendar(records: DataFrame) -> tuple[DataFrame, _Calendar]:
+    """The calendar is taken while the records are written, so they need not be read again for it."""
+    seen = Observation()
+    observed = records.observe(
+        seen,
+        F.collect_set("month").alias("months"),
+        F.collect_set(clip("day", *LISTED_DAYS)).alias("days"),
+        F.min("day").alias("first"),
+        F.max("day").alias("last"),
+    )
+    return checkpoint(observed), _Calendar(**seen.get)
+
+
 class DistinctTrips(StreamJob):
     """Stores each record once, however much later its copies arrive.
 
     The table is its own memory; a state store would have to hold every trip a second time. Copies share
-    their pickup day. The table is partitioned by month and sorted by day, so a batch reads back, of each
-    month that it has trips for, only the span of their days. Each batch also merges small folders of these
-    months into its own, so a month has some twenty folders at most, even with a batch every minute. Late
-    trips are merged among themselves, not with the month's large folders.
+    their pickup day. The table is partitioned by month and sorted by day, so a batch reads back little
+    more than the days that it has trips for. Each batch also merges small folders of its months into its
+    own, so a month has some twenty folders at most, even with a batch every minute. Late trips are merged
+    among themselves, not with the month's large folders.
     """
 
     @cached_property
@@ -72,17 +108,16 @@ class DistinctTrips(StreamJob):
             return
         day = F.coalesce(pickup_date(), F.lit(UNTIMED))
         filing = {"day": F.unix_date(day), "month": filing_month(day).cast("string")}
-        records = checkpoint(batch.distinct().withColumns(filing))
-        spans = records.groupBy("month").agg(F.min("day"), F.max("day")).collect()
-        days = {month: f"day BETWEEN {first} AND {last}" for month, first, last in spans}
-        self.table.append(self._unseen(records, days), days, sort_by=["day"], notes={LAST_BATCH: batch_id})
+        records, calendar = _checkpoint_with_calendar(batch.distinct().withColumns(filing))
+        unseen = self._unseen(records, calendar)
+        self.table.append(unseen, calendar.months, sort_by=["day"], notes={LAST_BATCH: batch_id})
 
-    def _unseen(self, records: DataFrame, days: dict[str, str]) -> DataFrame:
-        months = self.table.manifest().partitions.keys() & days.keys()
+    def _unseen(self, records: DataFrame, calendar: _Calendar) -> DataFrame:
+        months = self.table.manifest().partitions.keys() & calendar.months
         if not months:
             return records
-        revisited = F.expr(" OR ".join(days[month] for month in sorted(months)))
-        suspects, stored = records.filter(revisited), self.table.read(months).filter(revisited)
+        revisited = F.col("month").isin(sorted(months))
+        suspects, stored = records.filter(revisited), self.table.read(months).filter(calendar.covers())
         # Stored rows are narrowed by hash before whole records are compared, so that a batch of ordinary
         # size does not shuffle them.
         hashes = broadcast_if_small(suspects.select(F.xxhash64(*TRIP).alias("hash")))
